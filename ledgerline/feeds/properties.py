@@ -10,7 +10,7 @@ from ledgerline.feeds.responses import ARRIVAL, entries
 from ledgerline.functions import documents
 from ledgerline.functions.documents import elements, field, integer_at, number_at, text_at
 from ledgerline.functions.text import find_all
-from ledgerline.operators.latest import latest_row
+from ledgerline.operators.latest import latest_row, newer_than
 from ledgerline.operators.reshape import explode_numbered, last_wins_map, map_to_columns, with_computed, with_document
 from ledgerline.session import cached, materialise
 from ledgerline.sources import files
@@ -43,7 +43,7 @@ def answers_by_request(responses: DataFrame) -> DataFrame:
 
 def attributes(responses: DataFrame) -> DataFrame:
     """Address and public-record facts of each property. Where both have a fact the record wins, even with null."""
-    return _latest(identified(responses), _attribute_columns())
+    return _latest(identified(responses), _attribute_columns()).drop(*ARRIVAL)
 
 
 def store_school_ratings(responses: DataFrame, warehouse: Warehouse, grades: Sequence[str] = ()) -> DataFrame:
@@ -52,21 +52,26 @@ def store_school_ratings(responses: DataFrame, warehouse: Warehouse, grades: Seq
     The listed ``grades`` get their columns in any case.
     """
     with cached(_latest(identified(responses), {"schools": _schools()})) as latest, warehouse.transaction() as change:
-        return change.upsert("property_schools", _ratings_by_grade(latest, grades), ["property_id"])
+        return change.replace("school_ratings", _ratings_by_grade(latest, grades))
 
 
 def fan_out(responses: DataFrame, warehouse: Warehouse) -> None:
     """Update the house, transaction, attribute and school tables in one commit, so no child lacks its house.
 
-    The addresses whose responses were unusable go to ``property_failures``.
+    A property changes only through a later document than the stored one. The addresses whose responses were
+    unusable go to ``property_failures``.
     """
     details = {"address": F.col("request"), "events": _events(), "schools": _schools(), **_attribute_columns()}
     parsed, key = identified(responses), ["property_id"]
-    with cached(_latest(parsed, details)) as latest, warehouse.transaction() as change:
+    with warehouse.transaction() as change:
+        latest = _latest(parsed, details)
+        if change.has("houses"):
+            latest = newer_than(latest, change.read("houses"), "property_id", ARRIVAL)
+        latest = materialise(latest)
         events = explode_numbered(latest, F.col("events"), "event_no", "event", keep_empty=True)
-        change.upsert("houses", latest.select(*key, "address"), key)
+        change.upsert("houses", latest.select(*key, "address", *ARRIVAL), key)
         change.upsert("property_transactions", events.select(*key, "event_no", "event.*").fillna({"event_no": 0}), key)
-        change.upsert("property_attributes", latest.drop("address", "events", "schools"), key)
+        change.upsert("property_attributes", latest.drop("address", "events", "schools", *ARRIVAL), key)
         change.upsert("property_schools", _ratings_by_grade(latest), key)
         failures = parsed.where(F.col("property_id").isNull()).select("response_id", F.col("request").alias("address"))
         change.upsert("property_failures", failures, ["response_id"])
@@ -117,7 +122,7 @@ def _latest(parsed: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Columns of each property's latest document. They are extracted first, so no body is shuffled."""
     extracted = (value.alias(name) for name, value in columns.items())
     versions = parsed.dropna(subset="property_id").select("property_id", *ARRIVAL, *extracted)
-    return latest_row(versions, ["property_id"], ARRIVAL).drop(*ARRIVAL)
+    return latest_row(versions, ["property_id"], ARRIVAL)
 
 
 def _attribute_columns() -> dict[str, Column]:

@@ -17,7 +17,8 @@ def property_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_warehouse(spark)
     properties.fan_out(load_responses(spark, data_dir, "property"), warehouse)
     tables = warehouse.snapshot()
-    return tables.read("houses").join(tables.read("property_transactions"), "property_id")
+    houses = tables.read("houses").select("property_id", "address")
+    return houses.join(tables.read("property_transactions"), "property_id")
 
 
 def property_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

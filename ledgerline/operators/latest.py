@@ -33,3 +33,10 @@ def first_of_copies(frame: DataFrame, sequence: str) -> DataFrame:
     content = [named(name) for name in frame.columns if name != sequence]
     firsts = frame.groupBy(*content).agg(F.min(sequence).alias(sequence), F.count("*").alias("copies"))
     return firsts.select(*map(named, frame.columns), "copies")
+
+
+def newer_than(rows: DataFrame, known: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The rows that come, by ``order``, after every ``known`` row of their key."""
+    marks = known.select(F.col(key).alias("_known_key"), F.struct(*order).alias("_known_order"))
+    is_overtaken = (F.col(key) == F.col("_known_key")) & (F.struct(*order) <= F.col("_known_order"))
+    return rows.join(marks, is_overtaken, "left_anti")

@@ -2,8 +2,10 @@
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,13 @@ class Job:
     arguments: str
     parameters: str | None = None
 
+    @property
+    def target(self) -> tuple[str, str | None]:
+        """The system and the table that the job writes."""
+        arguments = parse_arguments(self.arguments)
+        table = arguments.get("target_object") or arguments.get("source_object")
+        return arguments.get("target_system", "warehouse"), table
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -56,17 +65,24 @@ def run_job(job: Job, systems: Mapping[str, System]) -> JobResult:
 
 
 def run_jobs(jobs: Sequence[Job], systems: Mapping[str, System], journal: Warehouse) -> DataFrame:
-    """Run jobs side by side, append their results to ``job_results`` in ``journal``, and return them."""
-    results = concurrently(journal.spark, lambda job: run_job(job, systems), jobs)
+    """Run jobs, append their results to ``job_results`` in ``journal``, and return them.
+
+    Jobs for different targets run side by side, and those for the same target in the order given.
+    """
+    by_target = defaultdict(list)
+    for job in jobs:
+        by_target[job.target].append(job)
+    results = concurrently(journal.spark, lambda queue: [run_job(job, systems) for job in queue], by_target.values())
+    table = literal_table(journal.spark, map(astuple, chain.from_iterable(results)), RESULT_SCHEMA)
     with journal.transaction() as change:
-        return change.append("job_results", literal_table(journal.spark, map(astuple, results), RESULT_SCHEMA))
+        return change.append("job_results", table)
 
 
 def _run(job: Job, systems: Mapping[str, System]) -> JobResult:
     arguments, parameters = parse_arguments(job.arguments), json.loads(job.parameters or "{}")
     settings = ReplicationSettings.from_arguments(arguments)
     source = systems[arguments.get("source_system", "source")].read(arguments["source_object"])
-    target = systems[arguments.get("target_system", "warehouse")]
+    target = systems[job.target[0]]
     if not isinstance(target, Warehouse):
         raise TypeError("the target system must be a warehouse")
 

@@ -77,10 +77,12 @@ def replicate_from(
 def _stage(change: Transaction, extract: DataFrame, settings: ReplicationSettings) -> None:
     """Write the extract as files and load them into an emptied stage table that is shaped like the target."""
     like = change.schema(settings.target) if change.has(settings.target) else extract.schema
-    schema = wider_schema(like, extract.schema)
+    rows = conform(extract, wider_schema(like, extract.schema))
+    # A lone null would be written as an empty line, which is no record.
+    padded = rows.withColumn("_end", F.lit("")) if len(rows.columns) == 1 else rows
     folder, layout = files.new_subfolder(f"{change.root}/extracts", settings.target), DelimitedFormat()
-    layout.write(conform(extract, schema), folder)
-    change.replace(settings.stage, layout.read(change.spark, folder, schema))
+    layout.write(padded, folder)
+    change.replace(settings.stage, conform(layout.read(change.spark, folder, padded.schema), rows.schema))
 
 
 def _is_news(change: Transaction, settings: ReplicationSettings) -> bool:

@@ -13,7 +13,7 @@ class DelimitedFormat:
     """How a set of delimited files is laid out.
 
     Null is an empty field and empty text is a pair of quotes. Outer spaces, line breaks, backslashes and
-    microseconds all survive.
+    microseconds all survive. Empty lines are no records, so a table of one column loses its nulls.
     """
 
     delimiter: str = ","
@@ -40,6 +40,7 @@ class DelimitedFormat:
         """Write a frame into a folder that does not exist yet."""
         frame.write.partitionBy(*partition_by).options(
             **self._shared_options(),
+            emptyValue=self.quote * 2,
             compression=self.compression,
             maxRecordsPerFile=self.rows_per_file,
             ignoreLeadingWhiteSpace=False,

@@ -37,9 +37,9 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table.repartition(min(tasks, cores)) if tasks > 1 else table
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or results as a table. Going through Arrow, it needs no Python task to be read."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
     return spark.createDataFrame(table, columns).coalesce(1)
 

@@ -15,6 +15,7 @@ from ledgerline.session import cached
 from ledgerline.sources.warehouse import Transaction, Warehouse
 from ledgerline.streaming.consumer import Consumer
 
+MESSAGE_SCHEMA = "lsn bigint, committed_at timestamp_ntz, payload string"
 ROW_KINDS = ("insert", "update", "delete")
 MESSAGES_PER_LOG_FILE = 100_000
 # Where each column is found in one entry of a message, and its type.

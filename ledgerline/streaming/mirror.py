@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.latest import latest_row
+from ledgerline.operators.latest import latest_row, newer_than
 from ledgerline.session import cached
 from ledgerline.sources.warehouse import Transaction, Warehouse
 from ledgerline.streaming.changes import ENTRY_FIELDS, ROW_KINDS, changed_key, decode, new_value
@@ -29,7 +29,7 @@ def table_mirror(warehouse: Warehouse, table: str, source_table: str, key: str =
             if change.has(applied):
                 is_recent = F.col("lsn") >= F.lit(changes.agg(F.min("lsn")).first()[0])
                 faulty = faulty.join(change.read(quarantine).where(is_recent), "lsn", "left_anti")
-                newest = _not_overtaken(newest, change.read(applied).where(is_recent))
+                newest = newer_than(newest, change.read(applied).where(is_recent), "key", POSITION)
             change.append(quarantine, faulty.distinct())
             news = change.append(applied, newest)
         change.delete_keys(table, news.select(F.col("key").alias(key)), [key])
@@ -54,9 +54,3 @@ def _typed_changes(messages: DataFrame, source_table: str, schema: StructType, k
             F.when(typed_key.isNull(), unreadable).alias("unreadable"),
         )
     )
-
-
-def _not_overtaken(newest: DataFrame, applied: DataFrame) -> DataFrame:
-    known = applied.select(F.col("key").alias("known_key"), F.struct(*POSITION).alias("known_position"))
-    is_overtaken = (F.col("key") == F.col("known_key")) & (F.struct(*POSITION) <= F.col("known_position"))
-    return newest.join(known, is_overtaken, "left_anti")
