@@ -67,10 +67,7 @@ def fixed_decimals(number_text: Column, places: int = 10) -> Column:
 
     Numbers too large for a decimal keep the precision of a double.
     """
-    exact = number_text.try_cast(f"decimal(38,{places})")
-    size = F.ltrim(F.to_char(F.abs(exact), F.lit("9" * (37 - places) + "0." + "0" * places)))
+    # Unlike cast, try_cast never writes a decimal with an exponent.
+    exact = number_text.try_cast(f"decimal(38,{places})").try_cast("string")
     rough = finite(number_text.try_cast("double"))
-    return F.coalesce(
-        F.concat(F.when(exact < 0, "-").otherwise(""), size),
-        F.when(rough.isNotNull(), F.format_string(f"%.{places}f", rough)),
-    )
+    return F.coalesce(exact, F.when(rough.isNotNull(), F.format_string(f"%.{places}f", rough)))

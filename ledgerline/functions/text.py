@@ -31,7 +31,9 @@ def count_matches(text: Column, pattern: str) -> Column:
 
 def text_between(text: Column, opening: str, closing: str) -> Column:
     """What lies between the first ``opening`` and the last ``closing`` after it, else the whole text."""
-    return F.regexp_replace(text, rf"(?s)\A(?>.*?{re.escape(opening)})(.*){re.escape(closing)}.*", "$1")
+    start = F.nullif(F.instr(text, opening), F.lit(0)) + len(opening)
+    end = F.length(text) - F.length(F.substring_index(text, closing, -1)) - len(closing) + 1
+    return F.when(end >= start, text.substr(start, end - start)).otherwise(text)
 
 
 def escape(text: Column, characters: str) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 from ledgerline.functions.names import named
 from ledgerline.functions.numbers import finite
 from ledgerline.functions.values import all_of
-from ledgerline.operators.schemas import columns_of_type, union_all
-from ledgerline.profiling.columns import distinct_counts, distinct_estimate
+from ledgerline.operators.schemas import columns_of_type
+from ledgerline.profiling.columns import distinct_estimate, exact_profile
 from ledgerline.profiling.distributions import correlations
 from ledgerline.sources import files
 from ledgerline.sources.tables import literal_table
@@ -32,19 +32,15 @@ VERDICT_SCHEMA = "feature string, label_correlation double, collinear_with array
 def feature_roles(table: DataFrame) -> DataFrame:
     """Per column its exact number of values, "missing" being one, and the role and task that follow from it."""
     floats = columns_of_type(table, DoubleType | FloatType)
-    counts = distinct_counts(table.withColumns({name: F.nanvl(named(name), F.lit(None)) for name in floats}))
-    listed = literal_table(table.sparkSession, [(name,) for name in table.columns], "column_name string")
-    values = F.coalesce(F.sum(F.col("distinct_count") + F.col("has_null").cast("int")), F.lit(0))
+    profile = exact_profile(table.withColumns({name: F.nanvl(named(name), F.lit(None)) for name in floats}))
+    values = F.col("distinct_count") + (F.col("null_count") > 0).cast("int")
     is_numeric = F.col("column_name").isin(columns_of_type(table, NumericType))
-    return (
-        union_all([counts, listed])
-        .groupBy("column_name")
-        .agg(
-            values.alias("distinct_values"),
-            (~is_numeric | (values < CATEGORY_LIMIT)).alias("is_categorical"),
-            F.when(values < CATEGORY_LIMIT, "F1").otherwise("MSE").alias("metric"),
-            F.when(values <= FOREST_CLASS_LIMIT, "classification").otherwise("regression").alias("forest_task"),
-        )
+    return profile.select(
+        "column_name",
+        values.alias("distinct_values"),
+        (~is_numeric | (values < CATEGORY_LIMIT)).alias("is_categorical"),
+        F.when(values < CATEGORY_LIMIT, "F1").otherwise("MSE").alias("metric"),
+        F.when(values <= FOREST_CLASS_LIMIT, "classification").otherwise("regression").alias("forest_task"),
     )
 
 

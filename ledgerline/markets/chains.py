@@ -3,7 +3,6 @@
 A block's hash is the SHA-256 of its payload, a hyphen and the hash of the block before.
 """
 
-import math
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -14,38 +13,46 @@ from pyspark.sql.types import StructType
 
 from ledgerline.operators.cleaning import first_reason
 from ledgerline.operators.ordering import with_group_position
-from ledgerline.session import work_folder
+from ledgerline.operators.schemas import union_all
+from ledgerline.session import materialise, task_count, work_folder
 from ledgerline.sources.warehouse import Warehouse
 
 GENESIS = "Genesis Block"
-SEGMENT_BLOCKS = 2_000_000
+BLOCKS_PER_PART = 500_000
+PARTS_PER_PASS = 20
+ENTRY = ["chain", "sequence", "payload"]
 LINK_SCHEMA = "block_no bigint, previous_hash string, block_hash string"
 
 
-def store_chains(entries: DataFrame, warehouse: Warehouse, table: str, segment_blocks: int = SEGMENT_BLOCKS) -> DataFrame:
+def store_chains(
+    entries: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    blocks_per_part: int = BLOCKS_PER_PART,
+    parts_per_pass: int = PARTS_PER_PASS,
+) -> DataFrame:
     """Link ``entries`` (``chain``, ``sequence``, ``payload``) into ``table``, and return it.
 
-    Each hash needs the one before, so one chain cannot be linked in parallel. A chain longer than
-    ``segment_blocks`` is therefore sorted by the whole cluster and linked one stored segment at a time: no task
-    gets more than a segment of it, and a lost task costs no more than that.
+    Each hash needs the one before, so hashing one chain is serial by nature. Everything else is not: the whole
+    cluster sorts a long chain and cuts it into parts, bounded passes carry just the hash from part to part, and
+    then all parts are linked and written at once.
     """
     longest = entries.groupBy("chain").count().agg(F.max("count")).first()[0] or 0
-    segments = [entries] if longest <= segment_blocks else _segments(entries, longest, segment_blocks)
+    if longest <= blocks_per_part:
+        parts = entries.withColumns({"linked": F.lit(0), "head": F.lit(GENESIS)})
+    else:
+        parts = _parts_with_heads(entries, longest, blocks_per_part, blocks_per_part * parts_per_pass)
     with warehouse.transaction() as change:
-        written = change.replace(table, _link(segments[0].withColumn("head", F.lit(GENESIS)), 0))
-        for number, segment in enumerate(segments[1:], 1):
-            linked = number * segment_blocks
-            heads = written.where(F.col("block_no") == linked).select("chain", F.col("block_hash").alias("head"))
-            written = change.append(table, _link(segment.join(heads, "chain"), linked))
-        return change.read(table)
+        return change.replace(table, _link(parts))
 
 
 def broken_blocks(blocks: DataFrame) -> DataFrame:
     """The stored blocks that fail a check, with their ``fault``. Each needs only its neighbour, so all run at once."""
     before = blocks.select("chain", (F.col("block_no") + 1).alias("block_no"), F.col("block_hash").alias("expected"))
     expected = F.when(F.col("block_no") == 1, GENESIS).otherwise(F.col("expected"))
+    rehashed = F.sha2(F.concat("payload", F.lit("-"), "previous_hash"), 256)
     faults = {
-        "content_changed": ~F.sha2(F.concat("payload", F.lit("-"), "previous_hash"), 256).eqNullSafe(F.col("block_hash")),
+        "content_changed": ~rehashed.eqNullSafe(F.col("block_hash")),
         "predecessor_missing": expected.isNull(),
         "link_broken": expected != F.col("previous_hash"),
     }
@@ -53,33 +60,44 @@ def broken_blocks(blocks: DataFrame) -> DataFrame:
     return checked.dropna(subset="fault").select("chain", "block_no", "sequence", "fault")
 
 
-def _segments(entries: DataFrame, longest: int, size: int) -> list[DataFrame]:
-    numbered = with_group_position(entries, ["chain"], ["sequence"], "position")
-    folder = work_folder(entries.sparkSession, "chain-segments")
-    cut = numbered.select(*entries.columns, F.expr(f"(position - 1) div {size}").alias("segment"))
-    cut.repartition("segment", "chain").write.partitionBy("segment").parquet(folder)
-    reader = entries.sparkSession.read.schema(entries.schema)
-    return [reader.parquet(f"{folder}/segment={number}") for number in range(math.ceil(longest / size))]
+def _parts_with_heads(entries: DataFrame, longest: int, part_size: int, pass_size: int) -> DataFrame:
+    """Add to each entry how many blocks are ``linked`` before its part, and the ``head`` hash that they end in."""
+    spark, folder = entries.sparkSession, work_folder(entries.sparkSession, "chain-parts")
+    place = F.col("place") - 1
+    cuts = {"part": place - place % part_size, "pass": place - place % pass_size}
+    cut = with_group_position(entries, ["chain"], ["sequence"], "place").withColumns(cuts).drop("place")
+    cut.repartition(task_count(spark), "chain", "part").write.partitionBy("pass").parquet(folder)
+    stored = spark.read.schema(cut.schema).parquet(folder)
 
+    heads: list[DataFrame] = []
+    for start in range(0, longest, pass_size):
+        rows = stored.where(F.col("pass") == start).withColumn("linked", F.lit(start))
+        started = rows.join(heads[-1], ["chain", "linked"]) if heads else rows.withColumn("head", F.lit(GENESIS))
+        ends = _link(started, every=part_size).withColumnsRenamed({"block_no": "linked", "block_hash": "head"})
+        heads.append(materialise(ends.select("chain", "linked", "head")))
+    parts = stored.withColumnRenamed("part", "linked").join(union_all(heads), ["chain", "linked"], "left")
+    return parts.fillna({"head": GENESIS})
 
-def _link(segment: DataFrame, linked: int) -> DataFrame:
-    """Continue each chain from its ``head`` hash, after ``linked`` earlier blocks."""
-    kept = ["chain", "sequence", "payload"]
+
+def _link(parts: DataFrame, every: int = 1) -> DataFrame:
+    """Continue each part from its ``head``, and give the blocks whose number is a multiple of ``every``."""
 
     def link_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, block_no, last_hash = object(), linked, ""
+        part, block_no, last_hash = None, 0, ""
         for batch in batches:
-            numbers, previous, hashes = [], [], []
-            for chain, payload, head in zip(*(batch[name].to_pylist() for name in ("chain", "payload", "head"))):
-                if chain != current:
-                    current, block_no, last_hash = chain, linked, head
-                block_no += 1
-                numbers.append(block_no)
-                previous.append(last_hash)
-                last_hash = sha256(f"{payload}-{last_hash}".encode()).hexdigest()
-                hashes.append(last_hash)
-            links = {"block_no": numbers, "previous_hash": previous, "block_hash": hashes}
-            yield pa.RecordBatch.from_pydict({name: batch[name] for name in kept} | links)
-
-    schema = StructType([*segment.select(*kept).schema, *StructType.fromDDL(LINK_SCHEMA)])
-    return segment.repartition("chain").sortWithinPartitions("chain", "sequence").mapInArrow(link_sorted, schema)
+            links = []
+            columns = (batch[name].to_pylist() for name in ("chain", "linked", "head", "payload"))
+            for row, (chain, linked, head, payload) in enumerate(zip(*columns)):
+                if (chain, linked) != part:
+                    part, block_no, last_hash = (chain, linked), linked, head
+                block_no, previous = block_no + 1, last_hash
+                last_hash = sha256(f"{payload}-{previous}".encode()).hexdigest()
+                if block_no % every == 0:
+                    links.append((row, block_no, previous, last_hash))
+            if links:
+                rows, *added = map(pa.array, zip(*links))
+                yield pa.record_batch([*batch.select(ENTRY).take(rows).columns, *added], schema.names)
+
+    schema = StructType([*parts.select(*ENTRY).schema, *StructType.fromDDL(LINK_SCHEMA)])
+    by_part = parts.select(*ENTRY, "linked", "head").repartition("chain", "linked")
+    return by_part.sortWithinPartitions("chain", "linked", "sequence").mapInArrow(link_sorted, schema)

@@ -1,7 +1,7 @@
 """Find the element of a page that holds its list of records, and hand its cells to Spark."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import count, islice
 
@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ledgerline.pages.markup import Cell, Element, Page, read_page
+from ledgerline.pages.markup import Cell, Element, Page, PageReader
 
 BlockRule = Callable[[Page], Element | None]
 
-# Labels for a link, for an image without a description, and for text without a class.
-LINK_LABEL = "links"
-IMAGE_LABEL = "image_url"
-TEXT_LABEL = "generic"
-
 
 @dataclass(frozen=True)
 class TightestMatch:
@@ -31,7 +26,7 @@ class TightestMatch:
     minimum_matches: Mapping[str, int]
 
     def __call__(self, page: Page) -> Element | None:
-        lists = [element for element in page.elements if element.tag == "div" and element.children]
+        lists = [element for element in page.elements if element.tag.name == "div" and element.children]
         lists.sort(key=lambda element: (element.text_end - element.text_start) / len(element.children))
         wanted = [(re.compile(pattern, re.A), times) for pattern, times in self.minimum_matches.items()]
         for element in lists:
@@ -43,7 +38,7 @@ class TightestMatch:
 
 def most_children(page: Page) -> Element | None:
     """The div with the most child elements: the best guess on a page of unknown layout."""
-    divs = (element for element in page.elements if element.tag == "div")
+    divs = (element for element in page.elements if element.tag.name == "div")
     return max(divs, key=lambda element: len(element.children), default=None)
 
 
@@ -54,33 +49,36 @@ def from_page(html: Column, extract: Callable[[Page], object], data_type: str) -
 
     @F.arrow_udf(spark_type)
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([extract(read_page(page.as_py() or "")) for page in pages], arrow_type)
+        reader = PageReader()
+        return pa.array([extract(reader.read(page.as_py() or "")) for page in pages], arrow_type)
 
     return read_pages(html)
 
 
-def block_records(html: Column, rule: BlockRule) -> Column:
-    """One array of cells per child of the page's block; null for a page without one."""
+def block_records(html: Column, rule: BlockRule, read: Callable[[list[Cell]], list], cell_type: str) -> Column:
+    """Per child of the page's block, what ``read`` makes of its cells; null for a page without a block."""
 
-    def extract(page: Page) -> list[list[tuple]] | None:
+    def extract(page: Page) -> list[list] | None:
         block = rule(page)
-        return block and [list(_labelled(page.cells[child.cell_start : child.cell_end])) for child in block.children]
+        return block and [read(page.cells[child.cell_start : child.cell_end]) for child in block.children]
+
+    return from_page(html, extract, f"array<array<{cell_type}>>")
+
+
+def all_values(cells: list[Cell]) -> list[str]:
+    return [value for _, _, value in cells]
+
 
-    return from_page(html, extract, "array<array<struct<kind: string, label: string, value: string>>>")
+def text_values(cells: list[Cell]) -> list[str]:
+    return [value for kind, _, value in cells if kind == "text"]
 
 
-def _labelled(cells: list[Cell]) -> Iterator[tuple[str, str, str]]:
-    """Name each cell after its markup. Labels that repeat are numbered from one counter per record."""
-    used, numbers = set(), count(1)
-    for kind, value, element in cells:
-        if kind == "href":
-            name = LINK_LABEL
-        elif kind == "src":
-            name = element.attributes().get("alt", "").replace(" ", "_") or IMAGE_LABEL
-        else:
-            name = next(iter(element.attributes().get("class", "").split()), TEXT_LABEL)
+def labelled_values(cells: list[Cell]) -> list[tuple[str, str]]:
+    """Labels that repeat are made distinct by numbers from one counter per record."""
+    labelled, numbers = {}, count(1)
+    for _, name, value in cells:
         label = name
-        while label in used:
+        while label in labelled:
             label = f"{name}_{next(numbers)}"
-        used.add(label)
-        yield kind, label, value
+        labelled[label] = value
+    return list(labelled.items())

@@ -1,4 +1,4 @@
-"""The nesting of one HTML page. This runs inside tasks, because nesting needs a stack.
+"""The nesting of HTML pages. This runs inside tasks, because nesting needs a stack.
 
 Any text can be read. An end tag closes the nearest open element of its name and all inside it, or is ignored;
 what is still open closes at the end, and no element is implied. Comments, scripts and styles are not text, and
@@ -6,50 +6,50 @@ a tag that is cut off is dropped.
 """
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
 # HTML's elements without content, and those whose content is not markup.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.I) for name in ("script", "style")}
-
-MARKUP = re.compile(
-    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(>?)"""
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
-    re.S | re.A,
-)
+RAW_TEXT_ELEMENTS = ("script", "style")
+# Labels for a link, for an image without a description, and for text without a class.
+LINK_LABEL = "links"
+IMAGE_LABEL = "image_url"
+TEXT_LABEL = "generic"
+
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+RAW_TEXT = "|".join(rf"{name}(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?=</{name}[\s/>]|\Z)" for name in RAW_TEXT_ELEMENTS)
+MARKUP = re.compile(rf"(<(?:{RAW_TEXT}|/?[a-z]{ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?))", re.S | re.A | re.I)
+TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({ATTRIBUTES})>", re.A)
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.A)
-NAMES_A_TARGET = re.compile("href|src", re.I)
+
+# Its kind (href, src or text), a label taken from the markup, and its value.
+Cell = tuple[str, str, str]
+
+
+class Tag(NamedTuple):
+    """A piece of markup. A void element both opens and closes; a comment does neither."""
+
+    name: str
+    opens: bool
+    closes: bool
+    cells: list[Cell]
+    text_label: str
 
 
 @dataclass(slots=True)
 class Element:
     """An element, and the stretches of its page's text and cells that lie inside it."""
 
-    tag: str
-    markup: str
+    tag: Tag
     depth: int
+    children: list["Element"]
     text_start: int
     cell_start: int
     text_end: int = 0
     cell_end: int = 0
-    children: list["Element"] = field(default_factory=list)
-
-    def attributes(self) -> dict[str, str]:
-        found: dict[str, str] = {}
-        for name, *spellings in ATTRIBUTE.findall(self.markup):
-            found.setdefault(name.lower(), unescape("".join(spellings)))
-        return found
-
-
-class Cell(NamedTuple):
-    """An ``href``, a ``src`` or a trimmed piece of ``text``, and the element that it belongs to."""
-
-    kind: str
-    value: str
-    element: Element
 
 
 class Page(NamedTuple):
@@ -58,49 +58,52 @@ class Page(NamedTuple):
     text: str
 
 
-def read_page(html: str) -> Page:
-    """The elements and cells of a page in document order, in one pass without recursion."""
-    elements, cells, pieces = [], [], []
-    stack, open_tags = [Element("", "", -1, 0, 0)], Counter()
-    position = length = 0
-    while position < len(html):
-        found = MARKUP.search(html, position)
-        start = found.start() if found else len(html)
-        if start > position:
-            pieces.append(unescape(html[position:start]))
-            length += len(pieces[-1])
-            if trimmed := pieces[-1].strip(" \t\r\n"):
-                cells.append(Cell("text", trimmed, stack[-1]))
-        if not found:
-            break
-        position = found.end()
-        is_end_tag, tag, markup, is_complete = found.groups()
-        if not is_complete:
-            continue
-        tag = tag.lower()
-        if not is_end_tag:
-            element = Element(tag, markup, len(stack) - 1, length, len(cells))
-            elements.append(element)
-            stack[-1].children.append(element)
-            stack.append(element)
-            open_tags[tag] += 1
-            if NAMES_A_TARGET.search(markup):
-                cells += [Cell(*pair, element) for pair in element.attributes().items() if pair[0] in ("href", "src")]
-            if tag not in VOID_ELEMENTS and not _closes_itself(markup):
-                if tag in RAW_TEXT_END:
-                    position = RAW_TEXT_END[tag].search(html, position).start()
-                continue
-        while open_tags[tag]:
-            closed = stack.pop()
-            closed.text_end, closed.cell_end = length, len(cells)
-            open_tags[closed.tag] -= 1
-            if closed.tag == tag:
-                break
-    for unclosed in stack:
-        unclosed.text_end, unclosed.cell_end = length, len(cells)
-    return Page(elements, cells, "".join(pieces))
-
-
-def _closes_itself(markup: str) -> bool:
-    """Whether a tag ends in a slash that is not the end of an unquoted value."""
-    return markup.endswith("/") and all(found.end() < len(markup) for found in ATTRIBUTE.finditer(markup))
+class PageReader:
+    """Reads pages in one pass each. The pages of a site repeat their tags, so each distinct tag is parsed once."""
+
+    def __init__(self):
+        self.tags: dict[str, Tag] = {}
+
+    def read(self, html: str) -> Page:
+        elements, cells, pieces, length = [], [], [], 0
+        stack, open_count = [Element(_parse_tag(""), -1, [], 0, 0)], defaultdict(int)
+        parts = [*MARKUP.split(html), ""]
+        for text, markup in zip(parts[::2], parts[1::2]):
+            if text:
+                pieces.append(text := unescape(text))
+                length += len(text)
+                if trimmed := text.strip(" \t\r\n"):
+                    cells.append(("text", stack[-1].tag.text_label, trimmed))
+            tag = self.tags.get(markup) or self.tags.setdefault(markup, _parse_tag(markup))
+            name, opens, closes, own_cells, _ = tag
+            if opens:
+                element = Element(tag, len(stack) - 1, [], length, len(cells))
+                elements.append(element)
+                stack[-1].children.append(element)
+                stack.append(element)
+                open_count[name] += 1
+                cells += own_cells
+            while closes and open_count[name]:
+                closed = stack.pop()
+                closed.text_end, closed.cell_end = length, len(cells)
+                open_count[closed.tag.name] -= 1
+                closes = closed.tag.name != name
+        for unclosed in stack:
+            unclosed.text_end, unclosed.cell_end = length, len(cells)
+        return Page(elements, cells, "".join(pieces))
+
+
+def _parse_tag(markup: str) -> Tag:
+    found = TAG.match(markup)
+    if not found:
+        return Tag("", False, False, [], TEXT_LABEL)
+    is_end_tag, name, rest = bool(found[1]), found[2].lower(), found[3]
+    attributes: dict[str, str] = {}
+    for key, *spellings in ATTRIBUTE.findall(rest):
+        attributes.setdefault(key.lower(), unescape("".join(spellings)))
+    labels = {"href": LINK_LABEL, "src": attributes.get("alt", "").replace(" ", "_") or IMAGE_LABEL}
+    cells = [(key, labels[key], value) for key, value in attributes.items() if key in labels]
+    # A final slash closes the element, unless it is the end of an unquoted value.
+    closes_itself = rest.endswith("/") and all(attribute.end() < len(rest) for attribute in ATTRIBUTE.finditer(rest))
+    closes = is_end_tag or closes_itself or name in VOID_ELEMENTS
+    return Tag(name, not is_end_tag, closes, cells, next(iter(attributes.get("class", "").split()), TEXT_LABEL))

@@ -30,8 +30,12 @@ def links_and_images(pages: DataFrame) -> DataFrame:
     """The target of each link and the source of each image, in document order and as written."""
 
     def targets(page: Page) -> list[tuple[str, str]]:
-        found = ((TARGET_KINDS.get((cell.element.tag, cell.kind)), cell.value) for cell in page.cells)
-        return [(kind, target) for kind, target in found if kind]
+        return [
+            (TARGET_KINDS[element.tag.name, attribute], target)
+            for element in page.elements
+            for attribute, _, target in element.tag.cells
+            if (element.tag.name, attribute) in TARGET_KINDS
+        ]
 
     items = from_page(F.col("html"), targets, "array<struct<kind: string, target: string>>")
     return explode_numbered(pages, items, "item_no", "item").select("page_id", "item_no", "item.*")
@@ -41,7 +45,7 @@ def depth_profile(pages: DataFrame) -> DataFrame:
     """Per nesting depth and tag, how many elements there are and on how many pages."""
 
     def tally(page: Page) -> list[tuple[int, str, int]]:
-        counts = Counter((element.depth, element.tag) for element in page.elements)
+        counts = Counter((element.depth, element.tag.name) for element in page.elements)
         return [(depth, tag, elements) for (depth, tag), elements in counts.items()]
 
     tallies = from_page(F.col("html"), tally, "array<struct<depth: int, tag_name: string, elements: bigint>>")

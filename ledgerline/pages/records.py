@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import is_mostly_money
-from ledgerline.operators.reshape import explode_numbered, with_computed
-from ledgerline.pages.blocks import BlockRule, TightestMatch, block_records, most_children
+from ledgerline.operators.reshape import explode_numbered
+from ledgerline.pages import blocks
 from ledgerline.session import cached
 from ledgerline.sources.warehouse import Warehouse
 
@@ -22,19 +22,15 @@ class PageLayout:
     header: Sequence[str]
 
 
-def page_records(pages: DataFrame, rule: BlockRule, keep_empty: bool = False) -> DataFrame:
-    """One row per child of each page's block: ``record_no`` and ``cells``, each a kind, a label and a value."""
-    return explode_numbered(pages, block_records(F.col("html"), rule), "record_no", "cells", keep_empty).drop("html")
-
-
 def headed_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
     """The records of one kind of page, their cells bound to its header by position.
 
     Extra cells are ignored and lacking ones are null. A page without a block gives a row without ``record_no``.
     """
     own = pages.where(F.col("page_kind") == layout.page_kind)
-    records = page_records(own, TightestMatch(layout.minimum_matches), keep_empty=True)
-    cells = (F.get("cells", index)["value"].alias(name) for index, name in enumerate(layout.header))
+    found = blocks.block_records(F.col("html"), blocks.TightestMatch(layout.minimum_matches), blocks.all_values, "string")
+    records = explode_numbered(own, found, "record_no", "cells", keep_empty=True)
+    cells = (F.get("cells", index).alias(name) for index, name in enumerate(layout.header))
     return records.select("page_id", "url", "record_no", *cells)
 
 
@@ -56,16 +52,17 @@ def distinct_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
     return headed_records(pages, layout).select(*layout.header).dropna(subset=layout.header[-1]).distinct()
 
 
-def labelled_cells(pages: DataFrame, rule: BlockRule) -> DataFrame:
+def labelled_cells(pages: DataFrame, rule: blocks.BlockRule) -> DataFrame:
     """One row per cell, named after its markup, for pages whose header is not known."""
-    cells = explode_numbered(page_records(pages, rule), F.col("cells"), "cell_no", "cell")
-    return cells.select("page_id", "record_no", "cell_no", "cell.label", F.col("cell.value").alias("cell_value"))
+    found = blocks.block_records(F.col("html"), rule, blocks.labelled_values, "struct<label: string, cell_value: string>")
+    records = explode_numbered(pages, found, "record_no", "cells")
+    return explode_numbered(records, F.col("cells"), "cell_no", "cell").select("page_id", "record_no", "cell_no", "cell.*")
 
 
 def price_cells(pages: DataFrame) -> DataFrame:
     """The distinct texts of each record of a page's largest list, labelled ``price_<n>`` or ``text_<n>``."""
-    texts = F.filter("cells", lambda cell: cell["kind"] == "text")["value"]
-    records = with_computed(page_records(pages, most_children), "texts", texts)
+    found = blocks.block_records(F.col("html"), blocks.most_children, blocks.text_values, "string")
+    records = explode_numbered(pages, found, "record_no", "texts")
     cells = records.select("page_id", "record_no", F.posexplode("texts").alias("cell_no", "cell_value"))
     firsts = cells.groupBy("page_id", "record_no", "cell_value").agg(F.min("cell_no").alias("cell_no"))
     label = F.concat(F.when(is_mostly_money(F.col("cell_value")), "price_").otherwise("text_"), "cell_no")

@@ -4,52 +4,43 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from ledgerline.functions.names import named
 from ledgerline.functions.values import display_text
 from ledgerline.operators.schemas import union_all
 from ledgerline.operators.totals import per_column, with_totals
+from ledgerline.sources.tables import literal_table
 
 # A sketch keeps the 2**14 smallest hashes: exact up to that many values, with a 0.8% standard error beyond.
 SKETCH_BITS = 14
 
 
-def distinct_counts(table: DataFrame) -> DataFrame:
-    """Per column of a table with rows, its exact ``distinct_count`` of non-null values and ``has_null``.
+def exact_profile(table: DataFrame) -> DataFrame:
+    """Position, type, nulls, distinct values and extremes of every column.
 
-    Columns of one type are stacked and counted together. Each is still read once, and a wide table does not
-    pay for one copy of the whole row per column, as several ``count(distinct)`` in one query would.
+    Columns of one type are stacked and their values counted together. Each is still read once, and a wide table
+    does not pay for one copy of the whole row per column, as several ``count(distinct)`` in one query would.
     """
     by_type = defaultdict(list)
     for column in table.schema:
         by_type[column.dataType].append(named(column.name))
-    values = union_all(
+    measured = [
         table.unpivot([], columns, "column_name", "value")
-        .distinct()
-        .select("column_name", F.col("value").isNull().alias("is_null"))
-        for columns in by_type.values()
-    )
-    return values.groupBy("column_name").agg(
-        F.count_if(~F.col("is_null")).alias("distinct_count"), F.max("is_null").alias("has_null")
-    )
-
-
-def exact_profile(table: DataFrame) -> DataFrame:
-    """Position, type, nulls, distinct values and extremes of every column."""
-
-    def measures(column: StructField) -> dict[str, Column]:
-        return {
-            "column_no": F.lit(table.columns.index(column.name) + 1),
-            "data_type": F.lit(column.dataType.simpleString()),
-            **_fill(column),
-            "min_value": display_text(F.min(named(column.name)), column.dataType),
-            "max_value": display_text(F.max(named(column.name)), column.dataType),
-        }
-
-    profile = per_column(table, measures).join(distinct_counts(table), "column_name", "left")
-    counts = ["row_count", "null_count", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count")]
-    return profile.select("column_name", "column_no", "data_type", *counts, "min_value", "max_value")
+        .groupBy("column_name", "value")
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            display_text(F.min("value"), data_type).alias("min_value"),
+            display_text(F.max("value"), data_type).alias("max_value"),
+        )
+        for data_type, columns in by_type.items()
+    ]
+    listed = [(name, number, data_type) for number, (name, data_type) in enumerate(table.dtypes, 1)]
+    described = literal_table(table.sparkSession, listed, "column_name string, column_no int, data_type string")
+    return described.join(union_all(measured), "column_name", "left").fillna(0)
 
 
 def approximate_profile(table: DataFrame) -> DataFrame:
@@ -57,7 +48,14 @@ def approximate_profile(table: DataFrame) -> DataFrame:
 
     A sketch of the smallest hashes does not depend on row order or file layout, so estimates are repeatable.
     """
-    return per_column(table, lambda column: {**_fill(column), "distinct_estimate": distinct_estimate(column.name)})
+    return per_column(
+        table,
+        lambda column: {
+            "row_count": F.count("*"),
+            "null_count": F.count_if(named(column.name).isNull()),
+            "distinct_estimate": distinct_estimate(column.name),
+        },
+    )
 
 
 def distinct_estimate(name: str) -> Column:
@@ -70,7 +68,3 @@ def value_counts(table: DataFrame, column: str) -> DataFrame:
     """How often each value of a column occurs, null included, and its share of all rows."""
     counts = with_totals(table.groupBy(column).agg(F.count("*").alias("row_count")), share=F.sum("row_count"))
     return counts.withColumn("share", F.col("row_count") / F.col("share"))
-
-
-def _fill(column: StructField) -> dict[str, Column]:
-    return {"row_count": F.count("*"), "null_count": F.count("*") - F.count(named(column.name))}

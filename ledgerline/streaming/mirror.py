@@ -23,14 +23,14 @@ def table_mirror(warehouse: Warehouse, table: str, source_table: str, key: str =
     schema, applied, quarantine = warehouse.snapshot().schema(table), f"{table}_applied", f"{table}_quarantine"
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        with cached(_typed_changes(batch, source_table, schema, key)) as changes:
+        with cached(_typed_changes(batch.dropDuplicates(["lsn"]), source_table, schema, key)) as changes:
             faulty = changes.where(F.col("key").isNull()).select(*POSITION, "unreadable")
             newest = latest_row(changes.dropna(subset="key").drop("unreadable"), ["key"], POSITION)
             if change.has(applied):
                 is_recent = F.col("lsn") >= F.lit(changes.agg(F.min("lsn")).first()[0])
                 faulty = faulty.join(change.read(quarantine).where(is_recent), "lsn", "left_anti")
                 newest = newer_than(newest, change.read(applied).where(is_recent), "key", POSITION)
-            change.append(quarantine, faulty.distinct())
+            change.append(quarantine, faulty)
             news = change.append(applied, newest)
         change.delete_keys(table, news.select(F.col("key").alias(key)), [key])
         change.append(table, news.dropna(subset="row").select("row.*"))

@@ -23,15 +23,17 @@ def differing_cells(source: DataFrame, target: DataFrame, key: str) -> DataFrame
     for column in source.drop(key).schema:
         old, new = (F.col(f"{side}.{quoted(column.name)}") for side in ("source", "target"))
         cell = F.struct(
+            key,
             F.lit(column.name).alias("column_name"),
             display_text(old, column.dataType).alias("source_value"),
             display_text(new, column.dataType).alias("target_value"),
         )
         cells.append(F.when(~old.eqNullSafe(new), cell))
-    # Both sides are plain shuffles, so adaptive execution can split a key that the copy repeats very often.
-    paired = source.alias("source").join(target.alias("target"), key)
-    found = paired.select(key, F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
-    return found.select(key, "cell.*").distinct()
+    # Copies of a row are merged before the join. Adaptive execution can split a key with very many versions,
+    # because the key leaves the join inside the cells and so no later step relies on how it was partitioned.
+    paired = source.alias("source").join(target.distinct().alias("target"), key)
+    found = paired.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
+    return found.select("cell.*").distinct()
 
 
 def one_sided(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -130,8 +130,8 @@ def test_an_interval_needs_ten_sales(table):
     assert rows(ranges, "athlete", "sale_count", "low", "high") == [("ZOË A", 9, None, None), ("ZOË A", 10, 0.1, 0.1)]
 
 
-@pytest.mark.parametrize("segment_blocks", [100, 4])
-def test_chains_are_the_same_however_they_are_cut(warehouse, table, setting, segment_blocks):
+@pytest.mark.parametrize("blocks_per_part", [100, 2])
+def test_chains_are_the_same_however_they_are_cut(warehouse, table, setting, blocks_per_part):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     entries = [("long" if number % 3 else "short", number, f"é|{number}") for number in range(14)]
     heads, lengths, expected = defaultdict(lambda: "Genesis Block"), defaultdict(int), []
@@ -140,7 +140,7 @@ def test_chains_are_the_same_however_they_are_cut(warehouse, table, setting, seg
         lengths[chain] += 1
         expected.append((chain, sequence, payload, lengths[chain], previous, heads[chain]))
     frame = table("chain string, sequence bigint, payload string", *reversed(entries))
-    blocks = chains.store_chains(frame, warehouse, "chains", segment_blocks)
+    blocks = chains.store_chains(frame, warehouse, "chains", blocks_per_part, parts_per_pass=2)
     assert_same_rows(blocks, expected)
     assert rows(chains.broken_blocks(blocks)) == []
 

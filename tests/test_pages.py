@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 import pytest
 
 from ledgerline.pages import queries, records
-from ledgerline.pages.markup import VOID_ELEMENTS, read_page
+from ledgerline.pages.markup import VOID_ELEMENTS, PageReader
 from tests.support import assert_same_rows, rows, stored_rows
 
 PAGES = "page_id bigint, url string, page_kind string, html string"
@@ -185,7 +185,7 @@ def test_depth_profile(spark, any_dir):
     ],
 )
 def test_any_text_can_be_read(html, cells):
-    assert [cell.value for cell in read_page(html).cells] == cells
+    assert [value for *_, value in PageReader().read(html).cells] == cells
 
 
 def test_pages_are_scraped_once_and_failures_kept(warehouse, table):
