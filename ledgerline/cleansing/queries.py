@@ -62,5 +62,6 @@ def escape_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each trip's contact number to plain digits, and say whether it can be dialled as it stands."""
-    phones = load_table(spark, data_dir, "trips").select("id", numbers.dialable_phone(F.col("contact_phone")).alias("phone"))
+    phone = numbers.dialable_phone(F.col("contact_phone"))
+    phones = load_table(spark, data_dir, "trips").select("id", phone.alias("phone"))
     return phones.withColumn("dialable", is_true(text.matches_whole(F.col("phone"), r"1\d{10}")))

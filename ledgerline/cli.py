@@ -123,7 +123,8 @@ class Commands:
 
     def runs(self, step: str, region: str | None, worker: str) -> Report:
         """Take one bookkeeping step on the warehouse's jobs and runs."""
-        warehouse, now = self._warehouse(), datetime.now(UTC).replace(tzinfo=None)
+        warehouse = self._warehouse()
+        now = datetime.now(UTC).replace(tzinfo=None)
         steps = {
             "dispatch": lambda: lifecycle.dispatch(warehouse, now),
             "claim": lambda: lifecycle.claim(warehouse, worker, now),
@@ -206,7 +207,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    systems_file, output = options.pop("systems"), options.pop("output")
+    systems_file = options.pop("systems")
+    output = options.pop("output")
     try:
         settings = read_settings(systems_file) if systems_file else {}
         spark = build_session()

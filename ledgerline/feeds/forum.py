@@ -38,7 +38,8 @@ def export_threads(responses: DataFrame, folder: str) -> DataFrame:
     spark = responses.sparkSession
     with Warehouse(spark, f"{folder}/ledger").transaction() as change:
         pending = change.unseen(EXPORTED, responses, ["response_id"])
-        rows, target = remove_text(threads(pending), EXPORT_FORMAT.delimiter), files.new_subfolder(folder, "threads")
+        rows = remove_text(threads(pending), EXPORT_FORMAT.delimiter)
+        target = files.new_subfolder(folder, "threads")
         EXPORT_FORMAT.write(rows, target)
         change.append(EXPORTED, pending.select("response_id"))
         exports = change.state["exports"] = [*change.state.get("exports", []), target]

@@ -12,7 +12,7 @@ from ledgerline.functions.documents import elements, field, integer_at, number_a
 from ledgerline.functions.text import find_all
 from ledgerline.operators.latest import latest_row, newer_than
 from ledgerline.operators.reshape import explode_numbered, last_wins_map, map_to_columns, with_computed, with_document
-from ledgerline.session import cached, materialise
+from ledgerline.session import materialise
 from ledgerline.sources import files
 from ledgerline.sources.delimited import DelimitedFormat
 from ledgerline.sources.warehouse import Warehouse
@@ -51,7 +51,8 @@ def store_school_ratings(responses: DataFrame, warehouse: Warehouse, grades: Seq
 
     The listed ``grades`` get their columns in any case.
     """
-    with cached(_latest(identified(responses), {"schools": _schools()})) as latest, warehouse.transaction() as change:
+    latest = materialise(_latest(identified(responses), {"schools": _schools()}))
+    with warehouse.transaction() as change:
         return change.replace("school_ratings", _ratings_by_grade(latest, grades))
 
 
@@ -164,7 +165,9 @@ def _ratings_by_grade(latest: DataFrame, grades: Sequence[str] = ()) -> DataFram
         return F.transform("schools.grade", lambda grade: F.concat(F.lit(prefix), grade))
 
     listed = latest.select(
-        "property_id", F.concat(names("g"), names("p")).alias("names"), F.concat("schools.g", "schools.p").alias("values")
+        "property_id",
+        F.concat(names("g"), names("p")).alias("names"),
+        F.concat("schools.g", "schools.p").alias("values"),
     )
     ratings = listed.select("property_id", last_wins_map(F.col("names"), F.col("values")).alias("ratings"))
     return map_to_columns(ratings, "ratings", first=[prefix + grade for grade in grades for prefix in "gp"])

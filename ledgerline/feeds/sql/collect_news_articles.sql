@@ -3,7 +3,9 @@ with pulls as (
     select fetched_at, response_id, try_cast(body as json) -> '$.articles[*]' as listed
     from api_responses where endpoint = 'news'
 ),
-entries as (select fetched_at, response_id, generate_subscripts(listed, 1) as entry_no, unnest(listed) as entry from pulls)
+entries as (
+    select fetched_at, response_id, generate_subscripts(listed, 1) as entry_no, unnest(listed) as entry from pulls
+)
 select
     coalesce(entry ->> 'id', sha256(entry ->> 'title')) as article_id,
     coalesce(entry ->> 'title', 'na') as title,

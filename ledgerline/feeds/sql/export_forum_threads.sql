@@ -1,9 +1,11 @@
 -- The threads of all forum listings, without pipes in their texts.
 with listings as (
-    select response_id, try_cast(body as json) -> '$.data.children[*]' as listed from api_responses where endpoint = 'forum'
+    select response_id, try_cast(body as json) -> '$.data.children[*]' as listed
+    from api_responses where endpoint = 'forum'
 ),
 threads as (
-    select response_id, generate_subscripts(listed, 1)::int as child_no, unnest(listed) -> 'data' as thread from listings
+    select response_id, generate_subscripts(listed, 1)::int as child_no, unnest(listed) -> 'data' as thread
+    from listings
 )
 select
     response_id,

@@ -6,7 +6,10 @@ with latest as (
     qualify row_number() over (partition by payload ->> 'propertyId' order by fetched_at desc, response_id desc) = 1
 ),
 houses as (
-    select (payload ->> 'propertyId')::bigint as property_id, address, payload -> '$.propertyHistoryInfo.events[*]' as listed
+    select
+        (payload ->> 'propertyId')::bigint as property_id,
+        address,
+        payload -> '$.propertyHistoryInfo.events[*]' as listed
     from latest
 ),
 entries as (select property_id, generate_subscripts(listed, 1) as event_no, unnest(listed) as entry from houses),
@@ -21,4 +24,5 @@ history as (
         coalesce(entry ->> 'eventDateString', 'NA') as event_date_string
     from entries
 )
-select * exclude (listed) replace (coalesce(event_no, 0)::int as event_no) from houses left join history using (property_id)
+select * exclude (listed) replace (coalesce(event_no, 0)::int as event_no)
+from houses left join history using (property_id)

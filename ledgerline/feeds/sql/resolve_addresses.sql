@@ -1,6 +1,7 @@
 -- Each line of the address lists with its first rewrite that was looked up.
 with lists as (
-    select file_path, string_split(file_text, chr(10)) as lines from landing_files where starts_with(file_path, 'addresses/')
+    select file_path, string_split(file_text, chr(10)) as lines
+    from landing_files where starts_with(file_path, 'addresses/')
 ),
 lines as (
     select file_path, generate_subscripts(lines, 1)::int as line_no, trim(unnest(lines), e' \t\r') as address from lists

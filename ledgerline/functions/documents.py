@@ -52,8 +52,9 @@ def unmarked(text: Column) -> Column:
 
 
 def written_text_at(document: Column, path: str) -> Column:
-    """Any value as text, numbers as they were written."""
-    return unmarked(F.try_variant_get(document, path, "string"))
+    """Any value as text, an object or array as JSON, and all numbers as they were written."""
+    text = unmarked(F.try_variant_get(document, path, "string"))
+    return F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1")
 
 
 def written_number_at(document: Column, path: str) -> Column:

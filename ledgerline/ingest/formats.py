@@ -36,11 +36,13 @@ def read_detected(landing: DataFrame) -> DataFrame:
         .when(kind == "yaml", F.array(last_wins_map(find_all(text, setting, 1), find_all(text, setting, 2))))
         .otherwise(F.transform(F.slice("rows", 2, F.size("rows")), lambda row: last_wins_map(F.col("rows")[0], row)))
     )
-    return explode_numbered(accepted, records, "record_no", "cells").select("file_path", "file_format", "record_no", "cells")
+    numbered = explode_numbered(accepted, records, "record_no", "cells")
+    return numbered.select("file_path", "file_format", "record_no", "cells")
 
 
 def _examined(landing: DataFrame) -> DataFrame:
-    text, name = F.col("file_text"), F.substring_index("file_path", "/", -1)
+    text = F.col("file_text")
+    name = F.substring_index("file_path", "/", -1)
     file_format = (
         F.when(F.col("document").isNotNull(), "json")
         .when(text.rlike(r"[^\n]") & ~text.rlike(r"(?:\A|\n)(?!\w+: )[^\n]"), "yaml")

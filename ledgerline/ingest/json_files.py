@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.documents import STRING_TOKEN, elements, join_appended_arrays, json_type, quote_numbers, unmarked
+from ledgerline.functions import documents
 from ledgerline.functions.names import column_name, named
 from ledgerline.functions.text import matches_whole, normalise_placeholders
 from ledgerline.operators.cleaning import first_reason
@@ -16,7 +16,7 @@ from ledgerline.streaming.consumer import Consumer
 # Where each loaded record came from. No key of a record can give a name with a hyphen.
 ORIGIN = {"file_path": "file-path", "record_no": "record-no"}
 UNREADABLE = "unreadable_file"
-FLAT_OBJECT = rf'\{{(?:[^"\[{{]++|{STRING_TOKEN})*+'
+FLAT_OBJECT = rf'\{{(?:[^"\[{{]++|{documents.STRING_TOKEN})*+'
 
 # Text widths: for a column without values, for short values, and for very long ones.
 EMPTY_WIDTH = 20
@@ -30,18 +30,18 @@ def json_records(landing: DataFrame) -> DataFrame:
     ``cells`` maps column names to text, numbers as written. A file without elements keeps one row, with a null
     ``record_no``; its reason is set if the file is neither empty nor a JSON array.
     """
-    text = join_appended_arrays(F.col("file_text"))
+    text = documents.join_appended_arrays(F.col("file_text"))
     arrays = with_document(landing, text).select(
         "file_path",
         "modified_at",
         (F.col("file_text") == "").alias("is_empty"),
-        elements(F.col("document")).alias("parsed"),
+        documents.elements(F.col("document")).alias("parsed"),
         # A variant sorts keys and rewrites numbers, so cells are taken from each element's text.
-        F.from_json(quote_numbers(text), "array<string>").alias("written"),
+        F.from_json(documents.quote_numbers(text), "array<string>").alias("written"),
     )
     flagged = arrays.withColumn("is_unreadable", F.col("parsed").isNull() & ~F.col("is_empty"))
     items = explode_numbered(flagged, F.arrays_zip("parsed", "written"), "record_no", "item", keep_empty=True)
-    is_object = json_type(F.col("item.parsed")) == "OBJ"
+    is_object = documents.json_type(F.col("item.parsed")) == "OBJ"
     paired = with_computed(items, "pairs", F.when(is_object, F.from_json("item.written", "map<string,string>")))
     keyed = with_computed(paired, "names", F.transform(F.map_keys("pairs"), column_name))
     faults = {
@@ -51,8 +51,9 @@ def json_records(landing: DataFrame) -> DataFrame:
         "nested_value": ~matches_whole(F.col("item.written"), FLAT_OBJECT),
         "key_without_name": F.array_contains("names", ""),
     }
-    judged, is_accepted = with_computed(keyed, "reason", first_reason(faults)), F.col("reason").isNull()
-    cells = last_wins_map(F.col("names"), F.transform(F.map_values("pairs"), unmarked))
+    judged = with_computed(keyed, "reason", first_reason(faults))
+    is_accepted = F.col("reason").isNull()
+    cells = last_wins_map(F.col("names"), F.transform(F.map_values("pairs"), documents.unmarked))
     return judged.select(
         "file_path",
         "modified_at",
@@ -66,8 +67,10 @@ def json_records(landing: DataFrame) -> DataFrame:
 
 def file_outcomes(records: DataFrame) -> DataFrame:
     """Per file of :func:`json_records`, whether it could be read and how many records load and are rejected."""
-    is_element, is_accepted = F.col("record_no").isNotNull(), F.col("reason").isNull()
-    outcome = F.when(F.col("is_empty"), "empty").when(F.col("reason") == UNREADABLE, "unreadable").otherwise("processed")
+    is_element = F.col("record_no").isNotNull()
+    is_accepted = F.col("reason").isNull()
+    is_unreadable = F.col("reason") == UNREADABLE
+    outcome = F.when(F.col("is_empty"), "empty").when(is_unreadable, "unreadable").otherwise("processed")
     return records.groupBy("file_path", outcome.alias("outcome")).agg(
         F.count_if(is_element & is_accepted).alias("loaded_records"),
         F.count_if(is_element & ~is_accepted).alias("rejected_records"),
@@ -108,7 +111,8 @@ class JsonIngest:
 
     def __init__(self, warehouse: Warehouse, table: str):
         self.warehouse, self.table = warehouse, table
-        self.ledger, self.rejects = f"{table}_ledger", f"{table}_rejects"
+        self.ledger = f"{table}_ledger"
+        self.rejects = f"{table}_rejects"
 
     def load(self, landing: DataFrame) -> None:
         """Load those of the given files that are new."""

@@ -22,7 +22,8 @@ CLIENTS = 8
 
 def ingest_json_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trade files as they stood at the first load and again as they stand now; return all loaded cells."""
-    dropped, ingest = _dropped(spark, data_dir, "trades"), JsonIngest(working_warehouse(spark), "trades")
+    dropped = _dropped(spark, data_dir, "trades")
+    ingest = JsonIngest(working_warehouse(spark), "trades")
     ingest.load(dropped.where(F.col("modified_at") < time_literal(FIRST_LOAD_AT)))
     ingest.load(dropped)
     return ingest.cells()
@@ -46,7 +47,8 @@ def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_inbox_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every accepted upload by its real format, as one row per field of each record."""
     records = read_detected(_dropped(spark, data_dir, "inbox"))
-    return records.select("file_path", "file_format", "record_no", F.explode("cells").alias("field_name", "field_value"))
+    fields = F.explode("cells").alias("field_name", "field_value")
+    return records.select("file_path", "file_format", "record_no", fields)
 
 
 def load_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,8 @@ def load_trades_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     required = {"no_athlete": "athlete", "bad_price": "amount", "bad_time": "sold_at"}
     faults = {reason: F.col(f"typed.{name}").isNull() for reason, name in required.items()}
-    load = load_with_rejects(load_table(spark, data_dir, "card_trades"), working_warehouse(spark), "sales", columns, faults)
+    scraped = load_table(spark, data_dir, "card_trades")
+    load = load_with_rejects(scraped, working_warehouse(spark), "sales", columns, faults)
     rejected = load.rejected.withColumns(columns).select(*columns, F.lit("rejected").alias("outcome"), REASON)
     return union_all([load.loaded.withColumn("outcome", F.lit("loaded")), rejected])
 

@@ -3,8 +3,8 @@ with typed as (
     select
         scrape_seq,
         nullif(trim(athlete, ' '), '') as athlete,
-        nullif(regexp_extract(replace(trim(price, ' '), ',', ''), '^\$ ?(\d{1,10}(\.\d{1,2})?)$', 1), '')::decimal(12, 2)
-            as amount,
+        nullif(regexp_extract(replace(trim(price, ' '), ',', ''), '^\$ ?(\d{1,10}(\.\d{1,2})?)$', 1), '')
+            ::decimal(12, 2) as amount,
         try_strptime(regexp_extract(date_time, '^\d\d/\d\d/\d{4} at \d\d:\d\d:\d\d [AP]M$'), '%m/%d/%Y at %I:%M:%S %p')
             as sold_at
     from card_trades

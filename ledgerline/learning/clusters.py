@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.learning.sampling import SEED
 from ledgerline.session import cached
 
 CLUSTERS = 16
+FIRST_ITERATIONS = 12
 NUMBERS_PER_PARTITION = 1_000_000
 # Centres have settled when moving them to their members' means would gain less than this share.
 SETTLED_GAIN = 0.005
@@ -50,28 +51,34 @@ def find_centres(vectors: DataFrame, clusters: int) -> np.ndarray:
     Spark's k-means promises neither, so its result is checked. While the check fails, centres move to their
     members' means, and missing ones start at the vectors that are served worst. Each such step lowers the cost.
     """
-    features = array_to_vector(F.col("vector"))
-    fitted = KMeans(k=clusters, seed=SEED, maxIter=12).fit(vectors.select(features.alias("features")))
-    centres = np.array(fitted.clusterCenters())
+    features = vectors.select(array_to_vector(F.col("vector")).alias("features"))
+    centres = np.array(KMeans(k=clusters, seed=SEED, maxIter=FIRST_ITERATIONS).fit(features).clusterCenters())
     while True:
-        members = vectors.withColumn("nearest", _nearest(F.col("vector"), centres)).groupBy("nearest.cluster_no")
-        groups = sorted(
-            members.agg(
-                F.count("*").alias("size"),
-                vector_to_array(Summarizer.mean(features)).alias("mean"),
-                F.sum("nearest.squared_distance").alias("cost"),
-                F.max(F.struct("nearest.squared_distance", "vector")).alias("worst"),
-                (F.min("vector") != F.max("vector")).alias("is_mixed"),
-            ).collect()
-        )
-        means = np.array([group["mean"] if group["is_mixed"] else group["worst"]["vector"] for group in groups])
-        shifts = ((means - centres[[group["cluster_no"] for group in groups]]) ** 2).sum(axis=1)
-        gain = shifts @ [group["size"] for group in groups]
-        worst = sorted((group["worst"] for group in groups if group["is_mixed"]), reverse=True)
-        spare = [entry["vector"] for entry in worst if entry["squared_distance"] > 0][: clusters - len(groups)]
-        if len(groups) == len(centres) and not spare and not gain > SETTLED_GAIN * sum(group["cost"] for group in groups):
+        groups = _describe_clusters(vectors, centres)
+        means = np.array([group.mean for group in groups])
+        shifts = np.square(means - centres[[group.cluster_no for group in groups]]).sum(axis=1)
+        gain = shifts @ [group.members for group in groups]
+        would_move = gain > SETTLED_GAIN * sum(group.cost for group in groups)
+        outliers = sorted((group.farthest for group in groups if group.is_mixed and group.cost > 0), reverse=True)
+        added = [outlier.vector for outlier in outliers[: clusters - len(groups)]]
+        if len(groups) == len(centres) and not added and not would_move:
             return centres
-        centres = np.array([*means, *spare])
+        centres = np.array([*means, *added])
+
+
+def _describe_clusters(vectors: DataFrame, centres: np.ndarray) -> list[Row]:
+    """One row per cluster that has members. The mean of identical vectors is that vector, to the last digit."""
+    is_mixed = F.min("vector") != F.max("vector")
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
+    members = vectors.withColumn("nearest", _nearest(F.col("vector"), centres))
+    described = members.groupBy("nearest.cluster_no").agg(
+        F.count("*").alias("members"),
+        is_mixed.alias("is_mixed"),
+        F.when(is_mixed, mean).otherwise(F.min("vector")).alias("mean"),
+        F.sum("nearest.squared_distance").alias("cost"),
+        F.max(F.struct("nearest.squared_distance", "vector")).alias("farthest"),
+    )
+    return sorted(described.collect())
 
 
 def _nearest(vector: Column, centres: np.ndarray) -> Column:

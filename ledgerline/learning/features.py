@@ -18,7 +18,6 @@ from ledgerline.operators.schemas import columns_of_type
 from ledgerline.profiling.columns import distinct_estimate, exact_profile
 from ledgerline.profiling.distributions import correlations
 from ledgerline.sources import files
-from ledgerline.sources.tables import literal_table
 
 # With fewer distinct values than this a column is categorical, and as a label it is scored by F1.
 CATEGORY_LIMIT = 7
@@ -141,5 +140,6 @@ def collinearity(
     verdicts = []
     for name in features:
         rivals = sorted(other for other in features if other != name and abs(matrix[name, other] or 0) > threshold)
-        verdicts.append(FeatureVerdict(name, matrix[name, label], rivals, all(merit[name] > merit[rival] for rival in rivals)))
+        kept = all(merit[name] > merit[rival] for rival in rivals)
+        verdicts.append(FeatureVerdict(name, matrix[name, label], rivals, kept))
     return verdicts

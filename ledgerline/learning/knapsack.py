@@ -1,8 +1,10 @@
 """One exact 0/1 knapsack per group."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import task_count
@@ -14,28 +16,46 @@ def best_selection(items: DataFrame, group: str, item: str, cost: str, value: st
     Item, cost and value are whole numbers; scale money to cents first. Rows without a group, without a positive
     value, or with a cost outside 1 to ``capacity`` are no items.
 
-    At most ``capacity // c`` items of cost ``c`` fit, so only that many of the most valuable can matter. Dropping
-    the others, first in salted parts of a group and then in the whole, keeps the optimum and leaves no group more
-    than about ``capacity * ln(capacity)`` items, however many it had.
+    Items that cannot be needed are dropped, first in salted parts of a group and then in the whole. That keeps
+    the optimum and leaves no group more than about ``capacity * ln(capacity)`` items, however many it had.
     """
     tasks = task_count(items.sparkSession)
-    usable = items.where(F.col(group).isNotNull() & F.col(cost).between(1, capacity) & (F.col(value) > 0))
-    numbers = (F.col(source).cast("bigint").alias(name) for name, source in (("item", item), ("cost", cost), ("value", value)))
-    contenders = usable.select(group, *numbers, F.lit(1).alias("stands_for"))
-    for part in ([F.pmod(F.xxhash64("item"), F.lit(tasks))], []):
-        by_value = Window.partitionBy(group, "cost", *part).orderBy(F.desc("value"), "item")
-        everything = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rank = F.row_number().over(by_value)
-        # The best item, which always stays, carries the count of all.
-        counted = F.when(rank == 1, F.sum("stands_for").over(everything)).otherwise(0)
-        ranked = contenders.withColumns({"rank": rank, "stands_for": counted})
-        contenders = ranked.where(F.col("rank") * F.col("cost") <= capacity).drop("rank")
+    usable = items.where(F.col(group).isNotNull() & F.col(cost).between(1, capacity) & (F.col(value) > 0)).select(
+        group,
+        F.col(item).cast("bigint").alias("item"),
+        F.col(cost).cast("bigint").alias("cost"),
+        F.col(value).cast("bigint").alias("value"),
+        F.lit(1).alias("stands_for"),
+    )
+    salt = F.pmod(F.xxhash64("item"), F.lit(tasks))
+    contenders = _most_valuable(_most_valuable(usable, [group, salt], capacity), [group], capacity)
+
+    # A fixed number of tasks: these few bytes mean much work, which adaptive coalescing cannot know.
+    listed = F.sort_array(F.collect_list(F.struct("item", "cost", "value")))
+    groups = contenders.repartition(tasks, group).groupBy(group)
+    solved = groups.agg(F.sum("stands_for").alias("item_count"), _best_set(listed, capacity).alias("best"))
+    return solved.select(group, "item_count", "best.*")
+
+
+def _most_valuable(items: DataFrame, within: list[Column | str], capacity: int) -> DataFrame:
+    """At most ``capacity // c`` items of cost ``c`` fit, so only that many of the most valuable can matter.
 
+    The best of each cost, which always stays, ``stands_for`` all of that cost in the count.
+    """
+    by_value = Window.partitionBy(*within, "cost").orderBy(F.desc("value"), "item")
+    everything = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank = F.row_number().over(by_value)
+    stands_for = F.when(rank == 1, F.sum("stands_for").over(everything)).otherwise(0)
+    ranked = items.withColumns({"rank": rank, "stands_for": stands_for})
+    return ranked.where(F.col("rank") * F.col("cost") <= capacity).drop("rank")
+
+
+def _best_set(items: Column, capacity: int) -> Column:
     @F.arrow_udf("struct<best_value: bigint, chosen: array<bigint>, used: bigint>")
-    def solve_groups(lists: pa.Array) -> pa.Array:
+    def solve_each(lists: pa.Array) -> pa.Array:
         ids, costs, values = (column.to_numpy() for column in lists.flatten().flatten())
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        picks = [start + _solve(costs[start:end], values[start:end], capacity) for start, end in zip(bounds, bounds[1:])]
+        picks = [start + _solve(costs[start:end], values[start:end], capacity) for start, end in pairwise(bounds)]
         columns = [
             pa.array([values[pick].sum() for pick in picks], pa.int64()),
             pa.array([ids[pick] for pick in picks], pa.list_(pa.int64())),
@@ -43,13 +63,7 @@ def best_selection(items: DataFrame, group: str, item: str, cost: str, value: st
         ]
         return pa.StructArray.from_arrays(columns, ["best_value", "chosen", "used"])
 
-    # A fixed number of tasks: these few bytes mean much work, which adaptive coalescing cannot know.
-    groups = (
-        contenders.repartition(tasks, group)
-        .groupBy(group)
-        .agg(F.sum("stands_for").alias("item_count"), F.sort_array(F.collect_list(F.struct("item", "cost", "value"))).alias("items"))
-    )
-    return groups.withColumn("best", solve_groups("items")).select(group, "item_count", "best.*")
+    return solve_each(items)
 
 
 def _solve(costs: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:

@@ -53,6 +53,9 @@ class Recipe:
     def name(self) -> str:
         return "-".join([self.kind, *(f"{key}_{value}" for key, value in sorted(self.parameters.items()))])
 
+    def suits(self, problem: "Problem") -> bool:
+        return self.kind not in BINARY_ONLY or len(problem.classes or ()) <= 2
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -101,7 +104,7 @@ class Model:
             "name": self.name,
             "parts": parts.rpartition("/")[2],
             "members": [type(member).__name__ for member in self.members],
-            "problem": {"features": self.problem.features, "label": self.problem.label, "classes": self.problem.classes},
+            "problem": {name: getattr(self.problem, name) for name in ("features", "label", "classes")},
         }
         files.write_json(spark, f"{folder}/model.json", description)
 
@@ -111,7 +114,8 @@ class Model:
         parts = f"{folder}/{saved['parts']}"
         problem = Problem(**saved["problem"], encoding=Encoding.load(spark, f"{parts}/encoding.json"))
         family = regression if problem.classes is None else classification
-        members = [getattr(family, kind).load(f"{parts}/member-{number}") for number, kind in enumerate(saved["members"])]
+        kinds = [getattr(family, name) for name in saved["members"]]
+        members = [kind.load(f"{parts}/member-{number}") for number, kind in enumerate(kinds)]
         return cls(saved["name"], problem, members)
 
 
@@ -126,6 +130,8 @@ def train(records: DataFrame, problem: Problem, recipes: Sequence[Recipe], weigh
     estimators = REGRESSORS if problem.classes is None else CLASSIFIERS
     weights = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     with cached(records.select(problem.vector, problem.target(), weights.alias("_weight"))) as examples:
+        if examples.count() == 0:
+            raise ValueError(f"there are no records to learn {problem.label} from")
 
         def fit(recipe: Recipe) -> Model:
             estimator = estimators[recipe.kind]()

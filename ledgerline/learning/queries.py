@@ -35,7 +35,7 @@ NUMERIC_FEATURES = [
 ]
 FEATURES = TEXT_FEATURES + NUMERIC_FEATURES
 
-LEAST_SQUARES = Recipe("linear_regression", {"regParam": 0.0, "solver": "normal", "maxIter": 1000, "tol": 1e-14})
+LEAST_SQUARES = Recipe("linear_regression", {"regParam": 0.0, "maxIter": 1000, "tol": 1e-14})
 FOREST = Recipe("random_forest", {"numTrees": 20, "maxDepth": 7, "featureSubsetStrategy": "0.5"})
 SCORER = Recipe("logistic_regression", {"regParam": 0.001})
 PASS_SECONDS = 3600
@@ -144,7 +144,8 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def learn(label: str) -> DataFrame:
         records = sampling.with_split(_labelled(spark, data_dir, label), KEY)
-        training, classes = _part(records, "train"), models.label_classes(records, label, features.FOREST_CLASS_LIMIT)
+        training = _part(records, "train")
+        classes = models.label_classes(records, label, features.FOREST_CLASS_LIMIT)
         (model,) = models.train(training, Problem(FEATURES, label, classes, Encoding.fit(training, FEATURES)), [FOREST])
         model.save(spark, models.model_folder(root, label, FEATURES, FOREST))
         described = [F.lit(label).alias("label_name"), KEY, F.lit(model.problem.task).alias("task")]
@@ -229,7 +230,8 @@ def _naive_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _select_and_predict(labelled: DataFrame, label: str) -> DataFrame:
-    spark, records = labelled.sparkSession, sampling.with_split(labelled, KEY)
+    spark = labelled.sparkSession
+    records = sampling.with_split(labelled, KEY)
     winner, leaderboard = selection.select_model(_part(records, "train"), FEATURES, label, KEY)
     winner.save(spark, f"{work_folder(spark, 'models')}/best_{label}")
     predictions = winner.predict(records).drop(*FEATURES).withColumnRenamed(label, "actual")

@@ -14,7 +14,8 @@ COPIES_PER_BUNDLE = 10_000
 
 def with_split(records: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, which is ``test`` with the given chance and otherwise ``train``."""
-    return records.withColumn("split", F.when(repeatable_draw(F.col(key), seed) < test_share, "test").otherwise("train"))
+    is_test = repeatable_draw(F.col(key), seed) < test_share
+    return records.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def with_balancing_copies(records: DataFrame, label: str, key: str, seed: int = SEED) -> DataFrame:
@@ -53,8 +54,10 @@ def repeat_records(counted: DataFrame) -> DataFrame:
 
     The copies of a much-repeated record are dealt out in bundles first, so that no one task has to write them all.
     """
-    copies, few = F.col("copies"), F.col("copies") <= COPIES_PER_BUNDLE
-    bundles = counted.where(~few).withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_BUNDLE))))
+    copies = F.col("copies")
+    few = F.col("copies") <= COPIES_PER_BUNDLE
+    countdown = F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_BUNDLE))
+    bundles = counted.where(~few).withColumn("_left", F.explode(countdown))
     dealt = bundles.hint("rebalance").withColumn("copies", F.least("_left", F.lit(COPIES_PER_BUNDLE))).drop("_left")
     repeated = counted.where(few).unionByName(dealt).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     return repeated.drop("_copy", "copies", "class_records", "class_rows")

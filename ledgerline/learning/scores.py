@@ -17,9 +17,12 @@ def score_by(predictions: DataFrame, groups: Sequence[str], measures: Mapping[st
 
 def classification_measures(actual: Column, predicted: Column, positive: object = 1) -> dict[str, Column]:
     """The confusion counts for one class, and the scores made of them. A score whose divisor is 0 is null."""
-    is_positive, said_positive = actual == positive, predicted == positive
-    tp, fp = F.count_if(is_positive & said_positive), F.count_if(~is_positive & said_positive)
-    fn, tn = F.count_if(is_positive & ~said_positive), F.count_if(~is_positive & ~said_positive)
+    is_positive = actual == positive
+    said_positive = predicted == positive
+    tp = F.count_if(is_positive & said_positive)
+    fp = F.count_if(~is_positive & said_positive)
+    fn = F.count_if(is_positive & ~said_positive)
+    tn = F.count_if(~is_positive & ~said_positive)
     return {
         "tp": tp,
         "fp": fp,

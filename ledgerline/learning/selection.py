@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.names import named
 from ledgerline.functions.values import repeatable_draw
-from ledgerline.learning import scores
+from ledgerline.learning import models, scores
 from ledgerline.learning.features import CATEGORY_LIMIT, Encoding, categorical_features, collinearity
-from ledgerline.learning.models import BINARY_ONLY, Model, Problem, Recipe, blend, label_classes, predict_with_all, train
+from ledgerline.learning.models import Model, Problem, Recipe
 from ledgerline.learning.sampling import SEED, with_balancing_copies
 from ledgerline.sources.tables import literal_table
 
 VALIDATION_SHARE = 0.25
+METRICS = {"classification": "F1", "regression": "MSE"}
 BLEND_SIZES = (2, 3)
 TREES = (
     Recipe("decision_tree", {"maxDepth": 5, "minInstancesPerNode": 10}),
@@ -52,28 +53,21 @@ def select_model(
     Candidates are judged on a share of ``records`` that none was fitted on. Keep the test records out.
     """
     problem = _prepare(records, features, label)
-    recipes = recipes or CANDIDATES[problem.task]
-    recipes = [recipe for recipe in recipes if len(problem.classes or ()) <= 2 or recipe.kind not in BINARY_ONLY]
+    recipes = [recipe for recipe in recipes or CANDIDATES[problem.task] if recipe.suits(problem)]
     is_held_back = repeatable_draw(F.col(key), SEED + 1) < VALIDATION_SHARE
-    models = train(records.where(~is_held_back), problem, recipes)
+    validation = records.where(is_held_back)
+    singles = _judged(models.train(records.where(~is_held_back), problem, recipes), validation)
 
-    metric, measure = _metric(problem)
-    found: dict[str, float | None] = {}
-
-    def ranked(contenders: Sequence[Model]) -> list[Model]:
-        if unjudged := [model for model in contenders if model.name not in found]:
-            answers = predict_with_all(unjudged, records.where(is_held_back))
-            found.update(answers.groupBy("model_name").agg(measure).collect())
-        sign = -1 if metric == "F1" else 1
-        return sorted(contenders, key=lambda model: sign * (found.get(model.name) or 0))
-
-    kinds, best_of_kind = {recipe.name: recipe.kind for recipe in recipes}, {}
-    for model in ranked(models):
+    kinds = {recipe.name: recipe.kind for recipe in recipes}
+    best_of_kind = {}
+    for _, model in _best_first(singles, problem):
         best_of_kind.setdefault(kinds[model.name], model)
-    blends = [blend(list(best_of_kind.values())[:size]) for size in BLEND_SIZES if size <= len(best_of_kind)]
-    field = ranked([*models, *blends])
-    board = [(model.name, metric, found.get(model.name), rank) for rank, model in enumerate(field, 1)]
-    return Selection(field[0], literal_table(records.sparkSession, board, LEADERBOARD_SCHEMA))
+    leaders = list(best_of_kind.values())
+    blends = [models.blend(leaders[:size]) for size in BLEND_SIZES if size <= len(leaders)]
+
+    ranking = _best_first(singles + _judged(blends, validation), problem)
+    board = [(model.name, METRICS[problem.task], score, rank) for rank, (score, model) in enumerate(ranking, 1)]
+    return Selection(ranking[0][1], literal_table(records.sparkSession, board, LEADERBOARD_SCHEMA))
 
 
 def rank_classifiers(
@@ -89,9 +83,9 @@ def rank_classifiers(
     The label is 0 or 1. A repeated record enters the fit once, weighted by its number of copies.
     """
     problem = Problem(features, label, [0, 1], Encoding.fit(training, features))
-    models = train(with_balancing_copies(training, label, key), problem, recipes, weight="copies")
+    fitted = models.train(with_balancing_copies(training, label, key), problem, recipes, weight="copies")
     measures = scores.classification_measures(named(label), F.col("answer.predicted"))
-    results = scores.score_by(predict_with_all(models, test), ["model_name"], measures).collect()
+    results = scores.score_by(models.predict_with_all(fitted, test), ["model_name"], measures).collect()
     kinds = {recipe.name: recipe.kind for recipe in recipes}
     results.sort(key=lambda result: (-result["accuracy"], kinds[result["model_name"]]))
     rows = [
@@ -102,7 +96,8 @@ def rank_classifiers(
 
 
 def _prepare(records: DataFrame, features: Sequence[str], label: str) -> Problem:
-    classes, categorical = label_classes(records, label, CATEGORY_LIMIT - 1), categorical_features(records, features)
+    classes = models.label_classes(records, label, CATEGORY_LIMIT - 1)
+    categorical = categorical_features(records, features)
     unprepared = Problem(features, label, classes, Encoding({}, {}))
     measured = [name for name in features if name not in categorical]
     verdicts = collinearity(records.select(*map(named, measured), unprepared.target()), measured, "_label")
@@ -111,10 +106,25 @@ def _prepare(records: DataFrame, features: Sequence[str], label: str) -> Problem
     return Problem(features, label, classes, Encoding.fit(records, kept, categorical))
 
 
-def _metric(problem: Problem) -> tuple[str, Column]:
-    actual, predicted = named(problem.label), F.col("answer.predicted")
+def _judged(contenders: Sequence[Model], validation: DataFrame) -> list[tuple[float | None, Model]]:
+    """Each model with its score, all from one pass over the validation records."""
+    if not contenders:
+        return []
+    answers = models.predict_with_all(contenders, validation)
+    found = dict(answers.groupBy("model_name").agg(_measure(contenders[0].problem)).collect())
+    return [(found.get(model.name), model) for model in contenders]
+
+
+def _best_first(judged: list[tuple[float | None, Model]], problem: Problem) -> list[tuple[float | None, Model]]:
+    return sorted(judged, key=lambda entry: entry[0] or 0, reverse=METRICS[problem.task] == "F1")
+
+
+def _measure(problem: Problem) -> Column:
+    actual = named(problem.label)
+    predicted = F.col("answer.predicted")
     if problem.classes is None:
-        return "MSE", scores.mean_squared_error(actual, predicted)
+        return scores.mean_squared_error(actual, predicted)
     # Of two classes the second is the positive one; more are averaged.
-    judged = problem.classes[-1:] if len(problem.classes) <= 2 else problem.classes
-    return "F1", sum(F.coalesce(scores.f1_score(actual, predicted, value), F.lit(0.0)) for value in judged) / len(judged)
+    positives = problem.classes[-1:] if len(problem.classes) <= 2 else problem.classes
+    per_class = [F.coalesce(scores.f1_score(actual, predicted, value), F.lit(0.0)) for value in positives]
+    return sum(per_class) / len(per_class)

@@ -45,7 +45,8 @@ def supervised_windows(series: DataFrame, history: int = HISTORY_POINTS, min_poi
 def scaled_frames(bars: DataFrame, days: int = FRAME_DAYS) -> DataFrame:
     """For each bar with enough later ones, the scaled prices and volumes of the frame that starts with it."""
     ahead = _in_time().rowsBetween(0, days - 1)
-    arrays = (F.collect_list(F.col(source) / scale).over(ahead).alias(name) for name, (source, scale) in FRAME_SCALES.items())
+    scaled = {name: F.col(source) / divisor for name, (source, divisor) in FRAME_SCALES.items()}
+    arrays = (F.collect_list(value).over(ahead).alias(name) for name, value in scaled.items())
     return bars.select("symbol", "bar_date", *arrays).where(F.size("closes") == days)
 
 
@@ -73,7 +74,8 @@ class Forecaster:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.regression.save(f"{folder}/regression")
-        settings = {"scaling": "log_return", "largest_move": self.largest_move, "history": self.regression.numFeatures + 1}
+        history = self.regression.numFeatures + 1
+        settings = {"scaling": "log_return", "largest_move": self.largest_move, "history": history}
         files.write_json(spark, f"{folder}/settings.json", settings)
 
     @classmethod

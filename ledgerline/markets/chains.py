@@ -62,7 +62,8 @@ def broken_blocks(blocks: DataFrame) -> DataFrame:
 
 def _parts_with_heads(entries: DataFrame, longest: int, part_size: int, pass_size: int) -> DataFrame:
     """Add to each entry how many blocks are ``linked`` before its part, and the ``head`` hash that they end in."""
-    spark, folder = entries.sparkSession, work_folder(entries.sparkSession, "chain-parts")
+    spark = entries.sparkSession
+    folder = work_folder(entries.sparkSession, "chain-parts")
     place = F.col("place") - 1
     cuts = {"part": place - place % part_size, "pass": place - place % pass_size}
     cut = with_group_position(entries, ["chain"], ["sequence"], "place").withColumns(cuts).drop("place")

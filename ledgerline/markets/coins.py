@@ -19,6 +19,7 @@ HISTORY = "coin_history"
 ALERTS = "coin_alerts"
 UNANSWERED = "coin_requests_without_price"
 SNAPSHOT_KEY = ["snapshot_at", "ticker"]
+ALL_HISTORY = (datetime.min, datetime.min)
 # The field of a detailed quote behind each column.
 QUOTE_FIELDS = {"price": "PRICE", "day_volume": "VOLUME24HOURTO", "day_high": "HIGHDAY", "day_low": "LOWDAY"}
 
@@ -61,14 +62,11 @@ def track_prices(responses: DataFrame, warehouse: Warehouse, ratio: float = ALER
     the snapshot before that poll.
     """
     with warehouse.transaction() as change:
-        is_given = is_needed = F.lit(True)
-        if change.has(HISTORY):
-            is_given = F.col("snapshot_at") >= time_literal(responses.agg(F.min("fetched_at")).first()[0] or datetime.max)
-            before = change.read(HISTORY).where(~is_given).agg(F.max("snapshot_at")).first()[0]
-            is_needed = F.col("snapshot_at") >= time_literal(before or datetime.min)
+        since, before = _history_span(responses, change.read(HISTORY)) if change.has(HISTORY) else ALL_HISTORY
         new_prices = change.unseen(HISTORY, snapshots(responses), SNAPSHOT_KEY)
         change.append(HISTORY, new_prices.withColumn("price_text", fixed_decimals(F.col("price").cast("string"))))
-        moves = price_moves(change.read(HISTORY).where(is_needed), ratio).where(is_given)
+        recent = change.read(HISTORY).where(F.col("snapshot_at") >= time_literal(before))
+        moves = price_moves(recent, ratio).where(F.col("snapshot_at") >= time_literal(since))
         change.append(ALERTS, change.unseen(ALERTS, moves.where("alert").drop("alert"), SNAPSHOT_KEY))
         change.append(UNANSWERED, change.unseen(UNANSWERED, _without_price(responses), ["response_id"]))
     return moves
@@ -120,9 +118,17 @@ def store_quotes(
         return change.append(table, formatter(change.unseen(table, responses, ["response_id"])))
 
 
+def _history_span(responses: DataFrame, history: DataFrame) -> tuple[datetime, datetime]:
+    """The time of the earliest given poll, and that of the stored snapshot before it."""
+    since = responses.agg(F.min("fetched_at")).first()[0] or datetime.max
+    before = history.where(F.col("snapshot_at") < time_literal(since)).agg(F.max("snapshot_at")).first()[0]
+    return since, before or since
+
+
 def _without_price(responses: DataFrame) -> DataFrame:
     has_price = F.exists(F.map_values(members(F.col("document"))), lambda value: number_at(value).isNotNull())
-    return with_document(responses, F.col("body")).where(~is_true(has_price)).select("response_id", "fetched_at", "request")
+    parsed = with_document(responses, F.col("body"))
+    return parsed.where(~is_true(has_price)).select("response_id", "fetched_at", "request")
 
 
 def _newest_snapshot_times(responses: DataFrame, wanted: int) -> list[datetime]:

@@ -32,7 +32,9 @@ def download_quotes(landing: DataFrame) -> DataFrame:
     tables = filled.where(F.size("lines") > 2).select(
         "file_path",
         F.col("modified_at").alias("time_created"),
-        *(fields(F.element_at("lines", line)).alias(name) for name, line in (("metric", 1), ("symbol", 2), ("value", -1))),
+        fields(F.element_at("lines", 1)).alias("metric"),
+        fields(F.element_at("lines", 2)).alias("symbol"),
+        fields(F.element_at("lines", -1)).alias("value"),
     )
     day = F.col("value")[0]
     dated = tables.withColumn("quote_date", F.when(matches_whole(day, r"\d{4}-\d\d-\d\d"), day).try_cast("date"))
@@ -41,7 +43,8 @@ def download_quotes(landing: DataFrame) -> DataFrame:
     figures = quoted.withColumn("figure", _number(F.col("cell.value")))
 
     def last_figure(metric: str) -> Column:
-        return F.coalesce(F.max_by("figure", F.when(F.col("cell.metric") == metric, F.col("column_no"))), F.lit(NO_QUOTE))
+        own_column = F.when(F.col("cell.metric") == metric, F.col("column_no"))
+        return F.coalesce(F.max_by("figure", own_column), F.lit(NO_QUOTE))
 
     quotes = figures.groupBy("file_path", "cell.symbol", "quote_date", "time_created").agg(
         *(last_figure(metric).alias(name) for name, metric in METRICS.items())
@@ -60,7 +63,8 @@ def latest_bars(bars: DataFrame) -> DataFrame:
 
     Afterwards the calendar bounds a symbol's rows, however often it was loaded, so a window per symbol is safe.
     """
-    return bars.groupBy("symbol", "bar_date").agg(*(F.max_by(name, "loaded_at").alias(name) for name in (*PRICES, "volume")))
+    figures = (F.max_by(name, "loaded_at").alias(name) for name in (*PRICES, "volume"))
+    return bars.groupBy("symbol", "bar_date").agg(*figures)
 
 
 def closing_series(bars: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ class PageReader:
 
     def read(self, html: str) -> Page:
         elements, cells, pieces, length = [], [], [], 0
-        stack, open_count = [Element(_parse_tag(""), -1, [], 0, 0)], defaultdict(int)
+        stack = [Element(_parse_tag(""), -1, [], 0, 0)]
+        open_count = defaultdict(int)
         parts = [*MARKUP.split(html), ""]
         for text, markup in zip(parts[::2], parts[1::2]):
             if text:
@@ -97,7 +98,9 @@ def _parse_tag(markup: str) -> Tag:
     found = TAG.match(markup)
     if not found:
         return Tag("", False, False, [], TEXT_LABEL)
-    is_end_tag, name, rest = bool(found[1]), found[2].lower(), found[3]
+    is_end_tag = bool(found[1])
+    name = found[2].lower()
+    rest = found[3]
     attributes: dict[str, str] = {}
     for key, *spellings in ATTRIBUTE.findall(rest):
         attributes.setdefault(key.lower(), unescape("".join(spellings)))

@@ -28,7 +28,8 @@ def headed_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
     Extra cells are ignored and lacking ones are null. A page without a block gives a row without ``record_no``.
     """
     own = pages.where(F.col("page_kind") == layout.page_kind)
-    found = blocks.block_records(F.col("html"), blocks.TightestMatch(layout.minimum_matches), blocks.all_values, "string")
+    rule = blocks.TightestMatch(layout.minimum_matches)
+    found = blocks.block_records(F.col("html"), rule, blocks.all_values, "string")
     records = explode_numbered(own, found, "record_no", "cells", keep_empty=True)
     cells = (F.get("cells", index).alias(name) for index, name in enumerate(layout.header))
     return records.select("page_id", "url", "record_no", *cells)
@@ -39,7 +40,8 @@ def scrape(pages: DataFrame, layout: PageLayout, warehouse: Warehouse) -> DataFr
 
     Pages without a block go to ``<kind>_failures``.
     """
-    table, failures = f"{layout.page_kind}_records", f"{layout.page_kind}_failures"
+    table = f"{layout.page_kind}_records"
+    failures = f"{layout.page_kind}_failures"
     with warehouse.transaction() as change:
         pending = change.unseen(failures, change.unseen(table, pages, ["page_id"]), ["page_id"])
         with cached(headed_records(pending, layout)) as records:
@@ -54,9 +56,11 @@ def distinct_records(pages: DataFrame, layout: PageLayout) -> DataFrame:
 
 def labelled_cells(pages: DataFrame, rule: blocks.BlockRule) -> DataFrame:
     """One row per cell, named after its markup, for pages whose header is not known."""
-    found = blocks.block_records(F.col("html"), rule, blocks.labelled_values, "struct<label: string, cell_value: string>")
+    cell_type = "struct<label: string, cell_value: string>"
+    found = blocks.block_records(F.col("html"), rule, blocks.labelled_values, cell_type)
     records = explode_numbered(pages, found, "record_no", "cells")
-    return explode_numbered(records, F.col("cells"), "cell_no", "cell").select("page_id", "record_no", "cell_no", "cell.*")
+    cells = explode_numbered(records, F.col("cells"), "cell_no", "cell")
+    return cells.select("page_id", "record_no", "cell_no", "cell.*")
 
 
 def price_cells(pages: DataFrame) -> DataFrame:

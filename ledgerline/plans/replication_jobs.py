@@ -43,7 +43,8 @@ def replication_jobs(
     a table with ``unmapped_types``.
     """
     type_map = F.create_map(*(F.lit(text) for pair in types.items() for text in pair))
-    mapped, name = F.try_element_at(type_map, "data_type"), F.col("col_name")
+    mapped = F.try_element_at(type_map, "data_type")
+    name = F.col("col_name")
     entry = F.struct("ordinal_position", name, F.concat_ws(" ", name, mapped).alias("definition"))
     tables = (
         catalog.where(F.col("system_name") == source_system)

@@ -11,6 +11,7 @@ from ledgerline.functions.numbers import finite
 from ledgerline.functions.statistics import pearson
 from ledgerline.sources.tables import literal_table
 
+BIN_SCHEMA = "column_name string, bin_no int, bin_low double, bin_high double"
 LARGEST_BIGINT = 2**63 - 1
 
 
@@ -31,7 +32,7 @@ def histograms(table: DataFrame, columns: Sequence[str], bins: int = 20) -> Data
 
     binned = table.select(*bin_numbers).unpivot([], None, "column_name", "bin_no")
     counts = binned.groupBy("column_name", "bin_no").agg(F.count("*").alias("row_count"))
-    all_bins = literal_table(table.sparkSession, edges, "column_name string, bin_no int, bin_low double, bin_high double")
+    all_bins = literal_table(table.sparkSession, edges, BIN_SCHEMA)
     return all_bins.join(counts, ["column_name", "bin_no"], "left").fillna({"row_count": 0})
 
 

@@ -25,6 +25,10 @@ select
     found.row_count,
     found.null_count,
     found.distinct_count,
-    if(data_type = 'timestamp_ntz', strftime(try_cast(found.low as timestamp), '%Y-%m-%d %H:%M:%S.%f'), found.low) as min_value,
-    if(data_type = 'timestamp_ntz', strftime(try_cast(found.high as timestamp), '%Y-%m-%d %H:%M:%S.%f'), found.high) as max_value
+    case when data_type <> 'timestamp_ntz' then found.low
+        else strftime(try_cast(found.low as timestamp), '%Y-%m-%d %H:%M:%S.%f')
+    end as min_value,
+    case when data_type <> 'timestamp_ntz' then found.high
+        else strftime(try_cast(found.high as timestamp), '%Y-%m-%d %H:%M:%S.%f')
+    end as max_value
 from (unpivot measured on columns(*) into name column_name value found) join described using (column_name)

@@ -23,8 +23,11 @@ class Backfill:
     """
 
     def __init__(self, source: DataFrame, warehouse: Warehouse, target: str, key: str, width: int = RANGE_WIDTH):
-        self.source, self.warehouse, self.target = source, warehouse, target
-        self.plan, self.finished = f"{target}_plan", f"{target}_finished"
+        self.source = source
+        self.warehouse = warehouse
+        self.target = target
+        self.plan = f"{target}_plan"
+        self.finished = f"{target}_finished"
         with warehouse.transaction() as change:
             if not change.has(self.plan):
                 ranges = KeyRanges.covering(source, key, width)

@@ -43,7 +43,7 @@ class VerifiedExtract:
         """Begin a fresh export beside any earlier ones in ``root``, and return its folder."""
         folder = files.new_subfolder(root, table)
         with Warehouse(source.sparkSession, folder).transaction() as change:
-            change.state.update(table=table, ranges=asdict(KeyRanges.covering(source, key, width)))
+            change.state.update(table=table, attempts=[], ranges=asdict(KeyRanges.covering(source, key, width)))
         return folder
 
     def ledger(self) -> DataFrame:
@@ -63,7 +63,8 @@ class VerifiedExtract:
         with self.warehouse.transaction() as change:
             ledger = change.read(LEDGER)
             change.create(LEDGER, ledger.schema)
-            for attempt in files.names_matching(change.spark, f"{self.folder}/attempt-*"):
+            for attempt in change.state["attempts"]:
+                files.make_folder(change.spark, f"{self.folder}/{attempt}")
                 written = ledger.where(F.col("attempt") == attempt).select(*RANGE, "table_rows")
                 change.append(LEDGER, self._verdicts(written, attempt))
         return self.ledger()
@@ -81,7 +82,9 @@ class VerifiedExtract:
             # The width bounds the rows of a range, so one task and one file per range is safe.
             self.layout.write(parts.repartition(task_count(change.spark), PART), folder, partition_by=[PART])
             expected = rows.groupBy(*RANGE).agg(F.count("*").alias("table_rows"))
-            change.append(LEDGER, self._verdicts(expected, folder.rpartition("/")[2]))
+            attempt = folder.rpartition("/")[2]
+            change.append(LEDGER, self._verdicts(expected, attempt))
+            change.state["attempts"] = [*change.state["attempts"], attempt]
 
     def _verdicts(self, expected: DataFrame, attempt: str) -> DataFrame:
         schema = self.source.withColumn(PART, F.lit("")).schema

@@ -79,7 +79,8 @@ def run_jobs(jobs: Sequence[Job], systems: Mapping[str, System], journal: Wareho
 
 
 def _run(job: Job, systems: Mapping[str, System]) -> JobResult:
-    arguments, parameters = parse_arguments(job.arguments), json.loads(job.parameters or "{}")
+    arguments = parse_arguments(job.arguments)
+    parameters = json.loads(job.parameters or "{}")
     settings = ReplicationSettings.from_arguments(arguments)
     source = systems[arguments.get("source_system", "source")].read(arguments["source_object"])
     target = systems[job.target[0]]

@@ -80,7 +80,8 @@ def _stage(change: Transaction, extract: DataFrame, settings: ReplicationSetting
     rows = conform(extract, wider_schema(like, extract.schema))
     # A lone null would be written as an empty line, which is no record.
     padded = rows.withColumn("_end", F.lit("")) if len(rows.columns) == 1 else rows
-    folder, layout = files.new_subfolder(f"{change.root}/extracts", settings.target), DelimitedFormat()
+    folder = files.new_subfolder(f"{change.root}/extracts", settings.target)
+    layout = DelimitedFormat()
     layout.write(padded, folder)
     change.replace(settings.stage, conform(layout.read(change.spark, folder, padded.schema), rows.schema))
 

@@ -31,7 +31,9 @@ class TableFamily:
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse, self.name, self.register = warehouse, name, f"{name}_register"
+        self.warehouse = warehouse
+        self.name = name
+        self.register = f"{name}_register"
 
     def take_over(self, loaded: DataFrame) -> None:
         """Register tables that were loaded elsewhere. They stay there until they change."""
@@ -43,7 +45,7 @@ class TableFamily:
 
         A table that is missing from the extract is emptied. Column types must be those of the earlier runs.
         """
-        folder = files.new_subfolder(f"{self.warehouse.root}/tables", self.name)
+        folder = files.new_subfolder(f"{self.warehouse.root}/families", self.name)
         now = digests(extract, [TABLE])
         with self.warehouse.transaction() as change:
             if not change.has(self.register):

@@ -1,4 +1,4 @@
-"""Changes to all job definitions at once: holds, default arguments and marks."""
+"""Changes to all job definitions at once: new jobs, holds, default arguments and marks."""
 
 from collections.abc import Mapping
 
@@ -9,7 +9,9 @@ from ledgerline.functions.arguments import has_argument
 from ledgerline.functions.documents import text_at
 from ledgerline.functions.text import null_if_empty
 from ledgerline.operators.latest import latest_row
+from ledgerline.operators.ordering import with_position
 from ledgerline.operators.reshape import with_document
+from ledgerline.operators.schemas import conform
 from ledgerline.replication.jobs import NO_MARK
 from ledgerline.runs import FREE, JOBS, MAINTENANCE, RUN_ID, RUNS
 from ledgerline.sources.warehouse import Warehouse
@@ -17,6 +19,19 @@ from ledgerline.sources.warehouse import Warehouse
 EARLIEST_MARK = "0001-01-01 00:00:00"
 
 
+def add_jobs(warehouse: Warehouse, jobs: DataFrame, usual: Mapping[str, str]) -> DataFrame:
+    """Enter the jobs whose ``job_name`` is new, such as generated ones, under new ids, and return them.
+
+    ``usual`` fills the columns that ``jobs`` lacks, such as the region and the schedule.
+    """
+    with warehouse.transaction() as change:
+        first_id = (change.read(JOBS).agg(F.max("job_id")).first()[0] or 0) + 1
+        numbered = with_position(change.unseen(JOBS, jobs, ["job_name"]), ["job_name"], "job_id")
+        filled = {name: F.lit(value) for name, value in usual.items() if name not in jobs.columns}
+        added = numbered.withColumns({"job_id": F.col("job_id") + first_id, **filled})
+        return change.append(JOBS, conform(added, change.schema(JOBS)))
+
+
 def hold(warehouse: Warehouse, region: str | None = None) -> None:
     """Put the free jobs of one region, or of all, on maintenance hold."""
     _switch_hold(warehouse, FREE, MAINTENANCE, region)
@@ -47,7 +62,7 @@ def carry_marks_back(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.transaction() as change:
         done = change.read(RUNS).where(F.col("status") == "DONE")
-        offered = done.select("job_id", F.col(RUN_ID).alias("from_instance_id"), F.col("system_parameter").alias("_new"))
+        offered = done.select("job_id", RUN_ID, "system_parameter").toDF("job_id", "from_instance_id", "_new")
         paired = change.read(JOBS).join(latest_row(offered, ["job_id"], ["from_instance_id"]), "job_id", "left")
         parameters = F.when(F.col("from_instance_id").isNull(), F.col("system_parameter")).otherwise(F.col("_new"))
         jobs = change.replace("last_marks", paired.withColumn("system_parameter", parameters).drop("_new"))

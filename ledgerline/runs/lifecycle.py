@@ -89,7 +89,9 @@ def finish(warehouse: Warehouse, results: DataFrame, now: datetime) -> None:
     carried = ("affected_row_count", "system_parameter")
     ended = results.select(RUN_ID, F.struct("status", *carried).alias("result"))
     succeeded = F.col("result.status") == "DONE"
-    values = {name: F.when(succeeded, F.col(f"result.{name}").cast("string")).otherwise(F.col(name)) for name in carried}
+    values = {
+        name: F.when(succeeded, F.col(f"result.{name}").cast("string")).otherwise(F.col(name)) for name in carried
+    }
     with warehouse.transaction() as change:
         runs = change.read(RUNS).where(F.col("status") == "RUN").join(ended, RUN_ID)
         times = dict.fromkeys(["end_time", "time_updated"], F.lit(str(now)))
@@ -135,7 +137,8 @@ def all_runs(warehouse: Warehouse) -> DataFrame:
     """Live and archived runs as of one commit, with where each is ``stored_in`` and whether it ``has_lock``."""
     tables = warehouse.snapshot()
     places = {RUNS: "live", ARCHIVE: "archive"}
-    runs = union_all(tables.read(name).withColumn("stored_in", F.lit(places[name])) for name in places if tables.has(name))
+    present = filter(tables.has, places)
+    runs = union_all(tables.read(name).withColumn("stored_in", F.lit(places[name])) for name in present)
     if not tables.has(LOCKS):
         return runs.withColumn("has_lock", F.lit(False))
     locks = tables.read(LOCKS).select(RUN_ID, F.lit(True).alias("has_lock"))

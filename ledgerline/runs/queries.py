@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.arguments import argument_value
+from ledgerline.functions.arguments import argument_value, unpack_arguments
 from ledgerline.runs import JOBS, RUN_ID, RUNS, definitions, lifecycle, monitor
 from ledgerline.sources.tables import load_table, working_copy
 
@@ -51,6 +51,12 @@ def add_job_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.select("job_id", "job_argument", "added_keys", *shown)
 
 
+def list_job_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack every job's arguments into one row per setting, so that the configuration can be searched."""
+    settings = F.explode(unpack_arguments(F.col("job_argument"))).alias("setting", "setting_value")
+    return load_table(spark, data_dir, JOBS).select("job_id", "job_name", settings)
+
+
 def store_job_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry each job's latest successful mark back to its definition, and show where each job now stands."""
     jobs = definitions.carry_marks_back(working_copy(spark, data_dir, JOBS, RUNS))

@@ -6,7 +6,9 @@ with split as (
 lacking as (
     select *, [
         setting for setting in ['optimize_level:0', 'exact_match:1']
-        if not list_contains([split_part(entry, ':', 1) for entry in coalesce(entries, [])], split_part(setting, ':', 1))
+        if not list_contains(
+            [split_part(entry, ':', 1) for entry in coalesce(entries, [])], split_part(setting, ':', 1)
+        )
     ] as added
     from split
 )

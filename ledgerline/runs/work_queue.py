@@ -14,7 +14,10 @@ class WorkQueue:
     """The table ``<name>`` of keys and their ``status``, and the table ``<name>_details`` of their answers."""
 
     def __init__(self, warehouse: Warehouse, name: str, key: str):
-        self.warehouse, self.name, self.key, self.details = warehouse, name, key, f"{name}_details"
+        self.warehouse = warehouse
+        self.name = name
+        self.key = key
+        self.details = f"{name}_details"
 
     def add(self, requests: DataFrame) -> None:
         """Queue the keys that are not in the queue yet."""

@@ -4,8 +4,9 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -25,10 +26,6 @@ class DelimitedFormat:
     # A file with line breaks inside values is read by one task, so files are kept to a moderate size.
     rows_per_file: int = 1_000_000
 
-    def __post_init__(self):
-        if self.header_lines not in (0, 1):
-            raise ValueError("a delimited file has one header line or none")
-
     @classmethod
     def from_settings(cls, settings: Mapping[str, str]) -> "DelimitedFormat":
         """Take the format options from a job's settings, ignoring the others."""
@@ -38,6 +35,8 @@ class DelimitedFormat:
 
     def write(self, frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Write a frame into a folder that does not exist yet."""
+        if self.header_lines > 1:
+            raise ValueError("files are written with one header line or none")
         frame.write.partitionBy(*partition_by).options(
             **self._shared_options(),
             emptyValue=self.quote * 2,
@@ -55,8 +54,19 @@ class DelimitedFormat:
         A record that does not fit fails the job or, without ``strict``, is left out.
         """
         # Spark reads every empty field as its null marker, so the marker must be text that no value has.
-        options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST" if strict else "DROPMALFORMED"}
-        return spark.read.schema(schema).options(**self._shared_options(), **options).csv(folder)
+        reader = spark.read.schema(schema).options(**self._shared_options(), multiLine=True, nullValue=uuid.uuid4().hex)
+        if self.header_lines <= 1:
+            return reader.csv(folder, mode="FAILFAST" if strict else "DROPMALFORMED")
+
+        # Spark skips at most one line, so a longer header is read as records that may be unfit, and then dropped.
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        with_unfit = StructType([*columns, StructField("_unfit", StringType())])
+        records = reader.csv(folder, with_unfit, columnNameOfCorruptRecord="_unfit")
+        placed = records.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()})
+        numbered = placed.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy("_place")))
+        refusal = F.raise_error(F.format_string("unfit record in %s: %s", "_file", "_unfit")) if strict else False
+        is_kept = F.when(F.col("_place") <= self.header_lines, False).when(F.isnull("_unfit"), True).otherwise(refusal)
+        return numbered.where(is_kept).drop("_unfit", "_file", "_place")
 
     def _shared_options(self) -> dict:
         return {

@@ -15,6 +15,15 @@ from ledgerline.sources import files
 from ledgerline.sources.tables import load_table, table_path
 from ledgerline.sources.warehouse import Warehouse
 
+JDBC_BATCH_ROWS = 10_000
+FILE_READERS = {
+    "parquet": {"format": "parquet", "mergeSchema": True},
+    "orc": {"format": "orc"},
+    "csv": {"format": "csv", "header": True, "multiLine": True, "escape": '"', "enforceSchema": False},
+    "json": {"format": "json", "multiLine": True},
+    "jsonl": {"format": "json"},
+}
+
 
 class System(Protocol):
     """Anything that can list and read tables."""
@@ -39,6 +48,27 @@ class ParquetFolder:
         return load_table(self.spark, self.root, name)
 
 
+@dataclass(frozen=True)
+class FileFolder:
+    """A folder of files, or of folders of files, each read by its suffix: ``sales.csv.gz``, ``events.json``."""
+
+    spark: SparkSession
+    root: str
+
+    def table_names(self) -> list[str]:
+        return [name for name in files.names_matching(self.spark, f"{self.root}/*") if self._reading(name)]
+
+    def read(self, name: str) -> DataFrame:
+        if not self._reading(name):
+            raise LookupError(f"{name!r} has none of the suffixes {sorted(FILE_READERS)}")
+        return self.spark.read.load(f"{self.root}/{name}", recursiveFileLookup=True, **self._reading(name))
+
+    @staticmethod
+    def _reading(name: str) -> dict | None:
+        suffixes = reversed(name.lower().split(".")[1:])
+        return next((FILE_READERS[suffix] for suffix in suffixes if suffix in FILE_READERS), None)
+
+
 @dataclass(frozen=True)
 class CatalogDatabase:
     """A database in the session's own catalogue."""
@@ -79,6 +109,12 @@ class JdbcDatabase:
         bounds = {"lowerBound": int(low or 0), "upperBound": int(high or 0)}
         return self._load(dbtable=table, partitionColumn=key, numPartitions=splits, **bounds)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Insert rows, creating the table if it is absent. Each task commits alone, so a retry can repeat rows."""
+        connections = self.max_connections or task_count(self.spark)
+        options = {"batchsize": JDBC_BATCH_ROWS, "numPartitions": connections, **self.options}
+        rows.write.format("jdbc").options(**options, dbtable=f"{self.schema}.{name}").mode("append").save()
+
     def column_listing(self, system_name: str) -> DataFrame:
         """The schema's columns, in the layout that the catalogue checks and the job generator read."""
         return self._listing("columns").select(
@@ -96,10 +132,16 @@ class JdbcDatabase:
         return self._load(dbtable=f"information_schema.{view}").where(F.col("table_schema") == self.schema)
 
     def _load(self, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**{"fetchsize": 10_000, **self.options, **options}).load()
+        return self.spark.read.load(format="jdbc", **{"fetchsize": JDBC_BATCH_ROWS, **self.options, **options})
 
 
-SYSTEM_KINDS = {"parquet": ParquetFolder, "catalog": CatalogDatabase, "jdbc": JdbcDatabase, "warehouse": Warehouse}
+SYSTEM_KINDS = {
+    "parquet": ParquetFolder,
+    "files": FileFolder,
+    "catalog": CatalogDatabase,
+    "jdbc": JdbcDatabase,
+    "warehouse": Warehouse,
+}
 
 
 def open_systems(spark: SparkSession, settings: Mapping[str, Mapping]) -> dict[str, System]:

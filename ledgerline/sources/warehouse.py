@@ -6,7 +6,7 @@ its commit has changed nothing. No file is ever modified or deleted, so running
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,8 @@ from ledgerline.operators.schemas import conform, union_all, wider_schema
 from ledgerline.sources import files
 
 FILE = "_file"
+# Rewriting more files than this, a join's output is sorted again so that each file keeps a narrow span of keys.
+UNSORTED_FILES = 16
 COMMIT_LOCK = threading.Lock()
 
 
@@ -53,7 +55,7 @@ class Snapshot:
             return conform(self.spark.range(0), schema).withColumn(FILE, F.lit("")).limit(0)
         reader = self.spark.read.schema(schema)
         rows = union_all(reader.parquet(*paths).withColumn(FILE, F.col("_metadata.file_path")) for paths in groups)
-        return rows.where(~F.col(FILE).isin(table["retired"])) if table["retired"] else rows
+        return rows.where(~_is_in_files(table["retired"])) if table["retired"] else rows
 
     def unseen(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not in a table, which need not exist yet."""
@@ -72,7 +74,7 @@ class Transaction(Snapshot):
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
         self.create(name, self.spark.read.parquet(path).schema)
-        self._extend(name, adopted=[path])
+        self._extend(name, adopted=[files.qualified(self.spark, path)])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as written."""
@@ -121,29 +123,30 @@ class Transaction(Snapshot):
     def delete_keys(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Remove all rows that have the key of one of ``rows``, which are read more than once."""
         unwanted, keys = rows.select(*keys), list(keys)
-        self._rewrite(
-            name,
-            find=lambda table: _in_key_span(table, unwanted, keys[0]).join(unwanted, keys, "left_semi"),
-            change=lambda table: table.join(unwanted, keys, "left_anti"),
-        )
+        candidates = _in_key_span(self.read_with_files(name), unwanted, keys[0])
+        if touched := _files_of(candidates.join(unwanted, keys, "left_semi")):
+            kept = self._retire(name, touched).join(unwanted, keys, "left_anti")
+            self.append(name, kept.drop(FILE) if len(touched) <= UNSORTED_FILES else _clustered(kept, keys[0]))
 
     def delete(self, name: str, condition: Column) -> None:
-        self._rewrite(name, lambda table: table.where(condition), lambda table: table.where(~is_true(condition)))
+        if touched := _files_of(self.read_with_files(name).where(condition)):
+            self.append(name, self._retire(name, touched).where(~is_true(condition)).drop(FILE))
 
     def update(self, name: str, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns in the rows that meet a condition. All expressions see the row as it was before."""
         changes = {column: F.when(condition, new).otherwise(F.col(column)) for column, new in values.items()}
-        self._rewrite(name, lambda table: table.where(condition), lambda table: table.withColumns(changes))
-
-    def _rewrite(
-        self, name: str, find: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite just the files in which ``find`` selects a row. One path per such file is collected."""
-        table = self.read_with_files(name)
-        touched = [row[0] for row in find(table).select(FILE).distinct().collect()]
-        if touched:
-            self.append(name, change(table.where(F.col(FILE).isin(touched)).drop(FILE)))
-            self._extend(name, retired=touched)
+        if touched := _files_of(self.read_with_files(name).where(condition)):
+            self.append(name, self._retire(name, touched).withColumns(changes).drop(FILE))
+
+    def compact(self, name: str, key: str) -> None:
+        """Rewrite a table that many small changes have scattered into one folder, in the order of a key."""
+        self.replace(name, _clustered(self.read_with_files(name), key))
+
+    def _retire(self, name: str, paths: list[str]) -> DataFrame:
+        """Take files out of a table, and return their rows to be written anew. Its other files stay as they are."""
+        rows = self.read_with_files(name).where(_is_in_files(paths))
+        self._extend(name, retired=paths)
+        return rows
 
     def _extend(self, name: str, **paths: list[str]) -> None:
         table = self.tables[name]
@@ -158,7 +161,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+        self.spark, self.root = spark, files.qualified(spark, root)
 
     def snapshot(self) -> Snapshot:
         version = files.count_matching(self.spark, f"{self.root}/commits/*.json")
@@ -181,13 +184,20 @@ class Warehouse:
                 change.adopt(name, path)
         return self
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table uses now. They can be removed once no job that began earlier is running."""
+        used = {folder for table in self.snapshot().tables.values() for folder in table["folders"]}
+        present = (f"{self.root}/tables/{name}" for name in files.names_matching(self.spark, f"{self.root}/tables/*"))
+        return [folder for folder in present if folder not in used]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes and commit them when the block ends without an error."""
         start = self.snapshot()
         change = Transaction(self.spark, self.root, start.version, start.tables, start.state)
         yield change
-        tables, state = _differences(change.tables, start.tables), _differences(change.state, start.state)
+        tables = _differences(change.tables, start.tables)
+        state = _differences(change.state, start.state)
         if not tables and not state:
             return
         latest = start
@@ -215,6 +225,21 @@ def _differences(new: dict, old: dict) -> dict:
     return {name: value for name, value in new.items() if old.get(name) != value}
 
 
+def _files_of(rows: DataFrame) -> list[str]:
+    """The files that hold some rows. Spark keeps a listing of all files of a scan anyway, so this one fits."""
+    return [row[0] for row in rows.select(FILE).distinct().collect()]
+
+
+def _is_in_files(paths: Sequence[str]) -> Column:
+    # One expression instead of one call into the JVM per path. Paths are URL-encoded and hold no backslash.
+    return F.expr(f"{FILE} in (" + ",".join("'" + path.replace("'", "\\'") + "'" for path in paths) + ")")
+
+
+def _clustered(rows: DataFrame, key: str) -> DataFrame:
+    """Rows in ranges of a key. Their old file breaks ties, so that a very frequent key can span several ranges."""
+    return rows.repartitionByRange(key, FILE).sortWithinPartitions(key).drop(FILE)
+
+
 def _in_key_span(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Narrow a table to the span of keys in ``rows``, so that Parquet statistics skip everything outside it."""
     span = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()

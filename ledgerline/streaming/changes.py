@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.documents import elements
 from ledgerline.operators.reshape import explode_numbered, with_document
 from ledgerline.operators.schemas import union_all
-from ledgerline.session import cached
+from ledgerline.session import materialise
 from ledgerline.sources.warehouse import Transaction, Warehouse
 from ledgerline.streaming.consumer import Consumer
 
@@ -36,9 +36,8 @@ def decode(messages: DataFrame) -> DataFrame:
     A message without changes gives one row with a null ``change_no``; if it is not valid JSON, its text is
     in ``unreadable_payload``.
     """
-    parsed = with_document(messages, F.col("payload")).select(
-        "lsn", "committed_at", "document", F.when(F.col("document").isNull(), F.col("payload")).alias("unreadable_payload")
-    )
+    unreadable = F.when(F.col("document").isNull(), F.col("payload"))
+    parsed = with_document(messages, F.col("payload")).withColumn("unreadable_payload", unreadable)
     entries = explode_numbered(parsed, elements(F.col("document"), "$.change"), "change_no", "entry", keep_empty=True)
     columns = (F.try_variant_get("entry", *place).alias(name) for name, place in ENTRY_FIELDS.items())
     return entries.select("lsn", "change_no", "committed_at", *columns, "unreadable_payload")
@@ -67,12 +66,12 @@ def change_decoder(warehouse: Warehouse, table: str, key: str = "id") -> Consume
     """Append each change once to ``table``, and each unreadable message once to ``<table>_quarantine``."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        with cached(decode(_first_arrivals(change, f"{table}_seen", batch))) as decoded:
-            changes = decoded.dropna(subset="change_no").withColumn("row_id", changed_key(key))
-            change.append(table, changes.drop("unreadable_payload"))
-            unreadable = decoded.select("lsn", "committed_at", "unreadable_payload").dropna(subset="unreadable_payload")
-            change.append(f"{table}_quarantine", unreadable)
-            change.append(f"{table}_seen", decoded.where(F.coalesce("change_no", F.lit(1)) == 1).select("lsn"))
+        decoded = materialise(decode(_first_arrivals(change, f"{table}_seen", batch)))
+        changes = decoded.dropna(subset="change_no").withColumn("row_id", changed_key(key))
+        unreadable = decoded.select("lsn", "committed_at", "unreadable_payload").dropna(subset="unreadable_payload")
+        change.append(table, changes.drop("unreadable_payload"))
+        change.append(f"{table}_quarantine", unreadable)
+        change.append(f"{table}_seen", decoded.where(F.coalesce("change_no", F.lit(1)) == 1).select("lsn"))
 
     return Consumer(warehouse, table, apply)
 
@@ -83,7 +82,8 @@ def kind_counter(warehouse: Warehouse, table: str) -> Consumer:
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         decoded = decode(_first_arrivals(change, f"{table}_by_message", batch))
-        tallies = change.append(f"{table}_by_message", decoded.groupBy("lsn", *groups).agg(F.count("*").alias("changes")))
+        by_message = decoded.groupBy("lsn", *groups).agg(F.count("*").alias("changes"))
+        tallies = change.append(f"{table}_by_message", by_message)
         counted = tallies.where(F.col("kind").isin(*ROW_KINDS) & F.col("table_name").isNotNull())
         parts = [counted.withColumnRenamed("lsn", "last_lsn").withColumn("messages", F.lit(1))]
         if change.has(table):

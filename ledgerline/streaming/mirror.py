@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.operators.latest import latest_row, newer_than
-from ledgerline.session import cached
+from ledgerline.session import materialise
 from ledgerline.sources.warehouse import Transaction, Warehouse
 from ledgerline.streaming.changes import ENTRY_FIELDS, ROW_KINDS, changed_key, decode, new_value
 from ledgerline.streaming.consumer import Consumer
@@ -20,18 +20,20 @@ def table_mirror(warehouse: Warehouse, table: str, source_table: str, key: str =
     can neither undo a newer one nor revive a row. What cannot be read goes to ``<table>_quarantine``. A batch
     rewrites only the files that hold its keys.
     """
-    schema, applied, quarantine = warehouse.snapshot().schema(table), f"{table}_applied", f"{table}_quarantine"
+    schema = warehouse.snapshot().schema(table)
+    applied = f"{table}_applied"
+    quarantine = f"{table}_quarantine"
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        with cached(_typed_changes(batch.dropDuplicates(["lsn"]), source_table, schema, key)) as changes:
-            faulty = changes.where(F.col("key").isNull()).select(*POSITION, "unreadable")
-            newest = latest_row(changes.dropna(subset="key").drop("unreadable"), ["key"], POSITION)
-            if change.has(applied):
-                is_recent = F.col("lsn") >= F.lit(changes.agg(F.min("lsn")).first()[0])
-                faulty = faulty.join(change.read(quarantine).where(is_recent), "lsn", "left_anti")
-                newest = newer_than(newest, change.read(applied).where(is_recent), "key", POSITION)
-            change.append(quarantine, faulty)
-            news = change.append(applied, newest)
+        changes = materialise(_typed_changes(batch.dropDuplicates(["lsn"]), source_table, schema, key))
+        faulty = changes.where(F.col("key").isNull()).select(*POSITION, "unreadable")
+        newest = latest_row(changes.dropna(subset="key").drop("unreadable"), ["key"], POSITION)
+        if change.has(applied):
+            is_recent = F.col("lsn") >= F.lit(changes.agg(F.min("lsn")).first()[0])
+            faulty = faulty.join(change.read(quarantine).where(is_recent), "lsn", "left_anti")
+            newest = newer_than(newest, change.read(applied).where(is_recent), "key", POSITION)
+        change.append(quarantine, faulty)
+        news = change.append(applied, newest)
         change.delete_keys(table, news.select(F.col("key").alias(key)), [key])
         change.append(table, news.dropna(subset="row").select("row.*"))
 

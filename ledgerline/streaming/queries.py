@@ -17,14 +17,13 @@ from ledgerline.streaming.mirror import table_mirror
 from ledgerline.streaming.prices import price_watcher
 from ledgerline.streaming.topics import from_messages, open_topic, replay, to_messages
 
-DELIVERIES = 2
 EVENT_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
 
 def change_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the trips forward through the change feed, and return the copy."""
     warehouse = working_copy(spark, data_dir, "trips")
-    _play(load_table(spark, data_dir, "change_feed"), table_mirror(warehouse, "trips", "trips"))
+    _play(load_table(spark, data_dir, "change_feed"), table_mirror(warehouse, "trips", "trips"), deliveries=3)
     return warehouse.read("trips")
 
 
@@ -52,7 +51,8 @@ def count_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the events through a topic as JSON messages, in two lots, and return what its consumer stored."""
-    events, warehouse = load_for_parsing(spark, data_dir, "events"), working_warehouse(spark)
+    events = load_for_parsing(spark, data_dir, "events")
+    warehouse = working_warehouse(spark)
     topic = open_topic({"path": work_folder(spark, "topic")})
     is_early = repeatable_draw(F.col("event_id"), seed=0) < 0.5
     for lot in (events.where(is_early), events.where(~is_early)):
@@ -65,9 +65,10 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the coin polls, and return each ticker's two newest prices with an alert on a jump."""
     warehouse = working_warehouse(spark)
     _play(load_responses(spark, data_dir, "coin_price"), price_watcher(warehouse, "current_prices"))
-    return warehouse.read("current_prices").select("ticker", "price", "priced_at", "previous_price", "previous_at", "alert")
+    current = warehouse.read("current_prices")
+    return current.select("ticker", "price", "priced_at", "previous_price", "previous_at", "alert")
 
 
-def _play(stored: DataFrame, consumer: Consumer) -> None:
-    for stream in replay(stored, DELIVERIES):
+def _play(stored: DataFrame, consumer: Consumer, deliveries: int = 2) -> None:
+    for stream in replay(stored, deliveries):
         consumer.catch_up(stream)

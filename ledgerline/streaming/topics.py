@@ -79,7 +79,8 @@ def to_messages(rows: DataFrame) -> DataFrame:
 
 def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     """The rows that :func:`to_messages` was given. A message that does not fit the schema fails the job."""
-    return messages.select(F.from_json("value", schema, {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("row")).select("row.*")
+    row = F.from_json("value", schema, {**JSON_OPTIONS, "mode": "FAILFAST"})
+    return messages.select(row.alias("row")).select("row.*")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

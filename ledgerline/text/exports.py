@@ -14,7 +14,8 @@ EXPORT_FORMAT = DelimitedFormat(delimiter="|", rows_per_file=10_000)
 
 def export(posts: DataFrame, folder: str) -> DataFrame:
     """Write posts into a new subfolder, lists as JSON. They are returned as read back, so no model runs twice."""
-    lists, target = columns_of_type(posts, ArrayType), files.new_subfolder(folder, "posts")
+    lists = columns_of_type(posts, ArrayType)
+    target = files.new_subfolder(folder, "posts")
     flat = posts.withColumns({name: F.to_json(name) for name in lists})
     EXPORT_FORMAT.write(flat, target)
     stored = EXPORT_FORMAT.read(posts.sparkSession, target, flat.schema)

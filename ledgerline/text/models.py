@@ -6,7 +6,6 @@ model's input is read in windows, so no part of it is ignored.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
@@ -106,19 +105,28 @@ def named_entities(text: Column, model: Broadcast, kinds: Collection[str] = ("OR
     @F.arrow_udf("array<string>")
     def find_entities(column: pa.Array) -> pa.Array:
         texts, tagger = column.to_pylist(), TextModel.started(model)
-        # Windows overlap, and each token takes its label from the window in which it has the most context.
-        tagged = defaultdict(dict)
-        for index, window, logits in tagger.read(texts, overlap=tagger.window // 4):
-            for place, (word, span, label) in enumerate(zip(window.word_ids, window.offsets, logits.argmax(-1).tolist())):
-                if word is not None:
-                    vote = (min(place, len(window) - 1 - place), word, tagger.labels[label])
-                    tagged[index][span] = max(vote, tagged[index].get(span, vote))
-        names = [[text[start:end] for start, end in _spans(tagged[index], kinds)] for index, text in enumerate(texts)]
+        tagged = _tagged_tokens(tagger, texts)
+        names = [[text[start:end] for start, end in _spans(tokens, kinds)] for text, tokens in zip(texts, tagged)]
         return pa.array(names, pa.list_(pa.string()))
 
     return F.sort_array(F.array_distinct(find_entities(text)))
 
 
+def _tagged_tokens(tagger: TextModel, texts: list[str | None]) -> list[dict]:
+    """Per text, ``{(start, end): (context, word number, label)}`` for each token.
+
+    Windows overlap, and a token takes its label from the window in which it has the most context on both sides.
+    """
+    tagged = [{} for _ in texts]
+    for index, window, logits in tagger.read(texts, overlap=tagger.window // 4):
+        tokens = zip(window.word_ids, window.offsets, logits.argmax(-1).tolist())
+        for place, (word, span, label) in enumerate(tokens):
+            if word is not None:
+                vote = (min(place, len(window) - 1 - place), word, tagger.labels[label])
+                tagged[index][span] = max(vote, tagged[index].get(span, vote))
+    return tagged
+
+
 def _spans(tokens: dict, kinds: Collection[str]) -> list[list[int]]:
     """Join labelled tokens into names. A word that is cut into several tokens has the label of its first."""
     spans, open_kind, last_word = [], None, None

@@ -30,7 +30,8 @@ def normalised_columns(catalog: DataFrame, source: str, target: str) -> DataFram
 
     The source lists sizes in columns of their own, and the warehouse writes them into the type.
     """
-    is_source, declared = F.col("system_name") == source, F.col("data_type")
+    is_source = F.col("system_name") == source
+    declared = F.col("data_type")
     is_copied = (F.col("system_name") == target) & ~F.col("col_name").contains(BOOKKEEPING_MARK)
     length = F.when(base_type(declared) == "integer", F.col("numeric_precision")).otherwise(F.col("max_chars"))
     return catalog.where(is_source | is_copied).select(

@@ -102,7 +102,8 @@ def run_share_tests(rows: DataFrame, batch: str, tests: Sequence[ShareTest], sui
     results = []
     for test in tests:
         value = null_if_empty(F.trim(test.column))
-        tested, matching = F.count(value), F.count_if(value.isNotNull() & test.looks_right(value))
+        tested = F.count(value)
+        matching = F.count_if(value.isNotNull() & test.looks_right(value))
         passed = (tested > 0) & (matching * 100 >= tested * test.percent)
         results.append(
             F.struct(

@@ -42,7 +42,8 @@ def audit_keys(system: System, keys: Mapping[str, Sequence[str]], results: Wareh
 
 def staged_ranges(listing: DataFrame, folder: str) -> DataFrame:
     """Table and key range of each verified extract file in a folder, read from its name."""
-    name, layout = F.substr("file_path", F.lit(len(folder) + 2)), rf"(?s)\A{VERIFIED_FILE_NAME}\z"
+    name = F.substr("file_path", F.lit(len(folder) + 2))
+    layout = rf"(?s)\A{VERIFIED_FILE_NAME}\z"
     return listing.where(F.col("file_path").startswith(f"{folder}/") & name.rlike(layout)).select(
         "file_path",
         F.regexp_extract(name, layout, 1).alias("table_name"),

@@ -1,6 +1,8 @@
 -- A verdict for each id in the sampled window.
 with source as (select * exclude (contact_phone) from trips),
-span as (select min(id) as low, max(id) as high, greatest(min(id), floor(max(id) / 5)::bigint) as start from trips_replica),
+span as (
+    select min(id) as low, max(id) as high, greatest(min(id), floor(max(id) / 5)::bigint) as start from trips_replica
+),
 ids as (
     select id from (select id from source union select id from trips_replica)
     where exists (from span where high - low < 200 or id between start and start + 200)

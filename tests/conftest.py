@@ -30,12 +30,14 @@ def data_dir():
 @pytest.fixture
 def table(spark):
     """Make a frame from a schema and rows; a single column takes plain values."""
-    return lambda schema, *rows: literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    return lambda schema, *rows: literal_table(
+        spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema
+    )
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "ware house"))
+    return Warehouse(spark, str(tmp_path / "ops' warehouse"))
 
 
 @pytest.fixture

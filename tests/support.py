@@ -17,7 +17,7 @@ RESPONSES = "response_id bigint, endpoint string, request string, fetched_at tim
 # Text made up to break delimited files and JSON.
 AWKWARD_TEXTS = (
     *("", " ", "  padded  ", "NULL", "\\N", "#7", "a,b|c;d\te", '"', '""', '",', 'said "stop"', "ends in \\", '\\"'),
-    *("one\ntwo", "one\r\ntwo", "\r", "\n", "\x00", "﻿mark", "車両 🛴", "café", None),
+    *("one\ntwo", "one\r\ntwo", "\r", "\n", "\x00", "\ufeffmark", "車両 🛴", "cafe\u0301", None),
 )
 
 

@@ -9,7 +9,9 @@ from tests.support import values
 def command(spark, warehouse, folder_of, tmp_path):
     """Run a command against a source with one table. A mapping or list among the arguments becomes a file."""
     source = folder_of(trips=spark.range(5).selectExpr("id", "'note' as note"))
-    systems = {"source": {"kind": "parquet", "root": source}, "warehouse": {"kind": "warehouse", "root": warehouse.root}}
+    systems = {
+        "source": {"kind": "parquet", "root": source}, "warehouse": {"kind": "warehouse", "root": warehouse.root}
+    }
 
     def as_text(number, argument):
         if isinstance(argument, str):

@@ -99,7 +99,8 @@ def test_every_class_is_brought_to_exactly_the_largest(spark, many_partitions):
 
 
 def test_the_stored_records_are_balanced(spark, data_dir, patients):
-    sizes, totals = patients["death_event"].value_counts(), Counter()
+    sizes = patients["death_event"].value_counts()
+    totals = Counter()
     for _, label, copies, class_records, class_rows in queries.oversample_minority(spark, data_dir).collect():
         assert (copies >= 1, class_records, class_rows) == (True, sizes[label], sizes.max())
         totals[label] += copies
@@ -110,7 +111,9 @@ def test_classification_scores_are_null_without_a_divisor(table):
     outcomes = [("mixed", 1, 1), ("mixed", 1, 0), ("mixed", 1, 0), ("mixed", 0, 1), ("mixed", 0, 0), ("quiet", 0, 0)]
     measures = scores.classification_measures(F.col("actual"), F.col("predicted"))
     scored = scores.score_by(table("name string, actual int, predicted int", *outcomes), ["name"], measures)
-    assert_same_rows(scored, [("mixed", 1, 1, 2, 1, 0.4, 0.5, 1 / 3, 0.4), ("quiet", 0, 0, 0, 1, 1.0, None, None, None)])
+    assert_same_rows(
+        scored, [("mixed", 1, 1, 2, 1, 0.4, 0.5, 1 / 3, 0.4), ("quiet", 0, 0, 0, 1, 1.0, None, None, None)]
+    )
 
 
 def test_constant_series_have_no_r2_or_correlation(table):

@@ -16,7 +16,11 @@ def house(key, **parts):
 
 
 def schools(*entries):
-    return {"servingThisHomeSchools": [dict(zip(("gradeRanges", "greatSchoolsRating", "parentRating"), entry)) for entry in entries]}
+    return {
+        "servingThisHomeSchools": [
+            dict(zip(("gradeRanges", "greatSchoolsRating", "parentRating"), entry)) for entry in entries
+        ]
+    }
 
 
 def test_the_public_record_wins_even_with_null(table):
@@ -30,7 +34,8 @@ def test_the_public_record_wins_even_with_null(table):
 
 
 def test_a_refetched_property_replaces_all_its_children(warehouse, table):
-    history = '{"payload": {"propertyId": 1, "propertyHistoryInfo": {"events": [{"price": 1.50e3, "mlsDescription": ""}, null]}}}'
+    events = '[{"price": 1.50e3, "mlsDescription": ""}, null]'
+    history = '{"payload": {"propertyId": 1, "propertyHistoryInfo": {"events": ' + events + "}}}"
     properties.fan_out(responses(table, history, house(2), "<html>"), warehouse)
     found = rows(warehouse.read("property_transactions"), "property_id", "event_no", "price", "mls_description")
     assert found == [(1, 1, "1.50e3", ""), (1, 2, "NA", "NA"), (2, 0, None, None)]
@@ -46,30 +51,43 @@ def test_a_refetched_property_replaces_all_its_children(warehouse, table):
 def test_the_later_school_of_a_grade_range_wins(warehouse, table):
     listed = schools(("K to 5", 9, 9), (" k \t TO 5", 3), (None, 1, 1), ("7.5 only", 2, "high"))
     ratings = properties.store_school_ratings(responses(table, house(1, schoolsAndDistrictsInfo=listed)), warehouse)
-    assert ratings.first().asDict() == {"property_id": 1, "g7.5_only": 2, "gk_to_5": 3, "p7.5_only": None, "pk_to_5": None}
+    assert ratings.first().asDict() == {
+        "property_id": 1, "g7.5_only": 2, "gk_to_5": 3, "p7.5_only": None, "pk_to_5": None
+    }
 
 
 def test_stored_school_ratings_agree_with_the_json_module(spark, data_dir):
     expected = {}
-    for response in sorted(stored_rows(data_dir, "api_responses"), key=lambda row: (row["fetched_at"], row["response_id"])):
+    for response in sorted(
+        stored_rows(data_dir, "api_responses"), key=lambda row: (row["fetched_at"], row["response_id"])
+    ):
         try:
             payload = json.loads(response["body"] or "").get("payload", {})
         except ValueError:
             continue
         listed = (payload.get("schoolsAndDistrictsInfo") or {}).get("servingThisHomeSchools", [])
         by_grade = {"_".join((school.get("gradeRanges") or "").lower().split()): school for school in listed}
-        ratings = [by_grade.get(grade, {}).get(key) for grade in queries.GRADES for key in ("greatSchoolsRating", "parentRating")]
+        ratings = [
+            by_grade.get(grade, {}).get(key)
+            for grade in queries.GRADES
+            for key in ("greatSchoolsRating", "parentRating")
+        ]
         expected[payload.get("propertyId")] = (payload.get("propertyId"), *ratings)
     del expected[None]
     assert_same_rows(queries.property_school_ratings(spark, data_dir), expected.values())
 
 
 def test_search_results_are_exported_under_every_key(table, tmp_path):
-    pages = [{"properties": [{"beds": "two", "id": 1}, None, {"pool": True, "latitude": 1, "longitude": 2.5}]}, {"properties": {}}]
+    pages = [
+        {"properties": [{"beds": "two", "id": 1}, None, {"pool": True, "latitude": 1, "longitude": 2.5}]},
+        {"properties": {}},
+    ]
     results = properties.export_search_results(responses(table, *pages), str(tmp_path))
     assert rows(results, "entry_no", "property_id", "beds") == [(1, 1, None), (2, None, None), (3, None, None)]
     (export,) = tmp_path.glob("search-*/*.csv")
-    assert export.read_text().splitlines()[:2] == ["response_id,entry_no,beds,id,latitude,longitude,pool", "1,1,two,1,,,"]
+    assert export.read_text().splitlines()[:2] == [
+        "response_id,entry_no,beds,id,latitude,longitude,pool", "1,1,two,1,,,"
+    ]
     assert properties.search_grid(properties.listed_locations(responses(table, *pages, *pages))).count() == 81
 
 
@@ -110,7 +128,9 @@ def test_forum_exports_resume_and_keep_their_text(table, tmp_path):
 
     first = listing(*({"selftext": text, "created_utc": 17.9, "ups": 1.5, "title": 7} for text in AWKWARD_TEXTS))
     exported = forum.export_threads(responses(table, first), str(tmp_path))
-    expected = [(number, text and text.replace("|", ""), 17, None, None) for number, text in enumerate(AWKWARD_TEXTS, 1)]
+    expected = [
+        (number, text and text.replace("|", ""), 17, None, None) for number, text in enumerate(AWKWARD_TEXTS, 1)
+    ]
     assert rows(exported, "child_no", "selftext", "created_utc", "ups", "title") == expected
 
     exported = forum.export_threads(responses(table, first, listing(*[{}] * 1001)), str(tmp_path))

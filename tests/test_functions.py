@@ -35,7 +35,9 @@ def test_only_ten_digit_phones_get_a_country_code(table):
 
 
 def test_money_must_be_more_than_half(table):
-    assert_maps(table, numbers.is_mostly_money, {"€ 1,200.50": True, "$1ab": False, "$1a": True, "£1 ¥2": True, "12": False})
+    assert_maps(
+        table, numbers.is_mostly_money, {"€ 1,200.50": True, "$1ab": False, "$1a": True, "£1 ¥2": True, "12": False}
+    )
 
 
 def test_fixed_decimals_round_the_number_as_written(table):
@@ -57,15 +59,21 @@ def test_text_between_takes_first_opening_and_last_closing(table):
 
 
 def test_escapes_and_placeholders(table):
-    assert_maps(table, lambda given: text.escape(given, text.PATTERN_CHARACTERS), {r"[a-b]\^$*.+": r"[a\-b\]\\\^\$\*\.+"})
-    assert_maps(table, text.normalise_placeholders, {"none/[]": "NONENONE", "no/ne": "none", "[/]": "[]", "None": "None"})
+    assert_maps(
+        table, lambda given: text.escape(given, text.PATTERN_CHARACTERS), {r"[a-b]\^$*.+": r"[a\-b\]\\\^\$\*\.+"}
+    )
+    assert_maps(
+        table, text.normalise_placeholders, {"none/[]": "NONENONE", "no/ne": "none", "[/]": "[]", "None": "None"}
+    )
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_times_are_wall_clock_in_any_session(table, setting, zone):
     setting("spark.sql.session.timeZone", zone)
     in_the_gap = datetime(2024, 3, 10, 2, 30)
-    unreal = ["2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01", "2024-01-01 00:00:00\n"]
+    unreal = [
+        "2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01", "2024-01-01 00:00:00\n"
+    ]
     assert_maps(table, times.log_time, {"2024-03-10 02:30:00.999": in_the_gap} | dict.fromkeys(unreal))
     clock = {
         "03/10/2024 at 02:30:00 AM": in_the_gap,
@@ -78,7 +86,9 @@ def test_times_are_wall_clock_in_any_session(table, setting, zone):
     assert_maps(table, times.epoch_time, {1710037800: in_the_gap, 10**15: None, None: None}, "bigint")
     assert_maps(table, times.microsecond_text, {in_the_gap: "2024-03-10 02:30:00.000000", None: None}, "timestamp_ntz")
     since_midnight = {datetime(2024, 3, 10, 4): 14_400, datetime(2024, 3, 9, 23): -3600}
-    assert_maps(table, lambda end: times.seconds_between(times.time_literal("2024-03-10"), end), since_midnight, "timestamp_ntz")
+    assert_maps(
+        table, lambda end: times.seconds_between(times.time_literal("2024-03-10"), end), since_midnight, "timestamp_ntz"
+    )
 
 
 def test_packed_arguments_read_alike_in_python_and_in_spark(table):
@@ -97,7 +107,7 @@ def test_json_validity_is_strict(table, prepare):
     # Every short sequence of these pieces: mostly broken JSON, made up for the test.
     pieces = ["{", "}", "[", "]", ",", ":", '"a"', "1", "0", "-", ".5", " "]
     texts = {"".join(parts) for size in range(5) for parts in itertools.product(pieces, repeat=size)}
-    texts |= {'{"a":1,"a":2}', '{"a":1} x', "{'a':1}", "{1:2}", '["\t"]', '1],"seal":0}', '{"a":[1e5,-0.0]}', "﻿[]"}
+    texts |= {'{"a":1,"a":2}', '{"a":1} x', "{'a':1}", "{1:2}", '["\t"]', '1],"seal":0}', '{"a":[1e5,-0.0]}', "\ufeff[]"}
 
     def is_valid(given):
         try:
@@ -107,7 +117,9 @@ def test_json_validity_is_strict(table, prepare):
         return True
 
     parsed = with_document(table("given string", *texts).repartition(4), prepare(F.col("given")))
-    assert {row[0] for row in parsed.dropna(subset="document").select("given").collect()} == set(filter(is_valid, texts))
+    assert {row[0] for row in parsed.dropna(subset="document").select("given").collect()} == set(
+        filter(is_valid, texts)
+    )
 
 
 def test_json_fields_must_have_the_type_asked_for(table):
@@ -124,11 +136,15 @@ def test_delimited_text_is_read_like_the_standard_library(table):
     texts = {"".join(parts) for size in range(5) for parts in itertools.product(pieces, repeat=size)}
     texts |= {'id,note\r\n1,"x,""y""\r\nz",\\\n\n2', "x" * 50_000 + ',"' + '""y' * 50_000 + '"'}
     cases = {given: [record for record in csv.reader(io.StringIO(given, newline="")) if record] for given in texts}
-    assert_maps(table, lambda given: F.transform(delimited.records(given), lambda record: delimited.fields(record)), cases)
+    assert_maps(
+        table, lambda given: F.transform(delimited.records(given), lambda record: delimited.fields(record)), cases
+    )
 
 
 def test_t_quantiles_agree_with_published_tables(table):
-    published = {1: 12.706204736, 9: 2.262157163, 30: 2.042272456, 200: 1.971896224, 500: 1.964719837, 10**9: 1.959963987}
+    published = {
+        1: 12.706204736, 9: 2.262157163, 30: 2.042272456, 200: 1.971896224, 500: 1.964719837, 10**9: 1.959963987
+    }
     found = table("degrees bigint", *published).select("degrees", statistics.t_critical(F.col("degrees")))
     assert dict(found.collect()) == pytest.approx(published, abs=2e-9)
 

@@ -21,7 +21,6 @@ from tests.support import (
     rows,
     stop_at_commit,
     stored_rows,
-    values,
 )
 
 # Broken and unusual JSON, made up for the test.
@@ -132,7 +131,8 @@ def test_flattened_documents_agree_with_a_walk(spark, any_dir):
 
 
 def test_files_load_once_and_a_repaired_file_is_taken_up(warehouse, table, monkeypatch):
-    ingest, good = JsonIngest(warehouse, "t"), ("a", day(1), '[{"x": 1}, 1.5]')
+    ingest = JsonIngest(warehouse, "t")
+    good = ("a", day(1), '[{"x": 1}, 1.5]')
     stop_at_commit(monkeypatch)
     with pytest.raises(Stopped):
         ingest.load(table(LANDING, good))
@@ -178,7 +178,8 @@ def test_the_inbox_is_read_like_the_usual_parsers_read_it(spark, data_dir):
         "yaml": lambda text: [yaml.load(text, yaml.BaseLoader)],
         "csv": lambda text: csv.DictReader(text.splitlines()),
     }
-    texts, detected = dropped(data_dir, "inbox/"), queries.detect_file_formats(spark, data_dir).where("accepted")
+    texts = dropped(data_dir, "inbox/")
+    detected = queries.detect_file_formats(spark, data_dir).where("accepted")
     expected = [
         (path, kind, number, *cell)
         for path, kind in rows(detected, "file_path", "file_format")
@@ -190,7 +191,7 @@ def test_the_inbox_is_read_like_the_usual_parsers_read_it(spark, data_dir):
 
 
 def test_declared_fields_are_bound_by_position(warehouse, table):
-    landing = table(LANDING, ("f", day(1), '﻿a;b\r\n 1.624 ;"x;""y"""\r\n\r\n;\nshort\n1;2;3'), ("g", day(1), "\n1;2"))
+    landing = table(LANDING, ("f", day(1), '\ufeffa;b\r\n 1.624 ;"x;""y"""\r\n\r\n;\nshort\n1;2;3'), ("g", day(1), "\n1;2"))
     load = load_declared_fields(landing, warehouse, "t", ["a", "b"], ";")
     assert rows(load.loaded) == [("f", "", ""), ("f", " 1.624 ", 'x;"y"'), ("g", "1", "2")]
     rejected = rows(warehouse.read("t_rejects"), "line_no", "line", "reject_reason")

@@ -66,7 +66,9 @@ def test_quote_details_agree_with_decimal_arithmetic(spark, data_dir):
         except ValueError:
             continue
         for ticker, quote in quotes.items():
-            figures = (figure(quote.get("USD", {}).get(name)) for name in ("PRICE", "VOLUME24HOURTO", "HIGHDAY", "LOWDAY"))
+            figures = (
+                figure(quote.get("USD", {}).get(name)) for name in ("PRICE", "VOLUME24HOURTO", "HIGHDAY", "LOWDAY")
+            )
             expected.append((response["response_id"], ticker, response["fetched_at"], *figures))
     assert_same_rows(queries.coin_quote_details(spark, data_dir), expected)
 
@@ -76,11 +78,14 @@ def test_quotes_take_only_numbers_and_any_formatter(warehouse, table):
     responses = table(RESPONSES, (1, "", "", day(1), body), (2, "", "", day(1), '{"RAW": [1]}'))
     stored = [rows(coins.store_quotes(responses, warehouse, "quotes"), "ticker", *coins.QUOTE_FIELDS) for _ in range(2)]
     assert stored == [[("7", None, None, None, None), ("A", None, None, "123456789.0123456789", None)], []]
-    assert rows(coins.store_quotes(responses, warehouse, "other", lambda given: given.select("response_id"))) == [(1,), (2,)]
+    assert rows(
+        coins.store_quotes(responses, warehouse, "other", lambda given: given.select("response_id"))
+    ) == [(1,), (2,)]
 
 
 def test_downloads_give_their_last_day(table):
-    wide = "Date,Close,Close,Close,Open,Volume,Low\r\n\r\n,A,B,A,B,B,B\n2024-01-01,1,1,1,1,1,1\n2024-02-30,2,3e1,NaN,inf,5d\n\n"
+    header = "Date,Close,Close,Close,Open,Volume,Low\r\n\r\n,A,B,A,B,B,B\n"
+    wide = header + "2024-01-01,1,1,1,1,1,1\n2024-02-30,2,3e1,NaN,inf,5d\n\n"
     quotes = stocks.download_quotes(table(LANDING, ("f", day(1), wide), ("no day", day(1), "Date,Close\n,A\n")))
     found = rows(quotes, "symbol", "quote_date", "close_price", "open_price", "volume", "low_price")
     assert found == [("A", None, -1, -1, -1, -1), ("B", None, 30, -1, -1, -1)]
@@ -95,7 +100,9 @@ def test_stored_downloads_agree_with_plain_splitting(spark, data_dir):
             for symbol in set(lines[1][1:]):
                 figures = (float(cells.get((metric, symbol)) or "nan") for metric in stocks.METRICS.values())
                 known = (figure if math.isfinite(figure) else -1.0 for figure in figures)
-                expected.append((file["file_path"], symbol, date.fromisoformat(lines[-1][0]), *known, file["modified_at"]))
+                expected.append(
+                    (file["file_path"], symbol, date.fromisoformat(lines[-1][0]), *known, file["modified_at"])
+                )
     assert_same_rows(queries.track_stock_quotes(spark, data_dir), expected)
 
 
@@ -126,7 +133,9 @@ def test_price_ranges_hold_ninety_five_percent(spark, data_dir):
 
 def test_an_interval_needs_ten_sales(table):
     sales = [(" zoë a", "ten", "$ 0.10")] * 10 + [("Zoë A", "nine", "$ 1")] * 9 + [("Other", "ten", "$ 1")]
-    ranges = cards.athlete_price_ranges(table("athlete string, card_set string, price string", *sales).repartition(3), "Oë")
+    ranges = cards.athlete_price_ranges(
+        table("athlete string, card_set string, price string", *sales).repartition(3), "Oë"
+    )
     assert rows(ranges, "athlete", "sale_count", "low", "high") == [("ZOË A", 9, None, None), ("ZOË A", 10, 0.1, 0.1)]
 
 
@@ -134,9 +143,12 @@ def test_an_interval_needs_ten_sales(table):
 def test_chains_are_the_same_however_they_are_cut(warehouse, table, setting, blocks_per_part):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     entries = [("long" if number % 3 else "short", number, f"é|{number}") for number in range(14)]
-    heads, lengths, expected = defaultdict(lambda: "Genesis Block"), defaultdict(int), []
+    heads = defaultdict(lambda: "Genesis Block")
+    lengths = defaultdict(int)
+    expected = []
     for chain, sequence, payload in entries:
-        previous, heads[chain] = heads[chain], sha256(f"{payload}-{heads[chain]}".encode()).hexdigest()
+        previous = heads[chain]
+        heads[chain] = sha256(f"{payload}-{heads[chain]}".encode()).hexdigest()
         lengths[chain] += 1
         expected.append((chain, sequence, payload, lengths[chain], previous, heads[chain]))
     frame = table("chain string, sequence bigint, payload string", *reversed(entries))

@@ -62,7 +62,9 @@ def test_selection_handles_several_text_classes(three_classes):
     recipes = [Recipe(kind) for kind in ("naive_bayes", "decision_tree", "gradient_boosting")]
     winner, leaderboard = selection.select_model(three_classes, ["size", "twice"], "label", "id", recipes)
     assert winner.problem.encoding.names == ["size"]
-    assert values(leaderboard, "model_name") == ["blend_of_decision_tree_and_naive_bayes", "decision_tree", "naive_bayes"]
+    assert values(leaderboard, "model_name") == [
+        "blend_of_decision_tree_and_naive_bayes", "decision_tree", "naive_bayes"
+    ]
     assert winner.predict(three_classes).where("predicted = label").count() > 270
 
 
@@ -86,7 +88,8 @@ def test_the_linear_model_is_the_least_squares_fit(spark, data_dir, patients):
 
 def test_least_squares_copes_with_redundant_features(spark):
     columns = {"twice": F.col("id") * 2, "flat": F.lit(1), "y": F.col("id") * 3 + F.col("id") % 2}
-    frame, inputs = spark.range(50).withColumns(columns), ["id", "twice", "flat"]
+    frame = spark.range(50).withColumns(columns)
+    inputs = ["id", "twice", "flat"]
     (model,) = models.train(frame, Problem(inputs, "y", None, Encoding.fit(frame, inputs)), [queries.LEAST_SQUARES])
     steps = np.arange(50)
     expected = np.polyval(np.polyfit(steps, steps * 3 + steps % 2, 1), steps)
@@ -133,7 +136,9 @@ def test_forecasts_are_no_worse_than_repeating_the_close(spark, data_dir):
 
 def test_a_saved_forecaster_has_learnt_a_pattern(spark, tmp_path):
     close = (F.col("id") % 2 + 10.0).alias("close")
-    examples = series.supervised_windows(spark.range(101).select(F.lit("A").alias("symbol"), F.col("id").alias("bar_date"), close), 4)
+    examples = series.supervised_windows(
+        spark.range(101).select(F.lit("A").alias("symbol"), F.col("id").alias("bar_date"), close), 4
+    )
     assert values(examples.where("split = 'test'"), "bar_date") == list(range(80, 101))
     series.Forecaster.fit(examples.where("split = 'train'"), penalty=0.001).save(spark, str(tmp_path))
     forecasts = series.Forecaster.load(spark, str(tmp_path)).predict(examples.where("split = 'test'"))
@@ -143,7 +148,8 @@ def test_a_saved_forecaster_has_learnt_a_pattern(spark, tmp_path):
 def assert_settled(result, vectors, clusters):
     centres = {row.cluster_no: row.centre for row in result}
     assert sorted(centres) == list(range(clusters))
-    points, own = np.array([vectors[row[0]] for row in result], float), np.array([row.cluster_no for row in result])
+    points = np.array([vectors[row[0]] for row in result], float)
+    own = np.array([row.cluster_no for row in result])
     distances = ((points[:, None] - np.array([centres[number] for number in range(clusters)])) ** 2).sum(axis=2)
     np.testing.assert_allclose([row.squared_distance for row in result], distances[np.arange(len(own)), own])
     np.testing.assert_allclose([row.squared_distance for row in result], distances.min(axis=1))
@@ -171,7 +177,9 @@ def test_repeated_and_unusable_vectors(table, distinct, clusters):
 def test_knapsacks_agree_with_trying_every_set(table, many_partitions):
     draw = random.Random(7)
     items = [(number % 12, number, draw.randint(1, 10), draw.randint(1, 9)) for number in range(130)]
-    unusable = [(None, 900, 1, 9), (0, 901, 0, 9), (0, 902, 11, 99), (0, 903, 1, 0), (0, 904, None, 9), (99, 905, 1, None)]
+    unusable = [
+        (None, 900, 1, 9), (0, 901, 0, 9), (0, 902, 11, 99), (0, 903, 1, 0), (0, 904, None, 9), (99, 905, 1, None)
+    ]
     frame = table("owner int, id int, size int, worth int", *items, *unusable)
     result = best_selection(frame, "owner", "id", "size", "worth", 10).collect()
     assert len(result) == 12

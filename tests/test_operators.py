@@ -80,7 +80,9 @@ def test_plain_names_stay_distinct(table):
 
 
 def test_keys_become_columns_whatever_they_hold(table):
-    frame = table("id int, keys array<string>, texts array<string>", (1, ["a.b", "ID", "a.b", None, "`"], ["1", "2", "3"]))
+    frame = table(
+        "id int, keys array<string>, texts array<string>", (1, ["a.b", "ID", "a.b", None, "`"], ["1", "2", "3"])
+    )
     mapped = frame.select("id", reshape.last_wins_map(F.col("keys"), F.col("texts")).alias("cells"))
     wide = reshape.map_to_columns(mapped, "cells", first=["z"])
     assert wide.first().asDict() == {"id": 1, "z": None, "ID_1": "2", "`": None, "a.b": "3"}
@@ -102,9 +104,9 @@ def test_cleaning_rules_touch_only_text(table):
 
 
 def test_rows_are_dealt_in_byte_order(table, many_partitions):
-    paths = table("path string", "b", "a b", "B", "\U0001f6f4", "～", "é")
+    paths = table("path string", "b", "a b", "B", "\U0001f6f4", "\uff5e", "é")
     dealt = rows(shards.deal_to_clients(paths, "path", 4), "list_index", "client_no", "path")
-    assert dealt == [(0, 0, "B"), (1, 1, "a b"), (2, 2, "b"), (3, 3, "é"), (4, 0, "～"), (5, 1, "\U0001f6f4")]
+    assert dealt == [(0, 0, "B"), (1, 1, "a b"), (2, 2, "b"), (3, 3, "é"), (4, 0, "\uff5e"), (5, 1, "\U0001f6f4")]
 
 
 def test_batches_lose_no_value(table, many_partitions):

@@ -46,7 +46,9 @@ class Node:
     def cells(self):
         for name, value in self.attributes.items():
             if name in ("href", "src"):
-                yield name, "links" if name == "href" else self.attributes.get("alt", "image_url").replace(" ", "_"), value
+                yield name, "links" if name == "href" else self.attributes.get(
+                    "alt", "image_url"
+                ).replace(" ", "_"), value
         for item in self.content:
             if isinstance(item, Node):
                 yield from item.cells()
@@ -60,7 +62,8 @@ class Tree(HTMLParser):
     def __init__(self, html):
         super().__init__()
         self.open = [Node("", {})]
-        self.feed(html or "")
+        # A lone "<" is text, but would make this parser cut the text in two.
+        self.feed(re.sub(r"<(?![A-Za-z/!?])", "&lt;", html or ""))
         self.close()
         self.nodes = list(self.open[0].walk())
 
@@ -87,7 +90,11 @@ class Tree(HTMLParser):
 
 
 def trees(folder, name="market_pages", kind=None):
-    return {page["page_id"]: Tree(page["html"]) for page in stored_rows(folder, name) if kind in (None, page.get("page_kind"))}
+    return {
+        page["page_id"]: Tree(page["html"])
+        for page in stored_rows(folder, name)
+        if kind in (None, page.get("page_kind"))
+    }
 
 
 def positional(folder, layout):
@@ -103,8 +110,7 @@ def positional(folder, layout):
 def any_dir(request, data_dir, table, folder_of):
     if request.param == "stored":
         return data_dir
-    # The standard parser cuts text at a lone "<", so that case is tested on its own.
-    pages = table(PAGES, *((key, "", "activity", html and html.replace(" < ", " ")) for key, html in enumerate(ODD_PAGES)))
+    pages = table(PAGES, *((key, "", "activity", html) for key, html in enumerate(ODD_PAGES)))
     return folder_of(market_pages=pages, pages=pages)
 
 

@@ -10,7 +10,9 @@ NAN, INFINITY = float("nan"), float("inf")
 
 
 def test_exact_profile_orders_values_by_their_own_type(table):
-    frame = table("n int, `a.b` string, nothing string", (10, "", None), (9, "é", None), (9, "z", None), (None, None, None))
+    frame = table(
+        "n int, `a.b` string, nothing string", (10, "", None), (9, "é", None), (9, "z", None), (None, None, None)
+    )
     assert rows(columns.exact_profile(frame)) == [
         ("a.b", 2, "string", 4, 1, 3, "", "é"),
         ("n", 1, "int", 4, 1, 2, "9", "10"),

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.arguments import parse_arguments
 from ledgerline.plans.key_ranges import KeyRanges
 from ledgerline.plans.replication_jobs import history_jobs, replication_jobs, store_replication_jobs
 from ledgerline.replication import queries
@@ -123,7 +122,9 @@ def test_only_changed_tables_of_a_family_are_loaded(warehouse, table):
     family.refresh(extract(("same", "x"), ("same", "x"), ("altered", None), ("dropped", "x")))
     untouched = family.read("same").inputFiles()
     current = extract(("same", "x"), ("altered", ""), ("new", "x"))
-    report = [("altered", 1, 1, "loaded"), ("dropped", 1, 0, "loaded"), ("new", 0, 1, "loaded"), ("same", 2, 1, "skipped")]
+    report = [
+        ("altered", 1, 1, "loaded"), ("dropped", 1, 0, "loaded"), ("new", 0, 1, "loaded"), ("same", 2, 1, "skipped")
+    ]
     assert rows(family.refresh(current)) == report
     assert set(values(family.refresh(current), "action")) == {"skipped"}
     assert (rows(family.read("altered")), family.read("same").inputFiles()) == ([("",)], untouched)
@@ -150,7 +151,9 @@ def test_generated_jobs_can_be_run(spark, warehouse, table, source, folder_of):
         ("source", "tokens", "token", 1, "uuid"),
     )
     jobs = store_replication_jobs(replication_jobs(catalog, "source", "warehouse"), warehouse)
-    assert rows(jobs, "tbl_name", "target_columns") == [("tokens", None), ("trips", ["id bigint", "updated_at timestamp"])]
+    assert rows(jobs, "tbl_name", "target_columns") == [
+        ("tokens", None), ("trips", ["id bigint", "updated_at timestamp"])
+    ]
     assert rows(warehouse.read("unmapped_tables")) == [("tokens", ["uuid"])]
     tokens = table("token string", "a", None, "")
     systems = {"source": ParquetFolder(spark, folder_of(trips=source, tokens=tokens)), "warehouse": warehouse}
@@ -220,7 +223,7 @@ def test_an_extract_redoes_only_the_damaged_range(table, tmp_path):
 def test_merged_extracts_have_every_column_found(table, tmp_path):
     landing = table(
         LANDING,
-        ("a.match", day(1), '﻿id,note\r\n1,"x\r\n""y"""\r\n\r\n2\r\n3,NULL,extra'),
+        ("a.match", day(1), '\ufeffid,note\r\n1,"x\r\n""y"""\r\n\r\n2\r\n3,NULL,extra'),
         ("b.match", day(1), "\nNote,id,file_path\n a ,,p\n"),
         ("c.match", day(1), ""),
         ("d.notmatch", day(1), "other\n1"),
@@ -251,8 +254,10 @@ def test_a_bulk_load_replaces_the_stage_or_fails_whole(warehouse, tmp_path):
     folder = tmp_path / "delivery"
     folder.mkdir()
     (folder / "a.csv.gz").write_bytes(gzip.compress(b"n;t;at\n1;' a;''b''';31/12/2023 23:59\n2;'';\n"))
-    packed = f"folder:{folder};stage_object:stage;columns:id int, note string, at timestamp_ntz;quote:';time_format:dd/MM/yyyy HH:mm"
-    settings = parse_arguments(packed) | {"delimiter": ";"}
+    layout = {"delimiter": ";", "quote": "'", "time_format": "dd/MM/yyyy HH:mm"}
+    settings = {
+        "folder": str(folder), "stage_object": "stage", "columns": "id int, note string, at timestamp_ntz", **layout
+    }
     expected = [(1, " a;'b'", datetime(2023, 12, 31, 23, 59)), (2, "", None)]
     assert [rows(bulk_load(warehouse, settings)) for _ in range(2)] == [expected, expected]
 

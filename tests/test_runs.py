@@ -26,7 +26,9 @@ def filled(warehouse, table):
     def fill(jobs=({},), runs=()):
         with warehouse.transaction() as change:
             for name, usual, key, entries in ((JOBS, JOB, "job_id", jobs), (RUNS, RUN, RUN_ID, runs)):
-                schema = ", ".join(f"{column} {'string' if isinstance(value, str) else 'int'}" for column, value in usual.items())
+                schema = ", ".join(
+                    f"{column} {'string' if isinstance(value, str) else 'int'}" for column, value in usual.items()
+                )
                 made = [tuple((usual | {key: number} | entry).values()) for number, entry in enumerate(entries, 1)]
                 change.replace(name, table(schema, *made))
         return warehouse
@@ -42,12 +44,19 @@ def test_due_jobs_get_one_run_however_often_dispatch_runs(filled, monkeypatch):
     with pytest.raises(Stopped):
         lifecycle.dispatch(warehouse, day(1))
     added = lifecycle.dispatch(warehouse, day(1))
-    assert rows(added, "job_id", RUN_ID, "reason", "last_instance_id") == [(1, 8, "recurring", 2), (4, 9, "never_run", None)]
+    assert rows(added, "job_id", RUN_ID, "reason", "last_instance_id") == [
+        (1, 8, "recurring", 2), (4, 9, "never_run", None)
+    ]
     assert (lifecycle.dispatch(warehouse, day(1)).count(), warehouse.read(RUNS).count()) == (0, 9)
 
 
 def test_runs_are_claimed_once_in_order_of_priority(filled):
-    ready = [{"priority_value": "20"}, {"priority_value": "high", "try_num": None}, {"priority_value": " 5"}, {"region_code": "eu"}]
+    ready = [
+        {"priority_value": "20"},
+        {"priority_value": "high", "try_num": None},
+        {"priority_value": " 5"},
+        {"region_code": "eu"},
+    ]
     warehouse = filled([{}, {"hold_flag": "1"}], [*ready, {"job_id": 2}, {"job_id": 3}, {"ignore_flag": None}])
     claimed = lifecycle.claim(warehouse, "worker", day(1))
     assert rows(claimed, RUN_ID, "queue_position", "try_num") == [(1, 2, 1), (2, 3, 1), (3, 1, 1), (4, 1, 1)]
@@ -58,8 +67,12 @@ def test_runs_are_claimed_once_in_order_of_priority(filled):
 
 def test_a_third_failure_escalates_small_tables_only(filled):
     tries = [(2, "etl_mode:incr"), (3, "etl_mode:incr"), (3, "table_size:large"), (3, None), (4, "x"), (None, "x")]
-    warehouse = filled(runs=[*({"status": "FAIL", "try_num": n, "job_argument": text} for n, text in tries), {"status": "fail"}])
-    assert [action for _, action in rows(lifecycle.retry_failed(warehouse), RUN_ID, "action")] == ["retry", "retry_full"] + ["give_up"] * 4
+    warehouse = filled(
+        runs=[*({"status": "FAIL", "try_num": n, "job_argument": text} for n, text in tries), {"status": "fail"}]
+    )
+    assert [action for _, action in rows(lifecycle.retry_failed(warehouse), RUN_ID, "action")] == [
+        "retry", "retry_full"
+    ] + ["give_up"] * 4
     after = rows(warehouse.read(RUNS), RUN_ID, "status", "job_argument", "system_parameter")
     assert after[1] == (2, "NEW", "etl_mode:full", '{"datafile_loc": ""}')
     assert [row[1] for row in after] == ["NEW", "NEW", "FAIL", "FAIL", "FAIL", "FAIL", "fail"]
@@ -90,6 +103,13 @@ def test_a_run_from_dispatch_to_archive(filled, table, monkeypatch):
     assert lifecycle.dispatch(warehouse, day(3)).count() == 0
 
 
+def test_added_jobs_get_new_ids_once(filled, table):
+    warehouse = filled()
+    generated = table("job_name string, job_argument string", ("load", ""), ("new", "key_col:id"))
+    added = [definitions.add_jobs(warehouse, generated, {"region_code": "eu", "job_argument": ""}) for _ in range(2)]
+    assert [rows(jobs, "job_id", "region_code", "job_argument") for jobs in added] == [[(2, "eu", "key_col:id")], []]
+
+
 def test_maintenance_leaves_other_holds_and_regions_alone(filled):
     warehouse = filled([{}, {"hold_flag": "1"}, {"hold_flag": None}, {"region_code": "eu"}])
     before = rows(warehouse.read(JOBS))
@@ -100,7 +120,9 @@ def test_maintenance_leaves_other_holds_and_regions_alone(filled):
 
 
 def test_defaults_are_added_only_where_the_key_is_absent(filled):
-    cases = {None: "a:1;b:2", "": "a:1;b:2", "b:;": "b:;;a:1", "a;x:b:1; b:3": "a;x:b:1; b:3;a:1;b:2", "b:9;a:9": "b:9;a:9"}
+    cases = {
+        None: "a:1;b:2", "": "a:1;b:2", "b:;": "b:;;a:1", "a;x:b:1; b:3": "a;x:b:1; b:3;a:1;b:2", "b:9;a:9": "b:9;a:9"
+    }
     warehouse = filled([{"job_argument": given} for given in cases])
     definitions.add_default_arguments(warehouse, {"a": "1", "b": "2"})
     assert [text for _, text in rows(warehouse.read(JOBS), "job_id", "job_argument")] == list(cases.values())
@@ -109,7 +131,9 @@ def test_defaults_are_added_only_where_the_key_is_absent(filled):
 
 def test_only_text_in_a_json_object_is_a_mark(table):
     marks = {'{"highwatermark": "not available"}': "0001-01-01 00:00:00", '{"highwatermark": "7"}': "7"}
-    others = ['{"highwatermark": 7}', '{"highwatermark": ""}', '{"highwatermark": "7"} x', '[{"highwatermark": "7"}]', None]
+    others = [
+        '{"highwatermark": 7}', '{"highwatermark": ""}', '{"highwatermark": "7"} x', '[{"highwatermark": "7"}]', None
+    ]
     found = definitions.with_high_water_mark(table("system_parameter string", *marks, *others))
     assert dict(found.collect()) == marks | dict.fromkeys(others)
 
@@ -124,7 +148,8 @@ def test_idle_regions_are_monitored_too(filled):
 
 
 def test_no_entry_is_done_without_its_answer(warehouse, table, monkeypatch):
-    queue, answers = WorkQueue(warehouse, "queue", "key"), table("key string, answer int", ("a", 1), ("unasked", 2))
+    queue = WorkQueue(warehouse, "queue", "key")
+    answers = table("key string, answer int", ("a", 1), ("unasked", 2))
     queue.add(table("key string", "a", "a", "b"))
     stop_at_commit(monkeypatch, 2)
     with pytest.raises(Stopped):

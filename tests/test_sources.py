@@ -1,3 +1,4 @@
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline import session
 from ledgerline.sources import files, landing
 from ledgerline.sources.delimited import DelimitedFormat
-from ledgerline.sources.systems import JdbcDatabase, open_systems
+from ledgerline.sources.systems import FileFolder, JdbcDatabase, open_systems
 from ledgerline.sources.warehouse import ConcurrentChange
 from tests.support import AWKWARD_TEXTS, Stopped, assert_same_rows, plan_of, rows, values
 
@@ -27,7 +28,9 @@ def test_work_goes_to_the_folder_that_the_cluster_names():
 
 @pytest.mark.parametrize("layout", [DelimitedFormat(), DelimitedFormat("|", "'", header_lines=0, compression="gzip")])
 def test_delimited_files_give_back_any_text(spark, table, tmp_path, layout):
-    written = [(text, number, text) for number, text in enumerate([*AWKWARD_TEXTS, "x" * 100_000])] + [(None, None, None)]
+    written = [(text, number, text) for number, text in enumerate([*AWKWARD_TEXTS, "x" * 100_000])] + [
+        (None, None, None)
+    ]
     frame = table("first string, number int, last string", *written)
     layout.write(frame, str(tmp_path / "out"))
     assert_same_rows(layout.read(spark, str(tmp_path / "out"), frame.schema), written)
@@ -35,12 +38,35 @@ def test_delimited_files_give_back_any_text(spark, table, tmp_path, layout):
 
 def test_delimited_files_give_back_typed_values(spark, table, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    written = [(number, Decimal("-0.10"), moment, date(1, 1, 1)) for number in (0.1, 1e300, float("nan"), float("-inf"))]
+    written = [
+        (number, Decimal("-0.10"), moment, date(1, 1, 1)) for number in (0.1, 1e300, float("nan"), float("-inf"))
+    ]
     frame = table("number double, fare decimal(10,2), at timestamp_ntz, day date", *written)
     DelimitedFormat().write(frame, str(tmp_path / "out"))
     assert_same_rows(DelimitedFormat().read(spark, str(tmp_path / "out"), frame.schema), written)
 
 
+def test_a_header_of_several_lines_is_skipped_in_each_file(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(f'Nightly export\nid,note\n1,"{name}\n"\n')
+    layout = DelimitedFormat(header_lines=2)
+    assert rows(layout.read(spark, str(tmp_path), PAIRS)) == [(1, "a\n"), (1, "b\n")]
+    (tmp_path / "c.csv").write_text("Nightly export\nid,note\none,c\n")
+    assert len(rows(layout.read(spark, str(tmp_path), PAIRS, strict=False))) == 2
+    with pytest.raises(Exception, match="c.csv: one,c"):
+        layout.read(spark, str(tmp_path), PAIRS).collect()
+
+
+def test_files_are_read_by_their_suffix(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"id\n1\n"))
+    (tmp_path / "b.JSON").write_text('[{"id": "1"}]')
+    (tmp_path / "notes.txt").write_text("no table")
+    spark.range(1, 2).selectExpr("string(id) as id").write.orc(str(tmp_path / "c.orc" / "nested"))
+    system = FileFolder(spark, str(tmp_path))
+    assert system.table_names() == ["a.csv.gz", "b.JSON", "c.orc"]
+    assert [rows(system.read(name)) for name in system.table_names()] == [[("1",)]] * 3
+
+
 def test_changes_appear_together_or_not_at_all(warehouse, table):
     with warehouse.transaction() as change:
         change.replace("a", table(PAIRS, (1, "old")))
@@ -75,6 +101,25 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, warehouse, table
     assert spark.read.parquet(str(tmp_path / "base")).count() == 400
 
 
+def test_rewritten_files_keep_narrow_key_spans(spark, warehouse, many_partitions):
+    with warehouse.transaction() as change:
+        change.replace("a", spark.range(0, 4000, numPartitions=20))
+        change.delete_keys("a", spark.range(0, 4000, 100), ["id"])
+    spans = warehouse.snapshot().read_with_files("a").groupBy("_file").agg((F.max("id") - F.min("id")).alias("span"))
+    assert (warehouse.read("a").count(), max(values(spans, "span")) < 1000) == (3960, True)
+
+
+def test_compacting_frees_the_old_folders(warehouse, table):
+    with warehouse.transaction() as change:
+        for number in range(3):
+            change.upsert("a", table(PAIRS, (number, "new"), (9, str(number))), ["id"])
+    before = rows(warehouse.read("a"))
+    assert warehouse.unused_folders() == []
+    with warehouse.transaction() as change:
+        change.compact("a", "id")
+    assert (rows(warehouse.read("a")), len(warehouse.unused_folders())) == (before, 5)
+
+
 def test_conditions_that_are_null_change_nothing(warehouse, table):
     with warehouse.transaction() as change:
         change.replace("a", table(PAIRS, (1, "x"), (2, None), (3, "y")))
@@ -124,13 +169,15 @@ def test_a_real_folder_reads_like_the_file_table(spark, tmp_path):
     (root / "top 100%.txt").write_text("é\r\n", newline="")
     (root / "a=1" / "b" / "deep.json").write_bytes(b"\xff[]")
     found = rows(landing.read_folder(spark, str(root)), "file_path", "file_text")
-    assert found == [("a=1/b/deep.json", "�[]"), ("top 100%.txt", "é\r\n")]
+    assert found == [("a=1/b/deep.json", "\ufffd[]"), ("top 100%.txt", "é\r\n")]
 
 
 def test_systems_take_their_secrets_from_the_environment(spark, monkeypatch):
     # A password made up for the test.
     monkeypatch.setenv("SOURCE_PASSWORD", "made-up")
-    systems = open_systems(spark, {"source": {"kind": "jdbc", "schema": "app", "options": {"password": "${SOURCE_PASSWORD}"}}})
+    systems = open_systems(
+        spark, {"source": {"kind": "jdbc", "schema": "app", "options": {"password": "${SOURCE_PASSWORD}"}}}
+    )
     assert systems["source"].options == {"password": "made-up"}
     assert "made-up" not in repr(systems)
     with pytest.raises(ValueError, match="needs a kind"):
@@ -139,7 +186,9 @@ def test_systems_take_their_secrets_from_the_environment(spark, monkeypatch):
 
 def test_a_large_database_table_is_read_in_key_ranges(spark, table, monkeypatch):
     requests = []
-    monkeypatch.setattr(JdbcDatabase, "_load", lambda _, **options: requests.append(options) or table("a int, b int", (3, 90)))
+    monkeypatch.setattr(
+        JdbcDatabase, "_load", lambda _, **options: requests.append(options) or table("a int, b int", (3, 90))
+    )
     database = JdbcDatabase(spark, "app", {}, split_keys={"trips": "id"}, max_connections=16)
     database.read("zones")
     database.read("trips")

@@ -116,9 +116,11 @@ def test_a_late_quote_takes_its_place(warehouse, table):
 
 
 def test_rows_survive_a_topic_and_a_crash(spark, warehouse, table, tmp_path, monkeypatch):
-    moment, numbers = datetime(2024, 3, 10, 2, 30, 0, 1), [0.1, float("nan"), float("-inf"), None]
+    moment = datetime(2024, 3, 10, 2, 30, 0, 1)
+    numbers = [0.1, float("nan"), float("-inf"), None]
     sent = [(text, numbers[place % 4], moment) for place, text in enumerate(AWKWARD_TEXTS)] + [(None, None, None)]
-    frame, topic = table("text string, value double, at timestamp_ntz", *sent), FolderTopic(str(tmp_path / "topic"))
+    frame = table("text string, value double, at timestamp_ntz", *sent)
+    topic = FolderTopic(str(tmp_path / "topic"))
 
     def consume():
         appender(warehouse, "rows", create=True).catch_up(from_messages(topic.subscribe(spark), frame.schema))

@@ -33,12 +33,15 @@ def test_exports_keep_lists_and_limit_their_files(spark, tmp_path):
 
 @pytest.mark.parametrize("overlap", [0, 2])
 def test_a_model_sees_every_word_of_a_long_text(monkeypatch, overlap):
-    runtime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
+    runtime = pytest.importorskip("onnxruntime")
+    tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({str(n): n for n in range(100)}, unk_token="0"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.post_processor = tokenizers.processors.TemplateProcessing("0 $A 0", special_tokens=[("0", 0)])
     # A network made up for the test, which answers with its input.
-    echo = SimpleNamespace(get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, given: [given["input_ids"]])
+    echo = SimpleNamespace(
+        get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, given: [given["input_ids"]]
+    )
     monkeypatch.setattr(runtime, "InferenceSession", lambda *_, **__: echo)
     config = b'{"id2label": {"0": "O"}, "max_position_embeddings": 10}'
     model = models.TextModel({"model.onnx": b"", "tokenizer.json": tokenizer.to_str().encode(), "config.json": config})

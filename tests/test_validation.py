@@ -51,7 +51,9 @@ def test_tables_with_other_columns_are_refused(pair):
         compare.differing_cells(pair[0], pair[1].drop("note"), "id")
 
 
-@pytest.mark.parametrize(("low", "high", "window"), [(0, 2004, (400, 600)), (900, 2004, (900, 1100)), (900, 1099, (0, 2999))])
+@pytest.mark.parametrize(
+    ("low", "high", "window"), [(0, 2004, (400, 600)), (900, 2004, (900, 1100)), (900, 1099, (0, 2999))]
+)
 def test_the_sample_window_lies_inside_the_copy(spark, low, high, window):
     sampled, _ = compare.sample_window(spark.range(3000), spark.range(low, high + 1), "id")
     assert tuple(sampled.agg(F.min("id"), F.max("id")).first()) == window
@@ -103,7 +105,8 @@ def test_gaps_and_overlaps_between_ranges(table, many_partitions):
 
 def test_column_verdicts(table, warehouse):
     catalog = table(
-        "system_name string, col_name string, data_type string, max_chars int, numeric_precision int, numeric_scale int",
+        "system_name string, col_name string, data_type string, "
+        "max_chars int, numeric_precision int, numeric_scale int",
         ("a", "same", "character varying", 40, None, None),
         ("b", "same", " CHARACTER VARYING ( 40 )", None, None, None),
         ("a", "scale", "numeric", None, 10, 2),
@@ -113,7 +116,9 @@ def test_column_verdicts(table, warehouse):
         ("b", "Type", "varchar(max)", None, None, None),
         ("b", "x_sdc_y", "bigint", None, None, None),
     ).withColumn("tbl_name", F.lit("t"))
-    assert rows(catalogs.check_columns(catalog, warehouse, "a", "b"), "col_name", "a_length", "b_length", "verdict") == [
+    assert rows(
+        catalogs.check_columns(catalog, warehouse, "a", "b"), "col_name", "a_length", "b_length", "verdict"
+    ) == [
         ("Type", None, "max", "b_only"),
         ("same", "40", "40", "same"),
         ("scale", None, "38", "size_differs"),
@@ -140,7 +145,9 @@ def test_share_tests_pass_from_ninety_percent(table):
     names = [("nine", "Zoë O'Neil Jr.")] * 9 + [("nine", "Solo"), ("nine", " "), ("eight", "A  B"), ("none", None)]
     batches = table("batch string, name string", *names, *[("eight", " A B ")] * 8, (None, "A B"))
     tests = [gates.ShareTest("name", "name", gates.is_person_name)]
-    results = rows(gates.run_share_tests(batches, "batch", tests), "batch", "tested_rows", "matching_rows", "suite_passed")
+    results = rows(
+        gates.run_share_tests(batches, "batch", tests), "batch", "tested_rows", "matching_rows", "suite_passed"
+    )
     assert results == [("eight", 9, 8, False), ("nine", 10, 9, True), ("none", 0, 0, False)]
 
     tests.append(gates.ShareTest("short", "name", lambda name: F.length(name) < 4, percent=50))
