@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ class Commands:
     """One method per command. Its docstring is the command's help, and its parameters are the command's options."""
 
     def __init__(self, spark: SparkSession, systems: dict[str, System]):
-        self.spark, self.systems = spark, systems
+        self.spark = spark
+        self.systems = systems
 
     def run(self, job: str, data: str) -> Report:
         """Run a ready-made job on a folder of Parquet tables."""
@@ -81,9 +83,9 @@ class Commands:
         return Report(ledger, ledger.where(F.col("verdict") != "match").isEmpty())
 
     def mirror(self, feed: str, target: str, key: str) -> Report:
-        """Apply the new change messages in a folder to the warehouse table of the same name as its source."""
+        """Apply a folder's new change messages to the warehouse table named like their own; show the quarantine."""
         table_mirror(self._warehouse(), target, target, key).catch_up(folder_stream(self.spark, feed, MESSAGE_SCHEMA))
-        return Report()
+        return Report(self._warehouse().read(f"{target}_quarantine"))
 
     def ingest(self, folder: str, target: str) -> Report:
         """Load the new JSON files below a folder into a warehouse table."""
@@ -211,9 +213,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     output = options.pop("output")
     try:
         settings = read_settings(systems_file) if systems_file else {}
-        spark = build_session()
+        spark = build_session(settings={"spark.ui.showConsoleProgress": "false"})
         report = getattr(Commands(spark, open_systems(spark, settings)), command)(**options)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, LookupError, ValueError) as error:
         parser.exit(2, f"ledgerline {command}: {error}\n")
     if report.rows is not None and output:
         report.rows.write.parquet(output)

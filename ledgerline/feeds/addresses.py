@@ -25,7 +25,8 @@ def with_city_and_state(addresses: DataFrame) -> DataFrame:
     """Read ``street, city state zip`` and ``street, city, state zip``. Other shapes give nulls."""
     parts = F.split("address", ",")
     words = find_all(F.get(parts, 1), r"(?<![^ ])\p{L}++(?![^ ])")
-    one_comma, two_commas = F.size(parts) == 2, F.size(parts) == 3
+    one_comma = F.size(parts) == 2
+    two_commas = F.size(parts) == 3
     all_but_last = F.array_join(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), " ")
     city = F.when(one_comma, all_but_last).when(two_commas, F.trim(F.get(parts, 1)))
     first_of_third = F.substring_index(F.trim(F.get(parts, 2)), " ", 1)

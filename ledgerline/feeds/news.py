@@ -45,6 +45,7 @@ def collect_articles(responses: DataFrame, warehouse: Warehouse, table: str = "a
     with warehouse.transaction() as change:
         versions = article_versions(responses)
         if change.has(table):
-            versions = versions.unionByName(change.read(table).join(versions, "article_id", "left_semi"))
+            stored = change.read(table).join(versions.select("article_id").distinct(), "article_id", "left_semi")
+            versions = versions.unionByName(stored)
         change.upsert(table, latest_row(versions, ["article_id"], WRITE_ORDER), ["article_id"])
         return change.read(table).drop(*WRITE_ORDER)

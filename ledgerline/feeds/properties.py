@@ -12,7 +12,7 @@ from ledgerline.functions.documents import elements, field, integer_at, number_a
 from ledgerline.functions.text import find_all
 from ledgerline.operators.latest import latest_row, newer_than
 from ledgerline.operators.reshape import explode_numbered, last_wins_map, map_to_columns, with_computed, with_document
-from ledgerline.session import materialise
+from ledgerline.session import concurrently, materialise
 from ledgerline.sources import files
 from ledgerline.sources.delimited import DelimitedFormat
 from ledgerline.sources.warehouse import Warehouse
@@ -63,17 +63,21 @@ def fan_out(responses: DataFrame, warehouse: Warehouse) -> None:
     unusable go to ``property_failures``.
     """
     details = {"address": F.col("request"), "events": _events(), "schools": _schools(), **_attribute_columns()}
-    parsed, key = identified(responses), ["property_id"]
+    parsed = identified(responses)
+    key = ["property_id"]
     with warehouse.transaction() as change:
         latest = _latest(parsed, details)
         if change.has("houses"):
             latest = newer_than(latest, change.read("houses"), "property_id", ARRIVAL)
         latest = materialise(latest)
         events = explode_numbered(latest, F.col("events"), "event_no", "event", keep_empty=True)
-        change.upsert("houses", latest.select(*key, "address", *ARRIVAL), key)
-        change.upsert("property_transactions", events.select(*key, "event_no", "event.*").fillna({"event_no": 0}), key)
-        change.upsert("property_attributes", latest.drop("address", "events", "schools", *ARRIVAL), key)
-        change.upsert("property_schools", _ratings_by_grade(latest), key)
+        tables = {
+            "houses": latest.select(*key, "address", *ARRIVAL),
+            "property_transactions": events.select(*key, "event_no", "event.*").fillna({"event_no": 0}),
+            "property_attributes": latest.drop("address", "events", "schools", *ARRIVAL),
+            "property_schools": _ratings_by_grade(latest),
+        }
+        concurrently(change.spark, lambda name: change.upsert(name, tables[name], key), tables)
         failures = parsed.where(F.col("property_id").isNull()).select("response_id", F.col("request").alias("address"))
         change.upsert("property_failures", failures, ["response_id"])
 

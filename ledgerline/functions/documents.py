@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import find_all
 
+# Options for to_json and from_json, whose defaults would cut times to milliseconds.
+EXACT_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # A Unicode noncharacter: reserved for a program's own use, and so not found in exchanged text.

@@ -23,7 +23,8 @@ def read_detected(landing: DataFrame) -> DataFrame:
     JSON gives one record per object, YAML one per file, and CSV one per line after the header. A JSON element
     that is not an object has null cells.
     """
-    text, kind = F.col("file_text"), F.col("file_format")
+    text = F.col("file_text")
+    kind = F.col("file_format")
     first_line = F.substring_index(text, "\n", 1)
     uses_commas = F.regexp_count(first_line, F.lit(",")) >= F.regexp_count(first_line, F.lit(";"))
     rows = F.when(kind == "csv", F.when(uses_commas, _csv_rows(text, ",")).otherwise(_csv_rows(text, ";")))

@@ -110,7 +110,8 @@ class JsonIngest:
     """
 
     def __init__(self, warehouse: Warehouse, table: str):
-        self.warehouse, self.table = warehouse, table
+        self.warehouse = warehouse
+        self.table = table
         self.ledger = f"{table}_ledger"
         self.rejects = f"{table}_rejects"
 
@@ -141,6 +142,10 @@ class JsonIngest:
             cleaned = F.transform_values("cells", lambda _, value: normalise_placeholders(value))
             origin = (F.col(name).alias(stored) for name, stored in ORIGIN.items())
             accepted = records.dropna(subset="cells").select(*origin, cleaned.alias("all-cells"))
-            change.append(self.table, map_to_columns(accepted, "all-cells"))
-            change.append(self.rejects, records.dropna(subset="reason").drop("is_empty", "cells"))
-            change.append(self.ledger, file_outcomes(records).where(F.col("outcome") == "processed").drop("outcome"))
+            change.append_each(
+                {
+                    self.table: map_to_columns(accepted, "all-cells"),
+                    self.rejects: records.dropna(subset="reason").drop("is_empty", "cells"),
+                    self.ledger: file_outcomes(records).where(F.col("outcome") == "processed").drop("outcome"),
+                }
+            )

@@ -70,7 +70,8 @@ def _solve(costs: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
     """The positions, rising, of a best set. ``best[c]`` is the greatest value so far within a cost of ``c``."""
     if costs.sum() <= capacity:
         return np.arange(len(costs))
-    best, improves = np.zeros(capacity + 1, np.int64), []
+    best = np.zeros(capacity + 1, np.int64)
+    improves = []
     for cost, value in zip(costs.tolist(), values.tolist()):
         with_item = best[:-cost] + value
         improves.append(np.packbits(with_item > best[cost:], bitorder="little"))

@@ -204,7 +204,8 @@ def _answer(problem: Problem, votes: Sequence[Column]) -> Column:
         return F.struct((sum(votes) / len(votes)).alias("predicted"))
     chances = [sum(vote[index] for vote in votes) / len(votes) for index in range(len(problem.classes))]
     if len(chances) == 2:
-        score, index = chances[1], (chances[1] > 0.5).cast("int")
+        score = chances[1]
+        index = (chances[1] > 0.5).cast("int")
     else:
         score = F.array_max(F.array(*chances))
         index = F.array_position(F.array(*chances), score).cast("int") - 1

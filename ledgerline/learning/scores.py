@@ -61,7 +61,8 @@ def regression_measures(actual: Column, predicted: Column) -> dict[str, Column]:
 
 def forecast_scores(forecasts: DataFrame, series: str, time: str) -> DataFrame:
     """Per series of positive ``actual`` and ``predicted`` values: does it move the right way, and stay within 5%?"""
-    actual, predicted = F.col("actual"), F.col("predicted")
+    actual = F.col("actual")
+    predicted = F.col("predicted")
     in_time = Window.partitionBy(series).orderBy(time)
     same_way = (actual - F.lag(actual).over(in_time)) * (predicted - F.lag(predicted).over(in_time)) > 0
     ratio = F.try_divide(predicted, actual)

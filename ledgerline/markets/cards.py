@@ -22,7 +22,8 @@ def price_intervals(sales: DataFrame, groups: Sequence[str], amount: str, confid
         F.try_divide(F.sum(amount).cast("double"), F.count(amount)).alias("mean_price"),
         F.when(varies(F.col(amount)), F.stddev_samp(amount)).otherwise(0.0).alias("spread"),
     )
-    count, mean = F.col("sale_count"), F.col("mean_price")
+    count = F.col("sale_count")
+    mean = F.col("mean_price")
     margin = F.when(count >= MIN_SALES, t_critical(count - 1, confidence) * F.col("spread") / F.sqrt(count))
     return summary.withColumns({"low": mean - margin, "high": mean + margin}).drop("spread")
 

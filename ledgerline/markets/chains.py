@@ -90,7 +90,9 @@ def _link(parts: DataFrame, every: int = 1) -> DataFrame:
             columns = (batch[name].to_pylist() for name in ("chain", "linked", "head", "payload"))
             for row, (chain, linked, head, payload) in enumerate(zip(*columns)):
                 if (chain, linked) != part:
-                    part, block_no, last_hash = (chain, linked), linked, head
+                    part = (chain, linked)
+                    block_no = linked
+                    last_hash = head
                 block_no, previous = block_no + 1, last_hash
                 last_hash = sha256(f"{payload}-{previous}".encode()).hexdigest()
                 if block_no % every == 0:

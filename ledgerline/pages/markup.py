@@ -86,11 +86,13 @@ class PageReader:
                 cells += own_cells
             while closes and open_count[name]:
                 closed = stack.pop()
-                closed.text_end, closed.cell_end = length, len(cells)
+                closed.text_end = length
+                closed.cell_end = len(cells)
                 open_count[closed.tag.name] -= 1
                 closes = closed.tag.name != name
         for unclosed in stack:
-            unclosed.text_end, unclosed.cell_end = length, len(cells)
+            unclosed.text_end = length
+            unclosed.cell_end = len(cells)
         return Page(elements, cells, "".join(pieces))
 
 

@@ -1,11 +1,14 @@
 """Cut a table into inclusive ranges of its integer key."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 RANGE_WIDTH = 200_000
+RANGES_PER_WAVE = 50_000
 RANGE = ["range_lo", "range_hi"]
 
 
@@ -26,6 +29,8 @@ class KeyRanges:
         """The ranges that hold every row of a table exactly once."""
         if width < 1:
             raise ValueError("a range holds at least one key")
+        if not isinstance(table.select(key).schema[0].dataType, IntegralType):
+            raise ValueError(f"ranges need an integer key, and {key} is none")
         low, high, keyless = table.agg(F.min(key), F.max(key), F.count_if(F.col(key).isNull())).first()
         if keyless:
             raise ValueError(f"{keyless} rows have no {key} and would lie in no range")
@@ -47,3 +52,15 @@ class KeyRanges:
     def plan(self, table: DataFrame) -> DataFrame:
         """One row per range that holds rows, with its :meth:`measures`."""
         return self.assign(table).groupBy(*RANGE).agg(*self.measures())
+
+
+def wave_spans(ranges: DataFrame, ranges_per_wave: int = RANGES_PER_WAVE) -> Iterator[tuple[int, int]]:
+    """The first and last key of each wave, when all the given ranges are worked off in key order."""
+    while True:
+        wave = ranges.orderBy("range_lo").limit(ranges_per_wave)
+        count, low, high = wave.agg(F.count("*"), F.min("range_lo"), F.max("range_hi")).first()
+        if count:
+            yield low, high
+        if count < ranges_per_wave:
+            return
+        ranges = ranges.where(F.col("range_lo") > high)

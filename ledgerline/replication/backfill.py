@@ -5,10 +5,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.plans.key_ranges import RANGE, RANGE_WIDTH, KeyRanges
-from ledgerline.sources.warehouse import Warehouse
-
-RANGES_PER_WAVE = 50_000
+from ledgerline.plans.key_ranges import RANGE, RANGE_WIDTH, RANGES_PER_WAVE, KeyRanges, wave_spans
+from ledgerline.sources.warehouse import Snapshot, Warehouse
 
 
 class RangeMismatch(RuntimeError):
@@ -23,6 +21,7 @@ class Backfill:
     """
 
     def __init__(self, source: DataFrame, warehouse: Warehouse, target: str, key: str, width: int = RANGE_WIDTH):
+        """Take up the target's stored plan, or write one if there is none."""
         self.source = source
         self.warehouse = warehouse
         self.target = target
@@ -37,35 +36,31 @@ class Backfill:
                     change.create(target, ranges.assign(source).schema)
             self.ranges = KeyRanges(**change.state[self.plan])
 
-    def pending(self) -> DataFrame:
-        """The ranges that are still to be loaded."""
-        tables = self.warehouse.snapshot()
-        return tables.read(self.plan).join(tables.read(self.finished), RANGE, "left_anti")
-
     def replan(self) -> None:
         """Measure the ranges again, after the source has changed under the plan. Finished ones stay finished."""
         with self.warehouse.transaction() as change:
             change.replace(self.plan, self.ranges.plan(self.source))
 
     def run(self, ranges_per_wave: int = RANGES_PER_WAVE, stop_at_key: int | None = None) -> int:
-        """Load the pending ranges, or those that start at or below ``stop_at_key``. Returns their number."""
-        loaded = 0
-        while True:
-            count = self._load_wave(ranges_per_wave, self.ranges.high if stop_at_key is None else stop_at_key)
-            loaded += count
-            if count < ranges_per_wave:
-                return loaded
+        """Load the pending ranges, or those that start at or below ``stop_at_key``. Returns the number of waves."""
+        due = self._pending(self.warehouse.snapshot())
+        if stop_at_key is not None:
+            due = due.where(F.col("range_lo") <= stop_at_key)
+        spans = list(wave_spans(due, ranges_per_wave))
+        for low, high in spans:
+            self._load_wave(low, high)
+        return len(spans)
+
+    def _pending(self, tables: Snapshot) -> DataFrame:
+        return tables.read(self.plan).join(tables.read(self.finished), RANGE, "left_anti")
 
-    def _load_wave(self, size: int, stop_at_key: int) -> int:
+    def _load_wave(self, low: int, high: int) -> None:
         with self.warehouse.transaction() as change:
-            due = self.pending().where(F.col("range_lo") <= stop_at_key)
-            wave = change.append(self.finished, due.orderBy("range_lo").limit(size))
-            count, low, high = wave.agg(F.count("*"), F.min("range_lo"), F.max("range_hi")).first()
-            if count:
-                # Waves go in key order, so no finished range lies between low and high.
-                rows = self.ranges.assign(self.source.where(F.col(self.ranges.key).between(low, high)))
-                written = change.append(self.target, rows).groupBy(*RANGE).agg(*self.ranges.measures())
-                odd = written.unionByName(wave).groupBy(*wave.columns).count().where(F.col("count") != 2).first()
-                if odd:
-                    raise RangeMismatch(f"keys {odd['range_lo']} to {odd['range_hi']} differ from the plan")
-        return count
+            wave = change.append(self.finished, self._pending(change).where(F.col("range_lo").between(low, high)))
+            in_span = self.ranges.assign(self.source.where(F.col(self.ranges.key).between(low, high)))
+            loaded = change.append(self.target, in_span.join(wave, RANGE, "left_semi"))
+            measured = loaded.groupBy(*RANGE).agg(*self.ranges.measures())
+            # A range that was loaded as planned has the same row on both sides.
+            odd = measured.unionByName(wave).groupBy(*wave.columns).count().where(F.col("count") != 2).first()
+            if odd:
+                raise RangeMismatch(f"keys {odd['range_lo']} to {odd['range_hi']} differ from the plan")

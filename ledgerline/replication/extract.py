@@ -6,21 +6,23 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.plans.key_ranges import RANGE, RANGE_WIDTH, KeyRanges
+from ledgerline.operators.latest import latest_row
+from ledgerline.plans.key_ranges import RANGE, RANGE_WIDTH, RANGES_PER_WAVE, KeyRanges, wave_spans
 from ledgerline.session import task_count
 from ledgerline.sources import files
 from ledgerline.sources.delimited import DelimitedFormat
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.sources.warehouse import Transaction, Warehouse
 
-LEDGER = "ranges"
-PART = "part"
+PLAN = "plan"
+CHECKS = "checks"
+PART = "key_range"
 
 
 class VerifiedExtract:
     """One export, in a folder of its own.
 
-    Each attempt writes ``attempt-<id>/part=<table>_<lo>_<hi>/`` for the ranges that are not proven yet. The
-    ledger names the folder that holds each range's good copy, so nothing is overwritten.
+    The ranges that are not proven yet are written in waves, each as ``wave-<id>/key_range=<table>_<lo>_<hi>/``.
+    A stop loses one wave at most. The ledger names the wave that holds a range's good copy, so nothing is overwritten.
     """
 
     def __init__(
@@ -28,10 +30,12 @@ class VerifiedExtract:
         source: DataFrame,
         folder: str,
         measures: Mapping[str, Column] | None = None,
-        layout: DelimitedFormat = DelimitedFormat(),
+        layout: DelimitedFormat | None = None,
     ):
         """Open an export begun with :meth:`start`. ``measures`` are further aggregates over each range's files."""
-        self.source, self.folder, self.layout = source, folder, layout
+        self.source = source
+        self.folder = folder
+        self.layout = layout or DelimitedFormat()
         self.measures = {"file_rows": F.count("*"), **(measures or {})}
         self.warehouse = Warehouse(source.sparkSession, folder)
         state = self.warehouse.snapshot().state
@@ -40,56 +44,62 @@ class VerifiedExtract:
 
     @staticmethod
     def start(source: DataFrame, root: str, table: str, key: str, width: int = RANGE_WIDTH) -> str:
-        """Begin a fresh export beside any earlier ones in ``root``, and return its folder."""
+        """Plan a fresh export beside any earlier ones in ``root``, and return its folder."""
         folder = files.new_subfolder(root, table)
+        ranges = KeyRanges.covering(source, key, width)
         with Warehouse(source.sparkSession, folder).transaction() as change:
-            change.state.update(table=table, attempts=[], ranges=asdict(KeyRanges.covering(source, key, width)))
+            change.replace(PLAN, ranges.plan(source))
+            change.state.update(table=table, waves=[], ranges=asdict(ranges))
         return folder
 
     def ledger(self) -> DataFrame:
-        """One row per range: its counts and measures, its ``verdict`` and the ``attempt`` that wrote it."""
-        return self.warehouse.read(LEDGER)
+        """The last check of each written range: its counts and measures, its ``verdict`` and its ``wave``."""
+        return latest_row(self.warehouse.read(CHECKS), RANGE, ["check_no"]).drop("check_no")
 
-    def run(self, attempts: int = 3) -> DataFrame:
-        """Write ranges until all match or the attempts are used up, and return the ledger."""
+    def pending(self) -> DataFrame:
+        """The planned ranges that are missing or do not match."""
+        plan = self.warehouse.read(PLAN)
+        if not self.warehouse.has(CHECKS):
+            return plan
+        return plan.join(self.ledger().where(F.col("verdict") == "match"), RANGE, "left_anti")
+
+    def run(self, attempts: int = 3, ranges_per_wave: int = RANGES_PER_WAVE) -> DataFrame:
+        """Write each pending range until it matches or its attempts are used up, and return the ledger."""
         for _ in range(attempts):
-            if self.warehouse.has(LEDGER) and self.ledger().where(F.col("verdict") != "match").isEmpty():
+            pending = self.pending()
+            spans = list(wave_spans(pending, ranges_per_wave))
+            if not spans and self.warehouse.has(CHECKS):
                 break
-            self._attempt()
+            # An empty table gets one empty wave, and so a ledger.
+            for low, high in spans or [(0, 0)]:
+                rows = self.ranges.assign(self.source.where(F.col(self.ranges.key).between(low, high)))
+                self._write_wave(rows.join(pending.where(F.col("range_lo").between(low, high)), RANGE, "left_semi"))
         return self.ledger()
 
     def recheck(self) -> DataFrame:
         """Count all files again, so that the next :meth:`run` also redoes ranges that were damaged or lost."""
+        ledger = self.ledger()
         with self.warehouse.transaction() as change:
-            ledger = change.read(LEDGER)
-            change.create(LEDGER, ledger.schema)
-            for attempt in change.state["attempts"]:
-                files.make_folder(change.spark, f"{self.folder}/{attempt}")
-                written = ledger.where(F.col("attempt") == attempt).select(*RANGE, "table_rows")
-                change.append(LEDGER, self._verdicts(written, attempt))
+            for wave in change.state["waves"]:
+                files.make_folder(change.spark, f"{self.folder}/{wave}")
+                self._check(change, wave, ledger.where(F.col("wave") == wave).select(*RANGE, "table_rows"))
         return self.ledger()
 
-    def _attempt(self) -> None:
+    def _write_wave(self, rows: DataFrame) -> None:
+        folder = files.new_subfolder(self.folder, "wave")
+        wave = folder.rpartition("/")[2]
+        # The width bounds the rows of a range, so one task and one file per range is safe.
+        parts = rows.repartition(task_count(rows.sparkSession), *RANGE).withColumn(PART, self.part).drop(*RANGE)
+        self.layout.write(parts, folder, partition_by=[PART])
         with self.warehouse.transaction() as change:
-            rows = self.ranges.assign(self.source)
-            if change.has(LEDGER):
-                failed = change.read(LEDGER).where(F.col("verdict") != "match")
-                span = failed.agg(F.min("range_lo"), F.max("range_hi")).first()
-                rows = rows.where(F.col(self.ranges.key).between(*span)).join(failed, RANGE, "left_semi")
-                change.delete(LEDGER, F.col("verdict") != "match")
-            folder = files.new_subfolder(self.folder, "attempt")
-            parts = rows.withColumn(PART, self.part).drop(*RANGE)
-            # The width bounds the rows of a range, so one task and one file per range is safe.
-            self.layout.write(parts.repartition(task_count(change.spark), PART), folder, partition_by=[PART])
-            expected = rows.groupBy(*RANGE).agg(F.count("*").alias("table_rows"))
-            attempt = folder.rpartition("/")[2]
-            change.append(LEDGER, self._verdicts(expected, attempt))
-            change.state["attempts"] = [*change.state["attempts"], attempt]
+            self._check(change, wave, rows.groupBy(*RANGE).agg(F.count("*").alias("table_rows")))
+            change.state["waves"] = [*change.state["waves"], wave]
 
-    def _verdicts(self, expected: DataFrame, attempt: str) -> DataFrame:
+    def _check(self, change: Transaction, wave: str, expected: DataFrame) -> None:
         schema = self.source.withColumn(PART, F.lit("")).schema
-        records = self.layout.read(self.source.sparkSession, f"{self.folder}/{attempt}", schema, strict=False)
+        records = self.layout.read(change.spark, f"{self.folder}/{wave}", schema, strict=False)
         found = records.groupBy(PART).agg(*(measure.alias(name) for name, measure in self.measures.items()))
-        paired = expected.withColumn(PART, self.part).join(found, PART, "left").fillna({"file_rows": 0})
+        paired = expected.withColumn(PART, self.part).join(found, PART, "left").drop(PART).fillna({"file_rows": 0})
         verdict = F.when(F.col("file_rows") == F.col("table_rows"), "match").otherwise("notmatch")
-        return paired.drop(PART).withColumns({"verdict": verdict, "attempt": F.lit(attempt)})
+        judged = paired.withColumns({"verdict": verdict, "wave": F.lit(wave), "check_no": F.lit(change.version)})
+        change.append(CHECKS, judged)

@@ -111,7 +111,7 @@ def verified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_note_chars": F.coalesce(F.sum(F.length("note")), F.lit(0)),
     }
     folder = VerifiedExtract.start(trips, work_folder(spark, "exports"), SOURCE, "id")
-    return VerifiedExtract(trips, folder, measures).run().drop("attempt")
+    return VerifiedExtract(trips, folder, measures).run().drop("wave")
 
 
 def merge_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:

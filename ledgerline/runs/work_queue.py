@@ -22,7 +22,7 @@ class WorkQueue:
     def add(self, requests: DataFrame) -> None:
         """Queue the keys that are not in the queue yet."""
         with self.warehouse.transaction() as change:
-            new = change.unseen(self.name, requests.select(self.key).dropna(), [self.key]).distinct()
+            new = change.unseen(self.name, requests.select(self.key).dropna().distinct(), [self.key])
             change.append(self.name, new.withColumn("status", F.lit(WAITING)))
 
     def drain(self, answers: DataFrame) -> None:

@@ -4,9 +4,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+
+from ledgerline.functions.documents import EXACT_JSON
+from ledgerline.functions.names import named
+from ledgerline.operators.schemas import columns_of_type
+
+NESTED = ArrayType | MapType | StructType
 
 
 @dataclass(frozen=True)
@@ -14,7 +20,8 @@ class DelimitedFormat:
     """How a set of delimited files is laid out.
 
     Null is an empty field and empty text is a pair of quotes. Outer spaces, line breaks, backslashes and
-    microseconds all survive. Empty lines are no records, so a table of one column loses its nulls.
+    microseconds all survive. Nested values are written as JSON and bytes in hex. Empty lines are no records, so a
+    table of one column loses its nulls.
     """
 
     delimiter: str = ","
@@ -37,7 +44,9 @@ class DelimitedFormat:
         """Write a frame into a folder that does not exist yet."""
         if self.header_lines > 1:
             raise ValueError("files are written with one header line or none")
-        frame.write.partitionBy(*partition_by).options(
+        as_text = {name: F.to_json(named(name), EXACT_JSON) for name in columns_of_type(frame, NESTED)}
+        as_text |= {name: F.hex(named(name)) for name in columns_of_type(frame, BinaryType)}
+        frame.withColumns(as_text).write.partitionBy(*partition_by).options(
             **self._shared_options(),
             emptyValue=self.quote * 2,
             compression=self.compression,
@@ -53,14 +62,26 @@ class DelimitedFormat:
 
         A record that does not fit fails the job or, without ``strict``, is left out.
         """
+        stored, restored = StructType(), {}
+        for column in StructType.fromDDL(schema) if isinstance(schema, str) else schema:
+            if isinstance(column.dataType, NESTED):
+                options = {**EXACT_JSON, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+                restored[column.name] = F.from_json(named(column.name), column.dataType, options)
+            elif isinstance(column.dataType, BinaryType):
+                restored[column.name] = (F.to_binary if strict else F.try_to_binary)(named(column.name))
+            stored.add(column.name, StringType() if column.name in restored else column.dataType)
+
         # Spark reads every empty field as its null marker, so the marker must be text that no value has.
-        reader = spark.read.schema(schema).options(**self._shared_options(), multiLine=True, nullValue=uuid.uuid4().hex)
-        if self.header_lines <= 1:
-            return reader.csv(folder, mode="FAILFAST" if strict else "DROPMALFORMED")
+        reader = spark.read.options(**self._shared_options(), multiLine=True, nullValue=uuid.uuid4().hex)
+        if self.header_lines > 1:
+            return self._below_long_header(reader, folder, stored, strict).withColumns(restored)
+        return reader.csv(folder, stored, mode="FAILFAST" if strict else "DROPMALFORMED").withColumns(restored)
 
-        # Spark skips at most one line, so a longer header is read as records that may be unfit, and then dropped.
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        with_unfit = StructType([*columns, StructField("_unfit", StringType())])
+    def _below_long_header(
+        self, reader: DataFrameReader, folder: str | list[str], schema: StructType, strict: bool
+    ) -> DataFrame:
+        """Spark skips at most one line, so a longer header is read as records that may be unfit, and then dropped."""
+        with_unfit = StructType([*schema, StructField("_unfit", StringType())])
         records = reader.csv(folder, with_unfit, columnNameOfCorruptRecord="_unfit")
         placed = records.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()})
         numbered = placed.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy("_place")))

@@ -101,7 +101,8 @@ class JdbcDatabase:
         return sorted(row[0] for row in self._listing("tables").select("table_name").collect())
 
     def read(self, name: str) -> DataFrame:
-        table, key = f"{self.schema}.{name}", self.split_keys.get(name)
+        table = f"{self.schema}.{name}"
+        key = self.split_keys.get(name)
         if key is None:
             return self._load(dbtable=table)
         low, high = self._load(query=f"select min({key}) as low, max({key}) as high from {table}").first()

@@ -14,6 +14,8 @@ from ledgerline.sources.warehouse import Warehouse
 
 # Stored bytes from which parsing keeps another core busy for longer than it takes to start a task.
 BYTES_PER_PARSING_TASK = 128 * 1024
+# Below this size per core, a table may well lie in fewer row groups than there are cores.
+SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,14 +29,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load a table whose rows cost far more to parse than to read.
 
-    A table with too few splits to occupy the cores is dealt out among them. A larger one is not shuffled.
+    A small table is dealt out among the cores. A large one has splits enough, and is not shuffled.
     """
     table = load_table(spark, data_dir, name)
+    size = files.size_in_bytes(spark, table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() > cores:
-        return table
-    tasks = math.ceil(files.size_in_bytes(spark, table_path(data_dir, name)) / BYTES_PER_PARSING_TASK)
-    return table.repartition(min(tasks, cores)) if tasks > 1 else table
+    tasks = min(cores, math.ceil(size / BYTES_PER_PARSING_TASK))
+    return table.repartition(tasks) if tasks > 1 and size < cores * SMALL_BYTES_PER_CORE else table
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -8,6 +8,7 @@ its commit has changed nothing. No file is ever modified or deleted, so running
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerline.functions.values import is_true
 from ledgerline.operators.schemas import conform, union_all, wider_schema
+from ledgerline.session import concurrently
 from ledgerline.sources import files
 
 FILE = "_file"
@@ -27,12 +29,25 @@ class ConcurrentChange(RuntimeError):
     """Another job committed a change to something this transaction used. Nothing was changed; run it again."""
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's schema, the outside data and own folders that hold its rows, and their files that no longer count."""
+
+    schema: dict
+    adopted: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
+
+
 class Snapshot:
     """The tables and the job state of a warehouse as of one commit."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict, state: dict):
-        self.spark, self.root, self.version = spark, root, version
-        self.tables, self.state = dict(tables), dict(state)
+    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict[str, StoredTable], state: dict):
+        self.spark = spark
+        self.root = root
+        self.version = version
+        self.tables = dict(tables)
+        self.state = dict(state)
         self.used: set[str] = set()
 
     def has(self, name: str) -> bool:
@@ -42,20 +57,21 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         if not self.has(name):
             raise LookupError(f"no table {name!r} in {self.root}")
-        return StructType.fromJson(self.tables[name]["schema"])
+        return StructType.fromJson(self.tables[name].schema)
 
     def read(self, name: str) -> DataFrame:
         return self.read_with_files(name).drop(FILE)
 
     def read_with_files(self, name: str) -> DataFrame:
         """The rows of a table, each with the path of its file in the column ``_file``."""
-        schema, table = self.schema(name), self.tables[name]
-        groups = [paths for paths in (table["adopted"], table["folders"]) if paths]
+        schema = self.schema(name)
+        table = self.tables[name]
+        groups = [paths for paths in (table.adopted, table.folders) if paths]
         if not groups:
             return conform(self.spark.range(0), schema).withColumn(FILE, F.lit("")).limit(0)
         reader = self.spark.read.schema(schema)
         rows = union_all(reader.parquet(*paths).withColumn(FILE, F.col("_metadata.file_path")) for paths in groups)
-        return rows.where(~_is_in_files(table["retired"])) if table["retired"] else rows
+        return rows.where(~_is_in_files(table.retired)) if table.retired else rows
 
     def unseen(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not in a table, which need not exist yet."""
@@ -69,12 +85,12 @@ class Transaction(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Make a table empty, with the given columns."""
-        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "adopted": [], "folders": [], "retired": []}
+        self.tables[name] = StoredTable(schema.toNullable().jsonValue())
 
     def adopt(self, name: str, path: str) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
-        self.create(name, self.spark.read.parquet(path).schema)
-        self._extend(name, adopted=[files.qualified(self.spark, path)])
+        schema = self.spark.read.parquet(path).schema
+        self.tables[name] = StoredTable(schema.jsonValue(), adopted=[files.qualified(self.spark, path)])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as written."""
@@ -91,22 +107,27 @@ class Transaction(Snapshot):
             self.create(name, rows.schema)
         current = self.schema(name)
         schema = wider_schema(current, rows.schema)
-        if schema[: len(current)] != current:
+        if any(old.dataType != new.dataType for old, new in zip(current, schema)):
             self.replace(name, conform(self.read(name), schema))
         folder = files.new_subfolder(f"{self.root}/tables", name)
         conform(rows, schema).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        self.tables[name] = {**self.tables[name], "schema": schema.jsonValue()}
-        self._extend(name, folders=[folder])
+        table = self.tables[name]
+        self.tables[name] = replace(table, schema=schema.jsonValue(), folders=[*table.folders, folder])
         return self.spark.read.schema(schema).parquet(folder)
 
+    def append_each(self, outputs: Mapping[str, DataFrame]) -> None:
+        """Append to several tables side by side."""
+        concurrently(self.spark, lambda name: self.append(name, outputs[name]), outputs)
+
     def append_table(self, name: str, other: str) -> None:
         """Add all rows of another table. Freshly written files with the same columns are shared, not copied."""
         if not self.has(name):
             self.create(name, self.schema(other))
-        own, given = self.tables[name], self.tables[other]
-        is_fresh = not (given["adopted"] or given["retired"] or set(given["folders"]) & set(own["folders"]))
-        if is_fresh and own["schema"] == given["schema"]:
-            self._extend(name, folders=given["folders"])
+        own = self.tables[name]
+        given = self.tables[other]
+        is_fresh = not (given.adopted or given.retired or set(given.folders) & set(own.folders))
+        if is_fresh and own.schema == given.schema:
+            self.tables[name] = replace(own, folders=own.folders + given.folders)
         else:
             self.append(name, self.read(other))
 
@@ -145,13 +166,9 @@ class Transaction(Snapshot):
     def _retire(self, name: str, paths: list[str]) -> DataFrame:
         """Take files out of a table, and return their rows to be written anew. Its other files stay as they are."""
         rows = self.read_with_files(name).where(_is_in_files(paths))
-        self._extend(name, retired=paths)
+        self.tables[name] = replace(self.tables[name], retired=self.tables[name].retired + paths)
         return rows
 
-    def _extend(self, name: str, **paths: list[str]) -> None:
-        table = self.tables[name]
-        self.tables[name] = {**table, **{kind: table[kind] + added for kind, added in paths.items()}}
-
 
 class Warehouse:
     """A folder of tables.
@@ -161,12 +178,14 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, files.qualified(spark, root)
+        self.spark = spark
+        self.root = files.qualified(spark, root)
 
     def snapshot(self) -> Snapshot:
         version = files.count_matching(self.spark, f"{self.root}/commits/*.json")
         content = files.read_json(self.spark, self._commit_path(version)) if version else {}
-        return Snapshot(self.spark, self.root, version, content.get("tables", {}), content.get("state", {}))
+        tables = {name: StoredTable(**entry) for name, entry in content.get("tables", {}).items()}
+        return Snapshot(self.spark, self.root, version, tables, content.get("state", {}))
 
     def table_names(self) -> list[str]:
         return sorted(self.snapshot().tables)
@@ -186,7 +205,7 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses now. They can be removed once no job that began earlier is running."""
-        used = {folder for table in self.snapshot().tables.values() for folder in table["folders"]}
+        used = {folder for table in self.snapshot().tables.values() for folder in table.folders}
         present = (f"{self.root}/tables/{name}" for name in files.names_matching(self.spark, f"{self.root}/tables/*"))
         return [folder for folder in present if folder not in used]
 
@@ -210,7 +229,8 @@ class Warehouse:
                     raise ConcurrentChange(f"changed by another job: {sorted(clashes)}")
 
     def _try_commit(self, latest: Snapshot, tables: dict, state: dict) -> bool:
-        content = {"tables": latest.tables | tables, "state": latest.state | state}
+        entries = {name: asdict(table) for name, table in (latest.tables | tables).items()}
+        content = {"tables": entries, "state": latest.state | state}
         try:
             files.write_json(self.spark, self._commit_path(latest.version + 1), content)
         except FileExistsError:

@@ -67,11 +67,10 @@ def change_decoder(warehouse: Warehouse, table: str, key: str = "id") -> Consume
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         decoded = materialise(decode(_first_arrivals(change, f"{table}_seen", batch)))
-        changes = decoded.dropna(subset="change_no").withColumn("row_id", changed_key(key))
+        changes = decoded.dropna(subset="change_no").withColumn("row_id", changed_key(key)).drop("unreadable_payload")
         unreadable = decoded.select("lsn", "committed_at", "unreadable_payload").dropna(subset="unreadable_payload")
-        change.append(table, changes.drop("unreadable_payload"))
-        change.append(f"{table}_quarantine", unreadable)
-        change.append(f"{table}_seen", decoded.where(F.coalesce("change_no", F.lit(1)) == 1).select("lsn"))
+        seen = decoded.where(F.coalesce("change_no", F.lit(1)) == 1).select("lsn")
+        change.append_each({table: changes, f"{table}_quarantine": unreadable, f"{table}_seen": seen})
 
     return Consumer(warehouse, table, apply)
 
@@ -95,7 +94,7 @@ def kind_counter(warehouse: Warehouse, table: str) -> Consumer:
 
 
 def _first_arrivals(change: Transaction, seen: str, batch: DataFrame) -> DataFrame:
-    return change.unseen(seen, batch, ["lsn"]).dropDuplicates(["lsn"])
+    return change.unseen(seen, batch.dropDuplicates(["lsn"]), ["lsn"])
 
 
 def _paired(names: str, values: str, name: str) -> Column:

@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerline.functions.documents import EXACT_JSON
 from ledgerline.session import work_folder
 from ledgerline.sources import files
 
-# Spark's default would cut times to milliseconds.
-JSON_OPTIONS = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
 # A backlog is worked off in micro-batches of about this size, each committed on its own.
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -74,12 +70,12 @@ def open_topic(settings: Mapping) -> Topic:
 
 def to_messages(rows: DataFrame) -> DataFrame:
     """One JSON message per row."""
-    return rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("value"))
+    return rows.select(F.to_json(F.struct("*"), EXACT_JSON).alias("value"))
 
 
 def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     """The rows that :func:`to_messages` was given. A message that does not fit the schema fails the job."""
-    row = F.from_json("value", schema, {**JSON_OPTIONS, "mode": "FAILFAST"})
+    row = F.from_json("value", schema, {**EXACT_JSON, "mode": "FAILFAST"})
     return messages.select(row.alias("row")).select("row.*")
 
 

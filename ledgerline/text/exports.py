@@ -2,9 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ledgerline.operators.schemas import columns_of_type
 from ledgerline.sources import files
 from ledgerline.sources.delimited import DelimitedFormat
 from ledgerline.text.models import classify, load_model, named_entities
@@ -14,12 +12,9 @@ EXPORT_FORMAT = DelimitedFormat(delimiter="|", rows_per_file=10_000)
 
 def export(posts: DataFrame, folder: str) -> DataFrame:
     """Write posts into a new subfolder, lists as JSON. They are returned as read back, so no model runs twice."""
-    lists = columns_of_type(posts, ArrayType)
     target = files.new_subfolder(folder, "posts")
-    flat = posts.withColumns({name: F.to_json(name) for name in lists})
-    EXPORT_FORMAT.write(flat, target)
-    stored = EXPORT_FORMAT.read(posts.sparkSession, target, flat.schema)
-    return stored.withColumns({name: F.from_json(name, posts.schema[name].dataType) for name in lists})
+    EXPORT_FORMAT.write(posts, target)
+    return EXPORT_FORMAT.read(posts.sparkSession, target, posts.schema)
 
 
 def export_model_entities(posts: DataFrame, text: Column, model_folder: str, folder: str) -> DataFrame:

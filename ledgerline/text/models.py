@@ -104,7 +104,8 @@ def named_entities(text: Column, model: Broadcast, kinds: Collection[str] = ("OR
 
     @F.arrow_udf("array<string>")
     def find_entities(column: pa.Array) -> pa.Array:
-        texts, tagger = column.to_pylist(), TextModel.started(model)
+        texts = column.to_pylist()
+        tagger = TextModel.started(model)
         tagged = _tagged_tokens(tagger, texts)
         names = [[text[start:end] for start, end in _spans(tokens, kinds)] for text, tokens in zip(texts, tagged)]
         return pa.array(names, pa.list_(pa.string()))

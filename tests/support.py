@@ -45,7 +45,8 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 
 def assert_same_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows equally often, in any order; doubles may differ in their last digits."""
-    found, wanted = rows(frame), sorted(expected, key=_order)
+    found = rows(frame)
+    wanted = sorted(expected, key=_order)
     assert len(found) == len(wanted)
     for found_row, wanted_row in zip(found, wanted):
         assert _alike(found_row, wanted_row), f"{found_row} is not {wanted_row}"

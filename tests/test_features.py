@@ -66,7 +66,8 @@ def test_encoded_records_agree_with_pandas(spark, data_dir, patients):
 
 def test_collinear_features_agree_with_pandas(spark, data_dir, patients):
     matrix = patients[[*queries.NUMERIC_FEATURES, "death_event"]].corr()
-    merit, expected = matrix["death_event"].abs(), []
+    merit = matrix["death_event"].abs()
+    expected = []
     for name in queries.NUMERIC_FEATURES:
         rivals = sorted(other for other in queries.NUMERIC_FEATURES if other != name and abs(matrix[name][other]) > 0.8)
         expected.append((name, matrix["death_event"][name], rivals, all(merit[name] > merit[rivals])))

@@ -107,7 +107,9 @@ def test_json_validity_is_strict(table, prepare):
     # Every short sequence of these pieces: mostly broken JSON, made up for the test.
     pieces = ["{", "}", "[", "]", ",", ":", '"a"', "1", "0", "-", ".5", " "]
     texts = {"".join(parts) for size in range(5) for parts in itertools.product(pieces, repeat=size)}
-    texts |= {'{"a":1,"a":2}', '{"a":1} x', "{'a':1}", "{1:2}", '["\t"]', '1],"seal":0}', '{"a":[1e5,-0.0]}', "\ufeff[]"}
+    texts |= {
+        '{"a":1,"a":2}', '{"a":1} x', "{'a':1}", "{1:2}", '["\t"]', '1],"seal":0}', '{"a":[1e5,-0.0]}', "\ufeff[]"
+    }
 
     def is_valid(given):
         try:

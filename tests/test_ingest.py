@@ -146,7 +146,8 @@ def test_files_load_once_and_a_repaired_file_is_taken_up(warehouse, table, monke
 
 
 def test_a_real_folder_is_ingested_as_it_fills(spark, warehouse, tmp_path):
-    ingest, root = JsonIngest(warehouse, "t"), tmp_path / "drop"
+    ingest = JsonIngest(warehouse, "t")
+    root = tmp_path / "drop"
     for month in ("01", "02"):
         (root / month).mkdir(parents=True)
         (root / month / "batch 1.json").write_text(json.dumps([{"Month": month}]))
@@ -191,7 +192,9 @@ def test_the_inbox_is_read_like_the_usual_parsers_read_it(spark, data_dir):
 
 
 def test_declared_fields_are_bound_by_position(warehouse, table):
-    landing = table(LANDING, ("f", day(1), '\ufeffa;b\r\n 1.624 ;"x;""y"""\r\n\r\n;\nshort\n1;2;3'), ("g", day(1), "\n1;2"))
+    landing = table(
+        LANDING, ("f", day(1), '\ufeffa;b\r\n 1.624 ;"x;""y"""\r\n\r\n;\nshort\n1;2;3'), ("g", day(1), "\n1;2")
+    )
     load = load_declared_fields(landing, warehouse, "t", ["a", "b"], ";")
     assert rows(load.loaded) == [("f", "", ""), ("f", " 1.624 ", 'x;"y"'), ("g", "1", "2")]
     rejected = rows(warehouse.read("t_rejects"), "line_no", "line", "reject_reason")

@@ -190,7 +190,7 @@ def test_a_backfill_resumes_where_it_stopped(spark, warehouse, monkeypatch):
     with pytest.raises(Stopped):
         first_sitting.run(ranges_per_wave=2)
     assert values(warehouse.read("history"), "id") == list(range(0, 40, 3))
-    assert [Backfill(source, warehouse, "history", "id").run(ranges_per_wave=2) for _ in range(2)] == [3, 0]
+    assert [Backfill(source, warehouse, "history", "id").run(ranges_per_wave=1) for _ in range(2)] == [3, 0]
     assert values(warehouse.read("history"), "id") == list(range(0, 100, 3))
 
 
@@ -201,25 +201,41 @@ def test_a_backfill_refuses_a_range_that_differs_from_its_plan(spark, warehouse)
         shrunk.run()
     assert warehouse.read("history").count() == 0
     shrunk.replan()
-    assert (shrunk.run(), warehouse.read("history").count()) == (3, 29)
+    shrunk.run()
+    assert (warehouse.read("history_finished").count(), warehouse.read("history").count()) == (3, 29)
 
 
 def test_an_extract_redoes_only_the_damaged_range(table, tmp_path):
     source = table("id bigint, note string", *enumerate(AWKWARD_TEXTS))
     folder = VerifiedExtract.start(source, str(tmp_path), "trips", "id", width=10)
-    assert values(VerifiedExtract(source, folder).run(), "file_rows") == [2, 10, 10]
+    assert values(VerifiedExtract(source, folder).run(ranges_per_wave=2), "file_rows") == [2, 10, 10]
 
-    (damaged,) = Path(folder).glob("attempt-*/part=trips_10_19/*.csv")
+    (damaged,) = Path(folder).glob("wave-*/key_range=trips_10_19/*.csv")
     damaged.write_text("")
     export = VerifiedExtract(source, folder)
     assert rows(export.recheck(), "range_lo", "verdict") == [(0, "match"), (10, "notmatch"), (20, "match")]
     assert values(export.run(), "verdict") == ["match"] * 3
     export.run()
-    written = sorted(path.name for path in Path(folder).glob("attempt-*/part=*"))
-    assert written == ["part=trips_0_9", "part=trips_10_19", "part=trips_10_19", "part=trips_20_21"]
+    written = sorted(path.name.removeprefix("key_range=") for path in Path(folder).glob("wave-*/key_range=*"))
+    assert written == ["trips_0_9", "trips_10_19", "trips_10_19", "trips_20_21"]
     assert VerifiedExtract.start(source, str(tmp_path), "trips", "id") != folder
 
 
+def test_a_stopped_extract_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
+    source = spark.range(30).withColumn("note", F.lit("x"))
+    export = VerifiedExtract(source, VerifiedExtract.start(source, str(tmp_path), "trips", "id", width=10))
+    stop_at_commit(monkeypatch, 2)
+    with pytest.raises(Stopped):
+        export.run(ranges_per_wave=2)
+    assert values(export.pending(), "range_lo") == [20]
+    assert values(export.run(), "file_rows") == [10, 10, 10]
+
+
+def test_an_empty_table_has_an_empty_extract(table, tmp_path):
+    source = table(TRIPS)
+    assert rows(VerifiedExtract(source, VerifiedExtract.start(source, str(tmp_path), "trips", "id")).run()) == []
+
+
 def test_merged_extracts_have_every_column_found(table, tmp_path):
     landing = table(
         LANDING,

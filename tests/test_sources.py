@@ -46,6 +46,14 @@ def test_delimited_files_give_back_typed_values(spark, table, tmp_path):
     assert_same_rows(DelimitedFormat().read(spark, str(tmp_path / "out"), frame.schema), written)
 
 
+def test_delimited_files_give_back_nested_values_and_bytes(spark, table, tmp_path):
+    moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
+    written = [(['"a",\n', None], [("k", None)], {"at": moment}, b"\x00\xff"), ([], [], {}, b""), (None,) * 4]
+    frame = table("list array<string>, pairs map<string,int>, part struct<at: timestamp_ntz>, raw binary", *written)
+    DelimitedFormat().write(frame, str(tmp_path / "out"))
+    assert rows(DelimitedFormat().read(spark, str(tmp_path / "out"), frame.schema)) == rows(frame)
+
+
 def test_a_header_of_several_lines_is_skipped_in_each_file(spark, tmp_path):
     for name in "ab":
         (tmp_path / f"{name}.csv").write_text(f'Nightly export\nid,note\n1,"{name}\n"\n')
@@ -130,7 +138,7 @@ def test_conditions_that_are_null_change_nothing(warehouse, table):
 
 def test_a_table_gains_columns_and_wider_types(warehouse, table):
     with warehouse.transaction() as change:
-        change.append("a", table("id int, size int", (1, 5)))
+        change.append("a", table("id int, size int", (1, 5)).withMetadata("id", {"comment": "the key"}))
         change.append("a", table("extra string, ID int", ("x", 2)))
         change.append("a", table("id bigint, size string", (2**40, "large")))
     assert warehouse.read("a").dtypes == [("id", "bigint"), ("size", "string"), ("extra", "string")]
