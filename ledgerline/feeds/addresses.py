@@ -23,15 +23,17 @@ def address_lines(landing: DataFrame) -> DataFrame:
 
 def with_city_and_state(addresses: DataFrame) -> DataFrame:
     """Read ``street, city state zip`` and ``street, city, state zip``. Other shapes give nulls."""
-    parts = F.split("address", ",")
-    words = find_all(F.get(parts, 1), r"(?<![^ ])\p{L}++(?![^ ])")
+    parts = F.col("_parts")
+    words = F.col("_words")
+    split = addresses.withColumn("_parts", F.split("address", ","))
+    worded = split.withColumn("_words", find_all(F.get(parts, 1), r"(?<![^ ])\p{L}++(?![^ ])"))
     one_comma = F.size(parts) == 2
     two_commas = F.size(parts) == 3
     all_but_last = F.array_join(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), " ")
     city = F.when(one_comma, all_but_last).when(two_commas, F.trim(F.get(parts, 1)))
     first_of_third = F.substring_index(F.trim(F.get(parts, 2)), " ", 1)
     state = F.when(one_comma, F.try_element_at(words, F.lit(-1))).when(two_commas, first_of_third)
-    return addresses.withColumns({"city": null_if_empty(city), "state": null_if_empty(state)})
+    return worded.withColumns({"city": null_if_empty(city), "state": null_if_empty(state)}).drop("_parts", "_words")
 
 
 def street_and_zip(address: Column) -> Column:

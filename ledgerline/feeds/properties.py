@@ -10,8 +10,9 @@ from ledgerline.feeds.responses import ARRIVAL, entries
 from ledgerline.functions import documents
 from ledgerline.functions.documents import elements, field, integer_at, number_at, text_at
 from ledgerline.functions.text import find_all
+from ledgerline.functions.values import last_wins_map
 from ledgerline.operators.latest import latest_row, newer_than
-from ledgerline.operators.reshape import explode_numbered, last_wins_map, map_to_columns, with_computed, with_document
+from ledgerline.operators.reshape import explode_numbered, map_to_columns, with_computed, with_document
 from ledgerline.session import concurrently, materialise
 from ledgerline.sources import files
 from ledgerline.sources.delimited import DelimitedFormat

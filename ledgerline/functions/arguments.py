@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import find_all
-from ledgerline.functions.values import is_true
+from ledgerline.functions.values import is_true, last_wins_map
 
 
 def parse_arguments(packed: str) -> dict[str, str]:
@@ -34,8 +34,8 @@ def argument_value(packed: Column, key: str) -> Column:
 
 def unpack_arguments(packed: Column) -> Column:
     """All settings as a map."""
-    last_of_its_key = r"(?s)(?<![^;])([^:;]*+):([^;]*+)(?!.*;\1:)"
-    return F.map_from_arrays(find_all(packed, last_of_its_key, 1), find_all(packed, last_of_its_key, 2))
+    entry = r"(?<![^;])([^:;]*+):([^;]*+)"
+    return last_wins_map(find_all(packed, entry, 1), find_all(packed, entry, 2))
 
 
 def pack_arguments(settings: Mapping[str, Column]) -> Column:

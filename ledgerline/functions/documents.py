@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import find_all
+from ledgerline.functions.values import using
 
 # Options for to_json and from_json, whose defaults would cut times to milliseconds.
 EXACT_JSON = {
@@ -33,7 +34,7 @@ def parse_document(text: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$.seal", "bigint") == seal
         return F.when(is_whole & field(parsed, "$.values[1]").isNull(), field(parsed, "$.values[0]"))
 
-    return F.transform(F.array(F.try_parse_json(sealed)), only_value)[0]
+    return using(F.try_parse_json(sealed), only_value)
 
 
 def join_appended_arrays(text: Column) -> Column:

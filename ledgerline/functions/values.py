@@ -1,6 +1,6 @@
 """Expressions over values of any type."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -25,6 +25,26 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute(value)``, with a costly value evaluated once however often it is mentioned."""
+    return F.transform(F.array(value), compute)[0]
+
+
+def last_wins_map(keys: Column, values: Column) -> Column:
+    """Pair two arrays into a map. Null keys and extra values are left out; of a repeated key the last counts."""
+    pairs = F.zip_with(keys, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
+    by_key = F.sort_array(F.transform(pairs, lambda pair, place: F.struct(pair["key"], place, pair.alias("pair"))))
+
+    def last_of_each_key(ordered: Column) -> Column:
+        def is_last(pair: Column, place: Column) -> Column:
+            return pair["key"].isNotNull() & ~pair["key"].eqNullSafe(F.get(ordered, place + 1)["key"])
+
+        return F.map_from_entries(F.filter(ordered, is_last))
+
+    already_fits = (F.size(F.array_distinct(F.array_compact(keys))) == F.size(keys)) & (F.size(values) == F.size(keys))
+    return F.when(already_fits, F.map_from_arrays(keys, values)).otherwise(using(by_key["pair"], last_of_each_key))
+
+
 def display_text(value: Column, data_type: DataType) -> Column:
     """A value as it is shown in reports: times with all six decimals, anything else as Spark prints it."""
     is_time = isinstance(data_type, TimestampNTZType | TimestampType)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions import delimited
 from ledgerline.functions.documents import elements, join_appended_arrays, opens_container
 from ledgerline.functions.text import find_all
-from ledgerline.operators.reshape import explode_numbered, last_wins_map, with_computed, with_document
+from ledgerline.functions.values import last_wins_map
+from ledgerline.operators.reshape import explode_numbered, with_computed, with_document
 
 # A file is padding if fewer than one in this many of its bytes are content.
 CONTENT_DIVISOR = 10
@@ -31,10 +32,9 @@ def read_detected(landing: DataFrame) -> DataFrame:
     accepted = with_computed(_examined(landing).where("accepted"), "rows", rows)
 
     documents = F.coalesce(elements(F.col("document")), F.array("document"))
-    setting = r"(?dm)^(\w+): +(.*?) *\r?$"
     records = (
         F.when(kind == "json", F.transform(documents, lambda item: F.try_variant_get(item, "$", "map<string,string>")))
-        .when(kind == "yaml", F.array(last_wins_map(find_all(text, setting, 1), find_all(text, setting, 2))))
+        .when(kind == "yaml", F.array(_yaml_settings(text)))
         .otherwise(F.transform(F.slice("rows", 2, F.size("rows")), lambda row: last_wins_map(F.col("rows")[0], row)))
     )
     numbered = explode_numbered(accepted, records, "record_no", "cells")
@@ -61,5 +61,11 @@ def _examined(landing: DataFrame) -> DataFrame:
     return described.withColumn("accepted", F.col("file_format").isNotNull() & has_content)
 
 
+def _yaml_settings(text: Column) -> Column:
+    line = r"(?dm)^(\w++): (.*)"
+    values = F.transform(find_all(text, line, 2), lambda value: F.btrim(value, F.lit(" \r")))
+    return last_wins_map(find_all(text, line, 1), values)
+
+
 def _csv_rows(text: Column, separator: str) -> Column:
     return F.transform(delimited.records(text, separator), lambda record: delimited.fields(record, separator))

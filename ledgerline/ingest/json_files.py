@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions import documents
 from ledgerline.functions.names import column_name, named
 from ledgerline.functions.text import matches_whole, normalise_placeholders
+from ledgerline.functions.values import last_wins_map
 from ledgerline.operators.cleaning import first_reason
-from ledgerline.operators.reshape import explode_numbered, last_wins_map, map_to_columns, with_computed, with_document
+from ledgerline.operators.reshape import explode_numbered, map_to_columns, with_computed, with_document
 from ledgerline.operators.totals import with_totals
 from ledgerline.session import cached, materialise
 from ledgerline.sources.warehouse import Transaction, Warehouse
@@ -54,13 +55,13 @@ def json_records(landing: DataFrame) -> DataFrame:
     judged = with_computed(keyed, "reason", first_reason(faults))
     is_accepted = F.col("reason").isNull()
     cells = last_wins_map(F.col("names"), F.transform(F.map_values("pairs"), documents.unmarked))
-    return judged.select(
+    return with_computed(judged, "cells", F.when(is_accepted, cells)).select(
         "file_path",
         "modified_at",
         "is_empty",
         "record_no",
         "reason",
-        F.when(is_accepted, cells).alias("cells"),
+        "cells",
         F.when(~is_accepted, F.to_json("item.parsed")).alias("rejected"),
     )
 

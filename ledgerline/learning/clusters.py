@@ -15,7 +15,10 @@ from ledgerline.session import cached
 
 CLUSTERS = 16
 FIRST_ITERATIONS = 12
-NUMBERS_PER_PARTITION = 1_000_000
+# Partitions are small until there are enough of them to occupy the cores, and then grow to a full size.
+SMALL_PARTITIONS = 64
+SMALL_PARTITION_NUMBERS = 100_000
+FULL_PARTITION_NUMBERS = 16_000_000
 # Centres have settled when moving them to their members' means would gain less than this share.
 SETTLED_GAIN = 0.005
 
@@ -31,7 +34,8 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     sound = rows.where(has_no_gap & is_bounded).select(key, numbers.alias("vector"))
     lengths = sound.groupBy(F.size("vector").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
-    partitions = math.ceil(length * count / NUMBERS_PER_PARTITION)
+    total = length * count
+    partitions = math.ceil(max(min(total / SMALL_PARTITION_NUMBERS, SMALL_PARTITIONS), total / FULL_PARTITION_NUMBERS))
     return sound.where(F.size("vector") == length).repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -71,7 +71,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the patient records with all outcomes equally frequent, and show how often each record went in."""
     counted = sampling.with_balancing_copies(_patients(spark, data_dir), OUTCOME, KEY)
     with working_warehouse(spark).transaction() as change:
-        change.replace("balanced_records", sampling.repeat_records(counted))
+        change.replace("balanced_records", sampling.balanced_records(counted))
     return counted.select(KEY, OUTCOME, "copies", "class_records", "class_rows")
 
 

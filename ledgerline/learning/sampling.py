@@ -1,15 +1,15 @@
 """Random choices that depend only on a record's key and a seed, and so survive retries and reordering."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.values import repeatable_draw
 from ledgerline.operators.ordering import with_position
+from ledgerline.operators.reshape import repeat_rows
 
 SEED = 42
 TEST_SHARE = 0.2
 MAX_CLASSES = 1_000
-COPIES_PER_BUNDLE = 10_000
 
 
 def with_split(records: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -30,7 +30,7 @@ def with_balancing_copies(records: DataFrame, label: str, key: str, seed: int =
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, so it is not a class label")
     target = max((size for _, size in sizes), default=0)
 
-    def by_class(values: list[int]):
+    def by_class(values: list[int]) -> Column:
         place = F.array_position(F.array(*(F.lit(value) for value, _ in sizes)), F.col(label))
         return F.get(F.lit(values).cast("array<bigint>"), place.cast("int") - 1)
 
@@ -49,15 +49,6 @@ def with_balancing_copies(records: DataFrame, label: str, key: str, seed: int =
     return shuffled.withColumn("copies", copies).drop("_position").unionByName(largest)
 
 
-def repeat_records(counted: DataFrame) -> DataFrame:
-    """The balanced table for :func:`with_balancing_copies`.
-
-    The copies of a much-repeated record are dealt out in bundles first, so that no one task has to write them all.
-    """
-    copies = F.col("copies")
-    few = F.col("copies") <= COPIES_PER_BUNDLE
-    countdown = F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_BUNDLE))
-    bundles = counted.where(~few).withColumn("_left", F.explode(countdown))
-    dealt = bundles.hint("rebalance").withColumn("copies", F.least("_left", F.lit(COPIES_PER_BUNDLE))).drop("_left")
-    repeated = counted.where(few).unionByName(dealt).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    return repeated.drop("_copy", "copies", "class_records", "class_rows")
+def balanced_records(counted: DataFrame) -> DataFrame:
+    """The table that :func:`with_balancing_copies` describes."""
+    return repeat_rows(counted.drop("class_records", "class_rows"), "copies")

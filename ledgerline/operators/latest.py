@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import named
+from ledgerline.operators.reshape import repeat_rows
 from ledgerline.session import materialise
 
 
@@ -20,12 +21,15 @@ def latest_with_ties(frame: DataFrame, keys: Sequence[str], time: str, tie_break
     """Every row that has its key's latest ``time``; rows with a null key or time are left out.
 
     ``tied_rows`` counts a key's rows in the result, and ``is_last`` marks those with the largest ``tie_break``.
+    Identical rows go through the joins as one, and are repeated at the end.
     """
-    moment = [*keys, time]
-    moments = frame.groupBy(*moment).agg(F.count("*").alias("tied_rows"), F.max(tie_break).alias("_last"))
-    newest = materialise(latest_row(moments, keys, [time]))
-    tied = frame.join(newest, moment)
-    return tied.select(*frame.columns, "tied_rows", F.col(tie_break).eqNullSafe(F.col("_last")).alias("is_last"))
+    # Summaries are stored first: a join of two plain shuffles is one in which Spark can split a hot key.
+    newest = materialise(frame.groupBy(*keys).agg(F.max(time).alias(time)))
+    copies = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    tied = materialise(copies.join(newest, [*keys, time], "left_semi"))
+    ties = materialise(tied.groupBy(*keys).agg(F.sum("_copies").alias("tied_rows"), F.max(tie_break).alias("_last")))
+    is_last = F.col(tie_break).eqNullSafe(F.col("_last")).alias("is_last")
+    return repeat_rows(tied.join(ties, list(keys)), "_copies").select(*frame.columns, "tied_rows", is_last)
 
 
 def first_of_copies(frame: DataFrame, sequence: str) -> DataFrame:

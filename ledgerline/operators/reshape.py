@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.documents import decode_string, opens_container, parse_document, tokens
 from ledgerline.functions.names import distinct_names
+from ledgerline.session import task_count
 
 MAX_COLUMNS = 10_000
+COPIES_PER_BUNDLE = 10_000
 
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -37,6 +39,18 @@ def explode_numbered(frame: DataFrame, items: Column, number: str, name: str, ke
     return frame.select("*", generator(items).alias(number, name)).withColumn(number, F.col(number) + 1)
 
 
+def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its ``count`` says, which is at least 1. The frame is read twice.
+
+    The copies of a much-repeated row are dealt out in bundles first, so that no one task has to make them all.
+    """
+    is_few = F.col(count) <= COPIES_PER_BUNDLE
+    countdown = F.sequence(F.col(count), F.lit(1), F.lit(-COPIES_PER_BUNDLE))
+    bundles = frame.where(~is_few).withColumn(count, F.explode(countdown)).repartition(task_count(frame.sparkSession))
+    bounded = frame.where(is_few).unionByName(bundles.withColumn(count, F.least(count, F.lit(COPIES_PER_BUNDLE))))
+    return bounded.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
+
+
 def names_found(frame: DataFrame, names: Column) -> list[str]:
     """The distinct entries of an array column, sorted, for use as column names.
 
@@ -56,17 +70,6 @@ def map_to_columns(frame: DataFrame, entries: str, first: Sequence[str] = ()) ->
     return frame.select("*", *cells).drop(entries)
 
 
-def last_wins_map(keys: Column, values: Column) -> Column:
-    """Pair two arrays into a map. Null keys and extra values are left out; of a repeated key the last counts."""
-    backwards = F.reverse(keys)
-    distinct = F.array_distinct(F.array_compact(keys))
-    picked = F.transform(
-        distinct, lambda key: F.get(values, (F.size(keys) - F.array_position(backwards, key)).cast("int"))
-    )
-    already_fits = (F.size(distinct) == F.size(keys)) & (F.size(values) == F.size(keys))
-    return F.map_from_arrays(distinct, F.when(already_fits, values).otherwise(picked))
-
-
 def flatten_json(frame: DataFrame, column: str) -> DataFrame:
     """One row per key and plain value of each JSON object or array in ``column``, depth first.
 

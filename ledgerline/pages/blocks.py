@@ -1,9 +1,10 @@
 """Find the element of a page that holds its list of records, and hand its cells to Spark."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,13 +28,14 @@ class TightestMatch:
 
     def __call__(self, page: Page) -> Element | None:
         lists = [element for element in page.elements if element.tag.name == "div" and element.children]
-        lists.sort(key=lambda element: (element.text_end - element.text_start) / len(element.children))
-        wanted = [(re.compile(pattern, re.A), times) for pattern, times in self.minimum_matches.items()]
-        for element in lists:
-            span = (page.text, element.text_start, element.text_end)
-            if all(len(list(islice(pattern.finditer(*span), times))) == times for pattern, times in wanted):
-                return element
-        return None
+        for pattern, times in self.minimum_matches.items():
+            matches = list(re.finditer(pattern, page.text, re.A))
+            starts = [match.start() for match in matches]
+            ends = [match.end() for match in matches]
+            lists = [
+                div for div in lists if bisect_right(ends, div.text_end) - bisect_left(starts, div.text_start) >= times
+            ]
+        return min(lists, key=lambda div: (div.text_end - div.text_start) / len(div.children), default=None)
 
 
 def most_children(page: Page) -> Element | None:

@@ -94,7 +94,7 @@ def test_every_class_is_brought_to_exactly_the_largest(spark, many_partitions):
     label = F.when(F.col("id") < 1, "a").when(F.col("id") < 25_002, "b").when(F.col("id") < 32_002, "c")
     records = spark.range(32_005).withColumn("label", label)
     counted = sampling.with_balancing_copies(records, "label", "id")
-    assert rows(sampling.repeat_records(counted).groupBy("label").count()) == [(name, 25_001) for name in "abc"]
+    assert rows(sampling.balanced_records(counted).groupBy("label").count()) == [(name, 25_001) for name in "abc"]
     assert rows(counted.select("label", "copies").distinct()) == [("a", 25_001), ("b", 1), ("c", 3), ("c", 4)]
     assert counted.exceptAll(sampling.with_balancing_copies(records.repartition(3), "label", "id")).isEmpty()
 

@@ -98,6 +98,11 @@ def test_packed_arguments_read_alike_in_python_and_in_spark(table):
     assert_maps(table, lambda given: arguments.argument_value(given, "a"), last_a)
 
 
+def test_a_very_long_argument_string_is_unpacked(table):
+    packed = ";".join(f"k{number % 30_000}:{number}" for number in range(40_000))
+    assert_maps(table, arguments.unpack_arguments, {packed: arguments.parse_arguments(packed)})
+
+
 def test_distinct_names_ignore_case():
     assert names.distinct_names(["a", "A", "a_1", "", "id"], taken=["ID"]) == ["a", "A_1", "a_1_1", "_1", "id_1"]
 

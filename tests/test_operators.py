@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from ledgerline.functions.values import last_wins_map
 from ledgerline.operators import cleaning, latest, ordering, reshape, schemas, shards, totals
 from tests.support import rows, values
 
@@ -83,7 +84,7 @@ def test_keys_become_columns_whatever_they_hold(table):
     frame = table(
         "id int, keys array<string>, texts array<string>", (1, ["a.b", "ID", "a.b", None, "`"], ["1", "2", "3"])
     )
-    mapped = frame.select("id", reshape.last_wins_map(F.col("keys"), F.col("texts")).alias("cells"))
+    mapped = frame.select("id", last_wins_map(F.col("keys"), F.col("texts")).alias("cells"))
     wide = reshape.map_to_columns(mapped, "cells", first=["z"])
     assert wide.first().asDict() == {"id": 1, "z": None, "ID_1": "2", "`": None, "a.b": "3"}
 
