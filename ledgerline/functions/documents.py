@@ -15,7 +15,7 @@ EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # A Unicode noncharacter: reserved for a program's own use, and so not found in exchanged text.
 NUMBER_MARK = "\ufdd0"
@@ -71,7 +71,7 @@ def written_number_at(document: Column, path: str) -> Column:
 
 def field(document: Column, path: str) -> Column:
     """The variant at a path. It is null only if the path is absent; a JSON null is a value."""
-    return F.try_variant_get(document, path, "variant")
+    return document if path == "$" else F.try_variant_get(document, path, "variant")
 
 
 def elements(document: Column, path: str = "$") -> Column:
@@ -84,9 +84,9 @@ def members(document: Column, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "map<string,variant>")
 
 
-def json_type(document: Column, path: str = "$") -> Column:
-    """The first three letters of the type at a path: OBJ, ARR, STR, BIG, DEC, DOU, BOO or VOI."""
-    return F.substring(F.schema_of_variant(field(document, path)), 1, 3)
+def is_object(document: Column) -> Column:
+    """Only an object can be read as a struct, even as one whose field it lacks."""
+    return F.try_variant_get(document, "$", "struct<_: variant>").isNotNull()
 
 
 def text_at(document: Column, path: str = "$") -> Column:
@@ -121,4 +121,6 @@ def decode_string(token: Column) -> Column:
 
 
 def _typed(document: Column, path: str, data_type: str, *json_types: str) -> Column:
-    return F.when(json_type(document, path).isin(*json_types), F.try_variant_get(document, path, data_type))
+    """The value at a path, if the name of its type starts with one of the three-letter ``json_types``."""
+    found = F.substring(F.schema_of_variant(field(document, path)), 1, 3)
+    return F.when(found.isin(*json_types), F.try_variant_get(document, path, data_type))

@@ -42,7 +42,7 @@ def json_records(landing: DataFrame) -> DataFrame:
     )
     flagged = arrays.withColumn("is_unreadable", F.col("parsed").isNull() & ~F.col("is_empty"))
     items = explode_numbered(flagged, F.arrays_zip("parsed", "written"), "record_no", "item", keep_empty=True)
-    is_object = documents.json_type(F.col("item.parsed")) == "OBJ"
+    is_object = documents.is_object(F.col("item.parsed"))
     paired = with_computed(items, "pairs", F.when(is_object, F.from_json("item.written", "map<string,string>")))
     keyed = with_computed(paired, "names", F.transform(F.map_keys("pairs"), column_name))
     faults = {

@@ -45,7 +45,7 @@ def load_with_rejects(
         if strict and (bad_row := rejected.first()):
             raise RejectedRow(str(bad_row))
         loaded = judged.where(F.col(REASON).isNull()).select("typed.*")
-        return Load(change.append(table, loaded), change.append(f"{table}_rejects", rejected))
+        return Load(*change.append_each({table: loaded, f"{table}_rejects": rejected}))
 
 
 def load_declared_fields(

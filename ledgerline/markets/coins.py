@@ -67,8 +67,9 @@ def track_prices(responses: DataFrame, warehouse: Warehouse, ratio: float = ALER
         change.append(HISTORY, new_prices.withColumn("price_text", fixed_decimals(F.col("price").cast("string"))))
         recent = change.read(HISTORY).where(F.col("snapshot_at") >= time_literal(before))
         moves = price_moves(recent, ratio).where(F.col("snapshot_at") >= time_literal(since))
-        change.append(ALERTS, change.unseen(ALERTS, moves.where("alert").drop("alert"), SNAPSHOT_KEY))
-        change.append(UNANSWERED, change.unseen(UNANSWERED, _without_price(responses), ["response_id"]))
+        alerts = change.unseen(ALERTS, moves.where("alert").drop("alert"), SNAPSHOT_KEY)
+        unanswered = change.unseen(UNANSWERED, _without_price(responses), ["response_id"])
+        change.append_each({ALERTS: alerts, UNANSWERED: unanswered})
     return moves
 
 

@@ -115,9 +115,9 @@ class Transaction(Snapshot):
         self.tables[name] = replace(table, schema=schema.jsonValue(), folders=[*table.folders, folder])
         return self.spark.read.schema(schema).parquet(folder)
 
-    def append_each(self, outputs: Mapping[str, DataFrame]) -> None:
-        """Append to several tables side by side."""
-        concurrently(self.spark, lambda name: self.append(name, outputs[name]), outputs)
+    def append_each(self, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Append to several tables side by side, and return the rows of each as written."""
+        return concurrently(self.spark, lambda name: self.append(name, outputs[name]), outputs)
 
     def append_table(self, name: str, other: str) -> None:
         """Add all rows of another table. Freshly written files with the same columns are shared, not copied."""

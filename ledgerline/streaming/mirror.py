@@ -32,8 +32,7 @@ def table_mirror(warehouse: Warehouse, table: str, source_table: str, key: str =
             is_recent = F.col("lsn") >= F.lit(changes.agg(F.min("lsn")).first()[0])
             faulty = faulty.join(change.read(quarantine).where(is_recent), "lsn", "left_anti")
             newest = newer_than(newest, change.read(applied).where(is_recent), "key", POSITION)
-        change.append(quarantine, faulty)
-        news = change.append(applied, newest)
+        news, _ = change.append_each({applied: newest, quarantine: faulty})
         change.delete_keys(table, news.select(F.col("key").alias(key)), [key])
         change.append(table, news.dropna(subset="row").select("row.*"))
 
