@@ -209,6 +209,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     systems_file = options.pop("systems")
     output = options.pop("output")
     try:

@@ -40,6 +40,7 @@ WORK_COLUMNS = {
     "rawPredictionCol": "_margin",
     "probabilityCol": "_probability",
 }
+MEMBER_OUTPUTS = ("_prediction", "_margin", "_probability")
 
 
 @dataclass(frozen=True)
@@ -155,7 +156,7 @@ def predict_with_all(models: Sequence[Model], records: DataFrame) -> DataFrame:
         if member.uid not in votes:
             votes[member.uid] = f"_vote_{len(votes)}"
             voted = member.transform(frame)
-            frame = voted.select(*map(named, frame.columns), _vote(voted, problem).alias(votes[member.uid]))
+            frame = voted.withColumn(votes[member.uid], _vote(voted, problem)).drop(*MEMBER_OUTPUTS)
     answers = (
         F.struct(
             F.lit(model.name).alias("model_name"),
@@ -163,7 +164,7 @@ def predict_with_all(models: Sequence[Model], records: DataFrame) -> DataFrame:
         )
         for model in models
     )
-    return frame.select(*map(named, records.columns), F.inline(F.array(*answers)))
+    return frame.select("*", F.inline(F.array(*answers))).drop("_features", *votes.values())
 
 
 def model_folder(root: str, label: str, features: Sequence[str], recipe: Recipe) -> str:

@@ -13,7 +13,8 @@ from ledgerline.operators.ordering import with_position
 from ledgerline.operators.reshape import with_document
 from ledgerline.operators.schemas import conform
 from ledgerline.replication.jobs import NO_MARK
-from ledgerline.runs import FREE, JOBS, MAINTENANCE, RUN_ID, RUNS
+from ledgerline.runs import FREE, JOBS, MAINTENANCE, RUN_ID
+from ledgerline.runs.lifecycle import run_history
 from ledgerline.sources.warehouse import Warehouse
 
 EARLIEST_MARK = "0001-01-01 00:00:00"
@@ -56,12 +57,12 @@ def add_default_arguments(warehouse: Warehouse, defaults: Mapping[str, str]) ->
 
 
 def carry_marks_back(warehouse: Warehouse) -> DataFrame:
-    """Give each job the parameters of its latest successful run, so that its next run starts from there.
+    """Give each job the parameters of its latest successful run, archived or not, so that the next starts there.
 
     Returns all jobs with ``from_instance_id``, the run that the parameters came from.
     """
     with warehouse.transaction() as change:
-        done = change.read(RUNS).where(F.col("status") == "DONE")
+        done = run_history(change).where(F.col("status") == "DONE")
         offered = done.select("job_id", RUN_ID, "system_parameter").toDF("job_id", "from_instance_id", "_new")
         paired = change.read(JOBS).join(latest_row(offered, ["job_id"], ["from_instance_id"]), "job_id", "left")
         parameters = F.when(F.col("from_instance_id").isNull(), F.col("system_parameter")).otherwise(F.col("_new"))

@@ -12,13 +12,19 @@ from ledgerline.functions.numbers import small_count
 from ledgerline.operators.ordering import with_group_position, with_position
 from ledgerline.operators.schemas import conform, union_all
 from ledgerline.runs import ARCHIVE, FREE, JOBS, LOCKS, RECURRING, RUN_ID, RUNS
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.sources.warehouse import Snapshot, Warehouse
 
 MAX_TRIES = 3
 # Stored parameters without a mark, so that the next load extracts everything.
 RESET_PARAMETERS = '{"datafile_loc": ""}'
 
 
+def run_history(tables: Snapshot) -> DataFrame:
+    """Live and archived runs, with where each is ``stored_in``."""
+    places = {RUNS: "live", ARCHIVE: "archive"} if tables.has(ARCHIVE) else {RUNS: "live"}
+    return union_all(tables.read(name).withColumn("stored_in", F.lit(place)) for name, place in places.items())
+
+
 def due_jobs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """The free jobs that never ran, or that recur and whose last run is done; with ``reason`` and that run."""
     last = runs.groupBy("job_id").agg(
@@ -34,7 +40,7 @@ def due_jobs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
 def dispatch(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Add one waiting run for each due job, and return those runs. Archived runs count as history."""
     with warehouse.transaction() as change:
-        history = union_all(change.read(name) for name in (RUNS, ARCHIVE) if change.has(name))
+        history = run_history(change)
         first_id = (history.agg(F.max(RUN_ID)).first()[0] or 0) + 1
         added = with_position(due_jobs(change.read(JOBS), history), ["job_id"], RUN_ID).withColumns(
             {
@@ -134,11 +140,9 @@ def archive_done(warehouse: Warehouse) -> None:
 
 
 def all_runs(warehouse: Warehouse) -> DataFrame:
-    """Live and archived runs as of one commit, with where each is ``stored_in`` and whether it ``has_lock``."""
+    """The :func:`run_history` as of one commit, with whether each run ``has_lock``."""
     tables = warehouse.snapshot()
-    places = {RUNS: "live", ARCHIVE: "archive"}
-    present = filter(tables.has, places)
-    runs = union_all(tables.read(name).withColumn("stored_in", F.lit(places[name])) for name in present)
+    runs = run_history(tables)
     if not tables.has(LOCKS):
         return runs.withColumn("has_lock", F.lit(False))
     locks = tables.read(LOCKS).select(RUN_ID, F.lit(True).alias("has_lock"))

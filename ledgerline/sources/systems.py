@@ -1,6 +1,7 @@
 """Systems that hold tables, found by name so that no job carries connection details."""
 
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -165,4 +166,10 @@ def read_settings(path: str):
 def _expand(value):
     if isinstance(value, Mapping):
         return {key: _expand(entry) for key, entry in value.items()}
-    return os.path.expandvars(value) if isinstance(value, str) else value
+    return re.sub(r"\$\{(\w+)\}", _from_environment, value) if isinstance(value, str) else value
+
+
+def _from_environment(placeholder: re.Match) -> str:
+    if placeholder[1] not in os.environ:
+        raise LookupError(f"the environment variable {placeholder[1]} is not set")
+    return os.environ[placeholder[1]]

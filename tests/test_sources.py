@@ -46,6 +46,13 @@ def test_delimited_files_give_back_typed_values(spark, table, tmp_path):
     assert_same_rows(DelimitedFormat().read(spark, str(tmp_path / "out"), frame.schema), written)
 
 
+def test_delimited_files_keep_instants_apart_when_the_clock_goes_back(spark, tmp_path, setting):
+    setting("spark.sql.session.timeZone", "America/New_York")
+    frame = spark.range(2).select("id", F.timestamp_seconds(F.col("id") * 3600 + 1_730_611_800).alias("at"))
+    DelimitedFormat().write(frame, str(tmp_path / "out"))
+    assert frame.exceptAll(DelimitedFormat().read(spark, str(tmp_path / "out"), frame.schema)).isEmpty()
+
+
 def test_delimited_files_give_back_nested_values_and_bytes(spark, table, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     written = [(['"a",\n', None], [("k", None)], {"at": moment}, b"\x00\xff"), ([], [], {}, b""), (None,) * 4]
@@ -188,6 +195,8 @@ def test_systems_take_their_secrets_from_the_environment(spark, monkeypatch):
     )
     assert systems["source"].options == {"password": "made-up"}
     assert "made-up" not in repr(systems)
+    with pytest.raises(LookupError, match="UNSET_ROOT"):
+        open_systems(spark, {"source": {"kind": "parquet", "root": "${UNSET_ROOT}"}})
     with pytest.raises(ValueError, match="needs a kind"):
         open_systems(spark, {"source": {"kind": "abacus"}})
 
