@@ -13,7 +13,7 @@ from ledgerline.markets import stocks
 from ledgerline.operators.schemas import union_all
 from ledgerline.operators.totals import with_totals
 from ledgerline.session import concurrently, materialise, work_folder
-from ledgerline.sources.tables import literal_table, load_table, working_warehouse
+from ledgerline.sources.tables import literal_table, load_spread, load_table, working_warehouse
 
 KEY = "record_id"
 OUTCOME = "death_event"
@@ -77,7 +77,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_collinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the patient records without redundant features, and show why each feature stayed or went."""
-    records = _patients(spark, data_dir)
+    records = load_spread(spark, data_dir, "patient_records")
     verdicts = features.collinearity(records, NUMERIC_FEATURES, OUTCOME)
     with working_warehouse(spark).transaction() as change:
         change.replace("reduced_records", records.drop(*(verdict.feature for verdict in verdicts if not verdict.kept)))

@@ -7,7 +7,7 @@ from ledgerline.feeds.responses import load_responses
 from ledgerline.markets import cards, chains, coins, stocks
 from ledgerline.operators.shards import in_batches
 from ledgerline.sources.landing import in_subfolder
-from ledgerline.sources.tables import load_for_parsing, load_table, working_warehouse
+from ledgerline.sources.tables import load_spread, load_table, working_warehouse
 
 SYMBOLS_PER_REQUEST = 20
 CARD = ["athlete", "card_set", "serial_no"]
@@ -32,7 +32,7 @@ def coin_quote_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_stock_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last day of each quote download as one row per symbol, and return the stored rows."""
-    downloads = in_subfolder(load_for_parsing(spark, data_dir, "landing_files"), "quotes")
+    downloads = in_subfolder(load_spread(spark, data_dir, "landing_files"), "quotes")
     return stocks.track_downloads(downloads, working_warehouse(spark), "stock_quotes")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import NumericType
 from ledgerline.operators.schemas import columns_of_type, union_all
 from ledgerline.profiling.columns import approximate_profile, exact_profile, value_counts
 from ledgerline.profiling.distributions import correlations, histograms
-from ledgerline.sources.tables import load_table
+from ledgerline.sources.tables import load_spread, load_table
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two numeric columns of the patient records."""
-    records = load_table(spark, data_dir, "patient_records").drop("record_id")
+    records = load_spread(spark, data_dir, "patient_records").drop("record_id")
     return correlations(records, columns_of_type(records, NumericType))
 
 

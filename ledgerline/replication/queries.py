@@ -19,7 +19,7 @@ from ledgerline.replication.unchanged import TableFamily
 from ledgerline.session import work_folder
 from ledgerline.sources.landing import in_subfolder
 from ledgerline.sources.systems import ParquetFolder
-from ledgerline.sources.tables import load_for_parsing, load_table, table_path, working_copy, working_warehouse
+from ledgerline.sources.tables import load_spread, load_table, table_path, working_copy, working_warehouse
 
 SOURCE = "trips"
 TARGET = "trips_replica"
@@ -67,7 +67,7 @@ def replicate_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the replica's content for a fresh extract of all trips, and return the replica."""
     warehouse = working_copy(spark, data_dir, TARGET)
     settings = ReplicationSettings(TARGET, denied_columns=DENIED, mode="full")
-    replicate(load_for_parsing(spark, data_dir, SOURCE), warehouse, settings)
+    replicate(load_spread(spark, data_dir, SOURCE), warehouse, settings)
     return warehouse.read(TARGET)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.feeds.responses import load_responses
 from ledgerline.functions.values import repeatable_draw
 from ledgerline.session import work_folder
-from ledgerline.sources.tables import load_for_parsing, load_table, working_copy, working_warehouse
+from ledgerline.sources.tables import load_spread, load_table, working_copy, working_warehouse
 from ledgerline.sources.warehouse import FILE
 from ledgerline.streaming.changes import change_decoder, kind_counter, log_capture
 from ledgerline.streaming.consumer import Consumer, appender
@@ -51,7 +51,7 @@ def count_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the events through a topic as JSON messages, in two lots, and return what its consumer stored."""
-    events = load_for_parsing(spark, data_dir, "events")
+    events = load_spread(spark, data_dir, "events")
     warehouse = working_warehouse(spark)
     topic = open_topic({"path": work_folder(spark, "topic")})
     is_early = repeatable_draw(F.col("event_id"), seed=0) < 0.5

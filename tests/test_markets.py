@@ -78,9 +78,8 @@ def test_quotes_take_only_numbers_and_any_formatter(warehouse, table):
     responses = table(RESPONSES, (1, "", "", day(1), body), (2, "", "", day(1), '{"RAW": [1]}'))
     stored = [rows(coins.store_quotes(responses, warehouse, "quotes"), "ticker", *coins.QUOTE_FIELDS) for _ in range(2)]
     assert stored == [[("7", None, None, None, None), ("A", None, None, "123456789.0123456789", None)], []]
-    assert rows(
-        coins.store_quotes(responses, warehouse, "other", lambda given: given.select("response_id"))
-    ) == [(1,), (2,)]
+    formatted = coins.store_quotes(responses, warehouse, "other", lambda given: given.select("response_id"))
+    assert rows(formatted) == [(1,), (2,)]
 
 
 def test_downloads_give_their_last_day(table):

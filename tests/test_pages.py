@@ -45,10 +45,10 @@ class Node:
 
     def cells(self):
         for name, value in self.attributes.items():
-            if name in ("href", "src"):
-                yield name, "links" if name == "href" else self.attributes.get(
-                    "alt", "image_url"
-                ).replace(" ", "_"), value
+            if name == "href":
+                yield name, "links", value
+            elif name == "src":
+                yield name, self.attributes.get("alt", "image_url").replace(" ", "_"), value
         for item in self.content:
             if isinstance(item, Node):
                 yield from item.cells()

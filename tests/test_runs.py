@@ -70,9 +70,8 @@ def test_a_third_failure_escalates_small_tables_only(filled):
     warehouse = filled(
         runs=[*({"status": "FAIL", "try_num": n, "job_argument": text} for n, text in tries), {"status": "fail"}]
     )
-    assert [action for _, action in rows(lifecycle.retry_failed(warehouse), RUN_ID, "action")] == [
-        "retry", "retry_full"
-    ] + ["give_up"] * 4
+    actions = [action for _, action in rows(lifecycle.retry_failed(warehouse), RUN_ID, "action")]
+    assert actions == ["retry", "retry_full", "give_up", "give_up", "give_up", "give_up"]
     after = rows(warehouse.read(RUNS), RUN_ID, "status", "job_argument", "system_parameter")
     assert after[1] == (2, "NEW", "etl_mode:full", '{"datafile_loc": ""}')
     assert [row[1] for row in after] == ["NEW", "NEW", "FAIL", "FAIL", "FAIL", "FAIL", "fail"]

@@ -116,9 +116,8 @@ def test_column_verdicts(table, warehouse):
         ("b", "Type", "varchar(max)", None, None, None),
         ("b", "x_sdc_y", "bigint", None, None, None),
     ).withColumn("tbl_name", F.lit("t"))
-    assert rows(
-        catalogs.check_columns(catalog, warehouse, "a", "b"), "col_name", "a_length", "b_length", "verdict"
-    ) == [
+    verdicts = catalogs.check_columns(catalog, warehouse, "a", "b")
+    assert rows(verdicts, "col_name", "a_length", "b_length", "verdict") == [
         ("Type", None, "max", "b_only"),
         ("same", "40", "40", "same"),
         ("scale", None, "38", "size_differs"),
