@@ -42,7 +42,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     """A few rows of settings or results as a table. Going through Arrow, it needs no Python task to be read."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns).coalesce(1)
+    return spark.createDataFrame(table, columns)
 
 
 def working_warehouse(spark: SparkSession) -> Warehouse:

@@ -8,10 +8,10 @@ entries as (
 lists as (
     select
         *,
-        (entry -> 'columnnames')::varchar[] as column_names,
-        (entry -> 'columnvalues')::varchar[] as column_values,
-        (entry -> '$.oldkeys.keynames')::varchar[] as old_key_names,
-        (entry -> '$.oldkeys.keyvalues')::varchar[] as old_key_values
+        try_cast(entry -> 'columnnames' as varchar[]) as column_names,
+        try_cast(entry -> 'columnvalues' as varchar[]) as column_values,
+        try_cast(entry -> '$.oldkeys.keynames' as varchar[]) as old_key_names,
+        try_cast(entry -> '$.oldkeys.keyvalues' as varchar[]) as old_key_values
     from entries
 )
 select

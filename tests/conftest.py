@@ -30,10 +30,12 @@ def data_dir():
 
 @pytest.fixture
 def table(spark):
-    """Make a frame from a schema and rows; a single column takes plain values."""
-    return lambda schema, *rows: literal_table(
-        spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema
-    )
+    """Make a frame of one partition from a schema and rows; a single column takes plain values."""
+
+    def make(schema, *rows):
+        return literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema).coalesce(1)
+
+    return make
 
 
 @pytest.fixture
