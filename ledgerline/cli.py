@@ -12,8 +12,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.names import named
 from ledgerline.ingest.json_files import JsonIngest
 from ledgerline.jobs import ready_jobs
+from ledgerline.operators.cleaning import stamp
+from ledgerline.operators.schemas import with_plain_names
+from ledgerline.plans.replication_jobs import replication_jobs
 from ledgerline.profiling.columns import approximate_profile, exact_profile
 from ledgerline.replication.backfill import Backfill
 from ledgerline.replication.extract import VerifiedExtract
@@ -21,13 +25,17 @@ from ledgerline.replication.jobs import Job, run_jobs
 from ledgerline.replication.replicate import stored_mark
 from ledgerline.runs import RUNS, definitions, lifecycle, monitor
 from ledgerline.session import build_session, materialise
-from ledgerline.sources.landing import watch_folder
 from ledgerline.sources.systems import System, open_systems, read_settings
+from ledgerline.sources.tables import literal_table
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming.changes import MESSAGE_SCHEMA
-from ledgerline.streaming.mirror import table_mirror
+from ledgerline.streaming.mirror import Mirror
 from ledgerline.streaming.topics import folder_stream
+from ledgerline.text.exports import export_model_entities, export_model_sentiment
 from ledgerline.validation import compare, counts, gates
+from ledgerline.validation.stored_gates import run_stored_gates
+
+ANNOTATORS = {"entities": export_model_entities, "sentiment": export_model_sentiment}
 
 
 class Report(NamedTuple):
@@ -60,6 +68,18 @@ class Commands:
         self._warehouse().adopt(**{name: path})
         return Report()
 
+    def append(self, table: str, target: str) -> Report:
+        """Append a table to a warehouse table, under plain column names and with the load time."""
+        with self._warehouse().transaction() as change:
+            return Report(change.append(target, stamp(with_plain_names(self._table(table)), _now())))
+
+    def compact(self, name: str, key: str) -> Report:
+        """Rewrite a warehouse table in the order of a key, and list the folders that no table uses any more."""
+        with self._warehouse().transaction() as change:
+            change.compact(name, key)
+        unused = [(folder,) for folder in self._warehouse().unused_folders()]
+        return Report(literal_table(self.spark, unused, "unused_folder string"))
+
     def replicate(self, jobs_file: str) -> Report:
         """Run the replication jobs of a file (name: packed arguments), each from its target's stored mark."""
         jobs = []
@@ -83,14 +103,20 @@ class Commands:
         return Report(ledger, ledger.where(F.col("verdict") != "match").isEmpty())
 
     def mirror(self, feed: str, target: str, key: str) -> Report:
-        """Apply a folder's new change messages to the warehouse table named like their own; show the quarantine."""
-        table_mirror(self._warehouse(), target, target, key).catch_up(folder_stream(self.spark, feed, MESSAGE_SCHEMA))
-        return Report(self._warehouse().read(f"{target}_quarantine"))
+        """Take up a folder's new change messages for the warehouse table named like their own; show the quarantine."""
+        mirror = Mirror(self._warehouse(), target, target, key)
+        mirror.consumer().catch_up(folder_stream(self.spark, feed, MESSAGE_SCHEMA))
+        return Report(self._warehouse().read(mirror.quarantine))
+
+    def fold(self, target: str, key: str) -> Report:
+        """Write the changes that a mirror has taken up into its table."""
+        Mirror(self._warehouse(), target, target, key).fold()
+        return Report()
 
     def ingest(self, folder: str, target: str) -> Report:
         """Load the new JSON files below a folder into a warehouse table."""
         job = JsonIngest(self._warehouse(), target)
-        job.consumer().catch_up(watch_folder(self.spark, folder))
+        job.load_folder(folder)
         return Report(self._warehouse().read(job.ledger))
 
     def compare(self, table: str, copy: str, key: str, by: str, ignore: list[str]) -> Report:
@@ -115,6 +141,20 @@ class Commands:
         results = gates.run_threshold_gates(self.spark, self._system(system), checks)
         return Report(results, results.where(~F.col("passed")).isEmpty())
 
+    def stored_gates(self, system: str) -> Report:
+        """Run the gates stored among the warehouse's jobs on a system, and record their verdicts."""
+        verdicts = run_stored_gates(self._warehouse(), self._system(system))
+        return Report(verdicts, verdicts.where("passed IS NOT TRUE").isEmpty())
+
+    def annotate(self, task: str, table: str, column: str, model: str, folder: str) -> Report:
+        """Run a pretrained model over a text column, and export the rows with its answers into a new subfolder."""
+        return Report(ANNOTATORS[task](self._table(table), named(column), model, folder))
+
+    def register(self, catalog: str, source: str, target: str) -> Report:
+        """Enter a replication job for each table that a column listing has for the source and that has none yet."""
+        generated = replication_jobs(self._table(catalog), source, target)
+        return Report(definitions.register_replication_jobs(self._warehouse(), generated))
+
     def profile(self, table: str, approximate: bool) -> Report:
         """Profile every column of a table."""
         return Report((approximate_profile if approximate else exact_profile)(self._table(table)))
@@ -123,11 +163,14 @@ class Commands:
         """Report on the warehouse's job runs."""
         return Report(monitor.report(self._warehouse().read(RUNS), tag))
 
-    def runs(self, step: str, region: str | None, worker: str) -> Report:
-        """Take one bookkeeping step on the warehouse's jobs and runs."""
-        warehouse = self._warehouse()
-        now = datetime.now(UTC).replace(tzinfo=None)
+    def runs(self, step: str, region: str | None, worker: str, reports: str | None) -> Report:
+        """Take one bookkeeping step on the warehouse's jobs and runs, or all from finish to archive."""
+        if step in ("all", "finish") and not reports:
+            raise ValueError(f"the step {step!r} needs --reports")
+        warehouse, now = self._warehouse(), _now()
         steps = {
+            "all": lambda: lifecycle.take_all_steps(warehouse, self._table(reports), worker, now),
+            "finish": lambda: lifecycle.finish(warehouse, self._table(reports)),
             "dispatch": lambda: lifecycle.dispatch(warehouse, now),
             "claim": lambda: lifecycle.claim(warehouse, worker, now),
             "retry": lambda: lifecycle.retry_failed(warehouse),
@@ -154,16 +197,23 @@ class Commands:
         return self._system(system).read(name)
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 TABLE = {"metavar": "SYSTEM.TABLE"}
 KEY = {"default": "id", "help": "the key column (default: id)"}
 OPTIONS = {
     "run": {"job": {}, "--data": {"required": True, "help": "the folder that holds <table>.parquet"}},
     "show": {"table": TABLE},
     "adopt": {"name": {}, "path": {}},
+    "append": {"table": TABLE, "target": {}},
+    "compact": {"name": {}, "--key": KEY},
     "replicate": {"jobs_file": {}},
     "backfill": {"table": TABLE, "target": {}, "--key": KEY},
     "extract": {"table": TABLE, "folder": {}, "--key": KEY},
     "mirror": {"feed": {}, "target": {}, "--key": KEY},
+    "fold": {"target": {}, "--key": KEY},
     "ingest": {"folder": {}, "target": {}},
     "compare": {
         "table": TABLE,
@@ -174,10 +224,20 @@ OPTIONS = {
     },
     "reconcile": {"source": {}, "target": {}},
     "gates": {"system": {}, "gates_file": {}},
+    "stored_gates": {"system": {}},
+    "annotate": {
+        "task": {"choices": list(ANNOTATORS)},
+        "table": TABLE,
+        "column": {},
+        "model": {"help": "a folder with model.onnx, tokenizer.json and config.json"},
+        "folder": {},
+    },
+    "register": {"catalog": TABLE, "--source": {"default": "source"}, "--target": {"default": "warehouse"}},
     "profile": {"table": TABLE, "--approximate": {"action": "store_true"}},
     "monitor": {"tag": {"choices": monitor.TAGS}},
     "runs": {
-        "step": {"choices": ["dispatch", "claim", "retry", "store-marks", "archive", "hold", "release"]},
+        "step": {"choices": "finish retry dispatch claim archive all store-marks hold release".split()},
+        "--reports": TABLE | {"help": "what the workers reported"},
         "--region": {"help": "hold or release only this region"},
         "--worker": {"default": "worker_0", "help": "who claims"},
     },
@@ -190,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="List the ready-made jobs.")
     for name, options in OPTIONS.items():
         summary = inspect.getdoc(getattr(Commands, name))
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
         for option, details in options.items():
             command.add_argument(option, **details)
         command.add_argument("--systems", help="a YAML file that describes the systems by name")
@@ -215,7 +275,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         settings = read_settings(systems_file) if systems_file else {}
         spark = build_session(settings={"spark.ui.showConsoleProgress": "false"})
-        report = getattr(Commands(spark, open_systems(spark, settings)), command)(**options)
+        report = getattr(Commands(spark, open_systems(spark, settings)), command.replace("-", "_"))(**options)
     except (AnalysisException, FileNotFoundError, LookupError, ValueError) as error:
         parser.exit(2, f"ledgerline {command}: {error}\n")
     if report.rows is not None and output:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.feeds.responses import ARRIVAL, entries
 from ledgerline.functions import documents
 from ledgerline.functions.documents import elements, field, integer_at, number_at, text_at
-from ledgerline.functions.text import find_all
+from ledgerline.functions.text import find_all, lower_case
 from ledgerline.functions.values import last_wins_map
 from ledgerline.operators.latest import latest_row, newer_than
 from ledgerline.operators.reshape import explode_numbered, map_to_columns, with_computed, with_document
@@ -157,7 +157,7 @@ def _events() -> Column:
 def _schools() -> Column:
     def rated(school: Column) -> Column:
         return F.struct(
-            F.array_join(find_all(F.lower(text_at(school, "$.gradeRanges")), r"(?U)\S+"), "_").alias("grade"),
+            F.array_join(find_all(lower_case(text_at(school, "$.gradeRanges")), r"(?U)\S+"), "_").alias("grade"),
             integer_at(school, "$.greatSchoolsRating", "int").alias("g"),
             integer_at(school, "$.parentRating", "int").alias("p"),
         )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.documents import elements
 from ledgerline.operators.reshape import explode_numbered, with_document
-from ledgerline.sources.tables import load_spread
+from ledgerline.sources.tables import load_table
 
 ARRIVAL = ["fetched_at", "response_id"]
 
 
 def load_responses(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    return load_spread(spark, data_dir, "api_responses").where(F.col("endpoint") == endpoint)
+    return load_table(spark, data_dir, "api_responses").where(F.col("endpoint") == endpoint)
 
 
 def entries(responses: DataFrame, path: str) -> DataFrame:

@@ -15,6 +15,8 @@ EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Options for from_json, whose default would refuse a string of over 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # A Unicode noncharacter: reserved for a program's own use, and so not found in exchanged text.
@@ -22,7 +24,7 @@ NUMBER_MARK = "\ufdd0"
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON value, else null.
+    """The text as a variant if it is exactly one valid JSON value within the parser's limits, else null.
 
     Spark's parser stops after the first value. The text is therefore parsed as a member of an object that
     ends with the text's own hash, which the parser reaches only if nothing else follows the value.
@@ -57,10 +59,14 @@ def unmarked(text: Column) -> Column:
     return F.ltrim(text, F.lit(NUMBER_MARK))
 
 
+def as_written(text: Column) -> Column:
+    """The text of a value from :func:`quote_numbers`, with all numbers in it as they were written."""
+    return F.regexp_replace(unmarked(text), f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
 def written_text_at(document: Column, path: str) -> Column:
     """Any value as text, an object or array as JSON, and all numbers as they were written."""
-    text = unmarked(F.try_variant_get(document, path, "string"))
-    return F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return as_written(F.try_variant_get(document, path, "string"))
 
 
 def written_number_at(document: Column, path: str) -> Column:
@@ -116,7 +122,7 @@ def tokens(text: Column) -> Column:
 def decode_string(token: Column) -> Column:
     """The text that a string or key from :func:`tokens` stands for."""
     body = F.regexp_extract(token, r'(?s)\A"(.*)"', 1)
-    decoded = F.try_parse_json(F.concat(F.lit('"'), body, F.lit('"'))).cast("string")
+    decoded = F.get(F.from_json(F.concat(F.lit('["'), body, F.lit('"]')), "array<string>", ANY_LENGTH), 0)
     return F.when(token.contains("\\"), decoded).otherwise(body)
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import find_all, matches_whole, null_if_empty
+from ledgerline.functions.values import using
 
 # Dollar, euro, pound and yen.
 CURRENCY_SIGNS = "$€£¥"
+DECIMAL_PARTS = r"\A(-?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?0*\d{1,6}))?\z"
 
 
 def finite(number: Column) -> Column:
@@ -65,9 +67,25 @@ def is_mostly_money(text: Column) -> Column:
 def fixed_decimals(number_text: Column, places: int = 10) -> Column:
     """A decimal number, plain or with an exponent, as plain text rounded half away from zero.
 
-    Numbers too large for a decimal keep the precision of a double.
+    Every digit is kept, however many there are. Only an exponent of a million or more gives null.
     """
     # Unlike cast, try_cast never writes a decimal with an exponent.
-    exact = number_text.try_cast(f"decimal(38,{places})").try_cast("string")
-    rough = finite(number_text.try_cast("double"))
-    return F.coalesce(exact, F.when(rough.isNotNull(), F.format_string(f"%.{places}f", rough)))
+    as_decimal = number_text.try_cast(f"decimal(38,{places})").try_cast("string")
+    parts = F.array(*(F.regexp_extract(number_text, DECIMAL_PARTS, group) for group in range(1, 5)))
+    on_text = using(parts, lambda found: _rounded_text(*(found[group] for group in range(4)), places))
+    return F.coalesce(as_decimal, F.when(number_text.rlike(DECIMAL_PARTS), on_text))
+
+
+def _rounded_text(sign: Column, whole: Column, fraction: Column, exponent: Column, places: int) -> Column:
+    """Round a number that is too large for a decimal. One more unit turns its trailing nines into zeros."""
+    size = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0)) + places + 1
+
+    def rounded(padded: Column) -> Column:
+        kept = F.left(padded, size)
+        head = F.rtrim(kept, F.lit("9"))
+        raised = F.concat(F.left(head, F.length(head) - 1), F.char(F.ascii(F.right(head, F.lit(1))) + 1))
+        return F.when(F.right(padded, F.lit(1)) >= "5", F.rpad(raised, size, "0")).otherwise(kept)
+
+    units = using(F.rpad(F.concat(F.lit("0"), whole, fraction), size + 1, "0"), rounded)
+    padded = F.concat(F.lit("0" * (places + 1)), units)
+    return F.concat(sign, F.regexp_replace(padded, rf"\A0*(\d+)(\d{{{places}}})\z", "$1.$2"))

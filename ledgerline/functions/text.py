@@ -14,6 +14,15 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def lower_case(text: Column) -> Column:
+    """By the Unicode rules. Spark's own ``lower`` follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def upper_case(text: Column) -> Column:
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the entire text fits the pattern. Unlike ``$``, this does not forgive a final line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -1,5 +1,6 @@
 """Expressions over values of any type."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
@@ -25,6 +26,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array, made in one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def using(value: Column, compute: Callable[[Column], Column]) -> Column:
     """``compute(value)``, with a costly value evaluated once however often it is mentioned."""
     return F.transform(F.array(value), compute)[0]

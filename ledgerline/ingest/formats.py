@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import delimited
-from ledgerline.functions.documents import elements, join_appended_arrays, opens_container
-from ledgerline.functions.text import find_all
-from ledgerline.functions.values import last_wins_map
-from ledgerline.operators.reshape import explode_numbered, with_computed, with_document
+from ledgerline.functions.documents import ANY_LENGTH, as_written, join_appended_arrays, opens_container, quote_numbers
+from ledgerline.functions.text import find_all, lower_case
+from ledgerline.functions.values import last_wins_map, using
+from ledgerline.operators.reshape import explode_numbered, is_valid_json, with_computed, with_document
 
 # A file is padding if fewer than one in this many of its bytes are content.
 CONTENT_DIVISOR = 10
@@ -21,8 +21,9 @@ def detect_formats(landing: DataFrame) -> DataFrame:
 def read_detected(landing: DataFrame) -> DataFrame:
     """The records of all accepted files, each read by its real format, with their ``cells`` as a map of text.
 
-    JSON gives one record per object, YAML one per file, and CSV one per line after the header. A JSON element
-    that is not an object has null cells.
+    JSON gives one record per object, YAML one per file, and CSV one per line after the header. Numbers stay
+    as written. A JSON element that is not an object is one cell, ``value``, and a CSV field beyond the header is
+    named by its place, as in ``field4``. JSON that is nested too deeply to be split is one such ``value`` as a whole.
     """
     text = F.col("file_text")
     kind = F.col("file_format")
@@ -31,11 +32,12 @@ def read_detected(landing: DataFrame) -> DataFrame:
     rows = F.when(kind == "csv", F.when(uses_commas, _csv_rows(text, ",")).otherwise(_csv_rows(text, ";")))
     accepted = with_computed(_examined(landing).where("accepted"), "rows", rows)
 
-    documents = F.coalesce(elements(F.col("document")), F.array("document"))
+    as_array = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    elements = F.from_json(quote_numbers(join_appended_arrays(as_array)), "array<string>", ANY_LENGTH)
     records = (
-        F.when(kind == "json", F.transform(documents, lambda item: F.try_variant_get(item, "$", "map<string,string>")))
+        F.when(kind == "json", F.coalesce(F.transform(elements, _json_cells), F.array(_one_cell(text))))
         .when(kind == "yaml", F.array(_yaml_settings(text)))
-        .otherwise(F.transform(F.slice("rows", 2, F.size("rows")), lambda row: last_wins_map(F.col("rows")[0], row)))
+        .otherwise(F.transform(F.slice("rows", 2, F.size("rows")), lambda row: _csv_cells(F.col("rows")[0], row)))
     )
     numbered = explode_numbered(accepted, records, "record_no", "cells")
     return numbered.select("file_path", "file_format", "record_no", "cells")
@@ -44,14 +46,15 @@ def read_detected(landing: DataFrame) -> DataFrame:
 def _examined(landing: DataFrame) -> DataFrame:
     text = F.col("file_text")
     name = F.substring_index("file_path", "/", -1)
+    as_json = F.when(opens_container(text), join_appended_arrays(text))
     file_format = (
-        F.when(F.col("document").isNotNull(), "json")
+        F.when(is_valid_json(as_json), "json")
         .when(text.rlike(r"[^\n]") & ~text.rlike(r"(?:\A|\n)(?!\w+: )[^\n]"), "yaml")
         .when(text.rlike(r"\A(?![\[{])[^\n,;]*+[,;]"), "csv")
     )
-    described = with_document(landing, F.when(opens_container(text), join_appended_arrays(text))).withColumns(
+    described = with_document(landing, as_json).withColumns(
         {
-            "suffix": F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))),
+            "suffix": F.when(name.contains("."), lower_case(F.substring_index(name, ".", -1))),
             "file_format": file_format,
             "size_bytes": F.octet_length(text).cast("bigint"),
             "content_chars": F.length(F.regexp_replace(text, r"[ \t\r\n]+", "")).cast("bigint"),
@@ -61,6 +64,23 @@ def _examined(landing: DataFrame) -> DataFrame:
     return described.withColumn("accepted", F.col("file_format").isNotNull() & has_content)
 
 
+def _json_cells(element: Column) -> Column:
+    def cells(pairs: Column) -> Column:
+        members = last_wins_map(F.map_keys(pairs), F.transform(F.map_values(pairs), as_written))
+        return F.when(pairs.isNull(), _one_cell(as_written(element))).otherwise(members)
+
+    return using(F.when(element.startswith("{"), F.from_json(element, "map<string,string>", ANY_LENGTH)), cells)
+
+
+def _one_cell(value: Column) -> Column:
+    return F.create_map(F.lit("value"), value)
+
+
+def _csv_cells(header: Column, row: Column) -> Column:
+    places = F.transform(row, lambda _, place: F.concat(F.lit("field"), (place + 1).cast("string")))
+    return last_wins_map(F.zip_with(header, places, lambda name, place: F.coalesce(name, place)), row)
+
+
 def _yaml_settings(text: Column) -> Column:
     line = r"(?dm)^(\w++): (.*)"
     values = F.transform(find_all(text, line, 2), lambda value: F.btrim(value, F.lit(" \r")))

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import documents
 from ledgerline.functions.names import column_name, named
+from ledgerline.functions.oversized import oversized_elements
 from ledgerline.functions.text import matches_whole, normalise_placeholders
 from ledgerline.functions.values import last_wins_map
 from ledgerline.operators.cleaning import first_reason
-from ledgerline.operators.reshape import explode_numbered, map_to_columns, with_computed, with_document
+from ledgerline.operators.reshape import OTHER_CELLS, explode_numbered, map_to_columns, with_computed, with_document
 from ledgerline.operators.totals import with_totals
 from ledgerline.session import cached, materialise
-from ledgerline.sources.warehouse import Transaction, Warehouse
+from ledgerline.sources.landing import hidden_files, watch_folder
+from ledgerline.sources.warehouse import Snapshot, Transaction, Warehouse
 from ledgerline.streaming.consumer import Consumer
 
 # Where each loaded record came from. No key of a record can give a name with a hyphen.
@@ -32,25 +34,35 @@ def json_records(landing: DataFrame) -> DataFrame:
     ``record_no``; its reason is set if the file is neither empty nor a JSON array.
     """
     text = documents.join_appended_arrays(F.col("file_text"))
-    arrays = with_document(landing, text).select(
+    parsed = with_document(landing, text)
+    split = parsed.withColumn("oversized", oversized_elements(F.when(F.col("document").isNull(), text)))
+    arrays = split.select(
         "file_path",
         "modified_at",
         (F.col("file_text") == "").alias("is_empty"),
         documents.elements(F.col("document")).alias("parsed"),
+        "oversized",
         # A variant sorts keys and rewrites numbers, so cells are taken from each element's text.
-        F.from_json(documents.quote_numbers(text), "array<string>").alias("written"),
+        F.coalesce(
+            F.transform("oversized", documents.quote_numbers),
+            F.from_json(documents.quote_numbers(text), "array<string>"),
+        ).alias("written"),
     )
-    flagged = arrays.withColumn("is_unreadable", F.col("parsed").isNull() & ~F.col("is_empty"))
-    items = explode_numbered(flagged, F.arrays_zip("parsed", "written"), "record_no", "item", keep_empty=True)
-    is_object = documents.is_object(F.col("item.parsed"))
-    paired = with_computed(items, "pairs", F.when(is_object, F.from_json("item.written", "map<string,string>")))
+    flagged = arrays.withColumn("is_unreadable", F.isnull("parsed") & F.isnull("oversized") & ~F.col("is_empty"))
+    forms = (F.coalesce(form, F.array()).alias(form) for form in ("parsed", "oversized", "written"))
+    zipped = F.when(~F.col("is_unreadable"), F.arrays_zip(*forms))
+    items = explode_numbered(flagged, zipped, "record_no", "item", keep_empty=True)
+    is_object = F.coalesce(F.col("item.oversized").startswith("{"), documents.is_object(F.col("item.parsed")))
+    pairs = F.from_json("item.written", "map<string,string>", documents.ANY_LENGTH)
+    paired = with_computed(items, "pairs", F.when(is_object, pairs))
     keyed = with_computed(paired, "names", F.transform(F.map_keys("pairs"), column_name))
     faults = {
         UNREADABLE: F.col("is_unreadable"),
-        "not_an_object": F.col("record_no").isNotNull() & F.col("pairs").isNull(),
+        "not_an_object": F.col("record_no").isNotNull() & F.col("pairs").isNull() & ~is_object,
         "empty_object": F.size("names") == 0,
         "nested_value": ~matches_whole(F.col("item.written"), FLAT_OBJECT),
         "key_without_name": F.array_contains("names", ""),
+        "key_too_long": F.col("record_no").isNotNull() & F.col("pairs").isNull(),
     }
     judged = with_computed(keyed, "reason", first_reason(faults))
     is_accepted = F.col("reason").isNull()
@@ -62,7 +74,7 @@ def json_records(landing: DataFrame) -> DataFrame:
         "record_no",
         "reason",
         "cells",
-        F.when(~is_accepted, F.to_json("item.parsed")).alias("rejected"),
+        F.when(~is_accepted, F.coalesce("item.oversized", F.to_json("item.parsed"))).alias("rejected"),
     )
 
 
@@ -107,7 +119,8 @@ def column_widths(landing: DataFrame) -> DataFrame:
 class JsonIngest:
     """Loads each file once into ``table``, with ``<table>_ledger`` and ``<table>_rejects`` in the same commit.
 
-    An unreadable file stays out of the ledger, and :meth:`load` tries it again once it has been modified.
+    An unreadable file stays out of the ledger, and :meth:`load` tries it again once it has been modified. When
+    the table has all the columns it can take, the values of further keys are kept in one map column.
     """
 
     def __init__(self, warehouse: Warehouse, table: str):
@@ -125,14 +138,27 @@ class JsonIngest:
         """:meth:`load` for a stream of files."""
         return Consumer(self.warehouse, f"ingest_{self.table}", self._apply)
 
+    def load_folder(self, root: str) -> None:
+        """Load the new files below a real folder, whatever their age or name."""
+        self.consumer().catch_up(watch_folder(self.warehouse.spark, root))
+        hidden = hidden_files(self.warehouse.spark, root)
+        if not hidden.isEmpty():
+            self.load(hidden)
+
     def cells(self) -> DataFrame:
         """The table as one row per value, a shape that stays the same as the table widens."""
-        table = self.warehouse.read(self.table)
-        names = [name for name in table.columns if name not in ORIGIN.values()]
+        tables = self.warehouse.snapshot()
+        table, names = tables.read(self.table), self._columns(tables)
         cells = F.map_from_arrays(F.lit(names), F.array(*map(named, names))).cast("map<string,string>")
+        if OTHER_CELLS in table.columns:
+            cells = F.map_concat(cells, F.coalesce(named(OTHER_CELLS), F.create_map()))
         origin = (named(stored).alias(name) for name, stored in ORIGIN.items())
         return table.select(*origin, F.explode(cells).alias("column_name", "cell_value")).dropna(subset="cell_value")
 
+    def _columns(self, tables: Snapshot) -> list[str]:
+        names = tables.schema(self.table).names if tables.has(self.table) else []
+        return [name for name in names if name not in (*ORIGIN.values(), OTHER_CELLS)]
+
     def _apply(self, change: Transaction, landing: DataFrame) -> None:
         pending = landing.where(F.col("file_text") != "")
         if change.has(self.ledger):
@@ -145,7 +171,7 @@ class JsonIngest:
             accepted = records.dropna(subset="cells").select(*origin, cleaned.alias("all-cells"))
             change.append_each(
                 {
-                    self.table: map_to_columns(accepted, "all-cells"),
+                    self.table: map_to_columns(accepted, "all-cells", first=self._columns(change)),
                     self.rejects: records.dropna(subset="reason").drop("is_empty", "cells"),
                     self.ledger: file_outcomes(records).where(F.col("outcome") == "processed").drop("outcome"),
                 }

@@ -13,7 +13,7 @@ from ledgerline.operators.reshape import flatten_json
 from ledgerline.operators.schemas import union_all
 from ledgerline.operators.shards import deal_to_clients
 from ledgerline.sources.landing import in_subfolder
-from ledgerline.sources.tables import load_spread, load_table, working_warehouse
+from ledgerline.sources.tables import load_table, working_warehouse
 
 FIRST_LOAD_AT = "2024-04-01 00:00:00"
 FORECAST_FIELDS = [f"field{number}" for number in range(1, 13)]
@@ -41,13 +41,13 @@ def infer_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the real format of every dropped file, and whether it has enough content to be accepted."""
-    return detect_formats(load_spread(spark, data_dir, "landing_files"))
+    return detect_formats(load_table(spark, data_dir, "landing_files"))
 
 
 def read_inbox_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every accepted upload by its real format, as one row per field of each record."""
     records = read_detected(_dropped(spark, data_dir, "inbox"))
-    fields = F.explode("cells").alias("field_name", "field_value")
+    fields = F.explode_outer("cells").alias("field_name", "field_value")
     return records.select("file_path", "file_format", "record_no", fields)
 
 
@@ -80,8 +80,8 @@ def shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and values of every stored JSON response in written order, whatever its shape."""
-    return flatten_json(load_spread(spark, data_dir, "api_responses").select("response_id", "body"), "body")
+    return flatten_json(load_table(spark, data_dir, "api_responses").select("response_id", "body"), "body")
 
 
 def _dropped(spark: SparkSession, data_dir: str, subfolder: str) -> DataFrame:
-    return in_subfolder(load_spread(spark, data_dir, "landing_files"), subfolder)
+    return in_subfolder(load_table(spark, data_dir, "landing_files"), subfolder)

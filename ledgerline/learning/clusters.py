@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.learning.sampling import SEED
-from ledgerline.session import cached
+from ledgerline.session import cached, materialise
 
 CLUSTERS = 16
 FIRST_ITERATIONS = 12
+MAX_STEPS = 1000
 # Partitions are small until there are enough of them to occupy the cores, and then grow to a full size.
 SMALL_PARTITIONS = 64
 SMALL_PARTITION_NUMBERS = 100_000
@@ -41,7 +42,7 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 def quantise(rows: DataFrame, key: str, vector: str, clusters: int = CLUSTERS) -> DataFrame:
     """Per usable vector its ``cluster_no``, that cluster's ``centre`` and its ``squared_distance`` to it."""
-    usable = usable_vectors(rows, key, vector)
+    usable = materialise(usable_vectors(rows, key, vector))
     with cached(usable) as vectors:
         centres = np.zeros((1, 1)) if vectors.isEmpty() else find_centres(vectors, clusters)
     assigned = usable.select(key, _nearest(F.col("vector"), centres).alias("nearest")).select(key, "nearest.*")
@@ -57,7 +58,7 @@ def find_centres(vectors: DataFrame, clusters: int) -> np.ndarray:
     """
     features = vectors.select(array_to_vector(F.col("vector")).alias("features"))
     centres = np.array(KMeans(k=clusters, seed=SEED, maxIter=FIRST_ITERATIONS).fit(features).clusterCenters())
-    while True:
+    for _ in range(MAX_STEPS):
         groups = _describe_clusters(vectors, centres)
         means = np.array([group.mean for group in groups])
         shifts = np.square(means - centres[[group.cluster_no for group in groups]]).sum(axis=1)
@@ -68,6 +69,7 @@ def find_centres(vectors: DataFrame, clusters: int) -> np.ndarray:
         if len(groups) == len(centres) and not added and not would_move:
             return centres
         centres = np.array([*means, *added])
+    raise RuntimeError(f"the centres did not settle in {MAX_STEPS} steps")
 
 
 def _describe_clusters(vectors: DataFrame, centres: np.ndarray) -> list[Row]:

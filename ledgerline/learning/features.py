@@ -4,7 +4,7 @@ Null is missing everywhere, and so are NaN and the infinities in a number.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from ledgerline.functions.names import named
 from ledgerline.functions.numbers import finite
-from ledgerline.functions.values import all_of
+from ledgerline.functions.values import all_of, text_array
 from ledgerline.operators.schemas import columns_of_type
 from ledgerline.profiling.columns import distinct_estimate, exact_profile
 from ledgerline.profiling.distributions import correlations
@@ -24,7 +24,9 @@ CATEGORY_LIMIT = 7
 # Up to this many distinct labels a forest classifies.
 FOREST_CLASS_LIMIT = 20
 COLLINEAR_ABOVE = 0.8
+# So many levels get an indicator each. Any rarer ones share a few more per feature, by their hash.
 MAX_LEVELS = 10_000
+SHARED_INDICATORS = 64
 VERDICT_SCHEMA = "feature string, label_correlation double, collinear_with array<string>, kept boolean"
 
 
@@ -71,11 +73,13 @@ def impute(records: DataFrame, features: Sequence[str], mode: str = "fill") -> D
 class Encoding:
     """How records become vectors: indicators for each category's levels but the first, then numbers scaled to 0..1.
 
-    ``ranges`` holds each number's minimum, maximum and mean. Null and unseen levels look like the first level.
+    ``ranges`` holds each number's minimum, maximum and mean. Null and unseen levels look like the first level,
+    except in the ``hashed`` features, which have more levels than are listed.
     """
 
     levels: dict[str, list[str]]
     ranges: dict[str, list[float | None]]
+    hashed: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(cls, records: DataFrame, features: Sequence[str], categorical: Sequence[str] = ()) -> "Encoding":
@@ -83,31 +87,39 @@ class Encoding:
         numbers = columns_of_type(records, NumericType)
         numeric = [name for name in features if name in numbers and name not in categorical]
         levels: dict[str, list[str]] = {name: [] for name in features if name not in numeric}
+        hashed = []
         if levels:
             texts = records.select(*(named(name).cast("string").alias(name) for name in levels))
-            found = texts.unpivot([], None, "feature", "level").dropna().distinct().take(MAX_LEVELS + 1)
-            if len(found) > MAX_LEVELS:
-                raise ValueError(f"{sorted(levels)} have more than {MAX_LEVELS} levels; one is probably an identifier")
-            for feature, level in sorted(found):
+            counted = texts.unpivot([], None, "feature", "level").dropna().groupBy("feature", "level").count()
+            commonest = counted.orderBy(F.desc("count"), "feature", "level").take(MAX_LEVELS)
+            for feature, level, _ in sorted(commonest):
                 levels[feature].append(level)
+            if len(commonest) == MAX_LEVELS:
+                totals = counted.groupBy("feature").count().collect()
+                hashed = sorted(feature for feature, total in totals if total > len(levels[feature]))
         spans = [F.array(F.min(value), F.max(value), F.avg(value)) for value in map(finite, map(named, numeric))]
-        return cls(levels, dict(zip(numeric, records.agg(*spans).first())) if numeric else {})
+        return cls(levels, dict(zip(numeric, records.agg(*spans).first())) if numeric else {}, hashed)
 
     @property
     def names(self) -> list[str]:
         """The name of each element of the vector."""
-        return [f"{name}={level}" for name, levels in self.levels.items() for level in levels[1:]] + list(self.ranges)
+        own = [f"{name}={level}" for name, levels in self.levels.items() for level in levels[1:]]
+        shared = [f"{name}#{number}" for name in self.hashed for number in range(SHARED_INDICATORS)]
+        return [*own, *shared, *self.ranges]
 
     def vector(self, fill: bool = False) -> Column:
         """A record as an array of doubles. A missing number is null or, with ``fill``, its column's scaled mean."""
-        elements = []
-        for name, levels in self.levels.items():
-            text = named(name).cast("string")
-            elements += [text.eqNullSafe(level).cast("double") for level in levels[1:]]
+        texts = {name: named(name).cast("string") for name in self.levels}
+        places = {name: F.array_position(text_array(levels), texts[name]) for name, levels in self.levels.items()}
+        parts = [_indicators(places[name] - 1, len(levels) - 1) for name, levels in self.levels.items() if levels]
+        for name in self.hashed:
+            slot = F.pmod(F.xxhash64(texts[name]), F.lit(SHARED_INDICATORS)) + 1
+            parts.append(_indicators(F.when(places[name] == 0, slot), SHARED_INDICATORS))
+        numbers = []
         for name, (low, high, mean) in self.ranges.items():
             value = F.coalesce(finite(named(name)), F.lit(mean or 0.0)) if fill else finite(named(name))
-            elements.append(F.abs(value) * 0.0 if low == high else (value - low) / (high - low))
-        return F.array(*elements).cast("array<double>")
+            numbers.append(F.abs(value) * 0.0 if low == high else (value - low) / (high - low))
+        return F.concat(*parts, F.array(*numbers).cast("array<double>"))
 
     def restore(self, name: str, vector: Column) -> Column:
         """A numeric feature in its own unit again."""
@@ -120,7 +132,7 @@ class Encoding:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoding":
         saved = files.read_json(spark, path)
-        return cls(saved["levels"], saved["ranges"])
+        return cls(saved["levels"], saved["ranges"], saved.get("hashed", []))
 
 
 class FeatureVerdict(NamedTuple):
@@ -143,3 +155,10 @@ def collinearity(
         kept = all(merit[name] > merit[rival] for rival in rivals)
         verdicts.append(FeatureVerdict(name, matrix[name, label], rivals, kept))
     return verdicts
+
+
+def _indicators(place: Column, count: int) -> Column:
+    """So many zeros, but for a one at ``place``, which counts from 1 and may be null or out of range."""
+    before = F.when(place > 0, place - 1).otherwise(count).cast("int")
+    zero = F.lit(0.0)
+    return F.slice(F.concat(F.array_repeat(zero, before), F.array(F.lit(1.0)), F.array_repeat(zero, count)), 1, count)

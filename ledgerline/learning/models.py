@@ -149,7 +149,14 @@ def blend(models: Sequence[Model]) -> Model:
 
 
 def predict_with_all(models: Sequence[Model], records: DataFrame) -> DataFrame:
-    """One row per record and model of one problem, with ``model_name`` and ``answer``. Shared members run once."""
+    """One row per record and model of one problem, with ``model_name`` and ``answer``."""
+    names = F.lit([model.name for model in models]).alias("model_name")
+    paired = F.inline(F.arrays_zip(names, F.col("answers").alias("answer")))
+    return with_answers(models, records).select("*", paired).drop("answers")
+
+
+def with_answers(models: Sequence[Model], records: DataFrame) -> DataFrame:
+    """Add ``answers``, one for each model of one problem. Shared members run once."""
     problem, votes = models[0].problem, {}
     frame = records.select("*", problem.vector)
     for member in (member for model in models for member in model.members):
@@ -157,14 +164,8 @@ def predict_with_all(models: Sequence[Model], records: DataFrame) -> DataFrame:
             votes[member.uid] = f"_vote_{len(votes)}"
             voted = member.transform(frame)
             frame = voted.withColumn(votes[member.uid], _vote(voted, problem)).drop(*MEMBER_OUTPUTS)
-    answers = (
-        F.struct(
-            F.lit(model.name).alias("model_name"),
-            _answer(problem, [F.col(votes[member.uid]) for member in model.members]).alias("answer"),
-        )
-        for model in models
-    )
-    return frame.select("*", F.inline(F.array(*answers))).drop("_features", *votes.values())
+    answers = (_answer(problem, [F.col(votes[member.uid]) for member in model.members]) for model in models)
+    return frame.withColumn("answers", F.array(*answers)).drop("_features", *votes.values())
 
 
 def model_folder(root: str, label: str, features: Sequence[str], recipe: Recipe) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import finite
-from ledgerline.learning import features, models, sampling, scores, selection, series
+from ledgerline.learning import features, models, sampling, scores, selection, series, trading
 from ledgerline.learning.clusters import quantise
 from ledgerline.learning.features import Encoding
 from ledgerline.learning.knapsack import best_selection
@@ -13,7 +13,7 @@ from ledgerline.markets import stocks
 from ledgerline.operators.schemas import union_all
 from ledgerline.operators.totals import with_totals
 from ledgerline.session import concurrently, materialise, work_folder
-from ledgerline.sources.tables import literal_table, load_spread, load_table, working_warehouse
+from ledgerline.sources.tables import literal_table, load_table, working_warehouse
 
 KEY = "record_id"
 OUTCOME = "death_event"
@@ -77,7 +77,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_collinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the patient records without redundant features, and show why each feature stayed or went."""
-    records = load_spread(spark, data_dir, "patient_records")
+    records = _patients(spark, data_dir)
     verdicts = features.collinearity(records, NUMERIC_FEATURES, OUTCOME)
     with working_warehouse(spark).transaction() as change:
         change.replace("reduced_records", records.drop(*(verdict.feature for verdict in verdicts if not verdict.kept)))
@@ -120,6 +120,28 @@ def automl_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals(shown, holdout_mse=scores.mean_squared_error(*holdout), holdout_r2=scores.r_squared(*holdout))
 
 
+def tune_and_bag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune classifiers of the outcome by cross-validation, save the best as a bagged ensemble, and show all scores."""
+    records = sampling.with_split(_known_outcomes(spark, data_dir), KEY)
+    bagging = selection.tune_and_bag(_part(records, "train"), FEATURES, OUTCOME, KEY)
+    bagging.ensemble.save(spark, f"{work_folder(spark, 'models')}/bagged_{OUTCOME}")
+    with working_warehouse(spark).transaction() as change:
+        change.replace("fold_results", bagging.fold_results)
+    by_folds = bagging.answers.select(KEY, "fold_no", F.col("answers.score").alias("fold_scores"))
+    score = F.aggregate("answers.score", F.lit(0.0), lambda total, one: total + one) / len(bagging.members)
+    return models.with_answers(bagging.members, records).join(by_folds, KEY, "left").select(
+        KEY,
+        F.col(OUTCOME).alias("actual"),
+        "split",
+        "fold_no",
+        "fold_scores",
+        F.lit(bagging.winner_no).alias("winner_no"),
+        F.col("answers.score").alias("member_scores"),
+        score.alias("score"),
+        (score > 0.5).cast("int").alias("predicted"),
+    )
+
+
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank five kinds of classifier of the outcome, trained on balanced records and tested on the same holdout."""
     records = sampling.with_split(_known_outcomes(spark, data_dir), KEY)
@@ -134,7 +156,7 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     training = records.dropna(subset=COST)
     (model,) = models.train(training, Problem(FEATURES, COST, None, Encoding.fit(training, FEATURES)), [LEAST_SQUARES])
     model.save(spark, models.model_folder(work_folder(spark, "models"), COST, FEATURES, LEAST_SQUARES))
-    predictions = model.predict(records).select(KEY, F.col(COST).alias("actual"), "predicted")
+    predictions = materialise(model.predict(records).select(KEY, F.col(COST).alias("actual"), "predicted"))
     return with_totals(predictions, train_r2=scores.r_squared(F.col("actual"), F.col("predicted")))
 
 
@@ -192,6 +214,16 @@ def forecast_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def backtest_trading_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save a trading policy, trade each symbol's newest fifth with it, and store the accounts' results."""
+    days = materialise(trading.trading_days(stocks.complete_bars(load_table(spark, data_dir, "stock_bars"))))
+    policy = trading.Policy.load_or_fit(spark, f"{work_folder(spark, 'models')}/trading_policy.json", days)
+    with working_warehouse(spark).transaction() as change:
+        trades = change.replace("trades", trading.backtest(days, policy))
+        change.replace("account_results", trading.account_results(trades))
+    return trades.drop("shares_bought")
+
+
 def knapsack_per_rider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each rider the trips with the greatest total fare that a one-hour pass would cover."""
     trips = load_table(spark, data_dir, "trips").withColumn("cents", F.col("fare") * 100)

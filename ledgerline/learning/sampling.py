@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.names import named
 from ledgerline.functions.values import repeatable_draw
-from ledgerline.operators.ordering import with_position
+from ledgerline.operators.ordering import with_group_position, with_position
 from ledgerline.operators.reshape import repeat_rows
+from ledgerline.session import stored
 
 SEED = 42
 TEST_SHARE = 0.2
-MAX_CLASSES = 1_000
+FOLDS = 3
 
 
 def with_split(records: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -18,6 +20,22 @@ def with_split(records: DataFrame, key: str, test_share: float = TEST_SHARE, see
     return records.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def fold_number(key: str, folds: int = FOLDS, seed: int = SEED + 1) -> Column:
+    """Each record's fold, from 1."""
+    return (F.floor(repeatable_draw(F.col(key), seed) * folds) + 1).cast("int")
+
+
+def with_bootstrap_copies(records: DataFrame, key: str, samples: int, seed: int = SEED) -> DataFrame:
+    """Add ``copies``: how often each record is in each of several full-size samples drawn with replacement."""
+    placed = with_position(records, [key], "_position")
+    sample = F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("sample")
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "sample", "_position"), F.lit(placed.count())).alias("_position")
+    copies = F.array(*(F.count_if(F.col("sample") == number) for number in range(samples)))
+    counted = placed.select("_position", sample).groupBy(drawn).agg(copies.alias("copies"))
+    never = F.array_repeat(F.lit(0), samples)
+    return placed.join(counted, "_position", "left").withColumn("copies", F.coalesce("copies", never)).drop("_position")
+
+
 def with_balancing_copies(records: DataFrame, label: str, key: str, seed: int = SEED) -> DataFrame:
     """Add how many ``copies`` of each labelled record bring every class to exactly the size of the largest.
 
@@ -25,28 +43,17 @@ def with_balancing_copies(records: DataFrame, label: str, key: str, seed: int =
     ``class_records`` and ``class_rows`` are the class's size before and after.
     """
     labelled = records.dropna(subset=label)
-    sizes = labelled.groupBy(label).count().orderBy(label).take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, so it is not a class label")
-    target = max((size for _, size in sizes), default=0)
-
-    def by_class(values: list[int]) -> Column:
-        place = F.array_position(F.array(*(F.lit(value) for value, _ in sizes)), F.col(label))
-        return F.get(F.lit(values).cast("array<bigint>"), place.cast("int") - 1)
-
-    # Only the smaller classes are shuffled, one after the other; each one's extra copies end at a known position.
-    start, extras_end = 0, []
-    for _, size in sizes:
-        extras_end.append(start + target % size)
-        start += size if size < target else 0
-    sized = labelled.withColumns(
-        {"class_records": by_class([size for _, size in sizes]), "class_rows": F.lit(target).cast("bigint")}
-    )
+    sizes = stored(labelled.groupBy(label).agg(F.count("*").alias("class_records")), "class-sizes")
+    target = F.lit(sizes.agg(F.max("class_records")).first()[0]).cast("bigint")
+    own_columns = map(named, labelled.columns)
+    sized = labelled.join(sizes, label).select(*own_columns, "class_records", target.alias("class_rows"))
+
+    # Only the smaller classes are shuffled.
     is_smaller = F.col("class_records") < target
-    shuffled = with_position(sized.where(is_smaller), [label, repeatable_draw(F.col(key), seed), key], "_position")
-    copies = by_class([target // size for _, size in sizes]) + (F.col("_position") < by_class(extras_end)).cast("int")
+    shuffled = with_group_position(sized.where(is_smaller), [label], [repeatable_draw(F.col(key), seed), key], "_place")
+    copies = F.expr("class_rows div class_records + int(_place <= class_rows % class_records)")
     largest = sized.where(~is_smaller).withColumn("copies", F.lit(1))
-    return shuffled.withColumn("copies", copies).drop("_position").unionByName(largest)
+    return shuffled.withColumn("copies", copies).drop("_place").unionByName(largest)
 
 
 def balanced_records(counted: DataFrame) -> DataFrame:

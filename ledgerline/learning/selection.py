@@ -1,20 +1,24 @@
 """Let several models compete, and keep the best."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import replace
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerline.functions.names import named
-from ledgerline.functions.values import repeatable_draw
 from ledgerline.learning import models, scores
 from ledgerline.learning.features import CATEGORY_LIMIT, Encoding, categorical_features, collinearity
 from ledgerline.learning.models import Model, Problem, Recipe
-from ledgerline.learning.sampling import SEED, with_balancing_copies
+from ledgerline.learning.sampling import FOLDS, fold_number, with_balancing_copies, with_bootstrap_copies
+from ledgerline.operators.schemas import columns_of_type, union_all
+from ledgerline.session import concurrently, stored
 from ledgerline.sources.tables import literal_table
 
-VALIDATION_SHARE = 0.25
 METRICS = {"classification": "F1", "regression": "MSE"}
 BLEND_SIZES = (2, 3)
 TREES = (
@@ -22,12 +26,19 @@ TREES = (
     Recipe("decision_tree", {"maxDepth": 8, "minInstancesPerNode": 10}),
     Recipe("random_forest", {"numTrees": 20, "maxDepth": 5, "featureSubsetStrategy": "0.5"}),
     Recipe("random_forest", {"numTrees": 20, "maxDepth": 7, "featureSubsetStrategy": "0.5"}),
+    Recipe("gradient_boosting", {"maxIter": 10, "maxDepth": 2, "stepSize": 0.5}),
     Recipe("gradient_boosting", {"maxIter": 10, "maxDepth": 3, "stepSize": 0.4}),
 )
 CANDIDATES = {
     "classification": (*(Recipe("logistic_regression", {"regParam": penalty}) for penalty in (0.0001, 0.01)), *TREES),
     "regression": (*(Recipe("linear_regression", {"regParam": penalty}) for penalty in (0.0001, 1.0)), *TREES),
 }
+# Single models only: forests and boosting are ensembles already.
+BAGGING_CANDIDATES = (
+    *(Recipe("logistic_regression", {"regParam": penalty}) for penalty in (0.0001, 0.01, 0.1)),
+    *(Recipe("decision_tree", {"maxDepth": depth, "minInstancesPerNode": 10}) for depth in (4, 6, 8)),
+)
+BAG_MEMBERS = 5
 CLASSIFIER_FIELD = (
     Recipe("logistic_regression", {"regParam": 0.001}),
     Recipe("decision_tree", {"maxDepth": 6, "minInstancesPerNode": 10}),
@@ -36,6 +47,7 @@ CLASSIFIER_FIELD = (
     Recipe("support_vector", {"regParam": 0.01, "maxIter": 25}),
 )
 LEADERBOARD_SCHEMA = "model_name string, metric string, score double, model_rank int"
+FOLD_SCHEMA = "candidate_no int, kind string, settings string, fold_no int, score double"
 RANKING_SCHEMA = "model_name string, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, model_rank int"
 
 
@@ -44,30 +56,75 @@ class Selection(NamedTuple):
     leaderboard: DataFrame
 
 
+class Bagging(NamedTuple):
+    """The ensemble, its recipe's number from 1, every candidate's score per fold, and their held-out answers."""
+
+    ensemble: Model
+    members: list[Model]
+    winner_no: int
+    fold_results: DataFrame
+    answers: DataFrame
+
+
 def select_model(
     records: DataFrame, features: Sequence[str], label: str, key: str, recipes: Sequence[Recipe] | None = None
 ) -> Selection:
-    """Prepare the features, fit all candidates, blend the best of each kind, and pick the winner.
+    """Prepare the features, cross-validate all candidates and blends of the best, and refit the winner on everything.
 
     A label with few values is classified and judged by F1, any other regressed and judged by squared error.
-    Candidates are judged on a share of ``records`` that none was fitted on. Keep the test records out.
+    Keep the test records out.
     """
     problem = _prepare(records, features, label)
     recipes = [recipe for recipe in recipes or CANDIDATES[problem.task] if recipe.suits(problem)]
-    is_held_back = repeatable_draw(F.col(key), SEED + 1) < VALIDATION_SHARE
-    validation = records.where(is_held_back)
-    singles = _judged(models.train(records.where(~is_held_back), problem, recipes), validation)
+    folds = _CrossValidation(records, problem, key, recipes)
+    singles = [[recipe] for recipe in recipes]
+    judged = list(zip(folds.mean_scores(singles), singles))
 
-    kinds = {recipe.name: recipe.kind for recipe in recipes}
     best_of_kind = {}
-    for _, model in _best_first(singles, problem):
-        best_of_kind.setdefault(kinds[model.name], model)
-    leaders = list(best_of_kind.values())
-    blends = [models.blend(leaders[:size]) for size in BLEND_SIZES if size <= len(leaders)]
+    for _, (recipe,) in _best_first(judged, problem):
+        best_of_kind.setdefault(recipe.kind, recipe)
+    blends = [list(best_of_kind.values())[:size] for size in BLEND_SIZES if size <= len(best_of_kind)]
+    ranking = _best_first([*judged, *zip(folds.mean_scores(blends), blends)], problem)
+
+    board = [(_team_name(team), METRICS[problem.task], score, rank) for rank, (score, team) in enumerate(ranking, 1)]
+    winner = replace(models.blend(models.train(records, problem, ranking[0][1])), name=board[0][0])
+    return Selection(winner, literal_table(records.sparkSession, board, LEADERBOARD_SCHEMA))
+
 
-    ranking = _best_first(singles + _judged(blends, validation), problem)
-    board = [(model.name, METRICS[problem.task], score, rank) for rank, (score, model) in enumerate(ranking, 1)]
-    return Selection(ranking[0][1], literal_table(records.sparkSession, board, LEADERBOARD_SCHEMA))
+def tune_and_bag(
+    records: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str,
+    recipes: Sequence[Recipe] = BAGGING_CANDIDATES,
+    size: int = BAG_MEMBERS,
+) -> Bagging:
+    """Cross-validate classifiers of a 0/1 label, and refit the best on ``size`` bootstrap samples of all records.
+
+    A record that a sample has several times enters the fit once, with that weight.
+    """
+    spark = records.sparkSession
+    problem = replace(_prepare(records, features, label), classes=[0, 1])
+    folds = _CrossValidation(records, problem, key, recipes)
+    answers = stored(folds.answers([[recipe] for recipe in recipes]), "held-out-answers")
+    results = folds.scores(answers, len(recipes))
+    means = [fmean(by_fold) for by_fold in results]
+    winner = means.index(max(means))
+
+    drawn = stored(with_bootstrap_copies(records, key, size), "bootstrap")
+
+    def fit_member(number: int) -> Model:
+        sample = drawn.withColumn("copies", F.col("copies")[number]).where("copies > 0")
+        return replace(models.train(sample, problem, [recipes[winner]], weight="copies")[0], name=f"member_{number}")
+
+    members = concurrently(spark, fit_member, range(size))
+    rows = [
+        (number, recipe.kind, json.dumps(dict(recipe.parameters)), fold, score)
+        for number, (recipe, by_fold) in enumerate(zip(recipes, results), 1)
+        for fold, score in enumerate(by_fold, 1)
+    ]
+    ensemble = replace(models.blend(members), name=f"bag_of_{recipes[winner].name}")
+    return Bagging(ensemble, members, winner + 1, literal_table(spark, rows, FOLD_SCHEMA), answers)
 
 
 def rank_classifiers(
@@ -99,24 +156,51 @@ def _prepare(records: DataFrame, features: Sequence[str], label: str) -> Problem
     classes = models.label_classes(records, label, CATEGORY_LIMIT - 1)
     categorical = categorical_features(records, features)
     unprepared = Problem(features, label, classes, Encoding({}, {}))
-    measured = [name for name in features if name not in categorical]
+    measured = [name for name in features if name in columns_of_type(records, NumericType)]
     verdicts = collinearity(records.select(*map(named, measured), unprepared.target()), measured, "_label")
     dropped = {verdict.feature for verdict in verdicts if not verdict.kept}
     kept = [name for name in features if name not in dropped]
     return Problem(features, label, classes, Encoding.fit(records, kept, categorical))
 
 
-def _judged(contenders: Sequence[Model], validation: DataFrame) -> list[tuple[float | None, Model]]:
-    """Each model with its score, all from one pass over the validation records."""
-    if not contenders:
-        return []
-    answers = models.predict_with_all(contenders, validation)
-    found = dict(answers.groupBy("model_name").agg(_measure(contenders[0].problem)).collect())
-    return [(found.get(model.name), model) for model in contenders]
+class _CrossValidation:
+    """Every recipe, fitted once without each fold. A team is a list of recipes whose models are blended."""
+
+    def __init__(self, records: DataFrame, problem: Problem, key: str, recipes: Sequence[Recipe]):
+        self.records, self.problem, self.key = records, problem, key
+
+        def fit_without(fold: int) -> dict[str, Model]:
+            fitted = models.train(records.where(fold_number(key) != fold), problem, recipes)
+            return {model.name: model for model in fitted}
+
+        self.fitted = concurrently(records.sparkSession, fit_without, range(1, FOLDS + 1))
+
+    def answers(self, teams: Sequence[Sequence[Recipe]]) -> DataFrame:
+        """Per record, its ``fold_no`` and the ``answers`` of all teams as fitted on the other folds."""
+
+        def of_fold(fold: int, fitted: dict[str, Model]) -> DataFrame:
+            blends = [models.blend([fitted[recipe.name] for recipe in team]) for team in teams]
+            answered = models.with_answers(blends, self.records.where(fold_number(self.key) == fold))
+            return answered.select(self.key, named(self.problem.label), F.lit(fold).alias("fold_no"), "answers")
+
+        return union_all(of_fold(*entry) for entry in enumerate(self.fitted, 1))
+
+    def scores(self, answers: DataFrame, teams: int) -> list[list[float]]:
+        """Each team's score in each fold, from one pass; 0 where it is undefined."""
+        numbered = answers.select("*", F.posexplode("answers").alias("_team", "answer"))
+        found = {row[:2]: row[2] for row in numbered.groupBy("_team", "fold_no").agg(_measure(self.problem)).collect()}
+        return [[found.get((team, fold)) or 0.0 for fold in range(1, FOLDS + 1)] for team in range(teams)]
+
+    def mean_scores(self, teams: Sequence[Sequence[Recipe]]) -> list[float]:
+        return [fmean(by_fold) for by_fold in self.scores(self.answers(teams), len(teams))] if teams else []
+
+
+def _team_name(team: Sequence[Recipe]) -> str:
+    return "blend_of_" * (len(team) > 1) + "_and_".join(recipe.name for recipe in team)
 
 
-def _best_first(judged: list[tuple[float | None, Model]], problem: Problem) -> list[tuple[float | None, Model]]:
-    return sorted(judged, key=lambda entry: entry[0] or 0, reverse=METRICS[problem.task] == "F1")
+def _best_first(judged: list[tuple[float, list[Recipe]]], problem: Problem) -> list[tuple[float, list[Recipe]]]:
+    return sorted(judged, key=lambda entry: entry[0], reverse=METRICS[problem.task] == "F1")
 
 
 def _measure(problem: Problem) -> Column:

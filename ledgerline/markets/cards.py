@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import dollar_amount
 from ledgerline.functions.statistics import t_critical, varies
-from ledgerline.functions.text import null_if_empty
+from ledgerline.functions.text import null_if_empty, upper_case
 from ledgerline.operators.reshape import with_computed
 
 # Fewer sales than this say too little for an interval.
@@ -30,9 +30,9 @@ def price_intervals(sales: DataFrame, groups: Sequence[str], amount: str, confid
 
 def athlete_price_ranges(trades: DataFrame, name_contains: str | None = None) -> DataFrame:
     """:func:`price_intervals` per athlete and card set, for all athletes or those with a text in their name."""
-    named = trades.withColumn("athlete", F.upper(null_if_empty(F.trim("athlete"))))
+    named = trades.withColumn("athlete", upper_case(null_if_empty(F.trim("athlete"))))
     if name_contains:
-        named = named.where(F.col("athlete").contains(F.upper(F.lit(name_contains))))
+        named = named.where(F.col("athlete").contains(upper_case(F.lit(name_contains))))
     sales = with_computed(named, "amount", dollar_amount(F.col("price"))).select("athlete", "card_set", "amount")
     return price_intervals(sales.dropna(), ["athlete", "card_set"], "amount")
 

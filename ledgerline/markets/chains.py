@@ -7,20 +7,21 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.cleaning import first_reason
-from ledgerline.operators.ordering import with_group_position
+from ledgerline.functions.values import is_true
+from ledgerline.operators.ordering import with_group_position, with_previous
 from ledgerline.operators.schemas import union_all
-from ledgerline.session import materialise, task_count, work_folder
+from ledgerline.session import materialise, stored, task_count, work_folder
 from ledgerline.sources.warehouse import Warehouse
 
 GENESIS = "Genesis Block"
 BLOCKS_PER_PART = 500_000
 PARTS_PER_PASS = 20
 ENTRY = ["chain", "sequence", "payload"]
+SLOT = ["chain", "block_no"]
 LINK_SCHEMA = "block_no bigint, previous_hash string, block_hash string"
 
 
@@ -33,31 +34,82 @@ def store_chains(
 ) -> DataFrame:
     """Link ``entries`` (``chain``, ``sequence``, ``payload``) into ``table``, and return it.
 
+    ``<table>_register`` gets each chain's ``block_count`` and ``head_hash``, by which a cut-off end shows.
+
     Each hash needs the one before, so hashing one chain is serial by nature. Everything else is not: the whole
     cluster sorts a long chain and cuts it into parts, bounded passes carry just the hash from part to part, and
     then all parts are linked and written at once.
     """
-    longest = entries.groupBy("chain").count().agg(F.max("count")).first()[0] or 0
-    if longest <= blocks_per_part:
-        parts = entries.withColumns({"linked": F.lit(0), "head": F.lit(GENESIS)})
-    else:
-        parts = _parts_with_heads(entries, longest, blocks_per_part, blocks_per_part * parts_per_pass)
+    lengths = stored(entries.groupBy("chain").count().where(F.col("count") > blocks_per_part), "long-chains")
+    parts = entries.withColumns({"linked": F.lit(0), "head": F.lit(GENESIS)})
+    if longest := lengths.agg(F.max("count")).first()[0]:
+        long_entries = entries.join(lengths, "chain", "left_semi")
+        cut = _parts_with_heads(long_entries, longest, blocks_per_part, blocks_per_part * parts_per_pass)
+        parts = union_all([parts.join(lengths, "chain", "left_anti"), cut])
     with warehouse.transaction() as change:
-        return change.replace(table, _link(parts))
+        blocks = change.replace(table, _link(parts))
+        ends = F.max("block_no").alias("block_count"), F.max_by("block_hash", "block_no").alias("head_hash")
+        change.replace(f"{table}_register", blocks.groupBy("chain").agg(*ends))
+    return blocks
+
 
+def broken_blocks(blocks: DataFrame, register: DataFrame) -> DataFrame:
+    """Each ``finding`` on stored chains, from ``block_no`` to ``last_block_no``. No chain has to fit in one task.
 
-def broken_blocks(blocks: DataFrame) -> DataFrame:
-    """The stored blocks that fail a check, with their ``fault``. Each needs only its neighbour, so all run at once."""
-    before = blocks.select("chain", (F.col("block_no") + 1).alias("block_no"), F.col("block_hash").alias("expected"))
-    expected = F.when(F.col("block_no") == 1, GENESIS).otherwise(F.col("expected"))
-    rehashed = F.sha2(F.concat("payload", F.lit("-"), "previous_hash"), 256)
-    faults = {
-        "content_changed": ~rehashed.eqNullSafe(F.col("block_hash")),
-        "predecessor_missing": expected.isNull(),
-        "link_broken": expected != F.col("previous_hash"),
-    }
-    checked = blocks.join(before, ["chain", "block_no"], "left").withColumn("fault", first_reason(faults))
-    return checked.dropna(subset="fault").select("chain", "block_no", "sequence", "fault")
+    - ``altered``: a block's hash is not that of its content.
+    - ``unlinked``: a block does not name the start, or the hash of any block before it, though there is one.
+    - ``repeated``: several blocks have one number.
+    - ``extra``: the register lacks the chain, or does not allow for the number.
+    - ``wrong_head``: a chain's last block does not have the registered hash.
+    - ``missing``: an unbroken stretch of registered numbers has no block.
+    """
+    number = F.col("block_no")
+    rehashed = F.sha2(F.concat("payload", F.lit("-"), F.coalesce("previous_hash", F.lit(""))), 256)
+    registered = blocks.withColumn("altered", _differs(rehashed, "block_hash")).join(register, "chain", "left")
+    checked = registered.select(
+        *SLOT,
+        "previous_hash",
+        "block_hash",
+        "altered",
+        (~is_true(number.between(1, F.col("block_count")))).alias("extra"),
+        is_true((number == F.col("block_count")) & _differs(F.col("head_hash"), "block_hash")).alias("wrong_head"),
+    )
+    checked = stored(checked, "checked-blocks")
+    flags = {name: F.bool_or(name) for name in ("altered", "extra", "wrong_head")} | {"repeated": F.count("*") > 1}
+    raised = F.array_compact(F.array(*(F.when(flag, name) for name, flag in flags.items())))
+    flagged = checked.groupBy(*SLOT).agg(raised.alias("raised")).select(*SLOT, F.explode("raised").alias("finding"))
+    single = flagged.unionByName(_unlinked(checked)).withColumn("last_block_no", number)
+    return single.unionByName(_missing(checked.where("NOT extra").select(*SLOT).distinct(), register))
+
+
+def _differs(expected: Column, name: str) -> Column:
+    return ~is_true(expected == F.col(name))
+
+
+def _unlinked(blocks: DataFrame) -> DataFrame:
+    before = blocks.select("chain", F.try_add("block_no", F.lit(1)), "block_hash").toDF(*SLOT, "previous_hash")
+    unmatched = blocks.where("block_no != 1").join(before, [*SLOT, "previous_hash"], "left_anti")
+    first = blocks.where((F.col("block_no") == 1) & _differs(F.lit(GENESIS), "previous_hash"))
+    found = unmatched.join(before, SLOT, "left_semi").unionByName(first)
+    return found.select(*SLOT, F.lit("unlinked").alias("finding")).distinct()
+
+
+def _missing(present: DataFrame, register: DataFrame) -> DataFrame:
+    """Each block closes a gap before it and opens one after it. Between neighbours these cancel out."""
+
+    def border(rows: DataFrame, after: Column, opens: int) -> DataFrame:
+        return rows.select("chain", after.cast("bigint").alias("after"), F.lit(opens).alias("opens"))
+
+    chains, number = register.where("block_count > 0"), F.col("block_no")
+    ends = [border(chains, F.lit(0), 1), border(chains, F.col("block_count"), -1)]
+    borders = union_all([*ends, border(present, number - 1, -1), border(present, number, 1)])
+    left = borders.groupBy("chain", "after").agg(F.sum("opens").alias("opens")).where("opens != 0")
+    return with_previous(left, ["chain"], ["after"], "after", "opened_after").where("opens < 0").select(
+        "chain",
+        (F.col("opened_after") + 1).alias("block_no"),
+        F.lit("missing").alias("finding"),
+        F.col("after").alias("last_block_no"),
+    )
 
 
 def _parts_with_heads(entries: DataFrame, longest: int, part_size: int, pass_size: int) -> DataFrame:
@@ -68,15 +120,15 @@ def _parts_with_heads(entries: DataFrame, longest: int, part_size: int, pass_siz
     cuts = {"part": place - place % part_size, "pass": place - place % pass_size}
     cut = with_group_position(entries, ["chain"], ["sequence"], "place").withColumns(cuts).drop("place")
     cut.repartition(task_count(spark), "chain", "part").write.partitionBy("pass").parquet(folder)
-    stored = spark.read.schema(cut.schema).parquet(folder)
+    written = spark.read.schema(cut.schema).parquet(folder)
 
     heads: list[DataFrame] = []
     for start in range(0, longest, pass_size):
-        rows = stored.where(F.col("pass") == start).withColumn("linked", F.lit(start))
+        rows = written.where(F.col("pass") == start).withColumn("linked", F.lit(start))
         started = rows.join(heads[-1], ["chain", "linked"]) if heads else rows.withColumn("head", F.lit(GENESIS))
         ends = _link(started, every=part_size).withColumnsRenamed({"block_no": "linked", "block_hash": "head"})
         heads.append(materialise(ends.select("chain", "linked", "head")))
-    parts = stored.withColumnRenamed("part", "linked").join(union_all(heads), ["chain", "linked"], "left")
+    parts = written.withColumnRenamed("part", "linked").join(union_all(heads), ["chain", "linked"], "left")
     return parts.fillna({"head": GENESIS})
 
 

@@ -10,32 +10,25 @@ from ledgerline.functions.documents import members, number_at, quote_numbers, wr
 from ledgerline.functions.numbers import fixed_decimals
 from ledgerline.functions.times import time_literal
 from ledgerline.functions.values import is_true
+from ledgerline.operators.latest import latest_row
 from ledgerline.operators.ordering import with_previous
 from ledgerline.operators.reshape import with_computed, with_document
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.session import broadcast_if_small, stored
+from ledgerline.sources.warehouse import Transaction, Warehouse
 
 ALERT_RATIO = 1.25
 HISTORY = "coin_history"
+TIMES = "coin_snapshot_times"
 ALERTS = "coin_alerts"
 UNANSWERED = "coin_requests_without_price"
 SNAPSHOT_KEY = ["snapshot_at", "ticker"]
-ALL_HISTORY = (datetime.min, datetime.min)
 # The field of a detailed quote behind each column.
 QUOTE_FIELDS = {"price": "PRICE", "day_volume": "VOLUME24HOURTO", "day_high": "HIGHDAY", "day_low": "LOWDAY"}
 
 
 def quoted_prices(responses: DataFrame) -> DataFrame:
     """One row per ``ticker`` that a response maps to a JSON number, its ``price``."""
-    entries = with_document(responses, F.col("body")).select(
-        "response_id", "fetched_at", F.explode(members(F.col("document"))).alias("ticker", "value")
-    )
-    return with_computed(entries, "price", number_at(F.col("value"))).drop("value").dropna(subset="price")
-
-
-def snapshots(responses: DataFrame) -> DataFrame:
-    """One ``price`` per ``snapshot_at`` and ticker. If a request was retried, the later answer counts."""
-    per_poll = quoted_prices(responses).groupBy(F.col("fetched_at").alias("snapshot_at"), "ticker")
-    return per_poll.agg(F.max_by("price", "response_id").alias("price"))
+    return _one_row_per_price(_with_prices(responses))
 
 
 def is_jump(price: Column, previous: Column, ratio: float = ALERT_RATIO) -> Column:
@@ -43,33 +36,37 @@ def is_jump(price: Column, previous: Column, ratio: float = ALERT_RATIO) -> Colu
     return is_true((price != 0) & (price > previous * ratio))
 
 
-def price_moves(prices: DataFrame, ratio: float = ALERT_RATIO) -> DataFrame:
-    """Each price beside the ticker's price in the snapshot directly before, if it had one there.
+def price_moves(prices: DataFrame, times: DataFrame, ratio: float = ALERT_RATIO) -> DataFrame:
+    """Each price at one of the stored ``times`` beside the ticker's price at that time's ``previous_at``.
 
-    Only the snapshot times are put in order; the prices meet in a join on time and ticker.
+    The prices meet in a join on time and ticker. They are shuffled by time alone only if there are millions of times.
     """
-    times = with_previous(prices.select("snapshot_at").distinct(), [], ["snapshot_at"], "snapshot_at", "previous_at")
     before = prices.select(F.col("snapshot_at").alias("previous_at"), "ticker", F.col("price").alias("previous_price"))
-    paired = prices.join(times, "snapshot_at").join(before, ["previous_at", "ticker"], "left")
+    paired = prices.join(broadcast_if_small(times), "snapshot_at").join(before, ["previous_at", "ticker"], "left")
     alert = is_jump(F.col("price"), F.col("previous_price"), ratio)
     return paired.select(*SNAPSHOT_KEY, "price", "previous_price", alert.alias("alert"))
 
 
 def track_prices(responses: DataFrame, warehouse: Warehouse, ratio: float = ALERT_RATIO) -> DataFrame:
-    """Append new prices to the history, with their alerts and the requests that gave no price.
+    """Enter prices in the history, with their alerts and the requests that gave no price.
 
-    Returns the :func:`price_moves` from the earliest given poll on. Older history is read only as far back as
-    the snapshot before that poll.
+    If a request was retried, the later answer counts, in whichever run it arrives. The alerts from the earliest given
+    poll on are made anew, and the :func:`price_moves` since then are returned. Older history is read only as far
+    back as the snapshot before that poll.
     """
+    answers = stored(_with_prices(responses), "coin-answers")
+    unanswered = answers.where(~is_true(F.size("prices") > 0)).drop("prices")
     with warehouse.transaction() as change:
-        since, before = _history_span(responses, change.read(HISTORY)) if change.has(HISTORY) else ALL_HISTORY
-        new_prices = change.unseen(HISTORY, snapshots(responses), SNAPSHOT_KEY)
-        change.append(HISTORY, new_prices.withColumn("price_text", fixed_decimals(F.col("price").cast("string"))))
-        recent = change.read(HISTORY).where(F.col("snapshot_at") >= time_literal(before))
-        moves = price_moves(recent, ratio).where(F.col("snapshot_at") >= time_literal(since))
-        alerts = change.unseen(ALERTS, moves.where("alert").drop("alert"), SNAPSHOT_KEY)
-        unanswered = change.unseen(UNANSWERED, _without_price(responses), ["response_id"])
-        change.append_each({ALERTS: alerts, UNANSWERED: unanswered})
+        since = time_literal(answers.agg(F.min("fetched_at")).first()[0] or datetime.max)
+        is_recent = F.col("snapshot_at") >= since
+        times = _enter_times(change, _enter_prices(change, answers, is_recent)).where(is_recent)
+        oldest_needed = times.agg(F.min(F.coalesce("previous_at", "snapshot_at"))).first()[0] or datetime.max
+        prices = change.read(HISTORY).where(F.col("snapshot_at") >= time_literal(oldest_needed))
+        moves = stored(price_moves(prices, times, ratio), "coin-moves")
+        if change.has(ALERTS):
+            change.delete(ALERTS, is_recent)
+        unanswered = change.unseen(UNANSWERED, unanswered, ["response_id"])
+        change.append_each({ALERTS: moves.where("alert").drop("alert"), UNANSWERED: unanswered})
     return moves
 
 
@@ -119,17 +116,34 @@ def store_quotes(
         return change.append(table, formatter(change.unseen(table, responses, ["response_id"])))
 
 
-def _history_span(responses: DataFrame, history: DataFrame) -> tuple[datetime, datetime]:
-    """The time of the earliest given poll, and that of the stored snapshot before it."""
-    since = responses.agg(F.min("fetched_at")).first()[0] or datetime.max
-    before = history.where(F.col("snapshot_at") < time_literal(since)).agg(F.max("snapshot_at")).first()[0]
-    return since, before or since
+def _with_prices(responses: DataFrame) -> DataFrame:
+    numbers = F.transform_values(members(F.col("document")), lambda _, value: number_at(value))
+    prices = F.map_filter(numbers, lambda _, price: price.isNotNull()).alias("prices")
+    return with_document(responses, F.col("body")).select("response_id", "fetched_at", "request", prices)
+
+
+def _one_row_per_price(answers: DataFrame) -> DataFrame:
+    return answers.select("response_id", "fetched_at", F.explode_outer("prices").alias("ticker", "price")).dropna()
+
+
+def _enter_prices(change: Transaction, answers: DataFrame, is_recent: Column) -> DataFrame:
+    """Store the prices that are new or that overtake a stored one, and return them."""
+    quoted = _one_row_per_price(answers).withColumnRenamed("fetched_at", "snapshot_at")
+    prices = latest_row(quoted, SNAPSHOT_KEY, ["response_id"]).select(*SNAPSHOT_KEY, "price", "response_id")
+    if change.has(HISTORY):
+        known = change.read(HISTORY).where(is_recent).select(*SNAPSHOT_KEY, F.col("response_id").alias("known_id"))
+        is_stale = is_true(F.col("response_id") <= F.col("known_id"))
+        prices = prices.join(known, SNAPSHOT_KEY, "left").where(~is_stale).drop("known_id")
+    as_text = fixed_decimals(F.col("price").cast("string"))
+    return change.upsert(HISTORY, prices.withColumn("price_text", as_text), SNAPSHOT_KEY)
 
 
-def _without_price(responses: DataFrame) -> DataFrame:
-    has_price = F.exists(F.map_values(members(F.col("document"))), lambda value: number_at(value).isNotNull())
-    parsed = with_document(responses, F.col("body"))
-    return parsed.where(~is_true(has_price)).select("response_id", "fetched_at", "request")
+def _enter_times(change: Transaction, prices: DataFrame) -> DataFrame:
+    """Store every ``snapshot_at`` so far with its ``previous_at``, which a late snapshot can change."""
+    times = prices.select("snapshot_at")
+    if change.has(TIMES):
+        times = times.union(change.read(TIMES).select("snapshot_at"))
+    return change.replace(TIMES, with_previous(times.distinct(), [], ["snapshot_at"], "snapshot_at", "previous_at"))
 
 
 def _newest_snapshot_times(responses: DataFrame, wanted: int) -> list[datetime]:

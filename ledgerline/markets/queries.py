@@ -1,13 +1,13 @@
 """Price tracking on the standard tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.feeds.responses import load_responses
 from ledgerline.markets import cards, chains, coins, stocks
 from ledgerline.operators.shards import in_batches
 from ledgerline.sources.landing import in_subfolder
-from ledgerline.sources.tables import load_spread, load_table, working_warehouse
+from ledgerline.sources.tables import load_table, working_warehouse
 
 SYMBOLS_PER_REQUEST = 20
 CARD = ["athlete", "card_set", "serial_no"]
@@ -21,8 +21,7 @@ def track_coin_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot_risers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the coins that cost more in the newest poll than in the one before."""
-    responses = load_table(spark, data_dir, "api_responses")
-    return coins.latest_risers(responses.where(F.col("endpoint") == "coin_price"))
+    return coins.latest_risers(load_responses(spark, data_dir, "coin_price"))
 
 
 def coin_quote_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def coin_quote_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_stock_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last day of each quote download as one row per symbol, and return the stored rows."""
-    downloads = in_subfolder(load_spread(spark, data_dir, "landing_files"), "quotes")
+    downloads = in_subfolder(load_table(spark, data_dir, "landing_files"), "quotes")
     return stocks.track_downloads(downloads, working_warehouse(spark), "stock_quotes")
 
 
@@ -65,11 +64,25 @@ def card_hash_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             F.to_json(F.array(*CARD)).alias("chain"),
             F.col("scrape_seq").alias("sequence"),
-            F.array_join(F.array(*SALE_TERMS), "|", "").alias("payload"),
+            _sale_payload().alias("payload"),
         )
     )
     warehouse = working_warehouse(spark)
     blocks = chains.store_chains(entries, warehouse, "card_chains")
     with warehouse.transaction() as change:
-        change.replace("broken_blocks", chains.broken_blocks(blocks))
+        change.replace("broken_blocks", chains.broken_blocks(blocks, change.read("card_chains_register")))
     return blocks.select(F.col("sequence").alias("scrape_seq"), "block_no", "previous_hash", "block_hash")
+
+
+def verify_card_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored hash chains against their own hashes and their register, and list every finding."""
+    blocks, register = (
+        load_table(spark, data_dir, name).withColumnRenamed("chain_id", "chain")
+        for name in ("card_blocks", "card_chains")
+    )
+    findings = chains.broken_blocks(blocks.withColumn("payload", _sale_payload()), register)
+    return findings.withColumnRenamed("chain", "chain_id")
+
+
+def _sale_payload() -> Column:
+    return F.array_join(F.array(*SALE_TERMS), "|", "")

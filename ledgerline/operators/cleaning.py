@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerline.functions.names import named
+from ledgerline.functions.text import lower_case, upper_case
 from ledgerline.functions.times import time_literal
 from ledgerline.operators.schemas import columns_of_type
 
-CASES = {"lower": F.lower, "upper": F.upper}
+CASES = {"lower": lower_case, "upper": upper_case}
 
 
 def map_text_columns(frame: DataFrame, rule: Callable[[Column], Column]) -> DataFrame:

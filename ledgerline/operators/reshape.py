@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.documents import decode_string, opens_container, parse_document, tokens
 from ledgerline.functions.names import distinct_names
+from ledgerline.functions.oversized import is_oversized_document
+from ledgerline.functions.values import text_array
 from ledgerline.session import task_count
 
-MAX_COLUMNS = 10_000
+# Names found in the data get so many columns. The values of any further names go to one map column.
+MAX_COLUMNS = 1_000
+OTHER_CELLS = "other-cells"
 COPIES_PER_BUNDLE = 10_000
 
 
@@ -51,23 +55,37 @@ def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     return bounded.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
 
 
-def names_found(frame: DataFrame, names: Column) -> list[str]:
-    """The distinct entries of an array column, sorted, for use as column names.
+def names_found(frame: DataFrame, names: Column, first: Sequence[str] = ()) -> tuple[list[str], bool]:
+    """``first`` and then the other entries of an array column, sorted, and whether these are all of them.
 
-    More names than a table can have columns is an error, so the result is always small.
+    If there are more than :data:`MAX_COLUMNS`, the most frequent are taken.
     """
-    found = frame.select(F.explode(names)).dropna().distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the data names more than {MAX_COLUMNS} columns; keep it as key and value rows")
-    return sorted(row[0] for row in found)
+    room = max(MAX_COLUMNS - len(first), 0)
+    others = frame.select(F.explode(names).alias("name")).where(~F.array_contains(text_array(first), F.col("name")))
+    found = others.groupBy("name").count().orderBy(F.desc("count"), "name").take(room + 1)
+    return [*first, *sorted(name for name, _ in found[:room])], len(found) <= room
+
+
+def other_cells(entries: Column, keys: Sequence[str]) -> Column:
+    """The entries of a map that have no column of their own."""
+    return F.map_filter(entries, lambda key, _: ~F.array_contains(text_array(keys), key)).alias(OTHER_CELLS)
 
 
 def map_to_columns(frame: DataFrame, entries: str, first: Sequence[str] = ()) -> DataFrame:
-    """Replace a map column by one column per key found. The keys in ``first`` always get one, in front."""
-    keys = [*first, *(key for key in names_found(frame, F.map_keys(entries)) if key not in first)]
-    names = distinct_names(keys, taken=frame.columns)
+    """Replace a map column by one column per key found. The keys in ``first`` always get one, in front.
+
+    Keys beyond :data:`MAX_COLUMNS` stay in a map, :data:`OTHER_CELLS`, so that nothing is lost or refused.
+    """
+    keys, are_all = names_found(frame, F.map_keys(entries), first)
+    names = distinct_names(keys, taken=[*frame.columns, OTHER_CELLS])
     cells = [F.try_element_at(entries, F.lit(key)).alias(name) for key, name in zip(keys, names)]
-    return frame.select("*", *cells).drop(entries)
+    return frame.select("*", *cells, *([] if are_all else [other_cells(F.col(entries), keys)])).drop(entries)
+
+
+def is_valid_json(text: Column, document: str = "document") -> Column:
+    """Whether the text given to :func:`with_document` is valid JSON, even if it was too large to be parsed."""
+    is_parsed = F.col(document).isNotNull()
+    return is_parsed | is_oversized_document(F.when(~is_parsed, text))
 
 
 def flatten_json(frame: DataFrame, column: str) -> DataFrame:
@@ -76,7 +94,7 @@ def flatten_json(frame: DataFrame, column: str) -> DataFrame:
     In a valid document that order is the written order of its tokens, so no tree has to be walked.
     """
     text, token = F.col(column), F.col("_token")
-    valid = with_document(frame.where(opens_container(text)), text).where(F.col("document").isNotNull())
+    valid = with_document(frame.where(opens_container(text)), text).where(is_valid_json(text))
     kind = (
         F.when(token.endswith(":"), "key")
         .when(token.startswith('"'), "string")

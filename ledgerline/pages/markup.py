@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
 from typing import NamedTuple
 
 # HTML's elements without content, and those whose content is not markup.
@@ -24,6 +25,9 @@ RAW_TEXT = "|".join(rf"{name}(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?=</{name}[\s/>]|\
 MARKUP = re.compile(rf"(<(?:{RAW_TEXT}|/?[a-z]{ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?))", re.S | re.A | re.I)
 TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({ATTRIBUTES})>", re.A)
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.A)
+NAMED_REFERENCE = re.compile(r"&([A-Za-z0-9]++[;=]?)")
+# Eight digits already lie beyond Unicode, so any more change nothing.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 # Its kind (href, src or text), a label taken from the markup, and its value.
 Cell = tuple[str, str, str]
@@ -71,7 +75,7 @@ class PageReader:
         parts = [*MARKUP.split(html), ""]
         for text, markup in zip(parts[::2], parts[1::2]):
             if text:
-                pieces.append(text := unescape(text))
+                pieces.append(text := _decode_text(text))
                 length += len(text)
                 if trimmed := text.strip(" \t\r\n"):
                     cells.append(("text", stack[-1].tag.text_label, trimmed))
@@ -105,10 +109,19 @@ def _parse_tag(markup: str) -> Tag:
     rest = found[3]
     attributes: dict[str, str] = {}
     for key, *spellings in ATTRIBUTE.findall(rest):
-        attributes.setdefault(key.lower(), unescape("".join(spellings)))
-    labels = {"href": LINK_LABEL, "src": attributes.get("alt", "").replace(" ", "_") or IMAGE_LABEL}
+        attributes.setdefault(key.lower(), _decode_attribute("".join(spellings)))
+    labels = {"href": LINK_LABEL, "src": attributes.get("alt", IMAGE_LABEL).replace(" ", "_")}
     cells = [(key, labels[key], value) for key, value in attributes.items() if key in labels]
     # A final slash closes the element, unless it is the end of an unquoted value.
     closes_itself = rest.endswith("/") and all(attribute.end() < len(rest) for attribute in ATTRIBUTE.finditer(rest))
     closes = is_end_tag or closes_itself or name in VOID_ELEMENTS
     return Tag(name, not is_end_tag, closes, cells, next(iter(attributes.get("class", "").split()), TEXT_LABEL))
+
+
+def _decode_text(text: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _decode_attribute(value: str) -> str:
+    """Without its semicolon, a name is no reference if ``=``, a letter or a digit follows, as in a query string."""
+    return _decode_text(NAMED_REFERENCE.sub(lambda found: found[0] if found[1] in html5 else f"&amp;{found[1]}", value))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.markets.cards import set_totals
 from ledgerline.pages import overview, records
 from ledgerline.pages.blocks import TightestMatch
-from ledgerline.sources.tables import load_spread, load_table, working_warehouse
+from ledgerline.sources.tables import load_table, working_warehouse
 
 PRICE_LIST = {overview.PRICE_PATTERN: overview.LIST_MINIMUM}
 # The cells of a sale and of an auction lot, in the order in which the card market shows them.
@@ -76,8 +76,8 @@ def page_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which elements the crawled pages have at which depth."""
-    return overview.depth_profile(load_spread(spark, data_dir, "pages"))
+    return overview.depth_profile(load_table(spark, data_dir, "pages"))
 
 
 def _market_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "market_pages")
+    return load_table(spark, data_dir, "market_pages")

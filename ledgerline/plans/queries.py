@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.key_ranges import KeyRanges
 from ledgerline.plans.replication_jobs import history_jobs, replication_jobs, store_replication_jobs
+from ledgerline.replication.queries import DENIED
 from ledgerline.sources.tables import load_table, working_warehouse
 
 
@@ -16,4 +17,4 @@ def generate_replication_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_history_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define one history load per id range of the trips, so that a first load can be spread over time."""
     trips = load_table(spark, data_dir, "trips")
-    return history_jobs(trips, "trips", KeyRanges.covering(trips, "id"))
+    return history_jobs(trips, "trips", KeyRanges.covering(trips, "id"), DENIED)

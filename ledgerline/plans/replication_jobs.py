@@ -1,6 +1,6 @@
 """Derive job definitions from what a source database holds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,13 +84,17 @@ def store_replication_jobs(jobs: DataFrame, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def history_jobs(source: DataFrame, table: str, ranges: KeyRanges) -> DataFrame:
-    """One job definition per key range of a table, with the figures its load will be checked against."""
+def history_jobs(source: DataFrame, table: str, ranges: KeyRanges, denied: Sequence[str]) -> DataFrame:
+    """One job definition per key range of a table, with the figures its load will be checked against.
+
+    The jobs leave out the ``denied`` columns.
+    """
     marks = F.struct(
         F.col("range_lo").cast("string").alias("lowwatermark"),
         F.col("range_hi").cast("string").alias("highwatermark"),
     )
     settings = {"source_object": table, "target_object": table, "key_col": ranges.key, "etl_mode": "hist"}
+    settings["blacklist_cols"] = ",".join(denied)
     return ranges.plan(source).select(
         F.concat_ws("_", F.lit("backfill"), F.lit(table), "range_lo", "range_hi").alias("job_name"),
         "*",

@@ -13,7 +13,7 @@ select
     min(id) as first_key,
     max(id) as last_key,
     count(*) as row_count,
-    'source_object:trips;target_object:trips;key_col:id;etl_mode:hist' as job_argument,
+    'source_object:trips;target_object:trips;key_col:id;etl_mode:hist;blacklist_cols:contact_phone' as job_argument,
     json_object('lowwatermark', range_lo::varchar, 'highwatermark', range_hi::varchar)::varchar as system_parameter
 from ranged
 group by range_lo, range_hi

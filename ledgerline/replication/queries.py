@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from ledgerline.operators.schemas import columns_of_type, with_common_types, without_denied
+from ledgerline.operators.schemas import columns_of_type, conform, wider_schema, without_denied
 from ledgerline.operators.shards import with_daily_table_name
 from ledgerline.replication.backfill import Backfill
 from ledgerline.replication.extract import VerifiedExtract
@@ -19,7 +19,7 @@ from ledgerline.replication.unchanged import TableFamily
 from ledgerline.session import work_folder
 from ledgerline.sources.landing import in_subfolder
 from ledgerline.sources.systems import ParquetFolder
-from ledgerline.sources.tables import load_spread, load_table, table_path, working_copy, working_warehouse
+from ledgerline.sources.tables import load_table, table_path, working_copy, working_warehouse
 
 SOURCE = "trips"
 TARGET = "trips_replica"
@@ -67,17 +67,21 @@ def replicate_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the replica's content for a fresh extract of all trips, and return the replica."""
     warehouse = working_copy(spark, data_dir, TARGET)
     settings = ReplicationSettings(TARGET, denied_columns=DENIED, mode="full")
-    replicate(load_spread(spark, data_dir, SOURCE), warehouse, settings)
+    replicate(load_table(spark, data_dir, SOURCE), warehouse, settings)
     return warehouse.read(TARGET)
 
 
 def replicate_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat each day of trips as a table, reload the days that differ from the replica, and report on all."""
     source = without_denied(load_table(spark, data_dir, SOURCE), DENIED, ["id"])
-    current, previous = with_common_types(source, load_table(spark, data_dir, TARGET))
-    days = TableFamily(working_warehouse(spark), "daily_trips")
-    days.take_over(with_daily_table_name(previous, SOURCE, "created_at"))
-    return days.refresh(with_daily_table_name(current, SOURCE, "created_at"))
+    common = wider_schema(source.schema, load_table(spark, data_dir, TARGET).schema)
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return with_daily_table_name(conform(rows, common), SOURCE, "created_at")
+
+    days = TableFamily(working_warehouse(spark), "daily_trips", by_day)
+    days.take_over(table_path(data_dir, TARGET))
+    return days.refresh(source)
 
 
 def run_jobs_from_arguments(spark: SparkSession, data_dir: str) -> DataFrame:

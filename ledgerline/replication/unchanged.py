@@ -1,6 +1,6 @@
 """Refresh a family of like tables, loading only those whose extract changed since the last run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +24,28 @@ def digests(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 class TableFamily:
-    """Tables with the same columns, such as daily shards, whose rows are told apart by ``table_name``.
+    """Tables with the same columns, such as daily shards, that are read as one.
 
+    ``with_table_name`` gives rows the family's column types and adds the ``table_name`` that each belongs to.
     A register holds each table's digest and the folder of its last load. However many tables there are, a
     refresh is the same few Spark jobs, and the previous extract is never read again.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(
+        self, warehouse: Warehouse, name: str, with_table_name: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
         self.warehouse = warehouse
         self.name = name
+        self.with_table_name = with_table_name
         self.register = f"{name}_register"
+        self.taken_over = f"{name}_taken_over"
 
-    def take_over(self, loaded: DataFrame) -> None:
-        """Register tables that were loaded elsewhere. They stay there until they change."""
+    def take_over(self, path: str) -> None:
+        """Register tables that were loaded elsewhere, as Parquet. They are read from there until they change."""
         with self.warehouse.transaction() as change:
-            change.replace(self.register, digests(loaded, [TABLE]).withColumn("folder", F.lit(None).cast("string")))
+            change.adopt(self.taken_over, path)
+            found = digests(self.with_table_name(change.read(self.taken_over)), [TABLE])
+            change.replace(self.register, found.withColumn("folder", F.lit(None).cast("string")))
 
     def refresh(self, extract: DataFrame) -> DataFrame:
         """Replace each table whose rows differ from its last extract, and report what happened to all.
@@ -46,6 +53,7 @@ class TableFamily:
         A table that is missing from the extract is emptied. Column types must be those of the earlier runs.
         """
         folder = files.new_subfolder(f"{self.warehouse.root}/families", self.name)
+        extract = self.with_table_name(extract)
         now = digests(extract, [TABLE])
         with self.warehouse.transaction() as change:
             if not change.has(self.register):
@@ -70,8 +78,12 @@ class TableFamily:
         return register.select(TABLE, "previous_rows", F.col("row_count").alias("current_rows"), "action")
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of one table that a refresh has loaded."""
+        """The current rows of one table."""
         entry = self.warehouse.read(self.register).where(F.col(TABLE) == table).first()
-        if entry is None or entry["folder"] is None:
+        if entry is None:
             raise LookupError(f"{table!r} has not been loaded into {self.name!r}")
-        return self.warehouse.spark.read.parquet(entry["folder"]).where(F.col(TABLE) == table).drop(TABLE)
+        if entry["folder"] is None:
+            rows = self.with_table_name(self.warehouse.read(self.taken_over))
+        else:
+            rows = self.warehouse.spark.read.parquet(entry["folder"])
+        return rows.where(F.col(TABLE) == table).drop(TABLE)

@@ -8,19 +8,34 @@ from pyspark.sql import functions as F
 from ledgerline.functions.arguments import has_argument
 from ledgerline.functions.documents import text_at
 from ledgerline.functions.text import null_if_empty
+from ledgerline.operators.cleaning import first_reason
 from ledgerline.operators.latest import latest_row
 from ledgerline.operators.ordering import with_position
 from ledgerline.operators.reshape import with_document
 from ledgerline.operators.schemas import conform
 from ledgerline.replication.jobs import NO_MARK
-from ledgerline.runs import FREE, JOBS, MAINTENANCE, RUN_ID
-from ledgerline.runs.lifecycle import run_history
+from ledgerline.runs import FREE, JOBS, MAINTENANCE, RECURRING, RUN_ID
+from ledgerline.runs.lifecycle import RESET_PARAMETERS, Tables, run_history
+from ledgerline.session import stored
 from ledgerline.sources.warehouse import Warehouse
 
 EARLIEST_MARK = "0001-01-01 00:00:00"
-
-
-def add_jobs(warehouse: Warehouse, jobs: DataFrame, usual: Mapping[str, str]) -> DataFrame:
+SKIPPED_TABLES = "skipped_tables"
+# A replication job is named after its table. The first prefix is given to new jobs; the second is in use too.
+REPLICATION_PREFIXES = ("data_replication_", "replicate_")
+REPLICATION_JOB = {
+    "region_code": "na",
+    "schedule_id": RECURRING,
+    "priority_value": "20",
+    "server_node": "127.0.0.1",
+    "hold_flag": FREE,
+    "job_type": "Package",
+    "job_command": "data_mover",
+    "system_parameter": RESET_PARAMETERS,
+}
+
+
+def add_jobs(warehouse: Tables, jobs: DataFrame, usual: Mapping[str, str]) -> DataFrame:
     """Enter the jobs whose ``job_name`` is new, such as generated ones, under new ids, and return them.
 
     ``usual`` fills the columns that ``jobs`` lacks, such as the region and the schedule.
@@ -33,6 +48,28 @@ def add_jobs(warehouse: Warehouse, jobs: DataFrame, usual: Mapping[str, str]) ->
         return change.append(JOBS, conform(added, change.schema(JOBS)))
 
 
+def register_replication_jobs(
+    warehouse: Warehouse, generated: DataFrame, usual: Mapping[str, str] = REPLICATION_JOB
+) -> DataFrame:
+    """Enter generated replication jobs, and return them with their ``tbl_name``.
+
+    A table that has a job already, or a type that the warehouse lacks, goes to ``skipped_tables`` with the reason.
+    """
+    names = F.array(*(F.concat(F.lit(prefix), "tbl_name") for prefix in REPLICATION_PREFIXES))
+    faults = {"has_a_job": F.col("has_a_job"), "unmapped_types": F.size("unmapped_types") > 0}
+    generated = stored(generated.select("tbl_name", "job_argument", "unmapped_types"), "generated-jobs")
+    with warehouse.transaction() as change:
+        spellings = generated.select("tbl_name", F.explode(names).alias("job_name"))
+        taken = spellings.join(change.read(JOBS), "job_name", "left_semi").select("tbl_name").distinct()
+        flagged = generated.join(taken.withColumn("has_a_job", F.lit(True)), "tbl_name", "left")
+        skipped = change.replace(
+            SKIPPED_TABLES, flagged.select("tbl_name", first_reason(faults).alias("reason")).dropna()
+        )
+        wanted = generated.join(skipped, "tbl_name", "left_anti").select(names[0].alias("job_name"), "job_argument")
+        added = add_jobs(change, wanted, usual)
+    return added.withColumn("tbl_name", F.substr("job_name", F.lit(len(REPLICATION_PREFIXES[0]) + 1)))
+
+
 def hold(warehouse: Warehouse, region: str | None = None) -> None:
     """Put the free jobs of one region, or of all, on maintenance hold."""
     _switch_hold(warehouse, FREE, MAINTENANCE, region)

@@ -1,6 +1,6 @@
 """A run's way through the tables: dispatched, claimed, finished, perhaps retried, and archived.
 
-Each step is one commit, and repeating it changes nothing.
+Each step is one commit, and repeating it changes nothing. Given a transaction, a step becomes part of that.
 """
 
 from datetime import datetime
@@ -12,7 +12,9 @@ from ledgerline.functions.numbers import small_count
 from ledgerline.operators.ordering import with_group_position, with_position
 from ledgerline.operators.schemas import conform, union_all
 from ledgerline.runs import ARCHIVE, FREE, JOBS, LOCKS, RECURRING, RUN_ID, RUNS
-from ledgerline.sources.warehouse import Snapshot, Warehouse
+from ledgerline.sources.warehouse import Snapshot, Transaction, Warehouse
+
+Tables = Warehouse | Transaction
 
 MAX_TRIES = 3
 # Stored parameters without a mark, so that the next load extracts everything.
@@ -37,7 +39,7 @@ def due_jobs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     return free.withColumn("reason", reason).dropna(subset="reason").drop("_last_done")
 
 
-def dispatch(warehouse: Warehouse, now: datetime) -> DataFrame:
+def dispatch(warehouse: Tables, now: datetime) -> DataFrame:
     """Add one waiting run for each due job, and return those runs. Archived runs count as history."""
     with warehouse.transaction() as change:
         history = run_history(change)
@@ -65,7 +67,7 @@ def ready_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     return with_group_position(ranked, ["region_code"], [F.asc_nulls_last("priority"), RUN_ID], "queue_position")
 
 
-def claim(warehouse: Warehouse, worker: str, now: datetime) -> DataFrame:
+def claim(warehouse: Tables, worker: str, now: datetime) -> DataFrame:
     """Lock every ready run for a worker and set it running. Returns the claimed runs as they then are.
 
     Of two workers that claim at once only one can commit, so no run is ever claimed twice.
@@ -87,26 +89,42 @@ def claim(warehouse: Warehouse, worker: str, now: datetime) -> DataFrame:
     return claimed
 
 
-def finish(warehouse: Warehouse, results: DataFrame, now: datetime) -> None:
-    """Record how running runs ended. A failed run keeps its old parameters, and so its old mark.
+def finish(warehouse: Tables, reports: DataFrame) -> DataFrame:
+    """Record how running runs ended, and hand each job the mark of its last success. Returns the finished runs.
 
-    ``results`` has ``job_instance_id``, ``status``, ``affected_row_count`` and ``system_parameter``.
+    A report has ``result_id`` (its arrival), ``job_instance_id``, ``try_num``, ``outcome``, ``row_count``,
+    ``system_parameter`` and ``reported_at``. The first DONE or FAIL on a run's current try counts, so late, repeated
+    and contradicting reports change nothing. A failed run keeps its old parameters, and so its old mark.
     """
-    carried = ("affected_row_count", "system_parameter")
-    ended = results.select(RUN_ID, F.struct("status", *carried).alias("result"))
-    succeeded = F.col("result.status") == "DONE"
+    usable = reports.where(F.col("outcome").isin("DONE", "FAIL"))
+    content = F.struct("result_id", "outcome", "row_count", "system_parameter", "reported_at")
+    firsts = usable.groupBy(RUN_ID, "try_num").agg(F.min_by(content, "result_id").alias("report"))
+
+    report = F.col("report")
+    succeeded = report["outcome"] == "DONE"
+    new_parameter = F.when(succeeded, report["system_parameter"])
+    row_count = F.coalesce(report["row_count"], F.lit(0)).cast("string")
     values = {
-        name: F.when(succeeded, F.col(f"result.{name}").cast("string")).otherwise(F.col(name)) for name in carried
+        "result_id": report["result_id"],
+        "new_parameter": new_parameter,
+        "status": report["outcome"],
+        "time_updated": report["reported_at"],
+        "end_time": F.when(succeeded, report["reported_at"]).otherwise(F.col("end_time")),
+        "affected_row_count": F.when(succeeded, row_count).otherwise(F.col("affected_row_count")),
+        "system_parameter": F.coalesce(new_parameter, "system_parameter"),
     }
     with warehouse.transaction() as change:
-        runs = change.read(RUNS).where(F.col("status") == "RUN").join(ended, RUN_ID)
-        times = dict.fromkeys(["end_time", "time_updated"], F.lit(str(now)))
-        finished = runs.withColumns({"status": F.col("result.status"), **values, **times})
-        change.upsert(RUNS, finished.drop("result"), [RUN_ID])
+        reported = change.read(RUNS).where(F.col("status") == "RUN").join(firsts, [RUN_ID, "try_num"])
+        finished = change.replace("last_finish", reported.withColumns(values).drop("report"))
+        change.upsert(RUNS, conform(finished, change.schema(RUNS)), [RUN_ID])
+        by_job = finished.dropna(subset="new_parameter").groupBy("job_id")
+        marks = by_job.agg(F.max_by("new_parameter", "result_id").alias("system_parameter"))
+        change.upsert(JOBS, change.read(JOBS).drop("system_parameter").join(marks, "job_id"), ["job_id"])
+    return finished.drop("new_parameter")
 
 
-def retry_failed(warehouse: Warehouse, max_tries: int = MAX_TRIES) -> DataFrame:
-    """Set failed runs waiting again, and return all that had failed with the ``action`` taken.
+def retry_failed(warehouse: Tables, max_tries: int = MAX_TRIES) -> DataFrame:
+    """Set failed runs waiting again, without their locks, and return all that had failed with the ``action`` taken.
 
     After ``max_tries`` the incremental load itself is suspect, so a table that is not large gets one full load.
     """
@@ -126,10 +144,12 @@ def retry_failed(warehouse: Warehouse, max_tries: int = MAX_TRIES) -> DataFrame:
     with warehouse.transaction() as change:
         failed = change.read(RUNS).where(has_failed)
         change.update(RUNS, has_failed & (action != "give_up"), values)
+        if change.has(LOCKS):
+            change.delete_keys(LOCKS, failed.where(action != "give_up"), [RUN_ID])
     return failed.withColumns({"action": action, **values})
 
 
-def archive_done(warehouse: Warehouse) -> None:
+def archive_done(warehouse: Tables) -> None:
     """Move the runs that are done to the archive, and drop their locks."""
     is_done = F.col("status") == "DONE"
     with warehouse.transaction() as change:
@@ -139,6 +159,20 @@ def archive_done(warehouse: Warehouse) -> None:
             change.delete_keys(LOCKS, moved, [RUN_ID])
 
 
+def take_all_steps(warehouse: Warehouse, reports: DataFrame, worker: str, now: datetime) -> DataFrame:
+    """Finish, retry, dispatch, claim and archive, each on what the step before stored. Returns the added runs.
+
+    All five are one commit, so a stop in between leaves nothing half done.
+    """
+    with warehouse.transaction() as change:
+        finish(change, reports)
+        retry_failed(change)
+        added = dispatch(change, now)
+        claim(change, worker, now)
+        archive_done(change)
+    return added
+
+
 def all_runs(warehouse: Warehouse) -> DataFrame:
     """The :func:`run_history` as of one commit, with whether each run ``has_lock``."""
     tables = warehouse.snapshot()

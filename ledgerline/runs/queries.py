@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.arguments import argument_value, unpack_arguments
+from ledgerline.functions.values import is_true
+from ledgerline.operators.schemas import union_all
+from ledgerline.plans.replication_jobs import replication_jobs
 from ledgerline.runs import JOBS, RUN_ID, RUNS, definitions, lifecycle, monitor
 from ledgerline.sources.tables import load_table, working_copy
 
@@ -28,6 +31,35 @@ def claim_ready_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def finish_claimed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the workers' reports, and show every run that was running with its job's parameters afterwards."""
+    warehouse = working_copy(spark, data_dir, JOBS, RUNS)
+    finished = lifecycle.finish(warehouse, load_table(spark, data_dir, "run_results"))
+    runs = union_all([finished, warehouse.read(RUNS).where(F.col("status") == "RUN")])
+    jobs = warehouse.read(JOBS).select("job_id", F.col("system_parameter").alias("job_parameter"))
+    shown = ["result_id", "status", "end_time", "time_updated", "affected_row_count", "system_parameter"]
+    return runs.join(jobs, "job_id", "left").select(RUN_ID, "job_id", *shown, "job_parameter")
+
+
+def run_scheduler_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish, retry, dispatch, claim and archive in one commit, and show every run afterwards."""
+    warehouse = working_copy(spark, data_dir, JOBS, RUNS)
+    added = lifecycle.take_all_steps(warehouse, load_table(spark, data_dir, "run_results"), "worker_0", AS_OF)
+    is_added = is_true(F.col(RUN_ID) >= F.lit(added.agg(F.min(RUN_ID)).first()[0]))
+    origin = F.when(is_added, F.col("job_id")).otherwise(F.col(RUN_ID))
+    return lifecycle.run_history(warehouse.snapshot()).select(
+        is_added.alias("added"), origin.alias("origin_id"), RUN_ID, "job_id", "status", "try_num", "stored_in"
+    )
+
+
+def register_generated_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter a replication job for each source table that has none yet, and show the new jobs."""
+    generated = replication_jobs(load_table(spark, data_dir, "column_catalog"), "source", "warehouse")
+    added = definitions.register_replication_jobs(working_copy(spark, data_dir, JOBS), generated)
+    placed = ["region_code", "job_name", "schedule_id", "priority_value", "server_node", "hold_flag"]
+    return added.select("tbl_name", "job_id", *placed, "job_type", "job_command", "job_argument", "system_parameter")
+
+
 def retry_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart, escalate or give up each failed run, and show it as it is afterwards."""
     failed = lifecycle.retry_failed(working_copy(spark, data_dir, RUNS))

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Rows of a few numbers each that may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app_name: str = "ledgerline", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,6 +66,20 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialise` as a compressed table, whose size Spark knows and whose columns it can skip."""
+    spark = frame.sparkSession
+    folder = work_folder(spark, purpose)
+    with _releasing_shuffles(spark):
+        frame.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Mark a stored frame of fixed-width rows for broadcast if it has few; otherwise its join is shuffled."""
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while several outputs are written from it. Lost blocks are recomputed."""
@@ -84,3 +102,16 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of a write when it ends, not at some later garbage collection."""
+    if spark.conf.get(RELEASE_SHUFFLES, "false") == "true":
+        yield
+        return
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(RELEASE_SHUFFLES)

@@ -1,10 +1,14 @@
 """Small operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
 import json
+import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +45,33 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of :func:`names_matching`, without fetching the others."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location) or ()
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
+def files_matching(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """Path and modification time, in milliseconds, of each file that fits a glob pattern or lies below a match."""
+    system, location = _locate(spark, pattern)
+    waiting = list(system.globStatus(location) or ())
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting += system.listStatus(status.getPath())
+        else:
+            yield status.getPath().toString(), status.getModificationTime()
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a :func:`qualified` path, for use inside a task."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), posixpath.normpath(rest)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def move_new(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must not exist yet, so that it appears there complete."""
     system, origin = _locate(spark, source)

@@ -1,33 +1,59 @@
-"""A drop folder as a table with one row per file: ``file_path``, ``modified_at`` and ``file_text``.
+"""A drop folder as a table with one row per file that is not empty: ``file_path``, ``modified_at``, ``file_text``."""
 
-As everywhere in Spark, empty files and names that start with a dot or an underscore are passed over.
-"""
+from itertools import count, takewhile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources import files
+from ledgerline.sources.tables import literal_table
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A file stream ignores files that are this much older than the newest one. By default that is a week.
+ANY_AGE = "36500d"
+# A relative path with a part that Spark's own readers pass over.
+HIDDEN_PATH = r"(\A|/)(\.|_[^/=]*(/|\z))"
 
 
-def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """All files below ``root`` whose name fits ``pattern``, with paths relative to it."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _as_text(reader.load(root), root)
+def read_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All files below ``root``, with paths relative to it."""
+    visible = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return _as_text(visible, root).union(hidden_files(spark, root))
 
 
-def watch_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """:func:`read_folder` as a stream, which opens each file only once however often the job runs."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+def watch_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A stream that opens each file once, however old it is when it arrives. It lacks the :func:`hidden_files`."""
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     return _as_text(reader.schema(BINARY_FILE_SCHEMA).load(root), root)
 
 
+def hidden_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that Spark does not list, because their name or a folder's starts with a dot or an underscore."""
+
+    @F.arrow_udf("binary")
+    def read_files(paths: pa.Array) -> pa.Array:
+        return pa.array(map(_content, paths.to_pylist()), pa.binary())
+
+    levels = takewhile(lambda level: files.count_matching(spark, level), (root + "/*" * depth for depth in count()))
+    found = {entry for level in levels for entry in files.files_matching(spark, f"{level}/[._]*")}
+    listed = literal_table(spark, sorted(found), "path string, millis bigint").select(
+        "path", F.timestamp_millis("millis").alias("modificationTime"), read_files("path").alias("content")
+    )
+    return _as_text(listed, root).where(F.col("file_path").rlike(HIDDEN_PATH) & (F.col("file_text") != ""))
+
+
 def in_subfolder(landing: DataFrame, subfolder: str) -> DataFrame:
     """The files below one folder of the drop folder, at any depth."""
     return landing.where(F.col("file_path").startswith(f"{subfolder}/"))
 
 
+def _content(path: str) -> bytes:
+    system, location = files.arrow_location(path)
+    with system.open_input_file(location) as file:
+        return file.read()
+
+
 def _as_text(found: DataFrame, root: str) -> DataFrame:
     prefix = files.qualified(found.sparkSession, root).rstrip("/") + "/"
     return found.select(

@@ -1,6 +1,5 @@
 """Tables that lie side by side in a folder, as ``<name>.parquet``."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,14 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerline.session import work_folder
-from ledgerline.sources import files
 from ledgerline.sources.warehouse import Warehouse
 
-# Stored bytes from which heavy work keeps another core busy for longer than it takes to start a task.
-BYTES_PER_BUSY_TASK = 128 * 1024
-# Below this size per core, a table may well lie in fewer row groups than there are cores.
-SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -26,18 +19,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load a table whose rows cost far more to work on than to read.
-
-    A small table is dealt out among the cores. A large one has splits enough, and is not shuffled.
-    """
-    table = load_table(spark, data_dir, name)
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(size / BYTES_PER_BUSY_TASK))
-    return table.repartition(tasks) if tasks > 1 and size < cores * SMALL_BYTES_PER_CORE else table
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or results as a table. Going through Arrow, it needs no Python task to be read."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,15 +6,17 @@ its commit has changed nothing. No file is ever modified or deleted, so running
 """
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from ledgerline.functions.values import is_true
+from ledgerline.functions.values import any_of, is_true
 from ledgerline.operators.schemas import conform, union_all, wider_schema
 from ledgerline.session import concurrently
 from ledgerline.sources import files
@@ -22,6 +24,12 @@ from ledgerline.sources import files
 FILE = "_file"
 # Rewriting more files than this, a join's output is sorted again so that each file keeps a narrow span of keys.
 UNSORTED_FILES = 16
+# A table with more folders than this has its small ones merged, so that commits and reads stay short.
+MAX_FOLDERS = 32
+# A lookup of whole-number keys is narrowed to at most so many spans. Finer ones than this would skip nothing more.
+KEY_SPANS = 32
+MIN_SPAN_KEYS = 4096
+COMMIT_ATTEMPTS = 20
 COMMIT_LOCK = threading.Lock()
 
 
@@ -38,6 +46,14 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     retired: list[str] = field(default_factory=list)
 
+    def without(self, folders: list[str]) -> "StoredTable":
+        names = {folder.rpartition("/")[2] for folder in folders}
+        return replace(
+            self,
+            folders=[folder for folder in self.folders if folder not in folders],
+            retired=[path for path in self.retired if _folder_name(path) not in names],
+        )
+
 
 class Snapshot:
     """The tables and the job state of a warehouse as of one commit."""
@@ -55,17 +71,28 @@ class Snapshot:
         return name in self.tables
 
     def schema(self, name: str) -> StructType:
-        if not self.has(name):
-            raise LookupError(f"no table {name!r} in {self.root}")
-        return StructType.fromJson(self.tables[name].schema)
+        return StructType.fromJson(self._table(name).schema)
 
     def read(self, name: str) -> DataFrame:
         return self.read_with_files(name).drop(FILE)
 
     def read_with_files(self, name: str) -> DataFrame:
         """The rows of a table, each with the path of its file in the column ``_file``."""
-        schema = self.schema(name)
-        table = self.tables[name]
+        return self._rows(self._table(name))
+
+    def unseen(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows``, which are read more than once, whose key is not in a table that need not exist yet."""
+        if not self.has(name):
+            return rows
+        return rows.join(_near_keys(self.read(name), rows, keys[0]).select(*keys), list(keys), "left_anti")
+
+    def _table(self, name: str) -> StoredTable:
+        if not self.has(name):
+            raise LookupError(f"no table {name!r} in {self.root}")
+        return self.tables[name]
+
+    def _rows(self, table: StoredTable) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
         groups = [paths for paths in (table.adopted, table.folders) if paths]
         if not groups:
             return conform(self.spark.range(0), schema).withColumn(FILE, F.lit("")).limit(0)
@@ -73,16 +100,15 @@ class Snapshot:
         rows = union_all(reader.parquet(*paths).withColumn(FILE, F.col("_metadata.file_path")) for paths in groups)
         return rows.where(~_is_in_files(table.retired)) if table.retired else rows
 
-    def unseen(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key is not in a table, which need not exist yet."""
-        if not self.has(name):
-            return rows
-        return rows.join(_in_key_span(self.read(name), rows, keys[0]).select(*keys), list(keys), "left_anti")
-
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It sees its own changes; others see them after the commit."""
 
+    @contextmanager
+    def transaction(self) -> Iterator["Transaction"]:
+        """Itself, so that jobs which each make a commit of their own can also be joined into one."""
+        yield self
+
     def create(self, name: str, schema: StructType) -> None:
         """Make a table empty, with the given columns."""
         self.tables[name] = StoredTable(schema.toNullable().jsonValue())
@@ -109,8 +135,8 @@ class Transaction(Snapshot):
         schema = wider_schema(current, rows.schema)
         if any(old.dataType != new.dataType for old, new in zip(current, schema)):
             self.replace(name, conform(self.read(name), schema))
-        folder = files.new_subfolder(f"{self.root}/tables", name)
-        conform(rows, schema).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        folder = self._write(name, conform(rows, schema), rows_per_file)
+        self._make_room(name, rows_per_file)
         table = self.tables[name]
         self.tables[name] = replace(table, schema=schema.jsonValue(), folders=[*table.folders, folder])
         return self.spark.read.schema(schema).parquet(folder)
@@ -123,6 +149,7 @@ class Transaction(Snapshot):
         """Add all rows of another table. Freshly written files with the same columns are shared, not copied."""
         if not self.has(name):
             self.create(name, self.schema(other))
+        self._make_room(name)
         own = self.tables[name]
         given = self.tables[other]
         is_fresh = not (given.adopted or given.retired or set(given.folders) & set(own.folders))
@@ -144,7 +171,7 @@ class Transaction(Snapshot):
     def delete_keys(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Remove all rows that have the key of one of ``rows``, which are read more than once."""
         unwanted, keys = rows.select(*keys), list(keys)
-        candidates = _in_key_span(self.read_with_files(name), unwanted, keys[0])
+        candidates = _near_keys(self.read_with_files(name), unwanted, keys[0])
         if touched := _files_of(candidates.join(unwanted, keys, "left_semi")):
             kept = self._retire(name, touched).join(unwanted, keys, "left_anti")
             self.append(name, kept.drop(FILE) if len(touched) <= UNSORTED_FILES else _clustered(kept, keys[0]))
@@ -163,12 +190,40 @@ class Transaction(Snapshot):
         """Rewrite a table that many small changes have scattered into one folder, in the order of a key."""
         self.replace(name, _clustered(self.read_with_files(name), key))
 
+    def _write(self, name: str, rows: DataFrame, rows_per_file: int) -> str:
+        folder = files.new_subfolder(f"{self.root}/tables", name)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        return folder
+
     def _retire(self, name: str, paths: list[str]) -> DataFrame:
         """Take files out of a table, and return their rows to be written anew. Its other files stay as they are."""
         rows = self.read_with_files(name).where(_is_in_files(paths))
-        self.tables[name] = replace(self.tables[name], retired=self.tables[name].retired + paths)
+        table = replace(self.tables[name], retired=self.tables[name].retired + paths)
+        touched, retired = set(map(_folder_name, paths)), Counter(map(_folder_name, table.retired))
+        spent = [
+            folder
+            for folder in table.folders
+            if (label := folder.rpartition("/")[2]) in touched
+            and retired[label] == files.count_matching(self.spark, f"{folder}/*.parquet")
+        ]
+        self.tables[name] = table.without(spent)
         return rows
 
+    def _make_room(self, name: str, rows_per_file: int = 0) -> None:
+        """Merge the smallest folders of a table that has too many.
+
+        A folder takes part only if the smaller ones together are as large, so a row is rewritten only a few times.
+        """
+        table = self.tables[name]
+        if len(table.folders) < MAX_FOLDERS:
+            return
+        sizes, folders = zip(*sorted((files.size_in_bytes(self.spark, folder), folder) for folder in table.folders))
+        outweighed = (place for place, total in enumerate(accumulate(sizes)) if total >= 2 * sizes[place])
+        small = list(folders[: max(outweighed, default=1) + 1])
+        rows = self._rows(replace(table, adopted=[], folders=small)).drop(FILE)
+        rest = table.without(small)
+        self.tables[name] = replace(rest, folders=[*rest.folders, self._write(name, rows, rows_per_file)])
+
 
 class Warehouse:
     """A folder of tables.
@@ -180,9 +235,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._version_seen = 0
 
     def snapshot(self) -> Snapshot:
-        version = files.count_matching(self.spark, f"{self.root}/commits/*.json")
+        version = self._latest_version()
         content = files.read_json(self.spark, self._commit_path(version)) if version else {}
         tables = {name: StoredTable(**entry) for name, entry in content.get("tables", {}).items()}
         return Snapshot(self.spark, self.root, version, tables, content.get("state", {}))
@@ -221,12 +277,26 @@ class Warehouse:
             return
         latest = start
         with COMMIT_LOCK:
-            while not self._try_commit(latest, tables, state):
+            for _ in range(COMMIT_ATTEMPTS):
+                if self._try_commit(latest, tables, state):
+                    return
                 latest = self.snapshot()
                 clashes = _differences(latest.tables, start.tables).keys() & (change.used | tables.keys())
                 clashes |= _differences(latest.state, start.state).keys() & state.keys()
                 if clashes:
                     raise ConcurrentChange(f"changed by another job: {sorted(clashes)}")
+        raise ConcurrentChange(f"other jobs committed first {COMMIT_ATTEMPTS} times")
+
+    def _latest_version(self) -> int:
+        """The highest commit number. Once it is known, the log is followed from there and not listed again."""
+        version = self._version_seen
+        if not files.exists(self.spark, self._commit_path(version)):
+            newest = files.last_name_matching(self.spark, f"{self.root}/commits/*.json")
+            version = int(newest.removesuffix(".json")) if newest else 0
+        while files.exists(self.spark, self._commit_path(version + 1)):
+            version += 1
+        self._version_seen = version
+        return version
 
     def _try_commit(self, latest: Snapshot, tables: dict, state: dict) -> bool:
         entries = {name: asdict(table) for name, table in (latest.tables | tables).items()}
@@ -250,6 +320,10 @@ def _files_of(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(FILE).distinct().collect()]
 
 
+def _folder_name(file: str) -> str:
+    return file.split("/")[-2]
+
+
 def _is_in_files(paths: Sequence[str]) -> Column:
     # One expression instead of one call into the JVM per path. Paths are URL-encoded and hold no backslash.
     return F.expr(f"{FILE} in (" + ",".join("'" + path.replace("'", "\\'") + "'" for path in paths) + ")")
@@ -260,7 +334,16 @@ def _clustered(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartitionByRange(key, FILE).sortWithinPartitions(key).drop(FILE)
 
 
-def _in_key_span(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Narrow a table to the span of keys in ``rows``, so that Parquet statistics skip everything outside it."""
-    span = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    return table.where(F.col(key).between(*(F.lit(bound).cast(rows.schema[key].dataType) for bound in span)))
+def _near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Narrow a table to the spans of keys in ``rows``, so that Parquet statistics skip everything outside them.
+
+    Whole numbers are divided into several spans, so that one old key does not reopen all files since.
+    """
+    kind = rows.schema[key].dataType
+    bounds = F.min(key).cast("string"), F.max(key).cast("string")
+    spans = rows.agg(*bounds).dropna().collect()
+    if spans and isinstance(kind, IntegralType) and (reach := int(spans[0][1]) - int(spans[0][0])) > MIN_SPAN_KEYS:
+        width = max(reach // (KEY_SPANS - 1) + 1, MIN_SPAN_KEYS)
+        blocks = rows.groupBy(F.call_function("div", F.col(key), F.lit(width))).agg(*bounds).dropna()
+        spans = [(low, high) for _, low, high in blocks.collect()]
+    return table.where(any_of(F.col(key).between(*(F.lit(bound).cast(kind) for bound in span)) for span in spans))

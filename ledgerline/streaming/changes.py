@@ -2,7 +2,7 @@
 
 Messages may come late or twice, without any bound on how late. The consumers here therefore recognise a repeat
 in a stored table instead of in state under a watermark. Log positions rise over time, so that lookup reads only
-the few files that overlap the batch.
+the few files around the batch's own positions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +57,7 @@ def log_capture(warehouse: Warehouse, table: str, messages_per_file: int = MESSA
     """Append each message once, unparsed, to a log of rolling files."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(table, _first_arrivals(change, table, batch).sortWithinPartitions("lsn"), messages_per_file)
+        change.append(table, first_arrivals(change, table, batch).sortWithinPartitions("lsn"), messages_per_file)
 
     return Consumer(warehouse, table, apply)
 
@@ -66,7 +66,7 @@ def change_decoder(warehouse: Warehouse, table: str, key: str = "id") -> Consume
     """Append each change once to ``table``, and each unreadable message once to ``<table>_quarantine``."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        decoded = materialise(decode(_first_arrivals(change, f"{table}_seen", batch)))
+        decoded = materialise(decode(first_arrivals(change, f"{table}_seen", batch)))
         changes = decoded.dropna(subset="change_no").withColumn("row_id", changed_key(key)).drop("unreadable_payload")
         unreadable = decoded.select("lsn", "committed_at", "unreadable_payload").dropna(subset="unreadable_payload")
         seen = decoded.where(F.coalesce("change_no", F.lit(1)) == 1).select("lsn")
@@ -80,7 +80,7 @@ def kind_counter(warehouse: Warehouse, table: str) -> Consumer:
     groups = ["table_name", "kind"]
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        decoded = decode(_first_arrivals(change, f"{table}_by_message", batch))
+        decoded = decode(first_arrivals(change, f"{table}_by_message", batch))
         by_message = decoded.groupBy("lsn", *groups).agg(F.count("*").alias("changes"))
         tallies = change.append(f"{table}_by_message", by_message)
         counted = tallies.where(F.col("kind").isin(*ROW_KINDS) & F.col("table_name").isNotNull())
@@ -93,8 +93,9 @@ def kind_counter(warehouse: Warehouse, table: str) -> Consumer:
     return Consumer(warehouse, table, apply)
 
 
-def _first_arrivals(change: Transaction, seen: str, batch: DataFrame) -> DataFrame:
-    return change.unseen(seen, batch.dropDuplicates(["lsn"]), ["lsn"])
+def first_arrivals(change: Transaction, seen: str, batch: DataFrame) -> DataFrame:
+    """Each message of a batch once, unless its ``lsn`` is in the table ``seen``."""
+    return change.unseen(seen, batch, ["lsn"]).dropDuplicates(["lsn"])
 
 
 def _paired(names: str, values: str, name: str) -> Column:

@@ -4,39 +4,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.latest import latest_row, newer_than
-from ledgerline.session import materialise
-from ledgerline.sources.warehouse import Transaction, Warehouse
-from ledgerline.streaming.changes import ENTRY_FIELDS, ROW_KINDS, changed_key, decode, new_value
+from ledgerline.operators.latest import latest_row
+from ledgerline.session import stored
+from ledgerline.sources.warehouse import Snapshot, Transaction, Warehouse
+from ledgerline.streaming.changes import ENTRY_FIELDS, ROW_KINDS, changed_key, decode, first_arrivals, new_value
 from ledgerline.streaming.consumer import Consumer
 
 POSITION = ["lsn", "change_no"]
 
 
-def table_mirror(warehouse: Warehouse, table: str, source_table: str, key: str = "id") -> Consumer:
-    """Apply the changes of ``source_table`` to the existing ``table``, in log order whatever their arrival.
+class Mirror:
+    """The existing ``table`` with the changes of ``source_table`` applied in log order, whatever their arrival.
 
-    ``<table>_applied`` remembers the position of every applied change, deletes included, so that an older change
-    can neither undo a newer one nor revive a row. What cannot be read goes to ``<table>_quarantine``. A batch
-    rewrites only the files that hold its keys.
+    A batch costs as much as it has changes: they are appended to ``<table>_applied``, and what cannot be read also
+    to ``<table>_quarantine``. :meth:`read` lays them over the table, and :meth:`fold` now and then writes them into
+    it. Folded changes stay in the log, so that an older change can neither undo a newer one nor revive a row.
     """
-    schema = warehouse.snapshot().schema(table)
-    applied = f"{table}_applied"
-    quarantine = f"{table}_quarantine"
-
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        changes = materialise(_typed_changes(batch.dropDuplicates(["lsn"]), source_table, schema, key))
-        faulty = changes.where(F.col("key").isNull()).select(*POSITION, "unreadable")
-        newest = latest_row(changes.dropna(subset="key").drop("unreadable"), ["key"], POSITION)
-        if change.has(applied):
-            is_recent = F.col("lsn") >= F.lit(changes.agg(F.min("lsn")).first()[0])
-            faulty = faulty.join(change.read(quarantine).where(is_recent), "lsn", "left_anti")
-            newest = newer_than(newest, change.read(applied).where(is_recent), "key", POSITION)
-        news, _ = change.append_each({applied: newest, quarantine: faulty})
-        change.delete_keys(table, news.select(F.col("key").alias(key)), [key])
-        change.append(table, news.dropna(subset="row").select("row.*"))
-
-    return Consumer(warehouse, f"mirror_{table}", apply)
+
+    def __init__(self, warehouse: Warehouse, table: str, source_table: str, key: str = "id"):
+        self.warehouse = warehouse
+        self.table = table
+        self.source_table = source_table
+        self.key = key
+        self.schema = warehouse.snapshot().schema(table)
+        self.applied = f"{table}_applied"
+        self.unfolded = f"{table}_unfolded"
+        self.quarantine = f"{table}_quarantine"
+
+    def consumer(self) -> Consumer:
+        return Consumer(self.warehouse, f"mirror_{self.table}", self._apply)
+
+    def read(self) -> DataFrame:
+        """The current rows, as of one commit. The table is shuffled only if very many keys wait to be folded."""
+        tables = self.warehouse.snapshot()
+        rows = tables.read(self.table)
+        if not tables.has(self.unfolded):
+            return rows
+        changed = tables.read(self.unfolded).select("key")
+        untouched = rows.join(changed, rows[self.key] == changed["key"], "left_anti")
+        return untouched.unionByName(self._newest(tables).dropna(subset="row").select("row.*"))
+
+    def fold(self) -> None:
+        """Make the table itself current, rewriting the files that hold a changed key."""
+        with self.warehouse.transaction() as change:
+            if change.has(self.unfolded) and not change.read(self.unfolded).isEmpty():
+                newest = stored(self._newest(change), "newest-changes")
+                change.delete_keys(self.table, newest.select(F.col("key").alias(self.key)), [self.key])
+                change.append(self.table, newest.dropna(subset="row").select("row.*"))
+                change.create(self.unfolded, change.schema(self.unfolded))
+
+    def _apply(self, change: Transaction, batch: DataFrame) -> None:
+        messages, last_batch = first_arrivals(change, self.applied, batch), f"{self.table}_last_batch"
+        changes = change.replace(last_batch, _typed_changes(messages, self.source_table, self.schema, self.key))
+        change.append(self.quarantine, changes.where(F.col("key").isNull()).select(*POSITION, "unreadable"))
+        for log in (self.applied, self.unfolded):
+            change.append_table(log, last_batch)
+
+    def _newest(self, tables: Snapshot) -> DataFrame:
+        """The last change, folded or not, of each key that has an unfolded one."""
+        unfolded = tables.read(self.unfolded).dropna(subset="key")
+        since = tables.read(self.applied).where(F.col("lsn") >= F.lit(unfolded.agg(F.min("lsn")).first()[0]))
+        return latest_row(since.drop("unreadable").join(unfolded, "key", "left_semi"), ["key"], POSITION)
 
 
 def _typed_changes(messages: DataFrame, source_table: str, schema: StructType, key: str) -> DataFrame:

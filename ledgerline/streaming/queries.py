@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from ledgerline.feeds.responses import load_responses
 from ledgerline.functions.values import repeatable_draw
 from ledgerline.session import work_folder
-from ledgerline.sources.tables import load_spread, load_table, working_copy, working_warehouse
+from ledgerline.sources.tables import load_table, working_copy, working_warehouse
 from ledgerline.sources.warehouse import FILE
 from ledgerline.streaming.changes import change_decoder, kind_counter, log_capture
 from ledgerline.streaming.consumer import Consumer, appender
-from ledgerline.streaming.mirror import table_mirror
+from ledgerline.streaming.mirror import Mirror
 from ledgerline.streaming.prices import price_watcher
 from ledgerline.streaming.topics import from_messages, open_topic, replay, to_messages
 
@@ -22,9 +22,9 @@ EVENT_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type st
 
 def change_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the trips forward through the change feed, and return the copy."""
-    warehouse = working_copy(spark, data_dir, "trips")
-    _play(load_table(spark, data_dir, "change_feed"), table_mirror(warehouse, "trips", "trips"), deliveries=3)
-    return warehouse.read("trips")
+    mirror = Mirror(working_copy(spark, data_dir, "trips"), "trips", "trips")
+    _play(load_table(spark, data_dir, "change_feed"), mirror.consumer(), deliveries=3)
+    return mirror.read()
 
 
 def capture_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def count_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the events through a topic as JSON messages, in two lots, and return what its consumer stored."""
-    events = load_spread(spark, data_dir, "events")
+    events = load_table(spark, data_dir, "events")
     warehouse = working_warehouse(spark)
     topic = open_topic({"path": work_folder(spark, "topic")})
     is_early = repeatable_draw(F.col("event_id"), seed=0) < 0.5

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from ledgerline.functions.documents import EXACT_JSON
 from ledgerline.session import work_folder
 from ledgerline.sources import files
+from ledgerline.sources.landing import ANY_AGE
 
 # A backlog is worked off in micro-batches of about this size, each committed on its own.
 BYTES_PER_BATCH = 256 * 2**30
@@ -82,7 +83,7 @@ def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
 def folder_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below a folder."""
     files.make_folder(spark, folder)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": "36500d"}
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": ANY_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

@@ -10,6 +10,7 @@ from ledgerline.session import concurrently
 from ledgerline.sources.systems import System
 from ledgerline.sources.tables import literal_table
 from ledgerline.sources.warehouse import Warehouse
+from ledgerline.validation.catalogs import one_sided_tables
 
 INVENTORY_SCHEMA = (
     "table_name string, table_exists boolean, row_count bigint, "
@@ -49,6 +50,13 @@ def shard_counts(system_name: str, shards: DataFrame) -> DataFrame:
     return counts.select(F.lit(system_name).alias("system_name"), "*")
 
 
+def count_orphans(catalog: DataFrame, counts: DataFrame, source: str, target: str) -> DataFrame:
+    """The ``row_count`` of each table that the catalogue lists only for the target; 0 where ``counts`` has none."""
+    orphans = one_sided_tables(catalog, source, target).where(F.col("only_in") == target).select("tbl_name")
+    counted = counts.where(F.col("system_name") == target).select(F.col("table_name").alias("tbl_name"), "row_count")
+    return orphans.join(counted, "tbl_name", "left").fillna({"row_count": 0})
+
+
 def count_report(counts: DataFrame, source: str, target: str) -> DataFrame:
     """The tables that both systems have, with the difference of their counts and a summary on every row."""
     paired = counts.groupBy("table_name").agg(

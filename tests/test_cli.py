@@ -46,3 +46,20 @@ def test_findings_and_wrong_use_show_in_the_exit_status(command, capsys):
     with pytest.raises(SystemExit, match="2"):
         command("show", "elsewhere.trips")
     assert "elsewhere" in capsys.readouterr().err
+
+
+def test_a_table_is_appended_and_compacted(command, warehouse):
+    assert [command("append", "source.trips", "copy") for _ in range(2)] + [command("compact", "copy")] == [0, 0, 0]
+    assert (warehouse.read("copy").columns, warehouse.read("copy").count()) == (["id", "note", "time_created"], 10)
+    assert len(warehouse.snapshot().tables["copy"].folders) == 1
+
+
+def test_jobs_are_registered_run_and_checked(command, warehouse, data_dir):
+    names = ("job_defs", "job_runs", "run_results", "column_catalog")
+    jobs = warehouse.adopt(**{name: f"{data_dir}/{name}.parquet" for name in names}).read("job_defs")
+    assert command("register", "warehouse.column_catalog") == 0
+    assert command("runs", "all", "--reports", "warehouse.run_results") == 0
+    assert warehouse.read("job_defs").count() > jobs.count() and warehouse.read("job_runs_archive").count() > 0
+    assert command("stored-gates", "source") == 1
+    with pytest.raises(SystemExit, match="2"):
+        command("runs", "finish")

@@ -48,6 +48,11 @@ def test_fixed_decimals_round_the_number_as_written(table):
         "-1e-20": "0.0000000000",
         "12345678901234567890.5": "12345678901234567890.5000000000",
         "1e30": "1" + "0" * 30 + ".0000000000",
+        "12345678901234567890123456789.5": "12345678901234567890123456789.5000000000",
+        "-" + "9" * 40 + ".99999999995": "-1" + "0" * 40 + ".0000000000",
+        "0.0" + "1" * 40 + "25E+32": "1" * 31 + ".1111111113",
+        "7e400": "7" + "0" * 400 + ".0000000000",
+        "0e99": "0.0000000000",
         None: None,
     }
     assert_maps(table, numbers.fixed_decimals, cases)

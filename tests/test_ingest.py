@@ -1,15 +1,21 @@
 import csv
 import json
+import os
 import re
+import time
 from collections import defaultdict
 
 import pytest
 import yaml
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerline.functions.oversized import written_elements
 from ledgerline.ingest import formats, queries
 from ledgerline.ingest.json_files import JsonIngest, text_width
 from ledgerline.ingest.typed_load import RejectedRow, load_declared_fields, load_with_rejects
+from ledgerline.operators import reshape
 from ledgerline.sources.landing import read_folder, watch_folder
 from tests.support import (
     LANDING,
@@ -156,6 +162,68 @@ def test_a_real_folder_is_ingested_as_it_fills(spark, warehouse, tmp_path):
     assert rows(ingest.cells()) == [("01/batch 1.json", 1, "month", "01"), ("02/batch 1.json", 1, "month", "02")]
 
 
+def test_late_and_hidden_files_are_loaded_once(spark, warehouse, tmp_path):
+    ingest, root = JsonIngest(warehouse, "t"), tmp_path / "drop"
+    (root / ".staging" / "a b").mkdir(parents=True)
+    names = ["first.json", "month old.json", "_under.json", "_a=1.json", ".staging/a b/deep.json"]
+    for name in names:
+        (root / name).write_text('[{"k": 1}]')
+        if name == "first.json":
+            ingest.load_folder(str(root))
+    os.utime(root / "month old.json", (time.time() - 30 * 86_400,) * 2)
+    for _ in range(2):
+        ingest.load_folder(str(root))
+    expected = [(name,) for name in sorted(names)]
+    assert rows(ingest.cells(), "file_path") == rows(read_folder(spark, str(root)), "file_path") == expected
+
+
+def test_valid_json_beyond_the_parsers_limits_is_loaded(warehouse, table):
+    long, deep = "x" * 21_000_000, "[" * 1100 + "1" + "]" * 1100
+    texts = {
+        "long": f'[{{"a": "\\n{long}"}}, {{"a": 1.50}}]',
+        "deep": f'[{{"a": {deep}}}, {deep}, {{"a": {"7" * 2000}}}, {{"{"k" * 60_000}": 1}}]',
+        "cut": f'[{{"a": {deep}}}',
+    }
+    landing = table(LANDING, *((name, day(1), text) for name, text in texts.items()))
+    ingest = JsonIngest(warehouse, "t")
+    ingest.load(landing)
+    sizes = ingest.cells().select("file_path", "record_no", F.length("cell_value"))
+    assert rows(sizes) == [("deep", 3, 2000), ("long", 1, 21_000_001), ("long", 2, 4)]
+    reasons = ["unreadable_file", "nested_value", "not_an_object", "key_too_long"]
+    assert [row[-1] for row in rows(warehouse.read("t_rejects"), "file_path", "record_no", "reason")] == reasons
+
+    flat = reshape.flatten_json(landing, "file_text").groupBy("file_path")
+    assert rows(flat.agg(F.count("*"), F.max(F.length("text_value")))) == [("deep", 7, 60_000), ("long", 4, 21_000_001)]
+    assert rows(formats.detect_formats(landing), "file_format") == [(None,), ("json",), ("json",)]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"[[]]{},, ", '"a":', '"\\""', '"\\x"', "1", "01", "null", '{"b": [2]}'])).map("".join))
+def test_the_unlimited_reader_agrees_with_the_json_module(inner):
+    elements = written_elements(f"[{inner}]")
+    assert (None if elements is None else list(map(parsed, elements))) == parsed(f"[{inner}]")
+
+
+def test_a_file_with_endless_keys_loads_beside_the_others(warehouse, table, monkeypatch):
+    monkeypatch.setattr(reshape, "MAX_COLUMNS", 20)
+    ingest, wide = JsonIngest(warehouse, "t"), {f"id{number}": str(number) for number in range(10_001)}
+    ingest.load(table(LANDING, ("a", day(1), '[{"x": 1}, {"x": 2}]'), ("wide", day(1), json.dumps([wide]))))
+    ingest.load(table(LANDING, ("b", day(1), '[{"x": 3, "y": 4}]')))
+    others = [("a", 1, "x", "1"), ("a", 2, "x", "2"), ("b", 1, "x", "3"), ("b", 1, "y", "4")]
+    assert_same_rows(ingest.cells(), [*others, *(("wide", 1, *cell) for cell in wide.items())])
+    assert "x" in warehouse.read("t").columns and len(warehouse.read("t").columns) == 23
+
+
+def test_uploads_keep_every_value_as_written(table):
+    texts = [f'{{"price": 1.50, "id": {"9" * 41}, "in": [1.0]}}', "[[1,2.0],3,null]", "a,b\n1,2,3\n4"]
+    records = formats.read_detected(table(LANDING, *((str(number), day(1), text) for number, text in enumerate(texts))))
+    assert [row[-1] for row in rows(records)] == [
+        {"price": "1.50", "id": "9" * 41, "in": "[1.0]"},
+        *({"value": "[1,2.0]"}, {"value": "3"}, {"value": None}),
+        *({"a": "1", "b": "2", "field3": "3"}, {"a": "4", "b": None}),
+    ]
+
+
 def test_formats_are_told_by_content(table):
     files = {
         "a.CSV": (' [{"k": 1}][{"k": "x"}]', "csv", "json", True),

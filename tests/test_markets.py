@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.markets import cards, chains, coins, queries, stocks
-from tests.support import LANDING, RESPONSES, assert_same_rows, day, rows, stored_rows, values
+from tests.support import LANDING, RESPONSES, assert_same_rows, day, plan_of, rows, stored_rows, values
 
 # The failed and malformed answers are made up for the test.
 POLLS = [
@@ -50,6 +50,20 @@ def test_tracking_in_overlapping_parts_stores_everything_once(warehouse, polls):
     assert values(history, "price_text") == ["4.0000000000", "5.0000000000", "6.2600000000"]
 
 
+@pytest.mark.parametrize("runs", [[(1, 2), (3, 4, 5, 6)], [(5,), (1, 3), (2, 4, 6)]])
+def test_any_split_into_runs_gives_the_same_history_and_alerts(warehouse, polls, runs):
+    for run in runs:
+        coins.track_prices(polls.where(F.col("response_id").isin(*run)), warehouse)
+    assert rows(warehouse.read(coins.ALERTS)) == [(day(2), "B", 1, 0), (day(4), "A", 6.26, 5)]
+    assert values(warehouse.read(coins.HISTORY).where("ticker = 'A'"), "price") == [4, 5, 6.26]
+
+
+def test_prices_are_not_shuffled_by_time_alone(warehouse, polls, many_partitions, capsys):
+    coins.track_prices(polls, warehouse)
+    plan = plan_of(coins.price_moves(warehouse.read(coins.HISTORY), warehouse.read(coins.TIMES)), capsys)
+    assert all("ticker" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", plan))
+
+
 def test_polls_without_a_price_are_no_snapshots(polls):
     assert rows(coins.latest_risers(polls)) == [("A", day(4), 6.26, day(2), 5)]
     assert rows(coins.latest_risers(polls.where("response_id >= 4"))) == []
@@ -138,7 +152,7 @@ def test_an_interval_needs_ten_sales(table):
     assert rows(ranges, "athlete", "sale_count", "low", "high") == [("ZOË A", 9, None, None), ("ZOË A", 10, 0.1, 0.1)]
 
 
-@pytest.mark.parametrize("blocks_per_part", [100, 2])
+@pytest.mark.parametrize("blocks_per_part", [100, 6, 2])
 def test_chains_are_the_same_however_they_are_cut(warehouse, table, setting, blocks_per_part):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     entries = [("long" if number % 3 else "short", number, f"é|{number}") for number in range(14)]
@@ -153,15 +167,29 @@ def test_chains_are_the_same_however_they_are_cut(warehouse, table, setting, blo
     frame = table("chain string, sequence bigint, payload string", *reversed(entries))
     blocks = chains.store_chains(frame, warehouse, "chains", blocks_per_part, parts_per_pass=2)
     assert_same_rows(blocks, expected)
-    assert rows(chains.broken_blocks(blocks)) == []
+    assert rows(chains.broken_blocks(blocks, warehouse.read("chains_register"))) == []
 
 
 def test_tampering_shows(warehouse, table):
-    entries = table("chain string, sequence bigint, payload string", *(("a", number, "sale") for number in range(1, 9)))
+    entries = table("chain string, sequence bigint, payload string", *(("a", number, "sale") for number in range(1, 11)))
     blocks = chains.store_chains(entries, warehouse, "chains")
-    # The forgeries are made up for the test: one plain, one with a recomputed hash, and one block removed.
+    # Forgeries made up for the test: one plain, one with a recomputed hash, a block removed and the end cut off.
     forged = blocks.withColumn("payload", F.when(F.col("block_no").isin(2, 4), "forged").otherwise(F.col("payload")))
     rehashed = F.when(F.col("block_no") == 4, F.sha2(F.concat_ws("-", "payload", "previous_hash"), 256))
-    tampered = forged.withColumn("block_hash", F.coalesce(rehashed, "block_hash")).where("block_no <> 7")
-    faults = [(2, "content_changed"), (5, "link_broken"), (8, "predecessor_missing")]
-    assert rows(chains.broken_blocks(tampered), "block_no", "fault") == faults
+    tampered = forged.withColumn("block_hash", F.coalesce(rehashed, "block_hash")).where("block_no not in (7, 9, 10)")
+    findings = [(2, "altered", 2), (5, "unlinked", 5), (7, "missing", 7), (9, "missing", 10)]
+    assert rows(chains.broken_blocks(tampered, warehouse.read("chains_register")).drop("chain")) == findings
+
+
+def test_chains_are_held_against_their_register(table):
+    first = sha256(b"-Genesis Block").hexdigest()
+    blocks = table(
+        "chain int, block_no bigint, payload string, previous_hash string, block_hash string",
+        *[(1, 1, "", "Genesis Block", first)] * 2,
+        (2, 1, "", None, sha256(b"-").hexdigest()),
+        (4, 2**63 - 1, "", "", None),
+    )
+    register = table("chain int, block_count bigint, head_hash string", (1, 1, first), (2, 1, first), (3, 5, ""))
+    assert [row[::2] for row in rows(chains.broken_blocks(blocks, register))] == [
+        (1, "repeated"), (2, "unlinked"), (2, "wrong_head"), (3, "missing"), (4, "altered"), (4, "extra")
+    ]

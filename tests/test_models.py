@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.learning import models, queries, selection, series
+from ledgerline.learning import models, queries, sampling, selection, series
 from ledgerline.learning.clusters import quantise
 from ledgerline.learning.features import Encoding
 from ledgerline.learning.knapsack import best_selection
@@ -68,6 +68,31 @@ def test_selection_handles_several_text_classes(three_classes):
     assert winner.predict(three_classes).where("predicted = label").count() > 270
 
 
+def test_one_of_two_equal_flags_is_dropped(spark):
+    records = spark.range(200, numPartitions=2).selectExpr("id", "id % 2 as flag", "id % 2 as same", "id % 2 as label")
+    winner, _ = selection.select_model(records, ["flag", "same"], "label", "id", [Recipe("decision_tree")])
+    assert winner.problem.encoding.names == ["flag=1"]
+
+
+def test_the_winner_of_the_folds_is_bagged(spark, data_dir, patients):
+    result = queries.tune_and_bag_classifier(spark, data_dir).toPandas()
+    test, train = holdout(result), result[result.split == "train"]
+    assert len(result) == patients.death_event.count() and test.fold_no.isna().all() and test.fold_scores.isna().all()
+    by_fold = [
+        [f1(fold.actual.to_numpy(), scores > 0.5) for scores in np.stack(fold.fold_scores).T]
+        for _, fold in train.groupby("fold_no")
+    ]
+    assert np.shape(by_fold) == (3, 6) and set(result.winner_no) == {np.mean(by_fold, axis=0).argmax() + 1}
+    members = np.stack(result.member_scores)
+    assert len(np.unique(members, axis=1).T) == 5 and np.allclose(members.mean(axis=1), result.score)
+    assert (result.predicted == (result.score > 0.5)).all() and f1(test.actual, test.predicted) >= 0.6
+
+
+def test_bootstrap_samples_have_the_full_size(spark):
+    copies = np.array(values(sampling.with_bootstrap_copies(spark.range(2000), "id", 3), "copies"))
+    assert copies.sum(axis=0).tolist() == [2000] * 3 and (copies == 0).mean() == pytest.approx(1 / np.e, abs=0.03)
+
+
 def test_all_classifiers_meet_the_same_test_records(spark, data_dir, patients):
     result = queries.compare_classifiers(spark, data_dir).toPandas().sort_values("model_rank")
     assert list(result.model_rank) == [1, 2, 3, 4, 5] and result.accuracy.is_monotonic_decreasing

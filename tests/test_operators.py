@@ -89,10 +89,23 @@ def test_keys_become_columns_whatever_they_hold(table):
     assert wide.first().asDict() == {"id": 1, "z": None, "ID_1": "2", "`": None, "a.b": "3"}
 
 
-def test_endless_keys_are_refused(spark):
-    frame = spark.range(reshape.MAX_COLUMNS + 1)
-    with pytest.raises(ValueError, match="more than"):
-        reshape.names_found(frame, F.array(F.col("id").cast("string")))
+def test_the_rarest_of_endless_keys_stay_in_a_map(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "MAX_COLUMNS", 2)
+    wide = reshape.map_to_columns(spark.range(3).selectExpr("map('all', id, string(id), id) as cells"), "cells")
+    assert wide.columns == ["0", "all", reshape.OTHER_CELLS]
+    assert rows(wide) == [(None, 1, {"1": 1}), (None, 2, {"2": 2}), (0, 0, {})]
+
+
+def test_case_does_not_follow_the_locale(spark, table):
+    locales = getattr(spark._jvm, "com.ibm.icu.util.ULocale")
+    before, frame = locales.getDefault(), table("text string", "ÉLI ivan").repartition(2)
+    locales.setDefault(locales("tr"))
+    try:
+        folded = [cleaning.fold_case(frame, case) for case in ("lower", "upper")]
+        assert [values(result, "text") for result in folded] == [["éli ivan"], ["ÉLI IVAN"]]
+        assert folded[0].schema == frame.schema
+    finally:
+        locales.setDefault(before)
 
 
 def test_cleaning_rules_touch_only_text(table):

@@ -198,3 +198,21 @@ def test_pages_are_scraped_once_and_failures_kept(warehouse, table):
     pages = table(PAGES, *((key, f"page {key}", "activity", html) for key, html in enumerate(ODD_PAGES)))
     assert [records.scrape(pages, queries.ACTIVITY, warehouse).count() for _ in range(2)] == [15, 0]
     assert rows(warehouse.read("activity_failures")) == [(key, f"page {key}") for key in range(2, 7)]
+
+
+def test_references_in_links_follow_the_rule_for_attributes(spark, table, folder_of):
+    links = {
+        "/lot?id=1&region=eu&currency=usd": "/lot?id=1&region=eu&currency=usd",
+        "?a&copy=2&notify;": "?a&copy=2&notify;",
+        "?a=1&amp;b=&copy;&copy &#38;&#0000000000065;": "?a=1&b=©© &A",
+        "&#" + "9" * 5000: "\ufffd",
+    }
+    html = "".join(f'<a href="{link}">' for link in links)
+    found = rows(queries.page_links_and_images(spark, folder_of(market_pages=table(PAGES, (1, "", "activity", html)))))
+    assert [row[-1] for row in found] == list(links.values())
+
+
+def test_an_empty_description_and_an_endless_reference_are_read(spark, table, folder_of):
+    html = f"<div><p><img alt='' src=a><img src=b>&#{'1' * 5000};{' $ 1' * 6}</p></div>"
+    cells = queries.page_labelled_cells(spark, folder_of(market_pages=table(PAGES, (1, "", "activity", html))))
+    assert rows(cells, "label", "cell_value") == [("", "a"), ("generic", "\ufffd" + " $ 1" * 6), ("image_url", "b")]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerline.jobs import expected_sql, ready_jobs
 from tests.support import assert_matches_sql, plan_of
@@ -6,8 +7,26 @@ from tests.support import assert_matches_sql, plan_of
 JOBS = ready_jobs()
 
 
+@pytest.fixture
+def explained_writes(spark, monkeypatch):
+    """Print the plan of everything that a job writes or checkpoints on its way to the result."""
+
+    def explain_first(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def explained(self, *arguments, **options):
+            frame_of(self).explain()
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, explained)
+
+    explain_first(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    for method in ("parquet", "csv"):
+        explain_first(DataFrameWriter, method, lambda writer: writer._df)
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if expected_sql(job)])
-def test_job_gives_the_rows_of_its_sql(spark, data_dir, capsys, name):
+def test_job_gives_the_rows_of_its_sql(spark, data_dir, capsys, explained_writes, name):
     result = JOBS[name](spark, data_dir)
     plan = plan_of(result, capsys)
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

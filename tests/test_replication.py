@@ -163,7 +163,7 @@ def test_generated_jobs_can_be_run(spark, warehouse, table, source, folder_of):
 
 def test_history_jobs_together_load_the_table(spark, warehouse, source, folder_of):
     systems = {"source": ParquetFolder(spark, folder_of(trips=source)), "warehouse": warehouse}
-    planned = history_jobs(source, "trips", KeyRanges.covering(source, "id", width=2))
+    planned = history_jobs(source, "trips", KeyRanges.covering(source, "id", width=2), denied=())
     jobs = [Job(*job) for job in rows(planned, "job_name", "job_argument", "system_parameter")]
     assert rows(run_jobs(jobs, systems, warehouse), "status", "checked_rows") == [("DONE", 1), ("DONE", 2)]
     assert rows(warehouse.read("trips")) == rows(source)

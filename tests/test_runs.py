@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.plans.replication_jobs import replication_jobs
 from ledgerline.runs import ARCHIVE, JOBS, LOCKS, RUN_ID, RUNS, definitions, lifecycle, monitor
 from ledgerline.runs.work_queue import WorkQueue
 from tests.support import Stopped, day, rows, stop_at_commit, values
@@ -17,6 +18,10 @@ JOB = {
 }
 TEXTS = ("start_time", "end_time", "job_comment", "affected_row_count", "time_created", "time_updated")
 RUN = {RUN_ID: 1, **JOB, "status": "NEW", "try_num": 0, "ignore_flag": "0", **dict.fromkeys(TEXTS, "")}
+REPORTS = (
+    f"result_id int, {RUN_ID} int, try_num int, outcome string, row_count bigint, system_parameter string, "
+    "reported_at string"
+)
 
 
 @pytest.fixture
@@ -82,12 +87,13 @@ def test_a_third_failure_escalates_small_tables_only(filled):
 
 def test_a_run_from_dispatch_to_archive(filled, table, monkeypatch):
     warehouse = filled([{"schedule_id": "100"}])
-    results = f"{RUN_ID} int, status string, affected_row_count bigint, system_parameter string"
     lifecycle.dispatch(warehouse, day(1))
-    for status in ("FAIL", "DONE"):
+    for attempt, status in enumerate(("FAIL", "DONE"), 1):
         lifecycle.claim(warehouse, "worker", day(1))
-        lifecycle.finish(warehouse, table(results, (1, status, 7, '{"highwatermark": "9"}')), day(2))
+        report = (attempt, 1, attempt, status, 7, '{"highwatermark": "9"}', str(day(2)))
+        lifecycle.finish(warehouse, table(REPORTS, report))
         lifecycle.retry_failed(warehouse)
+        assert warehouse.read(LOCKS).count() == (status == "DONE")
     assert values(definitions.with_high_water_mark(definitions.carry_marks_back(warehouse)), "high_water_mark") == ["9"]
     assert values(monitor.report(warehouse.read(RUNS), "run_time_na"), "duration_s") == [86_400]
 
@@ -102,6 +108,59 @@ def test_a_run_from_dispatch_to_archive(filled, table, monkeypatch):
     assert lifecycle.dispatch(warehouse, day(3)).count() == 0
 
 
+@pytest.mark.parametrize("batch_size", [10, 3])
+def test_the_first_report_on_the_current_try_counts(filled, table, batch_size):
+    warehouse = filled(runs=[*[{"status": "RUN", "try_num": 2, "system_parameter": "old"}] * 4, {"try_num": 2}])
+    reports = [
+        *((1, 1, "DONE", 5, "earlier try"), (1, 2, "done", 5, "misspelt"), (1, 2, "FAIL", 5, "failed")),
+        *((1, 2, "DONE", 5, "too late"), (3, 2, "DONE", 5, "first"), (2, 2, "DONE", 6, "second")),
+        *((4, 2, "DONE", None, None), (5, 2, "DONE", 5, "not running"), (9, 2, "DONE", 5, "unknown")),
+    ]
+    numbered = [(number, *report, "then") for number, report in enumerate(reports)]
+    for start in (*range(0, len(numbered), batch_size), 0):
+        lifecycle.finish(warehouse, table(REPORTS, *numbered[start : start + batch_size]))
+    assert rows(warehouse.read(RUNS), RUN_ID, "status", "end_time", "affected_row_count", "system_parameter") == [
+        (1, "FAIL", "", "", "old"),
+        (2, "DONE", "then", "6", "second"),
+        (3, "DONE", "then", "5", "first"),
+        (4, "DONE", "then", "0", "old"),
+        (5, "NEW", "", "", JOB["system_parameter"]),
+    ]
+    assert rows(warehouse.read(JOBS)) == [tuple((JOB | {"system_parameter": "second"}).values())]
+
+
+def test_a_generated_job_runs_again_from_its_reported_mark(filled, table, monkeypatch):
+    warehouse = filled([{"job_name": "replicate_known", "hold_flag": "1"}])
+    columns = [("zones", "bigint"), ("known", "bigint"), ("odd", "money")]
+    catalog = table(
+        "system_name string, tbl_name string, col_name string, ordinal_position int, data_type string",
+        *(("source", name, "id", 1, kind) for name, kind in columns),
+    )
+    generated = replication_jobs(catalog, "source", "warehouse")
+    added = [rows(definitions.register_replication_jobs(warehouse, generated), "job_id", "tbl_name") for _ in range(2)]
+    assert added == [[(2, "zones")], []]
+    skipped = [("known", "has_a_job"), ("odd", "unmapped_types"), ("zones", "has_a_job")]
+    assert rows(warehouse.read(definitions.SKIPPED_TABLES)) == skipped
+
+    lifecycle.take_all_steps(warehouse, table(REPORTS), "worker", day(1))
+    reports = table(REPORTS, (1, 1, 1, "DONE", 5, '{"highwatermark": "9"}', "then"))
+    stop_at_commit(monkeypatch)
+    with pytest.raises(Stopped):
+        lifecycle.take_all_steps(warehouse, reports, "worker", day(2))
+    lifecycle.take_all_steps(warehouse, reports, "worker", day(2))
+    runs = definitions.with_high_water_mark(lifecycle.all_runs(warehouse))
+    assert rows(runs, RUN_ID, "status", "try_num", "stored_in", "has_lock", "high_water_mark") == [
+        (1, "DONE", 1, "archive", False, "9"), (2, "RUN", 1, "live", True, "9")
+    ]
+
+
+def test_failed_runs_are_labelled_by_their_region(filled):
+    others = [{}, {"region_code": "eu"}, {"job_name": None}, {"region_code": "NA"}, {"status": "FAIL "}]
+    runs = filled(runs=[{"status": "FAIL"} | other for other in others]).read(RUNS)
+    labels = [(1, "Failed NA jobs: load"), (2, "Failed EU jobs: load"), (3, None)]
+    assert rows(monitor.report(runs, "job_failure"), RUN_ID, "job_label") == labels
+
+
 def test_added_jobs_get_new_ids_once(filled, table):
     warehouse = filled()
     generated = table("job_name string, job_argument string", ("load", ""), ("new", "key_col:id"))

@@ -1,6 +1,7 @@
 import gzip
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,12 +11,16 @@ from ledgerline import session
 from ledgerline.sources import files, landing
 from ledgerline.sources.delimited import DelimitedFormat
 from ledgerline.sources.systems import FileFolder, JdbcDatabase, open_systems
-from ledgerline.sources.warehouse import ConcurrentChange
+from ledgerline.sources.warehouse import ConcurrentChange, Warehouse, _near_keys
 from tests.support import AWKWARD_TEXTS, Stopped, assert_same_rows, plan_of, rows, values
 
 PAIRS = "id int, note string"
 
 
+def commit_files(warehouse):
+    return sorted(Path(warehouse.root.removeprefix("file:"), "commits").glob("*.json"))
+
+
 def test_work_goes_to_the_folder_that_the_cluster_names():
     def cluster(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)
@@ -129,7 +134,7 @@ def test_compacting_frees_the_old_folders(warehouse, table):
         for number in range(3):
             change.upsert("a", table(PAIRS, (number, "new"), (9, str(number))), ["id"])
     before = rows(warehouse.read("a"))
-    assert warehouse.unused_folders() == []
+    assert len(warehouse.unused_folders()) == 2
     with warehouse.transaction() as change:
         change.compact("a", "id")
     assert (rows(warehouse.read("a")), len(warehouse.unused_folders())) == (before, 5)
@@ -171,6 +176,42 @@ def test_a_lookup_of_keys_reads_only_their_span(warehouse, table, capsys):
     assert rows(unseen) == [(6,)]
 
 
+def test_one_old_key_does_not_reopen_the_keys_in_between(spark, warehouse, table):
+    with warehouse.transaction() as change:
+        change.replace("a", spark.range(100_000))
+    asked = table("id bigint", 7, 99_998, 99_999, 100_000, None)
+    assert values(_near_keys(warehouse.read("a"), asked, "id"), "id") == [7, 99_998, 99_999]
+    assert values(warehouse.snapshot().unseen("a", asked, ["id"]), "id") == [None, 100_000]
+
+
+def test_a_log_without_its_oldest_commit_is_read_and_written(spark, warehouse, table):
+    def add(to, number):
+        with to.transaction() as change:
+            change.append("a", table("id int", number))
+
+    for number in range(3):
+        add(warehouse, number)
+    min(commit_files(warehouse)).unlink()
+    add(Warehouse(spark, warehouse.root), 3)
+    assert values(warehouse.read("a"), "id") == [0, 1, 2, 3]
+
+
+def test_a_commit_is_not_tried_for_ever(warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "_try_commit", lambda *_: False)
+    with pytest.raises(ConcurrentChange, match="times"), warehouse.transaction() as change:
+        change.state["mark"] = 1
+
+
+def test_commits_stop_growing(warehouse, table, monkeypatch):
+    monkeypatch.setattr("ledgerline.sources.warehouse.MAX_FOLDERS", 4)
+    for number in range(12):
+        with warehouse.transaction() as change:
+            change.upsert("a", table(PAIRS, (number, "new"), (-1, str(number))), ["id"])
+    sizes = [path.stat().st_size for path in commit_files(warehouse)]
+    assert max(sizes[6:]) <= max(sizes[:6])
+    assert rows(warehouse.read("a")) == [(-1, "11"), *((number, "new") for number in range(12))]
+
+
 def test_small_files_are_never_overwritten(spark, tmp_path):
     files.write_json(spark, f"{tmp_path}/a.json", {"é": 1})
     with pytest.raises(FileExistsError):

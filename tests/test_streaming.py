@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerline.streaming import queries
 from ledgerline.streaming.changes import MESSAGE_SCHEMA, change_decoder, kind_counter, log_capture
 from ledgerline.streaming.consumer import appender
-from ledgerline.streaming.mirror import table_mirror
+from ledgerline.streaming.mirror import Mirror
 from ledgerline.streaming.polling import poll
 from ledgerline.streaming.prices import price_watcher
 from ledgerline.streaming.topics import FolderTopic, KafkaTopic, from_messages, open_topic, replay, to_messages
@@ -59,20 +59,39 @@ def deliver(consumer, table, seed):
 def mirror(warehouse, table):
     with warehouse.transaction() as change:
         change.replace("trips", table("id bigint, note string, size int", (1, "old", 0), (2, "old", 0), (4, "old", 0)))
-    return table_mirror(warehouse, "trips", "trips")
+    return Mirror(warehouse, "trips", "trips")
 
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_the_mirror_ends_the_same_in_any_order(warehouse, table, mirror, seed):
-    deliver(mirror, table, seed)
-    assert rows(warehouse.read("trips")) == [(1, "third\n", None), (2, "", 1), (4, "old", 0)]
+    deliver(mirror.consumer(), table, seed)
+    expected = [(1, "third\n", None), (2, "", 1), (4, "old", 0)]
+    assert rows(mirror.read()) == expected
+    mirror.fold()
+    assert rows(warehouse.read("trips")) == rows(mirror.read()) == expected
     assert rows(warehouse.read("trips_quarantine"), "lsn", "change_no") == [(4, 2), (5, None)]
 
 
-def test_a_late_insert_does_not_revive_a_deleted_row(warehouse, table, mirror):
-    mirror.process(table(MESSAGE_SCHEMA, message(9, drop(3), put(1, "newer"))), 0)
-    mirror.process(table(MESSAGE_SCHEMA, FEED[0]), 1)
-    assert rows(warehouse.read("trips"), "id", "note") == [(1, "newer"), (2, "old"), (4, "old")]
+def test_a_late_insert_does_not_revive_a_deleted_row(table, mirror):
+    mirror.consumer().process(table(MESSAGE_SCHEMA, message(9, drop(3), put(1, "newer"))), 0)
+    mirror.fold()
+    mirror.consumer().process(table(MESSAGE_SCHEMA, FEED[0]), 1)
+    assert rows(mirror.read(), "id", "note") == [(1, "newer"), (2, "old"), (4, "old")]
+
+
+def test_scattered_changes_cost_only_their_own_rows(spark, warehouse, table):
+    def rows_written():
+        return spark.read.schema("id bigint").parquet(f"{warehouse.root}/tables/*").count()
+
+    with warehouse.transaction() as change:
+        change.replace("trips", spark.range(10_000, numPartitions=10).selectExpr("id", "'old' as note"))
+    mirror = Mirror(warehouse, "trips", "trips")
+    scattered = [message(key, put(key, "new")) for key in range(5, 10_000, 1000)]
+    mirror.consumer().process(table(MESSAGE_SCHEMA, *scattered), 0)
+    assert rows_written() == 10_010
+    unfolded = rows(mirror.read())
+    mirror.fold()
+    assert rows(warehouse.read("trips")) == unfolded == [(n, "new" if n % 1000 == 5 else "old") for n in range(10_000)]
 
 
 def test_the_log_keeps_each_message_once_in_small_files(warehouse, table):

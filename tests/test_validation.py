@@ -3,7 +3,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.arguments import parse_arguments
 from ledgerline.sources.systems import ParquetFolder
 from ledgerline.validation import catalogs, compare, counts, gates, keys, queries
 from tests.support import day, plan_of, rows, stored_rows, values
@@ -126,15 +125,14 @@ def test_column_verdicts(table, warehouse):
 
 
 def test_threshold_gates_are_strict_and_independent(spark, folder_of):
-    packed = "query_condition:select avg(id) from {t};matching_operator:Less;threshold_value:1.6"
     checks = [
         gates.ThresholdGate("broken", "select nothing from {t}", "equal", 0),
         gates.ThresholdGate("at_the_limit", "select count(*) from {t}", "GREATER", 4),
         gates.ThresholdGate("no_value", "select max(id) from {t} where id < 0", "less", 4),
-        gates.ThresholdGate.from_arguments("from_job", parse_arguments(packed)),
+        gates.ThresholdGate("fraction", "select avg(id) from {t}", "Less", 1.6),
     ]
     results = gates.run_threshold_gates(spark, ParquetFolder(spark, folder_of(t=spark.range(4))), checks)
-    expected = [("at_the_limit", 4, False), ("broken", None, False), ("from_job", 1.5, True), ("no_value", None, False)]
+    expected = [("at_the_limit", 4, False), ("broken", None, False), ("fraction", 1.5, True), ("no_value", None, False)]
     assert rows(results, "check_name", "observed", "passed") == expected
     with pytest.raises(ValueError, match="comparison"):
         gates.ThresholdGate("odd", "select 1", "about", 1)
