@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays
 from ledgerline.llm.arrays import Texts
-from ledgerline.llm.corpus import stored
-from ledgerline.session import task_count
+from ledgerline.session import stored, task_count
 
 DEPTHS = range(2, 7)
 # UTF-8 never uses this byte. It ends every text, and fills the context before a text's start.

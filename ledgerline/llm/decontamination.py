@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays
-from ledgerline.llm.corpus import broadcast_if_small, documents, stored, text_or_empty, with_total_before
+from ledgerline.llm.corpus import documents, text_or_empty, with_total_before
 from ledgerline.llm.qgrams import QGramIndex
+from ledgerline.session import broadcast_if_small, stored
 from ledgerline.sources.tables import literal_table
 
 SPACE = ord(" ")

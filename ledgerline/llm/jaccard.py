@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.corpus import broadcast_if_small, named_documents, one_row_per_id, stored
+from ledgerline.llm.corpus import named_documents, one_row_per_id
 from ledgerline.llm.shingles import Similarity, adaptive_prefixes, shingle_sets
+from ledgerline.session import broadcast_if_small, stored
 
 # A shingle's list is cut into tiles, so that no task compares many more entries than this for one key.
 PAIRS_PER_TILE = 250_000

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays, tokens
 from ledgerline.llm.arrays import Texts
-from ledgerline.llm.corpus import broadcast_if_small, documents, stored, with_total_before
+from ledgerline.llm.corpus import documents, with_total_before
+from ledgerline.session import broadcast_if_small, stored
 
 FEATURES = 256
 DIMENSIONS = 4

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays, burrows_wheeler
 from ledgerline.llm.arrays import Texts
-from ledgerline.llm.corpus import broadcast_if_small, named_documents, stored
-from ledgerline.session import task_count
+from ledgerline.llm.corpus import named_documents
+from ledgerline.session import broadcast_if_small, stored, task_count
 
 MAX_LENGTH = 1000
 MAX_SEGMENT_WINDOWS = 256

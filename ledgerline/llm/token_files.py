@@ -11,7 +11,6 @@ attempt writes under new names and only finished tasks reach the manifest, so a
 files that nobody reads.
 """
 
-import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays, tokens
 from ledgerline.llm.arrays import Texts
-from ledgerline.llm.corpus import documents, stored, with_total_before
-from ledgerline.session import task_count
+from ledgerline.llm.corpus import documents, with_total_before
+from ledgerline.session import stored, task_count
 from ledgerline.sources import files
 
 SHARDS = "shard string, number long, n_docs long, n_tokens long, id_bytes long"
@@ -84,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_shard(path: str, encoded: Iterable[tuple[pa.Array, Texts]], shard_tokens: int) -> tuple[int, int]:
-    system, path = _locate(path)
+    system, path = files.arrow_location(path)
     n_docs = n_tokens = 0
     with (
         system.open_output_stream(f"{path}.tokens") as token_file,
@@ -124,14 +123,6 @@ def _read_shard(folder: str, shard: dict) -> Iterator[pa.RecordBatch]:
 
 def _mapped(path: str, dtype: str) -> np.ndarray:
     """The numbers of a file: mapped into memory if it is mounted, and fetched if it lies in a remote store."""
-    system, path = _locate(path)
+    system, path = files.arrow_location(path)
     with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as file:
         return np.frombuffer(file.read_buffer(), dtype)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop writes it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), posixpath.normpath(rest)
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
