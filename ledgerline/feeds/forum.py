@@ -41,6 +41,6 @@ def export_threads(responses: DataFrame, folder: str) -> DataFrame:
         rows = remove_text(threads(pending), EXPORT_FORMAT.delimiter)
         target = files.new_subfolder(folder, "threads")
         EXPORT_FORMAT.write(rows, target)
-        change.append(EXPORTED, pending.select("response_id"))
-        exports = change.state["exports"] = [*change.state.get("exports", []), target]
+        change.append(EXPORTED, pending.select("response_id", F.lit(target).alias("folder")))
+        exports = [path for (path,) in change.read(EXPORTED).select("folder").distinct().collect()] or [target]
     return EXPORT_FORMAT.read(spark, exports, rows.schema)

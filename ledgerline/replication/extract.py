@@ -49,7 +49,7 @@ class VerifiedExtract:
         ranges = KeyRanges.covering(source, key, width)
         with Warehouse(source.sparkSession, folder).transaction() as change:
             change.replace(PLAN, ranges.plan(source))
-            change.state.update(table=table, waves=[], ranges=asdict(ranges))
+            change.state.update(table=table, ranges=asdict(ranges))
         return folder
 
     def ledger(self) -> DataFrame:
@@ -80,7 +80,7 @@ class VerifiedExtract:
         """Count all files again, so that the next :meth:`run` also redoes ranges that were damaged or lost."""
         ledger = self.ledger()
         with self.warehouse.transaction() as change:
-            for wave in change.state["waves"]:
+            for (wave,) in ledger.select("wave").distinct().toLocalIterator():
                 files.make_folder(change.spark, f"{self.folder}/{wave}")
                 self._check(change, wave, ledger.where(F.col("wave") == wave).select(*RANGE, "table_rows"))
         return self.ledger()
@@ -93,7 +93,6 @@ class VerifiedExtract:
         self.layout.write(parts, folder, partition_by=[PART])
         with self.warehouse.transaction() as change:
             self._check(change, wave, rows.groupBy(*RANGE).agg(F.count("*").alias("table_rows")))
-            change.state["waves"] = [*change.state["waves"], wave]
 
     def _check(self, change: Transaction, wave: str, expected: DataFrame) -> None:
         schema = self.source.withColumn(PART, F.lit("")).schema

@@ -4,13 +4,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ledgerline.functions.documents import EXACT_JSON
 from ledgerline.functions.names import named
 from ledgerline.operators.schemas import columns_of_type
+from ledgerline.operators.totals import with_group_total
+from ledgerline.session import materialise
 
 NESTED = ArrayType | MapType | StructType
 
@@ -84,7 +86,8 @@ class DelimitedFormat:
         with_unfit = StructType([*schema, StructField("_unfit", StringType())])
         records = reader.csv(folder, with_unfit, columnNameOfCorruptRecord="_unfit")
         placed = records.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()})
-        numbered = placed.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy("_place")))
+        started = with_group_total(materialise(placed), ["_file"], "_first", F.min, F.col("_place"), spread_by="_place")
+        numbered = started.withColumn("_place", F.col("_place") - F.col("_first") + 1).drop("_first")
         refusal = F.raise_error(F.format_string("unfit record in %s: %s", "_file", "_unfit")) if strict else False
         is_kept = F.when(F.col("_place") <= self.header_lines, False).when(F.isnull("_unfit"), True).otherwise(refusal)
         return numbered.where(is_kept).drop("_unfit", "_file", "_place")

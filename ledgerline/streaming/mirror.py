@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.operators.latest import latest_row
-from ledgerline.session import stored
+from ledgerline.session import broadcast_if_small, stored
 from ledgerline.sources.warehouse import Snapshot, Transaction, Warehouse
 from ledgerline.streaming.changes import ENTRY_FIELDS, ROW_KINDS, changed_key, decode, first_arrivals, new_value
 from ledgerline.streaming.consumer import Consumer
@@ -40,7 +40,7 @@ class Mirror:
         rows = tables.read(self.table)
         if not tables.has(self.unfolded):
             return rows
-        changed = tables.read(self.unfolded).select("key")
+        changed = broadcast_if_small(tables.read(self.unfolded).select("key"))
         untouched = rows.join(changed, rows[self.key] == changed["key"], "left_anti")
         return untouched.unionByName(self._newest(tables).dropna(subset="row").select("row.*"))
 

@@ -50,7 +50,8 @@ def test_mark_candidates_show_how_far_the_replica_is_behind(spark, table, folder
 def test_generated_history_jobs_leave_the_phone_numbers_behind(spark, table, folder_of, warehouse):
     folder = trips_and_replica(table, folder_of)
     planned = rows(JOBS["generate_history_jobs"](spark, folder), "job_name", "job_argument", "system_parameter")
-    run_jobs([Job(*job) for job in planned], {"source": ParquetFolder(spark, folder), "warehouse": warehouse}, warehouse)
+    systems = {"source": ParquetFolder(spark, folder), "warehouse": warehouse}
+    run_jobs([Job(*job) for job in planned], systems, warehouse)
     assert rows(warehouse.read("trips")) == [(1, APRIL, None), (2, APRIL, JUNE), (3, MAY, None)]
 
 

@@ -37,6 +37,7 @@ ODD_DOCUMENTS = (
     '{"z": [[], {"y": "a:", "x" : ":"}], "a": null, "z": false}',
     *("", " ", "[]", "[][]", "[] []", '[{"a": 1}', '[{"a": 01}]', "[{'a': 1}]", '"text"', "7"),
 )
+JSON_SCRAPS = (*"[[]]{},, ", '"a":', '"\\""', '"\\x"', "1", "01", "null", '{"b": [2]}')
 
 
 class Pairs(list):
@@ -198,7 +199,7 @@ def test_valid_json_beyond_the_parsers_limits_is_loaded(warehouse, table):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"[[]]{},, ", '"a":', '"\\""', '"\\x"', "1", "01", "null", '{"b": [2]}'])).map("".join))
+@given(st.lists(st.sampled_from(JSON_SCRAPS)).map("".join))
 def test_the_unlimited_reader_agrees_with_the_json_module(inner):
     elements = written_elements(f"[{inner}]")
     assert (None if elements is None else list(map(parsed, elements))) == parsed(f"[{inner}]")

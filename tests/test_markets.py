@@ -171,7 +171,7 @@ def test_chains_are_the_same_however_they_are_cut(warehouse, table, setting, blo
 
 
 def test_tampering_shows(warehouse, table):
-    entries = table("chain string, sequence bigint, payload string", *(("a", number, "sale") for number in range(1, 11)))
+    entries = table("chain string, sequence bigint, payload string", *(("a", n, "sale") for n in range(1, 11)))
     blocks = chains.store_chains(entries, warehouse, "chains")
     # Forgeries made up for the test: one plain, one with a recomputed hash, a block removed and the end cut off.
     forged = blocks.withColumn("payload", F.when(F.col("block_no").isin(2, 4), "forged").otherwise(F.col("payload")))

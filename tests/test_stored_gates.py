@@ -43,7 +43,9 @@ def test_the_same_question_about_one_table_is_asked_once(spark, warehouse, table
     monkeypatch.setattr(stored_gates, "_whole_number", lambda *given: asked.append(given[1]) or ask(*given))
     monkeypatch.setattr(stored_gates, "QUERIES_PER_WAVE", 20)
     queries = [f"select count(1) from name_{number} where id > {number % 2}" for number in range(20)]
+    jobs = [(number, "data_profile", "0", gate(query), "") for number, query in enumerate(queries)]
     with warehouse.transaction() as change:
-        change.replace(JOBS, table(SCHEMA, *((n, "data_profile", "0", gate(text), "") for n, text in enumerate(queries))))
-    verdicts = stored_gates.run_stored_gates(warehouse, ParquetFolder(spark, folder_of(t=spark.range(4))), lambda _: "t")
+        change.replace(JOBS, table(SCHEMA, *jobs))
+    system = ParquetFolder(spark, folder_of(t=spark.range(4)))
+    verdicts = stored_gates.run_stored_gates(warehouse, system, lambda _: "t")
     assert (rows(verdicts, "job_id", "observed"), len(asked)) == ([(number, 3 - number % 2) for number in range(20)], 2)
