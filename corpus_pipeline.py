@@ -4,18 +4,20 @@ Each stage takes what the stage before it kept. All but the last return the colu
 docstrings say what becomes of null, empty, long and repeated rows; an empty table passes through as an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import drop_contaminated
 from ledgerline.llm.jaccard import drop_near_duplicates
-from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.packing import assemble_sequences, pack_documents
 from ledgerline.llm.quality import keep_good_documents
 from ledgerline.llm.queries import PACKING_END_ID, RANKS, TOKENIZER
 from ledgerline.llm.secret_scan import SecretScanner, mask_secrets
 from ledgerline.llm.shingles import Similarity
 from ledgerline.llm.tokens import vocabulary_path
-from ledgerline.session import stored
+from ledgerline.session import build_session, stored
 from ledgerline.sources.tables import load_table
 
 
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session("corpus-pipeline"), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
