@@ -9,8 +9,8 @@ from ledgerline.session import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for each node that is not a root itself.
 
-    ``links`` has two columns of node ids. In each round, a node hands its smaller neighbours over to the smallest
-    of them, and every edge then skips one step towards its root, until only stars are left. No round adds edges,
+    ``links`` has two columns of node ids. In each pass, a node hands its smaller neighbours over to the smallest
+    of them, and every edge then skips one step towards its root, until only stars are left. No pass adds edges,
     and no node's neighbours are gathered in one place.
     """
     ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))

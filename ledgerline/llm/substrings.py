@@ -8,7 +8,7 @@ minimum length. Its *anchor* is the smallest hash of its short substrings, so eq
    Identical segments are reduced to their first, and one that is alone with its anchor has no repeat.
 2. All other segments are dealt by anchor into small shards. Interval expansion on each shard's Burrows-Wheeler
    transform finds the windows that they share.
-3. Segments whose anchor is too crowded for one shard go round again, with whole windows as anchors.
+3. Segments whose anchor is too crowded for one shard take another pass, with whole windows as anchors.
 """
 
 from collections.abc import Iterator
@@ -57,10 +57,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowded_bytes: int = C
         loads = rivals.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("load"))
         crowded = broadcast_if_small(stored(loads.where(F.col("load") > crowded_bytes), "crowded"))
         load = crowded.agg(F.sum("load")).first()[0]
-        last_round = load in (None, waiting)
-        sharded = rivals if last_round else rivals.join(crowded, "anchor", "left_anti")
+        last_pass = load in (None, waiting)
+        sharded = rivals if last_pass else rivals.join(crowded, "anchor", "left_anti")
         removed += [segments.where("is_copy").select("doc_id", "start", "end"), _shared_windows(sharded, min_bytes)]
-        if last_round:
+        if last_pass:
             return _cut_out(texts, reduce(DataFrame.union, removed))
         pieces, anchor_bytes, waiting = rivals.join(crowded, "anchor", "left_semi"), min_bytes, load
 

@@ -41,9 +41,8 @@ def test_every_turn_is_read_back(cluttered, turns_per_part):
     scraps = [*CONTROLS, "\\", "\\\\", "<", "|", "end|>", "$0", "\n", "é"]
     texts = [*ODD_TEXTS, prose(1, 100_000), *("".join(draw.choices(scraps, k=size % 9)) for size in range(400))]
     roles = ["user", "assistant", "assistant", "system", None, "a\n<|text|>\\"]
-    turns = [
-        (draw.choice([None, *range(30)]), draw.choice([None, *range(-2, 12)]), draw.choice(roles), text) for text in texts
-    ]
+    ids, numbers = [None, *range(30)], [None, *range(-2, 12)]
+    turns = [(draw.choice(ids), draw.choice(numbers), draw.choice(roles), text) for text in texts]
     turns += turns[:5]
     read = digest_conversations(format_conversations(cluttered(TURNS, turns), turns_per_part=turns_per_part))
     assert_same_rows(read.drop("formatted_chars"), digests(turns))

@@ -72,7 +72,8 @@ def test_quotes_are_found_through_case_marks_and_typos(corpus, cluttered, tolera
 
 def test_rows_are_judged_by_their_own_text(corpus, table):
     item, clean = prose(1, 25), prose(2, 25)
-    docs, items = corpus([(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None)]), table(ITEMS, (1, item))
+    docs = corpus([(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None)])
+    items = table(ITEMS, (1, item))
     verdicts = [(None, False), (None, True), (1, False), (1, True), (1, True), (2, False)]
     assert rows(judge_contamination(docs, items), "doc_id", "contaminated") == verdicts
     kept = drop_contaminated(docs, items)
@@ -87,6 +88,7 @@ def test_empty_tables(corpus, table):
 
 def test_the_job_flags_the_documents_that_hold_an_item(spark, data_dir):
     items = [item["text"] for item in stored_rows(data_dir, "benchmark")]
-    holding = {doc["doc_id"] for doc in stored_rows(data_dir, "documents") if any(item in doc["text"] for item in items)}
+    docs = stored_rows(data_dir, "documents")
+    holding = {doc["doc_id"] for doc in docs if any(item in doc["text"] for item in items)}
     flagged = set(values(decontamination(spark, data_dir).where("contaminated"), "doc_id"))
     assert holding and holding <= flagged and len(flagged) <= 1.2 * len(holding)

@@ -38,14 +38,15 @@ def test_the_job_counts_and_digests_the_matches_of_the_patterns(spark, table, fo
     parts = ["token", "API_KEY", "Passwd", "to\u212aen", "\u017fecret", "=", " : ", '"', "'", " ", "\n", "🛴", "é"]
     parts += ["abc", "abcdef012345", ACCESS, ACCESS[:-1], KEY]
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=40)) for _ in range(300)), prose(1, 200_000) + " secret=123456"]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=40)) for _ in range(300))]
+    texts.append(prose(1, 200_000) + " secret=123456")
     result = secret_scan(spark, folder_of(documents=table(DOCS, *enumerate(texts))))
     assert rows(result.drop("spans")) == [(number, *by_patterns(text or "")) for number, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits])
-def test_random_strings_need_many_tokens(scanner, alphabet):
-    draw = random.Random(2)
+@pytest.mark.parametrize("letters", [string.ascii_letters + "+/", string.ascii_lowercase])
+def test_random_strings_need_many_tokens(scanner, letters):
+    draw, alphabet = random.Random(2), letters + string.digits
     assert sum(scanner.is_random("".join(draw.choices(alphabet, k=32))) for _ in range(500)) >= 490
 
 

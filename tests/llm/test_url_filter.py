@@ -64,7 +64,8 @@ def test_colliding_prefixes_and_large_lists_change_nothing(
 
 def test_unusable_rules_and_empty_tables(table):
     pages = table(PAGES, (1, "http://a.net/x"), (2, "http://b.org"))
-    rules = [("allow", None, "/"), (None, "net", "/"), ("skip", "net", "/"), ("allow", "ne", "t/"), ("allow", "ORG", None)]
-    assert rows(judge_urls(pages, table(RULES, *rules), "block"), "rule", "verdict") == [(None, "block"), ("org", "allow")]
+    rules = [("allow", None, "/"), (None, "net", "/"), ("skip", "net", "/"), ("allow", "ne", "t/")]
+    judged = judge_urls(pages, table(RULES, *rules, ("allow", "ORG", None)), "block")
+    assert rows(judged, "rule", "verdict") == [(None, "block"), ("org", "allow")]
     assert rows(judge_urls(pages, table(RULES)), "verdict") == [("allow",), ("allow",)]
     assert rows(judge_urls(table(PAGES), table(RULES, *URL_RULES))) == []
