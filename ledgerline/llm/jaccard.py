@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.corpus import named_documents, one_row_per_id
-from ledgerline.llm.shingles import Similarity, adaptive_prefixes, shingle_sets
+from ledgerline.llm.shingles import PARITY_WORDS, Similarity, adaptive_prefixes, shingle_sets
 from ledgerline.session import broadcast_if_small, stored
 
 # A shingle's list is cut into tiles, so that no task compares many more entries than this for one key.
 PAIRS_PER_TILE = 250_000
+# In a list with more pairs than this for each entry, the entries carry their sets' parities.
+CROWDED_PAIRS_PER_ENTRY = 4
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -83,11 +85,16 @@ class _PrefixJoin:
         """All meetings of different families. The largest family of a list is never run against itself."""
         rooted = self.entries.join(broadcast_if_small(families), F.col("entry.doc_id") == F.col("node"), "left")
         entries = rooted.select("shingle", "entry", F.coalesce("root", "entry.doc_id").alias("family"))
-        open_pairs = (F.sum("count") - F.max("count")).cast("double") * F.sum("count")
+        outsiders = F.sum("count") - F.max("count")
         lists = entries.groupBy("shingle", "family").count().groupBy("shingle").agg(
-            F.max_by("family", "count").alias("main"), F.ceil(F.sqrt(open_pairs / PAIRS_PER_TILE)).alias("tiles")
+            F.max_by("family", "count").alias("main"),
+            F.ceil(F.sqrt(outsiders.cast("double") * F.sum("count") / PAIRS_PER_TILE)).alias("tiles"),
+            (outsiders > CROWDED_PAIRS_PER_ENTRY).alias("crowded"),
         )
-        mixed = stored(entries.join(stored(lists.where("tiles > 0"), "lists"), "shingle"), "mixed-lists")
+        listed = stored(entries.join(stored(lists.where("tiles > 0"), "lists"), "shingle"), "mixed-lists")
+        crowded = listed.where("crowded").withColumn("doc_id", F.col("entry.doc_id"))
+        described = stored(crowded.join(self.prefixes.select("doc_id", "parities"), "doc_id"), "crowded-lists")
+        mixed = listed.where("NOT crowded").unionByName(described, allowMissingColumns=True)
 
         in_main = F.col("family") == F.col("main")
         own_tile = F.pmod(F.xxhash64("entry.doc_id"), F.col("tiles"))
@@ -95,6 +102,7 @@ class _PrefixJoin:
         larger = mixed.select(
             "shingle",
             "family",
+            "parities",
             F.col("entry").alias("larger"),
             in_main.alias("larger_in_main"),
             own_tile.alias("row"),
@@ -103,13 +111,15 @@ class _PrefixJoin:
         smaller = mixed.withColumn("row", every_tile).select(
             "shingle",
             F.col("family").alias("other_family"),
+            F.col("parities").alias("other_parities"),
             F.col("entry").alias("smaller"),
             F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))).alias("larger_in_main"),
             "row",
             own_tile.alias("column"),
         )
         probing = larger.where(self._within_prefix("larger", F.col("larger.size") * self.similarity.percent / 100))
-        return probing.join(smaller, ["shingle", "larger_in_main", "row", "column"]).where("family != other_family")
+        met = probing.join(smaller, ["shingle", "larger_in_main", "row", "column"])
+        return met.where("family != other_family AND larger > smaller").where(self._parities_allow_a_link())
 
     def links(self, meetings: DataFrame) -> DataFrame:
         """The pairs that meet often enough, early enough in their prefixes, and whose whole sets are similar."""
@@ -125,6 +135,13 @@ class _PrefixJoin:
         ).count()
         return self._verified(stored(counted.where("count >= matches").select("doc_id", "other_id"), "candidates"))
 
+    def _parities_allow_a_link(self) -> Column:
+        """Rules out, without loss, most pairs of a family whose members are alike but not alike enough."""
+        percent = self.similarity.percent
+        differing = sum(F.expr(f"bit_count(parities[{word}] ^ other_parities[{word}])") for word in range(PARITY_WORDS))
+        allowed = (F.col("larger.size") + F.col("smaller.size")) * (100 - percent)
+        return F.coalesce(differing * (100 + percent) <= allowed, F.lit(True))
+
     @staticmethod
     def _within_prefix(side: str, overlap: Column) -> Column:
         return F.col(f"{side}.place") < F.col(f"{side}.size") - F.ceil(overlap) + F.col("larger.matches")

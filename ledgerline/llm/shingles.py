@@ -33,12 +33,15 @@ RARE_HOLDERS = 32
 # Costs, in units of one match of two prefix shingles.
 COST_PER_CANDIDATE = 20
 COST_PER_VERIFIED_SHINGLE = 0.2
+# A set's shingles are dealt into 64 times so many buckets, of each of which one bit is kept.
+PARITY_WORDS = 16
 
 PREFIXES = pa.schema(
     {
         "doc_id": pa.int64(),
         "size": pa.int64(),
         "digest": pa.binary(),
+        "parities": pa.list_(pa.int64()),
         "matches": pa.int32(),
         "n_rare": pa.int32(),
         "prefix": pa.list_(pa.int64()),
@@ -81,7 +84,8 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 def adaptive_prefixes(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document: its set's ``size`` and ``digest``, its ``prefix``, and the ``matches`` it asks of a partner.
 
-    The first ``n_rare`` shingles of the prefix are known to be held by few documents.
+    The first ``n_rare`` shingles of the prefix are known to be held by few documents. ``parities`` says which
+    buckets have an odd number of shingles, so two sets differ in at least as many shingles as in these bits.
     """
     sketch = _frequency_sketch(corpus, similarity)
     counts = 2 ** (np.arange(256) / STEPS_PER_DOUBLING) - 1
@@ -96,7 +100,9 @@ def adaptive_prefixes(corpus: DataFrame, similarity: Similarity) -> DataFrame:
         matches, length = choose_prefix(expected, similarity)
         n_rare = int(np.searchsorted(expected, RARE_HOLDERS + by_chance))
         prefix = shingles[order[:length]].view(np.int64)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), matches, n_rare, prefix
+        buckets = np.bincount(shingles.view(np.int64) & 64 * PARITY_WORDS - 1, minlength=64 * PARITY_WORDS)
+        parities = np.packbits(buckets & 1).view(np.int64)
+        return len(shingles), xxhash.xxh3_128_digest(shingles), parities, matches, n_rare, prefix
 
     def choose_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text"):

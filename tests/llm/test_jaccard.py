@@ -27,7 +27,8 @@ def smallest_reachable(nodes, links):
     root = {node: node for node in nodes}
     for a, b, *_ in links:
         low, high = sorted((root[a], root[b]))
-        root = {node: low if own == high else own for node, own in root.items()}
+        if low != high:
+            root = {node: low if own == high else own for node, own in root.items()}
     return root
 
 
@@ -62,7 +63,8 @@ def test_pairs_are_all_links_between_different_sets(corpus):
     assert rows(links) == all_links({doc: sets[doc] for doc in original.values()}, 90)
 
 
-def test_a_large_family_is_not_verified_pair_by_pair(corpus, monkeypatch):
+@pytest.mark.parametrize("most_edits", [1, 12])
+def test_a_large_family_is_not_verified_pair_by_pair(corpus, monkeypatch, most_edits):
     verify, verified = jaccard._PrefixJoin._verified, []
 
     def counting(join, candidates):
@@ -70,14 +72,17 @@ def test_a_large_family_is_not_verified_pair_by_pair(corpus, monkeypatch):
         return verify(join, candidates)
 
     monkeypatch.setattr(jaccard._PrefixJoin, "_verified", counting)
-    docs = list(enumerate(reworded(prose(1, 200), seed, 1) for seed in range(600)))
-    assert set(rows(similar_groups(corpus(docs)), "component_id")) == {(0,)}
+    docs = list(enumerate(reworded(prose(1, 200), seed, 1 + seed % most_edits) for seed in range(600)))
+    sets = {doc_id: shingles(text, 5) for doc_id, text in docs}
+    found = rows(similar_groups(corpus(docs)), "doc_id", "component_id")
+    assert found == list(smallest_reachable(sets, all_links(sets, 80)).items())
     assert sum(verified) < 10 * len(docs)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(corpus):
     ten = "a b c d e f g h i j"
-    docs = [(5, ten), (5, ten), (7, ten[:-2]), (8, ten[4:] + " k"), (1, "x"), (1, "y"), (2, None), (3, None), (None, ten)]
+    docs = [(5, ten), (5, ten), (7, ten[:-2]), (8, ten[4:] + " k")]
+    docs += [(1, "x"), (1, "y"), (2, None), (3, None), (None, ten)]
     kept = drop_near_duplicates(corpus(docs), Similarity(words=1, percent=90))
     assert kept.columns == corpus(docs).columns
     assert rows(kept, "doc_id", "text") == [(None, ten), (1, "y"), (2, None), (3, None), (5, ten), (8, ten[4:] + " k")]
