@@ -51,11 +51,14 @@ class Texts(NamedTuple):
         """For each byte, whether it is neither a space nor one of tab to carriage return."""
         return (self.data != ord(" ")) & (self.data - np.uint8(ord("\t")) > 4)
 
-    def words(self) -> Words:
+    def words(self, also_before: bytes = b"") -> Words:
+        """The runs between white space. After a letter a-z, each byte of ``also_before`` starts a new word too."""
         inside = self.in_word()
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[self.offsets] = False
+        for mark in also_before:
+            joined[1:-1] &= (self.data[1:] != mark) | (self.data[:-1] - np.uint8(ord("a")) >= 26)
         starts = np.flatnonzero(inside & ~joined[:-1])
         return Words(starts, np.flatnonzero(inside & ~joined[1:]) + 1, np.searchsorted(starts, self.offsets))
 

@@ -51,7 +51,7 @@ def write_token_files(
     encoder = tokens.Encoder(tokenizer_path, end_id).shared(spark)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = arrays.chunks(batches, "text", min(tokens.CHUNK_BYTES, shard_tokens))
+        parts = arrays.chunks(batches, "text", min(arrays.CHUNK_BYTES, shard_tokens))
         encoded = ((chunk["doc_id"], encoder.value.encode(chunk["text"])) for chunk in parts)
         for number, first in enumerate(encoded):
             shard = f"shard-{uuid.uuid4().hex}"

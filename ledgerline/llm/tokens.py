@@ -5,7 +5,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,12 +13,14 @@ from ledgerline.llm import arrays
 from ledgerline.llm.arrays import Texts
 
 MAX_VOCABULARY_BYTES = 256 << 20
-# Text encoded at once, and how much a worker remembers before it starts afresh.
-CHUNK_BYTES = 4 << 20
-REMEMBERED_BYTES = 24 << 20
-WORDS_PER_CALL = 1024
-# Has every kind of white space next to letters, digits and marks.
-PROBE = " It's 12  o'clock,\tΣΑΣ\n\nsaid\r\nso . \x0b́x\x0c(y) "
+# A worker remembers the ids of one word per slot, and starts afresh when it has stored so many ids.
+SLOTS = 1 << 22
+REMEMBERED_IDS = 1 << 24
+WORDS_PER_CALL = 256
+# Split from the word before them, so that it need not be encoded once for each.
+TRAILING_MARKS = b".,!"
+# Has every kind of white space, and those marks, next to letters, digits and other marks.
+PROBE = " It's 12  o'clock,\tΣΑΣ\n\nsaid.\r\nso . \x0b\u0301x\x0c(y) yes!! e.g., a,b"
 
 
 def vocabulary_path(name: str) -> str:
@@ -37,8 +38,8 @@ def read_vocabulary(path: str) -> bytes:
 class Encoder:
     """Encodes whole texts without special tokens, and appends ``end_id`` to each.
 
-    If the tokenizer drops white space, a text's ids are those of its words, so each distinct word is encoded once
-    and remembered. Any other tokenizer is given the texts as they are.
+    If the tokenizer drops white space and splits off punctuation, a text's ids are those of its words, so each word
+    is encoded once and then remembered by its 64-bit hash. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -48,8 +49,11 @@ class Encoder:
         self.end_id = end_id
         self.id_count = max(end_id, *self.tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
-        self.by_word = self._ids(PROBE) == [token for word in PROBE.split() for token in self._ids(word)]
-        self._forget()
+        probe = " ".join([PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
+        texts = Texts.of(pa.array([probe]))
+        words = _spelt(texts.data, *texts.words(TRAILING_MARKS)[:2])
+        self.by_word = self._ids(probe) == [token for word in words for token in self._ids(word)]
+        self._memory: _Memory | None = None
 
     def shared(self, spark: SparkSession) -> Broadcast:
         """Each Python worker loads a broadcast once, so what it remembers serves all its tasks."""
@@ -67,39 +71,54 @@ class Encoder:
         return Texts(np.concatenate(encoded), arrays.offsets_of([len(ids) for ids in encoded]))
 
     def _word_by_word(self, texts: Texts) -> Texts:
-        words = texts.words()
-        spelt = Texts(texts.data[texts.in_word()], arrays.offsets_of(words.ends - words.starts))
-        distinct = spelt.to_binary().dictionary_encode()
-        entries = self._entries(distinct.dictionary)[distinct.indices.to_numpy()]
-        starts = self._word_ids.offsets[entries]
-        counts = self._word_ids.offsets[entries + 1] - starts
-        return Texts(self._word_ids.data[arrays.ranges(starts, counts)], arrays.offsets_of(counts)[words.offsets])
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The place of each distinct word among the remembered ones, after encoding those that are new."""
-        if self._words.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
+        if self._memory is None or self._memory.used > REMEMBERED_IDS:
+            self._memory = _Memory(self.dtype)
+        memory, words = self._memory, texts.words(TRAILING_MARKS)
+        hashes = arrays.span_hashes(texts.data, words.starts, words.ends)
+        entries = memory.slots.take(_slot(hashes))
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+        new, first, kind = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        spelt = _spelt(texts.data, words.starts[unknown[first]], words.ends[unknown[first]])
+        entries[unknown] = memory.add(new, self._encode_words(spelt))[kind]
+        ids = memory.ids[arrays.ranges(entries["start"], entries["count"])]
+        return Texts(ids, arrays.offsets_of(arrays.sums(entries["count"], words.offsets)))
+
+    def _encode_words(self, words: list[str]) -> Texts:
+        ids, counts = [], []
+        for low in range(0, len(words), WORDS_PER_CALL):
+            some = words[low : low + WORDS_PER_CALL]
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_ends = arrays.offsets_of([len(word) + 1 for word in some]) - 1
+            ids += encoding.ids
+            counts += np.diff(np.searchsorted([start for start, _ in encoding.offsets], word_ends)).tolist()
+        return Texts(np.array(ids, self.dtype), arrays.offsets_of(counts))
+
+
+class _Memory:
+    """The ids of words, found by hash. A new word takes the slot of whichever was there."""
+
+    def __init__(self, dtype: np.dtype):
+        self.slots = np.zeros(SLOTS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+        self.ids = np.empty(0, dtype)
+        self.used = 0
+
+    def add(self, hashes: np.ndarray, ids: Texts) -> np.ndarray:
+        start, self.used = self.used, self.used + len(ids.data)
+        if self.used > len(self.ids):
+            self.ids = np.pad(self.ids, (0, self.used))
+        self.ids[start : self.used] = ids.data
+        entries = np.rec.fromarrays([hashes, start + ids.offsets[:-1], np.diff(ids.offsets)], self.slots.dtype)
+        self.slots[_slot(hashes)] = entries
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, counts = [self._word_ids.data], [np.diff(self._word_ids.offsets)]
-        for low in range(0, len(words), WORDS_PER_CALL):
-            some = words[low : low + WORDS_PER_CALL].cast(pa.string()).to_pylist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self.dtype))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = Texts(np.concatenate(ids), arrays.offsets_of(np.concatenate(counts)))
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._word_ids = Texts(np.empty(0, self.dtype), np.zeros(1, np.int64))
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & SLOTS - 1
+
+
+def _spelt(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    whole = data.tobytes()
+    return [whole[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 def as_32_bits(ids: Texts) -> pa.Array:

@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import accumulate, groupby, product
 
@@ -27,12 +28,18 @@ def odd_documents():
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_the_whole_text(monkeypatch, name, by_word):
-    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 9000)
-    encoder = Encoder(vocabulary_path(name), 2)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 3000)
+    monkeypatch.setattr(tokens, "SLOTS", 128)
+    path = vocabulary_path(name)
+    encoder = Encoder(path, 2)
     assert encoder.by_word == by_word
+    # Characters that normalising merges, splits, reorders or takes for white space.
+    tricky = [*"eEjJİẞ.,!' \n\u0301\u0323\u030c\u0344\u1100\u1161\u11a8\u212b\u0958\u2000\u0085\x1c7"]
+    tricky += ["'s", "<|endoftext|>"]
     for seed in range(8):
-        texts = [text or "" for text in ODD_TEXTS] + [prose(seed, 200), ""]
-        assert tokens.as_32_bits(encoder.encode(pa.array(texts))).to_pylist() == encoded(vocabulary_path(name), texts, 2)
+        draw = random.Random(seed)
+        texts = [text or "" for text in ODD_TEXTS] + [prose(seed, 200), "".join(draw.choices(tricky, k=20_000)), ""]
+        assert tokens.as_32_bits(encoder.encode(pa.array(texts))).to_pylist() == encoded(path, texts, 2)
 
 
 @pytest.mark.parametrize("dimensions, bits", [(2, 5), (3, 3), (4, 3)])
@@ -67,7 +74,7 @@ def test_pieces_tile_the_documents_and_fill_the_sequences(corpus, many_partition
 
 
 def test_documents_on_one_topic_lie_side_by_side(corpus, word_tokenizer):
-    topics = [prose(1, 300, 40), "cat dog bird fish horse cow " * 50, "1 2 3 4 5 6 7 8 9 " * 30, "der die das und " * 70]
+    topics = [prose(1, 300, 40), "cat dog bird fish horse cow " * 50, "1 2 3 4 5 6 7 8 9 " * 30, "der die das " * 90]
     docs = [(number, f"{topics[number % 4]} {prose(number, 3)}") for number in range(200)]
     order = rows(pack_documents(corpus(docs), word_tokenizer, 2).where("start = 0"), "sequence_id", "offset", "doc_id")
     assert len(list(groupby(doc_id % 4 for *_, doc_id in order))) < 40
