@@ -40,8 +40,8 @@ def write_token_files(
     All executors must reach ``folder``, and it must not hold a manifest yet. A shard is closed once it has
     ``shard_tokens`` ids, but never inside a document, however long.
 
-    Every row is a document: null ids come first, and rows that share an id are ordered by text. A null or empty
-    text is ``end_id`` alone. An empty table gives an empty manifest.
+    Every row is a document: null ids come first, and rows that share an id are ordered by the CRC-32 of their text.
+    A null or empty text is ``end_id`` alone. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
@@ -59,7 +59,7 @@ def write_token_files(
             row = {"shard": shard, "number": number, "n_docs": n_docs, "n_tokens": n_tokens}
             yield pa.RecordBatch.from_pylist([row | {"id_bytes": encoder.value.dtype.itemsize}])
 
-    written = documents(docs).orderBy("doc_id", "text").mapInArrow(write_shards, SHARDS)
+    written = documents(docs).orderBy("doc_id", F.crc32("text")).mapInArrow(write_shards, SHARDS)
     shards = stored(written.withColumn("partition", F.spark_partition_id()), "shards")
     with_total_before(shards, ["partition", "number"], "n_tokens", "base").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")

@@ -82,7 +82,8 @@ def test_documents_on_one_topic_lie_side_by_side(corpus, word_tokenizer):
 
 @pytest.mark.parametrize("end_id, dtype", [(1, "<u2"), (70_000, "<u4")])
 def test_token_files_hold_all_ids_in_order(spark, corpus, many_partitions, tmp_path, word_tokenizer, end_id, dtype):
-    docs = sorted(odd_documents(), key=lambda doc: (doc[0] is not None, doc[0] or 0, doc[1] or ""))
+    docs = sorted(odd_documents(), key=lambda doc: zlib.crc32((doc[1] or "").encode()))
+    docs.sort(key=lambda doc: (doc[0] is not None, doc[0] or 0))
     ids, folder = encoded(word_tokenizer, [text for _, text in docs], end_id), tmp_path / "token files"
     manifest = write_token_files(corpus(docs), str(folder), word_tokenizer, end_id, shard_tokens=1000)
     shards = [np.memmap(folder / f"{shard}.tokens", dtype, "r") for _, shard in rows(manifest, "base", "shard")]
