@@ -3,15 +3,37 @@
 A corpus is any frame with an integer ``doc_id`` and a ``text``. Other columns are never read, whatever their names.
 """
 
+import pickle
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Generic, TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import broadcast_if_small, stored
 from ledgerline.sources.tables import literal_table
 
+Value = TypeVar("Value")
+
+
+class Shared(Generic[Value]):
+    """A broadcast that brings its own classes along, as executors have no copy of this package.
+
+    Each Python worker unpacks the ``value`` once, and keeps it from task to task.
+    """
+
+    def __init__(self, spark: SparkSession, value: Value):
+        self.broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Value:
+        held = self.broadcast.value
+        if "unpacked" not in held:
+            held["unpacked"] = pickle.loads(held["packed"])
+        return held["unpacked"]
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """A null text is empty, and bytes that are not UTF-8 are U+FFFD."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays
-from ledgerline.llm.corpus import documents, text_or_empty, with_total_before
+from ledgerline.llm.corpus import Shared, documents, text_or_empty, with_total_before
 from ledgerline.llm.qgrams import QGramIndex
 from ledgerline.session import broadcast_if_small, stored
 from ledgerline.sources.tables import literal_table
@@ -111,14 +111,14 @@ def _search_block(
 ) -> DataFrame:
     by_item = arrays.offsets_of([len(own) for own in passages])
     index = QGramIndex([passage for own in passages for passage in own], tolerance.q, tolerance.error_percent)
-    shared = corpus.sparkSession.sparkContext.broadcast((index, item_ids, by_item, folding))
+    shared = Shared(corpus.sparkSession, (index, item_ids, by_item, folding))
 
     def search_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text", CHUNK_BYTES):
             yield from _search_chunk(chunk, *shared.value)
 
     copies = stored(corpus.mapInArrow(search_passages, COPIES), "passages")
-    shared.unpersist()
+    shared.broadcast.unpersist()
     return copies
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays, tokens
 from ledgerline.llm.arrays import Texts
-from ledgerline.llm.corpus import documents, with_total_before
+from ledgerline.llm.corpus import Shared, documents, with_total_before
 from ledgerline.session import broadcast_if_small, stored
 
 FEATURES = 256
@@ -36,7 +36,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     if length < 1:
         raise ValueError("a sequence holds at least one token")
     encoder = tokens.Encoder(tokenizer_path, end_id)
-    shared, dtype = encoder.shared(docs.sparkSession), encoder.dtype
+    shared, dtype = Shared(docs.sparkSession, encoder), encoder.dtype
 
     def encode_and_locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text"):

@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.corpus import Shared
 from ledgerline.llm.tokens import read_vocabulary
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -101,7 +102,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     The matches of one kind do not overlap; an ``assign`` span runs from the name to the end of the value. A random
     string is reported unless the patterns already cover it. A null or empty text has no spans.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(scanner)
+    shared = Shared(docs.sparkSession, scanner)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan_for_secrets(texts: pa.Array) -> pa.Array:
@@ -112,7 +113,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[SECRET]") -> DataFrame:
     """All rows and columns, with each run of overlapping spans in ``text`` replaced. A null text stays null."""
-    shared = docs.sparkSession.sparkContext.broadcast(scanner)
+    shared = Shared(docs.sparkSession, scanner)
 
     @F.arrow_udf("string")
     def masked_or_null(texts: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays, tokens
 from ledgerline.llm.arrays import Texts
-from ledgerline.llm.corpus import documents, with_total_before
+from ledgerline.llm.corpus import Shared, documents, with_total_before
 from ledgerline.session import stored, task_count
 from ledgerline.sources import files
 
@@ -48,7 +48,7 @@ def write_token_files(
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
     files.make_folder(spark, folder)
-    encoder = tokens.Encoder(tokenizer_path, end_id).shared(spark)
+    encoder = Shared(spark, tokens.Encoder(tokenizer_path, end_id))
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = arrays.chunks(batches, "text", min(arrays.CHUNK_BYTES, shard_tokens))

@@ -5,8 +5,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ledgerline.llm import arrays
@@ -55,10 +53,6 @@ class Encoder:
         self.by_word = self._ids(probe) == [token for word in words for token in self._ids(word)]
         self._memory: _Memory | None = None
 
-    def shared(self, spark: SparkSession) -> Broadcast:
-        """Each Python worker loads a broadcast once, so what it remembers serves all its tasks."""
-        return spark.sparkContext.broadcast(self)
-
     def encode(self, column: pa.Array) -> Texts:
         ids, offsets = self._word_by_word(Texts.of(column)) if self.by_word else self._text_by_text(column)
         return Texts(np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
