@@ -14,6 +14,8 @@ def spark():
     settings = {
         # All cores, and a second attempt for a failed task, as on a cluster.
         "spark.master": "local[*,2]",
+        # Like executors on a cluster, the Python workers cannot import this package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
