@@ -51,8 +51,9 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = To
 
     ``coverage`` is the share of the item's passages that were found, and ``edits`` the distance of the closest one.
     ``start`` and ``end`` enclose them in code points, give or take their edits. ``content`` is a hash of the text
-    and tells rows with the same id apart. Null and empty texts match nothing on either side, repeated rows count
-    once, and null is an id like any other.
+    and tells rows with the same id apart. Null and empty texts match nothing on either side, and long ones are
+    searched whole. Repeated rows count once, null is an id like any other, and other columns are ignored. If either
+    table is empty, so is the result.
     """
     corpus = documents(docs, content=_content())
     folding = _folding()

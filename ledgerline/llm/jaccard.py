@@ -4,8 +4,9 @@ Texts are lower-cased in A-Z and split at ASCII white space. Documents with equa
 smallest id, their ``original_id``. Two sets become a candidate if their prefixes share as many shingles as the larger
 one asks for (see ``shingles``), and a link once their whole sets have been compared.
 
-A null, empty or blank text has an empty set and links with nothing. Of rows that share an id the greatest text counts,
-rows without an id link with nothing, and an empty table gives no rows.
+A null, empty or blank text has an empty set and links with nothing; a long one is compared whole. A similarity that
+equals the threshold links. Of rows that share an id the greatest text counts, and rows without an id link with nothing
+and are not listed. Other columns are ignored, whatever their names, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -30,8 +30,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     unsigned 32-bit integers. ``doc_tokens`` includes ``end_id``, which is all that a null or empty text has.
 
     Every row is a document, also one with a repeated or null id. Equal keys are ordered by id and content, so the
-    result does not depend on how the input is partitioned. A long text spans several sequences, and an empty
-    table gives no rows.
+    result does not depend on how the input is partitioned. A long text spans several sequences, other columns are
+    ignored, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("a sequence holds at least one token")

@@ -34,12 +34,15 @@ class RepetitionRules:
 
 
 def judge_quality(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
-    """``doc_id`` and the fields of ``repetition``, once for every row, also for repeated rows and null ids."""
+    """``doc_id`` and the fields of ``repetition``, once for every row, also for repeated rows and null ids.
+
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
+    """
     return docs.select("doc_id", repetition("text", rules).alias("found")).select("doc_id", "found.*")
 
 
 def keep_good_documents(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
-    """The rows whose text passes, with all their columns."""
+    """The rows whose text passes, with all their columns as they were. Repeated rows pass or go together."""
     return docs.where(repetition("text", rules)["kept"])
 
 
@@ -52,7 +55,8 @@ def repetition(text: Column | str, rules: RepetitionRules = RepetitionRules()) -
     - ``dup_line_share``, ``dup_<n>gram_share``: the share of ``word_chars`` in lines or n-grams seen earlier.
     - ``base_failed``: too few words, or too many repeat words. ``kept``: not that, and no share is too high.
 
-    A null or empty text has zeros throughout and is not kept.
+    A null or empty text has zeros throughout and is not kept. A long text is measured whole, and a measure that
+    equals its limit passes.
     """
     shares = ["dup_line_share", *(f"dup_{length}gram_share" for length in sorted(rules.max_ngram_shares))]
     fields = dict.fromkeys(COUNTS, "long") | {"base_failed": "boolean", "kept": "boolean"}

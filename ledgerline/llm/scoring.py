@@ -26,8 +26,9 @@ def score_documents(docs: DataFrame, learn: Column, depth: int = 5, broadcast_ke
       ``train_tokens`` in all.
     - ``held_out``: whether ``learn`` was false or null.
 
-    A null text is empty and has only its end. Of rows that share an id the greatest text counts, rows without an id
-    are left out, and an empty table gives no rows. With nothing to learn from, every byte costs eight bits.
+    A null text is empty and has only its end; a long one is learnt and scored whole. Of rows that share an id the
+    greatest text counts, and rows without an id are left out. Other columns matter only if ``learn`` names them. An
+    empty table gives no rows, and with nothing to learn from, every byte costs eight bits.
     """
     if depth not in context_tree.DEPTHS:
         raise ValueError(f"depth must lie in {context_tree.DEPTHS}")

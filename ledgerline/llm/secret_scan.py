@@ -100,7 +100,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """``doc_id`` and the ``spans`` of the whole text, once for every row, also for repeated rows and null ids.
 
     The matches of one kind do not overlap; an ``assign`` span runs from the name to the end of the value. A random
-    string is reported unless the patterns already cover it. A null or empty text has no spans.
+    string is reported unless the patterns already cover it. A null or empty text has no spans, other columns are
+    ignored, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, scanner)
 
@@ -112,7 +113,10 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[SECRET]") -> DataFrame:
-    """All rows and columns, with each run of overlapping spans in ``text`` replaced. A null text stays null."""
+    """All rows, repeated or not, and all columns, with each run of overlapping spans in ``text`` replaced.
+
+    A text without secrets, a null one included, stays exactly as it is.
+    """
     shared = Shared(docs.sparkSession, scanner)
 
     @F.arrow_udf("string")

@@ -41,7 +41,7 @@ def write_token_files(
     ``shard_tokens`` ids, but never inside a document, however long.
 
     Every row is a document: null ids come first, and rows that share an id are ordered by the CRC-32 of their text.
-    A null or empty text is ``end_id`` alone. An empty table gives an empty manifest.
+    A null or empty text is ``end_id`` alone. Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)

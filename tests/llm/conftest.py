@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import session
 from ledgerline.llm.tokens import vocabulary_path
 from tests.llm.corpora import DOCS
 
@@ -26,6 +27,12 @@ def corpus(cluttered):
     return lambda rows: cluttered(DOCS, rows)
 
 
+@pytest.fixture
+def nothing_broadcast(many_partitions, monkeypatch):
+    """The plans of a corpus whose every side table is too large to be broadcast."""
+    monkeypatch.setattr(session, "BROADCAST_ROWS", -1)
+
+
 @pytest.fixture(scope="session")
 def word_tokenizer():
     return vocabulary_path("word_bpe_49k.json")

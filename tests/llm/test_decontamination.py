@@ -70,7 +70,7 @@ def test_quotes_are_found_through_case_marks_and_typos(corpus, cluttered, tolera
     assert quotes.where("doc_id = 5").first().coverage < 0.5
 
 
-def test_rows_are_judged_by_their_own_text(corpus, table):
+def test_rows_are_judged_by_their_own_text(corpus, table, nothing_broadcast):
     item, clean = prose(1, 25), prose(2, 25)
     docs = corpus([(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None)])
     items = table(ITEMS, (1, item))

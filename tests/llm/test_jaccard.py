@@ -45,7 +45,7 @@ def families():
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(2, 50, max_matches=3)])
-def test_groups_are_those_of_comparing_all_pairs(corpus, many_partitions, monkeypatch, similarity):
+def test_groups_are_those_of_comparing_all_pairs(corpus, nothing_broadcast, monkeypatch, similarity):
     monkeypatch.setattr(jaccard, "PAIRS_PER_TILE", 50)
     docs = families()
     sets = {doc_id: shingles(text, similarity.words) for doc_id, text in docs}

@@ -5,10 +5,11 @@ from itertools import accumulate, groupby, product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from ledgerline.llm import queries, tokens
+from ledgerline.llm import queries, token_files, tokens
 from ledgerline.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.tokens import Encoder, vocabulary_path
@@ -50,7 +51,7 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_pieces_tile_the_documents_and_fill_the_sequences(corpus, many_partitions, word_tokenizer):
+def test_pieces_tile_the_documents_and_fill_the_sequences(corpus, nothing_broadcast, word_tokenizer):
     docs = odd_documents()
     packed = pack_documents(corpus(docs), word_tokenizer, 2, length=100)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
@@ -91,14 +92,29 @@ def test_token_files_hold_all_ids_in_order(spark, corpus, many_partitions, tmp_p
 
     starts = accumulate((len(own) // 4 for own in ids), initial=0)
     expected = [(start, doc_id, len(own) // 4, own) for start, (doc_id, _), own in zip(starts, docs, ids)]
-    (folder / "shard-of-a-lost-task.tokens").write_bytes(b"\1\2")
     assert rows(read_token_files(spark, str(folder)), "start", "doc_id", "n_tokens", "ids") == expected
 
 
+def test_the_files_of_a_lost_task_are_not_read(spark, corpus, tmp_path, word_tokenizer, monkeypatch):
+    write = token_files._write_shard
+
+    def die_once_after_writing(*arguments):
+        sizes = write(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+        return sizes
+
+    monkeypatch.setattr(token_files, "_write_shard", die_once_after_writing)
+    manifest = write_token_files(corpus([(2, "b"), (1, "a a")]), str(tmp_path), word_tokenizer, 1)
+    assert len(list(tmp_path.glob("*.tokens"))) == 2 * manifest.count()
+    assert rows(read_token_files(spark, str(tmp_path)).drop("ids")) == [(1, 0, 3), (2, 3, 2)]
+
+
 def test_token_files_are_not_overwritten_or_read_cut_off(spark, corpus, tmp_path, word_tokenizer):
     write_token_files(corpus([(1, "some words")]), str(tmp_path), word_tokenizer, 1)
     with pytest.raises(FileExistsError):
         write_token_files(corpus([]), str(tmp_path), word_tokenizer, 1)
+    # The damage is made up for the test.
     next(tmp_path.glob("*.tokens")).write_bytes(b"\1\0")
     with pytest.raises(PythonException, match="size"):
         read_token_files(spark, str(tmp_path)).collect()
