@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the stage before it kept. All but the last return the columns of ``documents``. The operators'
-docstrings say what becomes of null, empty, long and repeated rows; an empty table passes through as an empty result.
+Each stage takes what the stage before it kept, and reads every text whole. All but the last return the columns that
+they were given, whatever their names and nulls. An empty table passes through as an empty result.
 """
 
 import argparse
@@ -22,22 +22,31 @@ from ledgerline.sources.tables import load_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are very short or that repeat themselves."""
+    """Drop documents that are very short or that repeat themselves.
+
+    A null or empty text is too short. Ids play no part, so repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of rows that share an id, the one with the greatest text counts. Rows without an id or without words stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote the benchmark."""
+    """Drop documents that quote the benchmark.
+
+    Each row is judged by its own text, also if its id is null or repeated. Null and empty texts stay.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets in the texts, and count their characters again."""
+    """Mask secrets in the texts, and count their characters again. Every row stays, and a null text stays null."""
     masked = mask_secrets(docs, SecretScanner(vocabulary_path(RANKS)))
     if "n_chars" not in docs.columns:
         return masked
@@ -45,7 +54,10 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into the pieces of sequences of 4,096 tokens, similar documents side by side."""
+    """Cut the documents' tokens into the pieces of sequences of 4,096 tokens, similar documents side by side.
+
+    Every row is packed, also if its id is null or repeated. A null or empty text is one end token.
+    """
     return pack_documents(docs, vocabulary_path(TOKENIZER), PACKING_END_ID)
 
 
