@@ -27,6 +27,15 @@ def change_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.read()
 
 
+def folded_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the trips, folding after every delivery, and return the table as any other reader sees it."""
+    mirror = Mirror(working_copy(spark, data_dir, "trips"), "trips", "trips")
+    for stream in replay(load_table(spark, data_dir, "change_feed"), deliveries=2):
+        mirror.consumer().catch_up(stream)
+        mirror.fold()
+    return mirror.warehouse.read("trips")
+
+
 def capture_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the raw change feed to rolling log files, and return each message with the file that holds it."""
     warehouse = working_warehouse(spark)

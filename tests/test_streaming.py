@@ -94,6 +94,10 @@ def test_scattered_changes_cost_only_their_own_rows(spark, warehouse, table):
     assert rows(warehouse.read("trips")) == unfolded == [(n, "new" if n % 1000 == 5 else "old") for n in range(10_000)]
 
 
+def test_folding_between_deliveries_gives_the_same_mirror(spark, data_dir):
+    assert rows(queries.folded_mirror(spark, data_dir)) == rows(queries.change_mirror(spark, data_dir))
+
+
 def test_the_log_keeps_each_message_once_in_small_files(warehouse, table):
     deliver(log_capture(warehouse, "log", messages_per_file=2), table, seed=3)
     assert rows(warehouse.read("log")) == FEED
