@@ -15,8 +15,10 @@ EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-# Options for from_json, whose default would refuse a string of over 20 million characters.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# Options for from_json, whose defaults would refuse strings of over 20 million characters and numbers of over 1,000.
+ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+ALWAYS_ALLOWED_LENGTH = 1_000
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # A Unicode noncharacter: reserved for a program's own use, and so not found in exchanged text.
@@ -24,10 +26,11 @@ NUMBER_MARK = "\ufdd0"
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON value within the parser's limits, else null.
+    """The text as a variant if it is exactly one valid JSON value that a variant can hold, else null.
 
     Spark's parser stops after the first value. The text is therefore parsed as a member of an object that
-    ends with the text's own hash, which the parser reaches only if nothing else follows the value.
+    ends with the text's own hash, which the parser reaches only if nothing else follows the value. A text that may
+    have been refused for the length of a string or number is parsed again without those limits.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
@@ -36,7 +39,15 @@ def parse_document(text: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$.seal", "bigint") == seal
         return F.when(is_whole & field(parsed, "$.values[1]").isNull(), field(parsed, "$.values[0]"))
 
-    return using(F.try_parse_json(sealed), only_value)
+    def only_long_value(parsed: Column) -> Column:
+        is_whole = parsed["fault"].isNull() & (parsed["seal"] == seal)
+        return F.when(is_whole & (F.size(parsed["values"]) == 1), parsed["values"][0])
+
+    again = F.from_json(sealed, "values array<variant>, seal bigint, fault string", ANY_LENGTH | STRICT)
+    return F.coalesce(
+        using(F.try_parse_json(sealed), only_value),
+        F.when(F.octet_length(text) > ALWAYS_ALLOWED_LENGTH, using(again, only_long_value)),
+    )
 
 
 def join_appended_arrays(text: Column) -> Column:

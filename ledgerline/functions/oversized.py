@@ -1,8 +1,8 @@
 """JSON that is valid but too much for Spark's parser.
 
-That parser refuses nesting beyond 1,000 levels, numbers of over 1,000 digits, keys of over 50,000 characters and
-strings of over 20 million, just as it refuses bad syntax. The few texts that it may have refused for their size are
-checked again here, token by token and without any limit.
+That parser refuses nesting beyond 1,000 levels, keys of over 50,000 characters and documents too large for a variant,
+just as it refuses bad syntax. The few texts that it may have refused for their size are checked again here, token by
+token and without any limit.
 """
 
 import re
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.documents import NUMBER_TOKEN
 
-# A text that stays below all three is within the parser's limits.
+# A text that stays below both is within the parser's limits.
 SAFE_CHARS = 50_000
 SAFE_BRACKETS = 990
-SAFE_DIGITS = 300
 
 STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 SPACE = r"[ \t\r\n]*+"
@@ -76,6 +75,4 @@ def written_elements(text: str) -> list[str] | None:
 
 
 def _is_large(text: Column) -> Column:
-    has_long_number = text.rlike(rf"(?<!\d)\d{{{SAFE_DIGITS}}}")
-    may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > SAFE_BRACKETS
-    return (F.octet_length(text) > SAFE_CHARS) | may_be_deep | has_long_number
+    return (F.octet_length(text) > SAFE_CHARS) | (F.regexp_count(text, F.lit(r"[\[{]")) > SAFE_BRACKETS)

@@ -45,7 +45,7 @@ def json_records(landing: DataFrame) -> DataFrame:
         # A variant sorts keys and rewrites numbers, so cells are taken from each element's text.
         F.coalesce(
             F.transform("oversized", documents.quote_numbers),
-            F.from_json(documents.quote_numbers(text), "array<string>"),
+            F.from_json(documents.quote_numbers(text), "array<string>", documents.ANY_LENGTH),
         ).alias("written"),
     )
     flagged = arrays.withColumn("is_unreadable", F.isnull("parsed") & F.isnull("oversized") & ~F.col("is_empty"))

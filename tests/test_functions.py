@@ -171,3 +171,12 @@ def test_draws_with_different_seeds_are_independent(spark):
     mean, correlation = draws.agg(F.avg("s42"), F.corr("s42", "s43")).first()
     assert mean == pytest.approx(0.5, abs=0.01)
     assert abs(correlation) < 0.03
+
+
+def test_long_values_are_parsed_as_strictly_as_short_ones(table):
+    number = "7" * 2000
+    # The broken endings are made up for the test.
+    broken = [f"[{number}{ending}" for ending in ("", ",]", "] 1", "],[1]", ", 'a']", ", NaN]", ", 01]", ", tru, 1]")]
+    texts = table("given string", f'{{"a": "{"x" * 21_000_000}", "b": 1}}', f'{{"a": {number}, "b": 2}}', *broken)
+    parsed = with_document(texts, F.col("given")).where("document IS NOT NULL")
+    assert sorted(row[0] for row in parsed.select(documents.integer_at(F.col("document"), "$.b")).collect()) == [1, 2]
