@@ -28,7 +28,11 @@ DEFAULT_SETTINGS = {
 }
 # Rows of a few numbers each that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a frame is stored: drop its shuffle files as soon as it is written, and hand Python small batches.
+STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def build_session(app_name: str = "ledgerline", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,7 +74,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """:func:`materialise` as a compressed table, whose size Spark knows and whose columns it can skip."""
     spark = frame.sparkSession
     folder = work_folder(spark, purpose)
-    with _releasing_shuffles(spark):
+    with _unless_set(spark, STORING_SETTINGS):
         frame.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -105,13 +109,13 @@ def concurrently(
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop the shuffle files of a write when it ends, not at some later garbage collection."""
-    if spark.conf.get(RELEASE_SHUFFLES, "false") == "true":
-        yield
-        return
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings that the session has no value of its own for."""
+    names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in names:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(RELEASE_SHUFFLES)
+        for name in names:
+            spark.conf.unset(name)
