@@ -11,6 +11,8 @@ into each such string and before each backslash. Dropping one backslash from eve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import broadcast_if_small, stored
+
 OPEN, TEXT, MORE, CLOSE = "<|turn|>", "<|text|>", "<|more|>", "<|end|>"
 # The first character of a backslash, of <|...|>, <s> and </s>, of <<SYS>> and <</SYS>>, and of [INST] and [/INST].
 CONTROL_START = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
@@ -75,34 +77,39 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     """Per conversation, sizes and SHA-256 digests of its turns and its trained text, as read back from the parts.
 
     A turn is digested as role, line feed, text, line feed. A digest cannot be split, so this audit, unlike the
-    formatting, brings the parts of each conversation together.
+    formatting, brings the parts of a long conversation together. All others stay where they are.
     """
-    formatted = F.col("formatted")
-    read = parts.select(
-        "conv_id",
-        "part",
-        read_turns(formatted).alias("turns"),
-        read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
-        F.length(formatted).alias("chars"),
+    counted = parts.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = broadcast_if_small(stored(counted.where("count > 1").select("long_id"), "long-conversations"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    whole, divided = (_read_back(parts.join(long_ids, is_long, how)) for how in ("left_anti", "left_semi"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
+    rejoined = divided.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
     )
-    lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
-    in_order = F.struct(F.isnull("part"), "part", lines.alias("lines"), "loss")
-    whole = read.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(in_order)).alias("parts"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
+    return whole.drop("part").unionByName(rejoined).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _read_back(parts: DataFrame) -> DataFrame:
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return parts.withColumn("turns", read_turns(F.col("formatted"))).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    )
+
+
 def _merge_neighbours(turns: Column) -> Column:
     def add(blocks: Column, turn: Column) -> Column:
         last = F.try_element_at(blocks, F.lit(-1))
