@@ -29,6 +29,7 @@ ANSWERS = "query string, observed bigint"
 QUERIES_PER_WAVE = 10_000
 # Every name that could be a table's. Offering a query a table that it does not use costs nothing.
 POSSIBLE_TABLE = re.compile(r"(?:\b(?:from|join)\s+|,\s*)([A-Za-z_]\w*|`[^`{}]+`)", re.IGNORECASE)
+DOTTED_NAME = re.compile(r"(\b(?:from|join)\s+)(\w+(?:\.\w+)+)", re.IGNORECASE)
 # A query on a single table, which is the same query under any other name for that table.
 ON_ONE_TABLE = re.compile(r"(\s*select\s+\w+\([\w*]+\)\s+from\s+)(\w+)(\s+where\s(?:(?!from|\2).)*|\s*)", re.I | re.S)
 
@@ -85,7 +86,10 @@ def _answers(queries: DataFrame, system: System, table_for: Callable[[str], str]
     def answer(query: str) -> int | None:
         names = {name.strip("`") for name in POSSIBLE_TABLE.findall(query)}
         offered = {name.lower(): system.read(table_for(name)) for name in names if table_for(name) in tables}
-        return _whole_number(spark, query, offered)
+        observed = _whole_number(spark, query, offered)
+        # Only now is a dotted name taken for a table's, as it may also be a column's: extract(year from t.day).
+        quoted = DOTTED_NAME.sub(r"\1`\2`", query)
+        return answer(quoted) if observed is None and quoted != query else observed
 
     waiting = (query for (query,) in queries.toLocalIterator())
     while True:

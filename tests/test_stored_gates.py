@@ -41,11 +41,12 @@ def test_usable_gates_get_a_verdict_and_the_others_stop_nothing(spark, warehouse
 def test_the_same_question_about_one_table_is_asked_once(spark, warehouse, table, folder_of, monkeypatch):
     asked, ask = [], stored_gates._whole_number
     monkeypatch.setattr(stored_gates, "_whole_number", lambda *given: asked.append(given[1]) or ask(*given))
-    monkeypatch.setattr(stored_gates, "QUERIES_PER_WAVE", 20)
+    monkeypatch.setattr(stored_gates, "QUERIES_PER_WAVE", 21)
     queries = [f"select count(1) from name_{number} where id > {number % 2}" for number in range(20)]
+    queries.append("select count(1) from public.name as n where extract(day from date'2024-01-01' + int(n.id)) > 1")
     jobs = [(number, "data_profile", "0", gate(query), "") for number, query in enumerate(queries)]
     with warehouse.transaction() as change:
         change.replace(JOBS, table(SCHEMA, *jobs))
     system = ParquetFolder(spark, folder_of(t=spark.range(4)))
     verdicts = stored_gates.run_stored_gates(warehouse, system, lambda _: "t")
-    assert (rows(verdicts, "job_id", "observed"), len(asked)) == ([(number, 3 - number % 2) for number in range(20)], 2)
+    assert (rows(verdicts, "job_id", "observed"), len(asked)) == ([(number, 3 - number % 2) for number in range(21)], 4)
