@@ -2,8 +2,8 @@
 
 A byte is eight binary decisions, highest bit first. Each decision has a tree over the preceding bytes. A node holds a
 Krichevsky-Trofimov (KT) estimate and weighs it equally against the product of its children. KT estimates depend on
-counts alone, so the trees can be built in any order: the subtrees below the last two bytes in parallel, and then the
-two levels above them, which have at most 255 * 257 nodes.
+counts alone, so the trees can be built in any order: first the subtrees below the last three bytes, in shards; then
+each node with two bytes of context, from its children; and last the two top levels, of at most 255 * 257 nodes.
 
 An n-gram is a little-endian number: its highest byte is the one predicted, and the bytes below are ever older context.
 A node is its decision (a 1, then the bits decided so far) followed by its context, so ``node >> 8`` is its parent.
@@ -22,14 +22,15 @@ from ledgerline.llm import arrays
 from ledgerline.llm.arrays import Texts
 from ledgerline.session import stored, task_count
 
-DEPTHS = range(2, 7)
+DEPTHS = range(3, 7)
 # UTF-8 never uses this byte. It ends every text, and fills the context before a text's start.
 BOUNDARY = 0xFF
 NGRAMS_PER_SHARD = 100_000
+NODES = "node long, zeros long, ones long, log_p double"
 
 
 class _Subtrees(NamedTuple):
-    """One decision of some n-grams: the nodes with two bytes of context, and each n-gram's way through them."""
+    """One decision of some n-grams: the nodes with three bytes of context, and each n-gram's way through them."""
 
     nodes: np.ndarray
     counts: np.ndarray
@@ -53,25 +54,45 @@ def ngram_log_probabilities(ngrams: DataFrame, depth: int) -> DataFrame:
     """``key``, ``seen`` and ``score`` (log10 of the last byte's probability) for n-grams with ``learnt`` counts."""
     spark = ngrams.sparkSession
     shards = max(task_count(spark), ngrams.count() // NGRAMS_PER_SHARD)
-    last_two_bytes = F.shiftright("key", 8 * (depth - 2)).bitwiseAND(0xFFFF)
-    sharded = ngrams.withColumn("shard", F.pmod(F.xxhash64(last_two_bytes), F.lit(shards))).groupBy("shard")
+    last_three_bytes = F.shiftright("key", 8 * (depth - 3)).bitwiseAND(0xFFFFFF)
+    sharded = ngrams.withColumn("shard", F.pmod(F.xxhash64(last_three_bytes), F.lit(shards))).groupBy("shard")
 
     def subtree_roots(shard: pa.Table) -> pa.Table:
         nodes, counts, log_weighted = map(np.concatenate, zip(*(trees[:3] for trees in _weigh_subtrees(shard, depth))))
-        return pa.table({"parent": nodes >> 8, "zeros": counts[:, 0], "ones": counts[:, 1], "log_p": log_weighted})
+        found = pa.table({"node": nodes, "zeros": counts[:, 0], "ones": counts[:, 1], "log_p": log_weighted})
+        return found.append_column("shard", pa.repeat(shard["shard"][0], len(found)))
 
-    roots = sharded.applyInArrow(subtree_roots, "parent long, zeros long, ones long, log_p double")
-    top = spark.sparkContext.broadcast(_weigh_top(roots.groupBy("parent").sum("zeros", "ones", "log_p").toArrow()))
+    def weigh_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            log_weighted, trust = map(pa.array, _weigh(_counts(batch), batch["log_p"].to_numpy()))
+            yield batch.drop_columns("log_p").append_column("log_p", log_weighted).append_column("trust", trust)
 
-    def predict_bytes(shard: pa.Table) -> pa.Table:
-        from_top, left_to_subtree = top.value
+    roots = stored(sharded.applyInArrow(subtree_roots, f"{NODES}, shard long"), "subtree-roots")
+    parents = stored(_summed_by_parent(roots).mapInArrow(weigh_parents, f"{NODES}, trust double"), "subtree-parents")
+    top = spark.sparkContext.broadcast(_weigh_top(_summed_by_parent(parents).toArrow()))
+
+    def predict_bytes(shard: pa.Table, above: pa.Table) -> pa.Table:
+        (from_top, left_below), above = top.value, above.sort_by("node")
+        nodes, trust, next_bit = above["node"].to_numpy(), above["trust"].to_numpy(), _next_bit(_counts(above))
         scores = np.zeros(len(shard))
         for trees in _weigh_subtrees(shard, depth):
-            parents = trees.nodes[trees.places] >> 8
-            scores += np.log10(from_top[parents, trees.bits] + left_to_subtree[parents] * trees.probabilities)
+            parent = np.searchsorted(nodes, trees.nodes >> 8)[trees.places]
+            mixed = trees.probabilities + trust[parent] * (next_bit[parent, trees.bits] - trees.probabilities)
+            scores += np.log10(from_top[nodes[parent] >> 8, trees.bits] + left_below[nodes[parent] >> 8] * mixed)
         return pa.table({"key": shard["key"], "seen": shard["seen"], "score": scores})
 
-    return stored(sharded.applyInArrow(predict_bytes, "key long, seen long, score double"), "byte-model")
+    wanted = roots.select("shard", F.shiftright("node", 8).alias("node")).distinct().join(parents, "node")
+    with_parents = sharded.cogroup(wanted.groupBy("shard"))
+    return stored(with_parents.applyInArrow(predict_bytes, "key long, seen long, score double"), "byte-model")
+
+
+def _summed_by_parent(nodes: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("zeros", "ones", "log_p"))
+    return nodes.groupBy(F.shiftright("node", 8).alias("node")).agg(*totals)
+
+
+def _counts(nodes: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.stack((nodes["zeros"].to_numpy(), nodes["ones"].to_numpy()), axis=1)
 
 
 def _weigh_subtrees(shard: pa.Table, depth: int) -> Iterator[_Subtrees]:
@@ -82,7 +103,7 @@ def _weigh_subtrees(shard: pa.Table, depth: int) -> Iterator[_Subtrees]:
         nodes, places = np.unique((256 + symbols) >> undecided << 8 * depth | contexts, return_inverse=True)
         counts = np.bincount(2 * places + bits, learnt, 2 * len(nodes)).astype(np.int64).reshape(-1, 2)
         log_weighted, probabilities = _log_kt(counts), _next_bit(counts)[places, bits]
-        for _ in range(depth - 2):
+        for _ in range(depth - 3):
             families = arrays.run_offsets(nodes >> 8)
             nodes, places = nodes[families[:-1]] >> 8, arrays.owners(families)[places]
             counts = np.add.reduceat(counts, families[:-1])
@@ -93,9 +114,8 @@ def _weigh_subtrees(shard: pa.Table, depth: int) -> Iterator[_Subtrees]:
 
 def _weigh_top(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Per node with one byte of context: what it and the root add to each bit's probability, and the weight left."""
-    nodes, zeros, ones, log_children = (column.to_numpy() for column in sums.columns)
-    counts, below = np.zeros((256 * 256, 2), np.int64), np.zeros(256 * 256)
-    counts[nodes], below[nodes] = np.stack((zeros, ones), axis=1), log_children
+    nodes, counts, below = sums["node"].to_numpy(), np.zeros((256 * 256, 2), np.int64), np.zeros(256 * 256)
+    counts[nodes], below[nodes] = _counts(sums), sums["log_p"].to_numpy()
     log_weighted, trust = _weigh(counts, below)
     root_counts = counts.reshape(256, 256, 2).sum(axis=1)
     _, root_trust = _weigh(root_counts, log_weighted.reshape(256, 256).sum(axis=1))

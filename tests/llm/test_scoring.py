@@ -55,7 +55,7 @@ def unigram_rows(docs, learns):
         yield doc_id, not learns(doc_id), len(own), sum(map(bool, own)), total, score
 
 
-@pytest.mark.parametrize("depth, broadcast_keys", [(5, 1_000_000), (2, 0), (6, 40)])
+@pytest.mark.parametrize("depth, broadcast_keys", [(5, 1_000_000), (3, 0), (6, 40)])
 def test_scores_equal_the_sequential_algorithm(corpus, depth, broadcast_keys):
     docs = list(enumerate([*(text and text[:150] for text in ODD_TEXTS), *(prose(seed, 25) for seed in range(10))]))
     tree = SequentialTree(depth)
