@@ -27,7 +27,6 @@ from ledgerline.session import broadcast_if_small, stored, task_count
 MAX_LENGTH = 1000
 MAX_SEGMENT_WINDOWS = 256
 SHARD_BYTES = 1 << 17
-CROWDED_BYTES = 1 << 19
 # Windows are anchored in strides, so that a position fits into the low bits of a hash.
 STRIDE = 1 << 17
 POSITION_MASK = np.uint64(2 * STRIDE - 1)
@@ -36,7 +35,7 @@ SEGMENTS = "anchor long, digest long, doc_id long, start int, end int, periodic
 SPANS = "doc_id long, start int, end int"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowded_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per document: ``n_bytes``, the maximal removed ``spans`` of UTF-8 bytes (end exclusive), and the ``kept`` bytes.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts earlier: in a document with a smaller id, or
@@ -46,8 +45,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowded_bytes: int = C
     A null text is empty. Of rows that share an id the greatest text counts, rows without an id are left out, and an
     empty table gives no rows.
     """
-    if not 1 <= min_bytes <= MAX_LENGTH:
-        raise ValueError(f"min_bytes must lie between 1 and {MAX_LENGTH}")
+    if not 1 <= min_bytes <= MAX_LENGTH or crowded_bytes > burrows_wheeler.MAX_BYTES:
+        raise ValueError(f"min_bytes must lie between 1 and {MAX_LENGTH}, and crowded_bytes must fit into a shard")
     texts = named_documents(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
     pieces, anchor_bytes, waiting = texts.withColumn("start", F.lit(0)), max(1, min_bytes // 3), None
     removed = []
