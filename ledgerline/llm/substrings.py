@@ -141,7 +141,13 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, ["anchor", "doc_id", "start", "end", "bytes"])
 
     wanted = segments.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
-    return texts.join(wanted, "doc_id").mapInArrow(fetch_bytes, f"anchor long, {SPANS}, bytes binary")
+    owning = texts.join(_owners(segments), "doc_id", "left_semi")
+    return owning.join(wanted, "doc_id").mapInArrow(fetch_bytes, f"anchor long, {SPANS}, bytes binary")
+
+
+def _owners(spans: DataFrame) -> DataFrame:
+    """The documents that have any of these spans. No other text has to be moved to meet them."""
+    return broadcast_if_small(stored(spans.select("doc_id").distinct(), "owners"))
 
 
 def _shared_windows(segments: DataFrame, window: int) -> DataFrame:
@@ -193,7 +199,10 @@ def _cut_out(texts: DataFrame, removed: DataFrame) -> DataFrame:
 
     per_document = removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return texts.join(per_document, "doc_id", "left").mapInArrow(cut_out_spans, schema)
+    owners = _owners(removed)
+    touched = texts.join(owners, "doc_id", "left_semi").join(per_document, "doc_id")
+    every = touched.unionByName(texts.join(owners, "doc_id", "left_anti"), allowMissingColumns=True)
+    return every.mapInArrow(cut_out_spans, schema)
 
 
 def _merged(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

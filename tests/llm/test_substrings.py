@@ -42,7 +42,7 @@ def test_removed_spans_are_those_of_a_search_window_by_window(corpus, many_parti
     assert_same_rows(remove_repeats(corpus(repeats()), length, crowded_bytes), window_by_window(repeats(), length))
 
 
-def test_repeated_and_missing_ids(corpus):
+def test_repeated_and_missing_ids(corpus, nothing_broadcast):
     docs = [(2, "abcd"), (2, "abcd"), (None, "wxyz"), (3, None), (3, "wxyzabc")]
     assert_same_rows(remove_repeats(corpus(docs), 3), [(2, 4, [], b"abcd"), (3, 7, [(4, 7)], b"wxyz")])
 
