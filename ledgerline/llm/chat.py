@@ -17,6 +17,7 @@ OPEN, TEXT, MORE, CLOSE = "<|turn|>", "<|text|>", "<|more|>", "<|end|>"
 # The first character of a backslash, of <|...|>, <s> and </s>, of <<SYS>> and <</SYS>>, and of [INST] and [/INST].
 CONTROL_START = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
 
+PLACE = ("conv_id", "part", "piece")
 BLOCKS = "array<struct<role: string, texts: array<string>>>"
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -30,11 +31,12 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role`` and ``text`` to ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+    """From ``conv_id``, ``turn``, ``role`` and ``text`` to ``formatted`` text and its ``loss_spans``.
 
     The spans are the code points of ``formatted`` (end exclusive) that hold the texts of ``trained_role``, without any
-    marker. A conversation is formatted in parts of ``turns_per_part`` turn numbers, so that a huge one is spread over
-    many tasks. Its parts, in order, read as the whole.
+    marker. There is one row per ``conv_id``, ``part`` and ``piece``, and it never holds more than ``turns_per_part``
+    turns, so that a huge conversation is spread over many tasks. A part is a range of so many turn numbers. It has
+    several pieces only if repeated or missing numbers overfill it. Parts and pieces, in order, read as the whole.
 
     A null role or text is empty. Rows with the same turn number all stay and are ordered by role and text. Rows
     without one come last, in a null part. Null is a conversation id like any other, other columns are ignored, and an
@@ -43,12 +45,12 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.col("turn") / turns_per_part)
     narrow = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("said"))
-    collected = narrow.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    merged = collected.select("conv_id", "part", _merge_neighbours(F.col("turns")).alias("blocks"))
+    pieces = _with_piece(narrow, turns_per_part).groupBy(*PLACE)
+    collected = pieces.agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    merged = collected.select(*PLACE, _merge_neighbours(F.col("turns")).alias("blocks"))
     rendered = F.transform("blocks", lambda block: F.concat(_head(block), _body(block), F.lit(CLOSE)))
     return merged.select(
-        "conv_id",
-        "part",
+        *PLACE,
         F.array_join(rendered, "").alias("formatted"),
         _loss_spans(F.col("blocks"), trained_role).alias("loss_spans"),
     )
@@ -83,12 +85,12 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     long_ids = broadcast_if_small(stored(counted.where("count > 1").select("long_id"), "long-conversations"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     whole, divided = (_read_back(parts.join(long_ids, is_long, how)) for how in ("left_anti", "left_semi"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "piece", "lines", "loss")))
     rejoined = divided.groupBy("conv_id").agg(
         *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
         *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
     )
-    return whole.drop("part").unionByName(rejoined).select(
+    return whole.drop("part", "piece").unionByName(rejoined).select(
         "conv_id",
         "n_turns",
         F.sha2("lines", 256).alias("turns_sha256"),
@@ -98,11 +100,26 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     )
 
 
+def _with_piece(narrow: DataFrame, max_turns: int) -> DataFrame:
+    """Add ``piece``, which is 0 unless the part is overfull. Those rows are sorted by range and cut in that order."""
+    place = F.struct("conv_id", "part")
+    counted = narrow.groupBy(place.alias("overfull")).count()
+    overfull = stored(counted.where(F.col("count") > max_turns).select("overfull"), "overfull-parts")
+    if overfull.isEmpty():
+        return narrow.withColumn("piece", F.lit(0).cast("long"))
+    overfull = broadcast_if_small(overfull)
+    fitting, crowded = (narrow.join(overfull, place == F.col("overfull"), how) for how in ("left_anti", "left_semi"))
+    # Equal rows are told apart by a stored number, so that they can span ranges and a repeated task sorts them alike.
+    numbered = stored(crowded.withColumn("row", F.monotonically_increasing_id()), "crowded-turns")
+    ranked = numbered.orderBy("conv_id", "part", "said", "row").withColumn("row", F.monotonically_increasing_id())
+    cut = stored(ranked.select(*narrow.columns, F.expr(f"row div {max_turns}").alias("piece")), "pieces")
+    return fitting.withColumn("piece", F.lit(0)).unionByName(cut)
+
+
 def _read_back(parts: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return parts.withColumn("turns", read_turns(F.col("formatted"))).select(
-        "conv_id",
-        "part",
+        *PLACE,
         F.size("turns").alias("n_turns"),
         F.length("formatted").alias("formatted_chars"),
         F.array_join(lines, "").alias("lines"),

@@ -4,8 +4,9 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.llm.chat import digest_conversations, format_conversations
+from ledgerline.llm.chat import digest_conversations, format_conversations, read_turns
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import assert_same_rows, plan_of, rows
 
@@ -48,6 +49,15 @@ def test_every_turn_is_read_back(cluttered, turns_per_part):
     assert_same_rows(read.drop("formatted_chars"), digests(turns))
 
 
+def test_rows_that_share_a_turn_number_are_spread_over_pieces(cluttered, nothing_broadcast):
+    turns = [(1, 0, "user", "again")] * 90 + [(1, 0, "assistant", f"answer {number}") for number in range(60)]
+    turns += [(None, None, "assistant", f"stray {number}") for number in range(50)]
+    turns += [(1, 20, "user", "later"), (2, 0, "user", "alone")]
+    parts = format_conversations(cluttered(TURNS, turns), turns_per_part=8)
+    assert parts.agg(F.max(F.size(read_turns(F.col("formatted"))))).first()[0] <= 8
+    assert_same_rows(digest_conversations(parts).drop("formatted_chars"), digests(turns))
+
+
 def test_no_text_can_imitate_a_marker(table):
     (chat,) = format_conversations(table(TURNS, (1, 0, "user", "<<".join(CONTROLS)))).collect()
     assert [chat.formatted.count(control) for control in CONTROLS] == [1, 1, 0, 1, 0, 0, 0, 0, 0, 0]
