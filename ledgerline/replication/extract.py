@@ -64,16 +64,25 @@ class VerifiedExtract:
         return plan.join(self.ledger().where(F.col("verdict") == "match"), RANGE, "left_anti")
 
     def run(self, attempts: int = 3, ranges_per_wave: int = RANGES_PER_WAVE) -> DataFrame:
-        """Write each pending range until it matches or its attempts are used up, and return the ledger."""
+        """Write each pending range until it matches or its attempts are used up, and return the ledger.
+
+        A fresh export is checked against the counts in its plan. Any later attempt counts its ranges in the source
+        again, as they may have changed since.
+        """
         for _ in range(attempts):
+            is_fresh = not self.warehouse.has(CHECKS)
             pending = self.pending()
             spans = list(wave_spans(pending, ranges_per_wave))
-            if not spans and self.warehouse.has(CHECKS):
+            if not spans and not is_fresh:
                 break
             # An empty table gets one empty wave, and so a ledger.
             for low, high in spans or [(0, 0)]:
                 rows = self.ranges.assign(self.source.where(F.col(self.ranges.key).between(low, high)))
-                self._write_wave(rows.join(pending.where(F.col("range_lo").between(low, high)), RANGE, "left_semi"))
+                due = pending.where(F.col("range_lo").between(low, high))
+                if not is_fresh:
+                    rows = rows.join(due, RANGE, "left_semi")
+                    due = rows.groupBy(*RANGE).agg(*self.ranges.measures())
+                self._write_wave(rows, due.select(*RANGE, F.col("row_count").alias("table_rows")))
         return self.ledger()
 
     def recheck(self) -> DataFrame:
@@ -85,14 +94,14 @@ class VerifiedExtract:
                 self._check(change, wave, ledger.where(F.col("wave") == wave).select(*RANGE, "table_rows"))
         return self.ledger()
 
-    def _write_wave(self, rows: DataFrame) -> None:
+    def _write_wave(self, rows: DataFrame, expected: DataFrame) -> None:
         folder = files.new_subfolder(self.folder, "wave")
         wave = folder.rpartition("/")[2]
         # The width bounds the rows of a range, so one task and one file per range is safe.
         parts = rows.repartition(task_count(rows.sparkSession), *RANGE).withColumn(PART, self.part).drop(*RANGE)
         self.layout.write(parts, folder, partition_by=[PART])
         with self.warehouse.transaction() as change:
-            self._check(change, wave, rows.groupBy(*RANGE).agg(F.count("*").alias("table_rows")))
+            self._check(change, wave, expected)
 
     def _check(self, change: Transaction, wave: str, expected: DataFrame) -> None:
         schema = self.source.withColumn(PART, F.lit("")).schema

@@ -231,6 +231,15 @@ def test_a_stopped_extract_keeps_its_finished_waves(spark, tmp_path, monkeypatch
     assert values(export.run(), "file_rows") == [10, 10, 10]
 
 
+def test_a_range_that_changed_since_the_plan_is_counted_again(spark, tmp_path):
+    planned = spark.range(20).withColumn("note", F.lit("x"))
+    folder = VerifiedExtract.start(planned, str(tmp_path), "trips", "id", width=10)
+    export = VerifiedExtract(planned.where("id != 15"), folder)
+    checked = ("range_lo", "table_rows", "file_rows", "verdict")
+    assert rows(export.run(attempts=1), *checked) == [(0, 10, 10, "match"), (10, 10, 9, "notmatch")]
+    assert rows(export.run(attempts=1), *checked) == [(0, 10, 10, "match"), (10, 9, 9, "match")]
+
+
 def test_an_empty_table_has_an_empty_extract(table, tmp_path):
     source = table(TRIPS)
     assert rows(VerifiedExtract(source, VerifiedExtract.start(source, str(tmp_path), "trips", "id")).run()) == []
