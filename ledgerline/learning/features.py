@@ -5,8 +5,11 @@ Null is missing everywhere, and so are NaN and the infinities in a number.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
@@ -27,6 +30,8 @@ COLLINEAR_ABOVE = 0.8
 # So many levels get an indicator each. Any rarer ones share a few more per feature, by their hash.
 MAX_LEVELS = 10_000
 SHARED_INDICATORS = 64
+# With more indicators than this, a sparse vector is cheaper to build and to hold than a dense one.
+DENSE_INDICATORS = 128
 VERDICT_SCHEMA = "feature string, label_correlation double, collinear_with array<string>, kept boolean"
 
 
@@ -109,17 +114,25 @@ class Encoding:
 
     def vector(self, fill: bool = False) -> Column:
         """A record as an array of doubles. A missing number is null or, with ``fill``, its column's scaled mean."""
-        texts = {name: named(name).cast("string") for name in self.levels}
-        places = {name: F.array_position(text_array(levels), texts[name]) for name, levels in self.levels.items()}
-        parts = [_indicators(places[name] - 1, len(levels) - 1) for name, levels in self.levels.items() if levels]
-        for name in self.hashed:
-            slot = F.pmod(F.xxhash64(texts[name]), F.lit(SHARED_INDICATORS)) + 1
-            parts.append(_indicators(F.when(places[name] == 0, slot), SHARED_INDICATORS))
-        numbers = []
-        for name, (low, high, mean) in self.ranges.items():
-            value = F.coalesce(finite(named(name)), F.lit(mean or 0.0)) if fill else finite(named(name))
-            numbers.append(F.abs(value) * 0.0 if low == high else (value - low) / (high - low))
-        return F.concat(*parts, F.array(*numbers).cast("array<double>"))
+        return F.concat(*(_indicators(*group) for group in self._indicator_groups()), self._numbers(fill))
+
+    def with_model_vector(self, records: DataFrame, name: str) -> DataFrame:
+        """Add the filled :meth:`vector` as Spark ML takes it. With many levels, its zeros are never written out."""
+        size = _size_metadata(len(self.names))
+        if len(self.names) - len(self.ranges) <= DENSE_INDICATORS:
+            return records.select("*", self._dense_vector.alias(name, metadata=size))
+        groups = [(index, count) for index, count in self._indicator_groups() if count]
+        slots, parts = ([f"_{kind}_{number}" for number in range(len(groups))] for kind in ("slot", "part"))
+        # The metadata spares the encoder a pass over the records. It turns the last value into all zeros.
+        indices = (
+            index.alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
+            for slot, (index, count) in zip(slots, groups)
+        )
+        numbers = array_to_vector(self._numbers(fill=True)).alias("_numbers", metadata=_size_metadata(len(self.ranges)))
+        indexed = records.select("*", *indices, numbers)
+        encoded = OneHotEncoder(inputCols=slots, outputCols=parts).fit(indexed).transform(indexed)
+        assembled = VectorAssembler(inputCols=[*parts, "_numbers"], outputCol=name).transform(encoded)
+        return assembled.drop(*slots, *parts, "_numbers").withMetadata(name, size)
 
     def restore(self, name: str, vector: Column) -> Column:
         """A numeric feature in its own unit again."""
@@ -134,6 +147,27 @@ class Encoding:
         saved = files.read_json(spark, path)
         return cls(saved["levels"], saved["ranges"], saved.get("hashed", []))
 
+    @cached_property
+    def _dense_vector(self) -> Column:
+        return array_to_vector(self.vector(fill=True))
+
+    def _indicator_groups(self) -> list[tuple[Column, int]]:
+        """Per group of indicators, the index of its one and their count. The two are equal if all are zero."""
+        texts = {name: named(name).cast("string") for name in self.levels}
+        places = {name: F.array_position(text_array(levels), texts[name]) for name, levels in self.levels.items()}
+        groups = [(places[name] - 2, len(levels) - 1) for name, levels in self.levels.items() if levels]
+        for name in self.hashed:
+            slot = F.pmod(F.xxhash64(texts[name]), F.lit(SHARED_INDICATORS))
+            groups.append((F.when(places[name] == 0, slot), SHARED_INDICATORS))
+        return [(F.when(index >= 0, index).otherwise(count).cast("int"), count) for index, count in groups]
+
+    def _numbers(self, fill: bool) -> Column:
+        numbers = []
+        for name, (low, high, mean) in self.ranges.items():
+            value = F.coalesce(finite(named(name)), F.lit(mean or 0.0)) if fill else finite(named(name))
+            numbers.append(F.abs(value) * 0.0 if low == high else (value - low) / (high - low))
+        return F.array(*numbers).cast("array<double>")
+
 
 class FeatureVerdict(NamedTuple):
     feature: str
@@ -157,8 +191,11 @@ def collinearity(
     return verdicts
 
 
-def _indicators(place: Column, count: int) -> Column:
-    """So many zeros, but for a one at ``place``, which counts from 1 and may be null or out of range."""
-    before = F.when(place > 0, place - 1).otherwise(count).cast("int")
+def _indicators(index: Column, count: int) -> Column:
+    """So many zeros, but for a one at ``index`` if that is below ``count``."""
     zero = F.lit(0.0)
-    return F.slice(F.concat(F.array_repeat(zero, before), F.array(F.lit(1.0)), F.array_repeat(zero, count)), 1, count)
+    return F.slice(F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, count)), 1, count)
+
+
+def _size_metadata(size: int) -> dict:
+    return {"ml_attr": {"num_attrs": size}}

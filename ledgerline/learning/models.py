@@ -3,10 +3,9 @@
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 
 from pyspark.ml import Transformer, classification, regression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +70,6 @@ class Problem:
     def task(self) -> str:
         return "regression" if self.classes is None else "classification"
 
-    @cached_property
-    def vector(self) -> Column:
-        size = {"ml_attr": {"num_attrs": len(self.encoding.names)}}
-        return array_to_vector(self.encoding.vector(fill=True)).alias("_features", metadata=size)
-
     def target(self) -> Column:
         if self.classes is None:
             return named(self.label).cast("double").alias("_label")
@@ -130,7 +124,8 @@ def train(records: DataFrame, problem: Problem, recipes: Sequence[Recipe], weigh
     """Fit the recipes side by side on one cached set of vectors. All records must have a label."""
     estimators = REGRESSORS if problem.classes is None else CLASSIFIERS
     weights = F.lit(1.0) if weight is None else F.col(weight).cast("double")
-    with cached(records.select(problem.vector, problem.target(), weights.alias("_weight"))) as examples:
+    encoded = problem.encoding.with_model_vector(records, "_features")
+    with cached(encoded.select("_features", problem.target(), weights.alias("_weight"))) as examples:
         if examples.count() == 0:
             raise ValueError(f"there are no records to learn {problem.label} from")
 
@@ -158,7 +153,7 @@ def predict_with_all(models: Sequence[Model], records: DataFrame) -> DataFrame:
 def with_answers(models: Sequence[Model], records: DataFrame) -> DataFrame:
     """Add ``answers``, one for each model of one problem. Shared members run once."""
     problem, votes = models[0].problem, {}
-    frame = records.select("*", problem.vector)
+    frame = problem.encoding.with_model_vector(records, "_features")
     for member in (member for model in models for member in model.members):
         if member.uid not in votes:
             votes[member.uid] = f"_vote_{len(votes)}"

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.learning import features, queries, sampling, scores
+from ledgerline.learning import features, models, queries, sampling, scores
 from ledgerline.learning.features import Encoding
 from tests.support import assert_same_rows, rows, stored_rows, values
 
@@ -124,3 +124,20 @@ def test_constant_series_have_no_r2_or_correlation(table):
     assert rows(errors, "points", "r2", "correlation") == [(1, None, None), (3, None, None)]
     expected = [("flat", 3, 0.0, 0.8, 1 / 3, 0.0, None), ("single", 1, None, 0.0, 0.0, 0.0, None)]
     assert_same_rows(scores.forecast_scores(frame, "name", "day"), expected)
+
+
+def test_many_levels_reach_a_model_as_sparse_vectors(table, monkeypatch):
+    monkeypatch.setattr(features, "MAX_LEVELS", 200)
+    records = table(
+        "id int, `zip.code` string, flat string, age double",
+        *((number, f"z{number % 250:03}" if number else None, "x", number % 7 or None) for number in range(500)),
+    ).withColumn("odd", F.col("id") % 2)
+    for names in (["zip.code"], ["zip.code", "flat", "age"]):
+        encoding = Encoding.fit(records, names)
+        encoded = encoding.with_model_vector(records, "vector")
+        assert encoding.hashed == ["zip.code"] and encoded.columns == [*records.columns, "vector"]
+        for sparse, dense in encoded.select("vector", encoding.vector(fill=True)).collect():
+            assert len(sparse.indices) <= 2 and sparse.toArray().tolist() == dense
+    recipe = models.Recipe("naive_bayes")
+    (model,) = models.train(records, models.Problem(names, "odd", [0, 1], encoding), [recipe])
+    assert model.predict(records).where("id between 2 and 190 and predicted != odd").isEmpty()
