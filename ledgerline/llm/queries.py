@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.collocations import top_collocations
 from ledgerline.llm.decontamination import judge_contamination
+from ledgerline.llm.exact_copies import copy_groups
 from ledgerline.llm.jaccard import similar_groups
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality import judge_quality
@@ -97,5 +99,15 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(read_token_files(spark, folder))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of two or three words in each language."""
+    return top_collocations(load_table(spark, data_dir, "documents"))
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of identical texts, of which the one with the largest id stays."""
+    return copy_groups(load_table(spark, data_dir, "documents"), keep="largest")
+
+
 def _with_checksum(frame: DataFrame) -> DataFrame:
     return frame.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
