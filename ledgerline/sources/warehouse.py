@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ FILE = "_file"
 UNSORTED_FILES = 16
 # A table with more folders than this has its small ones merged, so that commits and reads stay short.
 MAX_FOLDERS = 32
+# A table lists at most so many retired files. A change that would add more rewrites whole folders instead.
+MAX_RETIRED_FILES = 1024
 # A lookup of whole-number keys is narrowed to at most so many spans. Finer ones than this would skip nothing more.
 KEY_SPANS = 32
 MIN_SPAN_KEYS = 4096
@@ -55,6 +58,11 @@ class StoredTable:
         )
 
 
+class _Retired(NamedTuple):
+    rows: DataFrame
+    are_few: bool
+
+
 class Snapshot:
     """The tables and the job state of a warehouse as of one commit."""
 
@@ -84,7 +92,11 @@ class Snapshot:
         """Those of ``rows``, which are read more than once, whose key is not in a table that need not exist yet."""
         if not self.has(name):
             return rows
-        return rows.join(_near_keys(self.read(name), rows, keys[0]).select(*keys), list(keys), "left_anti")
+        return rows.join(self.near(name, rows, keys[0]).select(*keys), list(keys), "left_anti")
+
+    def near(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """A part of a table that is cheap to read and has all its rows that share a key with ``rows``."""
+        return _near_keys(self.read(name), rows, key)
 
     def _table(self, name: str) -> StoredTable:
         if not self.has(name):
@@ -172,19 +184,19 @@ class Transaction(Snapshot):
         """Remove all rows that have the key of one of ``rows``, which are read more than once."""
         unwanted, keys = rows.select(*keys), list(keys)
         candidates = _near_keys(self.read_with_files(name), unwanted, keys[0])
-        if touched := _files_of(candidates.join(unwanted, keys, "left_semi")):
-            kept = self._retire(name, touched).join(unwanted, keys, "left_anti")
-            self.append(name, kept.drop(FILE) if len(touched) <= UNSORTED_FILES else _clustered(kept, keys[0]))
+        if retired := self._retire(name, candidates.join(unwanted, keys, "left_semi")):
+            kept = retired.rows.join(unwanted, keys, "left_anti")
+            self.append(name, kept.drop(FILE) if retired.are_few else _clustered(kept, keys[0]))
 
     def delete(self, name: str, condition: Column) -> None:
-        if touched := _files_of(self.read_with_files(name).where(condition)):
-            self.append(name, self._retire(name, touched).where(~is_true(condition)).drop(FILE))
+        if retired := self._retire(name, self.read_with_files(name).where(condition)):
+            self.append(name, retired.rows.where(~is_true(condition)).drop(FILE))
 
     def update(self, name: str, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns in the rows that meet a condition. All expressions see the row as it was before."""
         changes = {column: F.when(condition, new).otherwise(F.col(column)) for column, new in values.items()}
-        if touched := _files_of(self.read_with_files(name).where(condition)):
-            self.append(name, self._retire(name, touched).withColumns(changes).drop(FILE))
+        if retired := self._retire(name, self.read_with_files(name).where(condition)):
+            self.append(name, retired.rows.withColumns(changes).drop(FILE))
 
     def compact(self, name: str, key: str) -> None:
         """Rewrite a table that many small changes have scattered into one folder, in the order of a key."""
@@ -195,8 +207,29 @@ class Transaction(Snapshot):
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         return folder
 
-    def _retire(self, name: str, paths: list[str]) -> DataFrame:
-        """Take files out of a table, and return their rows to be written anew. Its other files stay as they are."""
+    def _retire(self, name: str, touched: DataFrame) -> _Retired | None:
+        """Take the files that hold some rows out of a table, and return all their rows to be written anew."""
+        room = max(MAX_RETIRED_FILES - len(self.tables[name].retired), 0)
+        paths = [path for (path,) in touched.select(FILE).distinct().limit(room + 1).collect()]
+        if len(paths) > room:
+            return _Retired(self._retire_folders(name, touched), are_few=False)
+        return _Retired(self._retire_files(name, paths), len(paths) <= UNSORTED_FILES) if paths else None
+
+    def _retire_folders(self, name: str, touched: DataFrame) -> DataFrame:
+        """Adopted data counts as one folder."""
+        table = self.tables[name]
+        own = {folder.rpartition("/")[2]: folder for folder in table.folders}
+        label = F.element_at(F.split(FILE, "/"), -2)
+        labels = {row[0] for row in touched.select(F.when(label.isin(list(own)), label)).distinct().collect()}
+        gone = replace(table, adopted=[], folders=[folder for label, folder in own.items() if label in labels])
+        rest = table.without(gone.folders)
+        if None in labels:
+            gone = replace(gone, adopted=table.adopted)
+            rest = replace(rest, adopted=[], retired=[path for path in rest.retired if _folder_name(path) in own])
+        self.tables[name] = rest
+        return self._rows(gone)
+
+    def _retire_files(self, name: str, paths: list[str]) -> DataFrame:
         rows = self.read_with_files(name).where(_is_in_files(paths))
         table = replace(self.tables[name], retired=self.tables[name].retired + paths)
         touched, retired = set(map(_folder_name, paths)), Counter(map(_folder_name, table.retired))
@@ -315,11 +348,6 @@ def _differences(new: dict, old: dict) -> dict:
     return {name: value for name, value in new.items() if old.get(name) != value}
 
 
-def _files_of(rows: DataFrame) -> list[str]:
-    """The files that hold some rows. Spark keeps a listing of all files of a scan anyway, so this one fits."""
-    return [row[0] for row in rows.select(FILE).distinct().collect()]
-
-
 def _folder_name(file: str) -> str:
     return file.split("/")[-2]
 

@@ -252,3 +252,17 @@ def test_a_large_database_table_is_read_in_key_ranges(spark, table, monkeypatch)
     database.read("trips")
     split = {"partitionColumn": "id", "lowerBound": 3, "upperBound": 90, "numPartitions": 16}
     assert (requests[0], requests[-1]) == ({"dbtable": "app.zones"}, {"dbtable": "app.trips", **split})
+
+
+def test_a_scattered_upsert_leaves_a_commit_of_bounded_size(spark, warehouse, folder_of, monkeypatch):
+    monkeypatch.setattr("ledgerline.sources.warehouse.MAX_RETIRED_FILES", 3)
+    warehouse.adopt(t=f"{folder_of(t=spark.range(100, numPartitions=10).selectExpr('id', '0 AS version'))}/t.parquet")
+    with warehouse.transaction() as change:
+        change.append("t", spark.range(100, 200, numPartitions=10).selectExpr("id", "0 AS version"))
+    expected = dict.fromkeys(range(200), 0)
+    for version, keys in enumerate([(5, 200, 100), (1, 100, 9), (101, 200, 9)], 1):
+        with warehouse.transaction() as change:
+            change.upsert("t", spark.range(*keys).selectExpr("id", f"{version} AS version"), ["id"])
+        expected |= dict.fromkeys(range(*keys), version)
+        assert rows(warehouse.read("t")) == list(expected.items())
+        assert len(warehouse.snapshot().tables["t"].retired) == 3 - version
