@@ -45,7 +45,12 @@ def quantise(rows: DataFrame, key: str, vector: str, clusters: int = CLUSTERS) -
     usable = materialise(usable_vectors(rows, key, vector))
     with cached(usable) as vectors:
         centres = np.zeros((1, 1)) if vectors.isEmpty() else find_centres(vectors, clusters)
-    assigned = usable.select(key, _nearest(F.col("vector"), centres).alias("nearest")).select(key, "nearest.*")
+    return with_centres(usable, key, centres)
+
+
+def with_centres(vectors: DataFrame, key: str, centres: np.ndarray) -> DataFrame:
+    """Per key the ``cluster_no`` of the nearest centre, that ``centre`` and the ``squared_distance`` to it."""
+    assigned = vectors.select(key, nearest(F.col("vector"), centres).alias("nearest")).select(key, "nearest.*")
     table = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
     return assigned.select(key, "cluster_no", table[F.col("cluster_no")].alias("centre"), "squared_distance")
 
@@ -76,7 +81,7 @@ def _describe_clusters(vectors: DataFrame, centres: np.ndarray) -> list[Row]:
     """One row per cluster that has members. The mean of identical vectors is that vector, to the last digit."""
     is_mixed = F.min("vector") != F.max("vector")
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
-    members = vectors.withColumn("nearest", _nearest(F.col("vector"), centres))
+    members = vectors.withColumn("nearest", nearest(F.col("vector"), centres))
     described = members.groupBy("nearest.cluster_no").agg(
         F.count("*").alias("members"),
         is_mixed.alias("is_mixed"),
@@ -87,7 +92,9 @@ def _describe_clusters(vectors: DataFrame, centres: np.ndarray) -> list[Row]:
     return sorted(described.collect())
 
 
-def _nearest(vector: Column, centres: np.ndarray) -> Column:
+def nearest(vector: Column, centres: np.ndarray) -> Column:
+    """The ``cluster_no`` of the nearest centre, the lowest of equals, and the ``squared_distance`` to it."""
+
     @F.arrow_udf("struct<cluster_no: int, squared_distance: double>")
     def nearest_centre(vectors: pa.Array) -> pa.Array:
         points = vectors.flatten().to_numpy().reshape(len(vectors), centres.shape[1])

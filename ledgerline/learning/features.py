@@ -4,32 +4,31 @@ Null is missing everywhere, and so are NaN and the infinities in a number.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from ledgerline.functions.names import named
 from ledgerline.functions.numbers import finite
 from ledgerline.functions.values import all_of, text_array
+from ledgerline.learning.levels import Levels
 from ledgerline.operators.schemas import columns_of_type
 from ledgerline.profiling.columns import distinct_estimate, exact_profile
 from ledgerline.profiling.distributions import correlations
 from ledgerline.sources import files
+from ledgerline.sources.tables import literal_table
 
 # With fewer distinct values than this a column is categorical, and as a label it is scored by F1.
 CATEGORY_LIMIT = 7
 # Up to this many distinct labels a forest classifies.
 FOREST_CLASS_LIMIT = 20
 COLLINEAR_ABOVE = 0.8
-# So many levels get an indicator each. Any rarer ones share a few more per feature, by their hash.
-MAX_LEVELS = 10_000
-SHARED_INDICATORS = 64
 # With more indicators than this, a sparse vector is cheaper to build and to hold than a dense one.
 DENSE_INDICATORS = 128
 VERDICT_SCHEMA = "feature string, label_correlation double, collinear_with array<string>, kept boolean"
@@ -78,88 +77,87 @@ def impute(records: DataFrame, features: Sequence[str], mode: str = "fill") -> D
 class Encoding:
     """How records become vectors: indicators for each category's levels but the first, then numbers scaled to 0..1.
 
-    ``ranges`` holds each number's minimum, maximum and mean. Null and unseen levels look like the first level,
-    except in the ``hashed`` features, which have more levels than are listed.
+    Every level has its own indicator, however many there are. Null and unseen levels look like the first level.
+    ``ranges`` holds each number's minimum, maximum and mean.
     """
 
-    levels: dict[str, list[str]]
+    levels: Levels
     ranges: dict[str, list[float | None]]
-    hashed: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(cls, records: DataFrame, features: Sequence[str], categorical: Sequence[str] = ()) -> "Encoding":
         """Learn levels and ranges. Features that are not numbers are categorical in any case."""
         numbers = columns_of_type(records, NumericType)
         numeric = [name for name in features if name in numbers and name not in categorical]
-        levels: dict[str, list[str]] = {name: [] for name in features if name not in numeric}
-        hashed = []
-        if levels:
-            texts = records.select(*(named(name).cast("string").alias(name) for name in levels))
-            counted = texts.unpivot([], None, "feature", "level").dropna().groupBy("feature", "level").count()
-            commonest = counted.orderBy(F.desc("count"), "feature", "level").take(MAX_LEVELS)
-            for feature, level, _ in sorted(commonest):
-                levels[feature].append(level)
-            if len(commonest) == MAX_LEVELS:
-                totals = counted.groupBy("feature").count().collect()
-                hashed = sorted(feature for feature, total in totals if total > len(levels[feature]))
         spans = [F.array(F.min(value), F.max(value), F.avg(value)) for value in map(finite, map(named, numeric))]
-        return cls(levels, dict(zip(numeric, records.agg(*spans).first())) if numeric else {}, hashed)
+        ranges = dict(zip(numeric, records.agg(*spans).first())) if numeric else {}
+        return cls(Levels.fit(records, [name for name in features if name not in numeric]), ranges)
 
     @property
-    def names(self) -> list[str]:
-        """The name of each element of the vector."""
-        own = [f"{name}={level}" for name, levels in self.levels.items() for level in levels[1:]]
-        shared = [f"{name}#{number}" for name in self.hashed for number in range(SHARED_INDICATORS)]
-        return [*own, *shared, *self.ranges]
+    def size(self) -> int:
+        return self._starts[-1] + len(self.ranges)
+
+    def names(self) -> DataFrame:
+        """The ``name`` of each ``element`` of the vector, such as ``city=Lyon``."""
+        spark, feature_no = self.levels.table.sparkSession, F.col("feature_no")
+        indicators = self.levels.table.where("level_no > 0").select(
+            (F.lit(self._starts)[feature_no] + F.col("level_no") - 1).alias("element"),
+            F.concat(text_array(self.levels.counts)[feature_no], F.lit("="), "level").alias("name"),
+        )
+        numbers = literal_table(spark, enumerate(self.ranges, self._starts[-1]), "element bigint, name string")
+        return indicators.union(numbers)
 
-    def vector(self, fill: bool = False) -> Column:
-        """A record as an array of doubles. A missing number is null or, with ``fill``, its column's scaled mean."""
-        return F.concat(*(_indicators(*group) for group in self._indicator_groups()), self._numbers(fill))
+    def with_array(self, records: DataFrame, name: str, fill: bool = False) -> DataFrame:
+        """Add the vector as an array of doubles. A missing number is null or, with ``fill``, its scaled mean."""
+        places = (F.col("_levels")[number] - 1 for number in range(len(self._widths)))
+        array = F.concat(*map(_indicators, places, self._widths), self._numbers(fill))
+        return self.levels.look_up(records, "_levels").withColumn(name, array).drop("_levels")
 
     def with_model_vector(self, records: DataFrame, name: str) -> DataFrame:
-        """Add the filled :meth:`vector` as Spark ML takes it. With many levels, its zeros are never written out."""
-        size = _size_metadata(len(self.names))
-        if len(self.names) - len(self.ranges) <= DENSE_INDICATORS:
-            return records.select("*", self._dense_vector.alias(name, metadata=size))
-        groups = [(index, count) for index, count in self._indicator_groups() if count]
-        slots, parts = ([f"_{kind}_{number}" for number in range(len(groups))] for kind in ("slot", "part"))
-        # The metadata spares the encoder a pass over the records. It turns the last value into all zeros.
-        indices = (
-            index.alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
-            for slot, (index, count) in zip(slots, groups)
-        )
-        numbers = array_to_vector(self._numbers(fill=True)).alias("_numbers", metadata=_size_metadata(len(self.ranges)))
-        indexed = records.select("*", *indices, numbers)
-        encoded = OneHotEncoder(inputCols=slots, outputCols=parts).fit(indexed).transform(indexed)
-        assembled = VectorAssembler(inputCols=[*parts, "_numbers"], outputCol=name).transform(encoded)
-        return assembled.drop(*slots, *parts, "_numbers").withMetadata(name, size)
+        """Add the filled vector as Spark ML takes it. With many levels, its zeros are never written out."""
+        if self._starts[-1] <= DENSE_INDICATORS:
+            prepared, vector = self.with_array(records, name, fill=True), array_to_vector(F.col(name))
+        else:
+            prepared, vector = self.levels.look_up(records, name), self._sparse_vector(F.col(name))
+        size = {"ml_attr": {"num_attrs": self.size}}
+        return prepared.select(*map(named, records.columns), vector.alias(name, metadata=size))
 
     def restore(self, name: str, vector: Column) -> Column:
         """A numeric feature in its own unit again."""
         low, high, _ = (bound or 0.0 for bound in self.ranges[name])
-        return vector[self.names.index(name)] * (high - low) + low
+        return vector[self._starts[-1] + list(self.ranges).index(name)] * (high - low) + low
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, {**asdict(self), "names": self.names})
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write levels and element names as tables. The ranges come last, so a half-saved encoding cannot be loaded."""
+        self.levels.save(f"{folder}/levels")
+        self.names().write.parquet(f"{folder}/names")
+        files.write_json(spark, f"{folder}/ranges.json", self.ranges)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Encoding":
-        saved = files.read_json(spark, path)
-        return cls(saved["levels"], saved["ranges"], saved.get("hashed", []))
-
-    @cached_property
-    def _dense_vector(self) -> Column:
-        return array_to_vector(self.vector(fill=True))
-
-    def _indicator_groups(self) -> list[tuple[Column, int]]:
-        """Per group of indicators, the index of its one and their count. The two are equal if all are zero."""
-        texts = {name: named(name).cast("string") for name in self.levels}
-        places = {name: F.array_position(text_array(levels), texts[name]) for name, levels in self.levels.items()}
-        groups = [(places[name] - 2, len(levels) - 1) for name, levels in self.levels.items() if levels]
-        for name in self.hashed:
-            slot = F.pmod(F.xxhash64(texts[name]), F.lit(SHARED_INDICATORS))
-            groups.append((F.when(places[name] == 0, slot), SHARED_INDICATORS))
-        return [(F.when(index >= 0, index).otherwise(count).cast("int"), count) for index, count in groups]
+    def load(cls, spark: SparkSession, folder: str) -> "Encoding":
+        return cls(Levels.load(spark, f"{folder}/levels"), files.read_json(spark, f"{folder}/ranges.json"))
+
+    @property
+    def _widths(self) -> list[int]:
+        return [max(count - 1, 0) for count in self.levels.counts.values()]
+
+    @property
+    def _starts(self) -> list[int]:
+        """Where each feature's indicators start, and then where the numbers do."""
+        return list(accumulate(self._widths, initial=0))
+
+    def _sparse_vector(self, level_numbers: Column) -> Column:
+        """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+        ones = F.zip_with(level_numbers, F.lit(self._starts), lambda level, start: F.when(level > 0, start + level - 1))
+        ones, numbers = F.array_compact(ones), F.lit(list(range(self._starts[-1], self.size))).cast("array<int>")
+        fields = {
+            "type": F.lit(0),
+            "size": F.lit(self.size),
+            "indices": F.concat(ones, numbers),
+            "values": F.concat(F.array_repeat(F.lit(1.0), F.size(ones)), self._numbers(fill=True)),
+        }
+        vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+        return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
     def _numbers(self, fill: bool) -> Column:
         numbers = []
@@ -191,11 +189,8 @@ def collinearity(
     return verdicts
 
 
-def _indicators(index: Column, count: int) -> Column:
-    """So many zeros, but for a one at ``index`` if that is below ``count``."""
+def _indicators(place: Column, count: int) -> Column:
+    """So many zeros, but for a one at ``place`` unless that is null or negative."""
     zero = F.lit(0.0)
-    return F.slice(F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, count)), 1, count)
-
-
-def _size_metadata(size: int) -> dict:
-    return {"ml_attr": {"num_attrs": size}}
+    marked = F.concat(F.array_repeat(zero, place), F.array(F.lit(1.0)), F.array_repeat(zero, count - 1 - place))
+    return F.when(place >= 0, marked).otherwise(F.array_repeat(zero, count))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.names import named
 from ledgerline.learning.features import Encoding
 from ledgerline.learning.sampling import SEED
-from ledgerline.session import cached, concurrently
+from ledgerline.session import cached, concurrently, stored
 from ledgerline.sources import files
 
 CLASSIFIERS = {
@@ -70,11 +70,13 @@ class Problem:
     def task(self) -> str:
         return "regression" if self.classes is None else "classification"
 
-    def target(self) -> Column:
-        if self.classes is None:
-            return named(self.label).cast("double").alias("_label")
-        index = F.array_position(F.lit(list(self.classes)), named(self.label)) - 1.0
-        return index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}})
+    def with_vectors(self, records: DataFrame) -> DataFrame:
+        """Raw records encoded, or :meth:`examples` as they are."""
+        return records if "_features" in records.columns else self.encoding.with_model_vector(records, "_features")
+
+    def examples(self, records: DataFrame, *carried: str) -> DataFrame:
+        """The records encoded once and stored, for many fits and predictions: vector, label and the named columns."""
+        return stored(self.with_vectors(records).select(*carried, named(self.label), "_features"), "examples")
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ class Model:
         """Save into a folder that holds no model yet. The description comes last, so a half-saved one is not found."""
         parts = files.new_subfolder(folder, "parts")
         concurrently(spark, lambda entry: entry[1].save(f"{parts}/member-{entry[0]}"), enumerate(self.members))
-        self.problem.encoding.save(spark, f"{parts}/encoding.json")
+        self.problem.encoding.save(spark, f"{parts}/encoding")
         description = {
             "name": self.name,
             "parts": parts.rpartition("/")[2],
@@ -107,13 +109,21 @@ class Model:
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         saved = files.read_json(spark, f"{folder}/model.json")
         parts = f"{folder}/{saved['parts']}"
-        problem = Problem(**saved["problem"], encoding=Encoding.load(spark, f"{parts}/encoding.json"))
+        problem = Problem(**saved["problem"], encoding=Encoding.load(spark, f"{parts}/encoding"))
         family = regression if problem.classes is None else classification
         kinds = [getattr(family, name) for name in saved["members"]]
         members = [kind.load(f"{parts}/member-{number}") for number, kind in enumerate(kinds)]
         return cls(saved["name"], problem, members)
 
 
+def numeric_label(label: str, classes: Sequence | None) -> Column:
+    """The label as the estimators take it: its value, or the number of its class."""
+    if classes is None:
+        return named(label).cast("double").alias("_label")
+    index = F.array_position(F.lit(list(classes)), named(label)) - 1.0
+    return index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
+
+
 def label_classes(records: DataFrame, label: str, at_most: int) -> list | None:
     """The label's values in order if it has at most so many, else None."""
     values = records.select(named(label)).dropna().distinct().take(at_most + 1)
@@ -123,9 +133,9 @@ def label_classes(records: DataFrame, label: str, at_most: int) -> list | None:
 def train(records: DataFrame, problem: Problem, recipes: Sequence[Recipe], weight: str | None = None) -> list[Model]:
     """Fit the recipes side by side on one cached set of vectors. All records must have a label."""
     estimators = REGRESSORS if problem.classes is None else CLASSIFIERS
+    label = numeric_label(problem.label, problem.classes)
     weights = F.lit(1.0) if weight is None else F.col(weight).cast("double")
-    encoded = problem.encoding.with_model_vector(records, "_features")
-    with cached(encoded.select("_features", problem.target(), weights.alias("_weight"))) as examples:
+    with cached(problem.with_vectors(records).select("_features", label, weights.alias("_weight"))) as examples:
         if examples.count() == 0:
             raise ValueError(f"there are no records to learn {problem.label} from")
 
@@ -133,11 +143,21 @@ def train(records: DataFrame, problem: Problem, recipes: Sequence[Recipe], weigh
             estimator = estimators[recipe.kind]()
             fixed = {name: value for name, value in {**WORK_COLUMNS, "seed": SEED}.items() if estimator.hasParam(name)}
             parameters = {estimator.getParam(name): value for name, value in {**fixed, **recipe.parameters}.items()}
-            return Model(recipe.name, problem, [estimator.fit(examples, parameters)])
+            return Model(recipe.name, problem, [without_summary(estimator.fit(examples, parameters))])
 
         return concurrently(records.sparkSession, fit, recipes)
 
 
+def without_summary(fitted: Transformer) -> Transformer:
+    """Drop the training summary that linear models keep.
+
+    It holds the session, which would travel with every task, and cannot once anything in it has been observed.
+    """
+    if getattr(fitted, "hasSummary", False):
+        fitted._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return fitted
+
+
 def blend(models: Sequence[Model]) -> Model:
     members = [member for model in models for member in model.members]
     return replace(models[0], name="blend_of_" + "_and_".join(model.name for model in models), members=members)
@@ -153,7 +173,7 @@ def predict_with_all(models: Sequence[Model], records: DataFrame) -> DataFrame:
 def with_answers(models: Sequence[Model], records: DataFrame) -> DataFrame:
     """Add ``answers``, one for each model of one problem. Shared members run once."""
     problem, votes = models[0].problem, {}
-    frame = problem.encoding.with_model_vector(records, "_features")
+    frame = problem.with_vectors(records)
     for member in (member for model in models for member in model.members):
         if member.uid not in votes:
             votes[member.uid] = f"_vote_{len(votes)}"

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import finite
 from ledgerline.learning import features, models, sampling, scores, selection, series, trading
-from ledgerline.learning.clusters import quantise
+from ledgerline.learning.clusters import quantise, usable_vectors
 from ledgerline.learning.features import Encoding
+from ledgerline.learning.halving import search_settings
 from ledgerline.learning.knapsack import best_selection
 from ledgerline.learning.models import Problem, Recipe
+from ledgerline.learning.running_clusters import RunningClusters
 from ledgerline.markets import stocks
 from ledgerline.operators.schemas import union_all
 from ledgerline.operators.totals import with_totals
@@ -38,6 +40,12 @@ FEATURES = TEXT_FEATURES + NUMERIC_FEATURES
 LEAST_SQUARES = Recipe("linear_regression", {"regParam": 0.0, "maxIter": 1000, "tol": 1e-14})
 FOREST = Recipe("random_forest", {"numTrees": 20, "maxDepth": 7, "featureSubsetStrategy": "0.5"})
 SCORER = Recipe("logistic_regression", {"regParam": 0.001})
+GRID = {
+    "logistic_regression": {"regParam": [0.0001, 0.001, 0.01, 0.1], "elasticNetParam": [0.0, 1.0], "maxIter": [30]},
+    "decision_tree": {"maxDepth": [3, 5, 8], "minInstancesPerNode": [5, 25]},
+    "random_forest": {"numTrees": [10, 20], "maxDepth": [5, 7], "featureSubsetStrategy": ["0.5"]},
+}
+VECTOR_BATCHES = 7
 PASS_SECONDS = 3600
 MIN_SERIES_POINTS = 180
 
@@ -57,8 +65,8 @@ def encode_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each patient record into a vector, save the encoding, and show the way back for the age."""
     records = _patients(spark, data_dir)
     encoding = Encoding.fit(records, FEATURES)
-    encoding.save(spark, f"{work_folder(spark, 'models')}/encoding.json")
-    vectors = records.select(KEY, encoding.vector().alias("features"))
+    encoding.save(spark, f"{work_folder(spark, 'models')}/encoding")
+    vectors = encoding.with_array(records, "features").select(KEY, "features")
     return vectors.withColumn("age_restored", encoding.restore("age", F.col("features")))
 
 
@@ -142,6 +150,14 @@ def tune_and_bag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search 18 classifier settings in rounds that give more records to fewer, save the winner, and show every fit."""
+    search = search_settings(_known_outcomes(spark, data_dir), FEATURES, OUTCOME, KEY, GRID)
+    search.winner.save(spark, f"{work_folder(spark, 'models')}/searched_{OUTCOME}")
+    with working_warehouse(spark).transaction() as change:
+        return change.replace("trials", search.trials)
+
+
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank five kinds of classifier of the outcome, trained on balanced records and tested on the same holdout."""
     records = sampling.with_split(_known_outcomes(spark, data_dir), KEY)
@@ -197,6 +213,20 @@ def kmeans_quantise(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantise(load_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
 
 
+def update_clusters_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move 16 saved centres by seven batches of embeddings, and give each vector's cluster on arrival and now."""
+    usable = usable_vectors(load_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    numbered = usable.withColumn("batch_no", F.pmod("vec_id", F.lit(VECTOR_BATCHES)))
+    folder = work_folder(spark, "vector-batches")
+    numbered.write.partitionBy("batch_no").parquet(folder)
+    batches = spark.read.schema(numbered.schema).parquet(folder)
+    clusters = RunningClusters(working_warehouse(spark), "embeddings", "vec_id")
+    for batch_no in range(VECTOR_BATCHES):
+        clusters.take_in(batches.where(F.col("batch_no") == batch_no), batch_no)
+    arrivals = clusters.arrivals().withColumn("batch_no", F.col("batch_no").cast("int"))
+    return arrivals.join(clusters.assign(batches), "vec_id")
+
+
 def forecast_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a forecaster of the next close, store its scores, and return its forecasts for the test days."""
     closes = stocks.closing_series(load_table(spark, data_dir, "stock_bars"))

@@ -87,7 +87,7 @@ def select_model(
     ranking = _best_first([*judged, *zip(folds.mean_scores(blends), blends)], problem)
 
     board = [(_team_name(team), METRICS[problem.task], score, rank) for rank, (score, team) in enumerate(ranking, 1)]
-    winner = replace(models.blend(models.train(records, problem, ranking[0][1])), name=board[0][0])
+    winner = replace(models.blend(models.train(folds.examples, problem, ranking[0][1])), name=board[0][0])
     return Selection(winner, literal_table(records.sparkSession, board, LEADERBOARD_SCHEMA))
 
 
@@ -111,7 +111,7 @@ def tune_and_bag(
     means = [fmean(by_fold) for by_fold in results]
     winner = means.index(max(means))
 
-    drawn = stored(with_bootstrap_copies(records, key, size), "bootstrap")
+    drawn = stored(with_bootstrap_copies(folds.examples, key, size), "bootstrap")
 
     def fit_member(number: int) -> Model:
         sample = drawn.withColumn("copies", F.col("copies")[number]).where("copies > 0")
@@ -155,9 +155,9 @@ def rank_classifiers(
 def _prepare(records: DataFrame, features: Sequence[str], label: str) -> Problem:
     classes = models.label_classes(records, label, CATEGORY_LIMIT - 1)
     categorical = categorical_features(records, features)
-    unprepared = Problem(features, label, classes, Encoding({}, {}))
     measured = [name for name in features if name in columns_of_type(records, NumericType)]
-    verdicts = collinearity(records.select(*map(named, measured), unprepared.target()), measured, "_label")
+    numbers = records.select(*map(named, measured), models.numeric_label(label, classes))
+    verdicts = collinearity(numbers, measured, "_label")
     dropped = {verdict.feature for verdict in verdicts if not verdict.kept}
     kept = [name for name in features if name not in dropped]
     return Problem(features, label, classes, Encoding.fit(records, kept, categorical))
@@ -167,10 +167,10 @@ class _CrossValidation:
     """Every recipe, fitted once without each fold. A team is a list of recipes whose models are blended."""
 
     def __init__(self, records: DataFrame, problem: Problem, key: str, recipes: Sequence[Recipe]):
-        self.records, self.problem, self.key = records, problem, key
+        self.examples, self.problem, self.key = problem.examples(records, key), problem, key
 
         def fit_without(fold: int) -> dict[str, Model]:
-            fitted = models.train(records.where(fold_number(key) != fold), problem, recipes)
+            fitted = models.train(self.examples.where(fold_number(key) != fold), problem, recipes)
             return {model.name: model for model in fitted}
 
         self.fitted = concurrently(records.sparkSession, fit_without, range(1, FOLDS + 1))
@@ -180,7 +180,7 @@ class _CrossValidation:
 
         def of_fold(fold: int, fitted: dict[str, Model]) -> DataFrame:
             blends = [models.blend([fitted[recipe.name] for recipe in team]) for team in teams]
-            answered = models.with_answers(blends, self.records.where(fold_number(self.key) == fold))
+            answered = models.with_answers(blends, self.examples.where(fold_number(self.key) == fold))
             return answered.select(self.key, named(self.problem.label), F.lit(fold).alias("fold_no"), "answers")
 
         return union_all(of_fold(*entry) for entry in enumerate(self.fitted, 1))

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerline.learning.models import without_summary
 from ledgerline.sources import files
 
 HISTORY_POINTS = 60
@@ -65,7 +66,7 @@ class Forecaster:
     def fit(cls, examples: DataFrame, penalty: float = 0.02, largest_move: float = 0.2) -> "Forecaster":
         label = _move(F.element_at("inputs", -1), F.col("target"), largest_move)
         vectors = examples.select(_moves(largest_move).alias("features"), label.alias("label"))
-        return cls(LinearRegression(regParam=penalty, solver="normal").fit(vectors), largest_move)
+        return cls(without_summary(LinearRegression(regParam=penalty, solver="normal").fit(vectors)), largest_move)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted``, the close that follows the ``inputs``."""

@@ -45,14 +45,14 @@ def test_both_modes_of_imputing(records):
 
 
 def test_a_saved_encoding_serves_new_records(spark, records, table, tmp_path):
-    Encoding.fit(records, COLUMNS).save(spark, f"{tmp_path}/encoding.json")
-    encoding = Encoding.load(spark, f"{tmp_path}/encoding.json")
-    assert encoding.names == ["kind=B", "kind=b", "kind=é", "size", "flat", "nothing"]
-    vectors = records.select("id", encoding.vector().alias("vector"))
+    Encoding.fit(records, COLUMNS).save(spark, f"{tmp_path}/encoding")
+    encoding = Encoding.load(spark, f"{tmp_path}/encoding")
+    assert rows(encoding.names()) == list(enumerate(["kind=B", "kind=b", "kind=é", "size", "flat", "nothing"]))
+    vectors = encoding.with_array(records, "vector").select("id", "vector")
     assert rows(vectors)[1:3] == [(2, [1, 0, 0, 1, 0, None]), (3, [0, 0, 1, None, None, None])]
     assert rows(vectors.select("id", encoding.restore("size", F.col("vector"))))[:3] == [(1, 1), (2, 5), (3, None)]
     unseen = table("kind string, size double, flat int, nothing double", ("new", None, 8, 1.0))
-    assert unseen.select(encoding.vector(fill=True)).first()[0] == [0, 0, 0, 0.5, 0, 0]
+    assert encoding.with_array(unseen, "vector", fill=True).first().vector == [0, 0, 0, 0.5, 0, 0]
 
 
 def test_encoded_records_agree_with_pandas(spark, data_dir, patients):
@@ -126,8 +126,7 @@ def test_constant_series_have_no_r2_or_correlation(table):
     assert_same_rows(scores.forecast_scores(frame, "name", "day"), expected)
 
 
-def test_many_levels_reach_a_model_as_sparse_vectors(table, monkeypatch):
-    monkeypatch.setattr(features, "MAX_LEVELS", 200)
+def test_many_levels_reach_a_model_as_sparse_vectors(table):
     records = table(
         "id int, `zip.code` string, flat string, age double",
         *((number, f"z{number % 250:03}" if number else None, "x", number % 7 or None) for number in range(500)),
@@ -135,9 +134,9 @@ def test_many_levels_reach_a_model_as_sparse_vectors(table, monkeypatch):
     for names in (["zip.code"], ["zip.code", "flat", "age"]):
         encoding = Encoding.fit(records, names)
         encoded = encoding.with_model_vector(records, "vector")
-        assert encoding.hashed == ["zip.code"] and encoded.columns == [*records.columns, "vector"]
-        for sparse, dense in encoded.select("vector", encoding.vector(fill=True)).collect():
+        assert encoding.size == 249 + ("age" in names) and encoded.columns == [*records.columns, "vector"]
+        for sparse, dense in encoding.with_array(encoded, "array", fill=True).select("vector", "array").collect():
             assert len(sparse.indices) <= 2 and sparse.toArray().tolist() == dense
     recipe = models.Recipe("naive_bayes")
     (model,) = models.train(records, models.Problem(names, "odd", [0, 1], encoding), [recipe])
-    assert model.predict(records).where("id between 2 and 190 and predicted != odd").isEmpty()
+    assert model.predict(records).where("id % 250 > 0 and predicted != odd").isEmpty()

@@ -109,12 +109,7 @@ def test_thousands_of_classes_are_balanced(spark):
     assert values(totals, "total") == [5] * 2001
 
 
-def test_the_rarest_of_endless_levels_share_indicators(table, monkeypatch):
-    monkeypatch.setattr(features, "MAX_LEVELS", 2)
+def test_the_rarest_level_has_its_own_indicator(table):
     records = table("city string", "a", "a", "b", "b", "rare", None)
-    encoding = features.Encoding.fit(records, ["city"])
-    vectors = dict(records.select("city", encoding.vector()).collect())
-    assert {city: (vector[0], sum(vector[1:])) for city, vector in vectors.items()} == {
-        "a": (0, 0), "b": (1, 0), "rare": (0, 1), None: (0, 0)
-    }
-    assert len(vectors["rare"]) == len(encoding.names)
+    vectors = dict(features.Encoding.fit(records, ["city"]).with_array(records, "vector").collect())
+    assert vectors == {"a": [0, 0], "b": [1, 0], "rare": [0, 1], None: [0, 0]}

@@ -61,7 +61,7 @@ def test_the_selected_regressor_holds_up(spark, data_dir, patients):
 def test_selection_handles_several_text_classes(three_classes):
     recipes = [Recipe(kind) for kind in ("naive_bayes", "decision_tree", "gradient_boosting")]
     winner, leaderboard = selection.select_model(three_classes, ["size", "twice"], "label", "id", recipes)
-    assert winner.problem.encoding.names == ["size"]
+    assert values(winner.problem.encoding.names(), "name") == ["size"]
     assert values(leaderboard, "model_name") == [
         "blend_of_decision_tree_and_naive_bayes", "decision_tree", "naive_bayes"
     ]
@@ -71,7 +71,7 @@ def test_selection_handles_several_text_classes(three_classes):
 def test_one_of_two_equal_flags_is_dropped(spark):
     records = spark.range(200, numPartitions=2).selectExpr("id", "id % 2 as flag", "id % 2 as same", "id % 2 as label")
     winner, _ = selection.select_model(records, ["flag", "same"], "label", "id", [Recipe("decision_tree")])
-    assert winner.problem.encoding.names == ["flag=1"]
+    assert values(winner.problem.encoding.names(), "name") == ["flag=1"]
 
 
 def test_the_winner_of_the_folds_is_bagged(spark, data_dir, patients):
