@@ -1,11 +1,14 @@
 """Checks on the standard tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.operators.schemas import union_all
 from ledgerline.operators.shards import with_daily_table_name
 from ledgerline.sources.systems import ParquetFolder
 from ledgerline.sources.tables import load_table, working_warehouse
-from ledgerline.validation import catalogs, compare, counts, gates, keys
+from ledgerline.validation import catalogs, compare, counts, gates, hash_tree, keys
+from ledgerline.validation.table_tests import GatedLoad, has_rows, share_of_rows
 
 INVENTORY = ("trips", "trips_replica", "job_defs", "job_runs", "card_trades", "stock_bars", "retired_trips")
 NOT_INVENTORIED = ("job_defs",)
@@ -29,6 +32,7 @@ THRESHOLD_GATES = (
     ),
     gates.ThresholdGate("few_failures", "select count(*) from {job_runs} where status = 'FAIL'", "less", 100),
 )
+DELIVERED_STATUSES = ("ended", "refunded", "open")
 SCRAPE_TESTS = (
     gates.ShareTest("person_name", "athlete", gates.is_person_name),
     gates.ShareTest("dollar_price", "price", gates.is_dollar_price),
@@ -59,6 +63,11 @@ def compare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.differing_rows(*_trips_and_replica(spark, data_dir), "id")
 
 
+def compare_rows_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that only the source or only the replica has, joining only the id ranges whose hashes differ."""
+    return hash_tree.differing_rows_by_hash(*_trips_and_replica(spark, data_dir), "id")
+
+
 def compare_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that only the source or only the replica has. It reads one column, so it is the cheap check."""
     source, replica = _trips_and_replica(spark, data_dir)
@@ -101,5 +110,23 @@ def share_gate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.run_share_tests(load_table(spark, data_dir, "card_trades"), "card_set", SCRAPE_TESTS)
 
 
+def load_behind_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the trips of each status to a table behind three tests; show the verdicts and the table after each."""
+    trips = load_table(spark, data_dir, "trips")
+    load = GatedLoad(working_warehouse(spark), "trips")
+    load.register("has_rows", has_rows())
+    load.register("fare_usable", share_of_rows(F.col("fare") >= 0))
+    load.register("duration_filled", share_of_rows(F.isnotnull("duration_s")))
+    delivery = F.when(F.col("status").isin(*DELIVERED_STATUSES), F.col("status")).otherwise("other")
+    fare = F.coalesce(F.sum("fare"), F.lit(0))
+    reports = []
+    for name in (*DELIVERED_STATUSES, "other"):
+        verdicts = load.offer(name, trips.where(delivery == name)).verdicts
+        n_rows, total = load.warehouse.read("trips").agg(F.count("*"), fare).first()
+        after = {"target_rows": F.lit(n_rows).cast("bigint"), "target_fare": F.lit(total).cast("decimal(20,2)")}
+        reports.append(verdicts.withColumns(after))
+    return union_all(reports).withColumn("measured", F.col("measured").cast("bigint")).drop("attempt")
+
+
 def _trips_and_replica(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "trips").drop("contact_phone"), load_table(spark, data_dir, "trips_replica")
