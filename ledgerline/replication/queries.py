@@ -1,6 +1,7 @@
 """Replication of the standard tables. Each job works on a new copy of the target in the shared folder."""
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,23 @@ from ledgerline.replication.extract import VerifiedExtract
 from ledgerline.replication.jobs import Job, run_jobs
 from ledgerline.replication.marks import mark_statistics
 from ledgerline.replication.merge import merge_verified
+from ledgerline.replication.provision import month_of, provision
+from ledgerline.replication.repair import repair_ranges
 from ledgerline.replication.replicate import replicate, store_mark
 from ledgerline.replication.settings import ReplicationSettings
 from ledgerline.replication.unchanged import TableFamily
 from ledgerline.session import work_folder
 from ledgerline.sources.landing import in_subfolder
-from ledgerline.sources.systems import ParquetFolder
+from ledgerline.sources.systems import CatalogDatabase, ParquetFolder
 from ledgerline.sources.tables import load_table, table_path, working_copy, working_warehouse
+from ledgerline.validation.hash_tree import range_start
 
 SOURCE = "trips"
 TARGET = "trips_replica"
 LAST_LOAD = "2024-05-01 00:00:00"
 CHANGE_TIMES = ("created_at", "updated_at")
 DENIED = ("contact_phone",)
+CATALOGUED = ("trips", "job_runs", "stock_bars")
 EXTRACT_COLUMNS = ("id", "state", "charge_pct", "remark", "firmware")
 
 JOB_ARGUMENTS = (
@@ -134,3 +139,24 @@ def mark_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in (SOURCE, TARGET)
     )
     return source.unionByName(replica)
+
+
+def repair_replica_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the ranges of 200 ids in which the replica has drifted, and return it with what became of each range."""
+    warehouse = working_copy(spark, data_dir, TARGET)
+    repair = repair_ranges(load_table(spark, data_dir, SOURCE).drop(*DENIED), warehouse, TARGET, "id")
+    ranges = repair.before.ranges().join(repair.ranges, "range_lo", "full").select(
+        "range_lo", F.coalesce("row_count", F.lit(0)).alias("rows_before"), F.isnotnull("source_rows").alias("reloaded")
+    )
+    rows = warehouse.read(TARGET).withColumn("range_lo", range_start(F.col("id")))
+    return rows.join(ranges, "range_lo").select(*rows.columns, "rows_before", "reloaded")
+
+
+def provision_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill named tables for trips, job runs and stock bars in a new schema, and describe what it holds."""
+    catalog = CatalogDatabase(spark, f"warehouse_{uuid.uuid4().hex}", work_folder(spark, "catalogue"))
+    sources = {name: load_table(spark, data_dir, name) for name in CATALOGUED}
+    outcomes = provision(catalog, sources, {SOURCE: {"created_month": month_of(F.col("created_at"))}})
+    if unequal := [outcome for outcome in outcomes if not outcome.passed]:
+        raise RuntimeError(f"the counts of source and target differ: {unequal}")
+    return catalog.describe()

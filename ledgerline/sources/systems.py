@@ -2,21 +2,29 @@
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 from typing import Protocol
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerline.session import task_count
+from ledgerline.functions.names import named, quoted
+from ledgerline.operators.schemas import conform
+from ledgerline.session import concurrently, task_count
 from ledgerline.sources import files
-from ledgerline.sources.tables import load_table, table_path
+from ledgerline.sources.tables import literal_table, load_table, table_path
 from ledgerline.sources.warehouse import Warehouse
 
 JDBC_BATCH_ROWS = 10_000
+DESCRIPTION = (
+    "table_name string, column_name string, ordinal_position int, data_type string, is_partition boolean, "
+    "partition_count bigint, row_count bigint, filled_values bigint"
+)
 FILE_READERS = {
     "parquet": {"format": "parquet", "mergeSchema": True},
     "orc": {"format": "orc"},
@@ -72,16 +80,53 @@ class FileFolder:
 
 @dataclass(frozen=True)
 class CatalogDatabase:
-    """A database in the session's own catalogue."""
+    """A database in the session's own catalogue. If it has to be created, its tables will lie in ``location``."""
 
     spark: SparkSession
     database: str
+    location: str | None = None
 
     def table_names(self) -> list[str]:
         return sorted(table.name for table in self.spark.catalog.listTables(self.database) if not table.isTemporary)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        return self.spark.table(self._full_name(name))
+
+    def create(self) -> None:
+        """Create the database unless it exists."""
+        place = " LOCATION :location" if self.location else ""
+        values = {"name": self.database} | ({"location": self.location} if self.location else {})
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){place}", values)
+
+    def create_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Create an empty Parquet table unless it exists. One that exists with other columns is refused."""
+        if not self.spark.catalog.tableExists(self._full_name(name)):
+            empty = conform(self.spark.range(0), schema)
+            empty.write.saveAsTable(self._full_name(name), format="parquet", partitionBy=list(partition_by))
+        if dict(self.read(name).dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
+            raise ValueError(f"{self.database}.{name} exists with other columns: {self.read(name).schema.toDDL()}")
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Insert rows, matching their columns by name."""
+        conform(rows, self.read(name).schema).write.insertInto(self._full_name(name))
+
+    def describe(self) -> DataFrame:
+        """Every column of every table as the catalogue lists it, with the table's partitions, rows and values."""
+        described = concurrently(self.spark, self._describe, self.table_names())
+        return literal_table(self.spark, chain.from_iterable(described), DESCRIPTION)
+
+    def _describe(self, name: str) -> list[tuple]:
+        columns, n_partitions = self.spark.catalog.listColumns(self._full_name(name)), 0
+        if any(column.isPartition for column in columns):
+            n_partitions = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self._full_name(name)}).count()
+        n_rows, *filled = self.read(name).agg(F.count("*"), *(F.count(named(entry.name)) for entry in columns)).first()
+        return [
+            (name, column.name, position, column.dataType, column.isPartition, n_partitions, n_rows, n_values)
+            for position, (column, n_values) in enumerate(zip(columns, filled), 1)
+        ]
+
+    def _full_name(self, name: str) -> str:
+        return f"{self.database}.{quoted(name)}"
 
 
 @dataclass(frozen=True)
