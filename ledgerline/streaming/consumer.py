@@ -16,19 +16,23 @@ class Consumer:
     """A named reader of one stream. ``apply`` makes the changes for one micro-batch.
 
     The batch's number is committed with those changes, and Spark confirms its offsets only afterwards. A batch
-    that is replayed after a stop in between is recognised by its number and passed over.
+    that is replayed after a stop in between is recognised by its number and passed over. If the stream
+    ``is_stateful``, such a batch is still computed, because only that brings Spark's own state forward.
     """
 
     warehouse: Warehouse
     name: str
     apply: Callable[[Transaction, DataFrame], object]
+    is_stateful: bool = False
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame) -> StreamingQuery:
         """Process everything that has arrived since the last run, then stop."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        query = self._writer(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
         if self._progress not in self.warehouse.snapshot().state:
             # Nothing has ever arrived. An empty batch creates the tables, so that readers find them.
             self.process(literal_table(self.warehouse.spark, [], stream.schema), -1)
+        return query
 
     def follow(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing in the background until the returned query is stopped."""
@@ -40,6 +44,8 @@ class Consumer:
             if last is None or batch_no > last:
                 self.apply(change, batch)
                 change.state[self._progress] = batch_no
+            elif self.is_stateful:
+                batch.write.format("noop").mode("append").save()
 
     @property
     def _progress(self) -> str:

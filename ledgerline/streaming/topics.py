@@ -80,11 +80,13 @@ def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     return messages.select(row.alias("row")).select("row.*")
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def folder_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below a folder."""
     files.make_folder(spark, folder)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": ANY_AGE}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE, **size).parquet(folder)
 
 
 def replay(stored: DataFrame, deliveries: int) -> Iterator[DataFrame]:
@@ -92,13 +94,17 @@ def replay(stored: DataFrame, deliveries: int) -> Iterator[DataFrame]:
 
     The parts are cut by hash and ignore the original order, which no consumer may depend on.
     """
-    spark = stored.sparkSession
+    return replay_in_order(stored.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(deliveries))))
+
+
+def replay_in_order(parts: DataFrame) -> Iterator[DataFrame]:
+    """:func:`replay` for messages that carry the number of their ``delivery``."""
+    spark = parts.sparkSession
     folder = work_folder(spark, "replay")
-    parts = stored.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(deliveries)))
     parts.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    stream = folder_stream(spark, f"{folder}/delivered", stored.schema)
+    stream = folder_stream(spark, f"{folder}/delivered", parts.drop("delivery").schema)
     waiting = files.names_matching(spark, f"{folder}/waiting/delivery=*")
-    for name in waiting:
+    for name in sorted(waiting, key=lambda name: int(name.partition("=")[2])):
         files.move_new(spark, f"{folder}/waiting/{name}", f"{folder}/delivered/{name}")
         yield stream
     if not waiting:
