@@ -2,13 +2,15 @@
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from ledgerline.functions.arguments import argument_value
 from ledgerline.functions.documents import as_written, members, quote_numbers
@@ -32,6 +34,12 @@ POSSIBLE_TABLE = re.compile(r"(?:\b(?:from|join)\s+|,\s*)([A-Za-z_]\w*|`[^`{}]+`
 DOTTED_NAME = re.compile(r"(\b(?:from|join)\s+)(\w+(?:\.\w+)+)", re.IGNORECASE)
 # A query on a single table, which is the same query under any other name for that table.
 ON_ONE_TABLE = re.compile(r"(\s*select\s+\w+\([\w*]+\)\s+from\s+)(\w+)(\s+where\s(?:(?!from|\2).)*|\s*)", re.I | re.S)
+# Ways to run foreign code: calls into the JVM, function names put together at run time, and scripts.
+FOREIGN_CODE = re.compile(
+    r"""\b(?:reflect|try_reflect|java_method|identifier)[`\s]*(?:\(|/\*|--)|\busing\s*(?:r?['"]|/\*|--)""", re.I
+)
+# The classes of SQLSTATE that blame a query: too many rows, an unfit value, a missing feature, syntax, its own error.
+QUERY_FAULT = re.compile(r"SQLSTATE: (?:21|22|0A|42|P0)")
 
 
 def run_stored_gates(warehouse: Warehouse, system: System, table_for: Callable[[str], str] = str) -> DataFrame:
@@ -39,8 +47,9 @@ def run_stored_gates(warehouse: Warehouse, system: System, table_for: Callable[[
 
     A verdict is written to its job's ``system_parameter`` as ``indicator``. A gate is unusable if its query does not
     give one whole number, or its comparison or threshold cannot be read; its status is FAIL, and its job stays as it
-    is. Only queries run, never statements that change something. ``table_for`` gives the system's table for a name in
-    a query, and gates that ask the same of the same table share one scan.
+    is. So is one that is no query, runs foreign code or reads a file by its path. A scan that fails is no verdict on a
+    gate, and fails this job. ``table_for`` gives the system's table for a name in a query, and gates that ask the same
+    of the same table share one scan.
     """
     arguments = F.col("job_argument")
     comparison = argument_value(arguments, "matching_operator")
@@ -95,7 +104,8 @@ def _answers(queries: DataFrame, system: System, table_for: Callable[[str], str]
     while True:
         wave = {query: in_plain_form(query) for query in islice(waiting, QUERIES_PER_WAVE)}
         asked = {plain: query for query, plain in wave.items()}
-        observed = dict(zip(asked, concurrently(spark, answer, asked.values())))
+        with _no_files_as_tables(spark):
+            observed = dict(zip(asked, concurrently(spark, answer, asked.values())))
         rows = [(query, observed[plain]) for query, plain in wave.items()]
         literal_table(spark, rows, ANSWERS).write.mode("append").parquet(folder)
         if len(wave) < QUERIES_PER_WAVE:
@@ -104,19 +114,45 @@ def _answers(queries: DataFrame, system: System, table_for: Callable[[str], str]
 
 def _whole_number(spark: SparkSession, query: str, tables: dict[str, DataFrame]) -> int | None:
     """The query becomes a subquery, which nothing but a query can be, below one named subquery per table."""
+    if FOREIGN_CODE.search(query):
+        log.warning("the gate query %r would run foreign code", query)
+        return None
     frames = {f"table{number}": table for number, table in enumerate(tables.values())}
     named = ", ".join(f"`{name}` as (select * from {{{frame}}})" for name, frame in zip(tables, frames))
     inner = query.replace("{", "{{").replace("}", "}}") if frames else query
     try:
         result = spark.sql(f"{'with ' + named if named else ''} select * from (\n{inner}\n)", **frames)
-        is_whole = len(result.schema) == 1 and isinstance(result.schema[0].dataType, IntegralType)
-        rows = result.take(2) if is_whole else []
-    except PySparkException as error:
+        is_whole = len(result.schema) == 1 and _is_whole(result.schema[0].dataType)
+        rows = result.toDF("value").select(F.col("value").try_cast("bigint")).take(2) if is_whole else []
+    except (Py4JJavaError, PySparkException) as error:
+        if not _blames_the_query(error):
+            raise
         log.warning("the gate query %r failed: %s", query, error)
         return None
     return rows[0][0] if len(rows) == 1 else None
 
 
+def _blames_the_query(error: Exception) -> bool:
+    """Only the outermost state counts: a failed read may have any cause below it."""
+    text = str(error)
+    return isinstance(error, AnalysisException) or bool(QUERY_FAULT.match(text, max(text.find("SQLSTATE: "), 0)))
+
+
+def _is_whole(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)
+
+
+@contextmanager
+def _no_files_as_tables(spark: SparkSession) -> Iterator[None]:
+    setting = "spark.sql.runSQLOnFiles"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _with_indicator(jobs: DataFrame) -> DataFrame:
     """Set ``indicator`` to ``passed`` in ``system_parameter``, whose other members stay as they were written."""
     others = F.map_filter(members(F.col("document")), lambda key, _: key != "indicator")

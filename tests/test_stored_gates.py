@@ -1,4 +1,7 @@
 import json
+from pathlib import Path
+
+import pytest
 
 from ledgerline.runs import JOBS
 from ledgerline.sources.systems import ParquetFolder
@@ -50,3 +53,36 @@ def test_the_same_question_about_one_table_is_asked_once(spark, warehouse, table
     system = ParquetFolder(spark, folder_of(t=spark.range(4)))
     verdicts = stored_gates.run_stored_gates(warehouse, system, lambda _: "t")
     assert (rows(verdicts, "job_id", "observed"), len(asked)) == ([(number, 3 - number % 2) for number in range(21)], 4)
+
+
+@pytest.fixture
+def observe(spark, warehouse, table):
+    def run(folder, *queries):
+        with warehouse.transaction() as change:
+            change.replace(JOBS, table(SCHEMA, *((n, "data_profile", "0", gate(q), "") for n, q in enumerate(queries))))
+        return [row[2] for row in rows(stored_gates.run_stored_gates(warehouse, ParquetFolder(spark, folder)))]
+
+    return run
+
+
+def test_whole_decimals_count_and_errors_of_the_query_do_not(spark, observe, folder_of):
+    measures = ("floor(sum(id * 1.25))", "sum(id * 1.25)", "sum(id) * 1e30bd", "max(1 div id)", "(select id from t)")
+    assert observe(folder_of(t=spark.range(4)), *(f"select {m} from t" for m in measures)) == [7, *[None] * 4]
+
+
+def test_a_gate_runs_no_foreign_code_and_opens_no_path(spark, observe, folder_of):
+    folder, arguments = folder_of(t=spark.range(4)), "('java.lang.System', 'getProperty', 'java.version')"
+    calls = ("reflect", "TRY_REFLECT ", "`java_method`", "reflect/**/", "identifier('ref' || 'lect')")
+    refused = [f"select length({call}{arguments})" for call in calls]
+    refused += [f"select count(1) from parquet.`{folder}/t.parquet`", "select transform(4) using 'cat' as (n int)"]
+    assert observe(folder, *refused, "select count(1) from t join t u using (id)") == [*[None] * len(refused), 4]
+    assert spark.conf.get("spark.sql.runSQLOnFiles") == "true"
+
+
+def test_a_failed_scan_is_no_verdict(spark, observe, folder_of):
+    folder = folder_of(t=spark.range(1000, numPartitions=1))
+    (path,) = Path(folder).glob("t.parquet/*.parquet")
+    # Deliberately corrupted for the test, but not in the footer.
+    Path(path.parent, "damaged.parquet").write_bytes(b"PAR1" + b"\xff" * 60 + path.read_bytes()[64:])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        observe(folder, "select sum(id) from t")
