@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import delimited
 from ledgerline.functions.documents import ANY_LENGTH, as_written, join_appended_arrays, opens_container, quote_numbers
+from ledgerline.functions.oversized import oversized_elements
 from ledgerline.functions.text import find_all, lower_case
 from ledgerline.functions.values import last_wins_map, using
 from ledgerline.operators.reshape import explode_numbered, is_valid_json, with_computed, with_document
@@ -23,7 +24,8 @@ def read_detected(landing: DataFrame) -> DataFrame:
 
     JSON gives one record per object, YAML one per file, and CSV one per line after the header. Numbers stay
     as written. A JSON element that is not an object is one cell, ``value``, and a CSV field beyond the header is
-    named by its place, as in ``field4``. JSON that is nested too deeply to be split is one such ``value`` as a whole.
+    named by its place, as in ``field4``. An object beyond the limits of Spark's parser, such as one nested
+    1,000 deep, is kept whole in the one cell ``beyond_parser_limits``; the records around it are read as usual.
     """
     text = F.col("file_text")
     kind = F.col("file_format")
@@ -33,13 +35,16 @@ def read_detected(landing: DataFrame) -> DataFrame:
     accepted = with_computed(_examined(landing).where("accepted"), "rows", rows)
 
     as_array = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    elements = F.from_json(quote_numbers(join_appended_arrays(as_array)), "array<string>", ANY_LENGTH)
+    joined = F.when(kind == "json", join_appended_arrays(as_array))
+    split = with_computed(accepted, "elements", F.from_json(quote_numbers(joined), "array<string>", ANY_LENGTH))
+    split = split.withColumn("oversized", oversized_elements(F.when(F.isnull("elements"), joined)))
+    elements = F.coalesce("elements", F.transform("oversized", quote_numbers))
     records = (
-        F.when(kind == "json", F.coalesce(F.transform(elements, _json_cells), F.array(_one_cell(text))))
+        F.when(kind == "json", F.transform(elements, _json_cells))
         .when(kind == "yaml", F.array(_yaml_settings(text)))
         .otherwise(F.transform(F.slice("rows", 2, F.size("rows")), lambda row: _csv_cells(F.col("rows")[0], row)))
     )
-    numbered = explode_numbered(accepted, records, "record_no", "cells")
+    numbered = explode_numbered(split, records, "record_no", "cells")
     return numbered.select("file_path", "file_format", "record_no", "cells")
 
 
@@ -52,7 +57,7 @@ def _examined(landing: DataFrame) -> DataFrame:
         .when(text.rlike(r"[^\n]") & ~text.rlike(r"(?:\A|\n)(?!\w+: )[^\n]"), "yaml")
         .when(text.rlike(r"\A(?![\[{])[^\n,;]*+[,;]"), "csv")
     )
-    described = with_document(landing, as_json).withColumns(
+    described = with_document(landing, as_json, prune=False).withColumns(
         {
             "suffix": F.when(name.contains("."), lower_case(F.substring_index(name, ".", -1))),
             "file_format": file_format,
@@ -67,15 +72,12 @@ def _examined(landing: DataFrame) -> DataFrame:
 def _json_cells(element: Column) -> Column:
     def cells(pairs: Column) -> Column:
         members = last_wins_map(F.map_keys(pairs), F.transform(F.map_values(pairs), as_written))
-        return F.when(pairs.isNull(), _one_cell(as_written(element))).otherwise(members)
+        only_name = F.when(element.startswith("{"), "beyond_parser_limits").otherwise("value")
+        return F.when(pairs.isNull(), F.create_map(only_name, as_written(element))).otherwise(members)
 
     return using(F.when(element.startswith("{"), F.from_json(element, "map<string,string>", ANY_LENGTH)), cells)
 
 
-def _one_cell(value: Column) -> Column:
-    return F.create_map(F.lit("value"), value)
-
-
 def _csv_cells(header: Column, row: Column) -> Column:
     places = F.transform(row, lambda _, place: F.concat(F.lit("field"), (place + 1).cast("string")))
     return last_wins_map(F.zip_with(header, places, lambda name, place: F.coalesce(name, place)), row)

@@ -9,15 +9,16 @@ from ledgerline.functions.oversized import oversized_elements
 from ledgerline.functions.text import matches_whole, normalise_placeholders
 from ledgerline.functions.values import last_wins_map
 from ledgerline.operators.cleaning import first_reason
-from ledgerline.operators.reshape import OTHER_CELLS, explode_numbered, map_to_columns, with_computed, with_document
+from ledgerline.operators.reshape import explode_numbered, widen, with_computed, with_document
 from ledgerline.operators.totals import with_totals
 from ledgerline.session import cached, materialise
-from ledgerline.sources.landing import hidden_files, watch_folder
+from ledgerline.sources.landing import hidden_files, read_listed, watch_folder
 from ledgerline.sources.warehouse import Snapshot, Transaction, Warehouse
 from ledgerline.streaming.consumer import Consumer
 
 # Where each loaded record came from. No key of a record can give a name with a hyphen.
 ORIGIN = {"file_path": "file-path", "record_no": "record-no"}
+CELLS = "all-cells"
 UNREADABLE = "unreadable_file"
 FLAT_OBJECT = rf'\{{(?:[^"\[{{]++|{documents.STRING_TOKEN})*+'
 
@@ -34,7 +35,7 @@ def json_records(landing: DataFrame) -> DataFrame:
     ``record_no``; its reason is set if the file is neither empty nor a JSON array.
     """
     text = documents.join_appended_arrays(F.col("file_text"))
-    parsed = with_document(landing, text)
+    parsed = with_document(landing, text, prune=False)
     split = parsed.withColumn("oversized", oversized_elements(F.when(F.col("document").isNull(), text)))
     arrays = split.select(
         "file_path",
@@ -119,13 +120,15 @@ def column_widths(landing: DataFrame) -> DataFrame:
 class JsonIngest:
     """Loads each file once into ``table``, with ``<table>_ledger`` and ``<table>_rejects`` in the same commit.
 
-    An unreadable file stays out of the ledger, and :meth:`load` tries it again once it has been modified. When
-    the table has all the columns it can take, the values of further keys are kept in one map column.
+    An unreadable file stays out of the ledger, and :meth:`load` tries it again once it has been modified.
+    Each record's values are stored as one map and the names in ``<table>_columns``, so that a file with very many keys
+    costs the other records nothing. :meth:`read` gives the table with a column for every name.
     """
 
     def __init__(self, warehouse: Warehouse, table: str):
         self.warehouse = warehouse
         self.table = table
+        self.columns = f"{table}_columns"
         self.ledger = f"{table}_ledger"
         self.rejects = f"{table}_rejects"
 
@@ -139,39 +142,42 @@ class JsonIngest:
         return Consumer(self.warehouse, f"ingest_{self.table}", self._apply)
 
     def load_folder(self, root: str) -> None:
-        """Load the new files below a real folder, whatever their age or name."""
+        """Load the new files below a real folder, whatever their age or name. No loaded file is opened again."""
         self.consumer().catch_up(watch_folder(self.warehouse.spark, root))
-        hidden = hidden_files(self.warehouse.spark, root)
+        hidden = self._pending(self.warehouse.snapshot(), hidden_files(self.warehouse.spark, root))
         if not hidden.isEmpty():
-            self.load(hidden)
+            self.load(read_listed(hidden))
+
+    def read(self) -> DataFrame:
+        """The records with all columns, in the order in which they appeared; null where a record lacks one."""
+        tables = self.warehouse.snapshot()
+        names = [name for _, name in sorted(tables.read(self.columns).collect())]
+        return widen(tables.read(self.table), CELLS, names)
 
     def cells(self) -> DataFrame:
         """The table as one row per value, a shape that stays the same as the table widens."""
-        tables = self.warehouse.snapshot()
-        table, names = tables.read(self.table), self._columns(tables)
-        cells = F.map_from_arrays(F.lit(names), F.array(*map(named, names))).cast("map<string,string>")
-        if OTHER_CELLS in table.columns:
-            cells = F.map_concat(cells, F.coalesce(named(OTHER_CELLS), F.create_map()))
         origin = (named(stored).alias(name) for name, stored in ORIGIN.items())
-        return table.select(*origin, F.explode(cells).alias("column_name", "cell_value")).dropna(subset="cell_value")
+        values = F.explode(CELLS).alias("column_name", "cell_value")
+        return self.warehouse.read(self.table).select(*origin, values).dropna(subset="cell_value")
 
-    def _columns(self, tables: Snapshot) -> list[str]:
-        names = tables.schema(self.table).names if tables.has(self.table) else []
-        return [name for name in names if name not in (*ORIGIN.values(), OTHER_CELLS)]
+    def _pending(self, tables: Snapshot, found: DataFrame) -> DataFrame:
+        if not tables.has(self.ledger):
+            return found
+        tried = tables.read(self.rejects).where(F.col("reason") == UNREADABLE)
+        new = found.join(tables.read(self.ledger), "file_path", "left_anti")
+        return new.join(tried, ["file_path", "modified_at"], "left_anti")
 
     def _apply(self, change: Transaction, landing: DataFrame) -> None:
-        pending = landing.where(F.col("file_text") != "")
-        if change.has(self.ledger):
-            tried = change.read(self.rejects).where(F.col("reason") == UNREADABLE)
-            pending = pending.join(change.read(self.ledger), "file_path", "left_anti")
-            pending = pending.join(tried, ["file_path", "modified_at"], "left_anti")
-        with cached(json_records(pending)) as records:
+        with cached(json_records(self._pending(change, landing.where(F.col("file_text") != "")))) as records:
             cleaned = F.transform_values("cells", lambda _, value: normalise_placeholders(value))
             origin = (F.col(name).alias(stored) for name, stored in ORIGIN.items())
-            accepted = records.dropna(subset="cells").select(*origin, cleaned.alias("all-cells"))
+            names = records.select(F.explode(F.map_keys("cells")).alias("column_name")).distinct()
+            if change.has(self.columns):
+                names = names.join(change.read(self.columns), "column_name", "left_anti")
             change.append_each(
                 {
-                    self.table: map_to_columns(accepted, "all-cells", first=self._columns(change)),
+                    self.table: records.dropna(subset="cells").select(*origin, cleaned.alias(CELLS)),
+                    self.columns: names.select(F.lit(change.version).cast("bigint").alias("since"), "column_name"),
                     self.rejects: records.dropna(subset="reason").drop("is_empty", "cells"),
                     self.ledger: file_outcomes(records).where(F.col("outcome") == "processed").drop("outcome"),
                 }

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.documents import decode_string, opens_container, parse_document, tokens
-from ledgerline.functions.names import distinct_names
+from ledgerline.functions.names import distinct_names, quoted
+from ledgerline.functions.nesting import MAX_DEPTH, without_deep_values
 from ledgerline.functions.oversized import is_oversized_document
-from ledgerline.functions.values import text_array
+from ledgerline.functions.values import using
 from ledgerline.session import task_count
 
-# Names found in the data get so many columns. The values of any further names go to one map column.
-MAX_COLUMNS = 1_000
-OTHER_CELLS = "other-cells"
 COPIES_PER_BUNDLE = 10_000
 
 
@@ -25,13 +23,19 @@ def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def with_document(frame: DataFrame, text: Column, name: str = "document") -> DataFrame:
+def with_document(frame: DataFrame, text: Column, name: str = "document", prune: bool = True) -> DataFrame:
     """Add the parsed JSON of ``text`` as a variant column, which is null where the text is not valid JSON.
 
     JSON lets a key repeat, and its last value counts. Spark needs a session setting for that, set here.
+    Values nested too deeply for Spark read as the text ``nested_too_deeply``. Without ``prune``, their whole document
+    is null.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(frame, name, parse_document(text))
+    document = parse_document(text)
+    if prune:
+        pruned = F.when(F.octet_length(text) > 2 * MAX_DEPTH, without_deep_values(text))
+        document = F.coalesce(document, using(pruned, parse_document))
+    return with_computed(frame, name, document)
 
 
 def explode_numbered(frame: DataFrame, items: Column, number: str, name: str, keep_empty: bool = False) -> DataFrame:
@@ -55,31 +59,26 @@ def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     return bounded.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
 
 
-def names_found(frame: DataFrame, names: Column, first: Sequence[str] = ()) -> tuple[list[str], bool]:
-    """``first`` and then the other entries of an array column, sorted, and whether these are all of them.
-
-    If there are more than :data:`MAX_COLUMNS`, the most frequent are taken.
-    """
-    room = max(MAX_COLUMNS - len(first), 0)
-    others = frame.select(F.explode(names).alias("name")).where(~F.array_contains(text_array(first), F.col("name")))
-    found = others.groupBy("name").count().orderBy(F.desc("count"), "name").take(room + 1)
-    return [*first, *sorted(name for name, _ in found[:room])], len(found) <= room
+def names_found(frame: DataFrame, names: Column, first: Sequence[str] = ()) -> list[str]:
+    """``first`` and then, sorted, all other entries of an array column. They are to become a schema."""
+    found = {name for (name,) in frame.select(F.explode(names)).distinct().collect()}
+    return [*first, *sorted(found.difference(first))]
 
 
-def other_cells(entries: Column, keys: Sequence[str]) -> Column:
-    """The entries of a map that have no column of their own."""
-    return F.map_filter(entries, lambda key, _: ~F.array_contains(text_array(keys), key)).alias(OTHER_CELLS)
+def map_to_columns(frame: DataFrame, entries: str, first: Sequence[str] = ()) -> DataFrame:
+    """Replace a map column by one column for every key found. The keys in ``first`` always get one, in front."""
+    return widen(frame, entries, names_found(frame, F.map_keys(entries), first))
 
 
-def map_to_columns(frame: DataFrame, entries: str, first: Sequence[str] = ()) -> DataFrame:
-    """Replace a map column by one column per key found. The keys in ``first`` always get one, in front.
+def widen(frame: DataFrame, entries: str, keys: Sequence[str]) -> DataFrame:
+    """Replace a map column by one column for each of the given keys.
 
-    Keys beyond :data:`MAX_COLUMNS` stay in a map, :data:`OTHER_CELLS`, so that nothing is lost or refused.
+    Keep values in the map for as long as possible: it costs what a row holds, and columns cost what all rows may hold.
     """
-    keys, are_all = names_found(frame, F.map_keys(entries), first)
-    names = distinct_names(keys, taken=[*frame.columns, OTHER_CELLS])
-    cells = [F.try_element_at(entries, F.lit(key)).alias(name) for key, name in zip(keys, names)]
-    return frame.select("*", *cells, *([] if are_all else [other_cells(F.col(entries), keys)])).drop(entries)
+    names = distinct_names(keys, taken=frame.columns)
+    # As SQL, thousands of cells cost one call into the JVM each. In hex, a key needs no escaping.
+    cells = (f"{quoted(entries)}[string(x'{key.encode().hex()}')] AS {quoted(name)}" for key, name in zip(keys, names))
+    return frame.selectExpr(*(quoted(name) for name in frame.columns if name != entries), *cells)
 
 
 def is_valid_json(text: Column, document: str = "document") -> Column:
@@ -94,7 +93,7 @@ def flatten_json(frame: DataFrame, column: str) -> DataFrame:
     In a valid document that order is the written order of its tokens, so no tree has to be walked.
     """
     text, token = F.col(column), F.col("_token")
-    valid = with_document(frame.where(opens_container(text)), text).where(is_valid_json(text))
+    valid = with_document(frame.where(opens_container(text)), text, prune=False).where(is_valid_json(text))
     kind = (
         F.when(token.endswith(":"), "key")
         .when(token.startswith('"'), "string")

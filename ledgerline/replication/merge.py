@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.delimited import fields, first_record, records
 from ledgerline.functions.names import distinct_names
 from ledgerline.functions.text import null_if_empty
-from ledgerline.functions.values import last_wins_map
-from ledgerline.operators.reshape import OTHER_CELLS, explode_numbered, names_found, other_cells, with_computed
+from ledgerline.operators.reshape import explode_numbered, names_found, with_computed
 from ledgerline.sources import files
 
 VERIFIED_SUFFIX = ".match"
@@ -19,19 +18,16 @@ def records_by_header(landing: DataFrame, first: Sequence[str] = (), separator:
     """One row per record, as text under the union of all headers; the names in ``first`` always get a column.
 
     A field that is empty, lacking or not in its file's header is null. Fields beyond the header are dropped.
-    If the headers name more columns than a table should have, the rarest are kept in one map.
     """
     text = F.col("file_text")
     headed = with_computed(landing, "header", fields(first_record(text, separator), separator))
-    names, are_all = names_found(headed, F.col("header"), first)
+    names = names_found(headed, F.col("header"), first)
     rows = explode_numbered(headed, records(text, separator), "record_no", "record").where(F.col("record_no") > 1)
     split = with_computed(rows, "fields", fields(F.col("record"), separator))
-    cells = [
+    cells = (
         null_if_empty(F.get("fields", F.array_position("header", name).cast("int") - 1)).alias(column)
-        for name, column in zip(names, distinct_names(names, taken=["file_path", OTHER_CELLS]))
-    ]
-    if not are_all:
-        cells.append(other_cells(last_wins_map(F.col("header"), F.transform("fields", null_if_empty)), names))
+        for name, column in zip(names, distinct_names(names, taken=["file_path"]))
+    )
     return split.select("file_path", *cells)
 
 

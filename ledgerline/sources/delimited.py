@@ -73,12 +73,20 @@ class DelimitedFormat:
                 restored[column.name] = (F.to_binary if strict else F.try_to_binary)(named(column.name))
             stored.add(column.name, StringType() if column.name in restored else column.dataType)
 
-        # Spark reads every empty field as its null marker, so the marker must be text that no value has.
-        reader = spark.read.options(**self._shared_options(), multiLine=True, nullValue=uuid.uuid4().hex)
+        reader = self._reader(spark)
         if self.header_lines > 1:
             return self._below_long_header(reader, folder, stored, strict).withColumns(restored)
         return reader.csv(folder, stored, mode="FAILFAST" if strict else "DROPMALFORMED").withColumns(restored)
 
+    def read_fields(self, spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
+        """Every field as text. A record with too few or too many is also given as written, in ``_unfit``."""
+        schema = StructType([StructField(name, StringType()) for name in (*names, "_unfit")])
+        return self._reader(spark).csv(paths, schema, columnNameOfCorruptRecord="_unfit")
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        # Spark reads every empty field as its null marker, so the marker must be text that no value has.
+        return spark.read.options(**self._shared_options(), multiLine=True, nullValue=uuid.uuid4().hex)
+
     def _below_long_header(
         self, reader: DataFrameReader, folder: str | list[str], schema: StructType, strict: bool
     ) -> DataFrame:

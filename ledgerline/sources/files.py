@@ -4,7 +4,6 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
 from typing import Any
 from urllib.parse import quote
 
@@ -52,18 +51,6 @@ def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
-def files_matching(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
-    """Path and modification time, in milliseconds, of each file that fits a glob pattern or lies below a match."""
-    system, location = _locate(spark, pattern)
-    waiting = list(system.globStatus(location) or ())
-    while waiting:
-        status = waiting.pop()
-        if status.isDirectory():
-            waiting += system.listStatus(status.getPath())
-        else:
-            yield status.getPath().toString(), status.getModificationTime()
-
-
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a :func:`qualified` path, for use inside a task."""
     scheme, _, rest = path.partition(":")

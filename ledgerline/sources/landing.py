@@ -1,13 +1,15 @@
 """A drop folder as a table with one row per file that is not empty: ``file_path``, ``modified_at``, ``file_text``."""
 
-from itertools import count, takewhile
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from ledgerline.session import task_count
 from ledgerline.sources import files
-from ledgerline.sources.tables import literal_table
+from ledgerline.sources.listing import list_files, open_stream
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A file stream ignores files that are this much older than the newest one. By default that is a week.
@@ -19,7 +21,7 @@ HIDDEN_PATH = r"(\A|/)(\.|_[^/=]*(/|\z))"
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root``, with paths relative to it."""
     visible = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    return _as_text(visible, root).union(hidden_files(spark, root))
+    return _as_text(visible, root).union(read_listed(hidden_files(spark, root)))
 
 
 def watch_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -29,18 +31,22 @@ def watch_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hidden_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files that Spark does not list, because their name or a folder's starts with a dot or an underscore."""
+    """A listing of the files that Spark passes over, as their name or a folder's starts with a dot or an underscore."""
+    return list_files(spark, root).where(F.col("file_path").rlike(HIDDEN_PATH) & (F.col("size_bytes") > 0))
 
-    @F.arrow_udf("binary")
-    def read_files(paths: pa.Array) -> pa.Array:
-        return pa.array(map(_content, paths.to_pylist()), pa.binary())
 
-    levels = takewhile(lambda level: files.count_matching(spark, level), (root + "/*" * depth for depth in count()))
-    found = {entry for level in levels for entry in files.files_matching(spark, f"{level}/[._]*")}
-    listed = literal_table(spark, sorted(found), "path string, millis bigint").select(
-        "path", F.timestamp_millis("millis").alias("modificationTime"), read_files("path").alias("content")
-    )
-    return _as_text(listed, root).where(F.col("file_path").rlike(HIDDEN_PATH) & (F.col("file_text") != ""))
+def read_listed(listing: DataFrame) -> DataFrame:
+    """Open the files of a listing. Unlike a UDF, this is not copied into the filters that follow."""
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with open_stream(path) as stream:
+                    yield batch[row : row + 1].append_column("content", pa.array([stream.read()], pa.binary()))
+
+    schema = StructType([*listing.schema, StructField("content", BinaryType())])
+    opened = listing.repartition(task_count(listing.sparkSession)).mapInArrow(read_files, schema)
+    return opened.select("file_path", "modified_at", _file_text())
 
 
 def in_subfolder(landing: DataFrame, subfolder: str) -> DataFrame:
@@ -48,10 +54,8 @@ def in_subfolder(landing: DataFrame, subfolder: str) -> DataFrame:
     return landing.where(F.col("file_path").startswith(f"{subfolder}/"))
 
 
-def _content(path: str) -> bytes:
-    system, location = files.arrow_location(path)
-    with system.open_input_file(location) as file:
-        return file.read()
+def _file_text() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
 
 
 def _as_text(found: DataFrame, root: str) -> DataFrame:
@@ -59,5 +63,5 @@ def _as_text(found: DataFrame, root: str) -> DataFrame:
     return found.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        _file_text(),
     )

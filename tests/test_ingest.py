@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerline.functions.oversized import written_elements
-from ledgerline.ingest import formats, queries
+from ledgerline.ingest import formats, json_files, queries
 from ledgerline.ingest.json_files import JsonIngest, text_width
 from ledgerline.ingest.typed_load import RejectedRow, load_declared_fields, load_with_rejects
 from ledgerline.operators import reshape
@@ -147,7 +147,7 @@ def test_files_load_once_and_a_repaired_file_is_taken_up(warehouse, table, monke
         ingest.load(table(LANDING, good, ("b", day(1), '[{"y"'), ("c", day(1), "")))
     assert rows(warehouse.read("t_ledger")) == [("a", 1, 1)]
     ingest.load(table(LANDING, good, ("b", day(2), '[{"y": 2}]')))
-    assert rows(warehouse.read("t")) == [("a", 1, "1", None), ("b", 1, None, "2")]
+    assert rows(ingest.read()) == [("a", 1, "1", None), ("b", 1, None, "2")]
     rejects = rows(warehouse.read("t_rejects"), "file_path", "reason", "rejected")
     assert rejects == [("a", "not_an_object", "1.5"), ("b", "unreadable_file", None)]
 
@@ -163,7 +163,7 @@ def test_a_real_folder_is_ingested_as_it_fills(spark, warehouse, tmp_path):
     assert rows(ingest.cells()) == [("01/batch 1.json", 1, "month", "01"), ("02/batch 1.json", 1, "month", "02")]
 
 
-def test_late_and_hidden_files_are_loaded_once(spark, warehouse, tmp_path):
+def test_late_and_hidden_files_are_loaded_once(spark, warehouse, tmp_path, monkeypatch):
     ingest, root = JsonIngest(warehouse, "t"), tmp_path / "drop"
     (root / ".staging" / "a b").mkdir(parents=True)
     names = ["first.json", "month old.json", "_under.json", "_a=1.json", ".staging/a b/deep.json"]
@@ -172,8 +172,9 @@ def test_late_and_hidden_files_are_loaded_once(spark, warehouse, tmp_path):
         if name == "first.json":
             ingest.load_folder(str(root))
     os.utime(root / "month old.json", (time.time() - 30 * 86_400,) * 2)
-    for _ in range(2):
-        ingest.load_folder(str(root))
+    ingest.load_folder(str(root))
+    monkeypatch.setattr(json_files, "read_listed", lambda _: pytest.fail("a loaded file was opened again"))
+    ingest.load_folder(str(root))
     expected = [(name,) for name in sorted(names)]
     assert rows(ingest.cells(), "file_path") == rows(read_folder(spark, str(root)), "file_path") == expected
 
@@ -196,6 +197,8 @@ def test_valid_json_beyond_the_parsers_limits_is_loaded(warehouse, table):
     flat = reshape.flatten_json(landing, "file_text").groupBy("file_path")
     assert rows(flat.agg(F.count("*"), F.max(F.length("text_value")))) == [("deep", 7, 60_000), ("long", 4, 21_000_001)]
     assert rows(formats.detect_formats(landing), "file_format") == [(None,), ("json",), ("json",)]
+    records = formats.read_detected(landing.where("file_path = 'deep'")).select("record_no", F.map_keys("cells"))
+    assert [name for _, (name,) in rows(records)] == ["beyond_parser_limits", "value", "a", "beyond_parser_limits"]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -205,14 +208,15 @@ def test_the_unlimited_reader_agrees_with_the_json_module(inner):
     assert (None if elements is None else list(map(parsed, elements))) == parsed(f"[{inner}]")
 
 
-def test_a_file_with_endless_keys_loads_beside_the_others(warehouse, table, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_COLUMNS", 20)
+def test_a_file_with_endless_keys_loads_beside_the_others(warehouse, table):
     ingest, wide = JsonIngest(warehouse, "t"), {f"id{number}": str(number) for number in range(10_001)}
     ingest.load(table(LANDING, ("a", day(1), '[{"x": 1}, {"x": 2}]'), ("wide", day(1), json.dumps([wide]))))
     ingest.load(table(LANDING, ("b", day(1), '[{"x": 3, "y": 4}]')))
     others = [("a", 1, "x", "1"), ("a", 2, "x", "2"), ("b", 1, "x", "3"), ("b", 1, "y", "4")]
     assert_same_rows(ingest.cells(), [*others, *(("wide", 1, *cell) for cell in wide.items())])
-    assert "x" in warehouse.read("t").columns and len(warehouse.read("t").columns) == 23
+    widened = ingest.read()
+    assert widened.columns == ["file-path", "record-no", *sorted(wide), "x", "y"]
+    assert rows(widened, "id10000", "y") == [(None, None), (None, None), (None, "4"), ("10000", None)]
 
 
 def test_uploads_keep_every_value_as_written(table):

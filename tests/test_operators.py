@@ -89,11 +89,18 @@ def test_keys_become_columns_whatever_they_hold(table):
     assert wide.first().asDict() == {"id": 1, "z": None, "ID_1": "2", "`": None, "a.b": "3"}
 
 
-def test_the_rarest_of_endless_keys_stay_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_COLUMNS", 2)
-    wide = reshape.map_to_columns(spark.range(3).selectExpr("map('all', id, string(id), id) as cells"), "cells")
-    assert wide.columns == ["0", "all", reshape.OTHER_CELLS]
-    assert rows(wide) == [(None, 1, {"1": 1}), (None, 2, {"2": 2}), (0, 0, {})]
+def test_each_of_very_many_keys_gets_a_column(spark):
+    wide = reshape.map_to_columns(spark.range(1100).selectExpr("map('all', id, string(id), id) as cells"), "cells")
+    assert wide.columns == sorted(["all", *map(str, range(1100))])
+    assert rows(wide.where("all > 1097"), "0", "1098", "1099") == [(None, None, 1099), (None, 1098, None)]
+
+
+def test_a_member_that_is_nested_too_deeply_spares_the_rest(table):
+    deep = '{"é]": ' * 550 + "[" * 550 + '"\\"}"' + "]" * 550 + "}" * 550
+    texts = f'{{"a": {deep}, "price": 7, "b": [{deep}]}}', f'{{"price": 7, "a": {deep}', f'{{"price": 7, "a": {deep[:-200]}'
+    parsed = reshape.with_document(table("text string", *texts), F.col("text"))
+    found = parsed.selectExpr("try_variant_get(document, '$.price', 'int')", "regexp_count(to_json(document), 'deeply')")
+    assert rows(found) == [(None, None), (None, None), (7, 2)]
 
 
 def test_case_does_not_follow_the_locale(spark, table):
