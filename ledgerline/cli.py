@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -13,29 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import named
+from ledgerline.ingest.huge_json import load_huge_file
 from ledgerline.ingest.json_files import JsonIngest
+from ledgerline.ingest.mixed_files import MixedFileLoad
 from ledgerline.jobs import ready_jobs
+from ledgerline.learning.clusters import CLUSTERS, usable_vectors
+from ledgerline.learning.halving import search_settings
+from ledgerline.learning.running_clusters import RunningClusters
 from ledgerline.operators.cleaning import stamp
 from ledgerline.operators.schemas import with_plain_names
 from ledgerline.plans.replication_jobs import replication_jobs
 from ledgerline.profiling.columns import approximate_profile, exact_profile
 from ledgerline.replication.backfill import Backfill
+from ledgerline.replication.drop_box import DropBox
 from ledgerline.replication.extract import VerifiedExtract
 from ledgerline.replication.jobs import Job, run_jobs
+from ledgerline.replication.provision import provision
+from ledgerline.replication.repair import repair_ranges
 from ledgerline.replication.replicate import stored_mark
 from ledgerline.runs import RUNS, definitions, lifecycle, monitor
 from ledgerline.session import build_session, materialise
-from ledgerline.sources.systems import System, open_systems, read_settings
+from ledgerline.sources.systems import CatalogDatabase, System, open_systems, read_settings
 from ledgerline.sources.tables import literal_table
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming.changes import MESSAGE_SCHEMA
 from ledgerline.streaming.mirror import Mirror
+from ledgerline.streaming.monitor import FeedMonitor
 from ledgerline.streaming.topics import folder_stream
+from ledgerline.streaming.updates import UpdateFeed
 from ledgerline.text.exports import export_model_entities, export_model_sentiment
-from ledgerline.validation import compare, counts, gates
+from ledgerline.validation import compare, counts, gates, table_tests
+from ledgerline.validation.hash_tree import differing_rows_by_hash
 from ledgerline.validation.stored_gates import run_stored_gates
 
 ANNOTATORS = {"entities": export_model_entities, "sentiment": export_model_sentiment}
+COMPARERS = {"cells": compare.differing_cells, "rows": compare.differing_rows, "hashes": differing_rows_by_hash}
 
 
 class Report(NamedTuple):
@@ -119,13 +131,80 @@ class Commands:
         job.load_folder(folder)
         return Report(self._warehouse().read(job.ledger))
 
+    def widen(self, target: str) -> Report:
+        """Show the records that 'ingest' has loaded into a table, with a column for every key."""
+        return Report(JsonIngest(self._warehouse(), target).read())
+
+    def load_files(self, folder: str, target: str, columns: str) -> Report:
+        """Load a folder's new files by what they hold, whatever their names; show those that could not be loaded."""
+        job = MixedFileLoad(self._warehouse(), target, columns)
+        job.load(folder)
+        exceptions = self._warehouse().read(job.exceptions)
+        return Report(exceptions, exceptions.isEmpty())
+
+    def load_json(self, file: str, target: str, columns: str) -> Report:
+        """Load one file of JSON arrays of any size, numbering its records."""
+        load_huge_file(self._warehouse(), target, file, columns)
+        return Report(self._warehouse().read(f"{target}_ledger"))
+
+    def drop_box(self, folder: str) -> Report:
+        """Append the data file of each waiting manifest to the warehouse table that it names."""
+        outcomes = DropBox(self._warehouse(), folder).run()
+        return Report(outcomes, outcomes.where("outcome != 'loaded'").isEmpty())
+
+    def offer(self, table: str, target: str, tests_file: str, delivery: str) -> Report:
+        """Append a table to a warehouse table only if it passes the tests of a file (name: settings)."""
+        load = table_tests.GatedLoad(self._warehouse(), target)
+        for name, settings in read_settings(tests_file).items():
+            load.register(name, table_tests.from_settings(settings))
+        committed, verdicts = load.offer(delivery, self._table(table))
+        return Report(verdicts, committed)
+
+    def repair(self, table: str, target: str, key: str, ignore: list[str]) -> Report:
+        """Reload the key ranges in which a warehouse table differs from its source, and show them."""
+        return Report(repair_ranges(self._table(table).drop(*ignore), self._warehouse(), target, key).ranges)
+
+    def poll(self, table: str, target: str, stamp: str, key: str) -> Report:
+        """Merge the rows that changed since the last poll into a warehouse table; show those without a stamp."""
+        feed = UpdateFeed(self._warehouse(), target, stamp, key)
+        feed.poll(self._table(table))
+        feed.mirror(target).catch_up(feed.stream())
+        return Report(self._warehouse().read(f"{target}_unstamped"))
+
+    def traffic(self, feed: str, target: str, delay_hours: float) -> Report:
+        """Count a folder's new change messages by hour, setting aside those that come too late."""
+        watcher = FeedMonitor(self._warehouse(), target, timedelta(hours=delay_hours))
+        watcher.catch_up(folder_stream(self.spark, feed, MESSAGE_SCHEMA))
+        return Report(watcher.report())
+
+    def provision(self, source: str, catalog: str) -> Report:
+        """Give each table of a system a filled target and an empty stage table in a catalogue, and describe them."""
+        origin, database = self._system(source), self._system(catalog)
+        if not isinstance(database, CatalogDatabase):
+            raise ValueError(f"the system {catalog!r} must be of kind catalog")
+        outcomes = provision(database, {name: origin.read(name) for name in origin.table_names()})
+        return Report(database.describe(), all(outcome.passed for outcome in outcomes))
+
+    def search(self, table: str, label: str, grid_file: str, folder: str, key: str, ignore: list[str]) -> Report:
+        """Search the classifier settings of a file (kind: parameter: values), and save the winner in a new folder."""
+        records = self._table(table).where(named(label).isin(0, 1))
+        found = search_settings(records, records.drop(label, key, *ignore).columns, label, key, read_settings(grid_file))
+        found.winner.save(self.spark, folder)
+        return Report(found.trials)
+
+    def cluster(self, table: str, column: str, name: str, batch_no: int, key: str, clusters: int) -> Report:
+        """Move the saved centres of a name by one numbered batch of vectors, and show each batch's loss."""
+        running = RunningClusters(self._warehouse(), name, key, clusters)
+        running.take_in(usable_vectors(self._table(table), key, column), batch_no)
+        return Report(running.losses())
+
     def compare(self, table: str, copy: str, key: str, by: str, ignore: list[str]) -> Report:
         """List how a copy differs from a table."""
         pair = [self._table(name).drop(*ignore) for name in (table, copy)]
         if by == "window":
             found = compare.key_verdicts(*compare.sample_window(*pair, key), key).where(F.col("verdict") != "equal")
         else:
-            found = {"cells": compare.differing_cells, "rows": compare.differing_rows}[by](*pair, key)
+            found = COMPARERS[by](*pair, key)
         differences = materialise(found)
         return Report(differences, differences.isEmpty())
 
@@ -203,6 +282,8 @@ def _now() -> datetime:
 
 TABLE = {"metavar": "SYSTEM.TABLE"}
 KEY = {"default": "id", "help": "the key column (default: id)"}
+IGNORE = {"nargs": "*", "default": [], "metavar": "COLUMN"}
+COLUMNS = {"required": True, "help": "names and types, as in 'id bigint, note string'"}
 OPTIONS = {
     "run": {"job": {}, "--data": {"required": True, "help": "the folder that holds <table>.parquet"}},
     "show": {"table": TABLE},
@@ -215,12 +296,30 @@ OPTIONS = {
     "mirror": {"feed": {}, "target": {}, "--key": KEY},
     "fold": {"target": {}, "--key": KEY},
     "ingest": {"folder": {}, "target": {}},
+    "widen": {"target": {}},
+    "load_files": {"folder": {}, "target": {}, "--columns": COLUMNS},
+    "load_json": {"file": {}, "target": {}, "--columns": COLUMNS},
+    "drop_box": {"folder": {}},
+    "offer": {"table": TABLE, "target": {}, "tests_file": {}, "--delivery": {"required": True, "help": "its name"}},
+    "repair": {"table": TABLE, "target": {}, "--key": KEY, "--ignore": IGNORE},
+    "poll": {"table": TABLE, "target": {}, "--stamp": {"default": "updated_at"}, "--key": KEY},
+    "traffic": {"feed": {}, "target": {}, "--delay-hours": {"type": float, "default": 24}},
+    "provision": {"source": {}, "catalog": {}},
+    "search": {"table": TABLE, "label": {}, "grid_file": {}, "folder": {}, "--key": KEY, "--ignore": IGNORE},
+    "cluster": {
+        "table": TABLE,
+        "column": {},
+        "name": {},
+        "batch_no": {"type": int},
+        "--key": KEY,
+        "--clusters": {"type": int, "default": CLUSTERS},
+    },
     "compare": {
         "table": TABLE,
         "copy": TABLE,
         "--key": KEY,
-        "--by": {"choices": ["cells", "rows", "window"], "default": "rows"},
-        "--ignore": {"nargs": "*", "default": [], "metavar": "COLUMN"},
+        "--by": {"choices": [*COMPARERS, "window"], "default": "rows"},
+        "--ignore": IGNORE,
     },
     "reconcile": {"source": {}, "target": {}},
     "gates": {"system": {}, "gates_file": {}},

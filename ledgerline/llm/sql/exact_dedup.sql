@@ -1,3 +1,4 @@
+-- Each document's group of identical texts.
 SELECT doc_id,
        max(doc_id) OVER copies AS keep_id,
        count(*) OVER copies AS group_size,

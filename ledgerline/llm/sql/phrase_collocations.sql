@@ -1,3 +1,4 @@
+-- Collocations from counting every word, pair and triple.
 WITH pieces AS (
     SELECT coalesce(lang, 'und') AS lang,
            unnest(regexp_split_to_array(

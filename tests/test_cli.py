@@ -10,7 +10,9 @@ def command(spark, warehouse, folder_of, tmp_path):
     """Run a command against a source with one table. A mapping or list among the arguments becomes a file."""
     source = folder_of(trips=spark.range(5).selectExpr("id", "'note' as note"))
     systems = {
-        "source": {"kind": "parquet", "root": source}, "warehouse": {"kind": "warehouse", "root": warehouse.root}
+        "source": {"kind": "parquet", "root": source},
+        "warehouse": {"kind": "warehouse", "root": warehouse.root},
+        "named": {"kind": "catalog", "database": "from_the_command_line", "location": str(tmp_path / "named")},
     }
 
     def as_text(number, argument):
@@ -63,3 +65,37 @@ def test_jobs_are_registered_run_and_checked(command, warehouse, data_dir):
     assert command("stored-gates", "source") == 1
     with pytest.raises(SystemExit, match="2"):
         command("runs", "finish")
+
+
+def test_a_gated_copy_drifts_and_is_repaired(command, warehouse, tmp_path):
+    for percent, status in ((90, 1), (80, 0)):
+        tests = {"positive": {"rows_where": "id > 0", "percent": percent}, "small": {"measure": "max(id)", "high": 4}}
+        assert command("offer", "source.trips", "copy", tests, "--delivery", "first") == status
+    (tmp_path / "box").mkdir()
+    (tmp_path / "box" / "more.yaml").write_text("{file: more.csv, table_name: copy}")
+    (tmp_path / "box" / "more.csv").write_text("900,stray")
+    assert command("drop-box", str(tmp_path / "box")) == 0
+    assert command("compare", "source.trips", "warehouse.copy", "--by", "hashes") == 1
+    assert command("repair", "source.trips", "copy") == 0
+    assert values(warehouse.read("copy"), "id") == [0, 1, 2, 3, 4]
+
+
+def test_files_are_loaded_in_three_ways(command, warehouse, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('[{"speed": 7}]')
+    assert command("load-files", str(tmp_path / "in"), "mixed", "--columns", "speed int") == 0
+    assert command("load-json", str(tmp_path / "in" / "a.csv"), "huge", "--columns", "speed int") == 0
+    assert values(warehouse.read("mixed"), "speed") == values(warehouse.read("huge"), "speed") == [7]
+    assert command("ingest", str(tmp_path / "in"), "loose") == command("widen", "loose") == 0
+    assert "speed" in capsys.readouterr().out
+
+
+def test_tables_are_provisioned_polled_and_learnt_from(spark, command, warehouse, folder_of, tmp_path):
+    folder_of(points=spark.range(60).selectExpr("id", "id % 2 AS label", "id % 2 * 1.5 AS x"))
+    assert command("provision", "source", "named") == 0
+    assert command("poll", "named.points", "points", "--stamp", "x") == 0 and warehouse.read("points").count() == 60
+    assert command("traffic", str(tmp_path / "feed"), "traffic", "--delay-hours", "0.5") == 0
+    assert command("search", "named.points", "label", {"decision_tree": {"maxDepth": [1]}}, str(tmp_path / "best")) == 0
+    folder_of(vectors=spark.range(6).selectExpr("id", "array(id % 2) AS place"))
+    assert command("cluster", "source.vectors", "place", "c", "0") == 0
+    assert values(warehouse.read("c_centres"), "centre") == [[0], [1]]
