@@ -1,73 +1,77 @@
 """Finding documents that quote a benchmark, also with small changes.
 
-Both sides are compared without case, and with every run of other characters than letters and digits as one space. An
-item is cut into overlapping passages, so that quoting a large part of it counts too. The benchmark is sent to the
-documents in blocks of bounded size; the documents are not shuffled.
+Both sides are compared without case, and with every run of other characters than letters and digits as one space. Any
+long enough stretch of an item counts, wherever it starts.
+
+The documents are scanned once and never shuffled, however large the benchmark is. A small one is broadcast. A large
+one lies in the shared folder in blocks of bounded size, which each task holds against its documents one after another.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays
-from ledgerline.llm.corpus import Shared, documents, text_or_empty, with_total_before
-from ledgerline.llm.qgrams import QGramIndex
-from ledgerline.session import broadcast_if_small, stored
-from ledgerline.sources.tables import literal_table
+from ledgerline.llm.corpus import documents, text_or_empty
+from ledgerline.llm.qgrams import MAX_WINDOW, QGramIndex, usable_q
+from ledgerline.session import broadcast_if_small, stored, work_folder
+from ledgerline.sources import files
 
 SPACE = ord(" ")
-CHUNK_BYTES = 1 << 20
-COPIES = "doc_id long, content long, item_id long, passage long, n_passages long, edits int, start long, end long"
+CHUNK_BYTES = 1 << 21
+# A task holds so much text while it goes through the blocks of the benchmark.
+HELD_BYTES = 1 << 26
+# Charged to a block for each item, beside its text.
+ITEM_BYTES = 16
+QUOTES = "doc_id long, content long, item_id long, coverage double, edits int, start long, end long"
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """A passage of up to ``passage_chars`` is quoted if a text has it with edits of at most ``error_percent``.
+    """An item is quoted if a text has any ``passage_chars`` of it in a row, with edits of at most ``error_percent``.
 
-    Items shorter than ``min_chars`` cannot be told from chance and match nothing. A broadcast block holds the items
-    that start within ``block_chars`` characters of the benchmark.
+    A shorter item must be there whole. No item is too short to be searched, so leave out those that any text may hold
+    by chance. ``q`` and ``block_bytes``, the size of benchmark that is indexed at once, change only the cost.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 96
     error_percent: int = 10
     q: int = 8
-    min_chars: int = 24
-    block_chars: int = 1 << 20
+    block_bytes: int = 1 << 21
 
     def __post_init__(self):
-        if not 1 <= self.q <= self.min_chars <= self.passage_chars // 2 or self.error_percent < 0:
-            raise ValueError("q, min_chars and half of passage_chars must ascend, and error_percent not be negative")
+        if not (1 <= self.passage_chars <= MAX_WINDOW and 0 <= self.error_percent < 100 and self.q >= 1):
+            raise ValueError(f"passage_chars must lie in 1..{MAX_WINDOW} and error_percent in 0..99, and q be positive")
 
 
 def find_quotes(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per document and quoted item. ``benchmark`` has an integer ``item_id`` and a ``text``.
 
     ``coverage`` is the share of the item's passages that were found, and ``edits`` the distance of the closest one.
-    ``start`` and ``end`` enclose them in code points, give or take their edits. ``content`` is a hash of the text
-    and tells rows with the same id apart. Null and empty texts match nothing on either side, and long ones are
-    searched whole. Repeated rows count once, null is an id like any other, and other columns are ignored. If either
-    table is empty, so is the result.
+    ``start`` and ``end`` enclose the best copy of each in code points, give or take its edits. ``content`` is a hash of
+    the text and tells rows with the same id apart. Texts without a letter or digit, null and empty ones too, match
+    nothing on either side, and long ones are searched whole. Repeated rows count once, null is an id like any other,
+    and other columns are ignored. If either table is empty, so is the result.
     """
-    corpus = documents(docs, content=_content())
-    folding = _folding()
-    copies = [literal_table(docs.sparkSession, [], COPIES)]
-    for items in _blocks(benchmark, tolerance.block_chars):
-        passages = [_passages(_fold(text, folding)[0], tolerance) for text in items["text"].to_pylist()]
-        if any(passages):
-            copies.append(_search_block(corpus, items["item_id"].combine_chunks(), passages, folding, tolerance))
-    quotes = reduce(DataFrame.union, copies).groupBy("doc_id", "content", "item_id").agg(
-        (F.count_distinct("passage") / F.max("n_passages")).alias("coverage"),
-        F.min("edits").alias("edits"),
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-    )
+    blocks = _blocks(benchmark, tolerance.block_bytes)
+    folding = docs.sparkSession.sparkContext.broadcast(_folding())
+
+    def search_benchmark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _in_loads(arrays.chunks(batches, "text", CHUNK_BYTES)):
+            for searcher in (one for block in blocks() for one in _searchers(block, folding.value, tolerance)):
+                yield from map(searcher.quotes, held)
+
+    found = documents(docs, content=_content()).mapInArrow(search_benchmark, QUOTES)
+    combined = {"coverage": F.max, "edits": F.min, "start": F.min, "end": F.max}
+    quotes = found.groupBy("doc_id", "content", "item_id").agg(*(of(name).alias(name) for name, of in combined.items()))
     return stored(quotes, "quotes")
 
 
@@ -95,73 +99,86 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), _content().alias("content"))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Callable[[], Iterable[pa.Table]]:
+    """A function by which a task goes through the benchmark."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if total <= block_chars:
-        yield items.where("text != ''").toArrow()
-        return
-    sized = items.where("text != ''").withColumn("chars", F.length("text"))
-    placed = stored(with_total_before(sized, ["item_id", "text"], "chars", "position"), "benchmark")
-    for low in range(0, total, block_chars):
-        yield placed.where(F.col("position").between(low, low + block_chars - 1)).toArrow()
-
-
-def _search_block(
-    corpus: DataFrame, item_ids: pa.Array, passages: list[list[np.ndarray]], folding: np.ndarray, tolerance: Tolerance
-) -> DataFrame:
-    by_item = arrays.offsets_of([len(own) for own in passages])
-    index = QGramIndex([passage for own in passages for passage in own], tolerance.q, tolerance.error_percent)
-    shared = Shared(corpus.sparkSession, (index, item_ids, by_item, folding))
-
-    def search_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches, "text", CHUNK_BYTES):
-            yield from _search_chunk(chunk, *shared.value)
-
-    copies = stored(corpus.mapInArrow(search_passages, COPIES), "passages")
-    shared.broadcast.unpersist()
-    return copies
-
-
-def _search_chunk(
-    chunk: pa.RecordBatch, index: QGramIndex, item_ids: pa.Array, by_item: np.ndarray, folding: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    folded, origins = zip(*(_fold(text, folding) for text in chunk["text"].to_pylist()))
-    gap = np.zeros(index.margin, np.uint32)
-    joined = np.concatenate([gap, *(part for text in folded for part in (text, gap))])
-    bases = len(gap) + arrays.offsets_of([len(text) + len(gap) for text in folded])
-    for passages, ends, edits in index.search(joined):
-        starts = ends - index.lengths[passages]
-        rows = np.searchsorted(bases, ends - 1, "right") - 1
-        spans = [
-            origins[row].take([start, end - 1], mode="clip")
-            for row, start, end in zip(rows, starts - bases[rows], ends - bases[rows])
-        ]
+    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + ITEM_BYTES)).first()[0] or 0) / block_bytes)
+    if n_blocks <= 1:
+        whole = spark.sparkContext.broadcast(items.toArrow())
+        return lambda: [whole.value]
+
+    folder = files.qualified(spark, work_folder(spark, "benchmark"))
+    items.repartition(n_blocks, "item_id", "text").write.parquet(folder)
+    names = files.names_matching(spark, f"{folder}/*.parquet")
+
+    def read_blocks() -> Iterator[pa.Table]:
+        system, location = files.arrow_location(folder)
+        return (pq.read_table(f"{location}/{name}", filesystem=system, use_threads=False) for name in names)
+
+    return read_blocks
+
+
+def _in_loads(chunks: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        size += chunk.nbytes
+        if size >= HELD_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _searchers(items: pa.Table, folding: np.ndarray, tolerance: Tolerance) -> Iterator["_Searcher"]:
+    """Short items need shorter q-grams to keep their whole budget of edits, and so an index of their own."""
+    folded, rows_by_q = [_fold(text, folding)[0] for text in items["text"].to_pylist()], defaultdict(list)
+    for row, item in enumerate(folded):
+        if width := min(len(item), tolerance.passage_chars):
+            rows_by_q[usable_q(width, tolerance.error_percent, tolerance.q)].append(row)
+    for q, rows in rows_by_q.items():
+        ids = items["item_id"].combine_chunks().take(rows)
+        yield _Searcher(ids, [folded[row] for row in rows], folding, tolerance, q)
+
+
+class _Searcher:
+    def __init__(self, ids: pa.Array, items: list[np.ndarray], folding: np.ndarray, tolerance: Tolerance, q: int):
+        self.ids, self.folding = ids, folding
+        self.index = QGramIndex(items, tolerance.passage_chars, tolerance.error_percent, q)
+        self.lengths = np.array(list(map(len, items)))
+        self.widths = np.minimum(self.lengths, tolerance.passage_chars)
+
+    def quotes(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        folded, origins = zip(*(_fold(text, self.folding) for text in chunk["text"].to_pylist()))
+        gap = np.zeros(self.index.margin, np.uint32)
+        joined = np.concatenate([gap, *(part for text in folded for part in (text, gap))])
+        bases = len(gap) + arrays.offsets_of([len(text) + len(gap) for text in folded])
+
+        # Per document, item and passage: the edits and the end of its best copy.
+        best = np.empty((5, 0), np.int64)
+        for items, passages, ends, edits in self.index.search(joined):
+            best = np.hstack((best, (np.searchsorted(bases, ends - 1, "right") - 1, items, passages, edits, ends)))
+            best = best[:, np.lexsort(best[::-1])]
+            best = best[:, arrays.changes(*best[:3])]
+        runs = arrays.run_offsets(*best[:2])
+        (rows, items), (edits, first_ends) = best[:2, runs[:-1]], np.minimum.reduceat(best[3:], runs[:-1], axis=1)
+        places = zip(first_ends - self.widths[items], np.maximum.reduceat(best[4], runs[:-1]) - 1)
+        spans = [origins[row].take(np.subtract(span, bases[row]), mode="clip") for row, span in zip(rows, places)]
         firsts, lasts = np.array(spans, np.int64).reshape(-1, 2).T
-        items = np.searchsorted(by_item, passages, "right") - 1
-        yield pa.record_batch(
+        return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(rows),
                 "content": chunk["content"].take(rows),
-                "item_id": item_ids.take(items),
-                "passage": passages - by_item[items],
-                "n_passages": by_item[items + 1] - by_item[items],
-                "edits": edits,
+                "item_id": self.ids.take(items),
+                "coverage": np.diff(runs) / (self.lengths - self.widths + 1)[items],
+                "edits": edits.astype(np.int32),
                 "start": firsts,
                 "end": lasts + 1,
             }
         )
 
 
-def _passages(item: np.ndarray, tolerance: Tolerance) -> list[np.ndarray]:
-    """Equal parts that tile the item, and one across each seam. A close copy of the whole has a close part."""
-    if len(item) < tolerance.min_chars:
-        return []
-    halves = 2 * math.ceil(len(item) / tolerance.passage_chars)
-    cuts = np.arange(halves + 1) * len(item) // halves
-    return [item[start:end] for start, end in zip(cuts, cuts[2:])]
-
-
 def _fold(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text as it is compared, and where each of its characters came from."""
     characters = folding.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))

@@ -1,8 +1,9 @@
-"""Finding approximate copies of short patterns in text, by the q-gram lemma.
+"""Finding approximate copies of any window of a pattern, by the q-gram lemma.
 
-A copy of a pattern of ``m`` characters with at most ``k`` edits still has ``m + 1 - q * (k + 1)`` of its q-grams, and
-its alignment stays on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals
-(Rasmussen, Stoye and Myers, 2006), and only bands that reach the bound are aligned. No such copy is missed.
+A copy of ``w`` characters with at most ``k`` edits still has ``w + 1 - q * (k + 1)`` of their q-grams, and its
+alignment stays on ``k + 1`` neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals,
+in a window that slides along each band (Rasmussen, Stoye and Myers, 2006), and only the regions that reach the bound
+are aligned. No such copy is missed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,60 +15,90 @@ import pandas as pd
 from ledgerline.llm import arrays
 
 HITS_PER_SORT = 1 << 20
-BANDS_PER_ALIGNMENT = 4096
+CELLS_PER_ALIGNMENT = 1 << 18
 # The table that rules most q-grams out has about so many entries for each q-gram of the patterns.
 SIEVE_RATIO = 16
+# A long pattern is indexed as overlapping sections, each with so many of its windows.
+SECTION_WINDOWS = 320
+PLACE_BITS = 16
+MAX_WINDOW = 1 << PLACE_BITS - 2
 
 
 class Copies(NamedTuple):
-    """Each copy's pattern, its end in the text, and its number of edits."""
+    """Each copy's pattern, the start of its window there, its end in the text, and its number of edits."""
 
     patterns: np.ndarray
+    windows: np.ndarray
     ends: np.ndarray
     edits: np.ndarray
 
 
+class _Regions(NamedTuple):
+    """The characters from ``lows`` up to ``highs`` of some sections, each in the band that starts at a diagonal."""
+
+    sections: np.ndarray
+    diagonals: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
+def usable_q(width: int, error_percent: int, q: int) -> int:
+    """``q``, halved until the lemma promises a shared q-gram for a window of this width."""
+    while q > width // (width * error_percent // 100 + 1):
+        q //= 2
+    return q
+
+
 class QGramIndex:
-    """Patterns of non-zero code points, each of ``q`` or more, that may differ in ``error_percent`` of their length.
+    """Patterns of non-zero code points, of which any ``window`` may be copied with ``error_percent`` of edits.
 
-    The budget of a short pattern is lowered until the lemma promises at least one shared q-gram.
+    A shorter pattern is one window. ``q`` must be :func:`usable_q` for all of them.
     """
 
-    def __init__(self, patterns: Sequence[np.ndarray], q: int, error_percent: int):
+    def __init__(self, patterns: Sequence[np.ndarray], window: int, error_percent: int, q: int):
+        n_windows = np.array([max(len(pattern) - window + 1, 1) for pattern in patterns])
+        by_pattern = arrays.offsets_of((n_windows - 1) // SECTION_WINDOWS + 1)
+        self.patterns = arrays.owners(by_pattern)
+        self.origins = (np.arange(by_pattern[-1]) - by_pattern[self.patterns]) * SECTION_WINDOWS
+        reach = SECTION_WINDOWS + window - 1
+        sections = [patterns[own][low : low + reach] for own, low in zip(self.patterns, self.origins)]
+        self.characters, self.offsets = np.concatenate(sections), arrays.offsets_of(list(map(len, sections)))
+        self.lengths = np.diff(self.offsets)
+
         self.q = q
-        self.lengths = np.array([len(pattern) for pattern in patterns])
-        self.budgets = np.minimum(self.lengths * error_percent // 100, self.lengths // q - 1)
-        self.bounds = self.lengths + 1 - q * (self.budgets + 1)
+        self.widths = np.minimum(self.lengths, window)
+        self.budgets = self.widths * error_percent // 100
+        self.bounds = self.widths + 1 - q * (self.budgets + 1)
         self.bin_bits = int(self.budgets.max()).bit_length()
         self.band = 2 << self.bin_bits
         # How far a band can reach beyond a q-gram in it. A text must begin and end with so many zeros.
         self.margin = int(self.lengths.max()) + self.band
 
-        owner = np.repeat(np.arange(len(patterns)), self.lengths)
-        place, characters = arrays.ranges(np.zeros_like(self.lengths), self.lengths), np.concatenate(patterns)
-        self.characters = np.zeros((self.lengths.max(), len(patterns)), np.uint32)
-        self.characters[place, owner] = characters
-
+        owner = arrays.owners(self.offsets)
+        place = np.arange(len(owner)) - self.offsets[owner]
         starts = np.flatnonzero(place + q <= self.lengths[owner])
-        hashes = arrays.window_hashes(characters, q)[starts]
+        hashes = arrays.window_hashes(self.characters, q)[starts]
         order = np.argsort(hashes)
         self.lists = arrays.run_offsets(hashes[order])
         self.grams = pd.Index(hashes[order][self.lists[:-1]])
-        # Adding a position in the text gives the pattern in the high half and the diagonal in the low one.
+        # Adding a position in the text gives the section in the high half and the diagonal in the low one.
         self.entries = ((owner << 32) - place)[starts[order]]
         self.sieve_shift = 64 - (SIEVE_RATIO * len(self.grams)).bit_length()
         self.sieve = np.zeros(1 << 64 - self.sieve_shift, bool)
         self.sieve[hashes >> self.sieve_shift] = True
 
     def search(self, text: np.ndarray) -> Iterator[Copies]:
-        """All copies within the budget. One copy may be reported by several bands."""
-        for patterns, diagonals in self._full_bands(text):
-            for low in range(0, len(patterns), BANDS_PER_ALIGNMENT):
-                some = slice(low, low + BANDS_PER_ALIGNMENT)
-                yield self._align(text, patterns[some], diagonals[some])
-
-    def _full_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pattern and first diagonal of the bands that reach the bound. A band is two neighbouring bins."""
+        """Every window that has a copy within the budget, with its best copy in each band."""
+        at_once = max(CELLS_PER_ALIGNMENT // (self.band * (self.budgets.max() + 1)), 1)
+        found = [self._full_regions(*hits) for hits in self._hits(text)]
+        if found:
+            regions = np.hstack(found)
+            regions = regions[:, np.argsort(regions[3] - regions[2])]
+            for low in range(0, regions.shape[1], at_once):
+                yield self._align(text, _Regions(*regions[:, low : low + at_once]))
+
+    def _hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The shared q-grams as section and diagonal, and their positions, in parts that overlap by a margin."""
         hashes = arrays.window_hashes(text, self.q)
         positions = np.flatnonzero(self.sieve[(hashes >> self.sieve_shift).view(np.int64)])
         grams = self.grams.get_indexer(hashes[positions])
@@ -75,26 +106,64 @@ class QGramIndex:
         starts, counts = self.lists[grams], self.lists[grams + 1] - self.lists[grams]
         for own in arrays.slices(counts, HITS_PER_SORT):
             part = slice(own.start, np.searchsorted(positions, positions[own.stop - 1] + self.margin))
-            hits = self.entries[arrays.ranges(starts[part], counts[part])] + np.repeat(positions[part], counts[part])
-            bins, shared = np.unique(hits >> self.bin_bits, return_counts=True)
-            neighbours = np.append(np.diff(bins) == 1, False)
-            bounds = self.bounds[bins >> 32 - self.bin_bits]
-            from_here = shared + neighbours * np.roll(shared, -1) >= bounds
-            from_empty_bin = (shared >= bounds) & ~np.roll(neighbours, 1)
-            bands = np.concatenate((bins[from_here], bins[from_empty_bin] - 1)) << self.bin_bits
-            yield bands >> 32, bands & 0xFFFFFFFF
-
-    def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> Copies:
-        """The edit distance of each whole pattern to its best place in its band, for all bands side by side."""
-        lengths, wanted = self.lengths[patterns], self.characters[:, patterns]
-        lanes = np.arange(self.band, dtype=np.int32)[:, None]
-        found = text[diagonals + np.arange(self.margin)[:, None]]
-        costs, final = np.zeros((2, self.band, len(patterns)), np.int32)
-        for row in range(lengths.max()):
-            step = costs + (found[row : row + self.band] != wanted[row])
-            np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.minimum.accumulate(step - lanes) + lanes
-            np.copyto(final, costs, where=lengths == row + 1)
-        edits = final.min(axis=0)
-        close = edits <= self.budgets[patterns]
-        return Copies(patterns[close], (diagonals + lengths + final.argmin(axis=0))[close], edits[close])
+            at = np.repeat(positions[part], counts[part])
+            yield self.entries[arrays.ranges(starts[part], counts[part])] + at, at
+
+    def _full_regions(self, hits: np.ndarray, positions: np.ndarray) -> _Regions:
+        """In each band, which is two neighbouring bins, the stretch that holds all windows with enough hits."""
+        bands = self._full_bands(hits >> self.bin_bits)
+        inside = np.flatnonzero(pd.Index(hits >> self.bin_bits).isin(np.concatenate((bands, bands + 1))))
+        bins, places = hits[inside] >> self.bin_bits, positions[inside] - (hits[inside] & 0xFFFFFFFF)
+        band = pd.Index(bands).get_indexer(np.concatenate((bins, bins - 1)))
+        along = np.unique((band << PLACE_BITS | np.tile(places, 2))[band >= 0])
+
+        band, place = along >> PLACE_BITS, along % (1 << PLACE_BITS)
+        section = bands[band] >> 32 - self.bin_bits
+        last = np.arange(len(along)) + self.bounds[section] - 1
+        spread = along.take(last, mode="clip") - along + self.q
+        dense = np.flatnonzero((last < len(along)) & (spread <= self.widths[section]))
+        runs = arrays.run_offsets(band[dense])
+        first, final = dense[runs[:-1]], dense[runs[1:] - 1]
+        sections = section[first]
+        lows = np.maximum(place[first] + spread[first] - self.widths[sections], 0)
+        highs = np.minimum(place[final] + self.widths[sections], self.lengths[sections])
+        return _Regions(sections, bands[band[first]] << self.bin_bits & 0xFFFFFFFF, lows, highs)
+
+    def _full_bands(self, hit_bins: np.ndarray) -> np.ndarray:
+        """The first bin of each band that reaches the bound over its whole length."""
+        bins, shared = np.unique(hit_bins, return_counts=True)
+        neighbours = np.append(np.diff(bins) == 1, False)
+        bounds = self.bounds[bins >> 32 - self.bin_bits]
+        from_here = shared + neighbours * np.roll(shared, -1) >= bounds
+        from_empty_bin = (shared >= bounds) & ~np.roll(neighbours, 1)
+        return np.concatenate((bins[from_here], bins[from_empty_bin] - 1))
+
+    def _align(self, text: np.ndarray, regions: _Regions) -> Copies:
+        """Align all windows of all regions at once, row by row of the patterns.
+
+        For each number of edits and each diagonal, ``longest`` is the longest stretch of the pattern that ends in this
+        row and aligns with no more edits. A window ends here if such a stretch is as long as it.
+        """
+        sections, diagonals, lows, highs = regions
+        widths, budgets = self.widths[sections], self.budgets[sections]
+        rows = np.arange((highs - lows).max() + self.band)[:, None]
+        wanted = self.characters.take(self.offsets[sections] + lows + rows, mode="clip")
+        found = text.take(diagonals + lows + rows, mode="clip")
+        longest = np.zeros((budgets.max() + 1, self.band, len(sections)), np.int16)
+        copies = [np.empty((len(Copies._fields), 0), np.int64)]
+        for row in range(len(rows) - self.band):
+            grown = longest + 1
+            longest = grown * (found[row : row + self.band] == wanted[row]).astype(np.int16)
+            np.maximum(longest[1:], grown[:-1], out=longest[1:])
+            np.maximum(longest[1:, :-1], grown[:-1, 1:], out=longest[1:, :-1])
+            for fewer, more in zip(longest, longest[1:]):
+                np.maximum(more[1:], fewer[:-1], out=more[1:])
+            some = np.flatnonzero((longest[-1].max(axis=0) >= widths) & (lows + row < highs))
+            if len(some):
+                long_enough = longest.reshape(-1, len(sections)).take(some, axis=1) >= widths[some].astype(np.int16)
+                edits, lanes = np.divmod(long_enough.argmax(axis=0), self.band)
+                own, ends = sections[some], lows[some] + row + 1
+                windows = self.origins[own] + ends - widths[some]
+                reached = np.stack((self.patterns[own], windows, diagonals[some] + ends + lanes, edits))
+                copies.append(reached[:, edits <= budgets[some]])
+        return Copies(*np.hstack(copies))

@@ -7,19 +7,26 @@ from ledgerline.llm import qgrams
 from ledgerline.llm.decontamination import Tolerance, drop_contaminated, find_quotes, judge_contamination
 from ledgerline.llm.qgrams import QGramIndex
 from ledgerline.llm.queries import decontamination
-from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support import rows, stored_rows, values
+from tests.llm.corpora import DOCS, ODD_TEXTS, prose
+from tests.support import assert_same_rows, rows, stored_rows, values
 
 ITEMS = "item_id long, text string"
 
 
-def distance_to_best_place(pattern, text):
-    costs = [0] * (len(text) + 1)
-    for wanted in pattern:
-        above, costs = costs, [costs[0] + 1]
-        for place, found in enumerate(text):
-            costs.append(min(above[place] + (found != wanted), above[place + 1] + 1, costs[-1] + 1))
-    return min(costs)
+def distances(pattern, text, window):
+    """The edit distance of each window of a pattern to its best place in a text, by full alignment."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.array(pattern), min(window, len(pattern)))
+    text, steps = np.array(text, np.int32), np.arange(len(text) + 1, dtype=np.int32)
+    costs = np.zeros((len(windows), len(steps)), np.int32)
+    for wanted in windows.T:
+        above, costs = costs, costs + 1
+        np.minimum(costs[:, 1:], above[:, :-1] + (text != wanted[:, None]), out=costs[:, 1:])
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+    return costs.min(axis=1).tolist()
+
+
+def folded(text):
+    return list(map(ord, " ".join("".join(char.casefold()[0] if char.isalnum() else " " for char in text).split())))
 
 
 def mistyped(sequence, n_edits, draw, alphabet):
@@ -34,21 +41,56 @@ def mistyped(sequence, n_edits, draw, alphabet):
 @pytest.mark.parametrize("hits_per_sort", [1 << 20, 30])
 def test_the_filter_loses_no_copy_that_full_alignment_finds(monkeypatch, hits_per_sort):
     monkeypatch.setattr(qgrams, "HITS_PER_SORT", hits_per_sort)
+    monkeypatch.setattr(qgrams, "SECTION_WINDOWS", 25)
     draw, alphabet = random.Random(hits_per_sort), [1, 2, 3, 4]
-    patterns = [draw.choices(alphabet, k=length) for length in (4, 9, 20, 33, 47)]
-    index = QGramIndex([np.array(pattern, np.uint32) for pattern in patterns], q=4, error_percent=15)
+    patterns = [draw.choices(alphabet, k=length) for length in (4, 9, 20, 33, 47, 120)]
+    index = QGramIndex([np.array(pattern, np.uint32) for pattern in patterns], window=33, error_percent=15, q=4)
     for trial in range(150):
-        copy = mistyped(patterns[2 + trial % 3], trial % 11, draw, alphabet)
+        copy = mistyped(patterns[2 + trial % 4][trial % 7 :], trial % 11, draw, alphabet)
         text = draw.choices(alphabet, k=trial % 37) + copy + draw.choices(alphabet, k=trial % 5)
         best = {}
         for copies in index.search(np.pad(np.array(text, np.uint32), index.margin)):
-            for pattern, _, edits in zip(*copies):
-                best[pattern] = min(edits, best.get(pattern, edits))
-        distances = enumerate(distance_to_best_place(pattern, text) for pattern in patterns)
-        assert best == {number: distance for number, distance in distances if distance <= index.budgets[number]}
-
-
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(block_chars=700)])
+            for pattern, window, _, edits in zip(*copies):
+                best[pattern, window] = min(edits, best.get((pattern, window), edits))
+        assert best == {
+            (number, window): distance
+            for number, pattern in enumerate(patterns)
+            for window, distance in enumerate(distances(pattern, text, 33))
+            if 100 * distance <= 15 * min(len(pattern), 33)
+        }
+
+
+def test_the_job_equals_full_alignment_at_every_offset(spark, table, folder_of):
+    draw, long = random.Random(4), prose(1, 80)[:512]
+    items = [long, prose(2, 14), "Who wrote Hamlet?", "谁写了哈姆雷特这部伟大的悲剧作品呢", "Is 2 + 2 four or five?", "Qxj"]
+    texts = [long[start : start + draw.randrange(80, 151)] for start in range(0, 420, 21)] + items[1:] * 4
+    texts = ["".join(mistyped(text, draw.randrange(len(text) // 7 + 2), draw, "xyz")) for text in texts * 2]
+    docs = [(number, f"{prose(-number, 3)} {text} {prose(number + 99, 2)}") for number, text in enumerate(texts, 3)]
+    expected = []
+    for doc_id, text in docs:
+        found = [(distances(item, folded(text), 96), min(len(item), 96) // 10) for item in map(folded, items)]
+        shares = [np.mean(np.array(edits) <= budget) for edits, budget in found]
+        expected.append((doc_id, any(shares), np.count_nonzero(shares), max(shares)))
+    assert 20 < sum(row[1] for row in expected) < len(docs) - 10
+    folder = folder_of(documents=table(DOCS, *docs), benchmark=table(ITEMS, *enumerate(items)))
+    assert_same_rows(decontamination(spark, folder), expected)
+
+
+def test_a_benchmark_of_ten_million_characters_costs_one_scan(spark, table):
+    items = spark.range(40_000).selectExpr("id AS item_id", "sha2(string(id), 512) || sha2(string(-id), 512) AS text")
+    quoted = {row.item_id: row.text[row.item_id % 150 :][:100] for row in items.where("item_id % 1999 = 1").collect()}
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    quotes = find_quotes(table(DOCS, *quoted.items(), (0, prose(1, 99))).mapInArrow(counted, DOCS), items)
+    assert rows(quotes, "doc_id", "item_id") == [(key, key) for key in sorted(quoted)] and seen.value == len(quoted) + 1
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(block_bytes=300)])
 def test_quotes_are_found_through_case_marks_and_typos(corpus, cluttered, tolerance):
     first, second, long = prose(1, 25), prose(2, 25), prose(3, 120)
     items = [(1, first), (1, first), (None, second), (3, long), (4, None), (5, ""), (6, "one two"), (7, "?!" * 40)]
@@ -64,7 +106,7 @@ def test_quotes_are_found_through_case_marks_and_typos(corpus, cluttered, tolera
         *enumerate(ODD_TEXTS, 10),
     ]
     quotes = find_quotes(corpus(docs), cluttered(ITEMS, items), tolerance)
-    assert rows(quotes, "doc_id", "item_id") == [(1, 1), (2, 1), (3, 1), (4, None), (4, 1), (5, 3)]
+    assert rows(quotes, "doc_id", "item_id") == [(1, 1), (2, 1), (3, 1), (4, None), (4, 1), (5, 3), (18, 6), (19, 6)]
     whole = quotes.where("doc_id = 1").first()
     assert (whole.coverage, whole.edits, docs[0][1][whole.start : whole.end]) == (1, 0, first)
     assert quotes.where("doc_id = 5").first().coverage < 0.5
