@@ -9,17 +9,21 @@ POSITION_BITS = 21
 MAX_BYTES = (1 << POSITION_BITS) - 1
 SYMBOL_BITS = 9
 FIRST_DEPTH = 4
+NOWHERE = -1
 
 
-def later_occurrences(text: np.ndarray, eligible: np.ndarray, length: int) -> np.ndarray:
-    """The eligible positions, ascending, whose ``length`` bytes also start at an earlier eligible position."""
+def later_occurrences(text: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """The positions, ascending, whose ``length`` bytes also start at a position with a smaller place.
+
+    ``places`` orders the positions as the corpus does. Two may share a place, and those at ``NOWHERE`` do not count.
+    """
     suffixes = suffix_array(text)
     transform = np.concatenate(([0], text.astype(np.uint16) + 1)).astype(np.uint16)[suffixes]
     strings = np.cumsum(common_prefixes(transform, length) < length)
-    rows = np.flatnonzero(np.append(eligible, False)[suffixes])
+    rows = np.flatnonzero(np.append(places != NOWHERE, False)[suffixes])
     starts, runs = suffixes[rows], arrays.run_offsets(strings[rows])
-    earliest = np.repeat(np.minimum.reduceat(starts, runs[:-1]), np.diff(runs))
-    return np.sort(starts[starts > earliest])
+    earliest = np.repeat(np.minimum.reduceat(places[starts], runs[:-1]), np.diff(runs))
+    return np.sort(starts[places[starts] > earliest])
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

@@ -4,29 +4,36 @@ No suffix structure spans a large corpus, so equal strings are brought together
 minimum length. Its *anchor* is the smallest hash of its short substrings, so equal windows have equal anchors. A
 *segment* is a run of windows with one anchor, about a third as many as a window has bytes.
 
-1. Segments are sorted by anchor and digest, as numbers only. The sort is by range, so copies may fill many tasks.
-   Identical segments are reduced to their first, and one that is alone with its anchor has no repeat.
-2. All other segments are dealt by anchor into small shards. Interval expansion on each shard's Burrows-Wheeler
-   transform finds the windows that they share.
-3. Segments whose anchor is too crowded for one shard take another pass, with whole windows as anchors.
+Copies of whole documents are set aside first. For all other text, hashes only decide what lies together in a shard,
+and interval expansion on the shard's Burrows-Wheeler transform decides what is repeated.
+
+1. Segments are sorted by anchor and digest, as numbers only. The sort is by range, so equal ones may fill many tasks.
+   A segment that is alone with its anchor has no repeat.
+2. Segments with the digest of an earlier one go into a shard with that one. Neighbours travel as one passage, and a
+   passage with many such followers is put into several shards.
+3. The other segments are dealt into shards by anchor. If an anchor is too crowded for one shard, its segments take
+   another pass, with whole windows as anchors.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays, burrows_wheeler
 from ledgerline.llm.arrays import Texts
 from ledgerline.llm.corpus import named_documents
+from ledgerline.operators.schemas import union_all
 from ledgerline.session import broadcast_if_small, stored, task_count
 
 MAX_LENGTH = 1000
 MAX_SEGMENT_WINDOWS = 256
 SHARD_BYTES = 1 << 17
+# A passage joins the segments whose leaders start within so many bytes, and shares a shard with so many others.
+PASSAGE_BYTES = 1024
+FOLLOWERS_PER_SHARD = 32
 # Windows are anchored in strides, so that a position fits into the low bits of a hash.
 STRIDE = 1 << 17
 POSITION_MASK = np.uint64(2 * STRIDE - 1)
@@ -42,28 +49,41 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowded_bytes: int = S
     earlier in the same one, overlaps included. Strings are judged on the input and never cross documents. A span may
     cut through a character, so ``kept`` need not be valid UTF-8.
 
-    A null text is empty. Of rows that share an id the greatest text counts, rows without an id are left out, and an
-    empty table gives no rows.
+    A null text is empty, and a long one is searched whole. Of rows that share an id the greatest text counts, rows
+    without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= min_bytes <= MAX_LENGTH or crowded_bytes > burrows_wheeler.MAX_BYTES:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_LENGTH}, and crowded_bytes must fit into a shard")
     texts = named_documents(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
-    pieces, anchor_bytes, waiting = texts.withColumn("start", F.lit(0)), max(1, min_bytes // 3), None
-    removed = []
+    removed = [_whole_copies(texts, min_bytes)]
+    originals = texts.join(broadcast_if_small(removed[0]), "doc_id", "left_anti")
+    pieces, anchor_bytes, waiting = originals.withColumn("start", F.lit(0)), max(1, min_bytes // 3), None
     while True:
-        segments = stored(_reduce_copies(_segments(pieces, min_bytes, anchor_bytes)), "segments")
-        rivals = stored(_with_bytes(segments.where("NOT is_copy"), texts), "rivals")
+        segments = stored(_link_followers(_segments(pieces, min_bytes, anchor_bytes)), "segments")
+        leaders = segments.where("leader_id IS NULL").drop("leader_id", "leader_start")
+        fetched = stored(_with_bytes(union_all([leaders, _passages(segments.dropna())]), texts), "rivals")
+        rivals, passages = fetched.where("is_passage IS NULL"), fetched.where("is_passage")
         loads = rivals.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("load"))
         crowded = broadcast_if_small(stored(loads.where(F.col("load") > crowded_bytes), "crowded"))
         load = crowded.agg(F.sum("load")).first()[0]
         last_pass = load in (None, waiting)
         sharded = rivals if last_pass else rivals.join(crowded, "anchor", "left_anti")
-        removed += [segments.where("is_copy").select("doc_id", "start", "end"), _shared_windows(sharded, min_bytes)]
+        removed.append(_shared_windows(sharded.unionByName(passages), min_bytes))
         if last_pass:
-            return _cut_out(texts, reduce(DataFrame.union, removed))
+            return _cut_out(texts, union_all(removed))
         pieces, anchor_bytes, waiting = rivals.join(crowded, "anchor", "left_semi"), min_bytes, load
 
 
+def _whole_copies(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The whole span of each document that has at least one window and equals an earlier document."""
+    whole = F.lit(0).alias("start"), F.length("bytes").alias("end")
+    spans = texts.select("doc_id", *whole, F.unhex(F.sha2("bytes", 256)).alias("digest"))
+    digests = stored(spans.where(F.col("end") >= min_bytes), "digests")
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
+    members = digests.join(broadcast_if_small(stored(groups.where("members > 1"), "copied")), "digest")
+    return stored(members.where("doc_id > first_id").select("doc_id", "start", "end"), "whole-copies")
+
+
 def _segments(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Cut pieces of text into segments. A segment is ``periodic`` if its anchor occurs in it more than once."""
 
@@ -109,40 +129,62 @@ def _anchored_runs(data: np.ndarray, borders: np.ndarray, window: int, anchor_by
     return arrays.mix(hashes[minima[starts] & POSITION_MASK]), starts, lasts + window, minima[starts] != minima[lasts]
 
 
-def _reduce_copies(segments: DataFrame) -> DataFrame:
-    """Flag the later copies of a segment, and drop the segments that no other can share a window with.
+def _link_followers(segments: DataFrame) -> DataFrame:
+    """Give each segment the place of its *leader*, the first of its batch with its digest; null for a leader.
 
-    An anchor at either end of a batch may go on in the next one, so its segments are kept.
+    Segments that no other can share a window with are dropped. An anchor at either end of a batch may go on in the
+    next one, so its segments are kept.
     """
 
-    def flag_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             anchors = batch["anchor"].to_numpy()
-            is_copy = ~arrays.changes(anchors, batch["digest"].to_numpy())
+            leads = arrays.changes(anchors, batch["digest"].to_numpy())
             runs = arrays.run_offsets(anchors)
-            contested = arrays.sums(~is_copy, runs) > 1
+            contested = arrays.sums(leads, runs) > 1
             contested[[0, -1]] = True
-            kept = is_copy | np.repeat(contested, np.diff(runs)) | batch["periodic"].to_numpy(zero_copy_only=False)
-            yield batch.drop_columns(["digest", "periodic"]).append_column("is_copy", pa.array(is_copy)).filter(kept)
+            kept = ~leads | np.repeat(contested, np.diff(runs)) | batch["periodic"].to_numpy(zero_copy_only=False)
+            leaders = pa.array(np.maximum.accumulate(np.arange(len(leads)) * leads), mask=leads)
+            linked = batch.append_column("leader_id", batch["doc_id"].take(leaders))
+            linked = linked.append_column("leader_start", batch["start"].take(leaders))
+            yield linked.drop_columns(["digest", "periodic"]).filter(kept)
 
     ordered = segments.orderBy("anchor", "digest", "doc_id", "start")
-    return ordered.mapInArrow(flag_copies, f"anchor long, {SPANS}, is_copy boolean")
+    return ordered.mapInArrow(find_leaders, f"anchor long, {SPANS}, leader_id long, leader_start int")
+
+
+def _passages(followers: DataFrame) -> DataFrame:
+    """Spans that cover the followers, each under the same new ``anchor`` as a span that covers its leaders.
+
+    A leader's followers all come from one batch, which bounds the rows that are numbered together.
+    """
+    source = ["leader_id", "stretch"]
+    placed = followers.selectExpr("*", f"leader_start div {PASSAGE_BYTES} AS stretch", "start - leader_start AS shift")
+    joined = placed.groupBy(*source, "doc_id", "shift").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    number = F.row_number().over(Window.partitionBy(*source).orderBy("doc_id", "shift"))
+    later = joined.withColumn("anchor", F.xxhash64(*source, F.ceil(number / FOLLOWERS_PER_SHARD)))
+    earlier = later.groupBy("anchor", F.col("leader_id").alias("doc_id")).agg(
+        F.expr("min(start - shift) AS start"), F.expr("max(end - shift) AS end")
+    )
+    return earlier.union(later.select(*earlier.columns)).withColumn("is_passage", F.lit(True))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     def fetch_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "bytes"):
             owner, wanted = chunk["wanted"].value_parent_indices(), chunk["wanted"].flatten()
-            anchors, starts, ends = wanted.flatten()
+            starts, ends = wanted.field("start"), wanted.field("end")
             whole = chunk["bytes"].to_pylist()
             places = zip(*(column.to_numpy().tolist() for column in (owner, starts, ends)))
             content = pa.array([whole[row][start:end] for row, start, end in places], pa.binary())
-            columns = [anchors, chunk["doc_id"].take(owner), starts, ends, content]
-            yield pa.record_batch(columns, ["anchor", "doc_id", "start", "end", "bytes"])
+            columns = [chunk["doc_id"].take(owner), *wanted.flatten(), content]
+            yield pa.record_batch(columns, ["doc_id", *described, "bytes"])
 
-    wanted = segments.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
-    owning = texts.join(_owners(segments), "doc_id", "left_semi")
-    return owning.join(wanted, "doc_id").mapInArrow(fetch_bytes, f"anchor long, {SPANS}, bytes binary")
+    described = ["start", "end", "anchor", "is_passage"]
+    wanted = stored(segments.groupBy("doc_id").agg(F.collect_list(F.struct(*described)).alias("wanted")), "wanted")
+    owning = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
+    schema = f"{SPANS}, anchor long, is_passage boolean, bytes binary"
+    return owning.join(wanted.hint("merge"), "doc_id").mapInArrow(fetch_bytes, schema)
 
 
 def _owners(spans: DataFrame) -> DataFrame:
@@ -167,11 +209,13 @@ def _shared_windows(segments: DataFrame, window: int) -> DataFrame:
 
 
 def _later_spans(segments: pa.Table, window: int) -> pa.Table:
-    segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = Texts.of(segments["bytes"].combine_chunks())
-    eligible = np.zeros(len(data), bool)
-    eligible[arrays.ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
-    later = burrows_wheeler.later_occurrences(data, eligible, window)
+    n_windows = np.diff(offsets) - window + 1
+    documents = np.unique(segments["doc_id"].to_numpy(), return_inverse=True)[1]
+    places = np.full(len(data), burrows_wheeler.NOWHERE)
+    in_corpus = documents << 32 | segments["start"].to_numpy()
+    places[arrays.ranges(offsets[:-1], n_windows)] = arrays.ranges(in_corpus, n_windows)
+    later = burrows_wheeler.later_occurrences(data, places, window)
     owner = np.searchsorted(offsets, later, "right") - 1
     starts = (later - offsets[owner] + segments["start"].to_numpy()[owner]).astype(np.int32)
     runs = arrays.run_offsets(owner, later - np.arange(len(later)))

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerline.llm import substrings
 from ledgerline.llm.burrows_wheeler import common_prefixes, suffix_array
 from ledgerline.llm.queries import substring_dedup
 from ledgerline.llm.substrings import remove_repeats
@@ -42,6 +43,13 @@ def test_removed_spans_are_those_of_a_search_window_by_window(corpus, many_parti
     assert_same_rows(remove_repeats(corpus(repeats()), length, crowded_bytes), window_by_window(repeats(), length))
 
 
+def test_without_interval_expansion_only_whole_copies_go(corpus, monkeypatch):
+    monkeypatch.setattr(substrings, "_shared_windows", lambda shard, _: shard.select("doc_id", "start", "end").limit(0))
+    text = prose(1, 300)
+    found = remove_repeats(corpus([(1, text), (2, text), (3, f"{text} {text}")]))
+    assert rows(found, "doc_id", "spans") == [(1, []), (2, [(0, len(text.encode()))]), (3, [])]
+
+
 def test_repeated_and_missing_ids(corpus, nothing_broadcast):
     docs = [(2, "abcd"), (2, "abcd"), (None, "wxyz"), (3, None), (3, "wxyzabc")]
     assert_same_rows(remove_repeats(corpus(docs), 3), [(2, 4, [], b"abcd"), (3, 7, [(4, 7)], b"wxyz")])
