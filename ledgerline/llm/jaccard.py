@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.corpus import named_documents, one_row_per_id
+from ledgerline.llm.crowded_lists import short_lists
 from ledgerline.llm.shingles import PARITY_WORDS, Similarity, adaptive_prefixes, shingle_sets
 from ledgerline.session import broadcast_if_small, stored
 
@@ -25,6 +26,8 @@ from ledgerline.session import broadcast_if_small, stored
 PAIRS_PER_TILE = 250_000
 # In a list with more pairs than this for each entry, the entries carry their sets' parities.
 CROWDED_PAIRS_PER_ENTRY = 4
+# With more than this it is packed, and its documents meet in shorter lists instead.
+PACKED_PAIRS_PER_ENTRY = 64
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -34,8 +37,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     of each prefix shingle. After that, only candidates from different components remain to be tried.
     """
     join = _PrefixJoin(docs, similarity)
-    families = connected_components(join.links(join.meetings_with_leaders()).select("doc_id", "other_id"))
-    bridges = join.links(join.meetings_across(families)).select("doc_id", "other_id")
+    families = connected_components(join.links_with_leaders().select("doc_id", "other_id"))
+    bridges = join.links_across(families).select("doc_id", "other_id")
     roots = families if bridges.isEmpty() else connected_components(families.union(bridges))
     rooted = join.members().join(broadcast_if_small(roots), F.col("original_id") == F.col("node"), "left")
     return rooted.select("doc_id", "n_shingles", F.coalesce("root", "original_id").alias("component_id"), "original_id")
@@ -49,7 +52,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     join = _PrefixJoin(docs, similarity)
     no_families = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
-    return join.links(join.meetings_across(no_families)), join.members()
+    return join.links_across(no_families), join.members()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -74,25 +77,37 @@ class _PrefixJoin:
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("original_id", "doc_id").alias("original_id")
         )
 
-    def meetings_with_leaders(self) -> DataFrame:
-        """Each entry with its shingle's leaders: per size class, the document with the fewest rarer shingles."""
+    def links_with_leaders(self) -> DataFrame:
+        """Each entry meets its shingle's leaders: per size class, the document with the fewest rarer shingles."""
         entry, leader = F.col("entry"), F.col("leader")
         by_size = self.entries.groupBy("shingle", F.floor(20 * F.ln(entry["size"])))
         leaders = by_size.agg(F.min_by(entry, F.struct(entry["place"], entry["doc_id"])).alias("leader"))
         met = self.entries.join(stored(leaders.select("shingle", "leader"), "leaders"), "shingle")
-        return met.select(F.greatest(entry, leader).alias("larger"), F.least(entry, leader).alias("smaller"))
+        meetings = met.select(F.greatest(entry, leader).alias("larger"), F.least(entry, leader).alias("smaller"))
+        return self._verified(self._candidates(meetings))
 
-    def meetings_across(self, families: DataFrame) -> DataFrame:
-        """All meetings of different families. The largest family of a list is never run against itself."""
+    def links_across(self, families: DataFrame) -> DataFrame:
+        """All links between different families.
+
+        Two documents that both have an entry in a packed list meet in :func:`short_lists`, where one meeting is enough.
+        No other pair loses a meeting when the packed lists are left out.
+        """
         rooted = self.entries.join(broadcast_if_small(families), F.col("entry.doc_id") == F.col("node"), "left")
         entries = rooted.select("shingle", "entry", F.coalesce("root", "entry.doc_id").alias("family"))
-        outsiders = F.sum("count") - F.max("count")
-        lists = entries.groupBy("shingle", "family").count().groupBy("shingle").agg(
-            F.max_by("family", "count").alias("main"),
-            F.ceil(F.sqrt(outsiders.cast("double") * F.sum("count") / PAIRS_PER_TILE)).alias("tiles"),
-            (outsiders > CROWDED_PAIRS_PER_ENTRY).alias("crowded"),
-        )
-        listed = stored(entries.join(stored(lists.where("tiles > 0"), "lists"), "shingle"), "mixed-lists")
+        lists = _mixed_lists(entries)
+        listed = entries.join(lists.where("NOT packed"), "shingle")
+        if not lists.where("packed").isEmpty():
+            packed = entries.join(lists.where("packed"), "shingle").select("entry.doc_id", "entry.size", "family")
+            members = self.corpus.join(broadcast_if_small(stored(packed.distinct(), "packed")), "doc_id")
+            entry = F.struct("size", "doc_id", F.lit(1).alias("matches"), F.lit(0).alias("place")).alias("entry")
+            relisted = short_lists(members, self.similarity).select(F.col("list").alias("shingle"), entry, "family")
+            relisted = stored(relisted, "short-lists")
+            listed = listed.union(relisted.join(_mixed_lists(relisted), "shingle"))
+        meetings = self._meetings(stored(listed, "mixed-lists"))
+        return self._verified(self._candidates(meetings.where(self._parities_allow_a_link())))
+
+    def _meetings(self, listed: DataFrame) -> DataFrame:
+        """All meetings of different families. The largest family of a list is never run against itself."""
         crowded = listed.where("crowded").withColumn("doc_id", F.col("entry.doc_id"))
         described = stored(crowded.join(self.prefixes.select("doc_id", "parities"), "doc_id"), "crowded-lists")
         mixed = listed.where("NOT crowded").unionByName(described, allowMissingColumns=True)
@@ -120,10 +135,10 @@ class _PrefixJoin:
         )
         probing = larger.where(self._within_prefix("larger", F.col("larger.size") * self.similarity.percent / 100))
         met = probing.join(smaller, ["shingle", "larger_in_main", "row", "column"])
-        return met.where("family != other_family AND larger > smaller").where(self._parities_allow_a_link())
+        return met.where("family != other_family AND larger > smaller")
 
-    def links(self, meetings: DataFrame) -> DataFrame:
-        """The pairs that meet often enough, early enough in their prefixes, and whose whole sets are similar."""
+    def _candidates(self, meetings: DataFrame) -> DataFrame:
+        """The pairs that meet often enough, and early enough in their prefixes."""
         percent, larger, smaller = self.similarity.percent, F.col("larger"), F.col("smaller")
         overlap = (larger["size"] + smaller["size"]) * percent / (100 + percent)
         matching = meetings.where((larger > smaller) & (100 * smaller["size"] >= percent * larger["size"])).where(
@@ -134,7 +149,7 @@ class _PrefixJoin:
             F.greatest(larger["doc_id"], smaller["doc_id"]).alias("other_id"),
             larger["matches"].alias("matches"),
         ).count()
-        return self._verified(stored(counted.where("count >= matches").select("doc_id", "other_id"), "candidates"))
+        return stored(counted.where("count >= matches").select("doc_id", "other_id").distinct(), "candidates")
 
     def _parities_allow_a_link(self) -> Column:
         """Rules out, without loss, most pairs of a family whose members are alike but not alike enough."""
@@ -179,3 +194,15 @@ class _PrefixJoin:
         both = candidates.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
         compared = both.mapInArrow(compare_sets, "doc_id long, other_id long, n_shared long, n_union long")
         return stored(compared.where(f"100 * n_shared >= {self.similarity.percent} * n_union"), "links")
+
+
+def _mixed_lists(entries: DataFrame) -> DataFrame:
+    """The lists that hold several families, each with its ``main`` family and how much work it is."""
+    outsiders = F.sum("count") - F.max("count")
+    lists = entries.groupBy("shingle", "family").count().groupBy("shingle").agg(
+        F.max_by("family", "count").alias("main"),
+        F.ceil(F.sqrt(outsiders.cast("double") * F.sum("count") / PAIRS_PER_TILE)).alias("tiles"),
+        (outsiders > CROWDED_PAIRS_PER_ENTRY).alias("crowded"),
+        (outsiders > PACKED_PAIRS_PER_ENTRY).alias("packed"),
+    )
+    return stored(lists.where("tiles > 0"), "lists")

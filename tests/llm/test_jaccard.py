@@ -4,12 +4,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgerline.llm import jaccard
+from ledgerline.llm import crowded_lists, jaccard
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
+from ledgerline.llm.queries import jaccard_join
 from ledgerline.llm.shingles import Similarity, choose_prefix
 from tests.llm.corpora import ODD_TEXTS, lower, numbered, prose, reworded, words
-from tests.support import rows
+from tests.support import rows, stored_rows
 
 
 def shingles(text, width):
@@ -79,6 +80,41 @@ def test_a_large_family_is_not_verified_pair_by_pair(corpus, monkeypatch, most_e
     assert sum(verified) < 10 * len(docs)
 
 
+def test_the_work_on_a_templated_family_grows_about_linearly(corpus, monkeypatch):
+    meet, compared = jaccard._PrefixJoin._meetings, []
+
+    def counting(join, listed):
+        compared.append(meet(join, listed).count())
+        return meet(join, listed)
+
+    monkeypatch.setattr(jaccard._PrefixJoin, "_meetings", counting)
+    for size in (1000, 4000):
+        filled = np.random.default_rng(size).integers(8, size=(size, 12))
+        template = " ".join("slot%d-{}" % place if place % 16 == 8 else f"word{place}" for place in range(200))
+        # A slot changes 3 of 198 shingles, so pages link if they differ in at most 3 slots.
+        links = [(a, b) for a in range(size) for b in np.flatnonzero((filled[:a] != filled[a]).sum(axis=1) <= 3)]
+        found = similar_groups(corpus(list(enumerate(template.format(*row) for row in filled))), Similarity(3, 90))
+        assert links and rows(found, "doc_id", "component_id") == list(smallest_reachable(range(size), links).items())
+    assert compared[1] < 7 * compared[0] and compared[1] < 200 * 4000
+
+
+def test_short_lists_part_no_similar_pair(corpus, monkeypatch):
+    monkeypatch.setattr(jaccard, "PACKED_PAIRS_PER_ENTRY", 2)
+    monkeypatch.setattr(crowded_lists, "PAIRS_PER_ENTRY", 0.5)
+    docs = families()[:-2]
+    links, members = similar_pairs(corpus(docs), Similarity(2, 80))
+    originals = {original for (original,) in rows(members, "original_id")}
+    assert rows(links) == all_links({doc_id: shingles(text, 2) for doc_id, text in docs if doc_id in originals}, 80)
+
+
+def test_the_job_agrees_with_comparing_all_pairs(spark, data_dir):
+    sets = {doc["doc_id"]: set(map(hash, shingles(doc["text"], 3))) for doc in stored_rows(data_dir, "documents")}
+    alike = (pair for pair in combinations(sets, 2) if 0.9 <= len(sets[pair[0]]) / len(sets[pair[1]]) <= 1.12)
+    root = smallest_reachable(sets, [link for a, b in alike for link in all_links({a: sets[a], b: sets[b]}, 90)])
+    expected = [(doc_id, len(sets[doc_id]), root[doc_id]) for doc_id in sorted(sets)]
+    assert rows(jaccard_join(spark, data_dir).drop("original_id")) == expected
+
+
 def test_one_row_of_each_group_stays_with_its_columns(corpus):
     ten = "a b c d e f g h i j"
     docs = [(5, ten), (5, ten), (7, ten[:-2]), (8, ten[4:] + " k")]
