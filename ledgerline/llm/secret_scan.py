@@ -25,15 +25,21 @@ PATTERNS = {"assign": ASSIGNMENT, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
-# Strings that look random but are public: digests, and identifiers.
-HARMLESS = (
+# Strings that look random but are public, wherever they stand: digests in hex or with their name, UUIDs and ULIDs.
+PUBLIC = (
     r"(?:0x)?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})",
     r"(?i:md5|sha1|sha224|sha256|sha384|sha512)[-_].*",
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    r"0[0-9A-HJKMNP-TV-Z]{25}",
+)
+# Strings that are harmless as a whole: numbers, and names made of several words.
+NAMES = (
     r"[0-9+/_-]+",
     r"[-_/]*(?:(?:[A-Z]?[a-z]{1,16}|[A-Z]{1,16})[0-9]{0,4}[-_/]+|[0-9]+[-_/]+)+(?:[A-Z]?[a-z]{0,16}|[A-Z]{1,16})[0-9]*",
     r"[a-z]{0,16}(?:[A-Z][a-z]{2,16}[0-9]{0,4})+",
 )
+# A step of a path that is no part of a key beside it.
+PLAIN_STEP = r"(?:[a-z]{1,16}[-_])*[a-z]{0,16}[0-9]{0,4}"
 # How the rank files expect text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging is quadratic in the length of a run of letters, so a long string is counted in parts.
@@ -63,10 +69,11 @@ class SecretScanner:
         lines = map(bytes.split, read_vocabulary(ranks_path).splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.vocabulary = tiktoken.Encoding("scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.max_chars_per_token, self.max_for_letters = max_chars_per_token, max_for_letters
+        self.min_chars, self.max_chars_per_token, self.max_for_letters = min_chars, max_chars_per_token, max_for_letters
         patterns = PATTERNS | {RANDOM: rf"[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}"}
         self.patterns = {kind: re.compile(pattern, re.ASCII) for kind, pattern in patterns.items()}
-        self.harmless = re.compile("|".join(HARMLESS), re.ASCII)
+        self.public = re.compile(f"(?<![A-Za-z0-9])(?:{'|'.join(PUBLIC)})(?![A-Za-z0-9])", re.ASCII)
+        self.name, self.plain_step = re.compile("|".join(NAMES)), re.compile(PLAIN_STEP)
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text, by start and then in the order of ``KINDS``."""
@@ -77,8 +84,26 @@ class SecretScanner:
         return [sorted(own, key=lambda span: span.start) for own in spans]
 
     def is_random(self, candidate: str) -> bool:
-        if self.harmless.fullmatch(candidate):
-            return False
+        """Whether a run of key characters holds a random string."""
+        return any(self._random_parts(candidate))
+
+    def _random_parts(self, candidate: str) -> Iterator[tuple[int, int]]:
+        """Digests and identifiers are cut out first, and what is left on either side is tested by itself."""
+        cuts = [0, *(place for match in self.public.finditer(candidate) for place in match.span()), len(candidate)]
+        for start, end in zip(cuts[::2], cuts[1::2]):
+            rest = candidate[start:end]
+            if len(rest.rstrip("=")) >= self.min_chars and not self.name.fullmatch(rest):
+                start, end = self._without_plain_steps(candidate, start, end)
+                if not self.name.fullmatch(candidate, start, end) and self._has_short_tokens(candidate[start:end]):
+                    yield start, end
+
+    def _without_plain_steps(self, candidate: str, start: int, end: int) -> tuple[int, int]:
+        """The words of a path around a key would hide its short tokens. They stay if too little would be left."""
+        steps = re.compile("[^/]+").finditer(candidate, start, end)
+        odd = [step.span() for step in steps if not self.plain_step.fullmatch(step[0])]
+        return (odd[0][0], odd[-1][1]) if odd and odd[-1][1] - odd[0][0] >= self.min_chars else (start, end)
+
+    def _has_short_tokens(self, candidate: str) -> bool:
         parts = (candidate[low : low + CHARS_PER_COUNT] for low in range(0, len(candidate), CHARS_PER_COUNT))
         n_tokens = sum(len(self.vocabulary.encode_ordinary(part)) for part in parts)
         is_word = candidate.isalpha() and (candidate.isupper() or candidate[1:].islower())
@@ -88,12 +113,14 @@ class SecretScanner:
         matches = self.patterns[kind].finditer(text)
         if kind == "assign":
             matches = (match for match in matches if len(match[1]) >= MIN_ASSIGNED_CHARS)
-        if kind == RANDOM:
-            covered = bytearray(len(text))
-            for _, start, end in known:
-                covered[start:end] = b"\1" * (end - start)
-            matches = (match for match in matches if 0 in covered[slice(*match.span())] and self.is_random(match[0]))
-        return (Span(kind, *match.span()) for match in matches)
+        if kind != RANDOM:
+            return (Span(kind, *match.span()) for match in matches)
+        covered = bytearray(len(text))
+        for _, start, end in known:
+            covered[start:end] = b"\1" * (end - start)
+        parts = ((match.start(), *part) for match in matches for part in self._random_parts(match[0]))
+        spans = (Span(kind, base + start, base + end) for base, start, end in parts)
+        return (span for span in spans if 0 in covered[span.start : span.end])
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:

@@ -1,9 +1,12 @@
 """Every key, password and digest in here is made up for the test."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+import uuid
+from pathlib import Path
 
 import pytest
 
@@ -59,6 +62,47 @@ def test_words_digests_and_identifiers_are_left_alone(scanner):
     assert [candidate for candidate in harmless if scanner.is_random(candidate)] == []
 
 
+def count_tokens(word, ranks):
+    """Byte-pair merging as it is defined, for a string of letters and digits."""
+    total = 0
+    for run in re.findall("[A-Za-z]+|[0-9]+", word):
+        parts = [letter.encode() for letter in run]
+        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            _, at = min(merges)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        total += len(parts)
+    return total
+
+
+def test_the_job_reports_what_plain_token_counting_finds(spark, table, folder_of):
+    lines = map(str.split, Path(vocabulary_path(RANKS)).read_text().splitlines())
+    ranks, draw = {base64.b64decode(token): int(rank) for token, rank in lines}, random.Random(3)
+    scraps = ["inter", "national", "ization", "count", "7", "Zq", "x9", "JK", "w", "Q4v"]
+    texts = [" 🛴 ".join("9z" + "".join(draw.choices(scraps, k=size % 12)) for size in range(30)) for _ in range(40)]
+    expected = []
+    for text in texts:
+        candidates = re.finditer("[A-Za-z0-9]{20,}", text)
+        words = (word for word in candidates if len(word[0]) < 2 * count_tokens(word[0], ranks))
+        expected.append(",".join(f"random:{word.start()}:{word.end()}" for word in words))
+    result = secret_scan(spark, folder_of(documents=table(DOCS, *enumerate(texts))))
+    assert any(expected) and rows(result, "doc_id", "spans") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize(
+    "place, masked",
+    [
+        ("req_{}", "[SECRET]"),
+        ("https://example.org/orders/{}?page=2", "https://example.org/orders/[SECRET]?page=2"),
+        ("/international/documentation/v2/{}/read_me.txt", "/international/documentation/v2/[SECRET]/read_me.txt"),
+    ],
+)
+def test_identifiers_are_spared_where_a_key_is_found(corpus, scanner, place, masked):
+    public = [str(uuid.UUID(int=7**45)), hashlib.sha1(b"made up").hexdigest().upper(), "01HZX3K9QW7RT2M5V8YB4N6CDE"]
+    texts = [place.format(word) for word in (*public, KEY, f"{public[0]}/{KEY}")]
+    *spared, key, both = (text for _, text in rows(mask_secrets(corpus(enumerate(texts)), scanner), "doc_id", "text"))
+    assert (spared, key) == (texts[:3], masked) and public[0] in both and KEY not in both
+
+
 def test_random_strings_are_added_to_the_spans_of_the_patterns(corpus, scanner):
     docs = [(1, f"🛴 {KEY} and token={KEY}"), (1, ACCESS), (None, None)]
     expected = [(1, [("random", 2, 26), ("assign", 31, 61)]), (1, [("access", 0, 20)]), (None, [])]
