@@ -37,7 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
 
     A null URL or one without ``://`` has an empty host and path, and fits no rule. A rule's null path is empty; a
     rule without a host, with another path or with another verdict fits nothing. Repeated rows and null ids are each
-    answered, and a very long URL is expanded only as far as the rules reach.
+    answered, and a very long URL is expanded only as far as the rules reach. Other columns are ignored. Without pages
+    there are no rows, and without rules every page gets the default.
     """
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"default must be one of {VERDICTS}, and prefix_bytes between 1 and 7")

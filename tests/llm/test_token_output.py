@@ -10,7 +10,8 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from ledgerline.llm import queries, token_files, tokens
-from ledgerline.llm.packing import assemble_sequences, hilbert_keys, pack_documents
+from ledgerline.llm.arrays import Texts
+from ledgerline.llm.packing import assemble_sequences, hilbert_keys, pack_documents, project
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.tokens import Encoder, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, numbered, prose
@@ -51,6 +52,23 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_the_job_places_every_piece_as_a_plain_sort_along_the_curve_does(spark, data_dir, word_tokenizer):
+    docs, id_count = stored_rows(data_dir, "documents"), Encoder(word_tokenizer, 2).id_count
+    located = []
+    for doc, packed in zip(docs, encoded(word_tokenizer, [doc["text"] for doc in docs], 2)):
+        ids = np.frombuffer(packed, "<u4")
+        (key,) = hilbert_keys(project(Texts(ids, np.array([0, len(ids)])), id_count), 15)
+        located.append((key, doc["doc_id"], ids))
+    expected, position = [], 0
+    for _, doc_id, ids in sorted(located):
+        start = 0
+        while start < len(ids):
+            piece = ids[start : start + 4096 - position % 4096]
+            expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids), *divmod(position, 4096)))
+            start, position = start + len(piece), position + len(piece)
+    assert rows(queries.curve_packing(spark, data_dir)) == sorted(expected)
+
+
 def test_pieces_tile_the_documents_and_fill_the_sequences(corpus, nothing_broadcast, word_tokenizer):
     docs = odd_documents()
     packed = pack_documents(corpus(docs), word_tokenizer, 2, length=100)

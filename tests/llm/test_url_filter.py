@@ -3,11 +3,11 @@ import re
 
 import pytest
 
-from ledgerline.llm import url_filter
+from ledgerline.llm import queries, url_filter
 from ledgerline.llm.queries import URL_RULES
 from ledgerline.llm.url_filter import judge_urls
 from tests.llm.corpora import lower
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, stored_rows
 
 PAGES = "page_id long, url string"
 RULES = "verdict string, host string, path string"
@@ -69,3 +69,8 @@ def test_unusable_rules_and_empty_tables(table):
     assert rows(judged, "rule", "verdict") == [(None, "block"), ("org", "allow")]
     assert rows(judge_urls(pages, table(RULES)), "verdict") == [("allow",), ("allow",)]
     assert rows(judge_urls(table(PAGES), table(RULES, *URL_RULES))) == []
+
+
+def test_the_job_agrees_with_trying_rule_by_rule(spark, data_dir):
+    expected = (rule_by_rule(page["page_id"], page["url"], URL_RULES) for page in stored_rows(data_dir, "pages"))
+    assert_same_rows(queries.url_filter(spark, data_dir), expected)
