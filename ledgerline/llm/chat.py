@@ -8,16 +8,22 @@ No role or text can imitate a marker, of this template or of the common instruct
 into each such string and before each backslash. Dropping one backslash from every ``\x`` restores the original.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ordering import with_group_position
 from ledgerline.session import broadcast_if_small, stored
 
 OPEN, TEXT, MORE, CLOSE = "<|turn|>", "<|text|>", "<|more|>", "<|end|>"
 # The first character of a backslash, of <|...|>, <s> and </s>, of <<SYS>> and <</SYS>>, and of [INST] and [/INST].
 CONTROL_START = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
 
-PLACE = ("conv_id", "part", "piece")
+MAX_JOINED_BYTES = 1 << 25
 BLOCKS = "array<struct<role: string, texts: array<string>>>"
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -34,30 +40,31 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
     """From ``conv_id``, ``turn``, ``role`` and ``text`` to ``formatted`` text and its ``loss_spans``.
 
     The spans are the code points of ``formatted`` (end exclusive) that hold the texts of ``trained_role``, without any
-    marker. There is one row per ``conv_id``, ``part`` and ``piece``, and it never holds more than ``turns_per_part``
-    turns, so that a huge conversation is spread over many tasks. A part is a range of so many turn numbers. It has
-    several pieces only if repeated or missing numbers overfill it. Parts and pieces, in order, read as the whole.
-
-    A null role or text is empty. Rows with the same turn number all stay and are ordered by role and text. Rows
-    without one come last, in a null part. Null is a conversation id like any other, other columns are ignored, and an
-    empty table gives no rows.
+    marker. A conversation of up to ``turns_per_part`` turns is one row, which ``is_whole``. A longer one is sorted by
+    range and cut into rows of so many turns, numbered by ``part``, so that it is spread over many tasks. A block may
+    run on into the next part, which then has its ``resumed_role``. Joined, the parts are the same text whatever their
+    size and the turn numbers.
+
+    A null role or text is empty, and a text of any length stays whole. Rows with the same turn number all stay and are
+    ordered by role and text; rows without one come last. Null is a conversation id like any other, other columns are
+    ignored, and an empty table gives no rows.
     """
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part)
-    narrow = turns.select("conv_id", part.alias("part"), F.struct("turn", role, text).alias("said"))
-    pieces = _with_piece(narrow, turns_per_part).groupBy(*PLACE)
-    collected = pieces.agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    merged = collected.select(*PLACE, _merge_neighbours(F.col("turns")).alias("blocks"))
-    rendered = F.transform("blocks", lambda block: F.concat(_head(block), _body(block), F.lit(CLOSE)))
-    return merged.select(
-        *PLACE,
-        F.array_join(rendered, "").alias("formatted"),
-        _loss_spans(F.col("blocks"), trained_role).alias("loss_spans"),
-    )
-
-
-def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of every original turn, from the formatted text alone."""
+    narrow = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("said"))
+    counted = narrow.groupBy(F.col("conv_id").alias("chosen_id")).count()
+    short, long = _divide(narrow, counted.where(F.col("count") > turns_per_part))
+    alone = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True), "resumes": F.lit(False), "runs_on": F.lit(False)}
+    parts = short.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("turns")).withColumns(alone)
+    if long is not None:
+        parts = parts.unionByName(_cut_into_parts(long, turns_per_part))
+    return _rendered(parts, trained_role)
+
+
+def read_turns(formatted: Column, resumed_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of every original turn. Only a part that starts inside a block needs its role told."""
+    if resumed_role is not None:
+        reopened = F.concat(F.lit(OPEN), escape(resumed_role), F.lit(TEXT), F.substr(formatted, F.lit(len(MORE) + 1)))
+        formatted = F.coalesce(reopened, formatted)
 
     def turns_of(fields: Column) -> Column:
         return F.transform(
@@ -79,47 +86,108 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     """Per conversation, sizes and SHA-256 digests of its turns and its trained text, as read back from the parts.
 
     A turn is digested as role, line feed, text, line feed. A digest cannot be split, so this audit, unlike the
-    formatting, brings the parts of a long conversation together. All others stay where they are.
+    formatting, takes each conversation through one task. Up to :data:`MAX_JOINED_BYTES`, the parts are joined for that.
+    Spark has no running digest, so those of a still longer one pass through Python's, one at a time.
     """
-    counted = parts.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ids = broadcast_if_small(stored(counted.where("count > 1").select("long_id"), "long-conversations"))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    whole, divided = (_read_back(parts.join(long_ids, is_long, how)) for how in ("left_anti", "left_semi"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "piece", "lines", "loss")))
-    rejoined = divided.groupBy("conv_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
-        *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
-    )
-    return whole.drop("part", "piece").unionByName(rejoined).select(
+    read = _read_back(parts.where("is_whole")).drop("part")
+    divided, huge = _read_back(parts.where("NOT is_whole")), None
+    if not divided.isEmpty():
+        divided = stored(divided, "read-parts")
+        sizes = divided.groupBy(F.col("conv_id").alias("chosen_id")).agg(F.sum(F.octet_length("lines")).alias("bytes"))
+        moderate, huge = _divide(divided, sizes.where(F.col("bytes") > MAX_JOINED_BYTES))
+        in_order = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
+        joined = (F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss"))
+        read = read.unionByName(moderate.groupBy("conv_id").agg(*_sums("n_turns", "formatted_chars"), *joined))
+    digests = read.select(
         "conv_id",
-        "n_turns",
+        F.col("n_turns").cast("long"),
         F.sha2("lines", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.col("formatted_chars").cast("long"),
     )
+    return digests if huge is None else digests.unionByName(_running_digests(huge))
 
 
-def _with_piece(narrow: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``piece``, which is 0 unless the part is overfull. Those rows are sorted by range and cut in that order."""
-    place = F.struct("conv_id", "part")
-    counted = narrow.groupBy(place.alias("overfull")).count()
-    overfull = stored(counted.where(F.col("count") > max_turns).select("overfull"), "overfull-parts")
-    if overfull.isEmpty():
-        return narrow.withColumn("piece", F.lit(0).cast("long"))
-    overfull = broadcast_if_small(overfull)
-    fitting, crowded = (narrow.join(overfull, place == F.col("overfull"), how) for how in ("left_anti", "left_semi"))
+def _divide(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of other conversations than the ``chosen_id``, and those of the chosen if there are any."""
+    ids = stored(chosen.select("chosen_id"), "chosen-conversations")
+    if ids.isEmpty():
+        return rows, None
+    ids, is_chosen = broadcast_if_small(ids), F.col("conv_id").eqNullSafe(F.col("chosen_id"))
+    return rows.join(ids, is_chosen, "left_anti"), rows.join(ids, is_chosen, "left_semi")
+
+
+def _cut_into_parts(long: DataFrame, size: int) -> DataFrame:
+    """Each part's sorted ``turns``, whether it ``resumes`` a block of the part before, and whether one ``runs_on``.
+
+    A turn at the border of a part also sends its role to the part beyond.
+    """
     # Equal rows are told apart by a stored number, so that they can span ranges and a repeated task sorts them alike.
-    numbered = stored(crowded.withColumn("row", F.monotonically_increasing_id()), "crowded-turns")
-    ranked = numbered.orderBy("conv_id", "part", "said", "row").withColumn("row", F.monotonically_increasing_id())
-    cut = stored(ranked.select(*narrow.columns, F.expr(f"row div {max_turns}").alias("piece")), "pieces")
-    return fitting.withColumn("piece", F.lit(0)).unionByName(cut)
+    numbered = stored(long.withColumn("row", F.monotonically_increasing_id()), "long-conversations")
+    placed = with_group_position(numbered, ["conv_id"], ["said", "row"], "place")
+    before, own, after = (F.expr(f"(place + {step} - 1) div {size}") for step in (-1, 0, 1))
+    sent = placed.withColumns({"own": own, "part": F.explode(F.array_distinct(F.array(before, own, after)))})
+    parts = sent.groupBy("conv_id", "part").agg(
+        F.expr("sort_array(collect_list(if(own = part, said, NULL))) AS turns"),
+        F.expr("collect_list(if(own < part, said.role, NULL)) AS before"),
+        F.expr("collect_list(if(own > part, said.role, NULL)) AS after"),
+    )
+    return parts.where(F.size("turns") > 0).select(
+        "conv_id",
+        "part",
+        "turns",
+        F.lit(False).alias("is_whole"),
+        F.array_contains("before", F.element_at("turns", 1)["role"]).alias("resumes"),
+        F.array_contains("after", F.element_at("turns", -1)["role"]).alias("runs_on"),
+    )
+
+
+def _rendered(parts: DataFrame, trained_role: str) -> DataFrame:
+    def framed(block: Column, place: Column) -> Column:
+        head = F.when((place == 0) & F.col("resumes"), MORE).otherwise(F.concat(F.lit(OPEN), block.role, F.lit(TEXT)))
+        return block.withField("head", head)
+
+    merged = parts.withColumn("blocks", F.transform(_merge_neighbours(F.col("turns")), framed))
+    opened = F.transform("blocks", lambda block: F.concat(block["head"], F.array_join(block.texts, MORE)))
+    return merged.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        F.when(F.col("resumes"), F.col("turns")[0]["role"]).alias("resumed_role"),
+        F.concat(F.array_join(opened, CLOSE), F.when(F.col("runs_on"), "").otherwise(CLOSE)).alias("formatted"),
+        _loss_spans(F.col("blocks"), trained_role).alias("loss_spans"),
+    )
+
+
+def _running_digests(read: DataFrame) -> DataFrame:
+    def digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+        for _, own in groupby(parts, lambda part: part["conv_id"][0].as_py()):
+            lines, loss = hashlib.sha256(), hashlib.sha256()
+            for part in own:
+                lines.update(part["lines"][0].as_buffer())
+                loss.update(part["loss"][0].as_buffer())
+            digests = {"turns_sha256": [lines.hexdigest()], "loss_sha256": [loss.hexdigest()]}
+            yield pa.record_batch({"digested_id": part["conv_id"]} | digests)
+
+    schema = f"digested_id {read.schema['conv_id'].dataType.simpleString()}, turns_sha256 string, loss_sha256 string"
+    ordered = read.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digests = stored(ordered.mapInArrow(digest_in_order, schema), "running-digests")
+    sized = read.withColumn("loss_chars", F.length("loss"))
+    sizes = sized.groupBy("conv_id").agg(*_sums("n_turns", "loss_chars", "formatted_chars"))
+    return sizes.join(digests, F.col("conv_id").eqNullSafe(F.col("digested_id"))).drop("digested_id")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _read_back(parts: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return parts.withColumn("turns", read_turns(F.col("formatted"))).select(
-        *PLACE,
+    return parts.withColumn("turns", read_turns(F.col("formatted"), F.col("resumed_role"))).select(
+        "conv_id",
+        "part",
         F.size("turns").alias("n_turns"),
         F.length("formatted").alias("formatted_chars"),
         F.array_join(lines, "").alias("lines"),
@@ -152,7 +220,7 @@ def _loss_spans(blocks: Column, trained_role: str) -> Column:
             trained = block.role == escape(F.lit(trained_role))
             return state(end + len(MORE), F.when(trained, marked).otherwise(walk.spans))
 
-        opened = state(before.position + F.length(_head(block)), before.spans)
+        opened = state(before.position + F.length(block["head"]), before.spans)
         return F.aggregate(
             block.texts, opened, over_text, lambda walk: state(walk.position - len(MORE) + len(CLOSE), walk.spans)
         )
@@ -160,13 +228,5 @@ def _loss_spans(blocks: Column, trained_role: str) -> Column:
     return F.aggregate(blocks, state(F.lit(0), F.array()), over_block, lambda walk: walk.spans)
 
 
-def _head(block: Column) -> Column:
-    return F.concat(F.lit(OPEN), block.role, F.lit(TEXT))
-
-
-def _body(block: Column) -> Column:
-    return F.array_join(block.texts, MORE)
-
-
 def _split(text: Column, marker: str) -> Column:
     return F.split(text, rf"\Q{marker}\E")

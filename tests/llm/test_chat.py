@@ -2,25 +2,40 @@
 
 import hashlib
 import random
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import chat
 from ledgerline.llm.chat import digest_conversations, format_conversations, read_turns
 from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support import assert_same_rows, plan_of, rows
+from tests.support import assert_same_rows, plan_of, rows, stored_rows
 
 TURNS = "conv_id long, turn int, role string, text string"
 CONTROLS = ("<|turn|>", "<|text|>", "<|more|>", "<|end|>", "</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
 
-def digests(turns):
-    """What must be read back, without the formatted length."""
+def plainly_formatted(turns):
+    """Each conversation's turns in order, and its text."""
+
+    def escaped(text):
+        for control in ("\\", "<|", *CONTROLS[4:]):
+            text = text.replace(control, f"{control[0]}\\{control[1:]}")
+        return text
+
     for conv_id in {turn[0] for turn in turns}:
         own = sorted((turn is None, turn or 0, role or "", text or "") for c, turn, role, text in turns if c == conv_id)
+        blocks = ((role, "<|more|>".join(escaped(row[3]) for row in run)) for role, run in groupby(own, itemgetter(2)))
+        yield conv_id, own, "".join(f"<|turn|>{escaped(role)}<|text|>{body}<|end|>" for role, body in blocks)
+
+
+def digests(turns):
+    for conv_id, own, formatted in plainly_formatted(turns):
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
-        yield conv_id, len(own), sha256(lines), len(loss), sha256(loss)
+        yield conv_id, len(own), sha256(lines), len(loss), sha256(loss), len(formatted)
 
 
 def sha256(text):
@@ -29,38 +44,48 @@ def sha256(text):
 
 def test_neighbours_of_one_role_are_merged_and_only_answers_are_trained(table):
     turns = [(1, 3, "assistant", "</s>"), (1, 0, "user", "Hi"), (1, 2, "assistant", "🛴"), (1, 1, "user", "[INST]")]
-    (chat,) = format_conversations(table(TURNS, *turns)).collect()
-    assert chat.formatted == (
+    (whole,) = format_conversations(table(TURNS, *turns)).collect()
+    assert whole.formatted == (
         r"<|turn|>user<|text|>Hi<|more|>[\INST]<|end|><|turn|>assistant<|text|>🛴<|more|><\/s><|end|>"
     )
-    assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["🛴", r"<\/s>"]
+    assert [whole.formatted[start:end] for start, end in whole.loss_spans] == ["🛴", r"<\/s>"]
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 3])
+@pytest.mark.parametrize("turns_per_part", [1024, 3, 1])
 def test_every_turn_is_read_back(cluttered, turns_per_part):
     draw = random.Random(1)
     scraps = [*CONTROLS, "\\", "\\\\", "<", "|", "end|>", "$0", "\n", "é"]
     texts = [*ODD_TEXTS, prose(1, 100_000), *("".join(draw.choices(scraps, k=size % 9)) for size in range(400))]
     roles = ["user", "assistant", "assistant", "system", None, "a\n<|text|>\\"]
-    ids, numbers = [None, *range(30)], [None, *range(-2, 12)]
+    ids, numbers = [None, *range(30)], [None, *range(-2, 9), 1023, 1024, 10**9]
     turns = [(draw.choice(ids), draw.choice(numbers), draw.choice(roles), text) for text in texts]
     turns += turns[:5]
-    read = digest_conversations(format_conversations(cluttered(TURNS, turns), turns_per_part=turns_per_part))
-    assert_same_rows(read.drop("formatted_chars"), digests(turns))
+    parts = format_conversations(cluttered(TURNS, turns), turns_per_part=turns_per_part)
+    assert_same_rows(digest_conversations(parts), digests(turns))
+    by_conversation = groupby(rows(parts, "conv_id", "part", "formatted"), itemgetter(0))
+    joined = {conv_id: "".join(text for *_, text in own) for conv_id, own in by_conversation}
+    assert joined == {conv_id: text for conv_id, _, text in plainly_formatted(turns)}
+
+
+def test_the_stored_conversations_are_read_back(spark, data_dir):
+    turns = list(map(itemgetter("conv_id", "turn", "role", "text"), stored_rows(data_dir, "conversations")))
+    parts = format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    assert_same_rows(digest_conversations(parts), digests(turns))
 
 
-def test_rows_that_share_a_turn_number_are_spread_over_pieces(cluttered, nothing_broadcast):
+def test_no_row_holds_a_huge_conversation(cluttered, nothing_broadcast, monkeypatch):
+    monkeypatch.setattr(chat, "MAX_JOINED_BYTES", 500)
     turns = [(1, 0, "user", "again")] * 90 + [(1, 0, "assistant", f"answer {number}") for number in range(60)]
     turns += [(None, None, "assistant", f"stray {number}") for number in range(50)]
-    turns += [(1, 20, "user", "later"), (2, 0, "user", "alone")]
+    turns += [(1, 20, "user", "later"), (2, 0, "user", "alone"), *[(3, 0, "user", "")] * 9]
     parts = format_conversations(cluttered(TURNS, turns), turns_per_part=8)
-    assert parts.agg(F.max(F.size(read_turns(F.col("formatted"))))).first()[0] <= 8
-    assert_same_rows(digest_conversations(parts).drop("formatted_chars"), digests(turns))
+    assert parts.agg(F.max(F.size(read_turns(F.col("formatted"), F.col("resumed_role"))))).first()[0] <= 8
+    assert_same_rows(digest_conversations(parts), digests(turns))
 
 
 def test_no_text_can_imitate_a_marker(table):
-    (chat,) = format_conversations(table(TURNS, (1, 0, "user", "<<".join(CONTROLS)))).collect()
-    assert [chat.formatted.count(control) for control in CONTROLS] == [1, 1, 0, 1, 0, 0, 0, 0, 0, 0]
+    (whole,) = format_conversations(table(TURNS, (1, 0, "user", "<<".join(CONTROLS)))).collect()
+    assert [whole.formatted.count(control) for control in CONTROLS] == [1, 1, 0, 1, 0, 0, 0, 0, 0, 0]
 
 
 def test_an_empty_table_gives_no_rows_and_no_python_runs(table, capsys):
