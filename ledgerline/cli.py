@@ -188,7 +188,8 @@ class Commands:
     def search(self, table: str, label: str, grid_file: str, folder: str, key: str, ignore: list[str]) -> Report:
         """Search the classifier settings of a file (kind: parameter: values), and save the winner in a new folder."""
         records = self._table(table).where(named(label).isin(0, 1))
-        found = search_settings(records, records.drop(label, key, *ignore).columns, label, key, read_settings(grid_file))
+        features = records.drop(label, key, *ignore).columns
+        found = search_settings(records, features, label, key, read_settings(grid_file))
         found.winner.save(self.spark, folder)
         return Report(found.trials)
 

@@ -97,9 +97,9 @@ def test_each_of_very_many_keys_gets_a_column(spark):
 
 def test_a_member_that_is_nested_too_deeply_spares_the_rest(table):
     deep = '{"é]": ' * 550 + "[" * 550 + '"\\"}"' + "]" * 550 + "}" * 550
-    texts = f'{{"a": {deep}, "price": 7, "b": [{deep}]}}', f'{{"price": 7, "a": {deep}', f'{{"price": 7, "a": {deep[:-200]}'
+    texts = f'{{"a": {deep}, "n": 7, "b": [{deep}]}}', f'{{"n": 7, "a": {deep}', f'{{"n": 7, "a": {deep[:-200]}'
     parsed = reshape.with_document(table("text string", *texts), F.col("text"))
-    found = parsed.selectExpr("try_variant_get(document, '$.price', 'int')", "regexp_count(to_json(document), 'deeply')")
+    found = parsed.selectExpr("try_variant_get(document, '$.n', 'int')", "regexp_count(to_json(document), 'deeply')")
     assert rows(found) == [(None, None), (None, None), (7, 2)]
 
 

@@ -18,7 +18,8 @@ def catalog(spark, tmp_path):
 
 
 def test_tables_can_be_queried_by_name_and_a_second_run_changes_nothing(spark, catalog, table):
-    sources = {"rides": table(RIDES, (1, Decimal("1.25"), date(2024, 1, 2)), (2, None, None)), "idle": table("x double")}
+    rides = table(RIDES, (1, Decimal("1.25"), date(2024, 1, 2)), (2, None, None))
+    sources = {"rides": rides, "idle": table("x double")}
     months = {"rides": {"month": month_of(F.col("booked"))}}
     assert provision(catalog, sources, months)[0] == ("rides", True, 2, 2)
     described = rows(catalog.describe())

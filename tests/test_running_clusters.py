@@ -13,13 +13,15 @@ def distances(points, centres):
 
 
 def test_the_job_agrees_with_numpy_and_loses_little_against_full_k_means(spark, data_dir):
-    ids, points = map(np.array, zip(*sorted((r["vec_id"], r["embedding"]) for r in stored_rows(data_dir, "embeddings"))))
+    stored = sorted((row["vec_id"], row["embedding"]) for row in stored_rows(data_dir, "embeddings"))
+    ids, points = map(np.array, zip(*stored))
     centres, arrival = points[ids % 7 == 0][:16].copy(), np.full(len(ids), -1)
     for batch_no in range(7):
         arrival[ids % 7 == batch_no] = distances(points[ids % 7 == batch_no], centres).argmin(axis=1)
         centres = np.array([points[arrival == number].mean(axis=0) for number in range(16)])
     final = distances(points, centres)
-    expected = zip(ids, ids % 7, arrival, final.argmin(axis=1), centres[final.argmin(axis=1)].tolist(), final.min(axis=1))
+    nearest = final.argmin(axis=1)
+    expected = zip(ids, ids % 7, arrival, nearest, centres[nearest].tolist(), final.min(axis=1))
     assert_same_rows(queries.update_clusters_by_batch(spark, data_dir), expected)
     assert final.min(axis=1).sum() < 1.05 * sum(values(queries.kmeans_quantise(spark, data_dir), "squared_distance"))
 
