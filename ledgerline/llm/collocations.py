@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import documents
 from ledgerline.llm.frequent_phrases import frequent_phrases
-from ledgerline.session import task_count
+from ledgerline.operators.ordering import with_group_position
+from ledgerline.session import broadcast_if_small, stored
 
 UNKNOWN_LANGUAGE = "und"
 # The score of a phrase whose parts occur nowhere else.
@@ -47,22 +48,21 @@ def score_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     split = counts.select("lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words"))
     phrases = split.where(F.size("words") > 1)
     whole = _without_fragments(phrases, rules.absorbed_percent)
-    totals = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
-    parts = split.where(F.size("words") < rules.max_words)
-    return _weakest_cuts(whole, parts).join(totals, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
+    scored = _weakest_cuts(whole, parts=split.where(F.size("words") < rules.max_words))
+    # Under their digest the totals have a fixed width, whatever the languages are called.
+    language = F.sha2("lang", 256).alias("language")
+    totals = broadcast_if_small(counts.where(F.col("phrase") == "").select(language, F.col("count").alias("n")))
+    return scored.select("*", language).join(totals, "language").select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def top_collocations(docs: DataFrame, top: int = 2000, rules: PhraseRules = PhraseRules()) -> DataFrame:
     """Each language's first rows of :func:`score_phrases` with their ``rank``: by score, count and then bytes.
 
-    Slices of a language are cut to their best first, so no task sorts a whole language.
+    The ranks come from a range sort, so no task holds a whole language.
     """
-    order = F.desc("score"), F.desc("a"), "phrase"
-    ranked = score_phrases(docs, rules)
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(task_count(docs.sparkSession)))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= top)
-    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    scored = stored(score_phrases(docs, rules), "scored-phrases")
+    ranked = with_group_position(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], "rank")
+    return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _without_fragments(phrases: DataFrame, absorbed_percent: int) -> DataFrame:
