@@ -42,19 +42,18 @@ def build_session(app_name: str = "ledgerline", settings: Mapping[str, str] | No
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
+    """This application's own folder inside ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    It is the one that Spark makes for checkpoints, so all that a run leaves behind can expire together. Only a local
+    session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgerline-")
+    context, root = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="ledgerline-"))
+    own = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{own.rpartition('/')[2]}" if root else own
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -23,14 +23,19 @@ def commit_files(warehouse):
 
 def test_work_goes_to_the_folder_that_the_cluster_names():
     def cluster(folder):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder and f"{folder}run-7")
         return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
-    assert session.work_folder(cluster("hdfs://shared/"), "job").startswith("hdfs://shared/job-")
+    assert session.work_folder(cluster("hdfs://shared/"), "job").startswith("hdfs://shared/run-7/job-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.work_folder(cluster(None), "job")
 
 
+def test_stored_frames_lie_beside_the_checkpoints_of_their_run(spark):
+    (file,) = session.stored(spark.range(3, numPartitions=1), "numbers").inputFiles()
+    assert file.split("/")[-3] == spark.sparkContext.getCheckpointDir().rpartition("/")[2]
+
+
 @pytest.mark.parametrize("layout", [DelimitedFormat(), DelimitedFormat("|", "'", header_lines=0, compression="gzip")])
 def test_delimited_files_give_back_any_text(spark, table, tmp_path, layout):
     written = [(text, number, text) for number, text in enumerate([*AWKWARD_TEXTS, "x" * 100_000])] + [
