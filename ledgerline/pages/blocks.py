@@ -71,8 +71,12 @@ def all_values(cells: list[Cell]) -> list[str]:
     return [value for _, _, value in cells]
 
 
-def text_values(cells: list[Cell]) -> list[str]:
-    return [value for kind, _, value in cells if kind == "text"]
+def distinct_texts(cells: list[Cell]) -> list[tuple[str, int]]:
+    """Each text once, with its first place among the texts."""
+    places = {}
+    for place, text in enumerate(value for kind, _, value in cells if kind == "text"):
+        places.setdefault(text, place)
+    return list(places.items())
 
 
 def labelled_values(cells: list[Cell]) -> list[tuple[str, str]]:

@@ -65,9 +65,8 @@ def labelled_cells(pages: DataFrame, rule: blocks.BlockRule) -> DataFrame:
 
 def price_cells(pages: DataFrame) -> DataFrame:
     """The distinct texts of each record of a page's largest list, labelled ``price_<n>`` or ``text_<n>``."""
-    found = blocks.block_records(F.col("html"), blocks.most_children, blocks.text_values, "string")
-    records = explode_numbered(pages, found, "record_no", "texts")
-    cells = records.select("page_id", "record_no", F.posexplode("texts").alias("cell_no", "cell_value"))
-    firsts = cells.groupBy("page_id", "record_no", "cell_value").agg(F.min("cell_no").alias("cell_no"))
+    cell_type = "struct<cell_value: string, cell_no: int>"
+    found = blocks.block_records(F.col("html"), blocks.most_children, blocks.distinct_texts, cell_type)
+    cells = explode_numbered(pages, found, "record_no", "cells").select("page_id", "record_no", F.inline("cells"))
     label = F.concat(F.when(is_mostly_money(F.col("cell_value")), "price_").otherwise("text_"), "cell_no")
-    return firsts.select("page_id", "record_no", "cell_no", label.alias("label"), "cell_value")
+    return cells.select("page_id", "record_no", "cell_no", label.alias("label"), "cell_value")
