@@ -113,6 +113,10 @@ class Encoding:
         array = F.concat(*map(_indicators, places, self._widths), self._numbers(fill))
         return self.levels.look_up(records, "_levels").withColumn(name, array).drop("_levels")
 
+    def with_ones(self, records: DataFrame, name: str) -> DataFrame:
+        """Add the places of the indicators that are one, ascending: one number per feature, whatever its levels."""
+        return self.levels.look_up(records, name).withColumn(name, self._ones(F.col(name)))
+
     def with_model_vector(self, records: DataFrame, name: str) -> DataFrame:
         """Add the filled vector as Spark ML takes it. With many levels, its zeros are never written out."""
         if self._starts[-1] <= DENSE_INDICATORS:
@@ -146,10 +150,13 @@ class Encoding:
         """Where each feature's indicators start, and then where the numbers do."""
         return list(accumulate(self._widths, initial=0))
 
+    def _ones(self, level_numbers: Column) -> Column:
+        ones = F.zip_with(level_numbers, F.lit(self._starts), lambda level, start: F.when(level > 0, start + level - 1))
+        return F.array_compact(ones)
+
     def _sparse_vector(self, level_numbers: Column) -> Column:
         """Spark has no function that builds a sparse vector, but it reads one from JSON."""
-        ones = F.zip_with(level_numbers, F.lit(self._starts), lambda level, start: F.when(level > 0, start + level - 1))
-        ones, numbers = F.array_compact(ones), F.lit(list(range(self._starts[-1], self.size))).cast("array<int>")
+        ones, numbers = self._ones(level_numbers), F.lit(list(range(self._starts[-1], self.size))).cast("array<int>")
         fields = {
             "type": F.lit(0),
             "size": F.lit(self.size),

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import named
+from ledgerline.functions.values import text_array
 from ledgerline.operators.ordering import with_position
+from ledgerline.operators.schemas import union_all
 from ledgerline.sources import files
 from ledgerline.sources.tables import literal_table
 
@@ -21,7 +23,7 @@ COMMON_LEVELS = 100_000
 
 @dataclass(frozen=True)
 class Levels:
-    """Every distinct value of each feature as text, with its ``level_no`` from 0 in the order of its bytes.
+    """Every distinct value of each feature as text, with its ``level_no`` from 0 and its number of ``records``.
 
     ``counts`` has each feature's number of levels, in the order of ``feature_no``. Null is no level.
     """
@@ -33,18 +35,36 @@ class Levels:
 
     @classmethod
     def fit(cls, records: DataFrame, features: Sequence[str]) -> "Levels":
-        """Count the levels in one pass and number them by a range sort. One row per feature is collected."""
+        """Number the levels in the order of their bytes."""
+        nothing = literal_table(records.sparkSession, [], COLUMNS)
+        return cls(nothing, dict.fromkeys(features, 0), 0, 0).extended(records)
+
+    def extended(self, records: DataFrame) -> "Levels":
+        """The dictionary after further records. Known levels keep their numbers, and new ones follow in byte order.
+
+        The earlier records are not needed, and whatever was stored under the old numbers stays right. The levels are
+        counted in one pass and numbered by a range sort. One row per feature is collected.
+        """
+        features = list(self.counts)
         if not features:
-            return cls(literal_table(records.sparkSession, [], COLUMNS), {}, 0, 0)
+            return self
         texts = F.array(*(named(name).cast("string") for name in features))
-        found = records.select(F.posexplode(texts).alias("feature_no", "level")).dropna()
-        counted = found.groupBy("feature_no", "level").agg(F.count("*").alias("records"))
-        placed = with_position(counted, ["feature_no", "level"], "level_no")
+        found = records.select(F.posexplode(texts).alias("feature_no", "level"), F.lit(1).alias("records")).dropna()
+        by_level = union_all([self.table, found]).groupBy("feature_no", "level")
+        counted = by_level.agg(F.sum("records").alias("records"), F.max("level_no").alias("level_no"))
+        placed = with_position(counted, ["feature_no", F.asc_nulls_last("level_no"), "level"], "level_no")
         sizes = F.count("*"), F.min("level_no"), F.sum("records"), F.sum(F.octet_length("level") + ROW_BYTES)
         measured = {row[0]: row[1:] for row in placed.groupBy("feature_no").agg(*sizes).collect()}
         counts, firsts, n_values, n_bytes = zip(*(measured.get(number, (0,) * 4) for number in range(len(features))))
         table = placed.withColumn("level_no", F.col("level_no") - F.lit(list(firsts))[F.col("feature_no")])
-        return cls(table, dict(zip(features, counts)), sum(n_values), sum(n_bytes))
+        return Levels(table, dict(zip(features, counts)), sum(n_values), sum(n_bytes))
+
+    def listed(self, since: "Levels | None" = None) -> DataFrame:
+        """The table by ``feature`` name, and whether each level ``is_new`` since an earlier state of it."""
+        feature_no = F.col("feature_no")
+        n_known = F.lit(list(since.counts.values()))[feature_no] if since else F.lit(0)
+        feature, is_new = text_array(self.counts)[feature_no], F.col("level_no") >= n_known
+        return self.table.select(feature.alias("feature"), "level", "level_no", "records", is_new.alias("is_new"))
 
     def look_up(self, records: DataFrame, name: str) -> DataFrame:
         """Add an array with each feature's ``level_no``, which is null for null and for an unknown level."""

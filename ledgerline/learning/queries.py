@@ -1,4 +1,4 @@
-"""Learning from the standard tables: patient records, stock bars, embeddings and trips."""
+"""Learning from the standard tables: patient records, stock bars, embeddings, card sales and trips."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from ledgerline.learning.clusters import quantise, usable_vectors
 from ledgerline.learning.features import Encoding
 from ledgerline.learning.halving import search_settings
 from ledgerline.learning.knapsack import best_selection
+from ledgerline.learning.levels import Levels
 from ledgerline.learning.models import Problem, Recipe
 from ledgerline.learning.running_clusters import RunningClusters
 from ledgerline.markets import stocks
@@ -36,6 +37,8 @@ NUMERIC_FEATURES = [
     "followup_days",
 ]
 FEATURES = TEXT_FEATURES + NUMERIC_FEATURES
+SALE_CATEGORIES = ["athlete", "card_set", "serial_no", "buyer_name", "seller_name"]
+TRIP_CATEGORIES = ["rider_id", "vehicle_id", "city", "status"]
 
 LEAST_SQUARES = Recipe("linear_regression", {"regParam": 0.0, "maxIter": 1000, "tol": 1e-14})
 FOREST = Recipe("random_forest", {"numTrees": 20, "maxDepth": 7, "featureSubsetStrategy": "0.5"})
@@ -70,6 +73,24 @@ def encode_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.withColumn("age_restored", encoding.restore("age", F.col("features")))
 
 
+def encode_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save an indicator for every card and party of the sales, load them again, and give each sale's ones."""
+    sales, folder = load_table(spark, data_dir, "card_trades"), f"{work_folder(spark, 'models')}/encoding"
+    Encoding.fit(sales, SALE_CATEGORIES).save(spark, folder)
+    encoding = Encoding.load(spark, folder)
+    return encoding.with_ones(sales, "ones").select("scrape_seq", F.lit(encoding.size).alias("indicators"), "ones")
+
+
+def extend_level_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the replica's riders, vehicles, cities and statuses, and add those of newer trips without renumbering."""
+    replica, folder = load_table(spark, data_dir, "trips_replica"), work_folder(spark, "models")
+    Levels.fit(replica, TRIP_CATEGORIES).save(f"{folder}/levels")
+    saved = Levels.load(spark, f"{folder}/levels")
+    extended = saved.extended(load_table(spark, data_dir, "trips").join(replica.select("id").distinct(), "id", "anti"))
+    extended.save(f"{folder}/extended_levels")
+    return extended.listed(since=saved)
+
+
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each patient record to training or, with a chance of one in five, to testing."""
     return sampling.with_split(_patients(spark, data_dir).select(KEY, OUTCOME), KEY)

@@ -34,6 +34,30 @@ def test_a_large_dictionary_is_shuffled_and_gives_the_same(table, monkeypatch, m
     assert "SortMergeJoin" in plan_of(joined, capsys) and [row[-1] for row in rows(joined)] == expected
 
 
+def test_new_levels_follow_the_known_ones_and_renumber_none(spark, table, tmp_path, many_partitions):
+    first = table("`a.b` string, empty int", ("m", None), ("x", None), ("x", None), (None, None))
+    Levels.fit(first, first.columns).save(str(tmp_path / "levels"))
+    saved = Levels.load(spark, str(tmp_path / "levels"))
+    extended = saved.extended(table(first.schema, ("z", 10), ("", 9), ("x", None)))
+    assert rows(extended.listed(since=saved)) == [
+        ("a.b", "", 2, 1, True),
+        ("a.b", "m", 0, 1, False),
+        ("a.b", "x", 1, 3, False),
+        ("a.b", "z", 3, 1, True),
+        ("empty", "10", 0, 1, True),
+        ("empty", "9", 1, 1, True),
+    ]
+    assert rows(extended.look_up(first, "found")) == rows(saved.look_up(first, "found"))
+    assert rows(extended.extended(first.limit(0)).listed()) == rows(extended.listed())
+
+
+def test_the_ones_are_those_of_the_written_out_vector(table):
+    records = table("a string, b string, x int", ("p", "u", 1), ("q", None, 2), ("r", "v", 3), (None, "w", 4))
+    encoding = Encoding.fit(records, records.columns)
+    for vector, ones in rows(encoding.with_ones(encoding.with_array(records, "vector"), "ones"), "vector", "ones"):
+        assert ones == [place for place, value in enumerate(vector[:-1]) if value]
+
+
 def test_the_job_gives_every_clinic_an_indicator(spark, data_dir, folder_of):
     patient = spark.read.parquet(f"{data_dir}/patient_records.parquet").limit(1).drop("record_id", "clinic")
     many = patient.withColumn("record_id", F.explode(F.sequence(F.lit(0), F.lit(10_099))))
