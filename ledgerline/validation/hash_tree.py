@@ -114,11 +114,24 @@ def range_start(key: Column, width: int = RANGE_KEYS) -> Column:
     return _first_key(_quotient(key, width), width)
 
 
+def drifted_parts(source: DataFrame, target: DataFrame, key: str, width: int = RANGE_KEYS) -> list[DataFrame]:
+    """Both tables cut to the ranges in which they differ. Each key that differs in anything keeps all its rows.
+
+    Keys that are no whole numbers, or not always filled, are hashed into ranges of about ``width`` rows. Such ranges
+    spare the shuffle as much, but cannot narrow the scans.
+    """
+    sides, place = with_common_types(source, target), named(key)
+    is_whole = isinstance(sides[0].schema[key].dataType, IntegralType)
+    if not (is_whole and union_all(sides).where(place.isNull()).isEmpty()):
+        place = F.pmod(F.xxhash64(place), F.lit(source.count() + 1))
+    placed = [side.withColumn("_place", place) for side in sides]
+    drift = Drift.between(*(HashTree.of(side, "_place", width) for side in placed))
+    return [drift.within(side, "_place").drop("_place") for side in placed]
+
+
 def differing_rows_by_hash(source: DataFrame, target: DataFrame, key: str, width: int = RANGE_KEYS) -> DataFrame:
     """The same as ``differing_rows``. It scans once more, and shuffles only the rows of ranges that differ."""
-    source, target = with_common_types(source, target)
-    drift = Drift.between(HashTree.of(source, key, width), HashTree.of(target, key, width))
-    return differing_rows(drift.within(source, key), drift.within(target, key), key)
+    return differing_rows(*drifted_parts(source, target, key, width), key)
 
 
 def _unequal(both: DataFrame) -> DataFrame:

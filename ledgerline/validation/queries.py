@@ -68,6 +68,16 @@ def compare_rows_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_tree.differing_rows_by_hash(*_trips_and_replica(spark, data_dir), "id")
 
 
+def compare_column_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that only one system has in that position, joining only the tables whose hashes differ."""
+    catalog = load_table(spark, data_dir, "column_catalog")
+    source, warehouse = (
+        catalog.where(F.col("system_name") == system).select("tbl_name", "col_name", "ordinal_position")
+        for system in ("source", "warehouse")
+    )
+    return hash_tree.differing_rows_by_hash(source, warehouse, "tbl_name")
+
+
 def compare_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that only the source or only the replica has. It reads one column, so it is the cheap check."""
     source, replica = _trips_and_replica(spark, data_dir)

@@ -3,8 +3,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.replication import repair
 from ledgerline.replication.repair import SourceMoved, repair_ranges
-from ledgerline.validation.compare import differing_rows
-from ledgerline.validation.hash_tree import LARGEST_KEY, SMALLEST_KEY, Drift, HashTree, differing_rows_by_hash
+from ledgerline.validation.compare import differing_cells, differing_rows
+from ledgerline.validation.hash_tree import (
+    LARGEST_KEY,
+    SMALLEST_KEY,
+    Drift,
+    HashTree,
+    differing_rows_by_hash,
+    drifted_parts,
+)
 from tests.support import Stopped, plan_of, rows, stop_at_commit
 
 COLUMNS = "id long, a string, b string"
@@ -37,6 +44,16 @@ def test_the_rows_are_those_of_the_plain_comparison(table):
     assert rows(differing_rows_by_hash(table("id int", 1, 2), table("id long", 2, 1), "id")) == []
 
 
+@pytest.mark.parametrize("key", ["concat('key ', id)", "nullif(id, 5017)", "date_from_unix_date(int(id))", "id"])
+def test_any_key_narrows_a_comparison_and_hides_nothing(spark, key):
+    source = spark.range(20_000).selectExpr(f"{key} AS key", "id * 3 AS value")
+    target = spark.range(1, 20_000).selectExpr(f"{key} AS key", "id * 3 + int(id % 5000 = 17) AS value")
+    parts = drifted_parts(source, target, "key", width=10)
+    assert parts[0].count() < 120
+    for compare in (differing_rows, differing_cells):
+        assert rows(compare(*parts, "key")) == rows(compare(source, target, "key")) != []
+
+
 def test_trees_of_different_heights_can_be_compared(spark):
     tall, empty = (HashTree.of(spark.range(size), "id", width=1) for size in (1000, 0))
     assert rows(Drift.between(tall, empty).ranges()) == [(key, 1, 0) for key in range(1000)]
