@@ -19,6 +19,7 @@ from ledgerline.ingest.mixed_files import MixedFileLoad
 from ledgerline.jobs import ready_jobs
 from ledgerline.learning.clusters import CLUSTERS, usable_vectors
 from ledgerline.learning.halving import search_settings
+from ledgerline.learning.levels import Levels
 from ledgerline.learning.running_clusters import RunningClusters
 from ledgerline.operators.cleaning import stamp
 from ledgerline.operators.schemas import with_plain_names
@@ -43,11 +44,11 @@ from ledgerline.streaming.topics import folder_stream
 from ledgerline.streaming.updates import UpdateFeed
 from ledgerline.text.exports import export_model_entities, export_model_sentiment
 from ledgerline.validation import compare, counts, gates, table_tests
-from ledgerline.validation.hash_tree import differing_rows_by_hash
+from ledgerline.validation.hash_tree import drifted_parts
 from ledgerline.validation.stored_gates import run_stored_gates
 
 ANNOTATORS = {"entities": export_model_entities, "sentiment": export_model_sentiment}
-COMPARERS = {"cells": compare.differing_cells, "rows": compare.differing_rows, "hashes": differing_rows_by_hash}
+COMPARERS = {"cells": compare.differing_cells, "rows": compare.differing_rows}
 
 
 class Report(NamedTuple):
@@ -185,6 +186,15 @@ class Commands:
         outcomes = provision(database, {name: origin.read(name) for name in origin.table_names()})
         return Report(database.describe(), all(outcome.passed for outcome in outcomes))
 
+    def levels(self, table: str, folder: str, features: list[str], extend: str | None) -> Report:
+        """Number the levels of some features, or add a table's to saved ones, and save them in a new folder."""
+        if bool(features) == bool(extend):
+            raise ValueError("give either --features or --extend")
+        earlier = Levels.load(self.spark, extend) if extend else None
+        dictionary = earlier.extended(self._table(table)) if earlier else Levels.fit(self._table(table), features)
+        dictionary.save(folder)
+        return Report(dictionary.listed(since=earlier))
+
     def search(self, table: str, label: str, grid_file: str, folder: str, key: str, ignore: list[str]) -> Report:
         """Search the classifier settings of a file (kind: parameter: values), and save the winner in a new folder."""
         records = self._table(table).where(named(label).isin(0, 1))
@@ -199,13 +209,13 @@ class Commands:
         running.take_in(usable_vectors(self._table(table), key, column), batch_no)
         return Report(running.losses())
 
-    def compare(self, table: str, copy: str, key: str, by: str, ignore: list[str]) -> Report:
+    def compare(self, table: str, copy: str, key: str, by: str, hashes: bool, ignore: list[str]) -> Report:
         """List how a copy differs from a table."""
         pair = [self._table(name).drop(*ignore) for name in (table, copy)]
         if by == "window":
             found = compare.key_verdicts(*compare.sample_window(*pair, key), key).where(F.col("verdict") != "equal")
         else:
-            found = COMPARERS[by](*pair, key)
+            found = COMPARERS[by](*(drifted_parts(*pair, key) if hashes else pair), key)
         differences = materialise(found)
         return Report(differences, differences.isEmpty())
 
@@ -283,7 +293,7 @@ def _now() -> datetime:
 
 TABLE = {"metavar": "SYSTEM.TABLE"}
 KEY = {"default": "id", "help": "the key column (default: id)"}
-IGNORE = {"nargs": "*", "default": [], "metavar": "COLUMN"}
+NAMES = {"nargs": "*", "default": [], "metavar": "COLUMN"}
 COLUMNS = {"required": True, "help": "names and types, as in 'id bigint, note string'"}
 OPTIONS = {
     "run": {"job": {}, "--data": {"required": True, "help": "the folder that holds <table>.parquet"}},
@@ -302,11 +312,12 @@ OPTIONS = {
     "load_json": {"file": {}, "target": {}, "--columns": COLUMNS},
     "drop_box": {"folder": {}},
     "offer": {"table": TABLE, "target": {}, "tests_file": {}, "--delivery": {"required": True, "help": "its name"}},
-    "repair": {"table": TABLE, "target": {}, "--key": KEY, "--ignore": IGNORE},
+    "repair": {"table": TABLE, "target": {}, "--key": KEY, "--ignore": NAMES},
     "poll": {"table": TABLE, "target": {}, "--stamp": {"default": "updated_at"}, "--key": KEY},
     "traffic": {"feed": {}, "target": {}, "--delay-hours": {"type": float, "default": 24}},
     "provision": {"source": {}, "catalog": {}},
-    "search": {"table": TABLE, "label": {}, "grid_file": {}, "folder": {}, "--key": KEY, "--ignore": IGNORE},
+    "levels": {"table": TABLE, "folder": {}, "--features": NAMES, "--extend": {"metavar": "FOLDER"}},
+    "search": {"table": TABLE, "label": {}, "grid_file": {}, "folder": {}, "--key": KEY, "--ignore": NAMES},
     "cluster": {
         "table": TABLE,
         "column": {},
@@ -320,7 +331,8 @@ OPTIONS = {
         "copy": TABLE,
         "--key": KEY,
         "--by": {"choices": [*COMPARERS, "window"], "default": "rows"},
-        "--ignore": IGNORE,
+        "--hashes": {"action": "store_true", "help": "join only the key ranges whose hashes differ"},
+        "--ignore": NAMES,
     },
     "reconcile": {"source": {}, "target": {}},
     "gates": {"system": {}, "gates_file": {}},

@@ -75,11 +75,19 @@ def test_a_gated_copy_drifts_and_is_repaired(command, warehouse, tmp_path):
     (tmp_path / "box" / "more.yaml").write_text("{file: more.csv, table_name: copy}")
     (tmp_path / "box" / "more.csv").write_text("900,stray")
     assert command("drop-box", str(tmp_path / "box")) == 0
-    assert command("compare", "source.trips", "warehouse.copy", "--by", "hashes") == 1
+    assert command("compare", "source.trips", "warehouse.copy", "--hashes") == 1
     assert command("repair", "source.trips", "copy") == 0
     assert values(warehouse.read("copy"), "id") == [0, 1, 2, 3, 4]
 
 
+def test_saved_levels_are_extended(spark, command, folder_of, tmp_path):
+    folder_of(later=spark.range(4, 7))
+    first, second, listed = (str(tmp_path / name) for name in ("first", "second", "listed"))
+    assert command("levels", "source.trips", first, "--features", "id") == 0
+    assert command("levels", "source.later", second, "--extend", first, "--output", listed) == 0
+    assert values(spark.read.parquet(listed).where("is_new"), "level") == ["5", "6"]
+
+
 def test_files_are_loaded_in_three_ways(command, warehouse, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text('[{"speed": 7}]')
