@@ -40,7 +40,13 @@ def three_classes(spark):
     return spark.range(300, numPartitions=2).withColumns({"size": size, "twice": size * 2, "label": label})
 
 
-def test_the_selected_classifier_holds_up(spark, data_dir, patients):
+@pytest.fixture
+def compiled_only(setting):
+    """Generated code that does not compile fails the job, instead of being interpreted."""
+    setting("spark.sql.codegen.fallback", "false")
+
+
+def test_the_selected_classifier_holds_up(spark, data_dir, patients, compiled_only):
     result = queries.automl_classify(spark, data_dir).toPandas()
     test = holdout(result)
     assert len(result) == patients.death_event.count()
@@ -49,7 +55,7 @@ def test_the_selected_classifier_holds_up(spark, data_dir, patients):
     assert result.holdout_f1[0] >= 0.6
 
 
-def test_the_selected_regressor_holds_up(spark, data_dir, patients):
+def test_the_selected_regressor_holds_up(spark, data_dir, patients, compiled_only):
     result = queries.automl_regress(spark, data_dir).toPandas()
     test = holdout(result)
     assert (len(result), result.model_name.nunique()) == (patients.care_cost.count(), 1)
@@ -74,7 +80,7 @@ def test_one_of_two_equal_flags_is_dropped(spark):
     assert values(winner.problem.encoding.names(), "name") == ["flag=1"]
 
 
-def test_the_winner_of_the_folds_is_bagged(spark, data_dir, patients):
+def test_the_winner_of_the_folds_is_bagged(spark, data_dir, patients, compiled_only):
     result = queries.tune_and_bag_classifier(spark, data_dir).toPandas()
     test, train = holdout(result), result[result.split == "train"]
     assert len(result) == patients.death_event.count() and test.fold_no.isna().all() and test.fold_scores.isna().all()
