@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays, burrows_wheeler
@@ -31,7 +31,7 @@ from ledgerline.session import broadcast_if_small, stored, task_count
 MAX_LENGTH = 1000
 MAX_SEGMENT_WINDOWS = 256
 SHARD_BYTES = 1 << 17
-# A passage joins the segments whose leaders start within so many bytes, and shares a shard with so many others.
+# A passage joins the segments whose leaders start within so many bytes, and shares a shard with about so many others.
 PASSAGE_BYTES = 1024
 FOLLOWERS_PER_SHARD = 32
 # Windows are anchored in strides, so that a position fits into the low bits of a hash.
@@ -156,13 +156,16 @@ def _link_followers(segments: DataFrame) -> DataFrame:
 def _passages(followers: DataFrame) -> DataFrame:
     """Spans that cover the followers, each under the same new ``anchor`` as a span that covers its leaders.
 
-    A leader's followers all come from one batch, which bounds the rows that are numbered together.
+    The followers of a much-copied passage are dealt to its shards by hash, so they never meet in one task.
     """
     source = ["leader_id", "stretch"]
     placed = followers.selectExpr("*", f"leader_start div {PASSAGE_BYTES} AS stretch", "start - leader_start AS shift")
-    joined = placed.groupBy(*source, "doc_id", "shift").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    number = F.row_number().over(Window.partitionBy(*source).orderBy("doc_id", "shift"))
-    later = joined.withColumn("anchor", F.xxhash64(*source, F.ceil(number / FOLLOWERS_PER_SHARD)))
+    neighbours = placed.groupBy(*source, "doc_id", "shift")
+    joined = stored(neighbours.agg(F.min("start").alias("start"), F.max("end").alias("end")), "passages")
+    needs = joined.groupBy(*source).agg(F.ceil(F.count("*") / FOLLOWERS_PER_SHARD).alias("shards"))
+    much_copied = broadcast_if_small(stored(needs.where("shards > 1"), "much-copied"))
+    shard = F.pmod(F.xxhash64("doc_id", "shift"), "shards")
+    later = joined.join(much_copied, source, "left").withColumn("anchor", F.xxhash64(*source, shard))
     earlier = later.groupBy("anchor", F.col("leader_id").alias("doc_id")).agg(
         F.expr("min(start - shift) AS start"), F.expr("max(end - shift) AS end")
     )

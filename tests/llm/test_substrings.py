@@ -50,6 +50,14 @@ def test_without_interval_expansion_only_whole_copies_go(corpus, monkeypatch):
     assert rows(found, "doc_id", "spans") == [(1, []), (2, [(0, len(text.encode()))]), (3, [])]
 
 
+def test_a_much_copied_passage_is_shared_by_many_shards(corpus, monkeypatch):
+    dealt, deal = [], substrings._passages
+    monkeypatch.setattr(substrings, "_passages", lambda followers: dealt.append(deal(followers)) or dealt[-1])
+    docs = numbered([f"{prose(seed, 5)} {prose(0, 60)} {seed}" for seed in range(1, 700)])
+    assert_same_rows(remove_repeats(corpus(docs)), window_by_window(docs, 100))
+    assert max(rows(dealt[0].groupBy("anchor").count(), "count"))[0] < 3 * substrings.FOLLOWERS_PER_SHARD
+
+
 def test_repeated_and_missing_ids(corpus, nothing_broadcast):
     docs = [(2, "abcd"), (2, "abcd"), (None, "wxyz"), (3, None), (3, "wxyzabc")]
     assert_same_rows(remove_repeats(corpus(docs), 3), [(2, 4, [], b"abcd"), (3, 7, [(4, 7)], b"wxyz")])
