@@ -34,7 +34,8 @@ def short_lists(members: DataFrame, similarity: Similarity) -> DataFrame:
     """
     tokens = _tokens(members, similarity)
     start = {"list": F.lit(0).cast("long"), "next": F.lit(0), "passed": F.lit(0).cast("long")}
-    entries = tokens.drop("tokens").withColumns(start)
+    # Stored, or Spark would fold the constant key away and join without one.
+    entries = stored(tokens.drop("tokens").withColumns(start), "entries")
     lists, settled = stored(_measured(entries.withColumn("parent", F.col("list"))), "lists"), []
     while True:
         is_long = F.col("pairs") > 2 * PAIRS_PER_ENTRY * F.col("entries")
