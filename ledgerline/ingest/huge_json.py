@@ -1,18 +1,20 @@
-"""One file of JSON arrays, appended back to back, that is too large for one task.
+"""Files of JSON arrays, also appended back to back, that are too large for one task.
 
-Spark's text reader splits the file at opening braces. A task cannot know whether its split starts inside a string, nor
+Spark's text reader splits a file at opening braces. A task cannot know whether its split starts inside a string, nor
 how deep, so it sums up its text for both cases. Those summaries, one per split, are chained from the start of the file.
 That tells each block of text its true state and its first record number, and it can be cut into records where it lies.
 Only the records that cross the border of a block are shuffled.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -25,9 +27,10 @@ from ledgerline.sources.warehouse import Warehouse
 
 # No text is nested as deeply as this.
 NO_START = 1 << 60
+SPLIT = "file_no bigint, split bigint"
 # Before and after each block, the stretch since its split began: as read from outside a string, and from inside one.
-BLOCKS = "split bigint, block_no int, text binary, before array<array<bigint>>, after array<array<bigint>>"
-FRAGMENTS = "record_no bigint, text binary, is_whole boolean, split bigint, block_no int"
+BLOCKS = f"{SPLIT}, block_no int, text binary, before array<array<bigint>>, after array<array<bigint>>"
+FRAGMENTS = f"record_no bigint, text binary, is_whole boolean, {SPLIT}, block_no int"
 
 
 class Stretch(NamedTuple):
@@ -72,33 +75,62 @@ class _Marks(NamedTuple):
         return Stretch(self.in_string, int(self.depths[-1:].sum()), outermost, int((starts == outermost).sum()))
 
 
+class SplitArrays(NamedTuple):
+    """``file_no``, ``record_no`` and ``text`` of all ``elements``, and the ``broken`` files, which give none."""
+
+    elements: DataFrame
+    broken: set[int]
+
+
+def split_arrays(spark: SparkSession, paths: Sequence[str], file_no: Column, appended: bool) -> SplitArrays:
+    """Cut any number of files into the elements of their arrays, in the same few jobs.
+
+    ``file_no`` makes a different number of each file's ``_metadata``. A file is broken if it is cut off or is no array.
+    In files of ``appended`` arrays every ``][`` reads as a comma. In others no text is changed, and a further array
+    begins with an element that is not valid JSON.
+    """
+    origin = file_no.cast("bigint").alias("file_no"), F.col("_metadata.file_block_start").alias("split")
+    pieces = spark.read.text(list(paths), lineSep="{").select(*origin, F.col("value").cast("binary"))
+    blocks = stored(pieces.mapInArrow(partial(_blocks, appended=appended), BLOCKS), "json-blocks")
+
+    reached, origins = defaultdict(Stretch), []
+    for file, split, whole in sorted(blocks.groupBy("file_no", "split").agg(F.max_by("after", "block_no")).collect()):
+        origins.append((file, split, reached[file]))
+        reached[file] = reached[file].then(Stretch(*whole[reached[file].in_string]))
+    broken = {file for file, end in reached.items() if end.in_string or end.depth or end.outermost < 1}
+
+    sound = literal_table(spark, (row for row in origins if row[0] not in broken), f"{SPLIT}, origin array<bigint>")
+    placed = blocks.drop("after").join(broadcast_if_small(sound), ["file_no", "split"])
+    fragments = placed.mapInArrow(partial(_fragments, appended=appended), FRAGMENTS)
+    record, text = ["file_no", "record_no"], F.col("text").cast("string").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "block_no", text)))
+    rejoined = fragments.where("NOT is_whole").groupBy(*record).agg(F.array_join(in_order["text"], ""))
+    elements = fragments.where("is_whole").select(*record, text).union(rejoined)
+    # Number 0 is whatever precedes the first bracket, and an empty array has one blank element.
+    return SplitArrays(elements.where(F.col("text").rlike(r"\S")), broken)
+
+
 def read_elements(spark: SparkSession, path: str) -> DataFrame:
     """``record_no``, from 1 in file order, and ``text`` of every element of the file's arrays.
 
     As in all JSON loads here, every ``][`` reads as a comma, also inside a string. Arrays may also be parted by white
     space. An empty file has no elements, and one that is cut off is refused with a ``ValueError``.
     """
-    lines = spark.read.text(path, lineSep="{")
-    if len(lines.inputFiles()) > 1:
+    if len(spark.read.text(path).inputFiles()) > 1:
         raise ValueError(f"{path} is not a single file")
-    pieces = lines.select(F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
-    blocks = stored(pieces.mapInArrow(_blocks, BLOCKS), "json-blocks")
-
-    reached, origins = Stretch(), []
-    for split, whole in sorted(blocks.groupBy("split").agg(F.max_by("after", "block_no")).collect()):
-        origins.append((split, reached))
-        reached = reached.then(Stretch(*whole[reached.in_string]))
-    if reached.in_string or reached.depth or reached.outermost < 1:
+    elements, broken = split_arrays(spark, [path], F.lit(0), appended=True)
+    if broken:
         raise ValueError(f"{path} is cut off, or is not made of JSON arrays")
+    return elements.drop("file_no")
 
-    placed = blocks.join(broadcast_if_small(literal_table(spark, origins, "split long, origin array<long>")), "split")
-    fragments = placed.drop("after").mapInArrow(_fragments, FRAGMENTS)
-    text = F.col("text").cast("string").alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "block_no", text)))
-    rejoined = fragments.where("NOT is_whole").groupBy("record_no").agg(F.array_join(in_order["text"], ""))
-    elements = fragments.where("is_whole").select("record_no", text).union(rejoined)
-    # Number 0 is whatever precedes the first bracket, and an empty array has one blank element.
-    return elements.where(F.col("text").rlike(r"\S"))
+
+def with_record(elements: DataFrame, columns: StructType) -> DataFrame:
+    """Add each element's ``text`` as a ``row``, which is null unless it is an object whose values fit the columns."""
+    # As a member of an object, an element is also refused for anything that follows its first value.
+    wrapped = F.concat(F.lit('{"row":'), F.make_valid_utf8("text"), F.lit("}"))
+    schema = StructType().add("row", columns).add("fault", StringType())
+    parsed = F.from_json(wrapped, schema, ANY_LENGTH | {"columnNameOfCorruptRecord": "fault"})
+    return with_computed(elements, "row", parsed).withColumn("row", F.when(F.isnull("row.fault"), F.col("row.row")))
 
 
 def load_huge_file(warehouse: Warehouse, table: str, path: str, columns: StructType | str) -> None:
@@ -108,19 +140,13 @@ def load_huge_file(warehouse: Warehouse, table: str, path: str, columns: StructT
     """
     spark, full_path = warehouse.spark, files.qualified(warehouse.spark, path)
     declared = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    # As a member of an object, an element is also refused for anything that follows its first value.
-    wrapped = F.concat(F.lit('{"row":'), F.make_valid_utf8("text"), F.lit("}"))
-    schema = StructType().add("row", declared).add("fault", StringType())
-    parsed = F.from_json(wrapped, schema, ANY_LENGTH | {"columnNameOfCorruptRecord": "fault"})
-    fits = F.isnull("parsed.fault") & F.isnotnull("parsed.row")
     with warehouse.transaction() as change:
         ledger = f"{table}_ledger"
         if change.has(ledger) and not change.read(ledger).where(F.col("file_path") == full_path).isEmpty():
             return
-        judged = with_computed(read_elements(spark, path), "parsed", parsed).select(
-            "record_no", F.when(fits, F.col("parsed.row")).alias("row"), F.when(~fits, F.col("text")).alias("rejected")
-        )
-        records = stored(judged, "json-records")
+        judged = with_record(read_elements(spark, path), declared)
+        rejected = F.when(F.isnull("row"), F.col("text")).alias("rejected")
+        records = stored(judged.select("record_no", "row", rejected), "json-records")
         origin = F.lit(full_path).alias("file_path")
         change.append_each(
             {
@@ -131,22 +157,27 @@ def load_huge_file(warehouse: Warehouse, table: str, path: str, columns: StructT
         )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], appended: bool) -> Iterator[pa.RecordBatch]:
     """Put the pieces of each split together again, one batch at a time."""
     current = None
-    for batch in batches:
-        for split in pc.unique(batch["split"]).to_pylist():
-            if split != current:
-                current, block_no, before = split, 0, [Stretch(0), Stretch(1)]
-            pieces = batch["value"].filter(pc.equal(batch["split"], split)).to_pylist()
-            text = b"{".join([b"", *pieces] if split or block_no else pieces).replace(b"][", b",")
+    for batch in filter(len, batches):
+        origins = np.column_stack([batch["file_no"].to_numpy(), batch["split"].to_numpy()])
+        changes = np.flatnonzero((origins[1:] != origins[:-1]).any(axis=1)) + 1
+        for low, high in pairwise([0, *changes, len(batch)]):
+            file_no, split = origins[low].tolist()
+            if (file_no, split) != current:
+                current, block_no, before = (file_no, split), 0, [Stretch(0), Stretch(1)]
+            pieces = batch["value"][low:high].to_pylist()
+            text = b"{".join([b"", *pieces] if split or block_no else pieces)
+            if appended:
+                text = text.replace(b"][", b",")
             after = [stretch.then(_Marks.of(text, stretch.in_string).stretch()) for stretch in before]
-            number = pa.array([block_no], pa.int32())
-            yield pa.record_batch(dict(split=[split], block_no=number, text=[text], before=[before], after=[after]))
+            place = dict(file_no=[file_no], split=[split], block_no=pa.array([block_no], pa.int32()))
+            yield pa.record_batch(dict(place, text=[text], before=[before], after=[after]))
             block_no, before = block_no + 1, after
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragments(batches: Iterator[pa.RecordBatch], appended: bool) -> Iterator[pa.RecordBatch]:
     """Cut blocks where elements start. The first and the last fragment of each may be only part of an element."""
     for block in (block for batch in batches for block in batch.to_pylist()):
         origin = Stretch(*block["origin"])
@@ -154,14 +185,18 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = _Marks.of(block["text"], start.in_string)
         is_outer = start.depth + marks.depths + marks.closes == 1
         text = np.frombuffer(block["text"], np.uint8).copy()
-        text[marks.places[is_outer]] = ord(" ")
-        cuts = np.concatenate(([0], marks.places[is_outer & ~marks.closes], [len(text)])).astype(np.int32)
+        starts = marks.places[is_outer & ~marks.closes]
+        later = starts if start.starts else starts[1:]
+        kept = [] if appended else later[text[later] == ord("[")]
+        text[np.setdiff1d(marks.places[is_outer], kept, assume_unique=True)] = ord(" ")
+        cuts = np.concatenate(([0], starts, [len(text)])).astype(np.int32)
         places = np.arange(len(cuts) - 1)
         yield pa.record_batch(
             {
                 "record_no": start.starts + places,
                 "text": pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(cuts), pa.py_buffer(text)]),
                 "is_whole": (places > 0) & (places < places[-1]),
+                "file_no": np.full(len(places), block["file_no"]),
                 "split": np.full(len(places), block["split"]),
                 "block_no": np.full(len(places), block["block_no"], np.int32),
             }

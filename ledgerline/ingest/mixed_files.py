@@ -1,9 +1,12 @@
 """Load a folder of Parquet, ORC, JSON and CSV files, plain or gzipped, by what they hold and not by their names."""
 
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from functools import partial
+from itertools import chain, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -15,10 +18,10 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from ledgerline.functions.documents import ANY_LENGTH, elements
 from ledgerline.functions.names import distinct_names, named
-from ledgerline.functions.values import all_of, any_of
+from ledgerline.functions.values import any_of
 from ledgerline.ingest import signatures
+from ledgerline.ingest.huge_json import split_arrays, with_record
 from ledgerline.operators.reshape import with_computed, with_document
-from ledgerline.operators.schemas import union_all
 from ledgerline.session import concurrently, stored, task_count, work_folder
 from ledgerline.sources import files
 from ledgerline.sources.delimited import DelimitedFormat
@@ -29,19 +32,28 @@ from ledgerline.sources.warehouse import Transaction, Warehouse
 # The column that says where each row came from.
 ORIGIN = "file-path"
 FILES_PER_WAVE = 10_000
-LAYOUTS_PER_WRITE = 32
 LEDGER = "file_path string, file_format string, gzipped boolean"
 EXCEPTIONS = f"{LEDGER}, reason string"
 # The conditions by which Spark blames a file, and not the cluster.
 FILE_FAULTS = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
 
 
+class _Staged(NamedTuple):
+    """The ``table`` into which some files were read, if they could be, and the reason for each that is ``refused``."""
+
+    table: str | None
+    refused: dict[str, str]
+
+
 class MixedFileLoad:
     """Loads each file once into ``table``, whole or not at all. ``<table>_ledger`` says what each one was.
 
     Columns are matched by name in any case: those that a file lacks are null, and others than the declared ones are
     left out. A file that cannot be loaded goes to ``<table>_exceptions`` and is tried again by the next run. Its reason
     is ``empty_file``, ``unknown_format``, ``damaged_file``, ``wrong_columns`` or ``bad_record``.
+
+    Files are judged while their rows are written aside. If all of a layout are sound, the commit adds what was written
+    to the table as it is, so each is parsed and written once.
     """
 
     def __init__(self, warehouse: Warehouse, table: str, columns: StructType | str):
@@ -79,34 +91,43 @@ class MixedFileLoad:
         return stored(inspected.select("file_path", "finding.*"), "findings")
 
     def _load_wave(self, change: Transaction, wave: Sequence[Row]) -> None:
-        faults = concurrently(self.spark, self._faults, _by_layout(wave))
-        reasons = {path: reason for found in faults for path, reason in found.items()}
-        sound = [file for file in wave if file.file_path not in reasons]
-        groups = _by_layout(sound)
-        while some := list(islice(groups, LAYOUTS_PER_WRITE)):
-            change.append(self.table, union_all(self._rows(group).drop("_unfit") for group in some))
+        reasons = {}
+        for stage, refused in chain(*concurrently(self.spark, partial(self._stage, change), _by_layout(wave))):
+            reasons |= refused
+            if stage and refused:
+                unwanted = F.broadcast(literal_table(self.spark, zip(refused), f"`{ORIGIN}` string"))
+                change.append(self.table, change.read(stage).join(unwanted, ORIGIN, "left_anti"))
+            elif stage:
+                change.append_table(self.table, stage)
+            change.tables.pop(stage, None)
         outcomes = [(file.file_path, file.file_format, file.gzipped, reasons.get(file.file_path)) for file in wave]
         listed = literal_table(self.spark, outcomes, EXCEPTIONS).coalesce(1)
         loaded, refused = listed.where("reason IS NULL").drop("reason"), listed.dropna(subset="reason")
         change.append_each({self.ledger: loaded, self.exceptions: refused})
 
-    def _faults(self, group: Sequence[Row]) -> dict[str, str]:
-        """Read files through without writing. If one stops the reader, halve the group until it is found."""
-        unfit, observation = F.collect_set(F.when(F.col("_unfit"), named(ORIGIN))), Observation()
+    def _stage(self, change: Transaction, group: Sequence[Row]) -> list[_Staged]:
+        """Write the rows of some files aside. If one stops the reader, halve the group until it is found."""
+        stage, observation = f"{self.table}.{uuid.uuid4().hex}", Observation()
+        verdicts = F.collect_set(F.struct(named(ORIGIN), "_unfit")).alias("verdicts")
         try:
-            self._rows(group).observe(observation, unfit.alias("unfit")).write.format("noop").mode("append").save()
+            change.replace(stage, self._rows(group).observe(observation, verdicts).drop("_unfit"))
         except (Py4JJavaError, PySparkException) as error:
+            change.tables.pop(stage, None)
             if any(fault in str(error) for fault in FILE_FAULTS):
                 if len(group) == 1:
-                    return {group[0].file_path: "damaged_file"}
-                return self._faults(group[::2]) | self._faults(group[1::2])
+                    return [_Staged(None, {group[0].file_path: "damaged_file"})]
+                return self._stage(change, group[::2]) + self._stage(change, group[1::2])
             if isinstance(error, AnalysisException):
-                return {file.file_path: "wrong_columns" for file in group}
+                return [_Staged(None, {file.file_path: "wrong_columns" for file in group})]
             raise
-        return dict.fromkeys(observation.get["unfit"], "bad_record")
+        seen = set(map(tuple, observation.get["verdicts"]))
+        return [_Staged(stage, {path: "bad_record" for path, unfit in seen if unfit or (path, False) not in seen})]
 
     def _rows(self, group: Sequence[Row]) -> DataFrame:
-        """The declared columns and the origin of each record of files with one layout, and whether it is ``_unfit``."""
+        """The declared columns and the origin of each record of files with one layout, and whether it is ``_unfit``.
+
+        That is null for a JSON object without any declared value, which loads only if another in its file has one.
+        """
         paths, file_format, layout = [file.readable_path for file in group], group[0].file_format, group[0].layout
         if file_format == "json":
             rows = self._json_rows(paths, layout)
@@ -136,14 +157,25 @@ class MixedFileLoad:
         options = ANY_LENGTH | {"columnNameOfCorruptRecord": "_unfit"}
         if layout == signatures.JSON_LINES:
             rows = self.spark.read.options(**options).json(paths, schema).select("*", _own_path())
+        elif layout == signatures.JSON_LARGE_ARRAY:
+            rows = self._large_array_rows(paths)
         else:
             texts = self.spark.read.text(paths, wholetext=True).select("value", _own_path())
             listed = F.explode(F.coalesce(elements(F.col("document")), F.array("document")))
             records = with_document(texts, F.ltrim("value", F.lit("\ufeff"))).select("_path", listed.alias("record"))
             parsed = with_computed(records, "row", F.from_json(F.to_json("record"), schema, options))
             rows = parsed.select("row.*", "_path")
-        is_foreign = all_of(named(name).isNull() for name in self.columns.names)
-        return rows.withColumn("_unfit", F.isnotnull("_unfit") | is_foreign)
+        has_value = any_of(named(name).isNotNull() for name in self.columns.names)
+        return rows.withColumn("_unfit", F.when(F.isnotnull("_unfit"), True).when(has_value, False))
+
+    def _large_array_rows(self, paths: list[str]) -> DataFrame:
+        """A file that is cut off has one record, which is unfit."""
+        found, broken = split_arrays(self.spark, paths, F.xxhash64(_own_path()), appended=False)
+        cut_off = literal_table(self.spark, zip(broken), "file_no bigint")
+        records = with_record(found.unionByName(cut_off, allowMissingColumns=True), self.columns)
+        numbered = literal_table(self.spark, zip(paths), "_path string").withColumn("file_no", F.xxhash64("_path"))
+        fault = F.when(F.isnull("row"), True).alias("_unfit")
+        return records.join(F.broadcast(numbered), "file_no").select("row.*", fault, "_path")
 
 
 def _by_layout(wave: Sequence[Row]) -> Iterator[list[Row]]:

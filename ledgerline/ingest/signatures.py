@@ -22,13 +22,15 @@ HEAD_BYTES = 1 << 18
 # Spark picks a codec by these suffixes, reads these characters as a pattern, and passes over these names.
 CODEC_SUFFIX = re.compile(r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\Z", re.IGNORECASE)
 UNUSABLE_PATH = re.compile(r"[][{}*?\\]|/[._][^/]*\Z|:[^/]*\Z|\._COPYING_\Z")
-JSON_LINES, JSON_DOCUMENT = "lines", "document"
+JSON_LINES, JSON_DOCUMENT, JSON_LARGE_ARRAY = "lines", "document", "large array"
+# A JSON array of more than this is read in splits, and not by one task.
+WHOLE_ARRAY_BYTES = 1 << 24
 
 
 class Finding(NamedTuple):
     """Files with the same format and ``layout`` can be read together, each from its ``readable_path``.
 
-    The layout is a schema, a delimiter with a line end and a header, or one of the two forms of JSON.
+    The layout is a schema, a delimiter with a line end and a header, or one of the forms of JSON.
     """
 
     file_format: str | None = None
@@ -44,7 +46,8 @@ FINDING = "struct<file_format: string, gzipped: boolean, layout: string, readabl
 def inspect(path: str, columns: Collection[str], scratch: str) -> Finding:
     """Look into a file that should have some of the lower-case ``columns``.
 
-    If its name would mislead Spark's readers, it is unpacked or copied into the folder ``scratch``.
+    If its name would mislead Spark's readers, or it is packed and may have to be split, a plain copy of it is put
+    into the folder ``scratch``.
     """
     found = Finding()
     try:
@@ -59,11 +62,13 @@ def inspect(path: str, columns: Collection[str], scratch: str) -> Finding:
         found = found._replace(file_format=file_format)
         if file_format is None:
             return found._replace(reason="unknown_format")
-        if layout is None:
+        if layout in (None, JSON_LARGE_ARRAY):
             fits_its_name = not found.gzipped
         else:
             fits_its_name = path.endswith(".gz") if found.gzipped else not CODEC_SUFFIX.search(path)
         readable = path if fits_its_name and not UNUSABLE_PATH.search(path) else _plain_copy(path, compression, scratch)
+        if layout == JSON_LARGE_ARRAY and _size(readable) <= WHOLE_ARRAY_BYTES:
+            layout = JSON_DOCUMENT
         return found._replace(layout=layout or _footer_schema(readable, file_format), readable_path=readable)
     except (OSError, pa.ArrowException):
         return found._replace(reason="damaged_file")
@@ -74,8 +79,15 @@ def _head(path: str, compression: str | None = None) -> bytes:
         return stream.read(HEAD_BYTES)
 
 
+def _size(path: str) -> int:
+    system, location = files.arrow_location(path)
+    return system.get_file_info(location).size
+
+
 def _text_layout(head: bytes, columns: Collection[str]) -> tuple[str | None, str | None]:
     text = head.decode("utf-8-sig", "replace")
+    if text.lstrip().startswith("[") and len(head) == HEAD_BYTES:
+        return "json", JSON_LARGE_ARRAY
     if text.lstrip().startswith(("[", "{")):
         first_line, line_end, _ = text.lstrip().partition("\n")
         is_lines = first_line.startswith("{") and (first_line.rstrip().endswith("}") or not line_end)

@@ -1,5 +1,6 @@
 import gzip
 import io
+import json
 import random
 
 import pyarrow as pa
@@ -7,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow import orc
 
-from ledgerline.ingest import mixed_files
+from ledgerline.ingest import mixed_files, signatures
 from ledgerline.ingest.mixed_files import MixedFileLoad
 from ledgerline.sources.listing import list_files
-from tests.support import Stopped, rows, stop_at_commit, values
+from tests.support import AWKWARD_TEXTS, Stopped, rows, stop_at_commit, values
 
 
 def columnar(module, **columns):
@@ -75,6 +76,46 @@ def test_no_broken_file_loads_anything_or_stops_the_others(warehouse, folder):
     assert values(warehouse.read("t"), "id") == [-2, -1]
 
 
+@pytest.mark.parametrize("in_splits", [False, True])
+def test_arrays_load_alike_whole_and_in_splits(warehouse, folder, monkeypatch, setting, in_splits):
+    split, reader = [], mixed_files.split_arrays
+
+    def watched(spark, paths, *arguments, **options):
+        split.extend(paths)
+        return reader(spark, paths, *arguments, **options)
+
+    monkeypatch.setattr(mixed_files, "split_arrays", watched)
+    monkeypatch.setattr(signatures, "HEAD_BYTES", 500)
+    if in_splits:
+        monkeypatch.setattr(signatures, "WHOLE_ARRAY_BYTES", 1000)
+        setting("spark.sql.files.maxPartitionBytes", "4001")
+        setting("spark.sql.files.openCostInBytes", "0")
+    # Made up to look like the borders of records and arrays; the broken files are deliberately corrupted.
+    records = [*enumerate([*AWKWARD_TEXTS, "][", '}][{"', '"},{"'] * 12), (None, None)]
+    text = json.dumps([{"id": key, "note": note} for key, note in records], ensure_ascii=False).encode()
+    sound = {"a 1%.csv": text, "b.gz": gzip.compress(b"\xef\xbb\xbf\n" + text)}
+    broken = {"cut": text[:-40], "twice": text + text, "number": text[:-1] + b", 7]", "trailing": text + b" x"}
+    MixedFileLoad(warehouse, "t", "id int, note string").load(folder(sound | broken))
+    assert set(rows(warehouse.read("t"))) == {(*record, name) for record in records for name in sound}
+    assert warehouse.read("t").count() == 2 * len(records) and len(split) == 6 * in_splits
+    assert dict(rows(warehouse.read("t_exceptions"), "file_path", "reason")) == dict.fromkeys(broken, "bad_record")
+
+
+def test_an_object_without_values_loads_unless_its_whole_file_is_foreign(warehouse, folder):
+    contents = {"ours": b'{}\n{"id": 1}\n{"id": null}\n', "foreign": b'{"other": 1}\n{"other": 2}\n'}
+    MixedFileLoad(warehouse, "t", "id int").load(folder(contents | {"no object": b'[{"id": 2}, null]'}))
+    assert rows(warehouse.read("t")) == [(None, "ours"), (None, "ours"), (1, "ours")]
+    assert values(warehouse.read("t_exceptions"), "file_path") == ["foreign", "no object"]
+
+
+def test_sound_files_are_parsed_and_written_once(warehouse, folder, monkeypatch):
+    readings, read = [], MixedFileLoad._rows
+    monkeypatch.setattr(MixedFileLoad, "_rows", lambda job, group: readings.append(len(group)) or read(job, group))
+    MixedFileLoad(warehouse, "t", "id int").load(folder({"a": b"id\n1", "b": b"id\n2", "c": columnar(pq, id=[3])}))
+    assert sorted(readings) == [1, 2] and values(warehouse.read("t"), "id") == [1, 2, 3]
+    assert warehouse.unused_folders() == [] and warehouse.table_names() == ["t", "t_exceptions", "t_ledger"]
+
+
 def test_a_stopped_load_resumes_and_a_mended_file_is_taken(warehouse, folder, monkeypatch):
     monkeypatch.setattr(mixed_files, "FILES_PER_WAVE", 2)
     job, root = MixedFileLoad(warehouse, "t", "id int"), folder({"a": b"id\n1", "b": b"id\n2", "c": b"id\n3", "d": b""})
