@@ -1,13 +1,13 @@
 """Expressions over values of any type."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampNTZType, TimestampType
 
 from ledgerline.functions.names import named
 from ledgerline.functions.times import microsecond_text
@@ -57,16 +57,33 @@ def display_text(value: Column, data_type: DataType) -> Column:
     return microsecond_text(value) if is_time else value.cast("string")
 
 
-def row_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+def row_hashes(columns: StructType) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a row.
 
     Spark's hash skips nulls, so the null flags are hashed too: ``(null, 'a')`` differs from ``('a', null)``.
     """
-    values = [named(name) for name in columns]
-    parts = [*values, *(value.isNull() for value in values)]
+    values = [_with_shape(named(column.name), column.dataType) for column in columns]
+    parts = [*values, *(named(name).isNull() for name in columns.names)]
     return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)
 
 
 def repeatable_draw(key: Column, seed: int) -> Column:
     """A uniform number in [0, 1) that depends only on key and seed, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
+
+
+def _with_shape(value: Column, kind: DataType) -> Column:
+    """A nested value with the lengths and null flags that Spark's hash passes over. A map's order does not count."""
+
+    def flagged(part: Column, part_kind: DataType) -> Column:
+        return F.struct(_with_shape(part, part_kind), part.isNull())
+
+    if isinstance(kind, StructType):
+        return F.struct(*(flagged(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, ArrayType):
+        return F.struct(F.array_size(value), F.transform(value, lambda element: flagged(element, kind.elementType)))
+    if isinstance(kind, MapType):
+        pair = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        entries = F.transform(F.map_entries(value), lambda entry: _with_shape(entry, pair))
+        return F.struct(F.array_size(F.map_keys(value)), F.sort_array(entries))
+    return value

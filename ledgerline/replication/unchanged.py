@@ -17,7 +17,7 @@ def digests(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     Only 16 bytes per distinct row are shuffled, by hash and not by group, so a huge table is no hot spot.
     """
-    first, second = row_hashes([name for name in rows.columns if name not in groups])
+    first, second = row_hashes(rows.drop(*groups).schema)
     distinct = rows.groupBy(*groups, first.alias("first"), second.alias("second")).count()
     digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor("first")), F.hex(F.bit_xor("second")))
     return distinct.groupBy(*groups).agg(F.sum("count").alias("row_count"), digest.alias("digest"))

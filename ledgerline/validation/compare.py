@@ -48,9 +48,11 @@ def one_sided(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def differing_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The :func:`one_sided` rows; ``<key>_missing`` tells lost rows from altered ones."""
-    lone_keys = one_sided(source.select(key), target.select(key)).withColumn("_lone", F.lit(True))
+    # Inside a struct, a null key finds its like.
+    sided_key = F.struct("side", key).alias("_sided_key")
+    lone_keys = one_sided(source.select(key), target.select(key)).select(sided_key, F.lit(True).alias("_lone"))
     rows = one_sided(source, target)
-    flagged = rows.join(lone_keys, ["side", key], "left")
+    flagged = rows.select("*", sided_key).join(lone_keys, "_sided_key", "left")
     return flagged.select(*map(named, rows.columns), F.col("_lone").isNotNull().alias(f"{key}_missing"))
 
 

@@ -22,6 +22,10 @@ RANGE_KEYS = 200
 FAN_OUT = 256
 # Scans are narrowed to at most so many spans of keys, as filters that Parquet or a database can use.
 SCAN_SPANS = 64
+# Keys are first hashed into at most so many ranges, so that a task sends on far fewer leaves than it reads rows.
+HASHED_RANGES = 1 << 16
+# Differing ranges are divided again if they hold more than so many times the rows that they should.
+CROWDED = 8
 SMALLEST_KEY, LARGEST_KEY = -(2**63), 2**63 - 1
 DIGESTS = ("first", "second")
 
@@ -42,7 +46,7 @@ class HashTree:
         if width < 1 or not isinstance(table.schema[key].dataType, IntegralType):
             raise ValueError(f"ranges need a width of at least 1 and an integer key, not {width} and {key}")
         # Sums, unlike an exclusive or, notice a row that is there twice.
-        sums = (F.xxhash64(F.sum(part.cast("decimal(28,0)"))) for part in row_hashes(table.columns))
+        sums = (F.xxhash64(F.sum(part.cast("decimal(28,0)"))) for part in row_hashes(table.schema))
         by_range = table.groupBy(_quotient(named(key), width).alias("node"))
         levels = [stored(by_range.agg(F.count("*"), *sums).toDF("node", "row_count", *DIGESTS), "hash-tree")]
         n_nodes, n_keyed = levels[0].agg(F.count("*"), F.count("node")).first()
@@ -92,10 +96,13 @@ class Drift:
         return self.nodes.select(_first_key(F.col("node"), self.width).alias("range_lo"), "source_rows", "target_rows")
 
     def within(self, table: DataFrame, key: str) -> DataFrame:
-        """The rows of a table that lie in these ranges. While the ranges are few, the others are not shuffled."""
-        near = table.where(any_of(named(key).between(*span) for span in self._spans()))
+        """The rows of a table that lie in these ranges. The scan skips what lies far from all of them."""
+        return self.holding(table.where(any_of(named(key).between(*span) for span in self._spans())), named(key))
+
+    def holding(self, table: DataFrame, place: Column) -> DataFrame:
+        """The rows whose ``place`` lies in these ranges. While the ranges are few, the others are not shuffled."""
         wanted = broadcast_if_small(self.nodes.select(F.col("node").alias("_node")))
-        return near.join(wanted, _quotient(named(key), self.width) == F.col("_node"), "left_semi")
+        return table.join(wanted, _quotient(place, self.width) == F.col("_node"), "left_semi")
 
     def _spans(self) -> list[tuple[int, int]]:
         bounds = F.min("node"), F.max("node")
@@ -109,6 +116,31 @@ class Drift:
         ]
 
 
+@dataclass(frozen=True)
+class _Suspects:
+    """What is left to compare of two tables: ``n_rows`` in all, from ``n_ranges`` that differ."""
+
+    sides: Sequence[DataFrame]
+    n_rows: int
+    n_ranges: int = 1
+
+    def by_key(self, key: str, width: int) -> "_Suspects":
+        drift = Drift.between(*(HashTree.of(side, key, width) for side in self.sides))
+        return self._cut_to(drift, [drift.within(side, key) for side in self.sides])
+
+    def by_hash(self, key: str, n_ranges: int, seed: int) -> "_Suspects":
+        place = F.pmod(F.xxhash64(F.lit(seed), named(key)), F.lit(n_ranges))
+        drift = Drift.between(*(HashTree.of(side.withColumn("_place", place), "_place", 1) for side in self.sides))
+        return self._cut_to(drift, [drift.holding(side, place) for side in self.sides])
+
+    def _cut_to(self, drift: Drift, parts: list[DataFrame]) -> "_Suspects":
+        """A small rest is stored, so that nothing after this scans the whole tables again."""
+        n_ranges, n_rows = drift.nodes.agg(F.count("*"), F.expr("coalesce(sum(source_rows + target_rows), 0)")).first()
+        if CROWDED * n_rows <= self.n_rows:
+            parts = [stored(part, "drifted-rows") for part in parts]
+        return _Suspects(parts, n_rows, n_ranges)
+
+
 def range_start(key: Column, width: int = RANGE_KEYS) -> Column:
     """The ``range_lo`` of a key: the largest multiple of the width that is not above it."""
     return _first_key(_quotient(key, width), width)
@@ -117,16 +149,24 @@ def range_start(key: Column, width: int = RANGE_KEYS) -> Column:
 def drifted_parts(source: DataFrame, target: DataFrame, key: str, width: int = RANGE_KEYS) -> list[DataFrame]:
     """Both tables cut to the ranges in which they differ. Each key that differs in anything keeps all its rows.
 
-    Keys that are no whole numbers, or not always filled, are hashed into ranges of about ``width`` rows. Such ranges
-    spare the shuffle as much, but cannot narrow the scans.
+    Ranges are sized to hold about ``width`` rows, however far apart the keys lie. Keys that are no whole numbers, or
+    not always filled, are hashed into ranges; that spares the shuffle as much, but cannot narrow the scans. If the
+    ranges that differ turn out crowded, as with bunched keys, their rows alone are hashed into finer ones.
     """
-    sides, place = with_common_types(source, target), named(key)
-    is_whole = isinstance(sides[0].schema[key].dataType, IntegralType)
-    if not (is_whole and union_all(sides).where(place.isNull()).isEmpty()):
-        place = F.pmod(F.xxhash64(place), F.lit(source.count() + 1))
-    placed = [side.withColumn("_place", place) for side in sides]
-    drift = Drift.between(*(HashTree.of(side, "_place", width) for side in placed))
-    return [drift.within(side, "_place").drop("_place") for side in placed]
+    if width < 1:
+        raise ValueError(f"ranges need a width of at least 1, not {width}")
+    sides, rows_per_range = with_common_types(source, target), 2 * width
+    number = named(key) if isinstance(sides[0].schema[key].dataType, IntegralType) else F.lit(None)
+    extent = union_all(sides).agg(F.count("*"), F.count(number), F.min(number), F.max(number))
+    n_rows, n_numbered, low, high = extent.first()
+    suspects, n_ranges = _Suspects(sides, n_rows), n_rows // rows_per_range + 1
+    if 0 < n_numbered == n_rows:
+        suspects = suspects.by_key(key, min((high - low) // n_ranges + 1, LARGEST_KEY))
+    else:
+        suspects = suspects.by_hash(key, min(n_ranges, HASHED_RANGES), seed=1)
+    if suspects.n_rows > CROWDED * rows_per_range * suspects.n_ranges:
+        suspects = suspects.by_hash(key, suspects.n_rows // rows_per_range, seed=2)
+    return list(suspects.sides)
 
 
 def differing_rows_by_hash(source: DataFrame, target: DataFrame, key: str, width: int = RANGE_KEYS) -> DataFrame:

@@ -163,7 +163,7 @@ def test_t_quantiles_agree_with_published_tables(table):
 
 def test_row_hashes_tell_where_the_null_is(table):
     frame = table("a string, b string", (None, "x"), ("x", None), ("", "x"), ("x", ""), (None, None), ("", ""))
-    assert frame.select(*row_hashes(["a", "b"])).distinct().count() == 6
+    assert frame.select(*row_hashes(frame.schema)).distinct().count() == 6
 
 
 def test_draws_with_different_seeds_are_independent(spark):

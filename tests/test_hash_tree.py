@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions.values import row_hashes
 from ledgerline.replication import repair
 from ledgerline.replication.repair import SourceMoved, repair_ranges
+from ledgerline.validation import hash_tree
 from ledgerline.validation.compare import differing_cells, differing_rows
 from ledgerline.validation.hash_tree import (
     LARGEST_KEY,
@@ -54,6 +56,46 @@ def test_any_key_narrows_a_comparison_and_hides_nothing(spark, key):
         assert rows(compare(*parts, "key")) == rows(compare(source, target, "key")) != []
 
 
+@pytest.mark.parametrize(
+    "key, passes",
+    [("xxhash64(id)", 1), (f"if(id = 3, {LARGEST_KEY}, id)", 2), ("concat('key ', id)", 2)],
+    ids=["far apart", "bunched", "hashed into few ranges"],
+)
+def test_trees_stay_small_and_few_rows_are_left_however_the_keys_lie(spark, monkeypatch, key, passes):
+    trees, scan = [], HashTree.of
+    monkeypatch.setattr(HashTree, "of", lambda *given: trees.append(scan(*given)) or trees[-1])
+    monkeypatch.setattr(hash_tree, "HASHED_RANGES", 64)
+    source = spark.range(20_000).selectExpr(f"{key} AS key", "id AS value")
+    target = source.withColumn("value", F.expr("if(value % 5000 = 17, -value, value)"))
+    parts = drifted_parts(source, target, "key", width=20)
+    assert len(trees) == 2 * passes and max(tree.levels[0].count() for tree in trees) <= 1002
+    assert parts[0].count() < 160
+    assert rows(differing_rows(*parts, "key")) == rows(differing_rows(source, target, "key")) != []
+
+
+def test_a_null_key_can_be_the_missing_one_and_empty_tables_are_equal(table):
+    source, empty = table("id long, a string", (None, "x"), (1, "x")), table("id long, a string")
+    found = rows(differing_rows_by_hash(source, source.dropna(), "id"))
+    assert found == [("source_only", None, "x", True)] and rows(differing_rows_by_hash(empty, empty, "id")) == []
+
+
+@pytest.mark.parametrize(
+    "first, second, are_equal",
+    [
+        ("array(null, 'a')", "array('a', null)", False),
+        ("array(array(1, 2), array(3))", "array(array(1), array(2, 3))", False),
+        ("named_struct('a', int(null), 'b', 1)", "named_struct('a', 1, 'b', int(null))", False),
+        ("array(named_struct('a', int(null)))", "array(cast(null AS struct<a: int>))", False),
+        ("map('a', array(1), 'b', null)", "map('a', array(1), 'b', array())", False),
+        ("map('a', map(1, 2), 'b', null)", "map('b', null, 'a', map(1, 2))", True),
+    ],
+)
+def test_hashes_see_the_shape_of_nested_values(spark, first, second, are_equal):
+    both = spark.range(2).selectExpr(f"if(id = 0, {first}, {second}) AS value")
+    one, other = both.select(*row_hashes(both.schema)).collect()
+    assert (one[0] == other[0], one[1] == other[1]) == (are_equal, are_equal)
+
+
 def test_trees_of_different_heights_can_be_compared(spark):
     tall, empty = (HashTree.of(spark.range(size), "id", width=1) for size in (1000, 0))
     assert rows(Drift.between(tall, empty).ranges()) == [(key, 1, 0) for key in range(1000)]
