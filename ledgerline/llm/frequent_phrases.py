@@ -26,8 +26,10 @@ from ledgerline.session import stored
 # No phrase runs across one of these. They, spaces and tabs end a word.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 22
-# One task mines those phrases of a shard that hash to one bucket; a shard has a bucket for so many bytes of text.
+# The phrases of a shard that hash to one bucket are mined together; a shard has a bucket for so many bytes of text.
 BUCKET_BYTES = 1 << 23
+# Buckets are dealt in turn to at most so many tasks, each of which holds one bucket at a time.
+MAX_MINING_TASKS = 1 << 17
 ROWS_PER_MERGE = 1 << 20
 # Candidates reach the second pass as a table of bits. When it has reached its greatest size, more phrases that are no
 # candidates get counted too, which costs time and changes no result.
@@ -131,16 +133,16 @@ def _locally_frequent(sharded: DataFrame, supports: list[int], max_words: int, n
                 by_bucket = arrays.run_offsets(needed >> 32)
                 buckets = needed[by_bucket[:-1]] >> 32
                 packed = Texts(needed.astype(np.uint32), by_bucket).to_binary()
-                yield pa.record_batch({"shard": np.full(len(buckets), shard), "bucket": buckets, "packed": packed})
+                yield pa.record_batch({"slot": (shard * n_buckets + buckets).astype(np.int32), "packed": packed})
 
     def mine_bucket(key: tuple, parts: pa.Table) -> pa.Table:
-        shard, bucket = (part.as_py() for part in key)
+        shard, bucket = divmod(key[0].as_py(), n_buckets)
         ordered = np.sort(Texts.of(parts["packed"].combine_chunks()).data.view(np.uint32))
         frequent = np.unique(ordered[_has_earlier_copies(ordered, supports[shard] - 1)])
         return pa.table({"fingerprint": frequent.astype(np.int64) | bucket << 32})
 
-    dealt = sharded.mapInArrow(deal_to_buckets, "shard long, bucket long, packed binary")
-    buckets = dealt.repartition(len(supports) * n_buckets, "shard", "bucket").groupBy("shard", "bucket")
+    dealt = sharded.mapInArrow(deal_to_buckets, "slot int, packed binary")
+    buckets = dealt.repartitionById(min(len(supports) * n_buckets, MAX_MINING_TASKS), "slot").groupBy("slot")
     return stored(buckets.applyInArrow(mine_bucket, "fingerprint long").distinct(), "candidate-phrases")
 
 

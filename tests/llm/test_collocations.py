@@ -10,7 +10,7 @@ from ledgerline.llm import frequent_phrases
 from ledgerline.llm.collocations import PhraseRules, cut_score, top_collocations
 from ledgerline.llm.queries import phrase_collocations
 from tests.llm.corpora import ODD_TEXTS, lower, numbered, prose
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -64,6 +64,19 @@ def test_small_buckets_and_a_full_sieve_change_nothing(cluttered, docs, monkeypa
     assert_same_rows(top_collocations(cluttered(DOCS, docs), 500, rules), by_counting_everything(docs, 500, rules))
 
 
+def test_more_buckets_than_tasks_are_all_mined_after_one_shuffle(cluttered, docs, monkeypatch, capsys):
+    plans, store = [], frequent_phrases.stored
+
+    def explained(frame, purpose):
+        plans.append(plan_of(frame, capsys))
+        return store(frame, purpose)
+
+    for name, value in {"BUCKET_BYTES": 20_000, "MAX_MINING_TASKS": 2, "stored": explained}.items():
+        monkeypatch.setattr(frequent_phrases, name, value)
+    assert_same_rows(top_collocations(cluttered(DOCS, docs)), by_counting_everything(docs, 2000, PhraseRules()))
+    assert "direct_shuffle_partition_id(slot" in plans[0] and "hashpartitioning(slot" not in plans[0]
+
+
 def test_a_phrase_that_is_spread_thinly_is_found_and_most_others_are_never_counted(cluttered, monkeypatch):
     found, mine = [], frequent_phrases._locally_frequent
     monkeypatch.setattr(frequent_phrases, "_locally_frequent", lambda *given: found.append(mine(*given)) or found[0])
