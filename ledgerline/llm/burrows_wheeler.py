@@ -17,7 +17,7 @@ def later_occurrences(text: np.ndarray, places: np.ndarray, length: int) -> np.n
 
     ``places`` orders the positions as the corpus does. Two may share a place, and those at ``NOWHERE`` do not count.
     """
-    suffixes = suffix_array(text)
+    suffixes = suffix_array(text, length)
     transform = np.concatenate(([0], text.astype(np.uint16) + 1)).astype(np.uint16)[suffixes]
     strings = np.cumsum(common_prefixes(transform, length) < length)
     rows = np.flatnonzero(np.append(places != NOWHERE, False)[suffixes])
@@ -26,8 +26,11 @@ def later_occurrences(text: np.ndarray, places: np.ndarray, length: int) -> np.n
     return np.sort(starts[places[starts] > earliest])
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in sorted order, the empty one first, by prefix doubling of those still tied."""
+def suffix_array(text: np.ndarray, limit: int = MAX_BYTES) -> np.ndarray:
+    """The starts of all suffixes in sorted order, the empty one first, by prefix doubling of those still tied.
+
+    Suffixes that share ``limit`` bytes may stay in any order. That moves the interval of no string up to this length.
+    """
     if len(text) > MAX_BYTES:
         raise ValueError(f"a shard has at most {MAX_BYTES} bytes")
     count, depth = len(text) + 1, FIRST_DEPTH
@@ -41,6 +44,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         packed = np.sort(keys << POSITION_BITS | suffixes)
         suffixes, first = packed & MAX_BYTES, arrays.changes(packed >> POSITION_BITS)
         order[rows] = suffixes
+        if depth >= limit:
+            break
         ranks[suffixes] = np.maximum.accumulate(rows * first)
         tied = np.flatnonzero(~(first & np.append(first[1:], True)))
         rows, suffixes = rows[tied], suffixes[tied]

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerline.llm import substrings
-from ledgerline.llm.burrows_wheeler import common_prefixes, suffix_array
+from ledgerline.llm.burrows_wheeler import NOWHERE, common_prefixes, later_occurrences, suffix_array
 from ledgerline.llm.queries import substring_dedup
 from ledgerline.llm.substrings import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, reworded
@@ -84,3 +84,12 @@ def test_interval_expansion_gives_the_bounded_common_prefixes(text, limit):
     transform = np.array([text[start - 1] + 1 if start else 0 for start in order])
     expected = [min(limit, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in zip(order, order[1:])]
     assert common_prefixes(transform, limit).tolist() == [0, *expected]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([b"a", b"b", b"\x00", b"abab", b"ba" * 20])).map(b"".join), st.integers(1, 40))
+def test_sorting_only_to_the_minimum_length_finds_every_repeat(text, length):
+    starts = np.arange(len(text))
+    places = np.where(starts + length <= len(text), starts, NOWHERE)
+    expected = [start for start in range(len(text) - length + 1) if text.find(text[start : start + length]) < start]
+    assert later_occurrences(np.frombuffer(text, np.uint8), places, length).tolist() == expected
