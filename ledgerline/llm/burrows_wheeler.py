@@ -1,14 +1,14 @@
 """Repeated strings of a given length in one shard of text, found on its Burrows-Wheeler transform."""
 
+import math
+
 import numpy as np
 
 from ledgerline.llm import arrays
 
 # Two ranks and a position share one 64-bit sort key, which bounds the size of a shard.
-POSITION_BITS = 21
-MAX_BYTES = (1 << POSITION_BITS) - 1
-SYMBOL_BITS = 9
-FIRST_DEPTH = 4
+KEY_BITS = 63
+MAX_BYTES = (1 << KEY_BITS // 3) - 1
 NOWHERE = -1
 
 
@@ -27,30 +27,32 @@ def later_occurrences(text: np.ndarray, places: np.ndarray, length: int) -> np.n
 
 
 def suffix_array(text: np.ndarray, limit: int = MAX_BYTES) -> np.ndarray:
-    """The starts of all suffixes in sorted order, the empty one first, by prefix doubling of those still tied.
+    """The starts of all suffixes in sorted order, the empty one first.
 
-    Suffixes that share ``limit`` bytes may stay in any order. That moves the interval of no string up to this length.
+    Each sort multiplies the length of the ranked prefixes by the number of ranks that fit into a key. Repetitive text
+    has few different prefixes, so its ranks are short and it needs few sorts. Suffixes that share ``limit`` bytes may
+    stay in any order. That moves the interval of no string up to this length.
     """
     if len(text) > MAX_BYTES:
         raise ValueError(f"a shard has at most {MAX_BYTES} bytes")
-    count, depth = len(text) + 1, FIRST_DEPTH
-    symbols = np.concatenate((text.astype(np.int64) + 1, np.zeros(depth, np.int64)))
-    keys = np.zeros(count, np.int64)
-    for step in range(depth):
-        keys = keys << SYMBOL_BITS | symbols[step : step + count]
-    order, ranks = np.empty(count, np.int64), np.empty(count, np.int64)
-    rows = suffixes = np.arange(count)
-    while len(rows):
-        packed = np.sort(keys << POSITION_BITS | suffixes)
-        suffixes, first = packed & MAX_BYTES, arrays.changes(packed >> POSITION_BITS)
-        order[rows] = suffixes
-        if depth >= limit:
-            break
-        ranks[suffixes] = np.maximum.accumulate(rows * first)
-        tied = np.flatnonzero(~(first & np.append(first[1:], True)))
-        rows, suffixes = rows[tied], suffixes[tied]
-        keys, depth = ranks[suffixes] << POSITION_BITS | ranks[suffixes + depth], 2 * depth
-    return order
+    positions, position_bits = np.arange(len(text) + 1), len(text).bit_length()
+    codes = np.cumsum(np.bincount(text, minlength=256) > 0)
+    ranks, highest, depth = np.append(codes.take(text), 0), int(codes[-1]), 1
+    while True:
+        rank_bits = max(highest.bit_length(), 1)
+        ranks_per_key = min((KEY_BITS - position_bits) // rank_bits, math.ceil(limit / depth))
+        keys = ranks.copy()
+        for shift in range(depth, ranks_per_key * depth, depth):
+            keys <<= rank_bits
+            keys[:-shift] |= ranks[shift:]
+        keys <<= position_bits
+        keys |= positions
+        keys.sort()
+        order, depth = keys & (1 << position_bits) - 1, ranks_per_key * depth
+        if depth >= limit or highest == len(text):
+            return order
+        numbers = np.cumsum(arrays.changes(keys >> position_bits)[1:])
+        ranks[order[1:]], highest = numbers, int(numbers[-1])
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -60,12 +62,16 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     interval that ends where none has ended yet shows that the common prefix there has that length, and only such
     intervals are extended further (Beller, Gog, Ohlebusch and Schnattinger, 2013). So the values come in increasing
     order, and the search stops at ``limit`` however long the repeats are.
+
+    An interval's symbols are read from the transform's runs of one symbol, so many copies cost no more than two.
     """
-    count = len(transform)
-    by_symbol = np.argsort(transform, kind="stable")
-    first = arrays.changes(transform[by_symbol])
-    step_back, previous, following = (np.empty(count, np.int32) for _ in range(3))
-    step_back[by_symbol] = np.arange(count)
+    count, borders = len(transform), arrays.run_offsets(transform)
+    run_of, symbols = arrays.owners(borders), transform.take(borders[:-1])
+    by_symbol = np.argsort(symbols, kind="stable")
+    first = arrays.changes(symbols.take(by_symbol))
+    # For each run: how far a step back moves its rows, and the nearest runs of the same symbol.
+    step_back, previous, following = np.empty((3, len(symbols)), np.int64)
+    step_back[by_symbol] = arrays.offsets_of(np.diff(borders).take(by_symbol))[:-1] - borders.take(by_symbol)
     previous[by_symbol] = np.where(first, -1, np.roll(by_symbol, 1))
     following[by_symbol] = np.where(np.roll(first, -1), count, np.roll(by_symbol, -1))
 
@@ -73,11 +79,16 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     shared[[0, count]] = 0
     low, high = np.array([0]), np.array([count])
     for length in range(limit):
-        widths = high - low
-        rows = arrays.ranges(low, widths)
-        starts = np.sort(step_back[rows.compress(previous[rows] < np.repeat(low, widths))])
-        ends = np.sort(step_back[rows.compress(following[rows] >= np.repeat(high, widths))]) + 1
-        new = np.flatnonzero(shared[ends] == limit)
-        low, high = starts[new], ends[new]
+        first_run, last_run = run_of.take(low), run_of.take(high - 1)
+        n_runs = last_run - first_run + 1
+        interval = np.arange(len(low)).repeat(n_runs)
+        runs = (last_run + 1 - n_runs.cumsum()).take(interval) + np.arange(len(interval))
+        moves = step_back.take(runs)
+        starts = np.maximum(borders.take(runs), low.take(interval)) + moves
+        ends = np.minimum(borders[1:].take(runs), high.take(interval)) + moves
+        starts = np.sort(starts.compress(previous.take(runs) < first_run.take(interval)))
+        ends = np.sort(ends.compress(following.take(runs) > last_run.take(interval)))
+        is_new = shared.take(ends) == limit
+        low, high = starts.compress(is_new), ends.compress(is_new)
         shared[high] = length
     return shared[:count]
