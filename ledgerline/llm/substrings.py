@@ -7,8 +7,8 @@ minimum length. Its *anchor* is the smallest hash of its short substrings, so eq
 Copies of whole documents are set aside first. For all other text, hashes only decide what lies together in a shard,
 and interval expansion on the shard's Burrows-Wheeler transform decides what is repeated.
 
-1. Segments are sorted by anchor and digest, as numbers only. The sort is by range, so equal ones may fill many tasks.
-   A segment that is alone with its anchor has no repeat.
+1. Segments are dealt to tasks by anchor and sorted by digest, as numbers only. Those of a very common anchor are dealt
+   by document instead, so they fill all tasks evenly. A segment that is alone with its anchor has no repeat.
 2. Segments with the digest of an earlier one go into a shard with that one. Neighbours travel as one passage, and a
    passage with many such followers is put into several shards.
 3. The other segments are dealt into shards by anchor. If an anchor is too crowded for one shard, its segments take
@@ -37,6 +37,9 @@ FOLLOWERS_PER_SHARD = 32
 # Windows are anchored in strides, so that a position fits into the low bits of a hash.
 STRIDE = 1 << 17
 POSITION_MASK = np.uint64(2 * STRIDE - 1)
+# Common anchors are sought in one of so many documents, and at most so many are broadcast. Neither changes a result.
+PROBE_RATIO = 32
+MAX_COMMON_ANCHORS = 100_000
 
 SEGMENTS = "anchor long, digest long, doc_id long, start int, end int, periodic boolean"
 SPANS = "doc_id long, start int, end int"
@@ -59,7 +62,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowded_bytes: int = S
     originals = texts.join(broadcast_if_small(removed[0]), "doc_id", "left_anti")
     pieces, anchor_bytes, waiting = originals.withColumn("start", F.lit(0)), max(1, min_bytes // 3), None
     while True:
-        segments = stored(_link_followers(_segments(pieces, min_bytes, anchor_bytes)), "segments")
+        common = _common_anchors(pieces, min_bytes, anchor_bytes)
+        segments = stored(_link_followers(_segments(pieces, min_bytes, anchor_bytes), common), "segments")
         leaders = segments.where("leader_id IS NULL").drop("leader_id", "leader_start")
         fetched = stored(_with_bytes(union_all([leaders, _passages(segments.dropna())]), texts), "rivals")
         rivals, passages = fetched.where("is_passage IS NULL"), fetched.where("is_passage")
@@ -129,11 +133,20 @@ def _anchored_runs(data: np.ndarray, borders: np.ndarray, window: int, anchor_by
     return arrays.mix(hashes[minima[starts] & POSITION_MASK]), starts, lasts + window, minima[starts] != minima[lasts]
 
 
-def _link_followers(segments: DataFrame) -> DataFrame:
+def _common_anchors(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The anchors that seem to have enough segments to give every task a whole shard of followers."""
+    probe = pieces.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE_RATIO)) == 0)
+    counts = _segments(probe, window, anchor_bytes).groupBy("anchor").count()
+    common = counts.where(F.col("count") * PROBE_RATIO > task_count(pieces.sparkSession) * FOLLOWERS_PER_SHARD)
+    commonest = common.orderBy(F.desc("count"), "anchor").limit(MAX_COMMON_ANCHORS)
+    return stored(commonest.select("anchor", F.lit(True).alias("is_common")), "common-anchors")
+
+
+def _link_followers(segments: DataFrame, common: DataFrame) -> DataFrame:
     """Give each segment the place of its *leader*, the first of its batch with its digest; null for a leader.
 
-    Segments that no other can share a window with are dropped. An anchor at either end of a batch may go on in the
-    next one, so its segments are kept.
+    Segments that no other can share a window with are dropped. A ``common`` anchor, or one at either end of a batch,
+    may go on in another batch, so its segments are kept.
     """
 
     def find_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,15 +154,17 @@ def _link_followers(segments: DataFrame) -> DataFrame:
             anchors = batch["anchor"].to_numpy()
             leads = arrays.changes(anchors, batch["digest"].to_numpy())
             runs = arrays.run_offsets(anchors)
-            contested = arrays.sums(leads, runs) > 1
+            is_common = batch["is_common"].is_valid().to_numpy(zero_copy_only=False)
+            contested = (arrays.sums(leads, runs) > 1) | is_common[runs[:-1]]
             contested[[0, -1]] = True
             kept = ~leads | np.repeat(contested, np.diff(runs)) | batch["periodic"].to_numpy(zero_copy_only=False)
             leaders = pa.array(np.maximum.accumulate(np.arange(len(leads)) * leads), mask=leads)
             linked = batch.append_column("leader_id", batch["doc_id"].take(leaders))
             linked = linked.append_column("leader_start", batch["start"].take(leaders))
-            yield linked.drop_columns(["digest", "periodic"]).filter(kept)
+            yield linked.drop_columns(["digest", "periodic", "is_common"]).filter(kept)
 
-    ordered = segments.orderBy("anchor", "digest", "doc_id", "start")
+    dealt = segments.join(F.broadcast(common), "anchor", "left").repartition(F.expr("if(is_common, doc_id, anchor)"))
+    ordered = dealt.sortWithinPartitions("anchor", "digest", "doc_id", "start")
     return ordered.mapInArrow(find_leaders, f"anchor long, {SPANS}, leader_id long, leader_start int")
 
 

@@ -58,6 +58,15 @@ def test_a_much_copied_passage_is_shared_by_many_shards(corpus, monkeypatch):
     assert max(rows(dealt[0].groupBy("anchor").count(), "count"))[0] < 3 * substrings.FOLLOWERS_PER_SHARD
 
 
+def test_a_common_anchor_fills_all_tasks_and_loses_no_rare_repeat(corpus, many_partitions, monkeypatch):
+    linked, link = [], substrings._link_followers
+    monkeypatch.setattr(substrings, "_link_followers", lambda *frames: linked.append(link(*frames)) or linked[-1])
+    docs = numbered([f"{seed} {prose(seed // 2 + 1, 4)} {prose(0, 30)} {seed}" for seed in range(1200)])
+    assert_same_rows(remove_repeats(corpus(docs)), window_by_window(docs, 100))
+    loads = linked[0].selectExpr("anchor", "spark_partition_id() AS task").groupBy("anchor", "task").count()
+    assert max(rows(loads, "count"))[0] < len(docs) / 3
+
+
 def test_repeated_and_missing_ids(corpus, nothing_broadcast):
     docs = [(2, "abcd"), (2, "abcd"), (None, "wxyz"), (3, None), (3, "wxyzabc")]
     assert_same_rows(remove_repeats(corpus(docs), 3), [(2, 4, [], b"abcd"), (3, 7, [(4, 7)], b"wxyz")])
