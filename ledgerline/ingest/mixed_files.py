@@ -26,6 +26,7 @@ from ledgerline.session import concurrently, stored, task_count, work_folder
 from ledgerline.sources import files
 from ledgerline.sources.delimited import DelimitedFormat
 from ledgerline.sources.listing import list_files
+from ledgerline.sources.record_ranges import PART_BYTES, cut_into_parts, without_part
 from ledgerline.sources.tables import literal_table
 from ledgerline.sources.warehouse import Transaction, Warehouse
 
@@ -53,11 +54,12 @@ class MixedFileLoad:
     is ``empty_file``, ``unknown_format``, ``damaged_file``, ``wrong_columns`` or ``bad_record``.
 
     Files are judged while their rows are written aside. If all of a layout are sound, the commit adds what was written
-    to the table as it is, so each is parsed and written once.
+    to the table as it is, so each is parsed and written once. A CSV file of over ``part_bytes`` is first cut between
+    records, so that many tasks share it.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, columns: StructType | str):
-        self.warehouse, self.spark = warehouse, warehouse.spark
+    def __init__(self, warehouse: Warehouse, table: str, columns: StructType | str, part_bytes: int = PART_BYTES):
+        self.warehouse, self.spark, self.part_bytes = warehouse, warehouse.spark, part_bytes
         self.columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self.table, self.ledger, self.exceptions = table, f"{table}_ledger", f"{table}_exceptions"
 
@@ -69,7 +71,7 @@ class MixedFileLoad:
             if not change.has(self.ledger):
                 change.create(self.ledger, StructType.fromDDL(LEDGER))
             new = list_files(self.spark, root).join(change.read(self.ledger), "file_path", "left_anti")
-            found = self._inspected(new)
+            found = self._with_large_files_cut(self._inspected(new))
             change.replace(self.exceptions, found.dropna(subset="reason").drop("layout", "readable_path"))
         waiting = found.where("reason IS NULL").orderBy("file_format", "layout", "file_path").toLocalIterator()
         while wave := list(islice(waiting, FILES_PER_WAVE)):
@@ -80,16 +82,29 @@ class MixedFileLoad:
         scratch = files.qualified(self.spark, work_folder(self.spark, "unpacked"))
         files.make_folder(self.spark, scratch)
         names = {name.lower() for name in self.columns.names}
+        inspect = partial(signatures.inspect, columns=names, scratch=scratch, part_bytes=self.part_bytes)
         finding = to_arrow_type(DataType.fromDDL(signatures.FINDING))
 
         @F.arrow_udf(signatures.FINDING)
         def inspect_files(paths: pa.Array) -> pa.Array:
-            return pa.array([signatures.inspect(path, names, scratch) for path in paths.to_pylist()], finding)
+            return pa.array([inspect(path) for path in paths.to_pylist()], finding)
 
         spread = listing.repartition(task_count(self.spark))
         inspected = spread.select("file_path", inspect_files("path").alias("finding"))
         return stored(inspected.select("file_path", "finding.*"), "findings")
 
+    def _with_large_files_cut(self, found: DataFrame) -> DataFrame:
+        """The ``readable_path`` of a large CSV file becomes the folder of its parts."""
+        delimited = found.where("file_format = 'csv' AND reason IS NULL").select(
+            F.col("readable_path").alias("path"),
+            F.col("readable_bytes").alias("size_bytes"),
+            F.get_json_object("layout", "$[0]").alias("delimiter"),
+            F.get_json_object("layout", "$[1]").alias("line_end"),
+        )
+        cut = cut_into_parts(delimited, self.part_bytes).withColumnRenamed("path", "readable_path")
+        joined = found.join(cut, "readable_path", "left")
+        return joined.withColumn("readable_path", F.coalesce("parts", "readable_path")).drop("parts", "readable_bytes")
+
     def _load_wave(self, change: Transaction, wave: Sequence[Row]) -> None:
         reasons = {}
         for stage, refused in chain(*concurrently(self.spark, partial(self._stage, change), _by_layout(wave))):
@@ -186,6 +201,6 @@ def _by_layout(wave: Sequence[Row]) -> Iterator[list[Row]]:
 
 
 def _own_path() -> Column:
-    """The path of a row's file as it was listed. Spark gives it as a URL."""
+    """The path of a row's file as it was listed, or of the folder of its parts. Spark gives it as a URL."""
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\Afile:/+", "file:/").alias("_path")
+    return without_part(F.regexp_replace(decoded, r"\Afile:/+", "file:/")).alias("_path")

@@ -37,17 +37,21 @@ class Finding(NamedTuple):
     gzipped: bool = False
     layout: str | None = None
     readable_path: str | None = None
+    readable_bytes: int | None = None
     reason: str | None = None
 
 
-FINDING = "struct<file_format: string, gzipped: boolean, layout: string, readable_path: string, reason: string>"
+FINDING = (
+    "struct<file_format: string, gzipped: boolean, layout: string,"
+    " readable_path: string, readable_bytes: bigint, reason: string>"
+)
 
 
-def inspect(path: str, columns: Collection[str], scratch: str) -> Finding:
+def inspect(path: str, columns: Collection[str], scratch: str, part_bytes: int) -> Finding:
     """Look into a file that should have some of the lower-case ``columns``.
 
     If its name would mislead Spark's readers, or it is packed and may have to be split, a plain copy of it is put
-    into the folder ``scratch``.
+    into the folder ``scratch``. Text is split if it has more than ``part_bytes``.
     """
     found = Finding()
     try:
@@ -62,14 +66,15 @@ def inspect(path: str, columns: Collection[str], scratch: str) -> Finding:
         found = found._replace(file_format=file_format)
         if file_format is None:
             return found._replace(reason="unknown_format")
-        if layout in (None, JSON_LARGE_ARRAY):
+        if layout in (None, JSON_LARGE_ARRAY) or (found.gzipped and _size(path) > part_bytes):
             fits_its_name = not found.gzipped
         else:
             fits_its_name = path.endswith(".gz") if found.gzipped else not CODEC_SUFFIX.search(path)
         readable = path if fits_its_name and not UNUSABLE_PATH.search(path) else _plain_copy(path, compression, scratch)
-        if layout == JSON_LARGE_ARRAY and _size(readable) <= WHOLE_ARRAY_BYTES:
+        found = found._replace(readable_path=readable, readable_bytes=_size(readable))
+        if layout == JSON_LARGE_ARRAY and found.readable_bytes <= WHOLE_ARRAY_BYTES:
             layout = JSON_DOCUMENT
-        return found._replace(layout=layout or _footer_schema(readable, file_format), readable_path=readable)
+        return found._replace(layout=layout or _footer_schema(readable, file_format))
     except (OSError, pa.ArrowException):
         return found._replace(reason="damaged_file")
 

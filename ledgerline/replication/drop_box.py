@@ -26,6 +26,7 @@ from ledgerline.operators.cleaning import first_reason
 from ledgerline.operators.schemas import union_all
 from ledgerline.session import stored, task_count
 from ledgerline.sources.listing import list_files, open_stream
+from ledgerline.sources.record_ranges import PART_BYTES, open_range, record_ranges
 from ledgerline.sources.warehouse import Transaction, Warehouse
 
 MANIFEST_NAME = r"\.ya?ml\z"
@@ -46,12 +47,14 @@ class DropBox:
 
     Fields bind by position to that table's columns and take their types. ``patterns`` may ask more of the text of a
     type, as in ``{"bigint": "[0-9]+"}``. Empty lines are skipped, empty fields are null, and nothing is trimmed.
+    An uncompressed file of over ``part_bytes`` is shared among many tasks.
     """
 
     warehouse: Warehouse
     root: str
     ledger: str = "drop_box_ledger"
     patterns: Mapping[str, str] = field(default_factory=dict)
+    part_bytes: int = PART_BYTES
 
     def run(self) -> DataFrame:
         """Work off all manifests that have not been loaded, in one commit, and return their entries in the ledger.
@@ -62,7 +65,7 @@ class DropBox:
         listing = list_files(self.warehouse.spark, self.root)
         with self.warehouse.transaction() as change:
             deliveries = self._deliveries(change, listing)
-            records = _records(deliveries.where("fault IS NULL"))
+            records = _records(deliveries.where("fault IS NULL"), self.part_bytes)
             tables = [name for (name,) in records.select("table_name").distinct().collect()]
             bound = {name: self._bound(records, name, change.schema(name)) for name in tables}
 
@@ -90,7 +93,7 @@ class DropBox:
             "unknown_table": ~F.array_contains(targets, F.col("table_name")),
             "missing_file": F.isnull("path"),
         }
-        located = manifests.join(listing.select("file_path", "path"), "file_path", "left")
+        located = manifests.join(listing.select("file_path", "path", "size_bytes"), "file_path", "left")
         return stored(located.withColumn("fault", first_reason(faults)), "deliveries")
 
     def _bound(self, records: DataFrame, table: str, schema: StructType) -> DataFrame:
@@ -109,9 +112,11 @@ class DropBox:
         return own.select("manifest", F.struct(*values).alias("row"), is_true(any_of(misfits)).alias("is_unfit"))
 
 
-def _records(deliveries: DataFrame) -> DataFrame:
+def _records(deliveries: DataFrame, part_bytes: int) -> DataFrame:
     """The ``fields`` of every record. They are null where a file could not be read to its end as UTF-8."""
-    spread = deliveries.repartition(task_count(deliveries.sparkSession))
+    plain = deliveries.where("compression = 'none'").withColumns({"delimiter": F.lit(","), "line_end": F.lit("\n")})
+    ranged = deliveries.join(record_ranges(plain, part_bytes), "path", "left")
+    spread = ranged.repartition(task_count(deliveries.sparkSession))
     blocks = spread.mapInArrow(_read_blocks, from_arrow_schema(BLOCKS))
     listed = F.coalesce(delimited.records(F.try_validate_utf8(F.col("block").cast("string"))), F.array(F.lit(None)))
     records = blocks.select("manifest", "table_name", F.explode(listed).alias("record"))
@@ -139,14 +144,20 @@ def _manifest(manifest: str, path: str) -> dict:
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for delivery in (row for batch in batches for row in batch.to_pylist()):
-        for block in _blocks(delivery["path"], COMPRESSIONS[delivery["compression"]]):
+        for block in _blocks(delivery):
             yield pa.RecordBatch.from_pylist([delivery | {"block": block}], BLOCKS)
 
 
-def _blocks(path: str, compression: str | None) -> Iterator[bytes | None]:
-    """A file in blocks of whole records, so that no task holds all of it. None stands for a failure."""
+def _open_data(delivery: dict) -> pa.NativeFile:
+    if delivery["low"] is None:
+        return open_stream(delivery["path"], COMPRESSIONS[delivery["compression"]])
+    return open_range(delivery["path"], delivery["low"], delivery["high"])
+
+
+def _blocks(delivery: dict) -> Iterator[bytes | None]:
+    """A file or a range of it in blocks of whole records, so that no task holds all. None stands for a failure."""
     try:
-        with open_stream(path, compression) as stream:
+        with _open_data(delivery) as stream:
             held = b""
             while more := stream.read(max(BLOCK_BYTES, len(held))):
                 end = WHOLE_RECORDS.match(held).end()

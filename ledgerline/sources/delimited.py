@@ -23,7 +23,7 @@ class DelimitedFormat:
 
     Null is an empty field and empty text is a pair of quotes. Outer spaces, line breaks, backslashes and
     microseconds all survive. Nested values are written as JSON and bytes in hex. Empty lines are no records, so a
-    table of one column loses its nulls.
+    table of one column loses its nulls. If lines end in CRLF, Spark's reader drops NUL characters.
     """
 
     delimiter: str = ","

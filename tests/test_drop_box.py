@@ -1,4 +1,5 @@
 import gzip
+from dataclasses import replace
 
 import pytest
 import yaml
@@ -56,6 +57,18 @@ def test_each_delivery_is_loaded_whole_or_has_a_reason(box, deliver, monkeypatch
     assert rows(box.warehouse.read("sizes")) == [(1.5, "day 2/packed.yaml", -3)]
 
 
+def test_a_large_file_is_shared_among_tasks_and_still_loaded_whole_or_not_at_all(box, deliver, monkeypatch):
+    found, find = [], drop_box.record_ranges
+    monkeypatch.setattr(drop_box, "record_ranges", lambda *arguments: found.append(find(*arguments)) or found[-1])
+    data = "".join(f'{key},"a\n7,""b""\n"\r\n{key},5" é\n' for key in range(50)).encode()
+    deliver("sound", data)
+    # Deliberately broken in its last record.
+    deliver("flawed", data + b"x,y\n")
+    outcomes = rows(replace(box, part_bytes=101).run(), "manifest", "outcome")
+    assert outcomes == [("flawed.yaml", "bad_record"), ("sound.yaml", "loaded")] and found[0].count() > 20
+    assert rows(box.warehouse.read("notes")) == [(key, note) for key in range(50) for note in ('5" é', 'a\n7,"b"\n')]
+
+
 def test_no_manifest_is_loaded_twice_and_a_late_file_is_picked_up(box, deliver, monkeypatch):
     deliver("first", b"1,a\n")
     deliver("second", None)

@@ -1,3 +1,4 @@
+import csv
 import gzip
 import io
 import json
@@ -11,7 +12,7 @@ from pyarrow import orc
 from ledgerline.ingest import mixed_files, signatures
 from ledgerline.ingest.mixed_files import MixedFileLoad
 from ledgerline.sources.listing import list_files
-from tests.support import AWKWARD_TEXTS, Stopped, rows, stop_at_commit, values
+from tests.support import AWKWARD_TEXTS, Stopped, assert_same_rows, rows, stop_at_commit, values
 
 
 def columnar(module, **columns):
@@ -101,6 +102,30 @@ def test_arrays_load_alike_whole_and_in_splits(warehouse, folder, monkeypatch, s
     assert dict(rows(warehouse.read("t_exceptions"), "file_path", "reason")) == dict.fromkeys(broken, "bad_record")
 
 
+def test_large_delimited_files_load_in_parts_and_whole_or_not_at_all(warehouse, folder, monkeypatch):
+    done, cut = [], mixed_files.cut_into_parts
+    monkeypatch.setattr(mixed_files, "cut_into_parts", lambda *arguments: done.append(cut(*arguments)) or done[-1])
+    # Made up so that lines inside values look like records; the broken file is deliberately corrupted.
+    records = list(enumerate([*AWKWARD_TEXTS, '\n7,"x"\n' * 60] * 6))
+
+    def written(delimiter, line_end):
+        sink = io.StringIO()
+        writer = csv.writer(sink, delimiter=delimiter, lineterminator=line_end, quoting=csv.QUOTE_STRINGS)
+        writer.writerows([("id", "note"), *records])
+        return sink.getvalue().encode()
+
+    sound = {"a": written(",", "\n"), "b 1%": b"\xef\xbb\xbf" + written("\t", "\r\n")}
+    sound["c.gz"] = gzip.compress(written(",", "\n"))
+    others = {"small": b"id,note\n-1,x", "broken": sound["a"] + b"1,2,3\n"}
+    MixedFileLoad(warehouse, "t", "id int, note string", part_bytes=200).load(folder(sound | others))
+    expected = [(-1, "x", "small"), *((*record, name) for record in records for name in sound)]
+    # Cut or not, Spark's reader drops NUL characters from a file whose lines end in CRLF.
+    expected = [(key, "" if (note, name) == ("\x00", "b 1%") else note, name) for key, note, name in expected]
+    assert_same_rows(warehouse.read("t"), expected)
+    assert done[0].count() == 4
+    assert rows(warehouse.read("t_exceptions")) == [("broken", "csv", False, "bad_record")]
+
+
 def test_an_object_without_values_loads_unless_its_whole_file_is_foreign(warehouse, folder):
     contents = {"ours": b'{}\n{"id": 1}\n{"id": null}\n', "foreign": b'{"other": 1}\n{"other": 2}\n'}
     MixedFileLoad(warehouse, "t", "id int").load(folder(contents | {"no object": b'[{"id": 2}, null]'}))
