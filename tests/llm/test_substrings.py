@@ -67,6 +67,29 @@ def test_a_common_anchor_fills_all_tasks_and_loses_no_rare_repeat(corpus, many_p
     assert max(rows(loads, "count"))[0] < len(docs) / 3
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The segments that each pass shuffles."""
+    shuffled, link = [], substrings._link_followers
+    monkeypatch.setattr(substrings, "_link_followers", lambda *frames: shuffled.append(frames[0]) or link(*frames))
+    return shuffled
+
+
+def test_near_copies_and_a_common_line_are_not_shuffled_window_by_window(corpus, passes):
+    texts = [reworded(prose(0, 50), seed, 2) for seed in range(2000)]
+    texts += [f"{prose(seed, 8)}\n{prose(1, 10)}\n{prose(seed + 2000, 8)}" for seed in range(2, 2000)]
+    docs = numbered(texts)
+    assert_same_rows(remove_repeats(corpus(docs), crowded_bytes=1 << 15), window_by_window(docs, 100))
+    assert sum(segments.count() for segments in passes) < sum(len(text.encode()) for text in texts) / 20
+
+
+def test_runs_of_one_byte_take_two_passes_at_most(corpus, many_partitions, setting, passes):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    docs = numbered([f"{seed} {'=' * (100 + seed % 300)} {seed}" for seed in range(900)])
+    assert_same_rows(remove_repeats(corpus(docs), crowded_bytes=1 << 15), window_by_window(docs, 100))
+    assert len(passes) <= 2
+
+
 def test_repeated_and_missing_ids(corpus, nothing_broadcast):
     docs = [(2, "abcd"), (2, "abcd"), (None, "wxyz"), (3, None), (3, "wxyzabc")]
     assert_same_rows(remove_repeats(corpus(docs), 3), [(2, 4, [], b"abcd"), (3, 7, [(4, 7)], b"wxyz")])
