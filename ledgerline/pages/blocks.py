@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count
 
@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType
 from ledgerline.pages.markup import Cell, Element, Page, PageReader
 
 BlockRule = Callable[[Page], Element | None]
+# HTML worked on at once. As Python objects, its tags and results take several times as much memory.
+CHUNK_CHARS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -45,18 +47,33 @@ def most_children(page: Page) -> Element | None:
 
 
 def from_page(html: Column, extract: Callable[[Page], object], data_type: str) -> Column:
-    """Apply ``extract`` to each parsed page, in Arrow batches. A null page counts as an empty one."""
+    """Apply ``extract`` to each parsed page, a few pages at a time. A null page counts as an empty one."""
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
-    def read_pages(pages: pa.Array) -> pa.Array:
-        reader = PageReader()
-        return pa.array([extract(reader.read(page.as_py() or "")) for page in pages], arrow_type)
+    def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for pages in _chunks(batch):
+                reader = PageReader()
+                yield pa.array([extract(reader.read(page)) for page in pages], arrow_type)
 
     return read_pages(html)
 
 
+def _chunks(pages: pa.Array) -> Iterator[list[str]]:
+    """The pages in order, in runs that end as soon as they reach ``CHUNK_CHARS``. No page is cut."""
+    chunk, size = [], 0
+    for page in pages:
+        chunk.append(page.as_py() or "")
+        size += len(chunk[-1])
+        if size >= CHUNK_CHARS:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def block_records(html: Column, rule: BlockRule, read: Callable[[list[Cell]], list], cell_type: str) -> Column:
     """Per child of the page's block, what ``read`` makes of its cells; null for a page without a block."""
 

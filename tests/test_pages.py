@@ -1,4 +1,5 @@
 import re
+import weakref
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -6,7 +7,7 @@ from html.parser import HTMLParser
 
 import pytest
 
-from ledgerline.pages import queries, records
+from ledgerline.pages import blocks, queries, records
 from ledgerline.pages.markup import VOID_ELEMENTS, PageReader
 from tests.support import assert_same_rows, rows, stored_rows
 
@@ -216,3 +217,20 @@ def test_an_empty_description_and_an_endless_reference_are_read(spark, table, fo
     html = f"<div><p><img alt='' src=a><img src=b>&#{'1' * 5000};{' $ 1' * 6}</p></div>"
     cells = queries.page_labelled_cells(spark, folder_of(market_pages=table(PAGES, (1, "", "activity", html))))
     assert rows(cells, "label", "cell_value") == [("", "a"), ("generic", "\ufffd" + " $ 1" * 6), ("image_url", "b")]
+
+
+def test_a_task_holds_the_results_of_few_pages_however_large_its_batch(table):
+    class Result(list):
+        pass
+
+    made = []
+
+    def count_held(page):
+        result = Result([int(page.text.split()[0]), sum(earlier() is not None for earlier in made)])
+        made.append(weakref.ref(result))
+        return result
+
+    pages = table("page_id int, html string", *((key, f"<p>{key} {'x' * 20_000}") for key in range(400)))
+    found = pages.select("page_id", blocks.from_page(pages.html, count_held, "array<int>")).collect()
+    assert [(key, read) for key, (read, _) in found] == [(key, key) for key in range(400)]
+    assert max(held for _, (_, held) in found) < 40
