@@ -6,10 +6,11 @@ That tells each block of text its true state and its first record number, and it
 Only the records that cross the border of a block are shuffled.
 """
 
+import tempfile
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -157,10 +158,26 @@ def load_huge_file(warehouse: Warehouse, table: str, path: str, columns: StructT
         )
 
 
+def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches, once all have arrived. They wait in a temporary file, so that memory holds only one.
+
+    A worker that sends much text back while more is coming in fills its socket both ways, and that can stall the task.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    with tempfile.TemporaryFile() as file:
+        options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+        with pa.ipc.new_stream(file, first.schema, options=options) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        file.seek(0)
+        yield from pa.ipc.open_stream(file, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], appended: bool) -> Iterator[pa.RecordBatch]:
     """Put the pieces of each split together again, one batch at a time."""
     current = None
-    for batch in filter(len, batches):
+    for batch in filter(len, read_ahead(batches)):
         origins = np.column_stack([batch["file_no"].to_numpy(), batch["split"].to_numpy()])
         changes = np.flatnonzero((origins[1:] != origins[:-1]).any(axis=1)) + 1
         for low, high in pairwise([0, *changes, len(batch)]):
@@ -179,7 +196,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], appended: bool) -> Iterator[pa.Re
 
 def _fragments(batches: Iterator[pa.RecordBatch], appended: bool) -> Iterator[pa.RecordBatch]:
     """Cut blocks where elements start. The first and the last fragment of each may be only part of an element."""
-    for block in (block for batch in batches for block in batch.to_pylist()):
+    for block in (block for batch in read_ahead(batches) for block in batch.to_pylist()):
         origin = Stretch(*block["origin"])
         start = origin.then(Stretch(*block["before"][origin.in_string]))
         marks = _Marks.of(block["text"], start.in_string)

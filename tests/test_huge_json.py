@@ -1,6 +1,7 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +46,20 @@ def test_stretches_add_up(first, second):
         assert chained == huge_json._Marks.of(first + second, in_string).stretch()
 
 
+def test_no_text_is_sent_back_while_more_is_coming_in():
+    texts = [b"[", b'"n": 1},', b'"n": 2}]']
+    pieces = iter([pa.record_batch(dict(file_no=[0], split=[0], value=[text])) for text in texts])
+    blocks = huge_json._blocks(pieces, appended=True)
+    first = next(blocks)
+    assert list(pieces) == []
+
+    placed = iter([block.append_column("origin", pa.array([Stretch()])) for block in (first, *blocks)])
+    fragments = huge_json._fragments(placed, appended=True)
+    first = next(fragments)
+    assert list(placed) == []
+    assert b"".join(pa.Table.from_batches([first, *fragments])["text"].to_pylist()) == b' {"n": 1} {"n": 2} '
+
+
 def test_a_file_is_loaded_once_and_unfit_elements_are_set_aside(warehouse, tmp_path):
     path = tmp_path / "arrays.json"
     path.write_text('[{"n": 1, "s": "a][b"}, null][{"n": "x"}, {"n": 4} {"n": 5}]\n[{"s": ""}, 6, {}]')
